@@ -1,0 +1,36 @@
+"""Sums of NumPy arrays computed batch by batch inside tasks."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Up to this many numbers, the tasks' partial sums are collected as they are; beyond it Spark adds them up first.
+MAX_COLLECTED_NUMBERS = 1_000_000
+
+
+def sum_batches(
+    frame: DataFrame,
+    kernel: Callable[[pa.RecordBatch], np.ndarray],
+    shape: tuple[int, ...],
+    n_partitions: int | None = None,
+) -> np.ndarray:
+    """Add up the arrays of a fixed ``shape`` that ``kernel`` gives for the Arrow batches of ``frame``.
+
+    A task sends on one array however many rows it saw. Telling ``n_partitions`` lets small jobs skip the shuffle.
+    """
+    size = int(np.prod(shape))
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            total += kernel(batch).ravel()
+        yield pa.record_batch([np.arange(size), total], names=["slot", "total"])
+
+    partials = frame.mapInArrow(sum_partition, "slot bigint, total double")
+    if n_partitions is None or n_partitions * size > MAX_COLLECTED_NUMBERS:
+        partials = partials.groupBy("slot").agg(F.sum("total").alias("total"))
+    sums = partials.toArrow()
+    return np.bincount(sums["slot"].to_numpy(), sums["total"].to_numpy(), size).reshape(shape)

@@ -1,6 +1,9 @@
 """Strict readers for the text of raw exports. Unreadable text gives null, in ANSI mode as well."""
 
 import math
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +16,9 @@ ISO_DATE = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"
 INTEGER = r"^ *[+-]?\d+ *\z"
 # Groups: sign, whole digits, fraction digits, exponent.
 DECIMAL = r"^ *([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))? *\z"
-PLAIN_INTEGER = r"^-?[1-9]\d*\z"
+# The usual forms, which need no further check and halve the cost of reading.
+PLAIN_DECIMAL = r"^[0-9.]{1,18}+\z"
+PLAIN_INTEGER = r"^-?[1-9]\d*+\z"
 CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 MAX_CODE_DIGITS = 38
@@ -36,7 +41,7 @@ def decimal_number(text: ColumnOrName) -> Column:
     """A finite number with optional sign, point and exponent; spaces may surround it."""
     text = as_column(text)
     number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL) & (F.abs(number) < math.inf), number)
+    return F.when(text.rlike(PLAIN_DECIMAL), number).when(text.rlike(DECIMAL) & (F.abs(number) < math.inf), number)
 
 
 def parse_as(text: ColumnOrName, kind: str) -> Column:
@@ -56,6 +61,12 @@ def is_missing(value: ColumnOrName) -> Column:
     return F.coalesce(as_column(value).cast("string"), F.lit("")) == ""
 
 
+def mentions_any(text: ColumnOrName, words: Iterable[str]) -> Column:
+    """Whether the text, in lower case, contains any of the words; false for null."""
+    lowered = F.lower(text)
+    return as_column(text).isNotNull() & reduce(or_, map(lowered.contains, words))
+
+
 def canonical_code(text: ColumnOrName) -> Column:
     """One spelling for an id that a spreadsheet may have padded or rewritten as a number.
 

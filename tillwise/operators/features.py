@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import array_sum, last_known, mean_where, or_zero, ratio_or_zero, sum_where
+from tillwise.functions.parsing import mentions_any
 from tillwise.operators.cleaning import carded
 from tillwise.schemas import (
     ATTRIBUTES,
@@ -24,8 +25,8 @@ from tillwise.schemas import (
     TEMPORAL_FEATURES,
 )
 
-# A line is online if its lower-cased channel matches this pattern.
-ONLINE_CHANNELS = "estore|online|e-store"
+# A line is online if its channel mentions one of these words.
+ONLINE_WORDS = ("estore", "online", "e-store")
 # The market that each share of spend stands for.
 MARKETS = {"pct_exclusive": "EXCLUSIVE", "pct_selective": "SELECTIVE", "pct_house": "HOUSE"}
 # The points that each measure of variety adds to the curiosity score at its maximum.
@@ -115,7 +116,7 @@ def _ticket_figures(lines: DataFrame, as_of: date | None = None) -> DataFrame:
             F.sum("sales_eur").alias("sales"),
             F.sum("discount_eur").alias("discount"),
             F.sum("quantity").alias("items"),
-            F.bool_or(F.lower("channel").rlike(ONLINE_CHANNELS)).alias("is_online"),
+            F.bool_or(mentions_any("channel", ONLINE_WORDS)).alias("is_online"),
             F.min("transaction_date").alias("first_date"),
             F.max("transaction_date").alias("last_date"),
         )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import ModelError
 from tillwise.functions.columns import evaluated_once
+from tillwise.operators.bounded import collect_at_most
 from tillwise.schemas import FEATURES
 
 MAX_CLUSTERS = 256
@@ -38,12 +39,11 @@ class Scaler:
     @classmethod
     def fit(cls, profiles: DataFrame, features: tuple[str, ...] = FEATURES) -> "Scaler":
         """Means and population deviations over all cards. A constant feature gets scale 1, so it scales to 0."""
-        filled = profiles.selectExpr(*(f"coalesce({name}, 0D) AS {name}" for name in features))
-        moments = (f"struct(avg({name}), stddev_pop({name}), min({name}), max({name}))" for name in features)
-        fitted = [
-            (mean, deviation) if low != high else (low or 0.0, 1.0)
-            for mean, deviation, low, high in filled.selectExpr(*moments).first()
-        ]
+        values = profiles.selectExpr(f"posexplode({_array(f'coalesce({name}, 0D)' for name in features)}) AS (at, x)")
+        moments = values.groupBy("at").agg(F.avg("x"), F.stddev_pop("x"), F.min("x"), F.max("x"))
+        fitted = [(0.0, 1.0)] * len(features)
+        for at, mean, deviation, low, high in collect_at_most(moments, len(features)):
+            fitted[at] = (mean, deviation) if low < high else (low, 1.0)
         return cls(features, *zip(*fitted))
 
     def scaled_sql(self, sources: Mapping[str, str] | None = None) -> list[str]:
@@ -63,6 +63,10 @@ class Scaler:
         """The scaled features as one array."""
         return F.expr(_array(self.scaled_sql()))
 
+    def projection(self, direction: np.ndarray) -> Column:
+        """The dot product of the scaled features with a direction."""
+        return F.expr(_dot(self.scaled_sql(), direction))
+
 
 @dataclass(frozen=True, eq=False)
 class SegmentModel:
@@ -100,10 +104,7 @@ class SegmentModel:
         """
         scaled = {f"_scaled_{index}": value for index, value in enumerate(self.scaler.scaled_sql(sources))}
         # The squared distance |x - c|^2 less the |x|^2 that all centroids share.
-        scores = (
-            " + ".join([_number(row @ row), *(f"{name} * {_number(-2 * value)}" for name, value in zip(scaled, row))])
-            for row in self.centroids
-        )
+        scores = (f"{_dot(scaled, -2 * row)} + {_number(row @ row)}" for row in self.centroids)
         # The lambda keeps this projection out of whole-stage code generation, which would put all the arithmetic in
         # one method too large for the JIT compiler. Generated on its own it is split up and runs five times as fast.
         ids = f"transform({_array(f'{cluster_id}L' for cluster_id in self.cluster_ids)}, id -> id)"
@@ -128,5 +129,9 @@ def _number(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def _dot(values: Iterable[str], weights: Iterable[float]) -> str:
+    return " + ".join(f"{value} * {_number(weight)}" for value, weight in zip(values, weights))
+
+
 def _array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"

@@ -56,7 +56,8 @@ class Summary:
 
 def as_series(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The non-null values of some columns in long form: ``series`` (the column's name) and ``value``."""
-    return frame.unpivot([], list(columns), "series", "value").where(F.col("value").isNotNull())
+    entries = ", ".join(f"'{name}', {name}" for name in columns)
+    return frame.selectExpr(f"explode(map({entries})) AS (series, value)").where(F.col("value").isNotNull())
 
 
 def summarise(frame: DataFrame, columns: Sequence[str], levels: Sequence[int]) -> dict[str, Summary]:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import lookup, or_zero, ratio_or_zero, record
+from tillwise.functions.parsing import mentions_any
 from tillwise.operators.bounded import small_frame
 from tillwise.operators.features import zero_filled
 from tillwise.operators.model import SegmentModel
@@ -23,8 +24,8 @@ from tillwise.settings import Calendar, Phase
 
 # The features that a purchase changes; the others keep their stored values until profiles are rebuilt.
 ROLLING_FEATURES = ("monetary", "frequency", "avg_basket", "discount_ratio", "pct_estore", "recency_days")
-# A replayed line is online if its lower-cased channel matches this. Unlike in the features, 'e-store' is not.
-ONLINE_CHANNELS = "estore|online"
+# A replayed line is online if its channel mentions one of these words. Unlike in the features, 'e-store' is not.
+ONLINE_WORDS = ("estore", "online")
 TOTALS = ("n_tickets", "n_lines", "n_online", "sales", "discount")
 TICKET_KEY = ["ticket_id", "card_code", "phase"]
 EVENT_COLUMNS = (
@@ -89,7 +90,7 @@ def is_replayed(day: Column, calendar: Calendar) -> Column:
 
 def is_online(channel: str) -> Column:
     """Whether a replayed purchase through this channel counts as online."""
-    return F.coalesce(F.lower(channel).rlike(ONLINE_CHANNELS), F.lit(False))
+    return mentions_any(channel, ONLINE_WORDS)
 
 
 def replayed_lines(lines: DataFrame, calendar: Calendar) -> DataFrame:

@@ -4,8 +4,6 @@ import statistics
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,22 +134,5 @@ def with_stability(refits: DataFrame, n_trials: int) -> DataFrame:
     )
 
 
-def with_principal_components(profiles: DataFrame, scaler: Scaler, n_components: int = 2) -> DataFrame:
-    """Add each card's coordinates ``pc1``, ``pc2``... and the share of all variance that each explains.
-
-    A component points the way in which its largest loading is positive, so that maps do not flip between runs.
-    """
-    vectors = profiles.select(array_to_vector(scaler.point()).alias("vector"))
-    fitted = PCA(k=n_components, inputCol="vector").fit(vectors)
-    coordinates, shares = {}, {}
-    for number, (loadings, share) in enumerate(zip(fitted.pc.toArray().T, fitted.explainedVariance), start=1):
-        sizes = np.abs(loadings)
-        loadings = loadings * np.sign(loadings[np.isclose(sizes, sizes.max(), rtol=1e-12, atol=0).argmax()])
-        terms = (f"{value} * ({loading!r}D)" for value, loading in zip(scaler.scaled_sql(), loadings.tolist()))
-        coordinates[f"pc{number}"] = F.expr(" + ".join(terms))
-        shares[f"pc{number}_variance_ratio"] = F.nanvl(F.lit(float(share)), F.lit(None))
-    return profiles.withColumns(coordinates | shares)
-
-
 def _too_few_profiles(k: int) -> ModelError:
     return ModelError(f"cannot fit {k} clusters: there are fewer different profiles than that")

@@ -11,6 +11,7 @@ from tillwise.operators.bounded import small_frame
 from tillwise.operators.features import zero_filled
 from tillwise.operators.model import Scaler
 from tillwise.operators.personas import with_persona_names
+from tillwise.operators.projection import with_principal_components
 from tillwise.operators.sampling import draw_cards
 from tillwise.schemas import DIVERSITY_FEATURES, RFM_FEATURES
 from tillwise.settings import DEFAULT_TRAINING, Training
@@ -180,8 +181,7 @@ def segment_legacy_agreement(spark: SparkSession, source: Source) -> DataFrame:
 
 def pca_projection(spark: SparkSession, source: Source) -> DataFrame:
     """Place every card, with its segment, on the plane of the two main directions of variation."""
-    profiles = read_table(spark, source, "card_profiles")
-    projected = fitting.with_principal_components(profiles, Scaler.fit(profiles))
+    projected = with_principal_components(read_table(spark, source, "card_profiles"))
     return (
         load_model(spark, source)
         .assign(projected)

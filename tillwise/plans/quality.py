@@ -13,8 +13,8 @@ from tillwise.operators.quality import LINE_RULES, TableRules
 from tillwise.plans.ingest import read_clean_lines
 from tillwise.session import run_together
 from tillwise.settings import DEFAULT_CALENDAR, Calendar
-from tillwise.sources.storage import size_bytes
-from tillwise.sources.tables import Source, has_table, read_table, table_path
+from tillwise.sources.storage import exists, size_bytes
+from tillwise.sources.tables import Source, read_table, table_path
 
 __all__ = [
     "raw_column_profile",
@@ -100,11 +100,11 @@ def _status(n_rows: int | None) -> str:
 
 
 def _rows_and_bytes(spark: SparkSession, source: Source, name: str) -> tuple[int | None, int | None]:
-    if not has_table(spark, source, name):
-        return None, None
-    path = table_path(source, name)
-    # Counting needs no column, and with a schema given, a folder without data files reads as empty.
-    return spark.read.schema("unused int").parquet(path).count(), size_bytes(spark, path)
+    for storage_format in ("parquet", "json"):
+        if exists(spark, path := table_path(source, name, storage_format)):
+            # Counting needs no column, and with a schema given, a folder without data files reads as empty.
+            return spark.read.load(path, storage_format, schema="unused int").count(), size_bytes(spark, path)
+    return None, None
 
 
 def _count_shared_cards(spark: SparkSession, source: Source, calendar: Calendar) -> int:

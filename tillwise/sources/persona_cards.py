@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.sources.storage import Location, child
+from tillwise.sources.storage import Location
+from tillwise.sources.tables import table_path
 
 PERSONA_CARD_SCHEMA = """
     cluster_id bigint, persona_name string, n_cards bigint, pct_cards double, total_spend double,
@@ -19,7 +20,7 @@ PERSONA_CARD_SCHEMA = """
 
 def persona_cards_path(folder: Location) -> str:
     """Where the cards of a folder lie."""
-    return child(folder, "persona_cards.json")
+    return table_path(folder, "persona_cards", "json")
 
 
 def write_persona_cards(cards: DataFrame, folder: Location) -> None:

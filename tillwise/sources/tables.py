@@ -49,11 +49,10 @@ class Inputs:
 Source = Location | Inputs
 
 
-def table_path(source: Source, name: str) -> str:
+def table_path(source: Source, name: str, storage_format: str = "parquet") -> str:
     """Where table ``name`` lies."""
-    if not isinstance(source, Inputs):
-        return child(source, f"{name}.parquet")
-    return os.fspath(source.paths[name]) if name in source.paths else table_path(source.folder, name)
+    inputs = source if isinstance(source, Inputs) else Inputs(source)
+    return os.fspath(inputs.paths.get(name) or child(inputs.folder, f"{name}.{storage_format}"))
 
 
 def has_table(spark: SparkSession, source: Source, name: str) -> bool:

@@ -139,7 +139,11 @@ def _profiles(rng: random.Random) -> list[Row]:
         "tenure_days": (0.0, 10.0, 250.0),
         "trend_spend_monthly": (-300.0, -5.0, -5.1, 0.0, 12.0),
     }
-    holders = {"gender": (1, 2, 3, None), "age_generation": ("Gen X", "Unknown", "", None), "rfm_segment_id": (1, 2, 9, None)}
+    holders = {
+        "gender": (1, 2, 3, None),
+        "age_generation": ("Gen X", "Unknown", "", None),
+        "rfm_segment_id": (1, 2, 9, None),
+    }
     profiles = []
     for card in [*CARDS[25:], *(f"gone-{number}" for number in range(110))]:
         features = {name: rng.choice(options) for name, options in values.items()}
@@ -171,8 +175,8 @@ def _log(rng: random.Random) -> list[Row]:
         card = rng.choices([WALK_IN_CARD, rng.choice(CARDS)], [1, 2])[0]
         day = date(2024, 9, 10) + timedelta(rng.choice([0, 1, 5, 19, 20, 21, 22, 60]))
         direction = rng.choice(["upgrade", "upgrade", "downgrade", "downgrade", "new_client", "Downgrade", "lateral"])
-        row = event(card, day.isoformat(), rng.choice([*CLUSTER_IDS, 99, None]), rng.choice([*CLUSTER_IDS, 99]), direction)
-        events += [row] * rng.choices([1, 2], [8, 1])[0]
+        origin, target = rng.choice([*CLUSTER_IDS, 99, None]), rng.choice([*CLUSTER_IDS, 99])
+        events += [event(card, day.isoformat(), origin, target, direction)] * rng.choices([1, 2], [8, 1])[0]
     return rng.sample(events, len(events))
 
 

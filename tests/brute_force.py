@@ -25,9 +25,8 @@ class Model(NamedTuple):
         scaler = pd.read_parquet(folder / "segment_scaler.parquet").sort_values("feature_pos")
         clusters = pd.read_parquet(folder / "segment_centroids.parquet").sort_values("cluster_id")
         assert tuple(scaler.feature) == FEATURES
-        return cls(
-            scaler.feature_mean.values, scaler.feature_scale.values, clusters.cluster_id.values, np.stack(clusters.centroid)
-        )
+        centroids = np.stack(clusters.centroid)
+        return cls(scaler.feature_mean.values, scaler.feature_scale.values, clusters.cluster_id.values, centroids)
 
     def scaled(self, features: pd.DataFrame) -> np.ndarray:
         return (features[list(FEATURES)].fillna(0).values - self.means) / self.scales

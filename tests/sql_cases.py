@@ -29,6 +29,7 @@ SQL_OF = {
     quality.raw_column_profile: quality_sql.COLUMN_PROFILE_SQL,
     quality.raw_lines_overview: quality_sql.LINES_OVERVIEW_SQL,
     quality.repair_audit: quality_sql.DEFECT_COUNTS_SQL,
+    quality.axe_spellings: quality_sql.AXE_SPELLINGS_SQL,
     quality.validate_ticket_lines: quality_sql.LINE_RULES_SQL,
     quality.canonical_card_codes: quality_sql.CARD_CODE_SPELLINGS_SQL,
     quality.split_overlap: quality_sql.SPLIT_OVERLAP_SQL,

@@ -1,6 +1,8 @@
 """The skew-proof operators that the jobs are built from, against plain Python."""
 
-from itertools import accumulate
+from datetime import date
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -9,56 +11,60 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import keyed, rows_of
+from tests.support import keyed
 from tillwise.errors import DataError
 from tillwise.operators import quantiles, sampling
-from tillwise.operators.blocks import sum_batches
+from tillwise.operators.array_sums import sum_batches
 from tillwise.operators.bounded import broadcast_if_small, collect_at_most, small_frame
 from tillwise.operators.quantiles import summarise
 from tillwise.operators.sampling import draw_cards, draw_conditions
-from tillwise.operators.skew import BlockOrder, even_slices, hot_keys, magnitude_slices, salted_lookup, with_preceding
+from tillwise.operators.skew import Blocks
 
 
 def cards(spark, n_cards, n_partitions=4):
     return spark.range(n_cards, numPartitions=n_partitions).select(F.col("id").cast("string").alias("card_code"))
 
 
-@given(st.lists(st.tuples(st.sampled_from("aaabc"), st.integers(-9, 9)), min_size=20), st.integers(1, 12))
-def test_blockwise_sums_equal_a_sequential_scan_for_any_block_size(spark, entries, block_size):
-    rows = [(key, place // block_size, place, value, value or None) for place, (key, value) in enumerate(entries)]
-    frame = small_frame(spark, rows, "key string, block int, place int, amount int, mark int")
-    labels = small_frame(spark, [("a", "first")], "key string, label string")
-    ordering = BlockOrder(("key",), ("block",), ("place",))
-    result = keyed(with_preceding(frame, ordering, ["amount"], ["mark"], [labels]), "place")
-    for key in "abc":
-        group = [result[place] for place, entry in enumerate(entries) if entry[0] == key]
+@given(st.randoms(use_true_random=True), st.sampled_from([(0, 0), (1, 0), (3, 2)]))
+def test_blockwise_sums_equal_a_sequential_scan_with_and_without_hot_keys(spark, rng, hot_weights):
+    keys = [rng.choices(["hot", "warm", str(rng.randrange(300))], [*hot_weights, 2])[0] for _ in range(2000)]
+    numbers = [rng.randrange(-(2**63), 2**63) for _ in keys]
+    rows = [
+        (key, date(2025, 7, rng.randint(1, 2)), number, rng.randint(-9, 9), rng.choice([1, 2, None]))
+        for key, number in zip(keys, numbers)
+    ]
+    frame = small_frame(spark, rows, "key string, day date, number bigint, amount int, mark int")
+    labels = small_frame(spark, [("hot", "hot"), ("7", "7")], "key string, label string")
+    blocks = Blocks.by_day(frame, "key", "day", "number")
+    result = keyed(blocks.with_preceding(frame, ["amount"], ["mark"], [labels]), "number")
+    assert len(result) == len(rows)
+    for key, members in groupby(sorted(rows), key=itemgetter(0)):
+        group = [result[number] for _, _, number, _, _ in members]
         assert [row["amount_before"] for row in group] == [0, *accumulate(row["amount"] for row in group)][:-1]
         assert [row["mark_before"] for row in group] == [None, *(row["mark"] for row in group)][:-1]
-        assert all(row["label"] == ("first" if key == "a" else None) for row in group)
+        assert {row["label"] for row in group} == {key if key in ("hot", "7") else None}
 
 
-def test_even_slices_keep_order_and_split_a_range_evenly(spark):
-    rows = spark.range(10**12, 10**12 + 640_000, 10)
-    slices = rows.select(even_slices(rows, "id").alias("slice")).toPandas().slice
-    assert slices.is_monotonic_increasing
-    assert slices.value_counts().max() <= 2001
+@pytest.fixture
+def skewed(spark):
+    """A third of the rows on one key and a third without any, at positions that are far from evenly spaced."""
+    key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, F.col("id").cast("string"))
+    return spark.range(30_000).withColumns({"key": key, "position": F.exp(F.col("id") / 100)})
 
 
-def test_magnitude_slices_keep_the_order_of_all_doubles(spark):
-    sizes = [5e-324, 1e-300, 1e-9, 0.5, 1.0, 1.1, 1e18, 1.7e308]
-    frame = small_frame(spark, zip(sorted([0.0, *sizes, *(-size for size in sizes)])), "value double")
-    slices = [row["slice"] for row in rows_of(frame.select(magnitude_slices("value").alias("slice")))]
-    assert slices == sorted(set(slices))
+def test_only_hot_keys_are_cut_and_into_even_ordered_blocks(skewed):
+    blocks = Blocks.measure(skewed, "key", ("id",), F.col("position"))
+    rows = blocks.split(skewed).toPandas()
+    assert blocks.hot_keys == ["hot"]
+    assert rows.block[rows.key == "hot"].is_monotonic_increasing
+    assert not rows.block[1::3].any()
+    assert rows.groupby(["key", "block"], dropna=False).size().max() < len(rows) / 32
 
 
-def test_salted_lookup_keeps_every_row_once(spark):
-    key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, F.col("id").cast("string"))
-    rows = spark.range(3000).withColumn("key", key)
-    counts = rows.dropna().groupBy("key").count()
-    hot = hot_keys(counts, "key", "count", 3000)
-    joined = keyed(salted_lookup(rows, counts, "key", hot, spread_by="id"), "id")
-    assert hot == ["hot"]
-    assert [joined[number]["count"] for number in range(3000)] == [1000, 1, None] * 1000
+def test_blockwise_look_up_keeps_every_row_once(skewed):
+    blocks = Blocks.measure(skewed, "key", ("id",), F.col("position"))
+    joined = keyed(blocks.look_up(skewed, skewed.groupBy("key").count()), "id")
+    assert [joined[number]["count"] for number in range(30_000)] == [10_000, 1, None] * 10_000
 
 
 @pytest.mark.parametrize("settle_at", [10, quantiles.MAX_VALUES_TO_SETTLE], ids=["by histograms", "at once"])

@@ -5,7 +5,7 @@ import pytest
 from tests.support import keyed
 from tests.tables import line, profile, spend_model, write_tables
 from tillwise.cli import COMMANDS, main
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import Inputs, read_table
 
 
 @pytest.fixture(autouse=True)
@@ -43,3 +43,27 @@ def test_exit_status_tells_a_scheduler_about_bad_input(tmp_path, sample_dir, cap
     assert main(["card_lifetime_value", "--data", str(tmp_path)]) == 1
     errors = capsys.readouterr().err
     assert "filled(ticket_id)" in errors and "table card_profiles not found" in errors
+
+
+def test_exports_with_other_headings_load_and_results_survive_csv(spark, tmp_path):
+    (tmp_path / "till.csv").write_text("card,ticket_id,transaction_date,amount\n9007199254740993,t,1/2/2025,12.5\n")
+    data = ["--data", str(tmp_path)]
+    loading = ["--csv-folder", str(tmp_path), "--headings", "card_code=card", "sales_eur=amount"]
+    assert main(["load_export_files", *data, *loading, "--output", str(tmp_path / "loaded")]) == 0
+    lines = f"ticket_lines={tmp_path / 'loaded' / 'export_lines.parquet'}"
+    outputs = ["--output", str(tmp_path / "out"), "--export-csv", str(tmp_path / "out")]
+    assert main(["build_corrected_feature_store", *data, "--table", lines, *outputs]) == 0
+
+    stored = read_table(spark, tmp_path / "out", "corrected_profiles").drop("seasonality_weight")
+    exported = Inputs(tmp_path, {"card_profiles": tmp_path / "out" / "build_corrected_feature_store.csv"})
+    assert read_table(spark, exported, "card_profiles").select(*stored.columns).collect() == stored.collect()
+    assert stored.select("card_code", "monetary").collect() == [("9007199254740993", 12.5)]
+
+
+def test_a_job_refuses_to_write_over_its_own_input(spark, tmp_path, capsys):
+    folder = write_tables(tmp_path / "my data", card_profiles=[profile("a")], **spend_model({0: 0.0}))
+    places = ["--data", str(folder), "--output", str(folder)]
+    assert main(["assign_segments", *places]) == 0
+    assert main(["assign_segments", *places, "--table", f"card_profiles={folder / 'labelled_profiles.parquet'}"]) == 1
+    assert "is an input of this job" in capsys.readouterr().err
+    assert read_table(spark, folder, "labelled_profiles").count() == 1

@@ -17,9 +17,10 @@ from tillwise.sources.tables import read_table
 @pytest.fixture
 def base(tmp_path):
     loyal = dict(monetary=300.0, avg_basket=50.0, frequency=2.0, tenure_days=10.0, pct_estore=0.6, discount_ratio=0.25)
+    away = profile("away", monetary=100.0, recency_days=110.0)
     return write_tables(
         tmp_path,
-        card_profiles=[profile("loyal", recency_days=90.0, **loyal), profile("away", monetary=100.0, recency_days=110.0)],
+        card_profiles=[profile("loyal", recency_days=90.0, **loyal), away],
         ticket_lines=[line("loyal", None, "1/3/2026", 0)],
         migration_log=[event("away", "2024-10-01", 0, 1, "downgrade")] * 2,
         persona_names=[{"cluster_id": 0, "persona_name": 'Les "Habitués"'}],

@@ -51,7 +51,11 @@ def test_equally_near_centroids_go_to_the_lowest_id(spark, tmp_path):
     profiles = [profile("between", monetary=20.0), profile("on", monetary=10.0), profile("unknown", monetary=None)]
     write_tables(tmp_path, card_profiles=profiles, **spend_model({8: 10.0, 3: 30.0, 9: 10.0}))
     assigned = modelling.assign_segments(spark, tmp_path, tmp_path).orderBy("card_code").collect()
-    assert assigned == [("between", 3, 10.0, "Cluster 3"), ("on", 8, 0.0, "Cluster 8"), ("unknown", 8, 10.0, "Cluster 8")]
+    assert assigned == [
+        ("between", 3, 10.0, "Cluster 3"),
+        ("on", 8, 0.0, "Cluster 8"),
+        ("unknown", 8, 10.0, "Cluster 8"),
+    ]
     assert "cluster_id" not in read_table(spark, tmp_path, "card_profiles").columns
 
 
@@ -158,6 +162,13 @@ def test_silhouette_of_many_cards_is_a_close_and_repeatable_estimate(spark, larg
     assert first == second == pytest.approx(brute_force.silhouette(to_all, model.clusters(features), rows), abs=0.02)
 
 
+def test_silhouette_sees_a_cluster_that_the_sample_misses(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwise.operators.silhouette.SAMPLED_CARDS", 20)
+    profiles = [profile(str(card), monetary=float(card % 2)) for card in range(2000)] + [profile("big", monetary=900.0)]
+    write_tables(tmp_path, card_profiles=profiles, **spend_model({0: 0.0, 1: 900.0}))
+    assert modelling.segment_silhouette(spark, tmp_path).first() == (2001, pytest.approx(1, abs=0.002), True)
+
+
 def test_a_single_cluster_has_no_scores(spark, tmp_path):
     profiles = [profile(str(card), monetary=float(card)) for card in range(8)]
     write_tables(tmp_path, card_profiles=profiles, **spend_model({0: 0.0, 1: 900.0}))

@@ -69,7 +69,8 @@ def test_rolling_features_by_hand(spark, tmp_path):
         line(None, None, "11/1/2025", 77.5),
     ]
     known = profile("known", monetary=40.0, frequency=2.0, discount_ratio=0.5, pct_estore=0.5)
-    states = keyed(replay.replay_profile_states(spark, write_tables(tmp_path, ticket_lines=lines, card_profiles=[known])), "ticket_id")
+    write_tables(tmp_path, ticket_lines=lines, card_profiles=[known])
+    states = keyed(replay.replay_profile_states(spark, tmp_path), "ticket_id")
     assert {ticket: [row[name] for name in ROLLING_FEATURES] for ticket, row in states.items()} == {
         "g1": [0, 1, 0, 0, 0, 91],
         "g2": [10, 4, 2.5, 0.3, 0, 89],
@@ -151,6 +152,6 @@ def test_upsert_applies_no_ticket_twice(spark, shop):
     assert sorted((versions / f"through_{FIRST.end}.parquet").iterdir()) == first_phase
 
     current = read_table(spark, versions, f"through_{SECOND.end}")
-    purchases, model = replay.HeldBack(spark, shop, DEFAULT_CALENDAR).purchases, load_model(spark, shop)
+    purchases, model = replay.read_held_back(spark, shop, DEFAULT_CALENDAR).purchases, load_model(spark, shop)
     for phase in (FIRST, SECOND):
         assert_same_rows(rows_of(merge_phase(current, purchases, phase, model)), rows_of(current))

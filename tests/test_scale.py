@@ -73,7 +73,7 @@ def test_a_dominant_card_is_spread_over_tasks(spark, one_busy_card, report):
 
 def test_intermediate_tables_go_to_the_shared_folder(spark, one_busy_card):
     shared = spark.conf.get("spark.checkpoint.dir")
-    files = replay.HeldBack(spark, one_busy_card, DEFAULT_CALENDAR).purchases.tickets.inputFiles()
+    files = replay.read_held_back(spark, one_busy_card, DEFAULT_CALENDAR).purchases.tickets.inputFiles()
     assert files and all(shared in path for path in files)
 
 
@@ -90,4 +90,5 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_a_report_that_was_cut_off_counts_as_absent(spark, tmp_path):
     write_report(spark, tmp_path, "whole", {"name": "Flâneurs"})
     (tmp_path / "cut.json").write_text('{"name": ')
-    assert [read_report(spark, tmp_path, name) for name in ("whole", "cut", "none")] == [{"name": "Flâneurs"}, None, None]
+    reports = [read_report(spark, tmp_path, name) for name in ("whole", "cut", "none")]
+    assert reports == [{"name": "Flâneurs"}, None, None]

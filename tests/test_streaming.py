@@ -41,7 +41,8 @@ def test_intake_passes_each_ticket_once_and_quarantines_the_rest(spark, tmp_path
     resent = message(6, "a", "t", sold, SECOND, (99.0, 0.0))
     broken = message(7, "  ", "u", sold, 2 * SECOND, (5.0, 0.0))
     other_day = message(8, "a", "t", "2025-07-02T10:00:00", SECOND, (7.0, 0.0))
-    resent_later, just_in_time = (message(no, "a", ticket, sold, TWO_DAYS, (1.0, 0.0)) for no, ticket in enumerate("tv"))
+    resent_later = message(0, "a", "t", sold, TWO_DAYS, (1.0, 0.0))
+    just_in_time = message(1, "a", "v", sold, TWO_DAYS, (1.0, 0.0))
     late = message(2, "a", "w", sold, TWO_DAYS + SECOND, (1.0, 0.0))
     out = tmp_path / "out"
 
@@ -91,7 +92,9 @@ def test_stream_and_batch_replay_emit_the_same_events(spark, tmp_path):
     write_tables(
         tmp_path,
         ticket_lines=[line(card, str(day), f"8/{day}/2025", sales) for card, day, sales in visits],
-        ticket_feed=[message(day, card, str(day), f"2025-08-0{day}", SECOND, (sales, 0.0)) for card, day, sales in visits],
+        ticket_feed=[
+            message(day, card, str(day), f"2025-08-0{day}", SECOND, (sales, 0.0)) for card, day, sales in visits
+        ],
         card_profiles=[profile("a", monetary=20.0)],
         **spend_model({0: 1000.0, 1: 100.0, 2: 0.0}),
     )

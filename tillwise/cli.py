@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass
 from datetime import date
 from typing import Any, get_args, get_origin
@@ -26,7 +26,7 @@ from tillwise.plans import (
 )
 from tillwise.session import build_session
 from tillwise.sources.models import model_paths
-from tillwise.sources.tables import Inputs, write_table
+from tillwise.sources.tables import Inputs, export_csv, write_table
 from tillwise.streaming import counts, intake, profiles
 
 BATCH_MODULES = (ingest, quality, features, exploration, modelling, personas, replay, migrations, value, end_to_end)
@@ -42,6 +42,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillwise").setLevel(logging.INFO)
     try:
         result = _run(arguments)
+        if arguments.export_csv:
+            export_csv(result, arguments.export_csv, arguments.command)
     except TillwiseError as error:
         print(f"tillwise {arguments.command}: {error}", file=sys.stderr)
         return 1
@@ -64,12 +66,13 @@ def build_parser() -> argparse.ArgumentParser:
             "--table",
             action="append",
             default=[],
-            type=_named_path,
+            type=_named_value,
             metavar="NAME=PATH",
             help="read this input table from another path; may be repeated",
         )
         options.add_argument("--model", metavar="FOLDER", help="a saved model to use instead of the one in --data")
         options.add_argument("--output", metavar="FOLDER", help="where to publish; without it, results are only shown")
+        options.add_argument("--export-csv", metavar="FOLDER", help="also write the result there as CSV")
         options.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
         options.add_argument("--master", help="the Spark master, when not run through spark-submit")
         for parameter in _own_parameters(command):
@@ -89,7 +92,8 @@ def _run(arguments: argparse.Namespace) -> DataFrame:
         if is_dataclass(default):
             options[parameter.name] = type(default)(**{field.name: given[field.name] for field in fields(default)})
         else:
-            options[parameter.name] = given[parameter.name]
+            choice = given[parameter.name]
+            options[parameter.name] = dict(choice) if isinstance(choice, list) else choice
 
     spark = build_session(arguments.master)
     source = Inputs(arguments.data, (model_paths(arguments.model) if arguments.model else {}) | dict(arguments.table))
@@ -109,6 +113,8 @@ def _add_option(options: argparse.ArgumentParser, name: str, annotation: Any, de
     kind = (get_args(annotation) or (annotation,))[0]
     if kind is bool:
         options.add_argument(flag, action="store_true")
+    elif get_origin(kind) is Mapping:
+        options.add_argument(flag, type=_named_value, nargs="*", metavar="NAME=VALUE")
     elif default is inspect.Parameter.empty:
         options.add_argument(flag, type=kind, required=True)
     else:
@@ -121,8 +127,8 @@ def _add_option(options: argparse.ArgumentParser, name: str, annotation: Any, de
         )
 
 
-def _named_path(text: str) -> tuple[str, str]:
-    name, _, path = text.partition("=")
-    if not path:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH, got {text!r}")
-    return name, path
+def _named_value(text: str) -> tuple[str, str]:
+    name, _, rest = text.partition("=")
+    if not rest:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, rest

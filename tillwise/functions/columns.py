@@ -1,5 +1,7 @@
 """General column expressions."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,7 +72,7 @@ def to_the_cent(amount: ColumnOrName) -> Column:
     return F.round(amount, 2)
 
 
-def lookup(values: dict, key: ColumnOrName) -> Column:
+def lookup(values: Mapping, key: ColumnOrName) -> Column:
     """The entry of a small dictionary for ``key``; null if it has none."""
     if not values:
         return F.lit(None)

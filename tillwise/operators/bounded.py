@@ -28,11 +28,19 @@ def broadcast_if_small(dimension: DataFrame, max_rows: int = MAX_BROADCAST_ROWS)
     return F.broadcast(dimension) if is_small else dimension
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data for a sort-merge join.
+
+    The planner sizes a table by its compressed files, so it would broadcast millions of narrow rows.
+    """
+    return table.hint("merge")
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few rows held in Python. Passing them as Arrow makes them a literal of the plan."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero
 from tillwise.functions.matrices import to_matrix
-from tillwise.operators.blocks import sum_batches
+from tillwise.operators.array_sums import sum_batches
 from tillwise.operators.bounded import collect_at_most, small_frame
 from tillwise.operators.quantiles import as_series, summarise
 from tillwise.operators.ranking import report_rank

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import array_sum, last_known, mean_where, or_zero, ratio_or_zero, sum_where
 from tillwise.functions.parsing import mentions_any
+from tillwise.operators.bounded import never_broadcast
 from tillwise.operators.cleaning import carded
 from tillwise.schemas import (
     ATTRIBUTES,
@@ -31,11 +32,11 @@ ONLINE_WORDS = ("estore", "online", "e-store")
 MARKETS = {"pct_exclusive": "EXCLUSIVE", "pct_selective": "SELECTIVE", "pct_house": "HOUSE"}
 # The points that each measure of variety adds to the curiosity score at its maximum.
 CURIOSITY_POINTS = {"brand_entropy": 40.0, "axe_entropy": 30.0, "unique_brands": 30.0}
-# For each facet of a line: the names of its count of values, its entropy of spend and its top value's share.
+# For each facet of a line: the names of its count of values and, if wanted, its entropy and its top value's share.
 FACET_FIGURES = {
     "brand": ("unique_brands", "brand_entropy", "top_brand_share"),
     "axe": ("unique_axes", "axe_entropy", "top_axe_share"),
-    "channel": ("nb_channels", "channel_entropy", "top_channel_share"),
+    "channel": ("nb_channels",),
 }
 MIN_TREND_MONTHS = 3
 FLAT_TREND = 1e-9
@@ -93,18 +94,21 @@ def with_curiosity(
     cards: DataFrame, points: Mapping[str, float] = CURIOSITY_POINTS, name: str = "icb_score"
 ) -> DataFrame:
     """Add a curiosity score: each measure earns its ``points`` in proportion to its maximum over all cards."""
-    maxima = cards.agg(F.struct(*(F.max(or_zero(measure)).alias(measure) for measure in points))).scalar()
+    # Taking the maximum of every feature keeps both uses of ``cards`` alike, so that Spark shares their shuffles.
+    features = (name for name in cards.columns if name in FEATURES)
+    maxima = cards.agg(F.struct(*(F.max(name).alias(name) for name in features))).scalar()
     score = sum(weight * ratio_or_zero(measure, f"maxima.{measure}") for measure, weight in points.items())
     return cards.withColumn("maxima", maxima).withColumn(name, score).drop("maxima")
 
 
 def zero_filled(profiles: DataFrame) -> DataFrame:
     """Profiles with 0 for every null feature. The holder's attributes keep their nulls."""
-    return profiles.fillna(0.0, subset=list(FEATURES))
+    features = (name for name in profiles.columns if name in FEATURES)
+    return profiles.withColumns({name: F.expr(f"coalesce({name}, 0D)") for name in features})
 
 
 def _side_by_side(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda left, right: left.join(right, "card_code", "left"), parts)
+    return reduce(lambda left, right: left.join(never_broadcast(right), "card_code", "left"), parts)
 
 
 def _ticket_figures(lines: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -162,17 +166,13 @@ def _facet_figures(lines: DataFrame, facets: Sequence[str]) -> DataFrame:
     )
     sales, figures = F.col("sales"), []
     for position, facet in enumerate(facets):
-        count_name, entropy_name, share_name = FACET_FIGURES[facet]
         is_item = (F.col("facet") == position) & F.col("item").isNotNull()
         paid = F.when(is_item & (sales > 0), sales)
         total, largest = F.sum(paid), F.max(paid)
         # With shares p = s / T, the entropy -sum(p log p) equals log T - sum(s log s) / T, which needs one pass.
         entropy = F.greatest(F.log2(total) - F.sum(paid * F.log2(paid)) / total, F.lit(0.0))
-        figures += [
-            F.count_if(is_item).alias(count_name),
-            F.when(largest < total, entropy).otherwise(0.0).alias(entropy_name),
-            ratio_or_zero(largest, total).alias(share_name),
-        ]
+        measures = (F.count_if(is_item), F.when(largest < total, entropy).otherwise(0.0), ratio_or_zero(largest, total))
+        figures += [measure.alias(name) for measure, name in zip(measures, FACET_FIGURES[facet])]
     cards = spend.groupBy("card_code").agg(*figures)
     if "channel" in facets:
         cards = cards.withColumn("is_omnichannel", (F.col("nb_channels") >= 2).cast("int"))

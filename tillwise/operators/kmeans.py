@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import matrices
-from tillwise.functions.columns import lookup
-from tillwise.operators.blocks import sum_batches
-from tillwise.operators.bounded import cached, collect_at_most
+from tillwise.functions.columns import evaluated_once
+from tillwise.operators.array_sums import sum_batches
+from tillwise.operators.bounded import cached
 from tillwise.operators.model import Scaler, SegmentModel
 from tillwise.operators.sampling import lot
 from tillwise.settings import Training
@@ -85,28 +85,25 @@ class ScaledCards:
     def __init__(self, profiles: DataFrame, scaler: Scaler, populations: Sequence[Column]) -> None:
         self.scaler = scaler
         self._width = width = len(scaler.features)
-        self._points = profiles.select(
+        self._n_populations = len(populations)
+        self._points = scaler.transform(profiles).select(
             "card_code",
-            scaler.point().alias("point"),
-            F.expr(" + ".join(f"pow({value}, 2)" for value in scaler.scaled_sql())).alias("norm"),
-            F.posexplode(F.array(*populations)).alias("population", "is_member"),
-        ).where("is_member")
-        totals = self._points.groupBy("population").agg(F.count("*").alias("n_cards"), F.sum("norm").alias("norms"))
-        self._totals = collect_at_most(totals, len(populations))
+            F.expr(f"array({', '.join(scaler.features)})").alias("point"),
+            F.expr(" + ".join(f"{name} * {name}" for name in scaler.features)).alias("norm"),
+            F.array(*populations).alias("memberships"),
+        )
+        self._n_cards, self._total_norm = self._points.agg(F.count("*"), F.sum("norm")).first()
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                points, owners = matrices.to_matrix(batch["point"], width), batch["population"].to_numpy()
-                present = np.unique(owners)
-                blocks = pa.array([points[owners == owner].tobytes() for owner in present], pa.binary())
-                yield pa.record_batch([present, blocks], names=["population", "block"])
+                packed = [[column.flatten().to_numpy(zero_copy_only=False).tobytes()] for column in batch.columns]
+                yield pa.record_batch(packed, names=["points", "memberships"])
 
-        n_points = sum(row.n_cards for row in self._totals)
         self._n_cores = profiles.sparkSession.sparkContext.defaultParallelism
-        n_busy_cores = min(math.ceil(n_points / MIN_POINTS_PER_TASK), self._n_cores)
-        self._n_partitions = max(n_busy_cores, math.ceil(n_points / MAX_POINTS_PER_TASK), 1)
-        spread = self._points.repartition(self._n_partitions, "card_code").select("population", "point")
-        self.blocks = spread.mapInArrow(pack, "population int, block binary")
+        n_busy_cores = min(math.ceil(self._n_cards / MIN_POINTS_PER_TASK), self._n_cores)
+        self._n_partitions = max(n_busy_cores, math.ceil(self._n_cards / MAX_POINTS_PER_TASK), 1)
+        spread = self._points.repartition(self._n_partitions, "card_code").select("point", "memberships")
+        self.blocks = spread.mapInArrow(pack, "points binary, memberships binary")
 
     def best_fits(self, cluster_counts: Iterable[int], training: Training) -> dict[tuple[int, int], Fit]:
         """By population and cluster count, the start that ends with the lowest inertia over all its cards.
@@ -156,16 +153,18 @@ class ScaledCards:
         if not jobs:
             return []
         width, ends = self._width, np.cumsum([len(job[1]) for job in jobs])
-        shape = (int(ends[-1]), n_columns)
+        shape, n_populations = (int(ends[-1]), n_columns), self._n_populations
 
         def sum_blocks(batch: pa.RecordBatch) -> np.ndarray:
             total = np.zeros(shape)
             parts = np.split(total, ends[:-1])
-            for population, block in zip(batch["population"].to_pylist(), batch["block"]):
-                points = np.frombuffer(block.as_buffer()).reshape(-1, width)
-                own = [at for at, job in enumerate(jobs) if job[0] == population]
-                for at, sums in zip(own, kernel(points, [jobs[at][1:] for at in own])):
-                    parts[at] += sums
+            for packed_points, packed_memberships in zip(*batch.columns):
+                points = np.frombuffer(packed_points.as_buffer()).reshape(-1, width)
+                belongs = np.frombuffer(packed_memberships.as_buffer(), bool).reshape(-1, n_populations)
+                for population in {job[0] for job in jobs}:
+                    own = [at for at, job in enumerate(jobs) if job[0] == population]
+                    for at, sums in zip(own, kernel(points[belongs[:, population]], [jobs[at][1:] for at in own])):
+                        parts[at] += sums
             return total
 
         return np.split(sum_batches(self.blocks, sum_blocks, shape, self._n_partitions), ends[:-1])
@@ -194,22 +193,23 @@ class ScaledCards:
         return [Start(jobs[job_no][0], np.frombuffer(centroids).reshape(-1, width)) for job_no, centroids in seeded]
 
     def _seeding_samples(self, seed: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """Per population, about ``SEEDING_POINTS`` points and their weights.
+        """Per population with cards, its part of a sample of about ``SEEDING_POINTS`` points, and their weights.
 
         This is the lightweight coreset of Bachem, Lucic and Krause (2018): half the chance of being drawn is uniform
         and half grows with the distance from the centre, so the few extreme cards that need a cluster are not missed.
         """
-        uniform = lookup({row.population: 1 / row.n_cards for row in self._totals}, "population")
-        per_norm = lookup({row.population: 1 / (row.norms or 1.0) for row in self._totals}, "population")
-        chance = F.least(SEEDING_POINTS / 2 * (uniform + per_norm * F.col("norm")), F.lit(1.0))
+        shares = 1 / max(self._n_cards, 1) + F.col("norm") / (self._total_norm or 1.0)
         # The inverted seed keeps this draw independent of any draw that formed the populations.
-        drawn = self._points.where(lot(~seed) < chance).select(
-            "population", "card_code", "point", (1 / chance).alias("weight")
+        drawn = (
+            self._points.withColumn("chance", evaluated_once(F.least(shares * SEEDING_POINTS / 2, F.lit(1.0))))
+            .where(lot(~seed) < F.col("chance"))
+            .toArrow()
+            .sort_by("card_code")
         )
-        table = drawn.toArrow().sort_by("card_code")
-        points = matrices.to_matrix(table["point"].combine_chunks(), self._width)
-        owners, weights = table["population"].to_numpy(), table["weight"].to_numpy()
-        return {int(owner): (points[owners == owner], weights[owners == owner]) for owner in np.unique(owners)}
+        points = matrices.to_matrix(drawn["point"].combine_chunks(), self._width)
+        belongs = matrices.to_matrix(drawn["memberships"].combine_chunks(), self._n_populations)
+        weights = 1 / drawn["chance"].to_numpy()
+        return {population: (points[own], weights[own]) for population, own in enumerate(belongs.T) if own.any()}
 
 
 @contextmanager

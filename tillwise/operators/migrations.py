@@ -9,11 +9,11 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import percent, record
-from tillwise.operators.bounded import broadcast_if_small, small_frame
+from tillwise.functions.columns import percent, record, sum_where
+from tillwise.operators.bounded import broadcast_if_small, never_broadcast, small_frame
 from tillwise.operators.cleaning import carded
 from tillwise.operators.ranking import across_report
-from tillwise.operators.skew import BlockOrder, even_slices, with_preceding
+from tillwise.operators.skew import Blocks
 from tillwise.schemas import DOWNGRADE, LATERAL, MIGRATION, UPGRADE
 
 MOVE = ["from_cluster", "to_cluster"]
@@ -31,8 +31,8 @@ def transition_counts(events: DataFrame, cluster_ids: Sequence[int]) -> DataFram
 
 def transition_matrix(counts: DataFrame, cluster_ids: Sequence[int]) -> DataFrame:
     """``transition_counts`` with one row per origin and a column ``to_<id>`` per destination."""
-    matrix = counts.groupBy("from_cluster").pivot("to_cluster", list(cluster_ids)).sum("n_events")
-    return matrix.toDF("from_cluster", *(f"to_{cluster_id}" for cluster_id in cluster_ids))
+    columns = (sum_where(F.col("to_cluster") == target, "n_events").alias(f"to_{target}") for target in cluster_ids)
+    return counts.groupBy("from_cluster").agg(*columns)
 
 
 def rate_by_origin(events: DataFrame, cards: DataFrame) -> DataFrame:
@@ -113,9 +113,8 @@ def card_histories(log: DataFrame, actions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_migrations"), F.max_by("direction", F.struct(*order)).alias("last_direction"))
         .join(broadcast_if_small(alerts), "last_direction", "left")
     )
-    sliced = moves.withColumns({"log_slice": even_slices(moves, "event_no"), "n_steps": F.lit(1)})
-    ordering = BlockOrder(("card_code",), ("event_date", "log_slice"), order)
-    return with_preceding(sliced, ordering, ["n_steps"], group_data=[cards]).select(
+    blocks = Blocks.by_day(moves, "card_code", *order)
+    return blocks.with_preceding(moves.withColumn("n_steps", F.lit(1)), ["n_steps"], tables=[cards]).select(
         "event_no",
         "card_code",
         (F.col("n_steps_before") + 1).alias("step_no"),
@@ -139,7 +138,7 @@ def precursor_signals(events: DataFrame, lines: DataFrame) -> DataFrame:
         carded(lines)
         .groupBy("card_code", *dimensions)
         .count()
-        .join(events.select("card_code").distinct(), "card_code", "left_semi")
+        .join(never_broadcast(events.select("card_code").distinct()), "card_code", "left_semi")
         .unpivot(["count"], dimensions, "dimension", "item")
         .where(F.col("item").isNotNull())
         .groupBy("dimension", "item")

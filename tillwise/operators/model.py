@@ -5,7 +5,7 @@ with no join, shuffle or Python worker, and it works on streams as well.
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +18,7 @@ from tillwise.operators.bounded import collect_at_most
 from tillwise.schemas import FEATURES
 
 MAX_CLUSTERS = 256
+_SCALED_COLUMNS = [f"_scaled_{at}" for at in range(len(FEATURES))]
 
 
 @dataclass(frozen=True)
@@ -46,10 +47,10 @@ class Scaler:
             fitted[at] = (mean, deviation) if low < high else (low, 1.0)
         return cls(features, *zip(*fitted))
 
-    def scaled_sql(self, sources: Mapping[str, str] | None = None) -> list[str]:
-        """The scaled features in order, as SQL. ``sources`` names other columns to read some of them from."""
+    def scaled_sql(self, columns: Mapping[str, str] | None = None) -> list[str]:
+        """The scaled features in order, as SQL. ``columns`` names other columns to read some of them from."""
         return [
-            f"coalesce(({(sources or {}).get(name, name)} - {_number(mean)}) / {_number(scale)}, "
+            f"coalesce(({(columns or {}).get(name, name)} - {_number(mean)}) / {_number(scale)}, "
             f"{_number((0 - mean) / scale)})"
             for name, mean, scale in zip(self.features, self.means, self.scales)
         ]
@@ -90,35 +91,56 @@ class SegmentModel:
                 raise ModelError(f"centroid {cluster_id} has a null or infinite value")
         return cls(scaler, tuple(rows), np.array(list(rows.values()), dtype=float))
 
-    def assign(
-        self,
-        cards: DataFrame,
-        into: str = "cluster_id",
-        sources: Mapping[str, str] | None = None,
-        sq_distance: str | None = None,
-    ) -> DataFrame:
-        """Add the id of each row's nearest centroid as column ``into``; the lowest id wins a tie.
-
-        ``sources`` names other columns to read some features from. If ``sq_distance`` is given, the squared distance
-        to that centroid is added under that name.
+    def assign(self, cards: DataFrame, into: str = "cluster_id") -> DataFrame:
+        """Add the id of each row's nearest centroid as column ``into``; the lowest id wins a tie."""
+        return self._with_nearest(*self._scores(cards, {name: name for name in self.scaler.features}), into)
+
+    def with_squared_distance(self, assigned: DataFrame, into: str) -> DataFrame:
+        """Add each row's squared distance to the centroid of its ``cluster_id``."""
+        entries = (f"{id_}L, {_array(map(_number, row))}" for id_, row in zip(self.cluster_ids, self.centroids))
+        squares = (f"pow({value} - _centroid[{at}], 2)" for at, value in enumerate(self.scaler.scaled_sql()))
+        located = assigned.selectExpr("*", f"map({', '.join(entries)})[cluster_id] AS _centroid")
+        return located.withColumn(into, F.expr(" + ".join(squares))).drop("_centroid")
+
+    def freeze(self, profiles: DataFrame, moving: Collection[str]) -> DataFrame:
+        """Replace all features but the ``moving`` ones by their part in each centroid's score, for ``reassign``.
+
+        This pays when a card is scored many times while only a few of its features change.
+        """
+        frozen = [name for name in FEATURES if name not in moving]
+        scaled, scores = self._scores(profiles, {name: name for name in frozen})
+        frozen_scores = F.expr(f"{self._beside_ids(scores)}['0']")
+        return scaled.withColumn("frozen_scores", frozen_scores).drop(*frozen, *_SCALED_COLUMNS)
+
+    def reassign(self, cards: DataFrame, moving: Mapping[str, str], into: str) -> DataFrame:
+        """Like ``assign``, for rows of ``freeze`` whose moving features are now in the columns that ``moving`` names.
+
+        A row without ``frozen_scores`` has 0 for the frozen features.
         """
-        scaled = {f"_scaled_{index}": value for index, value in enumerate(self.scaler.scaled_sql(sources))}
-        # The squared distance |x - c|^2 less the |x|^2 that all centroids share.
-        scores = (f"{_dot(scaled, -2 * row)} + {_number(row @ row)}" for row in self.centroids)
+        is_frozen = [name not in moving for name in self.scaler.features]
+        at_zero = 2 * self.centroids @ (np.divide(self.scaler.means, self.scaler.scales) * is_frozen)
+        scaled, scores = self._scores(cards, moving)
+        scores = [f"{score} + coalesce(frozen_scores[{at}], {_number(at_zero[at])})" for at, score in enumerate(scores)]
+        return self._with_nearest(scaled, scores, into)
+
+    def _scores(self, cards: DataFrame, columns: Mapping[str, str]) -> tuple[DataFrame, list[str]]:
+        """``cards`` with some features scaled, and for each centroid c the SQL of -2 x.c over those features."""
+        used = [at for at, name in enumerate(self.scaler.features) if name in columns]
+        values, names = self.scaler.scaled_sql(columns), [_SCALED_COLUMNS[at] for at in used]
+        scaled = cards.selectExpr("*", *(f"{values[at]} AS {name}" for at, name in zip(used, names)))
+        return scaled, [_dot(names, -2 * centroid[used]) for centroid in self.centroids]
+
+    def _with_nearest(self, scaled: DataFrame, scores: list[str], into: str) -> DataFrame:
+        """The nearest centroid has the lowest |c|^2 - 2 x.c, which is |x - c|^2 less the |x|^2 that all share."""
+        scores = [f"{score} + {_number(centroid @ centroid)}" for score, centroid in zip(scores, self.centroids)]
+        nearest = scaled.selectExpr("*", f"array_min({self._beside_ids(scores)})['1'] AS _nearest")
+        return nearest.withColumn(into, evaluated_once("_nearest")).drop("_nearest", *_SCALED_COLUMNS)
+
+    def _beside_ids(self, scores: list[str]) -> str:
         # The lambda keeps this projection out of whole-stage code generation, which would put all the arithmetic in
         # one method too large for the JIT compiler. Generated on its own it is split up and runs five times as fast.
-        ids = f"transform({_array(f'{cluster_id}L' for cluster_id in self.cluster_ids)}, id -> id)"
-        assigned = (
-            cards.selectExpr("*", *(f"{value} AS {name}" for name, value in scaled.items()))
-            .selectExpr("*", f"array_min(arrays_zip({_array(scores)}, {ids}))['1'] AS _nearest")
-            .withColumn(into, evaluated_once("_nearest"))
-        )
-        if sq_distance:
-            entries = (f"{id_}L, {_array(map(_number, row))}" for id_, row in zip(self.cluster_ids, self.centroids))
-            squares = (f"pow({name} - _centroid[{index}], 2)" for index, name in enumerate(scaled))
-            assigned = assigned.selectExpr("*", f"map({', '.join(entries)})[{into}] AS _centroid")
-            assigned = assigned.withColumn(sq_distance, F.expr(" + ".join(squares)))
-        return assigned.drop(*scaled, "_nearest", "_centroid")
+        ids = _array(f"{cluster_id}L" for cluster_id in self.cluster_ids)
+        return f"arrays_zip({_array(scores)}, transform({ids}, id -> id))"
 
 
 def _all_finite(values: Iterable[float | None]) -> bool:
@@ -130,7 +152,7 @@ def _number(value: float) -> str:
 
 
 def _dot(values: Iterable[str], weights: Iterable[float]) -> str:
-    return " + ".join(f"{value} * {_number(weight)}" for value, weight in zip(values, weights))
+    return " + ".join(f"{value} * {_number(weight)}" for value, weight in zip(values, weights)) or "0D"
 
 
 def _array(items: Iterable[str]) -> str:

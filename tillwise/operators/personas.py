@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import or_zero, percent, sum_where, to_the_cent
 from tillwise.functions.labels import percent_gap_label, point_gap_label
 from tillwise.functions.money import is_dormant, lifetime_value
-from tillwise.operators.bounded import broadcast_if_small
+from tillwise.operators.bounded import broadcast_if_small, never_broadcast
 from tillwise.operators.cleaning import carded
 from tillwise.operators.ranking import across_report, report_rank
 from tillwise.schemas import DOWNGRADE
@@ -146,7 +146,7 @@ def favourites(cards: DataFrame, lines: DataFrame) -> DataFrame:
     spend = carded(lines).groupBy("card_code", *facets).agg(F.sum("sales_eur").alias("sales"))
     totals = (
         cards.select("card_code", "cluster_id")
-        .join(spend, "card_code", "left")
+        .join(never_broadcast(spend), "card_code", "left")
         .unpivot(["cluster_id", "sales"], facets, "facet", "item")
         .groupBy("cluster_id", "facet", "item")
         .agg(F.sum("sales").alias("sales"))
@@ -166,7 +166,7 @@ def radar(cards: DataFrame, lines: DataFrame) -> DataFrame:
     )
     spend = carded(lines).groupBy("card_code").agg(F.sum("sales_eur").alias("sales"), *family_sales)
     segments = (
-        cards.join(spend, "card_code", "left")
+        cards.join(never_broadcast(spend), "card_code", "left")
         .groupBy("cluster_id")
         .agg(
             *(F.avg(kpi).alias(kpi) for kpi in PROFILE_KPIS),

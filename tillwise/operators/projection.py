@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.matrices import to_matrix
-from tillwise.operators.blocks import sum_batches
+from tillwise.operators.array_sums import sum_batches
 from tillwise.operators.model import Scaler
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
-from tillwise.functions.columns import evaluated_once, or_zero, percent, record
+from tillwise.functions.columns import evaluated_once, lookup, or_zero, percent, record
 from tillwise.functions.parsing import canonical_code, decimal_number, is_missing, us_date
-from tillwise.operators.bounded import collect_at_most, small_frame
+from tillwise.operators.bounded import collect_at_most, never_broadcast, small_frame
 from tillwise.operators.cleaning import AGE_COLUMNS, AXE_COLUMNS, AXE_SPELLINGS, UNKNOWN_GENDER
 from tillwise.schemas import AMOUNTS, REQUIRED_LINE_COLUMNS
 
@@ -117,6 +117,19 @@ def defect_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+def axe_spellings(raw: DataFrame) -> DataFrame:
+    """Per family column and raw spelling: the family that cleaning makes of it, and its share of the lines."""
+    spellings = raw.unpivot([], AXE_COLUMNS, "column_name", "raw_axe").groupBy("column_name", "raw_axe").count()
+    trimmed = F.nullif(F.trim("raw_axe"), F.lit(""))
+    return spellings.select(
+        "column_name",
+        "raw_axe",
+        F.coalesce(lookup(AXE_SPELLINGS, trimmed), trimmed).alias("axe"),
+        F.col("count").alias("n_lines"),
+        percent("count", raw.agg(F.count("*")).scalar()).alias("pct_lines"),
+    )
+
+
 def card_code_spellings(raw: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every spelling of a card code with its canonical form, how many spellings share it, and if it is profiled."""
     spellings = (
@@ -129,10 +142,10 @@ def card_code_spellings(raw: DataFrame, profiles: DataFrame) -> DataFrame:
     codes = (
         spellings.groupBy("canonical_code")
         .agg(F.count("*").alias("n_spellings"))
-        .join(profiled, "canonical_code", "left")
+        .join(never_broadcast(profiled), "canonical_code", "left")
         .fillna(False)
     )
-    return spellings.join(codes, "canonical_code").select(
+    return spellings.join(never_broadcast(codes), "canonical_code").select(
         "raw_code", "canonical_code", "n_lines", "n_spellings", "has_profile"
     )
 

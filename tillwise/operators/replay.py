@@ -2,7 +2,7 @@
 
 Updating a profile line by line looks sequential, but each of the six features that a purchase changes is a function
 of the stored profile and of running totals: sales, discounts, lines and online lines. So the replay is a blockwise
-running sum per card (see ``skew.with_preceding``) and a projection. The segment before a ticket is scored from the
+running sum per card (see ``skew.Blocks``) and a projection. The segment before a ticket is scored from the
 totals before it, which spares a second ordered pass. The batch jobs and the streams share all of this.
 """
 
@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import lookup, or_zero, ratio_or_zero, record
 from tillwise.functions.parsing import mentions_any
-from tillwise.operators.bounded import small_frame
+from tillwise.operators.bounded import never_broadcast, small_frame
 from tillwise.operators.features import zero_filled
 from tillwise.operators.model import SegmentModel
-from tillwise.operators.seasonality import with_season_index
-from tillwise.operators.skew import BlockOrder, even_slices, with_preceding
+from tillwise.operators.skew import Blocks
 from tillwise.schemas import DOWNGRADE, FEATURES, LATERAL, MIGRATION, NEW_CLIENT, NEW_CLIENT_ASSIGNMENT, UPGRADE
 from tillwise.settings import Calendar, Phase
 
@@ -45,25 +44,23 @@ class Purchases:
     """Tickets to apply to profiles, and the order in which each card's tickets apply.
 
     ``tickets`` has one row per ticket: ``TICKET_KEY``, ``ticket_date``, the ``TOTALS``, the ``recency`` that it leaves,
-    and the columns of ``ordering``. ``gifts`` has ``card_code``, ``phase``, the ordering's ``order`` columns and
+    and the order columns of ``blocks``. ``gifts`` has ``card_code``, ``phase``, the same order columns and
     ``gift_discount``: the discounts on the free lines that come before a ticket's first paid line.
     """
 
     tickets: DataFrame
     gifts: DataFrame
-    ordering: BlockOrder
+    blocks: Blocks
 
     def in_phase(self, phase: Phase) -> "Purchases":
         """Only the tickets of one phase."""
         belongs = F.col("phase") == phase.name
         return replace(self, tickets=self.tickets.where(belongs), gifts=self.gifts.where(belongs))
 
-    def corrected(self, index: DataFrame, phase: Phase, into: str = "sales") -> "Purchases":
+    def corrected(self, index: Mapping[int, float], phase: Phase, into: str = "sales") -> "Purchases":
         """With the sales of one phase, but not its discounts, divided by the index of the ticket's month."""
-        applies = (F.col("phase") == phase.name) & (F.col("season_index") > 0)
-        sales = F.col("sales") / F.when(applies, F.col("season_index")).otherwise(1.0)
-        tickets = with_season_index(self.tickets, index, "ticket_date").withColumn(into, sales)
-        return replace(self, tickets=tickets.drop("season_index"))
+        divided = F.when(F.col("phase") == phase.name, F.try_divide("sales", lookup(index, F.month("ticket_date"))))
+        return replace(self, tickets=self.tickets.withColumn(into, F.coalesce(divided, "sales")))
 
     def counted_per_ticket(self) -> "Purchases":
         """With frequency and online share stepping once per ticket, as in the features, instead of once per line."""
@@ -120,16 +117,15 @@ def ticket_totals(lines: DataFrame, calendar: Calendar) -> DataFrame:
 
 def purchases_of_lines(lines: DataFrame, tickets: DataFrame) -> Purchases:
     """Purchases from ``replayed_lines`` and their ``ticket_totals``, which are read repeatedly and should be stored."""
-    order = ("ticket_date", "first_row_no")
+    blocks = Blocks.by_day(tickets, "card_code", "ticket_date", "first_row_no")
     gifts = (
         lines.where((F.col("sales_eur") == 0) & (F.col("discount_eur") > 0))
-        .join(tickets.where(F.col("discount") > 0), TICKET_KEY)
+        .join(never_broadcast(tickets.where(F.col("discount") > 0)), TICKET_KEY)
         .where(F.col("first_paid_place").isNull() | (F.col("place") < F.col("first_paid_place")))
-        .groupBy("card_code", "phase", *order)
+        .groupBy("card_code", "phase", *blocks.order)
         .agg(F.sum("discount_eur").alias("gift_discount"))
     )
-    sliced = tickets.withColumn("row_slice", even_slices(tickets, "first_row_no")).drop("first_paid_place")
-    return Purchases(sliced, gifts, BlockOrder(("card_code",), ("ticket_date", "row_slice"), order))
+    return Purchases(tickets.drop("first_paid_place"), gifts, blocks)
 
 
 def profile_states(purchases: Purchases, profiles: DataFrame) -> DataFrame:
@@ -141,12 +137,9 @@ def profile_states(purchases: Purchases, profiles: DataFrame) -> DataFrame:
     return _as_states(_with_running_totals(purchases, profiles))
 
 
-def with_clusters(states: DataFrame, model: SegmentModel) -> DataFrame:
-    """Add the card's segment before and after each ticket. A new card has no ``from_cluster`` at its first."""
-    before = {name: f"{name}_before" for name in ROLLING_FEATURES}
-    steps = model.assign(model.assign(states, into="from_cluster", sources=before), into="to_cluster")
-    had_cluster = F.col("has_profile") | (F.col("step_no") > 1)
-    return steps.withColumn("from_cluster", F.when(had_cluster, F.col("from_cluster")))
+def segment_steps(purchases: Purchases, profiles: DataFrame, model: SegmentModel) -> DataFrame:
+    """``profile_states`` with the segments ``from_cluster`` and ``to_cluster``; a new card starts from none."""
+    return _with_clusters(profile_states(purchases, model.freeze(profiles, ROLLING_FEATURES)), model)
 
 
 def migration_events(steps: DataFrame, calendar: Calendar, tiers: Mapping[int, int] | None = None) -> DataFrame:
@@ -186,7 +179,7 @@ def compare_corrections(
     purchases: Purchases,
     profiles: DataFrame,
     model: SegmentModel,
-    indices: Mapping[str, DataFrame],
+    indices: Mapping[str, Mapping[int, float]],
     calendar: Calendar,
 ) -> DataFrame:
     """Count the events of each phase without seasonal correction (``none``) and under each of ``indices``.
@@ -196,18 +189,19 @@ def compare_corrections(
     sales_columns = {"none": "sales"} | {name: f"sales_{name}" for name in indices}
     for name, index in indices.items():
         purchases = purchases.corrected(index, calendar.phases[1], into=sales_columns[name])
+    starts = model.freeze(profiles, ROLLING_FEATURES)
     variants = (
         record(correction=name, sales=F.col(column), sales_before=F.col(f"{column}_before"))
         for name, column in sales_columns.items()
     )
     totals = (
-        _with_running_totals(purchases, profiles, [sales_columns[name] for name in indices])
+        _with_running_totals(purchases, starts, [sales_columns[name] for name in indices])
         .withColumn("variant", F.explode(F.array(*variants)))
         .withColumns({name: F.col(f"variant.{name}") for name in ("correction", "sales", "sales_before")})
     )
     is_migration = F.col("event_type") == MIGRATION
     counts = (
-        migration_events(with_clusters(_as_states(totals), model), calendar)
+        migration_events(_with_clusters(_as_states(totals), model), calendar)
         .groupBy("correction", "phase")
         .agg(
             F.count_if(is_migration).alias("n_migrations"),
@@ -244,7 +238,7 @@ def merge_phase(current: DataFrame, purchases: Purchases, phase: Phase, model: S
     purchases = purchases.in_phase(phase)
     totals = purchases.tickets.groupBy("card_code").agg(
         *(F.sum(name).alias(name) for name in TOTALS),
-        F.max_by("recency", F.struct(*purchases.ordering.order)).alias("recency"),
+        F.max_by("recency", F.struct(*purchases.blocks.order)).alias("recency"),
     )
     merged = zero_filled(current.join(totals.join(_waived(purchases), "card_code", "left"), "card_code", "full"))
     is_due = F.col("n_tickets").isNotNull() & F.coalesce(F.col("merged_through") < phase.end, F.lit(True))
@@ -260,8 +254,8 @@ def merge_phase(current: DataFrame, purchases: Purchases, phase: Phase, model: S
 def _with_running_totals(purchases: Purchases, profiles: DataFrame, more_sums: Sequence[str] = ()) -> DataFrame:
     """Tickets with their card's stored profile and the totals of the tickets before."""
     stored = profiles.withColumn("has_profile", F.lit(True))
-    tickets = with_preceding(
-        purchases.tickets, purchases.ordering, (*TOTALS, *more_sums), ["recency"], [stored, _waived(purchases)]
+    tickets = purchases.blocks.with_preceding(
+        purchases.tickets, sums=(*TOTALS, *more_sums), lasts=["recency"], tables=[stored, _waived(purchases)]
     )
     return zero_filled(tickets).fillna(False, subset=["has_profile"])
 
@@ -276,6 +270,13 @@ def _as_states(tickets: DataFrame) -> DataFrame:
     return tickets.withColumns(earlier_state | _rolled(after) | {"step_no": after["n_tickets"]})
 
 
+def _with_clusters(states: DataFrame, model: SegmentModel) -> DataFrame:
+    steps = model.reassign(states, {name: f"{name}_before" for name in ROLLING_FEATURES}, into="from_cluster")
+    steps = model.reassign(steps, {name: name for name in ROLLING_FEATURES}, into="to_cluster")
+    had_cluster = F.col("has_profile") | (F.col("step_no") > 1)
+    return steps.withColumn("from_cluster", F.when(had_cluster, F.col("from_cluster")))
+
+
 def _rolled(totals: Mapping[str, Column]) -> dict[str, Column]:
     """The rolling features of a row's stored profile after purchases with these totals."""
     stored_spend, stored_frequency = F.col("monetary"), F.col("frequency")
@@ -297,10 +298,10 @@ def _waived(purchases: Purchases) -> DataFrame:
 
     A card that has spent nothing has a discount ratio of 0, so whatever it is given until then never enters the ratio.
     """
-    place = F.struct(*purchases.ordering.order)
+    place = F.struct(*purchases.blocks.order)
     first_paid = purchases.tickets.where(F.col("sales") > 0).groupBy("card_code").agg(F.min(place).alias("first_paid"))
     return (
-        purchases.gifts.join(first_paid, "card_code")
+        purchases.blocks.look_up(purchases.gifts, first_paid)
         .where(place <= F.col("first_paid"))
         .groupBy("card_code")
         .agg(F.sum("gift_discount").alias("waived_discount"))

@@ -4,13 +4,17 @@ An index always has twelve rows, ``month_no`` 1 to 12. The same month of differe
 without lines has the neutral index 1.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.bounded import small_frame
+from tillwise.functions.columns import lookup
+from tillwise.operators.bounded import collect_at_most, small_frame
 from tillwise.operators.cleaning import carded
 from tillwise.operators.ranking import across_report
 
+MONTHS = range(1, 13)
 # The index of monthly totals is kept within these limits, so that a nearly empty month cannot blow amounts up.
 LOWEST_INDEX, HIGHEST_INDEX = 0.30, 3.00
 
@@ -29,28 +33,23 @@ def mean_line_index(lines: DataFrame) -> DataFrame:
 
 def _relative_to_mean(lines: DataFrame, measure: Column, name: str) -> DataFrame:
     measured = lines.groupBy(F.month("transaction_date").alias("month_no")).agg(measure.alias(name))
-    months = small_frame(lines.sparkSession, zip(range(1, 13)), "month_no int")
+    months = small_frame(lines.sparkSession, zip(MONTHS), "month_no int")
     index = F.coalesce(F.try_divide(name, across_report(F.avg(name))), F.lit(1.0))
     return months.join(F.broadcast(measured), "month_no", "left").withColumn("season_index", index)
 
 
-def with_season_index(rows: DataFrame, index: DataFrame, day: str, name: str = "season_index") -> DataFrame:
-    """Add the index of the month of column ``day``. The twelve rows are broadcast."""
-    months = F.broadcast(index.select("month_no", F.col("season_index").alias(name)))
-    return rows.withColumn("month_no", F.month(day)).join(months, "month_no", "left").drop("month_no")
+def by_month(index: DataFrame) -> dict[int, float]:
+    """The twelve values of an index. They go into later plans as a literal, so nothing has to be joined."""
+    return dict(collect_at_most(index.select("month_no", "season_index"), len(MONTHS)))
 
 
-def adjust_lines(lines: DataFrame, index: DataFrame) -> DataFrame:
+def adjust_lines(lines: DataFrame, index: Mapping[int, float]) -> DataFrame:
     """Lines with their ``season_index``, and with sales, discount and net spend divided by it."""
-    indexed = with_season_index(lines, index, "transaction_date")
+    indexed = lines.withColumn("season_index", lookup(index, F.month("transaction_date")))
     money = ("sales_eur", "discount_eur", "net_spend")
     return indexed.withColumns({name: F.col(name) / F.col("season_index") for name in money})
 
 
 def card_weights(adjusted: DataFrame) -> DataFrame:
-    """Per card, its number of lines and their mean index: above 1 for cards that buy mostly in peak months."""
-    return (
-        carded(adjusted)
-        .groupBy("card_code")
-        .agg(F.count("*").alias("n_lines"), F.avg("season_index").alias("seasonality_weight"))
-    )
+    """Per card, the mean index of its lines: above 1 for cards that buy mostly in peak months."""
+    return carded(adjusted).groupBy("card_code").agg(F.avg("season_index").alias("seasonality_weight"))

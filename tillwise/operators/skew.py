@@ -1,110 +1,112 @@
-"""Ordered sums and look-ups that stay parallel when one key holds a large share of all rows."""
+"""Ordered sums and look-ups that stay parallel when one key holds a large share of all rows.
+
+A small sample finds the hot keys and cuts their rows into ordered blocks of equal size; every other key is a single
+block. Work is then partitioned by key and block. Ordinary keys cost no more than in a plain window or join, and no
+task gets much more than its share. The sample only decides where rows go, never what the result is.
+"""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import ColumnOrName, as_column, or_zero
-from tillwise.operators.bounded import collect_at_most
+from tillwise.functions.columns import or_zero
+from tillwise.operators.bounded import never_broadcast
 
-# A key is hot if it holds more than one part in MAX_HOT_KEYS of the rows, so there are fewer hot keys than that.
-MAX_HOT_KEYS = 1000
-SLICES_PER_ROOT_ROW = 1 / 8
-MAGNITUDE_STEPS = 256
+BLOCKS_PER_PARTITION = 4
+SAMPLED_ROWS_PER_BLOCK = 64
 
 
-class BlockOrder(NamedTuple):
-    """The order of the rows within groups, cut into blocks.
+@dataclass(frozen=True, eq=False)
+class Blocks:
+    """How the groups of a table, sorted by the ``order`` columns, are cut into blocks.
 
-    Sorting a group by ``blocks`` and then by ``order`` must give its rows in the wanted order.
-    No key or block column may be null.
+    ``position`` is a finite number that never falls along that order. The rows of ``hot_keys`` start a new block at
+    each of the ``cuts``; rows with equal positions stay together.
     """
 
-    keys: tuple[str, ...]
-    blocks: tuple[str, ...]
+    key: str
     order: tuple[str, ...]
-
-
-def with_preceding(
-    rows: DataFrame,
-    ordering: BlockOrder,
-    sums: Sequence[str],
-    lasts: Sequence[str] = (),
-    group_data: Sequence[DataFrame] = (),
-) -> DataFrame:
-    """Add to each row what precedes it in its group, in columns named ``<column>_before``.
-
-    For ``sums`` that is the total over all earlier rows, 0 in the first row. For ``lasts`` it is the value in the row
-    just before, null in the first row. Each frame of ``group_data`` has at most one row per group and is left-joined.
-
-    A plain window would sort a whole group in one task. Here a task sees one block of rows, or one summary row per
-    block, and the group data is joined to the summaries, so no step is keyed on a hot group's rows alone.
-    """
-    keys, cell = list(ordering.keys), [*ordering.keys, *ordering.blocks]
-    across_blocks = Window.partitionBy(*keys).orderBy(*ordering.blocks)
-    within_block = Window.partitionBy(*cell).orderBy(*ordering.order)
-    earlier_blocks = across_blocks.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = within_block.rowsBetween(Window.unboundedPreceding, -1)
-
-    summaries = rows.groupBy(*cell).agg(
-        *(F.sum(name).alias(name) for name in sums),
-        *(F.max_by(name, F.struct(*ordering.order)).alias(name) for name in lasts),
-    )
-    openings = summaries.select(
-        *cell,
-        *(or_zero(F.sum(name).over(earlier_blocks)).alias(f"{name}_before") for name in sums),
-        *(F.lag(name).over(across_blocks).alias(f"{name}_before") for name in lasts),
-    )
-    for data in group_data:
-        openings = openings.join(data, keys, "left")
-
-    opens_block = F.row_number().over(within_block) == 1
-    totals = {name: F.col(f"{name}_before") + or_zero(F.sum(name).over(earlier_rows)) for name in sums}
-    previous = {
-        name: F.when(opens_block, F.col(f"{name}_before")).otherwise(F.lag(name).over(within_block)) for name in lasts
-    }
-    preceding = {f"{name}_before": value for name, value in (totals | previous).items()}
-    return rows.join(openings, cell, "left").withColumns(preceding)
-
-
-def even_slices(rows: DataFrame, position: ColumnOrName) -> Column:
-    """A block number that never falls as the numeric ``position`` rises.
-
-    The number of slices grows with the square root of the row count, which keeps both the rows per block and the
-    blocks per group small. Reads the position column once.
-    """
-    position = as_column(position).cast("double")
-    n_rows, low, high = rows.agg(F.count(position), F.min(position), F.max(position)).first()
-    if low == high:
-        return F.lit(0)
-    n_slices = math.ceil(math.sqrt(n_rows) * SLICES_PER_ROOT_ROW)
-    return F.floor((position - low) * (n_slices / (high - low)))
-
-
-def magnitude_slices(value: ColumnOrName) -> Column:
-    """A block number that never falls as ``value`` rises, on a log scale that suits heavy tails. Null gives 0."""
-    value = as_column(value)
-    steps_above_smallest = F.floor((F.log(F.abs(value)) - math.log(math.ulp(0.0)) + 1) * MAGNITUDE_STEPS)
-    return or_zero(F.signum(value).cast("long") * steps_above_smallest)
-
-
-def hot_keys(counts: DataFrame, key: str, count: str, n_rows: int) -> list:
-    """The keys that hold so many of ``n_rows`` rows that a join should spread them; at most ``MAX_HOT_KEYS``."""
-    hot = counts.where(F.col(count) > n_rows / MAX_HOT_KEYS).select(key)
-    return [row[key] for row in collect_at_most(hot, MAX_HOT_KEYS)]
-
-
-def salted_lookup(rows: DataFrame, values: DataFrame, key: str, hot: Sequence, spread_by: str) -> DataFrame:
-    """Left-join ``values``, which has one row per key, to ``rows``.
-
-    Rows with a hot or null key are dealt over all shuffle partitions by the hash of ``spread_by``, and only the hot
-    keys' values are copied to meet them. The hash makes a retried task deal its rows the same way.
-    """
-    n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(list(hot)) | F.col(key).isNull()
-    salted = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(spread_by), n_salts)).otherwise(0))
-    copies = values.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
-    return salted.join(copies, [key, "salt"], "left").drop("salt")
+    position: Column
+    hot_keys: list
+    cuts: list[float]
+
+    @classmethod
+    def measure(cls, rows: DataFrame, key: str, order: tuple[str, ...], position: Column) -> "Blocks":
+        """A key is hot if it would fill more than one block. The sample's size depends on the cluster, not the data."""
+        n_blocks = BLOCKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        fraction = min(n_blocks * SAMPLED_ROWS_PER_BLOCK / max(rows.count(), 1), 1.0)
+        position = position.cast("double")
+        sample = rows.select(key, position.alias("position")).sample(fraction, seed=0).toArrow().to_pydict()
+        hot = {value for value, count in Counter(sample[key]).items() if count > SAMPLED_ROWS_PER_BLOCK}
+        positions = sorted(at for value, at in zip(sample[key], sample["position"]) if value in hot)
+        step = len(positions) // n_blocks + 1
+        # Bucketizer insists on at least one cut.
+        return cls(key, order, position, list(hot - {None}), sorted(set(positions[step::step])) or [0.0])
+
+    @classmethod
+    def by_day(cls, rows: DataFrame, key: str, day: str, number: str) -> "Blocks":
+        """Blocks for rows sorted by a date and then by a running number, which is squeezed into a part of a day."""
+        value = F.col(number).cast("double")
+        return cls.measure(rows, key, (day, number), F.unix_date(day) + F.signum(value) * F.log1p(F.abs(value)) / 100)
+
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row's key is hot. Null always is, since it joins with nothing."""
+        return F.col(self.key).isin(self.hot_keys) | F.col(self.key).isNull()
+
+    def split(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``block``."""
+        cutter = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="block_position", outputCol="block")
+        blocked = cutter.transform(rows.withColumn("block_position", self.position)).drop("block_position")
+        return blocked.withColumn("block", F.when(self.is_hot, F.col("block").cast("int")).otherwise(0))
+
+    def look_up(self, rows: DataFrame, *tables: DataFrame) -> DataFrame:
+        """Add each row's ``block`` and left-join tables with at most one row per key, all in one shuffle of ``rows``.
+
+        Only the hot keys' rows of the tables are copied to every block.
+        """
+        joined = self.split(rows)
+        own_blocks = F.explode(F.sequence(F.lit(0), F.when(self.is_hot, len(self.cuts)).otherwise(0)))
+        for table in tables:
+            joined = joined.join(never_broadcast(table.withColumn("block", own_blocks)), [self.key, "block"], "left")
+        return joined
+
+    def with_preceding(
+        self, rows: DataFrame, sums: Sequence[str], lasts: Sequence[str] = (), tables: Sequence[DataFrame] = ()
+    ) -> DataFrame:
+        """Add to each row, whose key must not be null, what precedes it in its group as ``<column>_before``.
+
+        For ``sums`` that is the total over all earlier rows, 0 in the first row. For ``lasts`` it is the value in the
+        row just before, null in the first row. ``tables`` are looked up in the same shuffle.
+        """
+        openings = self._openings(self.split(rows.where(self.is_hot)), sums, lasts)
+        rows = self.look_up(rows, *tables).join(openings, [self.key, "block"], "left")
+
+        in_block = Window.partitionBy(self.key, "block").orderBy(*self.order)
+        earlier_rows = in_block.rowsBetween(Window.unboundedPreceding, -1)
+        opens_block = F.row_number().over(in_block) == 1
+        totals = {name: or_zero(f"{name}_before") + or_zero(F.sum(name).over(earlier_rows)) for name in sums}
+        previous = {
+            name: F.when(opens_block, F.col(f"{name}_before")).otherwise(F.lag(name).over(in_block)) for name in lasts
+        }
+        return rows.withColumns({f"{name}_before": value for name, value in (totals | previous).items()}).drop("block")
+
+    def _openings(self, blocked: DataFrame, sums: Sequence[str], lasts: Sequence[str]) -> DataFrame:
+        """What precedes the first row of each block, from a window over one summary row per block."""
+        summaries = blocked.groupBy(self.key, "block").agg(
+            *(F.sum(name).alias(name) for name in sums),
+            *(F.max_by(name, F.struct(*self.order)).alias(name) for name in lasts),
+        )
+        in_group = Window.partitionBy(self.key).orderBy("block")
+        earlier_blocks = in_group.rowsBetween(Window.unboundedPreceding, -1)
+        return summaries.select(
+            self.key,
+            "block",
+            *(F.sum(name).over(earlier_blocks).alias(f"{name}_before") for name in sums),
+            *(F.lag(name).over(in_group).alias(f"{name}_before") for name in lasts),
+        )

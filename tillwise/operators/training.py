@@ -13,7 +13,8 @@ from tillwise.operators.bounded import collect_at_most, small_frame
 from tillwise.operators.kmeans import UNCHANGED, Fit, Start, scaled_cards
 from tillwise.operators.model import Scaler, SegmentModel
 from tillwise.operators.sampling import draw_conditions
-from tillwise.operators.validity import Indices, mean_silhouettes, rand_agreement, validity_indices
+from tillwise.operators.silhouette import sampled_silhouettes
+from tillwise.operators.validity import Indices, rand_agreement, validity_indices
 from tillwise.settings import Training
 
 # The verdict on a mean adjusted Rand index above each bound.
@@ -46,7 +47,7 @@ def compare_cluster_counts(profiles: DataFrame, scaler: Scaler, training: Traini
     if not fits:
         raise _too_few_profiles(training.min_clusters)
     centroid_sets = [fit.centroids for fit in fits]
-    silhouettes = mean_silhouettes(profiles, indices[0].n_cards, scaler, centroid_sets, training.seed)
+    silhouettes = sampled_silhouettes(profiles, indices[0].n_cards, scaler, centroid_sets, training.seed)
     return [Candidate(len(fit.centroids), fit, *scores) for fit, *scores in zip(fits, indices, silhouettes)]
 
 

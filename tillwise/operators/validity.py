@@ -1,26 +1,19 @@
-"""How good a segmentation is: compactness, separation, silhouette, rank tests and agreement between labellings."""
+"""How good a segmentation is: compactness, separation, rank tests and agreement between labellings."""
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.functions import matrices
 from tillwise.functions.columns import or_zero
 from tillwise.functions.distributions import chi_squared_tail
-from tillwise.operators.blocks import sum_batches
-from tillwise.operators.bounded import collect_at_most, small_frame
+from tillwise.operators.bounded import cached, collect_at_most, small_frame
 from tillwise.operators.kmeans import Fit, ScaledCards
-from tillwise.operators.model import Scaler
-from tillwise.operators.sampling import draw_cards
-from tillwise.operators.skew import BlockOrder, magnitude_slices, with_preceding
+from tillwise.operators.skew import Blocks
 
-SILHOUETTE_CARDS = 10_000
-SILHOUETTE_ROWS_PER_STEP = 250
 SIGNIFICANCE = 0.05
 TOO_FEW_TO_RANK = 5
 
@@ -59,35 +52,6 @@ def _indices(fit: Fit, scatter: np.ndarray) -> Indices:
     return Indices(n_cards, n_clusters, inertia, calinski_harabasz, float(similarities.max(axis=1).mean()))
 
 
-def mean_silhouettes(
-    profiles: DataFrame, n_cards: int, scaler: Scaler, centroid_sets: Sequence[np.ndarray], seed: int
-) -> list[float | None]:
-    """The mean Euclidean silhouette under each set of centroids; None where fewer than two clusters have cards.
-
-    The measure is quadratic by definition, so it is taken on ``SILHOUETTE_CARDS`` random cards, which is exact for
-    smaller tables and otherwise has a standard error below 0.005. The sample is broadcast, each task takes the
-    distances of some of its rows, and all sets of centroids share those distances.
-    """
-    spark = profiles.sparkSession
-    drawn = draw_cards(profiles, SILHOUETTE_CARDS, n_cards, seed).select("card_code", scaler.point().alias("point"))
-    sample = matrices.to_matrix(drawn.toArrow().sort_by("card_code")["point"].combine_chunks(), len(scaler.features))
-    labellings = [(matrices.nearest(sample, centroids), len(centroids)) for centroids in centroid_sets]
-    shared, step = spark.sparkContext.broadcast((sample, labellings)), SILHOUETTE_ROWS_PER_STEP
-
-    def sum_scores(batch: pa.RecordBatch) -> np.ndarray:
-        return sum(matrices.silhouette_sums(*shared.value, slice(at, at + step)) for at in batch["id"].to_pylist())
-
-    n_tasks = max(min(math.ceil(len(sample) / step), spark.sparkContext.defaultParallelism), 1)
-    try:
-        totals = sum_batches(spark.range(0, len(sample), step, n_tasks), sum_scores, (len(labellings),), n_tasks)
-    finally:
-        shared.destroy()
-    return [
-        float(total / len(sample)) if len(np.unique(labels)) > 1 else None
-        for total, (labels, _) in zip(totals, labellings)
-    ]
-
-
 def kruskal_wallis(assigned: DataFrame, features: Sequence[str], cluster_ids: Sequence[int]) -> DataFrame:
     """The tie-corrected Kruskal-Wallis test of each feature's known values between clusters.
 
@@ -100,15 +64,31 @@ def kruskal_wallis(assigned: DataFrame, features: Sequence[str], cluster_ids: Se
         .groupBy("feature", "value")
         .agg(*(F.count_if(F.col("cluster_id") == id_).alias(name) for id_, name in zip(cluster_ids, per_cluster)))
         .withColumn("n_tied", F.when(F.col("value").isNotNull(), sum(map(F.col, per_cluster))).otherwise(0))
-        .withColumn("magnitude", magnitude_slices("value"))
     )
-    n_tied, is_ranked = F.col("n_tied").cast("double"), F.col("value").isNotNull()
+    with cached(ties):
+        rows = collect_at_most(_rank_sums(ties, per_cluster), len(features) * len(cluster_ids))
+    by_feature = {feature: [row for row in rows if row.feature == feature] for feature in features}
+    return small_frame(
+        assigned.sparkSession,
+        [
+            (feature, *_rank_test(clusters))
+            for feature, clusters in by_feature.items()
+            if len(clusters) >= 2 and min(row.n_values for row in clusters) > TOO_FEW_TO_RANK
+        ],
+        "feature string, n_values bigint, n_groups int, h_statistic double, p_value double, is_significant boolean",
+    )
+
+
+def _rank_sums(ties: DataFrame, per_cluster: list[str]) -> DataFrame:
+    """Per feature and cluster with cards: its number of values, their summed ranks and their part in the ties."""
+    n_tied = F.col("n_tied").cast("double")
     mid_rank = F.col("n_tied_before") + (n_tied + 1) / 2
-    groups = (
-        with_preceding(ties, BlockOrder(("feature",), ("magnitude",), ("value",)), ["n_tied"])
+    return (
+        Blocks.measure(ties, "feature", ("value",), or_zero("value"))
+        .with_preceding(ties, ["n_tied"])
         .select("*", F.posexplode(F.array(*per_cluster)).alias("cluster", "n_cards"))
         .where(F.col("n_cards") > 0)
-        .withColumn("n_values", F.when(is_ranked, F.col("n_cards")).otherwise(0))
+        .withColumn("n_values", F.when(F.col("value").isNotNull(), F.col("n_cards")).otherwise(0))
         .groupBy("feature", "cluster")
         .agg(
             F.sum("n_values").alias("n_values"),
@@ -117,17 +97,6 @@ def kruskal_wallis(assigned: DataFrame, features: Sequence[str], cluster_ids: Se
             F.max("n_tied").alias("largest_tie"),
         )
     )
-    rows = collect_at_most(groups, len(features) * len(cluster_ids))
-    by_feature = {feature: [row for row in rows if row.feature == feature] for feature in features}
-    return small_frame(
-        assigned.sparkSession,
-        [
-            (feature, *_rank_test(clusters))
-            for feature, clusters in by_feature.items()
-            if len(clusters) >= 2 and min(row.n_values for row in clusters) > TOO_FEW_TO_RANK
-        ],
-        "feature string, n_values bigint, n_groups int, h_statistic double, p_value double, is_significant boolean",
-    )
 
 
 def _rank_test(clusters: list[Row]) -> tuple[int, int, float | None, float | None, bool]:

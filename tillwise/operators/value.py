@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import mean_where, or_zero, percent, record, sum_where
 from tillwise.functions.labels import euro_label
 from tillwise.functions.money import is_declining, is_dormant, lifetime_value
-from tillwise.operators.bounded import collect_at_most, small_frame
+from tillwise.operators.bounded import collect_at_most, never_broadcast, small_frame
 from tillwise.operators.cleaning import carded, held_back_lines
 from tillwise.operators.model import MAX_CLUSTERS
 from tillwise.operators.personas import with_persona_names
@@ -160,7 +160,7 @@ def _exposure(cards: DataFrame, keys: Sequence[str], economics: Economics) -> Da
 def with_lapse_flag(profiles: DataFrame, lines: DataFrame, split_date: date) -> DataFrame:
     """Add ``is_lapsed``: whether the card has no line from the split on. Buyers are made distinct before the join."""
     buyers = carded(held_back_lines(lines, split_date)).select("card_code").distinct()
-    flagged = profiles.join(buyers.withColumn("is_lapsed", F.lit(False)), "card_code", "left")
+    flagged = profiles.join(never_broadcast(buyers.withColumn("is_lapsed", F.lit(False))), "card_code", "left")
     return flagged.fillna(True, subset=["is_lapsed"])
 
 

@@ -12,11 +12,12 @@ from tillwise.errors import DataError
 from tillwise.functions.columns import or_zero
 from tillwise.functions.money import lifetime_value
 from tillwise.operators.features import card_features
+from tillwise.operators.migrations import MOVE
 from tillwise.operators.replay import TICKET_KEY, card_outcomes
 from tillwise.plans.features import split_delivery
 from tillwise.plans.modelling import MODEL_FOLDER, train_segment_model
 from tillwise.plans.personas import build_persona_cards
-from tillwise.plans.replay import HeldBack, publish_events, replay_steps
+from tillwise.plans.replay import publish_events, read_held_back, replay_steps
 from tillwise.plans.value import business_kpi_table
 from tillwise.session import run_together
 from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_ECONOMICS, DEFAULT_TRAINING, Calendar, Economics, Training
@@ -132,8 +133,8 @@ def _build_train_profiles(spark: SparkSession, source: Source, folder: str, cale
 
 def _replay(spark: SparkSession, results: Inputs, folder: str, calendar: Calendar) -> None:
     model = load_model(spark, results)
-    steps = replay_steps(spark, results, HeldBack(spark, results, calendar).purchases, model)
-    steps = staged(steps.select(*TICKET_KEY, "ticket_date", "step_no", "monetary", "from_cluster", "to_cluster"), "steps")
+    steps = replay_steps(spark, results, read_held_back(spark, results, calendar).purchases, model)
+    steps = staged(steps.select(*TICKET_KEY, "ticket_date", "step_no", "monetary", *MOVE), "replay-steps")
     run_together(
         spark,
         lambda: publish_events(steps, model, folder, calendar),

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero, percent
 from tillwise.operators import features, seasonality
+from tillwise.operators.bounded import never_broadcast
 from tillwise.operators.cleaning import clean_lines, held_back_lines, training_lines
 from tillwise.operators.quality import TableRules, enforce_rules
-from tillwise.operators.skew import hot_keys, salted_lookup
+from tillwise.operators.skew import Blocks
 from tillwise.plans.ingest import read_clean_lines
 from tillwise.schemas import ATTRIBUTES, FEATURES, REQUIRED_LINE_COLUMNS
 from tillwise.session import run_together
@@ -83,11 +84,11 @@ def build_corrected_feature_store(
     lines = staged(read_clean_lines(spark, source).select(*FEATURE_INPUTS), "clean-lines")
     index = write_table(seasonality.monthly_total_index(lines), folder, "seasonality_index")
     train = training_lines(lines, calendar.split_date)
-    adjusted = seasonality.adjust_lines(train, index)
+    adjusted = seasonality.adjust_lines(train, seasonality.by_month(index))
     report = Observation()
     profiles = (
         features.card_features(train, calendar.as_of, basket_lines=adjusted)
-        .join(seasonality.card_weights(adjusted), "card_code", "left")
+        .join(never_broadcast(seasonality.card_weights(adjusted)), "card_code", "left")
         .select("card_code", *FEATURES, "seasonality_weight", *ATTRIBUTES)
         .observe(report, F.count("*").alias("n_cards"), F.avg("seasonality_weight").alias("mean_seasonality_weight"))
     )
@@ -139,13 +140,13 @@ def replay_seasonality_index(spark: SparkSession, source: Source, calendar: Cale
 def seasonally_adjusted_lines(spark: SparkSession, source: Source, output_dir: Location | None = None) -> DataFrame:
     """Restate every line's amounts as in an average month, beside its card's mean season index.
 
-    ``adjustment_report`` holds total sales before and after, and the change in percent.
+    Writes the ``seasonality_index`` it used; ``adjustment_report`` holds total sales before and after, and the change.
     """
     folder = output_folder(spark, output_dir, "adjusted-lines")
     columns = ("row_no", "card_code", "transaction_date", "sales_eur", "discount_eur", "net_spend")
     lines = staged(read_clean_lines(spark, source).select(*columns), "clean-lines")
-    index = staged(seasonality.monthly_total_index(lines), "seasonality-index")
-    adjusted = seasonality.adjust_lines(lines, index)
+    index = write_table(seasonality.monthly_total_index(lines), folder, "seasonality_index")
+    adjusted = seasonality.adjust_lines(lines, seasonality.by_month(index))
 
     before, after = or_zero(F.sum("total_sales")), or_zero(F.sum(F.col("total_sales") / F.col("season_index")))
     totals = index.agg(
@@ -153,9 +154,8 @@ def seasonally_adjusted_lines(spark: SparkSession, source: Source, output_dir: L
     )
     write_report(spark, folder, "adjustment_report", totals.first().asDict())
 
-    weights = staged(seasonality.card_weights(adjusted), "card-weights")
-    hot = hot_keys(weights, "card_code", "n_lines", lines.count())
-    return salted_lookup(adjusted, weights, "card_code", hot, spread_by="row_no").select(
+    blocks = Blocks.measure(lines, "card_code", ("row_no",), F.col("row_no"))
+    return blocks.look_up(adjusted, seasonality.card_weights(adjusted)).select(
         "row_no",
         "card_code",
         "transaction_date",
@@ -170,8 +170,8 @@ def seasonally_adjusted_lines(spark: SparkSession, source: Source, output_dir: L
 def curiosity_index_equal_weights(spark: SparkSession, source: Source) -> DataFrame:
     """Recompute the curiosity score of stored profiles with equal weights, and use it where none is stored."""
     equal_points = dict.fromkeys(features.CURIOSITY_POINTS, 100 / len(features.CURIOSITY_POINTS))
-    scored = features.with_curiosity(read_table(spark, source, "card_profiles"), equal_points, "icb_equal")
-    return scored.select(
+    measures = read_table(spark, source, "card_profiles").select("card_code", "icb_score", *equal_points)
+    return features.with_curiosity(measures, equal_points, "icb_equal").select(
         "card_code",
         "icb_equal",
         F.col("icb_score").alias("icb_stored"),

@@ -1,5 +1,7 @@
 """Jobs that bring deliveries of product lines into shape."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,17 +21,22 @@ def read_clean_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def load_export_files(
-    spark: SparkSession, source: Source, output_dir: Location | None = None, csv_folder: Location | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: Location | None = None,
+    csv_folder: Location | None = None,
+    headings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load CSV exports of differing layouts into one typed table and quarantine what does not fit.
 
     Reads the files of ``csv_folder`` if given, else the records in table ``export_records``. Writes ``export_lines``,
     which it returns, ``export_quarantine`` with a reason for each record, and the counts in ``load_report``.
     Values are typed but not repaired; the result can serve as ``ticket_lines`` for the other jobs.
+    ``headings`` tells, by column, what an export tool calls it instead.
     """
     folder = output_folder(spark, output_dir, "load")
     records = read_export_folder(spark, csv_folder) if csv_folder else read_table(spark, source, "export_records")
-    parsed, rejected = parse_exports(records)
+    parsed, rejected = parse_exports(records, headings)
     quarantined = Observation()
     rejected = rejected.observe(quarantined, F.count("*").alias("n_quarantined"))
     lines, _ = run_together(

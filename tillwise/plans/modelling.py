@@ -13,6 +13,7 @@ from tillwise.operators.model import Scaler
 from tillwise.operators.personas import with_persona_names
 from tillwise.operators.projection import with_principal_components
 from tillwise.operators.sampling import draw_cards
+from tillwise.operators.silhouette import model_silhouette
 from tillwise.schemas import DIVERSITY_FEATURES, RFM_FEATURES
 from tillwise.settings import DEFAULT_TRAINING, Training
 from tillwise.sources.models import load_model, save_model, save_model_version, save_scaler
@@ -45,10 +46,10 @@ def read_segmented_cards(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def standardise_features(spark: SparkSession, source: Source, output_dir: Location | None = None) -> DataFrame:
-    """Scale every feature to mean 0 and deviation 1, and save the scaler under ``model`` for later scoring."""
+    """Scale every feature to mean 0 and deviation 1, and save the scaling under ``scaler`` for later scoring."""
     profiles = read_table(spark, source, "card_profiles")
     scaler = Scaler.fit(profiles)
-    save_scaler(spark, scaler, child(output_folder(spark, output_dir, "scaler"), MODEL_FOLDER))
+    save_scaler(spark, scaler, child(output_folder(spark, output_dir, "standardise"), "scaler"))
     return scaler.transform(profiles)
 
 
@@ -94,7 +95,8 @@ def train_segment_model(
     write_report(spark, folder, "training_report", figures)
 
     model = load_model(spark, child(folder, MODEL_FOLDER))
-    labelled = write_table(model.assign(profiles, sq_distance="sq_distance"), folder, "labelled_profiles")
+    labelled = model.with_squared_distance(model.assign(profiles), "sq_distance")
+    labelled = write_table(labelled, folder, "labelled_profiles")
     return labelled.select("card_code", F.lit(chosen.k).alias("k"), "cluster_id", "sq_distance")
 
 
@@ -117,7 +119,8 @@ def assign_segments(spark: SparkSession, source: Source, output_dir: Location |
 
     Writes the profiles with these columns as ``labelled_profiles``.
     """
-    assigned = load_model(spark, source).assign(read_table(spark, source, "card_profiles"), sq_distance="distance")
+    model = load_model(spark, source)
+    assigned = model.with_squared_distance(model.assign(read_table(spark, source, "card_profiles")), "distance")
     named = with_persona_names(assigned, read_lookup(spark, source, "persona_names"))
     folder = output_folder(spark, output_dir, "assign")
     labelled = write_table(named.withColumn("distance", F.sqrt("distance")), folder, "labelled_profiles")
@@ -142,7 +145,7 @@ def segment_silhouette(spark: SparkSession, source: Source, seed: int = 42) -> D
     """Estimate the saved model's mean silhouette and tell whether it exceeds the target of 0.40."""
     profiles, model = read_table(spark, source, "card_profiles"), load_model(spark, source)
     n_cards = profiles.count()
-    (silhouette,) = validity.mean_silhouettes(profiles, n_cards, model.scaler, [model.centroids], seed)
+    silhouette = model_silhouette(profiles, n_cards, model, seed)
     row = (n_cards, silhouette, silhouette is not None and silhouette > SILHOUETTE_TARGET)
     return small_frame(spark, [row], "n_cards bigint, silhouette double, meets_target boolean")
 

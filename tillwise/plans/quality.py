@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.errors import DataError
 from tillwise.operators import quality
-from tillwise.operators.bounded import small_frame
+from tillwise.operators.bounded import never_broadcast, small_frame
 from tillwise.operators.cleaning import held_back_lines
 from tillwise.operators.quality import LINE_RULES, TableRules
 from tillwise.plans.ingest import read_clean_lines
@@ -20,6 +20,7 @@ __all__ = [
     "raw_column_profile",
     "raw_lines_overview",
     "repair_audit",
+    "axe_spellings",
     "validate_ticket_lines",
     "canonical_card_codes",
     "split_overlap",
@@ -46,6 +47,11 @@ def repair_audit(spark: SparkSession, source: Source) -> DataFrame:
     return quality.defect_counts(read_table(spark, source, "ticket_lines"))
 
 
+def axe_spellings(spark: SparkSession, source: Source) -> DataFrame:
+    """Count every raw spelling of a product family beside its cleaned form, so that a new misspelling stands out."""
+    return quality.axe_spellings(read_table(spark, source, "ticket_lines"))
+
+
 def validate_ticket_lines(
     spark: SparkSession, source: Source, rules: TableRules = LINE_RULES, strict: bool = False
 ) -> DataFrame:
@@ -114,4 +120,4 @@ def _count_shared_cards(spark: SparkSession, source: Source, calendar: Calendar)
     except (DataError, AnalysisException):
         return 0
     buyers = held_back_lines(lines, calendar.split_date).select("card_code").distinct()
-    return profiles.join(buyers, "card_code", "left_semi").count()
+    return profiles.join(never_broadcast(buyers), "card_code", "left_semi").count()

@@ -44,6 +44,13 @@ SELECT column_name, issue,
 FROM issues JOIN cells USING (column_name) GROUP BY column_name, issue
 """
 
+AXE_SPELLINGS_SQL = f"""
+WITH {CELLS_CTE}
+SELECT column_name, cell AS raw_axe, if(trim(cell, ' ') = 'MAEK UP', 'MAKE UP', nullif(trim(cell, ' '), '')) AS axe,
+    count(*) AS n_lines, 100 * count(*) / (SELECT count(*) FROM ticket_lines) AS pct_lines
+FROM cells WHERE column_name IN ('axe', 'first_axe') GROUP BY column_name, cell
+"""
+
 LINE_RULES_SQL = f"""
 WITH {CELLS_CTE}
 SELECT *, n_violations = 0 AS passed FROM (

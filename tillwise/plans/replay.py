@@ -1,10 +1,15 @@
 """Jobs that replay the held-back purchases on stored profiles."""
 
+from collections.abc import Callable, Sequence
+from functools import cache, partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
 from tillwise.operators import migrations, replay, seasonality
+from tillwise.operators.bounded import never_broadcast
 from tillwise.operators.cleaning import clean_lines, held_back_lines
 from tillwise.operators.follow_ups import SegmentSpend
 from tillwise.operators.model import SegmentModel
@@ -12,10 +17,11 @@ from tillwise.operators.replay import EVENT_COLUMNS, ROLLING_FEATURES, Purchases
 from tillwise.plans.ingest import read_clean_lines
 from tillwise.plans.modelling import read_segmented_cards
 from tillwise.schemas import FEATURES
-from tillwise.settings import DEFAULT_CALENDAR, Calendar
+from tillwise.session import run_together
+from tillwise.settings import DEFAULT_CALENDAR, Calendar, Phase
 from tillwise.sources.models import load_model
 from tillwise.sources.storage import Location, child, is_committed, output_folder, write_report
-from tillwise.sources.tables import Source, read_table, staged, write_parquet, write_table
+from tillwise.sources.tables import Source, read_table, staged, table_path, write_table
 
 __all__ = [
     "replay_migrations",
@@ -30,35 +36,42 @@ __all__ = [
 REPLAY_INPUTS = ("row_no", "card_code", "ticket_id", "transaction_date", "channel", "sales_eur", "discount_eur")
 
 
-class HeldBack:
-    """The held-back part of a source's lines, parsed once and summed into tickets once, both in scratch space."""
+class HeldBack(NamedTuple):
+    """The lines from the split on, their season index, and their tickets as sold and as corrected for the season."""
+
+    lines: DataFrame
+    index: dict[int, float]
+    as_sold: Purchases
+    purchases: Purchases
+    left_out: dict[str, int]
 
-    def __init__(self, spark: SparkSession, source: Source, calendar: Calendar, more_columns: tuple[str, ...] = ()):
-        read, dated = Observation(), Observation()
-        raw = read_table(spark, source, "ticket_lines").observe(read, F.count("*").alias("n_lines"))
-        lines = clean_lines(raw).select(*REPLAY_INPUTS, *more_columns)
-        is_too_late = F.col("transaction_date") > calendar.second_phase_end
-        lines = lines.observe(dated, F.count("*").alias("n_lines"), F.count_if(is_too_late).alias("n_too_late"))
 
-        self.calendar = calendar
-        self.lines = staged(held_back_lines(lines, calendar.split_date), "held-back-lines")
-        self.left_out = {
-            "n_undated": read.get["n_lines"] - dated.get["n_lines"],
-            "n_after_last_phase": dated.get["n_too_late"],
-        }
-        replayed = replay.replayed_lines(self.lines, calendar)
-        tickets = staged(replay.ticket_totals(replayed, calendar), "replayed-tickets")
-        self.as_sold = replay.purchases_of_lines(replayed, tickets)
+def read_held_back(
+    spark: SparkSession, source: Source, calendar: Calendar, more_columns: Sequence[str] = ()
+) -> HeldBack:
+    """Parse the held-back lines once and sum them into tickets once, keeping both in scratch space."""
+    _, second_phase = calendar.phases
+    read, dated = Observation(), Observation()
+    raw = read_table(spark, source, "ticket_lines").observe(read, F.count("*").alias("n_lines"))
+    n_too_late = F.count_if(F.col("transaction_date") > second_phase.end).alias("n_too_late")
+    lines = clean_lines(raw).select(*REPLAY_INPUTS, *more_columns)
+    lines = lines.observe(dated, F.count("*").alias("n_lines"), n_too_late)
+    lines = staged(held_back_lines(lines, calendar.split_date), "held-back-lines")
+    left_out = {"n_undated": read.get["n_lines"] - dated.get["n_lines"], "n_after_last_phase": dated.get["n_too_late"]}
 
-    @property
-    def purchases(self) -> Purchases:
-        """The tickets with the sales of the second phase corrected for the season."""
-        return self.as_sold.corrected(seasonality.mean_line_index(self.lines), self.calendar.phases[1])
+    replayed = replay.replayed_lines(lines, calendar)
+    tickets, index = run_together(
+        spark,
+        lambda: staged(replay.ticket_totals(replayed, calendar), "replayed-tickets"),
+        lambda: seasonality.by_month(seasonality.mean_line_index(lines)),
+    )
+    as_sold = replay.purchases_of_lines(replayed, tickets)
+    return HeldBack(lines, index, as_sold, as_sold.corrected(index, second_phase), left_out)
 
 
 def replay_steps(spark: SparkSession, source: Source, purchases: Purchases, model: SegmentModel) -> DataFrame:
     """One row per ticket, applied to the source's profiles, with the card's segment before and after."""
-    return replay.with_clusters(replay.profile_states(purchases, _stored_profiles(spark, source)), model)
+    return replay.segment_steps(purchases, _stored_profiles(spark, source), model)
 
 
 def publish_events(steps: DataFrame, model: SegmentModel, folder: str, calendar: Calendar) -> DataFrame:
@@ -78,18 +91,22 @@ def replay_migrations(
     card has a profile, which means that the two tables spell their card codes differently.
     """
     folder = output_folder(spark, output_dir, "replay")
-    model, held_back = load_model(spark, source), HeldBack(spark, source, calendar)
+    model, held_back = load_model(spark, source), read_held_back(spark, source, calendar)
     buyers = held_back.as_sold.tickets.select("card_code").distinct()
-    if _stored_profiles(spark, source).join(buyers, "card_code", "left_semi").isEmpty():
+    known_buyers = _stored_profiles(spark, source).join(never_broadcast(buyers), "card_code", "left_semi")
+    none_known, steps = run_together(
+        spark, known_buyers.isEmpty, lambda: replay_steps(spark, source, held_back.purchases, model)
+    )
+    if none_known:
         raise DataError("no replayed card has a stored profile; check that both tables spell card codes alike")
-    events = publish_events(replay_steps(spark, source, held_back.purchases, model), model, folder, calendar)
+    events = publish_events(steps, model, folder, calendar)
     write_report(spark, folder, "replay_report", held_back.left_out)
     return events
 
 
 def replay_profile_states(spark: SparkSession, source: Source, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Give each card's spend, frequency, basket, discount ratio, online share and recency after every ticket."""
-    states = replay.profile_states(HeldBack(spark, source, calendar).purchases, _stored_profiles(spark, source))
+    states = replay.profile_states(read_held_back(spark, source, calendar).purchases, _stored_profiles(spark, source))
     return states.select("card_code", "ticket_id", "phase", "ticket_date", "step_no", *ROLLING_FEATURES)
 
 
@@ -102,15 +119,18 @@ def upsert_replayed_profiles(
     is never written again, so a restart goes on from the last one and applies no ticket twice.
     """
     versions = child(output_folder(spark, output_dir, "upsert"), "current_profiles")
-    model, purchases = load_model(spark, source), HeldBack(spark, source, calendar).purchases
+    model, held_back = load_model(spark, source), cache(lambda: read_held_back(spark, source, calendar))
+
+    def version(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        is_finished = is_committed(spark, table_path(versions, name))
+        return read_table(spark, versions, name) if is_finished else write_table(build(), versions, name)
 
-    def version(name: str, rows: DataFrame) -> DataFrame:
-        path = child(versions, f"{name}.parquet")
-        return spark.read.parquet(path) if is_committed(spark, path) else write_parquet(rows, path)
+    def merged(profiles: DataFrame, phase: Phase) -> DataFrame:
+        return replay.merge_phase(profiles, held_back().purchases, phase, model)
 
-    current = version("stored", replay.opening_profiles(_stored_profiles(spark, source), model))
+    current = version("stored", lambda: replay.opening_profiles(_stored_profiles(spark, source), model))
     for phase in calendar.phases:
-        current = version(f"through_{phase.end}", replay.merge_phase(current, purchases, phase, model))
+        current = version(f"through_{phase.end}", partial(merged, current, phase))
     return current.drop("merged_through")
 
 
@@ -118,11 +138,12 @@ def seasonality_effect_on_migrations(
     spark: SparkSession, source: Source, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Count migrations per phase with no seasonal correction and with each of the two indices."""
-    held_back = HeldBack(spark, source, calendar)
-    indices = {
-        "mean_line": seasonality.mean_line_index(held_back.lines),
-        "monthly_total": seasonality.monthly_total_index(read_clean_lines(spark, source)),
-    }
+    held_back, monthly_total = run_together(
+        spark,
+        lambda: read_held_back(spark, source, calendar),
+        lambda: seasonality.by_month(seasonality.monthly_total_index(read_clean_lines(spark, source))),
+    )
+    indices = {"mean_line": held_back.index, "monthly_total": monthly_total}
     profiles, model = _stored_profiles(spark, source), load_model(spark, source)
     return replay.compare_corrections(held_back.as_sold, profiles, model, indices, calendar)
 
@@ -131,7 +152,7 @@ def migration_precursor_signals(
     spark: SparkSession, source: Source, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Show the families, brands and markets that the cards with a replayed event bought from the split on."""
-    held_back = HeldBack(spark, source, calendar, more_columns=("axe", "brand", "market"))
+    held_back = read_held_back(spark, source, calendar, more_columns=("axe", "brand", "market"))
     steps = replay_steps(spark, source, held_back.purchases, load_model(spark, source))
     return migrations.precursor_signals(replay.migration_events(steps, calendar), held_back.lines)
 
@@ -139,14 +160,14 @@ def migration_precursor_signals(
 def value_tier_migrations(
     spark: SparkSession, source: Source, calendar: Calendar = DEFAULT_CALENDAR, tier_tolerance: float = 0.15
 ) -> DataFrame:
-    """Replay migrations with frequency counted per ticket and direction judged by what the segments spend.
+    """Replay migrations with frequency counted per ticket and direction decided by what the segments spend.
 
     ``replay_migrations`` raises frequency with every line, which pushes cards with large baskets upwards, and takes a
     lower cluster id for a better one. Here a move between segments of about equal spend is ``lateral``.
     """
     model = load_model(spark, source)
     tiers = SegmentSpend.of(read_segmented_cards(spark, source)).tiers(model.cluster_ids, tier_tolerance)
-    steps = replay_steps(spark, source, HeldBack(spark, source, calendar).purchases.counted_per_ticket(), model)
+    steps = replay_steps(spark, source, read_held_back(spark, source, calendar).purchases.counted_per_ticket(), model)
     return replay.migration_events(steps, calendar, tiers).select(*EVENT_COLUMNS)
 
 

@@ -65,6 +65,14 @@ LINE_TYPES = {
 AMOUNTS = ("sales_eur", "discount_eur", "quantity")
 REQUIRED_LINE_COLUMNS = ("card_code", "ticket_id", "transaction_date", *AMOUNTS)
 
+EXPORT_RECORD_TYPES = {"record_no": "bigint", "file_name": "string", "record_text": "string"}
+
+PROFILE_TYPES = {
+    "card_code": "string",
+    **dict.fromkeys(FEATURES, "double"),
+    **{name: LINE_TYPES[name] for name in ATTRIBUTES},
+}
+
 TICKET_FEED_TYPES = {
     "message_no": "bigint",
     "received_at": "timestamp",

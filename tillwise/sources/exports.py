@@ -5,18 +5,18 @@ its own file, so any number of files and layouts load in one scan, and a large f
 """
 
 import os
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import evaluated_once
 from tillwise.functions.parsing import csv_fields, parse_as
-from tillwise.operators.skew import BlockOrder, with_preceding
 from tillwise.schemas import LINE_TYPES
 from tillwise.sources.storage import Location
 from tillwise.sources.tables import staged
 
-REQUIRED_HEADINGS = ["card_code", "ticket_id", "transaction_date", "sales_eur"]
+REQUIRED_COLUMNS = ("card_code", "ticket_id", "transaction_date", "sales_eur")
 # A heading that takes the place of a column's own name wherever a file has it.
 PREFERRED_HEADINGS = {"channel": "store_type_app"}
 
@@ -35,23 +35,24 @@ def read_export_folder(spark: SparkSession, folder: Location) -> DataFrame:
         "export-records",
     )
     splits = records.groupBy("file_name", "split_start").agg(
-        F.min("line_id").alias("first_id"), F.count("*").alias("n_records"), F.lit("all").alias("delivery")
+        F.max("line_id").alias("last_id"),
+        F.sum(F.count("*")).over(Window.orderBy("file_name", "split_start")).alias("last_record_no"),
     )
-    splits = with_preceding(splits, BlockOrder(("delivery",), ("file_name",), ("split_start",)), ["n_records"])
-    record_no = F.col("n_records_before") + F.col("line_id") - F.col("first_id") + 1
+    record_no = F.col("last_record_no") - (F.col("last_id") - F.col("line_id"))
     return records.join(staged(splits, "export-splits"), ["file_name", "split_start"]).select(
         record_no.alias("record_no"), "file_name", "record_text"
     )
 
 
-def parse_exports(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_exports(records: DataFrame, headings: Mapping[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split export records into typed product lines and rejected records with a ``reason``.
 
-    A file's first record is its header. A file that lacks a required heading is rejected whole, header included, and
+    A file's first record is its header. A file that lacks a required column is rejected whole, header included, and
     so is any record with more fields than its header. Whatever a record or file leaves out is null.
+    ``headings`` gives, by column, another heading to look for first.
     """
     # There is one layout per file. Once staged, Spark broadcasts them if they are small and shuffles otherwise.
-    layouts = staged(_file_layouts(records), "export-layouts")
+    layouts = staged(_file_layouts(records, PREFERRED_HEADINGS | dict(headings or {})), "export-layouts")
     reason = F.when(F.col("missing") != "", F.concat(F.lit("file lacks columns: "), "missing")).when(
         F.size("fields") > F.col("n_fields"), "more fields than the header"
     )
@@ -70,13 +71,13 @@ def parse_exports(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines, rejected
 
 
-def _file_layouts(records: DataFrame) -> DataFrame:
-    """Per file: its header's record and width, the required headings it lacks, and each column's index or -1."""
+def _file_layouts(records: DataFrame, preferred: Mapping[str, str]) -> DataFrame:
+    """Per file: its header's record and width, the required columns it lacks, and each column's index or -1."""
 
     def index_of(name: str) -> Column:
         position = F.array_position("headings", name)
-        if name in PREFERRED_HEADINGS:
-            position = F.coalesce(F.nullifzero(F.array_position("headings", PREFERRED_HEADINGS[name])), position)
+        if name in preferred:
+            position = F.coalesce(F.nullifzero(F.array_position("headings", preferred[name])), position)
         return (position - 1).cast("int")
 
     headers = records.groupBy("file_name").agg(
@@ -86,6 +87,6 @@ def _file_layouts(records: DataFrame) -> DataFrame:
         "file_name",
         "header_no",
         F.size("headings").alias("n_fields"),
-        F.array_join(F.array_except(F.lit(REQUIRED_HEADINGS), "headings"), ", ").alias("missing"),
+        F.concat_ws(", ", *(F.when(index_of(name) < 0, name) for name in REQUIRED_COLUMNS)).alias("missing"),
         *(index_of(name).alias(f"{name}_at") for name in LINE_TYPES),
     )

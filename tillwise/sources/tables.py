@@ -7,23 +7,26 @@ import logging
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
-from tillwise.operators.bounded import small_frame
-from tillwise.schemas import FEATURES, MIGRATION_LOG_TYPES, require_columns
-from tillwise.sources.storage import Location, child, exists, scratch_dir
+from tillwise.operators.bounded import never_broadcast, small_frame
+from tillwise.schemas import ATTRIBUTES, EXPORT_RECORD_TYPES, MIGRATION_LOG_TYPES, PROFILE_TYPES, require_columns
+from tillwise.sources.storage import Location, child, exists, qualified, scratch_dir
 
 logger = logging.getLogger(__name__)
 
 # Raw lines are missing here on purpose: the quality checks must be able to read a delivery that lacks columns.
-REQUIRED_COLUMNS = {
-    "export_records": ("record_no", "file_name", "record_text"),
-    "card_profiles": ("card_code", *FEATURES),
-    "corrected_profiles": ("card_code", *FEATURES),
-    "migration_log": tuple(MIGRATION_LOG_TYPES),
+DECLARED_TYPES = {
+    "export_records": EXPORT_RECORD_TYPES,
+    "card_profiles": PROFILE_TYPES,
+    "corrected_profiles": PROFILE_TYPES,
+    "migration_log": MIGRATION_LOG_TYPES,
 }
+CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # The small tables that marketing maintains. Each is optional.
 LOOKUP_SCHEMAS = {
     "persona_names": "cluster_id bigint, persona_name string",
@@ -69,10 +72,20 @@ def existing_table_path(spark: SparkSession, source: Source, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Read table ``name`` and check that it has the columns the jobs rely on."""
-    table = spark.read.parquet(existing_table_path(spark, source, name))
-    require_columns(table, REQUIRED_COLUMNS.get(name, ()), name)
-    return table
+    """Read table ``name`` with its declared columns and types; only a holder's attributes may be absent.
+
+    A path that ends in ``.csv`` is read as CSV with a header.
+    """
+    path, types = existing_table_path(spark, source, name), DECLARED_TYPES.get(name, {})
+    table = spark.read.csv(path, **CSV_DIALECT) if path.endswith(".csv") else spark.read.parquet(path)
+    require_columns(table, (column for column in types if column not in ATTRIBUTES), name)
+    stored = dict(table.dtypes)
+    conversions = {
+        column: (F.col(column) if column in stored else F.lit(None)).cast(kind)
+        for column, kind in types.items()
+        if stored.get(column) != kind
+    }
+    return table.withColumns(conversions) if conversions else table
 
 
 def read_lookup(spark: SparkSession, source: Source, name: str) -> DataFrame:
@@ -83,22 +96,25 @@ def read_lookup(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return spark.read.schema(LOOKUP_SCHEMAS[name]).parquet(table_path(source, name))
 
 
-def write_parquet(frame: DataFrame, path: str) -> DataFrame:
-    """Write ``frame`` in place of an earlier version and return the rows as stored."""
-    frame.write.mode("overwrite").parquet(path)
+def write_table(frame: DataFrame, folder: Location, name: str) -> DataFrame:
+    """Publish ``frame`` as table ``name`` of ``folder``, in place of an earlier version, and return it as stored."""
+    path = table_path(folder, name)
+    _replacing(frame, path).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def write_table(frame: DataFrame, folder: Location, name: str) -> DataFrame:
-    """Publish ``frame`` as table ``name`` of ``folder`` and return the rows as stored."""
-    return write_parquet(frame, table_path(folder, name))
+def export_csv(frame: DataFrame, folder: Location, name: str) -> None:
+    """Publish ``frame`` as CSV files with a header in ``<folder>/<name>.csv``. Nested values become JSON text."""
+    nested = {column: F.to_json(column) for column, kind in frame.dtypes if kind.startswith(("array", "struct"))}
+    path = table_path(folder, name, "csv")
+    _replacing(frame.withColumns(nested), path).csv(path, **CSV_DIALECT)
 
 
 def append_new_rows(frame: DataFrame, folder: Location, name: str, key: str) -> DataFrame:
     """Append the rows whose ``key`` table ``name`` does not hold yet, and return the whole table."""
     spark, path = frame.sparkSession, table_path(folder, name)
     reader = spark.read.schema(frame.schema)
-    new_rows = frame.join(reader.parquet(path), key, "left_anti") if exists(spark, path) else frame
+    new_rows = frame.join(never_broadcast(reader.parquet(path)), key, "left_anti") if exists(spark, path) else frame
     new_rows.select(*frame.columns).write.mode("append").parquet(path)
     return reader.parquet(path)
 
@@ -108,4 +124,16 @@ def staged(frame: DataFrame, label: str) -> DataFrame:
 
     The rows are computed once, outlive any executor, and give the planner their true size for later joins.
     """
-    return write_parquet(frame, scratch_dir(frame.sparkSession, label))
+    path = scratch_dir(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces a table. Spark would empty the path before reading it, so it must not be an input."""
+    spark = frame.sparkSession
+    if exists(spark, path):
+        target = urlsplit(qualified(spark, path)).path
+        if any(f"{unquote(urlsplit(file).path)}/".startswith(f"{target}/") for file in frame.inputFiles()):
+            raise DataError(f"{path} is an input of this job; choose another output folder")
+    return frame.write.mode("overwrite")

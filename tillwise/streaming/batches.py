@@ -7,7 +7,6 @@ report is written last, and readers see only the batches that have one.
 
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -108,27 +107,22 @@ class UpsertedTable:
     def upsert(self, batch_id: int, changed: DataFrame) -> None:
         """Replace or add the rows of a batch, which has at most one per key."""
         if batch_id and batch_id % SNAPSHOT_INTERVAL == 0:
-            earlier = self._versions_before(batch_id)
-            changed = changed.withColumn("batch_id", F.lit(batch_id)).select(*earlier.columns)
-            changed = latest_versions(self._keys, earlier, changed)
+            newest = changed.withColumn("batch_id", F.lit(batch_id))
+            changed = self._latest(newest.unionByName(self._versions_before(batch_id)))
         self._versions.write(batch_id, changed)
 
-    def look_up(self, batch_id: int, wanted: DataFrame, defaults: DataFrame) -> DataFrame:
-        """For the keys in ``wanted``, the rows as they were before a batch, else those in ``defaults``."""
-        versions = (self._versions_before(batch_id), defaults.withColumn("batch_id", F.lit(-1)))
-        return latest_versions(self._keys, *(rows.join(wanted, self._keys, "left_semi") for rows in versions))
+    def look_up(self, batch_id: int, wanted: DataFrame) -> DataFrame:
+        """The rows of the keys in ``wanted``, as they were before a batch."""
+        return self._latest(self._versions_before(batch_id).join(wanted, self._keys, "left_semi"))
 
     def read(self) -> DataFrame:
         """The current rows after all finished batches."""
-        return latest_versions(self._keys, self._versions_before(self._folder.n_finished()))
+        return self._latest(self._versions_before(self._folder.n_finished()))
 
     def _versions_before(self, batch_id: int) -> DataFrame:
         last_snapshot = max(batch_id - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
         return self._versions.batches(range(last_snapshot, batch_id))
 
-
-def latest_versions(keys: Sequence[str], *versions: DataFrame) -> DataFrame:
-    """Per key, the row with the highest ``batch_id``. A key has at most one row per batch."""
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), versions)
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id")))
-    return rows.withColumn("age", age).where(F.col("age") == 1).drop("age", "batch_id")
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch_id")))
+        return versions.withColumn("age", age).where(F.col("age") == 1).drop("age", "batch_id")

@@ -1,7 +1,7 @@
 """Taking in the till feed: every ticket once, and late or broken messages set aside.
 
 The feed's files must appear in arrival order, which is ``received_at`` and then ``message_no``. Within a batch the
-order of rows and files does not matter. Lateness is judged from each message's own two timestamps, not from a
+order of rows and files does not matter. Lateness follows from each message's own two timestamps, not from a
 watermark, so the outcome is the same however the feed is cut into batches.
 """
 

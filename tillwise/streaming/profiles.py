@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import or_zero, utc_date
 from tillwise.operators import replay
 from tillwise.operators.replay import EVENT_COLUMNS, ROLLING_FEATURES, Purchases
-from tillwise.operators.skew import BlockOrder, even_slices
+from tillwise.operators.skew import Blocks
 from tillwise.schemas import FEATURES, MIGRATION_LOG_TYPES
 from tillwise.session import run_together
 from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_PACING, Calendar, Pacing
@@ -25,14 +25,14 @@ from tillwise.streaming.intake import Intake, read_feed
 
 __all__ = ["stream_profile_updates", "stream_migration_events"]
 
-PROFILE_TYPES = {
+STATE_TYPES = {
     "card_code": "string",
-    **dict.fromkeys(FEATURES, "double"),
+    **dict.fromkeys(ROLLING_FEATURES, "double"),
     "n_applied": "bigint",
     "message_no": "bigint",
     "to_cluster": "bigint",
 }
-STEP_TYPES = PROFILE_TYPES | {"ticket_id": "string", "phase": "string", "ticket_date": "date", "from_cluster": "bigint"}
+STEP_TYPES = STATE_TYPES | {"ticket_id": "string", "phase": "string", "ticket_date": "date", "from_cluster": "bigint"}
 EVENT_TYPES = {"message_no": "bigint"} | {name: MIGRATION_LOG_TYPES[name] for name in EVENT_COLUMNS}
 
 
@@ -81,7 +81,6 @@ def purchases_of_feed(tickets: DataFrame, calendar: Calendar) -> Purchases:
         "card_code",
         "ticket_id",
         *order,
-        even_slices(tickets, F.unix_micros("received_at")).alias("arrival_slice"),
         replay.phase_of(day, calendar).alias("phase"),
         day.alias("ticket_date"),
         replay.recency_of(day, calendar).alias("recency"),
@@ -93,11 +92,11 @@ def purchases_of_feed(tickets: DataFrame, calendar: Calendar) -> Purchases:
         "gift_discount",
     )
     gifts = applied.where(F.col("gift_discount") > 0)
-    return Purchases(applied, gifts, BlockOrder(("card_code",), ("arrival_slice",), order))
+    return Purchases(applied, gifts, Blocks.measure(applied, "card_code", order, F.unix_micros("received_at")))
 
 
 class LiveSegments:
-    """The intake's tables, plus ``profile_steps`` (the state after each ticket), ``current_profiles`` and the events."""
+    """The intake's tables, plus ``profile_steps`` (the state after each ticket), ``current_profiles`` and events."""
 
     def __init__(self, spark: SparkSession, source: Source, path: str, calendar: Calendar) -> None:
         self._source, self._calendar, self._folder = source, calendar, StreamFolder(spark, path)
@@ -106,7 +105,7 @@ class LiveSegments:
         self.intake = Intake(self._folder)
         self.steps = AppendedTable(self._folder, "profile_steps", STEP_TYPES)
         self.events = AppendedTable(self._folder, "migration_events", EVENT_TYPES)
-        self.profiles = UpsertedTable(self._folder, "current_profiles", PROFILE_TYPES, ["card_code"])
+        self.profiles = UpsertedTable(self._folder, "current_profiles", STATE_TYPES, ["card_code"])
 
     def follow_feed(self, pacing: Pacing) -> None:
         """Run the stream."""
@@ -115,15 +114,22 @@ class LiveSegments:
     def _apply(self, messages: DataFrame, batch_id: int) -> dict[str, Any]:
         figures = self.intake.take(messages, batch_id)
         purchases = purchases_of_feed(self.intake.accepted.batches(range(batch_id, batch_id + 1)), self._calendar)
-        buyers = purchases.tickets.select("card_code").distinct()
-        starts = self.profiles.look_up(batch_id, buyers, self._stored).select("card_code", *FEATURES, "n_applied")
-        steps = replay.with_clusters(replay.profile_states(purchases, starts), self._model)
+        starts = self._profiles_before(batch_id, purchases.tickets.select("card_code").distinct())
+        steps = replay.segment_steps(purchases, starts, self._model)
         steps = self.steps.write(batch_id, steps.withColumn("n_applied", or_zero("n_applied") + F.col("step_no")))
 
-        last_steps = steps.groupBy("card_code").agg(F.max_by(F.struct(*PROFILE_TYPES), "n_applied").alias("last"))
+        last_steps = steps.groupBy("card_code").agg(F.max_by(F.struct(*STATE_TYPES), "n_applied").alias("last"))
         run_together(
             self._folder.spark,
             lambda: self.events.write(batch_id, replay.migration_events(steps, self._calendar)),
             lambda: self.profiles.upsert(batch_id, last_steps.select("last.*")),
         )
         return figures
+
+    def _profiles_before(self, batch_id: int, buyers: DataFrame) -> DataFrame:
+        """The buyers' stored profiles, overlaid with what earlier batches made of them."""
+        stored = self._stored.join(buyers, "card_code", "left_semi")
+        live = self.profiles.look_up(batch_id, buyers)
+        live = live.select("card_code", "n_applied", F.struct(*ROLLING_FEATURES).alias("live"))
+        overlaid = {name: F.coalesce(f"live.{name}", name) for name in ROLLING_FEATURES}
+        return stored.join(live, "card_code", "full").withColumns(overlaid).drop("live")

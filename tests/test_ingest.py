@@ -5,13 +5,14 @@ from datetime import date
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, keyed, rows_of, spark_settings
+from tests.support import assert_same_rows, keyed, rows_of, spark_settings, sql_rows
 from tests.tables import event, line, profile, spend_model, write_tables
 from tillwise.errors import DataError
 from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.quality import TableRules, check_rules
 from tillwise.plans.features import rfm_features
 from tillwise.plans.ingest import clean_ticket_lines, harmonise_replay_lines, load_export_files, read_clean_lines
+from tillwise.plans.ingest_sql import EXPORT_LINES_SQL
 from tillwise.plans.quality import audit_datasets, raw_lines_overview, validate_ticket_lines
 from tillwise.sources.exports import read_export_folder
 from tillwise.sources.storage import read_report
@@ -60,6 +61,11 @@ def test_csv_files_load_by_their_own_headers(spark, tmp_path, csv_folder):
     assert spend == {"9007199254740993": 12.5, "007": 0.0}
 
 
+def test_too_many_files_to_broadcast_load_the_same(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tillwise.sources.exports.is_small", lambda layouts: False)
+    assert_same_rows(rows_of(load_export_files(spark, awkward_dir)), sql_rows(awkward_dir, EXPORT_LINES_SQL))
+
+
 def test_records_keep_their_order_when_files_are_split_over_tasks(spark, tmp_path):
     texts = [f"{name},{number}" for name in "ab" for number in range(3000)]
     (tmp_path / "a.csv").write_text("\n".join(texts[:3000]))

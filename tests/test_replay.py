@@ -79,6 +79,13 @@ def test_rolling_features_by_hand(spark, tmp_path):
     }
 
 
+def test_only_the_gifts_after_the_first_paid_line_of_a_huge_ticket_count(spark, tmp_path):
+    gift, paid = line("new", "t", "7/1/2025", 0, 1), line("new", "t", "7/1/2025", 100)
+    write_tables(tmp_path, ticket_lines=[gift] * 700 + [paid] + [gift] * 300, card_profiles=[])
+    (state,) = replay.replay_profile_states(spark, tmp_path).collect()
+    assert (state.frequency, state.discount_ratio) == (1001, 3.0)
+
+
 @pytest.fixture
 def shop(tmp_path):
     lines = [

@@ -1,6 +1,7 @@
 """NumPy kernels that tasks apply to one block of points at a time. Rows are points, columns are features."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,21 @@ def to_matrix(points: pa.ListArray, width: int) -> np.ndarray:
     return points.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch of array columns into a single row of raw bytes, which later passes need not convert."""
+    for batch in batches:
+        packed = [[column.flatten().to_numpy(zero_copy_only=False).tobytes()] for column in batch.columns]
+        yield pa.record_batch(packed, names=batch.schema.names)
+
+
+def unpack(batch: pa.RecordBatch, width: int, n_populations: int) -> Iterator[list[np.ndarray]]:
+    """For each packed row of points and their membership flags, the points of every population."""
+    for packed_points, packed_flags in zip(*batch.columns):
+        points = np.frombuffer(packed_points.as_buffer()).reshape(-1, width)
+        flags = np.frombuffer(packed_flags.as_buffer(), bool).reshape(-1, n_populations)
+        yield [points if belongs.all() else points[belongs] for belongs in flags.T]
+
+
 def squared_norms(points: np.ndarray) -> np.ndarray:
     """The squared length of every row."""
     return np.einsum("ij,ij->i", points, points)
@@ -40,9 +56,10 @@ def memberships(labels: np.ndarray, n_clusters: int) -> np.ndarray:
     return (np.arange(n_clusters)[:, None] == labels).astype(float)
 
 
-def with_moments(points: np.ndarray) -> np.ndarray:
-    """Each point as ``[1, squared norm, *coordinates]``; summed over a cluster, these describe it fully."""
-    return np.column_stack([np.ones(len(points)), squared_norms(points), points])
+def cluster_moments(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Per centroid, the number of nearest points, their summed squared norms and their summed coordinates."""
+    members = memberships(nearest(points, centroids), len(centroids))
+    return np.column_stack([members.sum(axis=1), members @ squared_norms(points), members @ points])
 
 
 def distance_sums(points: np.ndarray, centroids: np.ndarray, means: np.ndarray) -> np.ndarray:

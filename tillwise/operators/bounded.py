@@ -22,10 +22,14 @@ def collect_at_most(frame: DataFrame, max_rows: int) -> list[Row]:
     return rows
 
 
+def is_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether a table has few enough rows to broadcast. Reads no more of it than it takes to tell."""
+    return table.select().offset(max_rows).isEmpty()
+
+
 def broadcast_if_small(dimension: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a lookup table for broadcast if it has few rows; a larger one is left to a shuffled join."""
-    is_small = dimension.select().offset(max_rows).isEmpty()
-    return F.broadcast(dimension) if is_small else dimension
+    return F.broadcast(dimension) if is_small(dimension, max_rows) else dimension
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:

@@ -6,38 +6,22 @@ executors as matrices, and each pass moves every unfinished fit on by one Lloyd
 the tasks and only per-cluster sums come back, so the size of a cluster cannot skew anything.
 """
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tillwise.functions import matrices
-from tillwise.functions.columns import evaluated_once
-from tillwise.operators.array_sums import sum_batches
-from tillwise.operators.bounded import cached
 from tillwise.operators.model import Scaler, SegmentModel
-from tillwise.operators.sampling import lot
+from tillwise.operators.points import ScaledCards, Tally
+from tillwise.operators.seeding import Start, random_starts
 from tillwise.settings import Training
 
 # A fit has settled when moving its centroids to their means would lower its inertia by less than this share.
 SETTLED = 1e-4
 # Only summation error is smaller than this; a single card that changes cluster gains more.
 UNCHANGED = 1e-24
-SEEDING_POINTS = 8192
-MIN_POINTS_PER_TASK, MAX_POINTS_PER_TASK = 4_000, 500_000
-
-
-class Start(NamedTuple):
-    """Centroids to begin from, and the population of cards to fit them to."""
-
-    population: int
-    centroids: np.ndarray
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,144 +63,37 @@ class Fit:
         return SegmentModel.of(scaler, dict(enumerate(self.centroids)))
 
 
-class ScaledCards:
-    """One or more populations of scaled cards, cached as blocks of points. Create it with ``scaled_cards``."""
-
-    def __init__(self, profiles: DataFrame, scaler: Scaler, populations: Sequence[Column]) -> None:
-        self.scaler = scaler
-        self._width = width = len(scaler.features)
-        self._n_populations = len(populations)
-        self._points = scaler.transform(profiles).select(
-            "card_code",
-            F.expr(f"array({', '.join(scaler.features)})").alias("point"),
-            F.expr(" + ".join(f"{name} * {name}" for name in scaler.features)).alias("norm"),
-            F.array(*populations).alias("memberships"),
-        )
-        self._n_cards, self._total_norm = self._points.agg(F.count("*"), F.sum("norm")).first()
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                packed = [[column.flatten().to_numpy(zero_copy_only=False).tobytes()] for column in batch.columns]
-                yield pa.record_batch(packed, names=["points", "memberships"])
-
-        self._n_cores = profiles.sparkSession.sparkContext.defaultParallelism
-        n_busy_cores = min(math.ceil(self._n_cards / MIN_POINTS_PER_TASK), self._n_cores)
-        self._n_partitions = max(n_busy_cores, math.ceil(self._n_cards / MAX_POINTS_PER_TASK), 1)
-        spread = self._points.repartition(self._n_partitions, "card_code").select("point", "memberships")
-        self.blocks = spread.mapInArrow(pack, "points binary, memberships binary")
-
-    def best_fits(self, cluster_counts: Iterable[int], training: Training) -> dict[tuple[int, int], Fit]:
-        """By population and cluster count, the start that ends with the lowest inertia over all its cards.
-
-        Clusters are numbered by descending spend, so a lower number is a more valuable segment. Population ``p`` uses
-        seed ``training.seed + p``. A count that exceeds the number of different profiles has no entry.
-        """
-        fits = self.iterate(self._starts(cluster_counts, training), training.max_iterations, SETTLED)
-        spend = self.scaler.features.index("monetary") if "monetary" in self.scaler.features else 0
-        best: dict[tuple[int, int], Fit] = {}
-        for fit in sorted(fits, key=lambda fit: (not fit.sizes.all(), fit.inertias.sum())):
-            best.setdefault((fit.population, len(fit.centroids)), fit.numbered_by(spend))
-        return dict(sorted(best.items()))
-
-    def iterate(self, starts: Sequence[Start], max_iterations: int, tolerance: float) -> list[Fit]:
-        """Run Lloyd's algorithm from every start until it gains no more than ``tolerance``, one pass for all."""
-        fits = self.measure(starts)
-        for _ in range(max_iterations):
-            moving = [at for at, fit in enumerate(fits) if fit.gains.sum() > tolerance * max(fit.inertias.sum(), 1)]
-            if not moving:
-                break
-            for at, fit in zip(moving, self.measure([Start(fits[at].population, fits[at].means) for at in moving])):
-                fits[at] = fit
-        return fits
-
-    def measure(self, starts: Sequence[Start]) -> list[Fit]:
-        """One pass that places every card at its nearest centroid of each start."""
-
-        def moments(points: np.ndarray, centroid_sets: list[tuple[np.ndarray]]) -> Iterator[np.ndarray]:
-            extended = matrices.with_moments(points)
-            for (centroids,) in centroid_sets:
-                yield matrices.memberships(matrices.nearest(points, centroids), len(centroids)) @ extended
-
-        sums = self._sum_per_cluster([tuple(start) for start in starts], moments, self._width + 2)
-        return [Fit(*start, total) for start, total in zip(starts, sums)]
-
-    def scatter(self, fits: Sequence[Fit]) -> list[np.ndarray]:
-        """One pass that sums, per fit and cluster, the cards' plain and squared distances to the cluster's mean."""
-
-        def distances(points: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
-            return (matrices.distance_sums(points, centroids, means) for centroids, means in pairs)
-
-        return self._sum_per_cluster([(fit.population, fit.centroids, fit.means) for fit in fits], distances, 2)
-
-    def _sum_per_cluster(self, jobs: list[tuple], kernel: Callable, n_columns: int) -> list[np.ndarray]:
-        """For jobs ``(population, centroids, ...)``, sum the row per centroid that ``kernel`` gives for each block."""
-        if not jobs:
-            return []
-        width, ends = self._width, np.cumsum([len(job[1]) for job in jobs])
-        shape, n_populations = (int(ends[-1]), n_columns), self._n_populations
-
-        def sum_blocks(batch: pa.RecordBatch) -> np.ndarray:
-            total = np.zeros(shape)
-            parts = np.split(total, ends[:-1])
-            for packed_points, packed_memberships in zip(*batch.columns):
-                points = np.frombuffer(packed_points.as_buffer()).reshape(-1, width)
-                belongs = np.frombuffer(packed_memberships.as_buffer(), bool).reshape(-1, n_populations)
-                for population in {job[0] for job in jobs}:
-                    own = [at for at, job in enumerate(jobs) if job[0] == population]
-                    for at, sums in zip(own, kernel(points[belongs[:, population]], [jobs[at][1:] for at in own])):
-                        parts[at] += sums
-            return total
-
-        return np.split(sum_batches(self.blocks, sum_blocks, shape, self._n_partitions), ends[:-1])
-
-    def _starts(self, cluster_counts: Iterable[int], training: Training) -> list[Start]:
-        """Seed all starts in parallel tasks, and let them settle on a small weighted sample to save full passes."""
-        spark, width = self.blocks.sparkSession, self._width
-        samples = self._seeding_samples(training.seed)
-        jobs = [(owner, k, start) for owner in samples for k in cluster_counts for start in range(training.n_starts)]
-        seed, max_iterations = training.seed, training.max_iterations
-        shared = spark.sparkContext.broadcast(samples)
-
-        def seed_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for job_no in (job_no for batch in batches for job_no in batch["id"].to_pylist()):
-                population, k, start = jobs[job_no]
-                rng = np.random.default_rng([seed + population, k, start])
-                centroids = matrices.starting_centroids(*shared.value[population], k, max_iterations, rng)
-                if len(centroids) == k:
-                    yield pa.record_batch([[job_no], [centroids.tobytes()]], names=["job_no", "centroids"])
-
-        tasks = spark.range(len(jobs), numPartitions=max(min(len(jobs), self._n_cores), 1))
-        try:
-            seeded = sorted(tasks.mapInArrow(seed_starts, "job_no bigint, centroids binary").collect())
-        finally:
-            shared.destroy()
-        return [Start(jobs[job_no][0], np.frombuffer(centroids).reshape(-1, width)) for job_no, centroids in seeded]
-
-    def _seeding_samples(self, seed: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """Per population with cards, its part of a sample of about ``SEEDING_POINTS`` points, and their weights.
-
-        This is the lightweight coreset of Bachem, Lucic and Krause (2018): half the chance of being drawn is uniform
-        and half grows with the distance from the centre, so the few extreme cards that need a cluster are not missed.
-        """
-        shares = 1 / max(self._n_cards, 1) + F.col("norm") / (self._total_norm or 1.0)
-        # The inverted seed keeps this draw independent of any draw that formed the populations.
-        drawn = (
-            self._points.withColumn("chance", evaluated_once(F.least(shares * SEEDING_POINTS / 2, F.lit(1.0))))
-            .where(lot(~seed) < F.col("chance"))
-            .toArrow()
-            .sort_by("card_code")
-        )
-        points = matrices.to_matrix(drawn["point"].combine_chunks(), self._width)
-        belongs = matrices.to_matrix(drawn["memberships"].combine_chunks(), self._n_populations)
-        weights = 1 / drawn["chance"].to_numpy()
-        return {population: (points[own], weights[own]) for population, own in enumerate(belongs.T) if own.any()}
-
-
-@contextmanager
-def scaled_cards(
-    profiles: DataFrame, scaler: Scaler, populations: Sequence[Column] | None = None
-) -> Iterator[ScaledCards]:
-    """Cache scaled profiles for k-means. ``populations`` are row filters; by default population 0 holds all cards."""
-    cards = ScaledCards(profiles, scaler, populations or [F.lit(True)])
-    with cached(cards.blocks):
-        yield cards
+def best_fits(cards: ScaledCards, cluster_counts: Sequence[int], training: Training) -> dict[tuple[int, int], Fit]:
+    """By population and cluster count, the random start that ends with the lowest inertia over all its cards.
+
+    A fit with an empty cluster loses to any without. Clusters are numbered by descending spend, so that a lower number
+    is a more valuable segment. A count above the number of different profiles has no entry.
+    """
+    fits = iterate(cards, random_starts(cards, cluster_counts, training), training.max_iterations, SETTLED)
+    spend = cards.scaler.features.index("monetary") if "monetary" in cards.scaler.features else 0
+    best: dict[tuple[int, int], Fit] = {}
+    for fit in sorted(fits, key=lambda fit: (not fit.sizes.all(), fit.inertias.sum())):
+        best.setdefault((fit.population, len(fit.centroids)), fit.numbered_by(spend))
+    return dict(sorted(best.items()))
+
+
+def iterate(cards: ScaledCards, starts: Sequence[Start], max_iterations: int, tolerance: float) -> list[Fit]:
+    """Run Lloyd's algorithm from every start until it gains no more than ``tolerance`` of its inertia."""
+    fits = place_cards(cards, starts)
+    for _ in range(max_iterations):
+        moving = [at for at, fit in enumerate(fits) if fit.gains.sum() > tolerance * max(fit.inertias.sum(), 1)]
+        if not moving:
+            break
+        for at, fit in zip(moving, place_cards(cards, [Start(fits[at].population, fits[at].means) for at in moving])):
+            fits[at] = fit
+    return fits
+
+
+def place_cards(cards: ScaledCards, starts: Sequence[Start]) -> list[Fit]:
+    """One pass that places every card at its nearest centroid of each start."""
+    tallies = [
+        Tally(population, partial(matrices.cluster_moments, centroids=centroids), len(centroids))
+        for population, centroids in starts
+    ]
+    totals = cards.add_up(tallies, n_columns=2 + len(cards.scaler.features))
+    return [Fit(*start, moments) for start, moments in zip(starts, totals)]

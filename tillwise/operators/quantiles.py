@@ -17,7 +17,7 @@ from tillwise.operators.bounded import collect_at_most, small_frame
 
 HISTOGRAM_CELLS = 8192
 # A range with at most this many values gets one cell per distinct value, which settles it in that pass.
-MAX_VALUES_TO_SETTLE = 250_000
+MAX_VALUES_TO_SETTLE = 50_000
 
 
 class Span(NamedTuple):

@@ -27,6 +27,8 @@ ROLLING_FEATURES = ("monetary", "frequency", "avg_basket", "discount_ratio", "pc
 ONLINE_WORDS = ("estore", "online")
 TOTALS = ("n_tickets", "n_lines", "n_online", "sales", "discount")
 TICKET_KEY = ["ticket_id", "card_code", "phase"]
+# As many as a bigint has bits.
+GIFT_SALTS = 64
 EVENT_COLUMNS = (
     "card_code",
     "ticket_id",
@@ -91,12 +93,18 @@ def is_online(channel: str) -> Column:
 
 
 def replayed_lines(lines: DataFrame, calendar: Calendar) -> DataFrame:
-    """The clean lines that the replay applies, with their ``phase`` and their ``place`` in its order."""
-    day = F.col("transaction_date")
-    return (
-        lines.where(is_replayed(day, calendar) & F.col("card_code").isNotNull() & F.col("ticket_id").isNotNull())
-        .withColumn("phase", phase_of(day, calendar))
-        .withColumn("place", F.struct(day, "row_no"))
+    """The clean lines that the replay applies, with their ``phase`` and their ``place`` in its order.
+
+    A gift, which is a free line with a discount, also gets a ``gift_salt``.
+    """
+    day, is_gift = F.col("transaction_date"), (F.col("sales_eur") == 0) & (F.col("discount_eur") > 0)
+    applied = lines.where(is_replayed(day, calendar) & F.col("card_code").isNotNull() & F.col("ticket_id").isNotNull())
+    return applied.withColumns(
+        {
+            "phase": phase_of(day, calendar),
+            "place": F.struct(day, "row_no"),
+            "gift_salt": F.when(is_gift, F.pmod(F.hash("row_no"), GIFT_SALTS)),
+        }
     )
 
 
@@ -106,6 +114,7 @@ def ticket_totals(lines: DataFrame, calendar: Calendar) -> DataFrame:
         F.min("transaction_date").alias("ticket_date"),
         F.min("place")["row_no"].alias("first_row_no"),
         F.min(F.when(F.col("sales_eur") > 0, F.col("place"))).alias("first_paid_place"),
+        F.expr("bit_or(shiftleft(1L, gift_salt))").alias("gift_salts"),
         recency_of(F.max("transaction_date"), calendar).alias("recency"),
         F.lit(1).alias("n_tickets"),
         F.count("*").alias("n_lines"),
@@ -118,14 +127,16 @@ def ticket_totals(lines: DataFrame, calendar: Calendar) -> DataFrame:
 def purchases_of_lines(lines: DataFrame, tickets: DataFrame) -> Purchases:
     """Purchases from ``replayed_lines`` and their ``ticket_totals``, which are read repeatedly and should be stored."""
     blocks = Blocks.by_day(tickets, "card_code", "ticket_date", "first_row_no")
+    # A ticket is copied once for each salt that its gifts have: not at all for most, and evenly for a huge one.
+    salts = F.filter(F.sequence(F.lit(0), F.lit(GIFT_SALTS - 1)), lambda salt: F.bit_get("gift_salts", salt) == 1)
+    with_gifts = tickets.where(F.col("gift_salts").isNotNull()).withColumn("gift_salt", F.explode(salts))
     gifts = (
-        lines.where((F.col("sales_eur") == 0) & (F.col("discount_eur") > 0))
-        .join(never_broadcast(tickets.where(F.col("discount") > 0)), TICKET_KEY)
+        lines.join(never_broadcast(with_gifts), [*TICKET_KEY, "gift_salt"])
         .where(F.col("first_paid_place").isNull() | (F.col("place") < F.col("first_paid_place")))
         .groupBy("card_code", "phase", *blocks.order)
         .agg(F.sum("discount_eur").alias("gift_discount"))
     )
-    return Purchases(tickets.drop("first_paid_place"), gifts, blocks)
+    return Purchases(tickets.drop("first_paid_place", "gift_salts"), gifts, blocks)
 
 
 def profile_states(purchases: Purchases, profiles: DataFrame) -> DataFrame:

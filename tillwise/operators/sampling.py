@@ -9,12 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.bounded import collect_at_most
 from tillwise.operators.quantiles import Span, as_series, order_statistics
 
-# Far more cards than can ever share a 53-bit lot by chance.
-MAX_TIED_CARDS = 10_000
-
 
 def lot(seed: int) -> Column:
     """A uniform number in [0, 1) for each card."""
@@ -42,11 +38,11 @@ def draw_conditions(cards: DataFrame, size: int, n_cards: int, seeds: Sequence[i
     found = order_statistics(as_series(drawn, list(lots)), {Span(name, 0.0, 1.0, n_cards): [size - 1] for name in lots})
     cutoffs = {name: found[name][size - 1] for name in lots}
 
-    n_below = drawn.agg(*(F.count_if(F.col(name) < cutoff).alias(name) for name, cutoff in cutoffs.items())).first()
-    is_tied = F.array_contains(F.array(*(F.col(name) == cutoff for name, cutoff in cutoffs.items())), True)
-    tied = collect_at_most(drawn.where(is_tied), MAX_TIED_CARDS)
+    n_passing = drawn.agg(*(F.count_if(F.col(name) <= cutoff) for name, cutoff in cutoffs.items())).first()
     conditions = []
-    for name, cutoff in cutoffs.items():
-        last_cards = sorted(row.card_code for row in tied if row[name] == cutoff)[: size - n_below[name]]
-        conditions.append((lots[name] < cutoff) | F.col("card_code").isin(last_cards))
+    for (name, cutoff), n_surplus in zip(cutoffs.items(), (count - size for count in n_passing)):
+        # Cards that share the last lot are drawn in the order of their codes.
+        tied = drawn.where(F.col(name) == cutoff).orderBy(F.desc("card_code"))
+        surplus = [row.card_code for row in tied.take(n_surplus)] if n_surplus else []
+        conditions.append((lots[name] <= cutoff) & ~F.col("card_code").isin(surplus))
     return conditions

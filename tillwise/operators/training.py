@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tillwise.errors import ModelError
 from tillwise.functions.columns import lookup
 from tillwise.operators.bounded import collect_at_most, small_frame
-from tillwise.operators.kmeans import UNCHANGED, Fit, Start, scaled_cards
+from tillwise.operators.kmeans import UNCHANGED, Fit, best_fits, iterate, place_cards
 from tillwise.operators.model import Scaler, SegmentModel
+from tillwise.operators.points import scaled_cards
 from tillwise.operators.sampling import draw_conditions
+from tillwise.operators.seeding import Start
 from tillwise.operators.silhouette import sampled_silhouettes
 from tillwise.operators.validity import Indices, rand_agreement, validity_indices
 from tillwise.settings import Training
@@ -33,7 +35,7 @@ class Candidate(NamedTuple):
 def fit_segments(profiles: DataFrame, scaler: Scaler, k: int, training: Training) -> Fit:
     """The best of several k-means fits with ``k`` clusters."""
     with scaled_cards(profiles, scaler) as cards:
-        fits = cards.best_fits([k], training)
+        fits = best_fits(cards, [k], training)
     if not fits:
         raise _too_few_profiles(k)
     return fits[0, k]
@@ -42,7 +44,7 @@ def fit_segments(profiles: DataFrame, scaler: Scaler, k: int, training: Training
 def compare_cluster_counts(profiles: DataFrame, scaler: Scaler, training: Training) -> list[Candidate]:
     """A scored fit for every cluster count that the profiles are varied enough for, in ascending order."""
     with scaled_cards(profiles, scaler) as cards:
-        fits = list(cards.best_fits(training.cluster_counts, training).values())
+        fits = list(best_fits(cards, training.cluster_counts, training).values())
         indices = validity_indices(cards, fits)
     if not fits:
         raise _too_few_profiles(training.min_clusters)
@@ -84,13 +86,13 @@ def centroid_table(spark: SparkSession, model: SegmentModel, fit: Fit) -> DataFr
 def model_indices(profiles: DataFrame, model: SegmentModel) -> Indices:
     """The validity indices of a model's clusters over all profiles."""
     with scaled_cards(profiles, model.scaler) as cards:
-        return validity_indices(cards, cards.measure([Start(0, model.centroids)]))[0]
+        return validity_indices(cards, place_cards(cards, [Start(0, model.centroids)]))[0]
 
 
 def refine(profiles: DataFrame, model: SegmentModel, max_iterations: int) -> tuple[SegmentModel, Fit]:
     """Move a model's centroids by Lloyd iterations until no card changes cluster. Ids and scaler stay."""
     with scaled_cards(profiles, model.scaler) as cards:
-        (fit,) = cards.iterate([Start(0, model.centroids)], max_iterations, UNCHANGED)
+        (fit,) = iterate(cards, [Start(0, model.centroids)], max_iterations, UNCHANGED)
     return SegmentModel(model.scaler, model.cluster_ids, fit.centroids), fit
 
 
@@ -105,7 +107,7 @@ def refit_on_draws(
     seeds = range(training.seed, training.seed + n_trials)
     draws = draw_conditions(profiles, n_cards * draw_percent // 100, n_cards, seeds)
     with scaled_cards(profiles, model.scaler, draws) as cards:
-        fits = cards.best_fits([k], training)
+        fits = best_fits(cards, [k], training)
     if len(fits) < n_trials:
         raise _too_few_profiles(k)
 

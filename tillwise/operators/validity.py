@@ -1,6 +1,7 @@
 """How good a segmentation is: compactness, separation, rank tests and agreement between labellings."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,8 @@ from tillwise.functions import matrices
 from tillwise.functions.columns import or_zero
 from tillwise.functions.distributions import chi_squared_tail
 from tillwise.operators.bounded import cached, collect_at_most, small_frame
-from tillwise.operators.kmeans import Fit, ScaledCards
+from tillwise.operators.kmeans import Fit
+from tillwise.operators.points import ScaledCards, Tally
 from tillwise.operators.skew import Blocks
 
 SIGNIFICANCE = 0.05
@@ -30,7 +32,9 @@ class Indices(NamedTuple):
 
 def validity_indices(cards: ScaledCards, fits: Sequence[Fit]) -> list[Indices]:
     """The indices of every fit over all its cards, from one more pass."""
-    return [_indices(fit, scatter) for fit, scatter in zip(fits, cards.scatter(fits))]
+    kernels = (partial(matrices.distance_sums, centroids=fit.centroids, means=fit.means) for fit in fits)
+    tallies = [Tally(fit.population, kernel, len(fit.centroids)) for fit, kernel in zip(fits, kernels)]
+    return [_indices(fit, scatter) for fit, scatter in zip(fits, cards.add_up(tallies, n_columns=2))]
 
 
 def _indices(fit: Fit, scatter: np.ndarray) -> Indices:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import evaluated_once
 from tillwise.functions.parsing import csv_fields, parse_as
+from tillwise.operators.bounded import is_small
+from tillwise.operators.skew import Blocks
 from tillwise.schemas import LINE_TYPES
 from tillwise.sources.storage import Location
 from tillwise.sources.tables import staged
@@ -51,13 +53,12 @@ def parse_exports(records: DataFrame, headings: Mapping[str, str] | None = None)
     so is any record with more fields than its header. Whatever a record or file leaves out is null.
     ``headings`` gives, by column, another heading to look for first.
     """
-    # There is one layout per file. Once staged, Spark broadcasts them if they are small and shuffles otherwise.
     layouts = staged(_file_layouts(records, PREFERRED_HEADINGS | dict(headings or {})), "export-layouts")
     reason = F.when(F.col("missing") != "", F.concat(F.lit("file lacks columns: "), "missing")).when(
         F.size("fields") > F.col("n_fields"), "more fields than the header"
     )
     checked = (
-        records.join(layouts, "file_name")
+        _with_layouts(records, layouts)
         .withColumn("fields", evaluated_once(csv_fields("record_text")))
         .withColumn("reason", reason)
     )
@@ -71,6 +72,13 @@ def parse_exports(records: DataFrame, headings: Mapping[str, str] | None = None)
     return lines, rejected
 
 
+def _with_layouts(records: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Broadcast the layouts of a few files. With very many, shuffle, and spread the records of the largest."""
+    if is_small(layouts):
+        return records.join(F.broadcast(layouts), "file_name")
+    return Blocks.measure(records, "file_name", ("record_no",), F.col("record_no")).look_up(records, layouts)
+
+
 def _file_layouts(records: DataFrame, preferred: Mapping[str, str]) -> DataFrame:
     """Per file: its header's record and width, the required columns it lacks, and each column's index or -1."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.errors import DataError
 from tillwise.operators.bounded import never_broadcast, small_frame
 from tillwise.schemas import ATTRIBUTES, EXPORT_RECORD_TYPES, MIGRATION_LOG_TYPES, PROFILE_TYPES, require_columns
-from tillwise.sources.storage import Location, child, exists, qualified, scratch_dir
+from tillwise.sources.storage import Location, child, exists, is_file, qualified, scratch_dir
 
 logger = logging.getLogger(__name__)
 
@@ -130,9 +130,11 @@ def staged(frame: DataFrame, label: str) -> DataFrame:
 
 
 def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces a table. Spark would empty the path before reading it, so it must not be an input."""
+    """A writer that replaces a job's earlier table, but neither an input nor a single file, which no job writes."""
     spark = frame.sparkSession
     if exists(spark, path):
+        if is_file(spark, path):
+            raise DataError(f"{path} was not written by a job; choose another output folder")
         target = urlsplit(qualified(spark, path)).path
         if any(f"{unquote(urlsplit(file).path)}/".startswith(f"{target}/") for file in frame.inputFiles()):
             raise DataError(f"{path} is an input of this job; choose another output folder")

@@ -2,6 +2,8 @@
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import pairwise
 
@@ -12,9 +14,11 @@ from pyspark.errors import StreamingQueryException
 from tests.sql_cases import SQL_OF
 from tests.support import assert_same_rows, keyed, rows_of, sql_rows
 from tests.tables import event, line, message, profile, spend_model, write_file, write_tables
-from tillwise.operators.replay import EVENT_COLUMNS
+from tillwise.plans.migrations import card_migration_history
 from tillwise.plans.replay import replay_migrations
+from tillwise.schemas import EVENT_COLUMNS
 from tillwise.settings import Pacing
+from tillwise.sources.tables import Inputs
 from tillwise.streaming import batches
 from tillwise.streaming.batches import StreamFolder, UpsertedTable
 from tillwise.streaming.counts import stream_daily_migration_counts
@@ -26,13 +30,14 @@ SECOND, TWO_DAYS = timedelta(seconds=1), timedelta(hours=48)
 
 
 def deliver(folder, table, *parts):
-    """Add a file per part to a table, each younger than the one before."""
+    """Add a file per part to a table, each complete when it appears and younger than the one before."""
     directory = folder / f"{table}.parquet"
     for rows in parts:
         number = len(list(directory.glob("*")))
-        path = directory / f"part-{number}.parquet"
+        path = directory / ".arriving"
         write_file(path, table, rows)
         os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
+        path.rename(directory / f"part-{number}.parquet")
 
 
 def test_intake_passes_each_ticket_once_and_quarantines_the_rest(spark, tmp_path):
@@ -87,7 +92,7 @@ def test_live_segments_survive_small_batches_and_a_crash(spark, awkward_dir, tmp
     assert StreamFolder(spark, str(tmp_path / "out")).n_finished() == 4
 
 
-def test_stream_and_batch_replay_emit_the_same_events(spark, tmp_path):
+def test_stream_and_batch_replay_emit_the_same_migration_log(spark, tmp_path):
     visits = [("a", 1, 40.0), ("b", 2, 30.0), ("a", 3, 900.0), ("b", 4, 30.0), ("b", 5, 700.0)]
     write_tables(
         tmp_path,
@@ -98,9 +103,13 @@ def test_stream_and_batch_replay_emit_the_same_events(spark, tmp_path):
         card_profiles=[profile("a", monetary=20.0)],
         **spend_model({0: 1000.0, 1: 100.0, 2: 0.0}),
     )
-    streamed = rows_of(stream_migration_events(spark, tmp_path).select(*EVENT_COLUMNS))
+    streamed = rows_of(stream_migration_events(spark, tmp_path, tmp_path / "live").select(*EVENT_COLUMNS))
     assert len(streamed) == 4
-    assert_same_rows(streamed, rows_of(replay_migrations(spark, tmp_path)))
+    assert_same_rows(streamed, rows_of(replay_migrations(spark, tmp_path, tmp_path / "batch")))
+    for folder in ("live", "batch"):
+        log = Inputs(tmp_path, {"migration_log": tmp_path / folder / "migration_events.parquet"})
+        history = card_migration_history(spark, log).orderBy("event_no").select("event_no", "card_code", "step_no")
+        assert history.collect() == [(1, "a", 1), (3, "a", 2), (4, "b", 1), (5, "b", 2)]
 
 
 def test_daily_counts_correct_earlier_days_across_restarts(spark, tmp_path, monkeypatch):
@@ -113,3 +122,25 @@ def test_daily_counts_correct_earlier_days_across_restarts(spark, tmp_path, monk
         counts = keyed(stream_daily_migration_counts(spark, tmp_path, tmp_path / "out", FILE_BY_FILE), "direction")
         seen.append((counts["upgrade"]["n_events"], counts["new_client"]["n_events"]))
     assert seen == [(2, 1), (2, 1), (3, 1), (4, 2)]
+
+
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    upgrade, folder = event("a", "2024-07-01", 1, 0, "upgrade"), StreamFolder(spark, str(tmp_path / "out"))
+
+    def wait_for(n_batches):
+        deadline = time.monotonic() + 120
+        while folder.n_finished() < n_batches:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    deliver(tmp_path, "migration_log", [upgrade])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_daily_migration_counts, spark, tmp_path, folder.path, Pacing(interval_seconds=1))
+        try:
+            wait_for(1)
+            deliver(tmp_path, "migration_log", [upgrade, upgrade])
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().first().n_events == 3

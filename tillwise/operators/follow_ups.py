@@ -11,7 +11,7 @@ from tillwise.operators.bounded import broadcast_if_small, collect_at_most
 from tillwise.operators.model import MAX_CLUSTERS
 from tillwise.operators.personas import with_persona_names
 from tillwise.operators.ranking import top
-from tillwise.schemas import DOWNGRADE, LATERAL, MIGRATION_LOG_TYPES, UPGRADE
+from tillwise.schemas import DOWNGRADE, EVENT_COLUMNS, LATERAL, UPGRADE
 from tillwise.settings import Economics
 
 
@@ -62,8 +62,7 @@ def contacts(log: DataFrame, rules: DataFrame, actions: DataFrame) -> DataFrame:
 
     Rows that differ only in ``event_no`` are one event, known by the lowest. An event with neither gets no contact.
     """
-    content = [name for name in MIGRATION_LOG_TYPES if name != "event_no"]
-    events = log.groupBy(*content).agg(F.min("event_no").alias("event_no"))
+    events = log.groupBy(*EVENT_COLUMNS).agg(F.min("event_no").alias("event_no"))
     first_rules = rules.groupBy(F.col("from_cluster").alias("origin"), F.col("to_cluster").alias("target")).agg(
         F.min(F.struct("rule_no", "action_text", "contact_channel", "delay_days")).alias("rule")
     )

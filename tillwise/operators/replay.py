@@ -29,25 +29,15 @@ TOTALS = ("n_tickets", "n_lines", "n_online", "sales", "discount")
 TICKET_KEY = ["ticket_id", "card_code", "phase"]
 # As many as a bigint has bits.
 GIFT_SALTS = 64
-EVENT_COLUMNS = (
-    "card_code",
-    "ticket_id",
-    "phase",
-    "event_date",
-    "from_cluster",
-    "to_cluster",
-    "direction",
-    "event_type",
-)
 
 
 @dataclass(frozen=True)
 class Purchases:
     """Tickets to apply to profiles, and the order in which each card's tickets apply.
 
-    ``tickets`` has one row per ticket: ``TICKET_KEY``, ``ticket_date``, the ``TOTALS``, the ``recency`` that it leaves,
-    and the order columns of ``blocks``. ``gifts`` has ``card_code``, ``phase``, the same order columns and
-    ``gift_discount``: the discounts on the free lines that come before a ticket's first paid line.
+    ``tickets`` has one row per ticket: ``TICKET_KEY``, a unique ``ticket_no``, ``ticket_date``, the ``TOTALS``, the
+    ``recency`` that it leaves, and the order columns of ``blocks``. ``gifts`` has ``card_code``, ``phase``, the same
+    order columns and ``gift_discount``: the discounts on the free lines that come before a ticket's first paid line.
     """
 
     tickets: DataFrame
@@ -112,7 +102,7 @@ def ticket_totals(lines: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per ticket of ``replayed_lines``. A ticket applies as a whole, at the place of its first line."""
     return lines.groupBy(*TICKET_KEY).agg(
         F.min("transaction_date").alias("ticket_date"),
-        F.min("place")["row_no"].alias("first_row_no"),
+        F.min("place")["row_no"].alias("ticket_no"),
         F.min(F.when(F.col("sales_eur") > 0, F.col("place"))).alias("first_paid_place"),
         F.expr("bit_or(shiftleft(1L, gift_salt))").alias("gift_salts"),
         recency_of(F.max("transaction_date"), calendar).alias("recency"),
@@ -126,7 +116,7 @@ def ticket_totals(lines: DataFrame, calendar: Calendar) -> DataFrame:
 
 def purchases_of_lines(lines: DataFrame, tickets: DataFrame) -> Purchases:
     """Purchases from ``replayed_lines`` and their ``ticket_totals``, which are read repeatedly and should be stored."""
-    blocks = Blocks.by_day(tickets, "card_code", "ticket_date", "first_row_no")
+    blocks = Blocks.by_day(tickets, "card_code", "ticket_date", "ticket_no")
     # A ticket is copied once for each salt that its gifts have: not at all for most, and evenly for a huge one.
     salts = F.filter(F.sequence(F.lit(0), F.lit(GIFT_SALTS - 1)), lambda salt: F.bit_get("gift_salts", salt) == 1)
     with_gifts = tickets.where(F.col("gift_salts").isNotNull()).withColumn("gift_salt", F.explode(salts))
@@ -157,6 +147,7 @@ def migration_events(steps: DataFrame, calendar: Calendar, tiers: Mapping[int, i
     """The steps that change a card's segment, and those that place a new card in the second phase.
 
     A move to a lower tier is an upgrade and one within a tier is lateral. By default a cluster's tier is its id.
+    An event takes its ticket's number, so it keeps that number in every rerun.
     """
     origin, target = F.col("from_cluster"), F.col("to_cluster")
     old_tier, new_tier = (origin, target) if tiers is None else (lookup(tiers, origin), lookup(tiers, target))
@@ -169,6 +160,7 @@ def migration_events(steps: DataFrame, calendar: Calendar, tiers: Mapping[int, i
     is_welcomed = origin.isNull() & (F.col("phase") == calendar.second_phase_name)
     return steps.where((origin != target) | is_welcomed).withColumns(
         {
+            "event_no": F.col("ticket_no"),
             "event_date": F.col("ticket_date"),
             "direction": direction,
             "event_type": F.when(origin.isNull(), NEW_CLIENT_ASSIGNMENT).otherwise(MIGRATION),

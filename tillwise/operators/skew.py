@@ -6,7 +6,6 @@ task gets much more than its share. The sample only decides where rows go, never
 """
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +17,7 @@ from tillwise.functions.columns import or_zero
 from tillwise.operators.bounded import never_broadcast
 
 BLOCKS_PER_PARTITION = 4
+MAX_BLOCKS = 8192
 SAMPLED_ROWS_PER_BLOCK = 64
 
 
@@ -38,15 +38,21 @@ class Blocks:
     @classmethod
     def measure(cls, rows: DataFrame, key: str, order: tuple[str, ...], position: Column) -> "Blocks":
         """A key is hot if it would fill more than one block. The sample's size depends on the cluster, not the data."""
-        n_blocks = BLOCKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_blocks = min(BLOCKS_PER_PARTITION * n_partitions, MAX_BLOCKS)
         fraction = min(n_blocks * SAMPLED_ROWS_PER_BLOCK / max(rows.count(), 1), 1.0)
         position = position.cast("double")
-        sample = rows.select(key, position.alias("position")).sample(fraction, seed=0).toArrow().to_pydict()
-        hot = {value for value, count in Counter(sample[key]).items() if count > SAMPLED_ROWS_PER_BLOCK}
-        positions = sorted(at for value, at in zip(sample[key], sample["position"]) if value in hot)
-        step = len(positions) // n_blocks + 1
+        levels = F.expr(f"array({', '.join(f'{block / n_blocks}D' for block in range(1, n_blocks))})")
+        hot_keys, cuts = (
+            rows.select(key, position.alias("position"))
+            .sample(fraction, seed=0)
+            .withColumn("n_sampled", F.count("*").over(Window.partitionBy(key)))
+            .where(F.col("n_sampled") > SAMPLED_ROWS_PER_BLOCK)
+            .agg(F.collect_set(key), F.percentile_approx("position", levels, 8 * n_blocks))
+            .first()
+        )
         # Bucketizer insists on at least one cut.
-        return cls(key, order, position, list(hot - {None}), sorted(set(positions[step::step])) or [0.0])
+        return cls(key, order, position, hot_keys, sorted(set(cuts or [0.0])))
 
     @classmethod
     def by_day(cls, rows: DataFrame, key: str, day: str, number: str) -> "Blocks":

@@ -17,7 +17,7 @@ from tillwise.operators.replay import TICKET_KEY, card_outcomes
 from tillwise.plans.features import split_delivery
 from tillwise.plans.modelling import MODEL_FOLDER, train_segment_model
 from tillwise.plans.personas import build_persona_cards
-from tillwise.plans.replay import publish_events, read_held_back, replay_steps
+from tillwise.plans.replay import HeldBack, publish_events, replay_steps
 from tillwise.plans.value import business_kpi_table
 from tillwise.session import run_together
 from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_ECONOMICS, DEFAULT_TRAINING, Calendar, Economics, Training
@@ -63,12 +63,8 @@ def segmentation_end_to_end(
     """
     folder = output_folder(spark, output_dir, "segmentation")
     model = model_paths(child(folder, MODEL_FOLDER))
-    # Later stages read this run's own results where the stand-alone jobs read the stored tables.
-    results = Inputs(
-        folder,
-        {"card_profiles": table_path(folder, "train_profiles"), "ticket_lines": table_path(folder, "held_back_lines")}
-        | model,
-    )
+    # Later stages read only this run's own results. The source's persona names belong to another model's clusters.
+    results = Inputs(folder, model | {"card_profiles": table_path(folder, "train_profiles")})
 
     def tables(*names: str) -> list[str]:
         return [table_path(folder, name) for name in names]
@@ -133,8 +129,9 @@ def _build_train_profiles(spark: SparkSession, source: Source, folder: str, cale
 
 def _replay(spark: SparkSession, results: Inputs, folder: str, calendar: Calendar) -> None:
     model = load_model(spark, results)
-    steps = replay_steps(spark, results, read_held_back(spark, results, calendar).purchases, model)
-    steps = staged(steps.select(*TICKET_KEY, "ticket_date", "step_no", "monetary", *MOVE), "replay-steps")
+    held_back = HeldBack.of(read_table(spark, folder, "held_back_lines"), calendar)
+    steps = replay_steps(spark, results, held_back.purchases, model)
+    steps = staged(steps.select(*TICKET_KEY, "ticket_no", "ticket_date", "step_no", "monetary", *MOVE), "replay-steps")
     run_together(
         spark,
         lambda: publish_events(steps, model, folder, calendar),

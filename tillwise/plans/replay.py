@@ -13,10 +13,10 @@ from tillwise.operators.bounded import never_broadcast
 from tillwise.operators.cleaning import clean_lines, held_back_lines
 from tillwise.operators.follow_ups import SegmentSpend
 from tillwise.operators.model import SegmentModel
-from tillwise.operators.replay import EVENT_COLUMNS, ROLLING_FEATURES, Purchases
+from tillwise.operators.replay import ROLLING_FEATURES, Purchases
 from tillwise.plans.ingest import read_clean_lines
 from tillwise.plans.modelling import read_segmented_cards
-from tillwise.schemas import FEATURES
+from tillwise.schemas import EVENT_COLUMNS, FEATURES
 from tillwise.session import run_together
 from tillwise.settings import DEFAULT_CALENDAR, Calendar, Phase
 from tillwise.sources.models import load_model
@@ -43,30 +43,24 @@ class HeldBack(NamedTuple):
     index: dict[int, float]
     as_sold: Purchases
     purchases: Purchases
-    left_out: dict[str, int]
+
+    @classmethod
+    def of(cls, lines: DataFrame, calendar: Calendar) -> "HeldBack":
+        """From stored clean lines. Their tickets are summed once and kept in scratch space."""
+        replayed = replay.replayed_lines(lines, calendar)
+        as_sold, index = run_together(
+            lines.sparkSession,
+            lambda: replay.purchases_of_lines(replayed, staged(replay.ticket_totals(replayed, calendar), "tickets")),
+            lambda: seasonality.by_month(seasonality.mean_line_index(lines)),
+        )
+        return cls(lines, index, as_sold, as_sold.corrected(index, calendar.phases[1]))
 
 
 def read_held_back(
     spark: SparkSession, source: Source, calendar: Calendar, more_columns: Sequence[str] = ()
 ) -> HeldBack:
-    """Parse the held-back lines once and sum them into tickets once, keeping both in scratch space."""
-    _, second_phase = calendar.phases
-    read, dated = Observation(), Observation()
-    raw = read_table(spark, source, "ticket_lines").observe(read, F.count("*").alias("n_lines"))
-    n_too_late = F.count_if(F.col("transaction_date") > second_phase.end).alias("n_too_late")
-    lines = clean_lines(raw).select(*REPLAY_INPUTS, *more_columns)
-    lines = lines.observe(dated, F.count("*").alias("n_lines"), n_too_late)
-    lines = staged(held_back_lines(lines, calendar.split_date), "held-back-lines")
-    left_out = {"n_undated": read.get["n_lines"] - dated.get["n_lines"], "n_after_last_phase": dated.get["n_too_late"]}
-
-    replayed = replay.replayed_lines(lines, calendar)
-    tickets, index = run_together(
-        spark,
-        lambda: staged(replay.ticket_totals(replayed, calendar), "replayed-tickets"),
-        lambda: seasonality.by_month(seasonality.mean_line_index(lines)),
-    )
-    as_sold = replay.purchases_of_lines(replayed, tickets)
-    return HeldBack(lines, index, as_sold, as_sold.corrected(index, second_phase), left_out)
+    """The held-back part of a source's raw lines."""
+    return _stage_held_back(read_clean_lines(spark, source), calendar, more_columns)
 
 
 def replay_steps(spark: SparkSession, source: Source, purchases: Purchases, model: SegmentModel) -> DataFrame:
@@ -76,7 +70,8 @@ def replay_steps(spark: SparkSession, source: Source, purchases: Purchases, mode
 
 def publish_events(steps: DataFrame, model: SegmentModel, folder: str, calendar: Calendar) -> DataFrame:
     """Write ``migration_events``, which is returned, and the from-to counts as ``migration_matrix``."""
-    events = write_table(replay.migration_events(steps, calendar).select(*EVENT_COLUMNS), folder, "migration_events")
+    events = replay.migration_events(steps, calendar).select("event_no", *EVENT_COLUMNS)
+    events = write_table(events, folder, "migration_events")
     counts = migrations.transition_counts(events, model.cluster_ids)
     write_table(migrations.transition_matrix(counts, model.cluster_ids), folder, "migration_matrix")
     return events
@@ -87,11 +82,13 @@ def replay_migrations(
 ) -> DataFrame:
     """Replay the held-back purchases and log every change of segment, and every new card of the second phase.
 
-    Writes ``migration_events``, ``migration_matrix``, and the lines left out in ``replay_report``. Fails if no replayed
-    card has a profile, which means that the two tables spell their card codes differently.
+    Writes ``migration_events``, which can serve as ``migration_log`` for the other jobs, ``migration_matrix``, and the
+    lines left out in ``replay_report``. Fails if no replayed card has a profile, which means that the two tables spell
+    their card codes differently.
     """
     folder = output_folder(spark, output_dir, "replay")
-    model, held_back = load_model(spark, source), read_held_back(spark, source, calendar)
+    model = load_model(spark, source)
+    held_back, left_out = _read_held_back_with_counts(spark, source, calendar)
     buyers = held_back.as_sold.tickets.select("card_code").distinct()
     known_buyers = _stored_profiles(spark, source).join(never_broadcast(buyers), "card_code", "left_semi")
     none_known, steps = run_together(
@@ -100,8 +97,8 @@ def replay_migrations(
     if none_known:
         raise DataError("no replayed card has a stored profile; check that both tables spell card codes alike")
     events = publish_events(steps, model, folder, calendar)
-    write_report(spark, folder, "replay_report", held_back.left_out)
-    return events
+    write_report(spark, folder, "replay_report", left_out)
+    return events.select(*EVENT_COLUMNS)
 
 
 def replay_profile_states(spark: SparkSession, source: Source, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -171,5 +168,23 @@ def value_tier_migrations(
     return replay.migration_events(steps, calendar, tiers).select(*EVENT_COLUMNS)
 
 
+def _stage_held_back(lines: DataFrame, calendar: Calendar, more_columns: Sequence[str] = ()) -> HeldBack:
+    held_back = held_back_lines(lines, calendar.split_date).select(*REPLAY_INPUTS, *more_columns)
+    return HeldBack.of(staged(held_back, "held-back-lines"), calendar)
+
+
+def _read_held_back_with_counts(
+    spark: SparkSession, source: Source, calendar: Calendar
+) -> tuple[HeldBack, dict[str, int]]:
+    """Like ``read_held_back``, counting in the same scan the lines that cannot be replayed for their date."""
+    read, dated = Observation(), Observation()
+    n_lines = F.count("*").alias("n_lines")
+    n_too_late = F.count_if(F.col("transaction_date") > calendar.second_phase_end).alias("n_too_late")
+    lines = clean_lines(read_table(spark, source, "ticket_lines").observe(read, n_lines))
+    held_back = _stage_held_back(lines.observe(dated, n_lines, n_too_late), calendar)
+    n_undated = read.get["n_lines"] - dated.get["n_lines"]
+    return held_back, {"n_undated": n_undated, "n_after_last_phase": dated.get["n_too_late"]}
+
+
 def _stored_profiles(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, "card_profiles").select("card_code", *FEATURES)

@@ -79,6 +79,11 @@ def _replay(index: str = "mean_line_index", per_ticket: bool = False) -> str:
 
 PROFILE_STATES_SQL = f"WITH {_INPUTS_CTE}, {_replay()} SELECT * FROM states"
 MIGRATION_EVENTS_SQL = f"WITH {_INPUTS_CTE}, {_replay()} SELECT * EXCLUDE (step_no) FROM events"
+NUMBERED_EVENTS_SQL = f"""
+WITH {_INPUTS_CTE}, {_replay()}
+SELECT row_no AS event_no, events.* EXCLUDE (step_no)
+FROM events JOIN (FROM replayed WHERE line_no = 1) USING (card_code, ticket_id, phase)
+"""
 
 
 def _current(name: str) -> str:

@@ -97,6 +97,17 @@ MIGRATION_LOG_TYPES = {
     "phase": "string",
     "event_type": "string",
 }
+# What an event says, apart from its number, in the order in which replays return it.
+EVENT_COLUMNS = (
+    "card_code",
+    "ticket_id",
+    "phase",
+    "event_date",
+    "from_cluster",
+    "to_cluster",
+    "direction",
+    "event_type",
+)
 
 # Values of a migration event's direction and event_type.
 UPGRADE, DOWNGRADE, LATERAL, NEW_CLIENT = "upgrade", "downgrade", "lateral", "new_client"

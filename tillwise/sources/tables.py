@@ -91,7 +91,7 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 def read_lookup(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read one of marketing's lookup tables under its declared schema; an absent one has no rows."""
     if not has_table(spark, source, name):
-        logger.warning("no %s at %s; going on without", name, table_path(source, name))
+        logger.info("no %s at %s; going on without", name, table_path(source, name))
         return small_frame(spark, [], LOOKUP_SCHEMAS[name])
     return spark.read.schema(LOOKUP_SCHEMAS[name]).parquet(table_path(source, name))
 

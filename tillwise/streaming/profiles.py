@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero, utc_date
 from tillwise.operators import replay
-from tillwise.operators.replay import EVENT_COLUMNS, ROLLING_FEATURES, Purchases
+from tillwise.operators.replay import ROLLING_FEATURES, Purchases
 from tillwise.operators.skew import Blocks
-from tillwise.schemas import FEATURES, MIGRATION_LOG_TYPES
+from tillwise.schemas import EVENT_COLUMNS, FEATURES, MIGRATION_LOG_TYPES
 from tillwise.session import run_together
 from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_PACING, Calendar, Pacing
 from tillwise.sources.models import load_model
@@ -29,11 +29,10 @@ STATE_TYPES = {
     "card_code": "string",
     **dict.fromkeys(ROLLING_FEATURES, "double"),
     "n_applied": "bigint",
-    "message_no": "bigint",
+    "ticket_no": "bigint",
     "to_cluster": "bigint",
 }
 STEP_TYPES = STATE_TYPES | {"ticket_id": "string", "phase": "string", "ticket_date": "date", "from_cluster": "bigint"}
-EVENT_TYPES = {"message_no": "bigint"} | {name: MIGRATION_LOG_TYPES[name] for name in EVENT_COLUMNS}
 
 
 def stream_profile_updates(
@@ -53,7 +52,7 @@ def stream_profile_updates(
         "card_code",
         *ROLLING_FEATURES,
         F.col("n_applied").alias("n_tickets"),
-        F.col("message_no").alias("last_message_no"),
+        F.col("ticket_no").alias("last_message_no"),
         F.col("to_cluster").alias("cluster_id"),
     )
 
@@ -67,20 +66,22 @@ def stream_migration_events(
 ) -> DataFrame:
     """Append an event to ``migration_events`` whenever a ticket of the feed moves its card to another segment.
 
-    A run with the same output folder goes on where the last one stopped. Returns all events emitted so far.
+    The table can serve as ``migration_log`` for the other jobs. A run with the same output folder goes on where the
+    last one stopped. Returns all events emitted so far, each with the number of the message that caused it.
     """
     live = LiveSegments(spark, source, output_folder(spark, output_dir, "live-segments"), calendar)
     live.follow_feed(pacing)
-    return live.events.read()
+    return live.events.read().select(F.col("event_no").alias("message_no"), *EVENT_COLUMNS)
 
 
 def purchases_of_feed(tickets: DataFrame, calendar: Calendar) -> Purchases:
     """The accepted tickets that were sold during the phases, to be applied in arrival order."""
-    day, order = utc_date("sold_at"), ("received_at", "message_no")
+    day, order = utc_date("sold_at"), ("received_at", "ticket_no")
     applied = tickets.where(replay.is_replayed(day, calendar)).select(
         "card_code",
         "ticket_id",
-        *order,
+        "received_at",
+        F.col("message_no").alias("ticket_no"),
         replay.phase_of(day, calendar).alias("phase"),
         day.alias("ticket_date"),
         replay.recency_of(day, calendar).alias("recency"),
@@ -104,7 +105,7 @@ class LiveSegments:
         self._stored = read_table(spark, source, "card_profiles").select("card_code", *FEATURES)
         self.intake = Intake(self._folder)
         self.steps = AppendedTable(self._folder, "profile_steps", STEP_TYPES)
-        self.events = AppendedTable(self._folder, "migration_events", EVENT_TYPES)
+        self.events = AppendedTable(self._folder, "migration_events", MIGRATION_LOG_TYPES)
         self.profiles = UpsertedTable(self._folder, "current_profiles", STATE_TYPES, ["card_code"])
 
     def follow_feed(self, pacing: Pacing) -> None:

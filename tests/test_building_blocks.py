@@ -93,6 +93,12 @@ def test_summary_of_no_values_is_empty(spark):
     assert (summary.n_values, summary.mean, summary.percentile(50)) == (0, None, None)
 
 
+@pytest.mark.parametrize("value", [float("nan"), float("inf")])
+def test_percentiles_refuse_values_that_are_not_finite(spark, value):
+    with pytest.raises(DataError, match="finite"):
+        summarise(small_frame(spark, [(1.0,), (value,)], "value double"), ["value"], [50])
+
+
 def test_small_draws_are_exact_and_do_not_depend_on_layout(spark):
     def draw(frame, seed):
         return set(keyed(draw_cards(frame, 300, 20_000, seed), "card_code"))

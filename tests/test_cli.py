@@ -33,6 +33,12 @@ def test_a_job_takes_its_inputs_from_separate_places(spark, tmp_path):
     assert main(["assign_segments", *places, "--output", str(tmp_path / "out")]) == 0
     assert keyed(read_table(spark, tmp_path / "out", "labelled_profiles"), "card_code")["a"]["cluster_id"] == 5
 
+    named = [*places, "--table", f"persona_names={tmp_path / 'names.csv'}", "--output", str(tmp_path / "out")]
+    assert main(["assign_segments", *named]) == 1
+    (tmp_path / "names.csv").write_text('persona_name,cluster_id\n"The ""Big"" Baskets",5\n')
+    assert main(["assign_segments", *named]) == 0
+    assert read_table(spark, tmp_path / "out", "labelled_profiles").first().persona_name == 'The "Big" Baskets'
+
 
 def test_exit_status_tells_a_scheduler_about_bad_input(tmp_path, sample_dir, capsys):
     write_tables(tmp_path, ticket_lines=[line("a", None, "1/1/2025")])

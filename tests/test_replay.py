@@ -10,7 +10,8 @@ from tests.brute_force import Model, apply_line, read_features
 from tests.support import assert_same_rows, keyed, rows_of
 from tests.tables import line, profile, spend_model, write_tables
 from tillwise.errors import DataError, SettingsError
-from tillwise.operators.replay import ROLLING_FEATURES, merge_phase
+from tillwise.operators.current_profiles import merge_phase
+from tillwise.operators.replay import ROLLING_FEATURES
 from tillwise.plans import replay
 from tillwise.plans.features import replay_seasonality_index
 from tillwise.plans.ingest import read_clean_lines
@@ -114,7 +115,7 @@ def test_migration_job_publishes_events_matrix_and_report(spark, shop):
         "second": (2, 1, "upgrade"),
         "welcomed": (None, 1, "new_client"),
     }
-    matrix = read_table(spark, shop / "out", "migration_matrix").orderBy("from_cluster")
+    matrix = read_table(spark, shop / "out", "replay_matrix").orderBy("from_cluster")
     assert matrix.collect() == [(0, 0, 0, 0), (1, 1, 0, 0), (2, 0, 1, 0)]
     assert read_report(spark, shop / "out", "replay_report") == {"n_undated": 1, "n_after_last_phase": 1}
 

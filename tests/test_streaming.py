@@ -58,7 +58,7 @@ def test_intake_passes_each_ticket_once_and_quarantines_the_rest(spark, tmp_path
         accepted = keyed(stream_ticket_intake(spark, tmp_path, out, FILE_BY_FILE), "message_no")
         assert {number: row["sales_eur"] for number, row in accepted.items()} == {5: 10.0, 8: 7.0, 1: 1.0}
 
-    folder = StreamFolder(spark, str(out))
+    folder = StreamFolder(spark, out, "intake")
     quarantined = keyed(Intake(folder).quarantined.read(), "message_no")
     assert {number: row["reason"] for number, row in quarantined.items()} == {7: "invalid", 2: "late"}
     reports = [folder.report(batch_id) for batch_id in range(folder.n_finished())]
@@ -84,12 +84,12 @@ def test_live_segments_survive_small_batches_and_a_crash(spark, awkward_dir, tmp
     monkeypatch.setattr(UpsertedTable, "upsert", upsert_then_crash)
     with pytest.raises(StreamingQueryException, match="stopped halfway"):
         stream_migration_events(spark, tmp_path, tmp_path / "out", pacing=FILE_BY_FILE)
-    assert StreamFolder(spark, str(tmp_path / "out")).n_finished() == 2
+    assert StreamFolder(spark, tmp_path / "out", "live_segments").n_finished() == 2
 
     for query in (stream_migration_events, stream_profile_updates):
         result = query(spark, tmp_path, tmp_path / "out", pacing=FILE_BY_FILE)
         assert_same_rows(rows_of(result), sql_rows(awkward_dir, SQL_OF[query]))
-    assert StreamFolder(spark, str(tmp_path / "out")).n_finished() == 4
+    assert StreamFolder(spark, tmp_path / "out", "live_segments").n_finished() == 4
 
 
 def test_stream_and_batch_replay_emit_the_same_migration_log(spark, tmp_path):
@@ -103,10 +103,10 @@ def test_stream_and_batch_replay_emit_the_same_migration_log(spark, tmp_path):
         card_profiles=[profile("a", monetary=20.0)],
         **spend_model({0: 1000.0, 1: 100.0, 2: 0.0}),
     )
-    streamed = rows_of(stream_migration_events(spark, tmp_path, tmp_path / "live").select(*EVENT_COLUMNS))
+    streamed = rows_of(stream_migration_events(spark, tmp_path, tmp_path / "out").select(*EVENT_COLUMNS))
     assert len(streamed) == 4
-    assert_same_rows(streamed, rows_of(replay_migrations(spark, tmp_path, tmp_path / "batch")))
-    for folder in ("live", "batch"):
+    assert_same_rows(streamed, rows_of(replay_migrations(spark, tmp_path, tmp_path / "out")))
+    for folder in ("out/live_segments", "out"):
         log = Inputs(tmp_path, {"migration_log": tmp_path / folder / "migration_events.parquet"})
         history = card_migration_history(spark, log).orderBy("event_no").select("event_no", "card_code", "step_no")
         assert history.collect() == [(1, "a", 1), (3, "a", 2), (4, "b", 1), (5, "b", 2)]
@@ -125,7 +125,7 @@ def test_daily_counts_correct_earlier_days_across_restarts(spark, tmp_path, monk
 
 
 def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
-    upgrade, folder = event("a", "2024-07-01", 1, 0, "upgrade"), StreamFolder(spark, str(tmp_path / "out"))
+    upgrade, folder = event("a", "2024-07-01", 1, 0, "upgrade"), StreamFolder(spark, tmp_path, "live_counts")
 
     def wait_for(n_batches):
         deadline = time.monotonic() + 120
@@ -135,7 +135,7 @@ def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path
 
     deliver(tmp_path, "migration_log", [upgrade])
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(stream_daily_migration_counts, spark, tmp_path, folder.path, Pacing(interval_seconds=1))
+        running = pool.submit(stream_daily_migration_counts, spark, tmp_path, tmp_path, Pacing(interval_seconds=1))
         try:
             wait_for(1)
             deliver(tmp_path, "migration_log", [upgrade, upgrade])

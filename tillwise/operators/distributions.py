@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
 from math import inf, sqrt
 
 import numpy as np
@@ -17,6 +17,7 @@ from tillwise.operators.bounded import collect_at_most, small_frame
 from tillwise.operators.quantiles import as_series, summarise
 from tillwise.operators.ranking import report_rank
 
+QUARTILES = (25, 50, 75)
 # The rank of an estimated quantile is off by at most one part in this many.
 SKETCH_ACCURACY = 10_000
 STRONG_CORRELATION = 0.5
@@ -34,17 +35,21 @@ class Binning:
     ceiling: float = inf
 
 
-def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, named in ``series``: count, total, mean, sample deviation, extremes and exact quartiles."""
-    quartiles = (25, 50, 75)
-    rows = [
-        (name, it.n_values, it.total, it.mean, it.std, it.low, *map(it.percentile, quartiles), it.high)
-        for name, it in summarise(frame, columns, quartiles).items()
-    ]
+def describe(frame: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Per ``column_name``: count, total, mean, sample deviation, extremes and exact quartiles of its known values.
+
+    Column ``weight``, if given, tells how many equal rows each row stands for.
+    """
+    summaries = summarise(frame, columns, QUARTILES, weight)
+    squares = (f"sum({weight or 1} * pow({name} - ({it.mean or 0.0!r}D), 2))" for name, it in summaries.items())
+    rows = []
+    for (name, it), square_sum in zip(summaries.items(), frame.selectExpr(*squares).first()):
+        std = sqrt(square_sum / (it.n_values - 1)) if it.n_values > 1 else None
+        rows.append((name, it.n_values, it.total, it.mean, std, it.low, *map(it.percentile, QUARTILES), it.high))
     return small_frame(
         frame.sparkSession,
         rows,
-        "series string, n_values bigint, total double, mean double, std double, min_value double, p25 double,"
+        "column_name string, n_values bigint, total double, mean double, std double, min_value double, p25 double,"
         " p50 double, p75 double, max_value double",
     )
 
@@ -53,16 +58,12 @@ def approximate_quantiles(frame: DataFrame, columns: Sequence[str], levels: Sequ
     """Per column and level in percent, a value of about that rank, from one pass with mergeable sketches."""
     estimates = F.percentile_approx("value", [level / 100 for level in levels], SKETCH_ACCURACY)
     sketches = as_series(frame, columns).groupBy("series").agg(F.count("*").alias("n"), estimates.alias("estimates"))
-    wanted = [(name, level, index) for name in columns for index, level in enumerate(levels)]
+    wanted = [(*column, *level) for column, level in product(enumerate(columns), enumerate(levels))]
+    estimate = F.get("estimates", F.col("level_index")).alias("estimate")
     return (
-        small_frame(frame.sparkSession, wanted, "series string, level_pct int, level_index int")
+        small_frame(frame.sparkSession, wanted, "series int, feature string, level_index int, level_pct int")
         .join(F.broadcast(sketches), "series", "left")
-        .select(
-            F.col("series").alias("feature"),
-            "level_pct",
-            or_zero("n").alias("n_values"),
-            F.get("estimates", F.col("level_index")).alias("estimate"),
-        )
+        .select("feature", "level_pct", or_zero("n").alias("n_values"), estimate)
     )
 
 
@@ -71,28 +72,28 @@ def histograms(frame: DataFrame, binnings: Mapping[str, Binning]) -> DataFrame:
 
     A value on an edge belongs to the upper bin, the highest value to the last.
     """
-    spark = frame.sparkSession
-    summaries = summarise(frame, list(binnings), sorted({50, *(it.cap_percentile for it in binnings.values())}))
+    spark, names = frame.sparkSession, list(binnings)
+    summaries = summarise(frame, names, sorted({50, *(it.cap_percentile for it in binnings.values())}))
     ranges = []
-    for name, binning in binnings.items():
+    for series, (name, binning) in enumerate(binnings.items()):
         if (summary := summaries[name]).n_values:
             low = min(max(summary.low, binning.floor), binning.ceiling)
             cap = summary.percentile(binning.cap_percentile, binning.floor, binning.ceiling)
-            ranges.append((name, low, cap, binning.n_bins))
+            ranges.append((series, low, cap, binning.n_bins))
 
     capped = F.least(F.greatest("value", "low"), "cap")
     position = F.try_divide(F.col("n_bins") * (capped - F.col("low")), F.col("cap") - F.col("low"))
     counts = (
-        as_series(frame, list(binnings))
-        .join(F.broadcast(small_frame(spark, ranges, "series string, low double, cap double, n_bins int")), "series")
+        as_series(frame, names)
+        .join(F.broadcast(small_frame(spark, ranges, "series int, low double, cap double, n_bins int")), "series")
         .groupBy("series", F.least(F.floor(or_zero(position)), F.col("n_bins") - 1).alias("bin_no"))
         .agg(F.count("*").alias("n_cards"), F.sum(capped).alias("total"))
     )
     filled_bins = collect_at_most(counts, sum(binning.n_bins for binning in binnings.values()))
 
     rows = []
-    for name, low, cap, n_bins in ranges:
-        own_bins = [row for row in filled_bins if row.series == name]
+    for series, low, cap, n_bins in ranges:
+        name, own_bins = names[series], [row for row in filled_bins if row.series == series]
         n_cards = {row.bin_no: row.n_cards for row in own_bins}
         mean = sum(row.total for row in own_bins) / summaries[name].n_values
         median = summaries[name].percentile(50, low, cap)

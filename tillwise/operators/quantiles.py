@@ -7,12 +7,13 @@ cell it falls in becomes the next range. Only cell counts are shuffled, whatever
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from math import inf
+from math import inf, isfinite
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.errors import DataError
 from tillwise.operators.bounded import collect_at_most, small_frame
 
 HISTOGRAM_CELLS = 8192
@@ -23,7 +24,7 @@ MAX_VALUES_TO_SETTLE = 50_000
 class Span(NamedTuple):
     """The ``n_values`` values of a series from ``low`` to ``high``, above ``n_below`` smaller ones."""
 
-    series: str
+    series: int
     low: float
     high: float
     n_values: int
@@ -36,15 +37,14 @@ class Summary:
 
     n_values: int = 0
     total: float | None = None
-    std: float | None = None
     low: float | None = None
     high: float | None = None
     sorted_values: Mapping[int, float] | None = None
 
     @property
     def mean(self) -> float | None:
-        """The arithmetic mean."""
-        return self.total / self.n_values if self.n_values else None
+        """The arithmetic mean, free of summation error when all values are equal."""
+        return self.low if self.low == self.high else self.total / self.n_values
 
     def percentile(self, level: int, floor: float = -inf, ceiling: float = inf) -> float | None:
         """One of the percentiles asked of ``summarise``, interpolated linearly, after clipping the values."""
@@ -54,28 +54,35 @@ class Summary:
         return lower + (upper - lower) * (level * (self.n_values - 1) % 100 / 100)
 
 
-def as_series(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The non-null values of some columns in long form: ``series`` (the column's name) and ``value``."""
-    entries = ", ".join(f"'{name}', {name}" for name in columns)
-    return frame.selectExpr(f"explode(map({entries})) AS (series, value)").where(F.col("value").isNotNull())
+def as_series(frame: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The non-null values of some columns in long form: ``series`` (the column's index), ``value`` and ``weight``.
+
+    Column ``weight``, if given, tells how many equal rows each row stands for.
+    """
+    values = F.posexplode(F.array(*columns)).alias("series", "value")
+    weights = (F.col(weight) if weight else F.lit(1)).alias("weight")
+    return frame.select(values, weights).where(F.col("value").isNotNull())
 
 
-def summarise(frame: DataFrame, columns: Sequence[str], levels: Sequence[int]) -> dict[str, Summary]:
-    """Moments, extremes and the exact percentiles at ``levels`` (0 to 100) of double columns, all in shared passes."""
-    summaries = summarise_series(as_series(frame, columns), levels, len(columns))
-    return {name: summaries.get(name, Summary()) for name in columns}
+def summarise(
+    frame: DataFrame, columns: Sequence[str], levels: Sequence[int], weight: str | None = None
+) -> dict[str, Summary]:
+    """Totals, extremes and the exact percentiles at ``levels`` (0 to 100) of double columns, all in shared passes."""
+    summaries = summarise_series(as_series(frame, columns, weight), levels, len(columns))
+    return {name: summaries.get(series, Summary()) for series, name in enumerate(columns)}
 
 
-def summarise_series(values: DataFrame, levels: Sequence[int], max_series: int) -> dict[str, Summary]:
-    """The same for non-null values in long form, with the columns ``series`` and ``value``."""
-    moments = values.groupBy("series").agg(
-        F.count("*").alias("n_values"),
-        F.sum("value").alias("total"),
-        F.stddev_samp("value").alias("std"),
+def summarise_series(values: DataFrame, levels: Sequence[int], max_series: int) -> dict[int, Summary]:
+    """The same for values in the long form of ``as_series``."""
+    totals = values.groupBy("series").agg(
+        F.sum("weight").alias("n_values"),
+        F.sum(F.col("value") * F.col("weight")).alias("total"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
-    rows = collect_at_most(moments, max_series)
+    rows = collect_at_most(totals, max_series)
+    if not all(isfinite(row.high - row.low) for row in rows):
+        raise DataError("percentiles need finite values")
     wanted = {
         Span(row.series, row.low, row.high, row.n_values): {
             position for level in levels for position in _neighbours(level, row.n_values)
@@ -83,15 +90,15 @@ def summarise_series(values: DataFrame, levels: Sequence[int], max_series: int)
         for row in rows
     }
     found = order_statistics(values, wanted)
-    return {row.series: Summary(row.n_values, row.total, row.std, row.low, row.high, found[row.series]) for row in rows}
+    return {row.series: Summary(row.n_values, row.total, row.low, row.high, found[row.series]) for row in rows}
 
 
-def order_statistics(values: DataFrame, wanted: Mapping[Span, Iterable[int]]) -> dict[str, dict[int, float]]:
+def order_statistics(values: DataFrame, wanted: Mapping[Span, Iterable[int]]) -> dict[int, dict[int, float]]:
     """Per series, the values at the wanted positions of its sorted values, counted from 0.
 
-    ``values`` has the columns ``series`` and ``value``; each key of ``wanted`` spans one whole series.
+    ``values`` is in the long form of ``as_series``; each key of ``wanted`` spans one whole series.
     """
-    found: dict[str, dict[int, float]] = {span.series: {} for span in wanted}
+    found: dict[int, dict[int, float]] = {span.series: {} for span in wanted}
     searches = [(span, position) for span, positions in wanted.items() for position in positions]
     while searches:
         for span, position in searches:
@@ -110,7 +117,7 @@ def _narrowed(values: DataFrame, searches: list[tuple[Span, int]]) -> list[tuple
     spans = small_frame(
         values.sparkSession,
         [(*span, wanted) for span, wanted in positions.items()],
-        "series string, low double, high double, span_values bigint, span_below bigint, positions array<bigint>",
+        "series bigint, low double, high double, span_values bigint, span_below bigint, positions array<bigint>",
     )
     span_key = ["series", "span_below"]
 
@@ -122,7 +129,7 @@ def _narrowed(values: DataFrame, searches: list[tuple[Span, int]]) -> list[tuple
         values.join(F.broadcast(spans), "series")
         .where(value.between(F.col("low"), F.col("high")))
         .groupBy(*span_key, cell.alias("cell"))
-        .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("n_values"))
+        .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.sum("weight").alias("n_values"))
     )
     n_through = F.col("span_below") + F.sum("n_values").over(Window.partitionBy(*span_key).orderBy("cell"))
     hits = (

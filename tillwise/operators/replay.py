@@ -7,126 +7,36 @@ totals before it, which spares a second ordered pass. The batch jobs and the str
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import lookup, or_zero, ratio_or_zero, record
-from tillwise.functions.parsing import mentions_any
-from tillwise.operators.bounded import never_broadcast, small_frame
+from tillwise.operators.bounded import small_frame
 from tillwise.operators.features import zero_filled
 from tillwise.operators.model import SegmentModel
-from tillwise.operators.skew import Blocks
-from tillwise.schemas import DOWNGRADE, FEATURES, LATERAL, MIGRATION, NEW_CLIENT, NEW_CLIENT_ASSIGNMENT, UPGRADE
-from tillwise.settings import Calendar, Phase
+from tillwise.operators.purchases import TOTALS, Purchases
+from tillwise.schemas import DOWNGRADE, LATERAL, MIGRATION, NEW_CLIENT, NEW_CLIENT_ASSIGNMENT, UPGRADE
+from tillwise.settings import Calendar
 
 # The features that a purchase changes; the others keep their stored values until profiles are rebuilt.
 ROLLING_FEATURES = ("monetary", "frequency", "avg_basket", "discount_ratio", "pct_estore", "recency_days")
-# A replayed line is online if its channel mentions one of these words. Unlike in the features, 'e-store' is not.
-ONLINE_WORDS = ("estore", "online")
-TOTALS = ("n_tickets", "n_lines", "n_online", "sales", "discount")
-TICKET_KEY = ["ticket_id", "card_code", "phase"]
-# As many as a bigint has bits.
-GIFT_SALTS = 64
 
 
-@dataclass(frozen=True)
-class Purchases:
-    """Tickets to apply to profiles, and the order in which each card's tickets apply.
-
-    ``tickets`` has one row per ticket: ``TICKET_KEY``, a unique ``ticket_no``, ``ticket_date``, the ``TOTALS``, the
-    ``recency`` that it leaves, and the order columns of ``blocks``. ``gifts`` has ``card_code``, ``phase``, the same
-    order columns and ``gift_discount``: the discounts on the free lines that come before a ticket's first paid line.
-    """
-
-    tickets: DataFrame
-    gifts: DataFrame
-    blocks: Blocks
-
-    def in_phase(self, phase: Phase) -> "Purchases":
-        """Only the tickets of one phase."""
-        belongs = F.col("phase") == phase.name
-        return replace(self, tickets=self.tickets.where(belongs), gifts=self.gifts.where(belongs))
-
-    def corrected(self, index: Mapping[int, float], phase: Phase, into: str = "sales") -> "Purchases":
-        """With the sales of one phase, but not its discounts, divided by the index of the ticket's month."""
-        divided = F.when(F.col("phase") == phase.name, F.try_divide("sales", lookup(index, F.month("ticket_date"))))
-        return replace(self, tickets=self.tickets.withColumn(into, F.coalesce(divided, "sales")))
-
-    def counted_per_ticket(self) -> "Purchases":
-        """With frequency and online share stepping once per ticket, as in the features, instead of once per line."""
-        steps = {"n_lines": F.col("n_tickets"), "n_online": F.least("n_online", "n_tickets")}
-        return replace(self, tickets=self.tickets.withColumns(steps))
-
-
-def phase_of(day: Column, calendar: Calendar) -> Column:
-    """The name of the phase that a day of the replay lies in."""
-    first, second = calendar.phases
-    return F.when(day <= first.end, first.name).otherwise(second.name)
-
-
-def recency_of(day: Column, calendar: Calendar) -> Column:
-    """The days from a day of the replay to the end of its phase."""
-    first, second = calendar.phases
-    return F.date_diff(F.when(day <= first.end, first.end).otherwise(second.end), day).cast("double")
-
-
-def is_replayed(day: Column, calendar: Calendar) -> Column:
-    """Whether a day lies in one of the phases."""
-    return day.between(calendar.split_date, calendar.second_phase_end)
-
-
-def is_online(channel: str) -> Column:
-    """Whether a replayed purchase through this channel counts as online."""
-    return mentions_any(channel, ONLINE_WORDS)
-
-
-def replayed_lines(lines: DataFrame, calendar: Calendar) -> DataFrame:
-    """The clean lines that the replay applies, with their ``phase`` and their ``place`` in its order.
-
-    A gift, which is a free line with a discount, also gets a ``gift_salt``.
-    """
-    day, is_gift = F.col("transaction_date"), (F.col("sales_eur") == 0) & (F.col("discount_eur") > 0)
-    applied = lines.where(is_replayed(day, calendar) & F.col("card_code").isNotNull() & F.col("ticket_id").isNotNull())
-    return applied.withColumns(
-        {
-            "phase": phase_of(day, calendar),
-            "place": F.struct(day, "row_no"),
-            "gift_salt": F.when(is_gift, F.pmod(F.hash("row_no"), GIFT_SALTS)),
-        }
-    )
-
-
-def ticket_totals(lines: DataFrame, calendar: Calendar) -> DataFrame:
-    """One row per ticket of ``replayed_lines``. A ticket applies as a whole, at the place of its first line."""
-    return lines.groupBy(*TICKET_KEY).agg(
-        F.min("transaction_date").alias("ticket_date"),
-        F.min("place")["row_no"].alias("ticket_no"),
-        F.min(F.when(F.col("sales_eur") > 0, F.col("place"))).alias("first_paid_place"),
-        F.expr("bit_or(shiftleft(1L, gift_salt))").alias("gift_salts"),
-        recency_of(F.max("transaction_date"), calendar).alias("recency"),
-        F.lit(1).alias("n_tickets"),
-        F.count("*").alias("n_lines"),
-        F.count_if(is_online("channel")).alias("n_online"),
-        F.sum("sales_eur").alias("sales"),
-        F.sum("discount_eur").alias("discount"),
-    )
-
-
-def purchases_of_lines(lines: DataFrame, tickets: DataFrame) -> Purchases:
-    """Purchases from ``replayed_lines`` and their ``ticket_totals``, which are read repeatedly and should be stored."""
-    blocks = Blocks.by_day(tickets, "card_code", "ticket_date", "ticket_no")
-    # A ticket is copied once for each salt that its gifts have: not at all for most, and evenly for a huge one.
-    salts = F.filter(F.sequence(F.lit(0), F.lit(GIFT_SALTS - 1)), lambda salt: F.bit_get("gift_salts", salt) == 1)
-    with_gifts = tickets.where(F.col("gift_salts").isNotNull()).withColumn("gift_salt", F.explode(salts))
-    gifts = (
-        lines.join(never_broadcast(with_gifts), [*TICKET_KEY, "gift_salt"])
-        .where(F.col("first_paid_place").isNull() | (F.col("place") < F.col("first_paid_place")))
-        .groupBy("card_code", "phase", *blocks.order)
-        .agg(F.sum("discount_eur").alias("gift_discount"))
-    )
-    return Purchases(tickets.drop("first_paid_place", "gift_salts"), gifts, blocks)
+def rolled_features(totals: Mapping[str, Column]) -> dict[str, Column]:
+    """The rolling features of a row's stored profile after purchases with these ``TOTALS`` and last ``recency``."""
+    stored_spend, stored_frequency = F.col("monetary"), F.col("frequency")
+    spend, frequency = stored_spend + totals["sales"], stored_frequency + totals["n_lines"]
+    waived = F.when(stored_spend == 0, or_zero("waived_discount")).otherwise(0.0)
+    discounts = stored_spend * F.col("discount_ratio") + F.greatest(totals["discount"] - waived, F.lit(0.0))
+    return {
+        "monetary": spend,
+        "frequency": frequency,
+        "avg_basket": ratio_or_zero(spend, frequency),
+        "discount_ratio": ratio_or_zero(discounts, spend),
+        "pct_estore": ratio_or_zero(stored_frequency * F.col("pct_estore") + totals["n_online"], frequency),
+        "recency_days": totals["recency"],
+    }
 
 
 def profile_states(purchases: Purchases, profiles: DataFrame) -> DataFrame:
@@ -219,58 +129,25 @@ def compare_corrections(
     return all_cases.join(counts, ["correction", "phase"], "left").fillna(0)
 
 
-def opening_profiles(profiles: DataFrame, model: SegmentModel) -> DataFrame:
-    """The current-profile table before any purchase is merged into it."""
-    return model.assign(zero_filled(profiles), into="initial_cluster").select(
-        "card_code",
-        *FEATURES,
-        "initial_cluster",
-        F.col("initial_cluster").alias("cluster_id"),
-        F.lit(0).cast("long").alias("n_replayed"),
-        F.lit("unchanged").alias("change_kind"),
-        F.lit(None).cast("date").alias("merged_through"),
-    )
-
-
-def merge_phase(current: DataFrame, purchases: Purchases, phase: Phase, model: SegmentModel) -> DataFrame:
-    """The current-profile table after one phase: known cards are updated, new ones inserted, all scored again.
-
-    Only a card's totals matter for its last state, so this aggregates and needs no ordered pass. Each row records how
-    far it is merged, which makes merging a phase a second time a no-op.
-    """
-    purchases = purchases.in_phase(phase)
-    totals = purchases.tickets.groupBy("card_code").agg(
-        *(F.sum(name).alias(name) for name in TOTALS),
-        F.max_by("recency", F.struct(*purchases.blocks.order)).alias("recency"),
-    )
-    merged = zero_filled(current.join(totals.join(_waived(purchases), "card_code", "left"), "card_code", "full"))
-    is_due = F.col("n_tickets").isNotNull() & F.coalesce(F.col("merged_through") < phase.end, F.lit(True))
-    updates = _rolled({name: F.col(name) for name in (*TOTALS, "recency")}) | {
-        "n_replayed": or_zero("n_replayed") + F.col("n_tickets"),
-        "change_kind": F.when(F.col("initial_cluster").isNull(), "inserted").otherwise("updated"),
-        "merged_through": F.lit(phase.end),
-    }
-    merged = merged.withColumns({name: F.when(is_due, new).otherwise(F.col(name)) for name, new in updates.items()})
-    return model.assign(merged).select(*current.columns)
-
-
 def _with_running_totals(purchases: Purchases, profiles: DataFrame, more_sums: Sequence[str] = ()) -> DataFrame:
     """Tickets with their card's stored profile and the totals of the tickets before."""
     stored = profiles.withColumn("has_profile", F.lit(True))
     tickets = purchases.blocks.with_preceding(
-        purchases.tickets, sums=(*TOTALS, *more_sums), lasts=["recency"], tables=[stored, _waived(purchases)]
+        purchases.tickets, sums=(*TOTALS, *more_sums), lasts=["recency"], tables=[stored, purchases.waived_discounts()]
     )
     return zero_filled(tickets).fillna(False, subset=["has_profile"])
 
 
 def _as_states(tickets: DataFrame) -> DataFrame:
+    """Running totals as features. Before its first ticket a card has its stored features, whatever they imply."""
     before = {name: F.col(f"{name}_before") for name in (*TOTALS, "recency")}
     after = {name: before[name] + F.col(name) for name in TOTALS} | {"recency": F.col("recency")}
     is_first = before["n_tickets"] == 0
     earlier_state = {
-        f"{name}_before": F.when(is_first, F.col(name)).otherwise(value) for name, value in _rolled(before).items()
+        f"{name}_before": F.when(is_first, F.col(name)).otherwise(value)
+        for name, value in rolled_features(before).items()
     }
-    return tickets.withColumns(earlier_state | _rolled(after) | {"step_no": after["n_tickets"]})
+    return tickets.withColumns(earlier_state | rolled_features(after) | {"step_no": after["n_tickets"]})
 
 
 def _with_clusters(states: DataFrame, model: SegmentModel) -> DataFrame:
@@ -278,34 +155,3 @@ def _with_clusters(states: DataFrame, model: SegmentModel) -> DataFrame:
     steps = model.reassign(steps, {name: name for name in ROLLING_FEATURES}, into="to_cluster")
     had_cluster = F.col("has_profile") | (F.col("step_no") > 1)
     return steps.withColumn("from_cluster", F.when(had_cluster, F.col("from_cluster")))
-
-
-def _rolled(totals: Mapping[str, Column]) -> dict[str, Column]:
-    """The rolling features of a row's stored profile after purchases with these totals."""
-    stored_spend, stored_frequency = F.col("monetary"), F.col("frequency")
-    spend, frequency = stored_spend + totals["sales"], stored_frequency + totals["n_lines"]
-    waived = F.when(stored_spend == 0, or_zero("waived_discount")).otherwise(0.0)
-    discounts = stored_spend * F.col("discount_ratio") + F.greatest(totals["discount"] - waived, F.lit(0.0))
-    return {
-        "monetary": spend,
-        "frequency": frequency,
-        "avg_basket": ratio_or_zero(spend, frequency),
-        "discount_ratio": ratio_or_zero(discounts, spend),
-        "pct_estore": ratio_or_zero(stored_frequency * F.col("pct_estore") + totals["n_online"], frequency),
-        "recency_days": totals["recency"],
-    }
-
-
-def _waived(purchases: Purchases) -> DataFrame:
-    """Per card, the discounts on gifts before its first paid line.
-
-    A card that has spent nothing has a discount ratio of 0, so whatever it is given until then never enters the ratio.
-    """
-    place = F.struct(*purchases.blocks.order)
-    first_paid = purchases.tickets.where(F.col("sales") > 0).groupBy("card_code").agg(F.min(place).alias("first_paid"))
-    return (
-        purchases.blocks.look_up(purchases.gifts, first_paid)
-        .where(place <= F.col("first_paid"))
-        .groupBy("card_code")
-        .agg(F.sum("gift_discount").alias("waived_discount"))
-    )

@@ -35,8 +35,9 @@ def draw_conditions(cards: DataFrame, size: int, n_cards: int, seeds: Sequence[i
         return [F.lit(False) for _ in seeds]
     lots = {f"lot_{index}": lot(seed) for index, seed in enumerate(seeds)}
     drawn = cards.select("card_code").withColumns(lots)
-    found = order_statistics(as_series(drawn, list(lots)), {Span(name, 0.0, 1.0, n_cards): [size - 1] for name in lots})
-    cutoffs = {name: found[name][size - 1] for name in lots}
+    last_places = {Span(series, 0.0, 1.0, n_cards): [size - 1] for series in range(len(lots))}
+    found = order_statistics(as_series(drawn, list(lots)), last_places)
+    cutoffs = {name: found[series][size - 1] for series, name in enumerate(lots)}
 
     n_passing = drawn.agg(*(F.count_if(F.col(name) <= cutoff) for name, cutoff in cutoffs.items())).first()
     conditions = []

@@ -88,12 +88,12 @@ def segment_lifetime_value(values: DataFrame) -> DataFrame:
     ``values`` has each card's ``cluster_id``, ``clv``, ``monetary`` and ``frequency``. It is read several times, all
     before this returns, so it is worth caching.
     """
-    series = values.select(F.col("cluster_id").cast("string").alias("series"), F.col("clv").alias("value"))
+    series = values.selectExpr("cluster_id AS series", "clv AS value", "1 AS weight")
     summaries = summarise_series(series, [50], MAX_CLUSTERS)
     habits = values.groupBy("cluster_id").agg(F.avg("monetary"), F.avg("frequency"))
     rows = []
     for cluster_id, mean_spend, mean_frequency in collect_at_most(habits, MAX_CLUSTERS):
-        clv = summaries[str(cluster_id)]
+        clv = summaries[cluster_id]
         rows.append((cluster_id, clv.n_values, clv.mean, clv.percentile(50), clv.total, mean_spend, mean_frequency))
     segments = small_frame(
         values.sparkSession,

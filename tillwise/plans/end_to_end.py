@@ -13,7 +13,8 @@ from tillwise.functions.columns import or_zero
 from tillwise.functions.money import lifetime_value
 from tillwise.operators.features import card_features
 from tillwise.operators.migrations import MOVE
-from tillwise.operators.replay import TICKET_KEY, card_outcomes
+from tillwise.operators.purchases import TICKET_KEY
+from tillwise.operators.replay import card_outcomes
 from tillwise.plans.features import split_delivery
 from tillwise.plans.modelling import MODEL_FOLDER, train_segment_model
 from tillwise.plans.personas import build_persona_cards
@@ -88,7 +89,7 @@ def segmentation_end_to_end(
         Stage(
             "migrations",
             lambda: _replay(spark, results, folder, calendar),
-            tables("migration_events", "migration_matrix", "replay_outcomes"),
+            tables("migration_events", "replay_matrix", "replay_outcomes"),
         ),
         Stage("business", lambda: business_kpi_table(spark, results, folder, economics), tables("business_kpis")),
     ]

@@ -87,11 +87,12 @@ def exploration_report(spark: SparkSession, source: Source, output_dir: Location
 def line_amount_statistics(spark: SparkSession, source: Source) -> DataFrame:
     """Describe the cleaned amounts of all lines, with each total as a percentage of sales."""
     measures = (*AMOUNTS, "net_spend")
-    with cached(read_clean_lines(spark, source).select(*measures)) as amounts:
-        described = distributions.describe(amounts, measures)
+    # Prices repeat, so counting equal lines leaves the passes for the quartiles very little to read.
+    with cached(read_clean_lines(spark, source).groupBy(*measures).count()) as amounts:
+        described = distributions.describe(amounts, measures, weight="count")
     measure = F.col("measure")
     total_sales = across_report(F.max(F.when(measure == "sales_eur", F.col("total"))))
-    return described.withColumnsRenamed({"series": "measure", "n_values": "n_lines"}).withColumn(
+    return described.withColumnsRenamed({"column_name": "measure", "n_values": "n_lines"}).withColumn(
         "pct_of_sales", F.when(measure != "quantity", percent("total", total_sales))
     )
 
@@ -139,7 +140,8 @@ def approx_brand_reach(spark: SparkSession, source: Source) -> DataFrame:
 def feature_statistics(spark: SparkSession, source: Source) -> DataFrame:
     """Describe each feature's known values: mean, deviation, exact quartiles and coefficient of variation."""
     described = distributions.describe(read_table(spark, source, "card_profiles"), FEATURES)
-    return described.withColumnRenamed("series", "feature").drop("total").withColumn("cv", F.try_divide("std", "mean"))
+    described = described.withColumnRenamed("column_name", "feature").drop("total")
+    return described.withColumn("cv", F.try_divide("std", "mean"))
 
 
 def approx_feature_quantiles(spark: SparkSession, source: Source) -> DataFrame:

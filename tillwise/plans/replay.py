@@ -11,9 +11,11 @@ from tillwise.errors import DataError
 from tillwise.operators import migrations, replay, seasonality
 from tillwise.operators.bounded import never_broadcast
 from tillwise.operators.cleaning import clean_lines, held_back_lines
+from tillwise.operators.current_profiles import merge_phase, opening_profiles
 from tillwise.operators.follow_ups import SegmentSpend
 from tillwise.operators.model import SegmentModel
-from tillwise.operators.replay import ROLLING_FEATURES, Purchases
+from tillwise.operators.purchases import Purchases, purchases_of_lines, replayed_lines, ticket_totals
+from tillwise.operators.replay import ROLLING_FEATURES
 from tillwise.plans.ingest import read_clean_lines
 from tillwise.plans.modelling import read_segmented_cards
 from tillwise.schemas import EVENT_COLUMNS, FEATURES
@@ -47,10 +49,10 @@ class HeldBack(NamedTuple):
     @classmethod
     def of(cls, lines: DataFrame, calendar: Calendar) -> "HeldBack":
         """From stored clean lines. Their tickets are summed once and kept in scratch space."""
-        replayed = replay.replayed_lines(lines, calendar)
+        replayed = replayed_lines(lines, calendar)
         as_sold, index = run_together(
             lines.sparkSession,
-            lambda: replay.purchases_of_lines(replayed, staged(replay.ticket_totals(replayed, calendar), "tickets")),
+            lambda: purchases_of_lines(replayed, staged(ticket_totals(replayed, calendar), "tickets")),
             lambda: seasonality.by_month(seasonality.mean_line_index(lines)),
         )
         return cls(lines, index, as_sold, as_sold.corrected(index, calendar.phases[1]))
@@ -69,11 +71,11 @@ def replay_steps(spark: SparkSession, source: Source, purchases: Purchases, mode
 
 
 def publish_events(steps: DataFrame, model: SegmentModel, folder: str, calendar: Calendar) -> DataFrame:
-    """Write ``migration_events``, which is returned, and the from-to counts as ``migration_matrix``."""
+    """Write ``migration_events``, which is returned, and the from-to counts as ``replay_matrix``."""
     events = replay.migration_events(steps, calendar).select("event_no", *EVENT_COLUMNS)
     events = write_table(events, folder, "migration_events")
     counts = migrations.transition_counts(events, model.cluster_ids)
-    write_table(migrations.transition_matrix(counts, model.cluster_ids), folder, "migration_matrix")
+    write_table(migrations.transition_matrix(counts, model.cluster_ids), folder, "replay_matrix")
     return events
 
 
@@ -82,7 +84,7 @@ def replay_migrations(
 ) -> DataFrame:
     """Replay the held-back purchases and log every change of segment, and every new card of the second phase.
 
-    Writes ``migration_events``, which can serve as ``migration_log`` for the other jobs, ``migration_matrix``, and the
+    Writes ``migration_events``, which can serve as ``migration_log`` for the other jobs, ``replay_matrix``, and the
     lines left out in ``replay_report``. Fails if no replayed card has a profile, which means that the two tables spell
     their card codes differently.
     """
@@ -123,9 +125,9 @@ def upsert_replayed_profiles(
         return read_table(spark, versions, name) if is_finished else write_table(build(), versions, name)
 
     def merged(profiles: DataFrame, phase: Phase) -> DataFrame:
-        return replay.merge_phase(profiles, held_back().purchases, phase, model)
+        return merge_phase(profiles, held_back().purchases, phase, model)
 
-    current = version("stored", lambda: replay.opening_profiles(_stored_profiles(spark, source), model))
+    current = version("stored", lambda: opening_profiles(_stored_profiles(spark, source), model))
     for phase in calendar.phases:
         current = version(f"through_{phase.end}", partial(merged, current, phase))
     return current.drop("merged_through")

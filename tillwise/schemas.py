@@ -65,8 +65,6 @@ LINE_TYPES = {
 AMOUNTS = ("sales_eur", "discount_eur", "quantity")
 REQUIRED_LINE_COLUMNS = ("card_code", "ticket_id", "transaction_date", *AMOUNTS)
 
-EXPORT_RECORD_TYPES = {"record_no": "bigint", "file_name": "string", "record_text": "string"}
-
 PROFILE_TYPES = {
     "card_code": "string",
     **dict.fromkeys(FEATURES, "double"),
@@ -113,6 +111,26 @@ EVENT_COLUMNS = (
 UPGRADE, DOWNGRADE, LATERAL, NEW_CLIENT = "upgrade", "downgrade", "lateral", "new_client"
 MIGRATION, NEW_CLIENT_ASSIGNMENT = "migration", "new_client_assignment"
 
+# The columns that batch jobs rely on in each input table. Raw lines are left out on purpose: the quality checks must
+# be able to read a delivery that lacks columns.
+TABLE_TYPES = {
+    "export_records": {"record_no": "bigint", "file_name": "string", "record_text": "string"},
+    "card_profiles": PROFILE_TYPES,
+    "corrected_profiles": PROFILE_TYPES,
+    "migration_log": MIGRATION_LOG_TYPES,
+    "persona_names": {"cluster_id": "bigint", "persona_name": "string"},
+    "crm_actions": {"direction": "string", "action_text": "string", "contact_channel": "string"},
+    "playbook_entries": {"entry_no": "bigint", "cluster_id": "bigint", "title": "string"},
+    "migration_rules": {
+        "rule_no": "bigint",
+        "from_cluster": "bigint",
+        "to_cluster": "bigint",
+        "action_text": "string",
+        "contact_channel": "string",
+        "delay_days": "int",
+    },
+}
+
 
 def ddl(types: Mapping[str, str]) -> str:
     """The schema string for columns of the given types."""

@@ -14,31 +14,12 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
 from tillwise.operators.bounded import never_broadcast, small_frame
-from tillwise.schemas import ATTRIBUTES, EXPORT_RECORD_TYPES, MIGRATION_LOG_TYPES, PROFILE_TYPES, require_columns
+from tillwise.schemas import ATTRIBUTES, TABLE_TYPES, ddl, require_columns
 from tillwise.sources.storage import Location, child, exists, is_file, qualified, scratch_dir
 
 logger = logging.getLogger(__name__)
 
-# Raw lines are missing here on purpose: the quality checks must be able to read a delivery that lacks columns.
-DECLARED_TYPES = {
-    "export_records": EXPORT_RECORD_TYPES,
-    "card_profiles": PROFILE_TYPES,
-    "corrected_profiles": PROFILE_TYPES,
-    "migration_log": MIGRATION_LOG_TYPES,
-}
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# The small tables that marketing maintains. Each is optional.
-LOOKUP_SCHEMAS = {
-    "persona_names": "cluster_id bigint, persona_name string",
-    "crm_actions": "direction string, action_label string, action_text string, contact_channel string",
-    "playbook_entries": (
-        "entry_no bigint, cluster_id bigint, title string, urgency string, contact_channel string, detail string"
-    ),
-    "migration_rules": (
-        "rule_no bigint, from_cluster bigint, to_cluster bigint, action_text string, contact_channel string,"
-        " delay_days int"
-    ),
-}
 
 
 @dataclass(frozen=True)
@@ -76,7 +57,7 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
     A path that ends in ``.csv`` is read as CSV with a header.
     """
-    path, types = existing_table_path(spark, source, name), DECLARED_TYPES.get(name, {})
+    path, types = existing_table_path(spark, source, name), TABLE_TYPES.get(name, {})
     table = spark.read.csv(path, **CSV_DIALECT) if path.endswith(".csv") else spark.read.parquet(path)
     require_columns(table, (column for column in types if column not in ATTRIBUTES), name)
     stored = dict(table.dtypes)
@@ -89,11 +70,11 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 
 def read_lookup(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Read one of marketing's lookup tables under its declared schema; an absent one has no rows."""
-    if not has_table(spark, source, name):
-        logger.info("no %s at %s; going on without", name, table_path(source, name))
-        return small_frame(spark, [], LOOKUP_SCHEMAS[name])
-    return spark.read.schema(LOOKUP_SCHEMAS[name]).parquet(table_path(source, name))
+    """Read one of marketing's optional tables. It has no rows if the folder lacks it and no path was given for it."""
+    if has_table(spark, source, name) or (isinstance(source, Inputs) and name in source.paths):
+        return read_table(spark, source, name)
+    logger.info("no %s at %s; going on without", name, table_path(source, name))
+    return small_frame(spark, [], ddl(TABLE_TYPES[name]))
 
 
 def write_table(frame: DataFrame, folder: Location, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.bounded import small_frame
 from tillwise.schemas import ddl
 from tillwise.settings import Pacing
-from tillwise.sources.storage import child, is_file, read_report, write_report
+from tillwise.sources.storage import Location, child, is_file, output_folder, read_report, write_report
 from tillwise.sources.tables import Source, existing_table_path, table_path
 
 # Every so many batches, an upserted table is written whole, which bounds the partitions that a reader has to merge.
@@ -36,10 +36,10 @@ def read_stream(spark: SparkSession, source: Source, name: str, types: Mapping[s
 
 
 class StreamFolder:
-    """The output folder of one stream: its checkpoint, its tables and a report for every finished batch."""
+    """A stream's own subfolder of the output: its checkpoint, its tables and a report for every finished batch."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, output_dir: Location | None, name: str) -> None:
+        self.spark, self.path = spark, child(output_folder(spark, output_dir, name), name)
 
     def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], dict[str, Any]], pacing: Pacing) -> None:
         """Pass each micro-batch of new or changed rows to ``handle``, and keep the figures it returns as the report."""

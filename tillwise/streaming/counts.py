@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.schemas import MIGRATION_LOG_TYPES
 from tillwise.settings import DEFAULT_PACING, Pacing
-from tillwise.sources.storage import Location, output_folder
+from tillwise.sources.storage import Location
 from tillwise.sources.tables import Source
 from tillwise.streaming.batches import StreamFolder, UpsertedTable, read_stream
 
@@ -20,12 +20,12 @@ COUNT_TYPES = {"event_date": "date", "direction": "string", "n_events": "bigint"
 def stream_daily_migration_counts(
     spark: SparkSession, source: Source, output_dir: Location | None = None, pacing: Pacing = DEFAULT_PACING
 ) -> DataFrame:
-    """Stream the migration log into ``daily_migration_counts``, one row per day and direction.
+    """Stream the migration log into ``live_counts/daily_migration_counts``, one row per day and direction.
 
     There is no watermark, because an event must correct its own day however late it is logged. The state is one
     counter per day and direction, so it stays small. A run with the same output folder goes on where the last stopped.
     """
-    folder = StreamFolder(spark, output_folder(spark, output_dir, "daily-counts"))
+    folder = StreamFolder(spark, output_dir, "live_counts")
     table = UpsertedTable(folder, "daily_migration_counts", COUNT_TYPES, COUNT_KEYS)
 
     def store(changed: DataFrame, batch_id: int) -> dict[str, Any]:

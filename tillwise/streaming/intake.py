@@ -16,7 +16,7 @@ from tillwise.functions.parsing import is_missing
 from tillwise.schemas import TICKET_FEED_TYPES
 from tillwise.session import run_together
 from tillwise.settings import DEFAULT_PACING, Pacing
-from tillwise.sources.storage import Location, output_folder
+from tillwise.sources.storage import Location
 from tillwise.sources.tables import Source
 from tillwise.streaming.batches import AppendedTable, StreamFolder, read_stream
 
@@ -44,9 +44,10 @@ def stream_ticket_intake(
 ) -> DataFrame:
     """Stream the till feed into ``accepted_tickets``, each ticket once, and late or broken messages into quarantine.
 
-    A run with the same output folder goes on where the last one stopped. Returns all tickets accepted so far.
+    The tables lie in the subfolder ``intake``. A run with the same output folder goes on where the last one stopped.
+    Returns all tickets accepted so far.
     """
-    folder = StreamFolder(spark, output_folder(spark, output_dir, "intake"))
+    folder = StreamFolder(spark, output_dir, "intake")
     intake = Intake(folder)
     folder.run(read_feed(spark, source, pacing), intake.take, pacing)
     return intake.accepted.read().drop("gift_discount")

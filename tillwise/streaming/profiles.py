@@ -10,15 +10,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import or_zero, utc_date
+from tillwise.functions.columns import or_zero
 from tillwise.operators import replay
-from tillwise.operators.replay import ROLLING_FEATURES, Purchases
-from tillwise.operators.skew import Blocks
+from tillwise.operators.purchases import purchases_of_feed
+from tillwise.operators.replay import ROLLING_FEATURES
 from tillwise.schemas import EVENT_COLUMNS, FEATURES, MIGRATION_LOG_TYPES
 from tillwise.session import run_together
 from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_PACING, Calendar, Pacing
 from tillwise.sources.models import load_model
-from tillwise.sources.storage import Location, output_folder
+from tillwise.sources.storage import Location
 from tillwise.sources.tables import Source, read_table
 from tillwise.streaming.batches import AppendedTable, StreamFolder, UpsertedTable
 from tillwise.streaming.intake import Intake, read_feed
@@ -46,7 +46,7 @@ def stream_profile_updates(
 
     This runs the same stream as ``stream_migration_events``; with one output folder, either goes on where both stopped.
     """
-    live = LiveSegments(spark, source, output_folder(spark, output_dir, "live-segments"), calendar)
+    live = LiveSegments(spark, source, output_dir, calendar)
     live.follow_feed(pacing)
     return live.profiles.read().select(
         "card_code",
@@ -64,43 +64,25 @@ def stream_migration_events(
     calendar: Calendar = DEFAULT_CALENDAR,
     pacing: Pacing = DEFAULT_PACING,
 ) -> DataFrame:
-    """Append an event to ``migration_events`` whenever a ticket of the feed moves its card to another segment.
+    """Append to ``live_segments/migration_events`` whenever a ticket of the feed moves its card to another segment.
 
     The table can serve as ``migration_log`` for the other jobs. A run with the same output folder goes on where the
     last one stopped. Returns all events emitted so far, each with the number of the message that caused it.
     """
-    live = LiveSegments(spark, source, output_folder(spark, output_dir, "live-segments"), calendar)
+    live = LiveSegments(spark, source, output_dir, calendar)
     live.follow_feed(pacing)
     return live.events.read().select(F.col("event_no").alias("message_no"), *EVENT_COLUMNS)
 
 
-def purchases_of_feed(tickets: DataFrame, calendar: Calendar) -> Purchases:
-    """The accepted tickets that were sold during the phases, to be applied in arrival order."""
-    day, order = utc_date("sold_at"), ("received_at", "ticket_no")
-    applied = tickets.where(replay.is_replayed(day, calendar)).select(
-        "card_code",
-        "ticket_id",
-        "received_at",
-        F.col("message_no").alias("ticket_no"),
-        replay.phase_of(day, calendar).alias("phase"),
-        day.alias("ticket_date"),
-        replay.recency_of(day, calendar).alias("recency"),
-        F.lit(1).alias("n_tickets"),
-        "n_lines",
-        F.when(replay.is_online("channel"), F.col("n_lines")).otherwise(0).alias("n_online"),
-        F.col("sales_eur").alias("sales"),
-        F.col("discount_eur").alias("discount"),
-        "gift_discount",
-    )
-    gifts = applied.where(F.col("gift_discount") > 0)
-    return Purchases(applied, gifts, Blocks.measure(applied, "card_code", order, F.unix_micros("received_at")))
-
-
 class LiveSegments:
-    """The intake's tables, plus ``profile_steps`` (the state after each ticket), ``current_profiles`` and events."""
+    """The stream behind the subfolder ``live_segments``.
+
+    It keeps the intake's tables, ``profile_steps`` with the state after each ticket, ``current_profiles`` and
+    ``migration_events``.
+    """
 
-    def __init__(self, spark: SparkSession, source: Source, path: str, calendar: Calendar) -> None:
-        self._source, self._calendar, self._folder = source, calendar, StreamFolder(spark, path)
+    def __init__(self, spark: SparkSession, source: Source, output_dir: Location | None, calendar: Calendar) -> None:
+        self._source, self._calendar, self._folder = source, calendar, StreamFolder(spark, output_dir, "live_segments")
         self._model = load_model(spark, source)
         self._stored = read_table(spark, source, "card_profiles").select("card_code", *FEATURES)
         self.intake = Intake(self._folder)

@@ -26,6 +26,13 @@ def test_a_report_takes_calendar_options_and_is_written_under_its_name(spark, tm
     assert read_table(spark, tmp_path, "rfm_features").first().recency_days == 10
 
 
+def test_markets_and_online_channels_can_go_by_other_names(spark, tmp_path):
+    lines = [line("a", "t", "1/1/2025", 30, market="OWN", channel="App"), line("a", "u", "1/2/2025", market="HOUSE")]
+    places = ["--data", str(write_tables(tmp_path, ticket_lines=lines)), "--output", str(tmp_path)]
+    assert main(["build_feature_store", *places, "--house-market", "OWN", "--online-words", "web", "app"]) == 0
+    assert read_table(spark, tmp_path, "train_profiles").select("pct_house", "pct_estore").first() == (0.75, 0.5)
+
+
 def test_a_job_takes_its_inputs_from_separate_places(spark, tmp_path):
     model = write_tables(tmp_path / "model", **spend_model({4: 0.0, 5: 100.0}))
     cards = write_tables(tmp_path / "cards", card_profiles=[profile("a", monetary=80.0)]) / "card_profiles.parquet"

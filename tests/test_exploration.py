@@ -5,10 +5,12 @@ import pandas as pd
 import pytest
 
 from tests.brute_force import read_features
-from tests.support import keyed, rows_of
+from tests.sql_cases import SQL_OF
+from tests.support import assert_same_rows, keyed, rows_of, sql_rows
 from tests.tables import line, profile, write_tables
 from tillwise.plans import exploration
 from tillwise.plans.ingest import read_clean_lines
+from tillwise.sources.tables import read_table
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "larger_dir"])
@@ -40,6 +42,15 @@ def test_estimated_quantiles_are_within_a_thousandth_of_their_rank(spark, reques
         assert (values <= row["estimate"]).sum() >= (level - 0.001) * len(values) - 1
 
 
+def test_report_sections_hold_the_single_reports_and_a_rerun_replaces_them(spark, sample_dir, awkward_dir, tmp_path):
+    exploration.exploration_report(spark, sample_dir, tmp_path)
+    sections = keyed(exploration.exploration_report(spark, awkward_dir, tmp_path), "section")
+    assert len(sections) == 13 and sections["premium_brands"]["n_rows"] == 0
+    for section in sections:
+        expected = sql_rows(awkward_dir, SQL_OF[getattr(exploration, section)])
+        assert_same_rows(rows_of(read_table(spark, tmp_path, section)), expected)
+
+
 def test_sums_that_differ_by_summation_error_tie_and_go_by_name(spark, tmp_path):
     lines = [line("a", "t", "1/1/2025", sales, axe=axe) for axe, sales in [("b", 0.1), ("b", 0.2), ("a", 0.3)]]
     ranks = keyed(exploration.axe_summary(spark, write_tables(tmp_path, ticket_lines=lines)), "rank_no")

@@ -68,6 +68,24 @@ def test_incomplete_or_mismatched_models_are_refused(spark, tmp_path):
         load_model(spark, tmp_path)
 
 
+def test_scoring_from_frozen_features_equals_scoring_afresh(spark, sample_dir):
+    model, moving = load_model(spark, sample_dir), {"monetary": "doubled", "recency_days": "recency_days"}
+    profiles = read_table(spark, sample_dir, "card_profiles").withColumn("doubled", 2 * F.col("monetary"))
+    afresh = model.assign(profiles.withColumn("monetary", F.col("doubled")))
+    from_frozen = model.reassign(model.freeze(profiles, moving), moving, into="cluster_id")
+    assert_same_rows(*(rows_of(cards.select("card_code", "cluster_id")) for cards in (from_frozen, afresh)))
+
+
+def test_saved_scaler_reproduces_the_standardised_features(spark, awkward_dir, tmp_path):
+    features = read_features(awkward_dir)
+    scaled = by_card(modelling.standardise_features(spark, awkward_dir, tmp_path), features)
+    saved = read_table(spark, tmp_path / "scaler", "segment_scaler").orderBy("feature_pos").toPandas()
+    assert tuple(saved.feature) == FEATURES
+    again = (features.fillna(0).values - saved.feature_mean.values) / saved.feature_scale.values
+    assert (scaled.values == again).all()
+    assert not scaled.pct_house.any()
+
+
 def test_nine_segments_are_settled_repeatable_and_saved(spark, sample_dir, tmp_path, points, independent_fits):
     clusters = modelling.fit_nine_segments(spark, sample_dir, tmp_path)
     table = clusters.toPandas().sort_values("cluster_id")

@@ -85,16 +85,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _run(arguments: argparse.Namespace) -> DataFrame:
-    command, given = COMMANDS[arguments.command], vars(arguments)
-    options = {}
-    for parameter in _own_parameters(command):
-        default = parameter.default
-        if is_dataclass(default):
-            options[parameter.name] = type(default)(**{field.name: given[field.name] for field in fields(default)})
-        else:
-            choice = given[parameter.name]
-            options[parameter.name] = dict(choice) if isinstance(choice, list) else choice
-
+    command = COMMANDS[arguments.command]
+    options = {parameter.name: _option_value(parameter, arguments) for parameter in _own_parameters(command)}
     spark = build_session(arguments.master)
     source = Inputs(arguments.data, (model_paths(arguments.model) if arguments.model else {}) | dict(arguments.table))
     if "output_dir" in inspect.signature(command).parameters:
@@ -127,6 +119,15 @@ def _add_option(options: argparse.ArgumentParser, name: str, annotation: Any, de
         )
 
 
+def _option_value(parameter: inspect.Parameter, arguments: argparse.Namespace) -> Any:
+    """The value of a parameter. A settings object is put together again from the options of its fields."""
+    if is_dataclass(parameter.default):
+        choices = (getattr(arguments, field.name) for field in fields(parameter.default))
+        return type(parameter.default)(*(tuple(it) if isinstance(it, list) else it for it in choices))
+    choice = getattr(arguments, parameter.name)
+    return dict(choice) if isinstance(choice, list) else choice
+
+
 def _named_value(text: str) -> tuple[str, str]:
     name, _, rest = text.partition("=")
     if not rest:

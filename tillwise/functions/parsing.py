@@ -64,7 +64,7 @@ def is_missing(value: ColumnOrName) -> Column:
 def mentions_any(text: ColumnOrName, words: Iterable[str]) -> Column:
     """Whether the text, in lower case, contains any of the words; false for null."""
     lowered = F.lower(text)
-    return as_column(text).isNotNull() & reduce(or_, map(lowered.contains, words))
+    return as_column(text).isNotNull() & reduce(or_, map(lowered.contains, words), F.lit(False))
 
 
 def canonical_code(text: ColumnOrName) -> Column:

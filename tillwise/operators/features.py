@@ -25,11 +25,8 @@ from tillwise.schemas import (
     RFM_FEATURES,
     TEMPORAL_FEATURES,
 )
+from tillwise.settings import DEFAULT_VOCABULARY, Vocabulary
 
-# A line is online if its channel mentions one of these words.
-ONLINE_WORDS = ("estore", "online", "e-store")
-# The market that each share of spend stands for.
-MARKETS = {"pct_exclusive": "EXCLUSIVE", "pct_selective": "SELECTIVE", "pct_house": "HOUSE"}
 # The points that each measure of variety adds to the curiosity score at its maximum.
 CURIOSITY_POINTS = {"brand_entropy": 40.0, "axe_entropy": 30.0, "unique_brands": 30.0}
 # For each facet of a line: the names of its count of values and, if wanted, its entropy and its top value's share.
@@ -42,17 +39,19 @@ MIN_TREND_MONTHS = 3
 FLAT_TREND = 1e-9
 
 
-def card_features(lines: DataFrame, as_of: date, basket_lines: DataFrame | None = None) -> DataFrame:
+def card_features(
+    lines: DataFrame, as_of: date, vocabulary: Vocabulary = DEFAULT_VOCABULARY, basket_lines: DataFrame | None = None
+) -> DataFrame:
     """One profile per card: all features as doubles, null as 0, followed by the holder's attributes.
 
     ``basket_lines`` are the same lines with other amounts, such as seasonally adjusted ones. If given, spend, baskets
     and the discount ratio come from them, while shares, entropies and the trend still come from ``lines``.
     """
     parts = (
-        _ticket_figures(lines if basket_lines is None else basket_lines, as_of),
+        _ticket_figures(lines if basket_lines is None else basket_lines, as_of, vocabulary),
         with_curiosity(_facet_figures(lines, list(FACET_FIGURES))),
         _monthly_trend(lines),
-        _line_figures(lines),
+        _line_figures(lines, vocabulary),
     )
     features = (f"coalesce(CAST({name} AS DOUBLE), 0D) AS {name}" for name in FEATURES)
     return _side_by_side(*parts).selectExpr("card_code", *features, *ATTRIBUTES)
@@ -69,15 +68,15 @@ def diversity(lines: DataFrame) -> DataFrame:
     return _side_by_side(variety, _ticket_figures(lines)).select("card_code", *DIVERSITY_FEATURES)
 
 
-def channel_mix(lines: DataFrame) -> DataFrame:
+def channel_mix(lines: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """The share of tickets with an online line and the number of channels used."""
-    parts = _side_by_side(_facet_figures(lines, ["channel"]), _ticket_figures(lines))
+    parts = _side_by_side(_facet_figures(lines, ["channel"]), _ticket_figures(lines, vocabulary=vocabulary))
     return parts.select("card_code", *CHANNEL_FEATURES)
 
 
-def market_mix(lines: DataFrame) -> DataFrame:
+def market_mix(lines: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """The shares of spend on exclusive, selective and own-label ranges."""
-    return _line_figures(lines).select("card_code", *MARKET_FEATURES)
+    return _line_figures(lines, vocabulary).select("card_code", *MARKET_FEATURES)
 
 
 def rhythm(lines: DataFrame) -> DataFrame:
@@ -111,7 +110,9 @@ def _side_by_side(*parts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.join(never_broadcast(right), "card_code", "left"), parts)
 
 
-def _ticket_figures(lines: DataFrame, as_of: date | None = None) -> DataFrame:
+def _ticket_figures(
+    lines: DataFrame, as_of: date | None = None, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
     """Everything that follows from a card's tickets. Lines without a ticket count for money and recency only."""
     tickets = (
         carded(lines)
@@ -120,7 +121,7 @@ def _ticket_figures(lines: DataFrame, as_of: date | None = None) -> DataFrame:
             F.sum("sales_eur").alias("sales"),
             F.sum("discount_eur").alias("discount"),
             F.sum("quantity").alias("items"),
-            F.bool_or(mentions_any("channel", ONLINE_WORDS)).alias("is_online"),
+            F.bool_or(mentions_any("channel", vocabulary.online_words)).alias("is_online"),
             F.min("transaction_date").alias("first_date"),
             F.max("transaction_date").alias("last_date"),
         )
@@ -195,11 +196,12 @@ def _monthly_trend(lines: DataFrame) -> DataFrame:
     return cards.withColumn("slope", slope).select("card_code", trend.alias("trend_spend_monthly"))
 
 
-def _line_figures(lines: DataFrame) -> DataFrame:
+def _line_figures(lines: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """What one aggregation of a card's lines gives: market shares and the holder's attributes."""
+    markets = (vocabulary.exclusive_market, vocabulary.selective_market, vocabulary.house_market)
     shares = (
         ratio_or_zero(sum_where(F.col("market") == market, "sales_eur"), F.sum("sales_eur")).alias(name)
-        for name, market in MARKETS.items()
+        for name, market in zip(MARKET_FEATURES, markets)
     )
     attributes = (last_known(name, "row_no").alias(name) for name in ATTRIBUTES)
     return carded(lines).groupBy("card_code").agg(*shares, *attributes)

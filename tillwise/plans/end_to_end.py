@@ -21,7 +21,16 @@ from tillwise.plans.personas import build_persona_cards
 from tillwise.plans.replay import HeldBack, publish_events, replay_steps
 from tillwise.plans.value import business_kpi_table
 from tillwise.session import run_together
-from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_ECONOMICS, DEFAULT_TRAINING, Calendar, Economics, Training
+from tillwise.settings import (
+    DEFAULT_CALENDAR,
+    DEFAULT_ECONOMICS,
+    DEFAULT_TRAINING,
+    DEFAULT_VOCABULARY,
+    Calendar,
+    Economics,
+    Training,
+    Vocabulary,
+)
 from tillwise.sources.models import load_model, model_paths
 from tillwise.sources.persona_cards import persona_cards_path
 from tillwise.sources.storage import (
@@ -54,6 +63,7 @@ def segmentation_end_to_end(
     source: Source,
     output_dir: Location | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
     training: Training = DEFAULT_TRAINING,
     economics: Economics = DEFAULT_ECONOMICS,
 ) -> DataFrame:
@@ -73,7 +83,7 @@ def segmentation_end_to_end(
     stages = [
         Stage(
             "features",
-            lambda: _build_train_profiles(spark, source, folder, calendar),
+            lambda: _build_train_profiles(spark, source, folder, calendar, vocabulary),
             tables("train_profiles", "held_back_lines"),
         ),
         Stage(
@@ -94,7 +104,7 @@ def segmentation_end_to_end(
         Stage("business", lambda: business_kpi_table(spark, results, folder, economics), tables("business_kpis")),
     ]
     delivery = existing_table_path(spark, source, "ticket_lines")
-    basis = repr((qualified(spark, delivery), size_bytes(spark, delivery), calendar, training, economics))
+    basis = repr((qualified(spark, delivery), size_bytes(spark, delivery), calendar, vocabulary, training, economics))
     run_stages(spark, stages, child(folder, "stages"), basis)
     return _card_summary(spark, folder, economics)
 
@@ -123,9 +133,11 @@ def run_stages(spark: SparkSession, stages: Sequence[Stage], marker_folder: str,
         raise DataError(f"the run ended without these outputs: {', '.join(absent)}")
 
 
-def _build_train_profiles(spark: SparkSession, source: Source, folder: str, calendar: Calendar) -> None:
+def _build_train_profiles(
+    spark: SparkSession, source: Source, folder: str, calendar: Calendar, vocabulary: Vocabulary
+) -> None:
     train, _ = split_delivery(spark, source, folder, calendar)
-    write_table(card_features(train, calendar.as_of), folder, "train_profiles")
+    write_table(card_features(train, calendar.as_of, vocabulary), folder, "train_profiles")
 
 
 def _replay(spark: SparkSession, results: Inputs, folder: str, calendar: Calendar) -> None:

@@ -12,7 +12,7 @@ from tillwise.operators.skew import Blocks
 from tillwise.plans.ingest import read_clean_lines
 from tillwise.schemas import ATTRIBUTES, FEATURES, REQUIRED_LINE_COLUMNS
 from tillwise.session import run_together
-from tillwise.settings import DEFAULT_CALENDAR, Calendar
+from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_VOCABULARY, Calendar, Vocabulary
 from tillwise.sources.storage import Location, output_folder, write_report
 from tillwise.sources.tables import Source, read_table, staged, write_table
 
@@ -52,7 +52,11 @@ def split_delivery(spark: SparkSession, source: Source, folder: str, calendar: C
 
 
 def build_feature_store(
-    spark: SparkSession, source: Source, output_dir: Location | None = None, calendar: Calendar = DEFAULT_CALENDAR
+    spark: SparkSession,
+    source: Source,
+    output_dir: Location | None = None,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
 ) -> DataFrame:
     """Build the card profiles of the whole period and of the training period from the raw lines.
 
@@ -62,18 +66,22 @@ def build_feature_store(
     folder = output_folder(spark, output_dir, "features")
     train, held_back = split_delivery(spark, source, folder, calendar)
     all_lines = train.unionByName(held_back.select(*FEATURE_INPUTS))
-    full_profiles, train_profiles = run_together(
-        spark,
-        lambda: write_table(features.card_features(all_lines, calendar.as_of), folder, "full_profiles"),
-        lambda: write_table(features.card_features(train, calendar.as_of), folder, "train_profiles"),
-    )
-    return full_profiles.select(F.lit("full").alias("feature_set"), "*").unionByName(
-        train_profiles.withColumn("feature_set", F.lit("train"))
-    )
+
+    def publish(feature_set: str, lines: DataFrame) -> DataFrame:
+        profiles = features.card_features(lines, calendar.as_of, vocabulary)
+        stored = write_table(profiles, folder, f"{feature_set}_profiles")
+        return stored.select(F.lit(feature_set).alias("feature_set"), "*")
+
+    full_set, train_set = run_together(spark, lambda: publish("full", all_lines), lambda: publish("train", train))
+    return full_set.unionByName(train_set)
 
 
 def build_corrected_feature_store(
-    spark: SparkSession, source: Source, output_dir: Location | None = None, calendar: Calendar = DEFAULT_CALENDAR
+    spark: SparkSession,
+    source: Source,
+    output_dir: Location | None = None,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
 ) -> DataFrame:
     """Build training profiles whose spend and baskets are corrected for the season.
 
@@ -87,7 +95,7 @@ def build_corrected_feature_store(
     adjusted = seasonality.adjust_lines(train, seasonality.by_month(index))
     report = Observation()
     profiles = (
-        features.card_features(train, calendar.as_of, basket_lines=adjusted)
+        features.card_features(train, calendar.as_of, vocabulary, basket_lines=adjusted)
         .join(never_broadcast(seasonality.card_weights(adjusted)), "card_code", "left")
         .select("card_code", *FEATURES, "seasonality_weight", *ATTRIBUTES)
         .observe(report, F.count("*").alias("n_cards"), F.avg("seasonality_weight").alias("mean_seasonality_weight"))
@@ -107,14 +115,14 @@ def diversity_features(spark: SparkSession, source: Source) -> DataFrame:
     return features.diversity(read_clean_lines(spark, source))
 
 
-def channel_features(spark: SparkSession, source: Source) -> DataFrame:
+def channel_features(spark: SparkSession, source: Source, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Give each card's share of online tickets and the number of channels it uses."""
-    return features.channel_mix(read_clean_lines(spark, source))
+    return features.channel_mix(read_clean_lines(spark, source), vocabulary)
 
 
-def market_features(spark: SparkSession, source: Source) -> DataFrame:
+def market_features(spark: SparkSession, source: Source, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Split each card's spend between exclusive, selective and own-label ranges."""
-    return features.market_mix(read_clean_lines(spark, source))
+    return features.market_mix(read_clean_lines(spark, source), vocabulary)
 
 
 def temporal_features(spark: SparkSession, source: Source) -> DataFrame:

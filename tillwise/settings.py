@@ -37,6 +37,16 @@ class Calendar:
         return Phase(self.first_phase_name, self.first_phase_end), Phase(self.second_phase_name, self.second_phase_end)
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """What a retailer calls its three ranges, and the lower-case words that mark a channel as online in profiles."""
+
+    exclusive_market: str = "EXCLUSIVE"
+    selective_market: str = "SELECTIVE"
+    house_market: str = "HOUSE"
+    online_words: tuple[str, ...] = ("estore", "online", "e-store")
+
+
 @dataclass(frozen=True)
 class Training:
     """How segmentations are fitted and compared."""
@@ -83,6 +93,7 @@ class Pacing:
 
 
 DEFAULT_CALENDAR = Calendar()
+DEFAULT_VOCABULARY = Vocabulary()
 DEFAULT_TRAINING = Training()
 DEFAULT_ECONOMICS = Economics()
 DEFAULT_PACING = Pacing()

@@ -49,7 +49,8 @@ def _lines(rng: random.Random) -> list[Row]:
     edges = [date(2025, 6, 30), date(2025, 9, 30), date(2025, 10, 31), date(2025, 12, 31)]
     lines = []
     for _ in range(520):
-        card, ticket = _card(rng), rng.choices([str(rng.randrange(400)), rng.choice([None, "", " 5"])], [12, 1])[0]
+        card = _card(rng)
+        ticket = rng.choices([str(rng.randrange(400)), rng.choice([None, "", " 5"])], [12, 1])[0]
         first_day = rng.choices([date(2025, 2, 1) + timedelta(rng.randrange(340)), rng.choice(edges)], [4, 1])[0]
         for _ in range(rng.choice([1, 1, 2, 3, 5])):
             day = first_day + timedelta(rng.random() < 0.25)
@@ -114,7 +115,8 @@ def _feed(rng: random.Random) -> list[Row]:
     days = ["2025-06-30", "2025-07-01", "2025-09-29", "2025-09-30", "2025-10-01", "2025-12-31", "2026-01-01"]
     numbers, messages = rng.sample(range(10_000), 1000), []
     for ticket in range(330):
-        card, sold = _card(rng), f"{rng.choice(days)}T{rng.choice(['00:00:00', '12:00:00', '23:59:59'])}"
+        card = _card(rng)
+        sold = f"{rng.choice(days)}T{rng.choice(['00:00:00', '12:00:00', '23:59:59'])}"
         for _ in range(rng.choices([1, 3], [5, 1])[0]):
             amounts = [(rng.choice([0.0, 0.0, 19.9, 250.0, -5.0, None]), rng.choice([0.0, 3.0, -1.0, None]))] * 2
             amounts += [(rng.choice([0.0, 60.0]), 2.0)]

@@ -11,7 +11,11 @@ from tillwise.schemas import ATTRIBUTES, FEATURES, LINE_TYPES, MIGRATION_LOG_TYP
 
 Row = dict[str, Any]
 
-TEXT, INT, LONG, DOUBLE, INSTANT = pa.string(), pa.int32(), pa.int64(), pa.float64(), pa.timestamp("us", "UTC")
+TEXT = pa.string()
+INT = pa.int32()
+LONG = pa.int64()
+DOUBLE = pa.float64()
+INSTANT = pa.timestamp("us", "UTC")
 RAW_TYPES = {name: {"int": INT, "bigint": LONG}.get(kind, TEXT) for name, kind in LINE_TYPES.items()}
 BASKET_LINE = dict(material_code=TEXT, brand=TEXT, axe=TEXT, sales_eur=DOUBLE, discount_eur=DOUBLE, quantity=INT)
 SCHEMAS = {

@@ -29,7 +29,8 @@ def test_brand_reach_is_within_five_percent(spark, request, tables):
 @pytest.mark.parametrize("tables", ["awkward_dir", "larger_dir"])
 def test_estimated_quantiles_are_within_a_thousandth_of_their_rank(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    features, estimates = read_features(folder), rows_of(exploration.approx_feature_quantiles(spark, folder))
+    features = read_features(folder)
+    estimates = rows_of(exploration.approx_feature_quantiles(spark, folder))
     assert len(estimates) == 125
     for row in estimates:
         values, level = features[row["feature"]].dropna(), row["level_pct"] / 100

@@ -80,7 +80,8 @@ def test_season_index_is_limited_and_neutral_where_unknown(spark, tmp_path, tota
 
 
 def test_feature_job_follows_the_calendar_and_keeps_later_lines_out_of_training(spark, tmp_path):
-    calendar, out = Calendar(split_date=date(2025, 3, 1), as_of=date(2025, 3, 1)), tmp_path / "out"
+    calendar = Calendar(split_date=date(2025, 3, 1), as_of=date(2025, 3, 1))
+    out = tmp_path / "out"
     early = [line("a", "t", "2/28/2025", brand="X"), line("b", "u", "1/5/2025", brand="Y")]
     later = [line("a", "t", "3/1/2025", 500, brand="Z", gender=1), line("c", "v", "4/1/2025")]
     trained = []

@@ -81,7 +81,8 @@ def test_outbox_only_grows_by_new_events(spark, base):
     for _ in range(2):
         outbox = migrations.migration_action_triggers(spark, base, base / "out")
         assert outbox.collect() == [(1, "away", None, "Write a card", "Post", date(2024, 10, 1))]
-    old, new = event("away", "2024-10-01", 0, 1, "downgrade"), event("loyal", "2024-10-02", 0, 1, "downgrade")
+    old = event("away", "2024-10-01", 0, 1, "downgrade")
+    new = event("loyal", "2024-10-02", 0, 1, "downgrade")
     write_tables(base, migration_log=[old, old, old, new])
     assert set(keyed(migrations.migration_action_triggers(spark, base, base / "out"), "event_no")) == {1, 4}
 

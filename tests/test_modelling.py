@@ -69,7 +69,8 @@ def test_incomplete_or_mismatched_models_are_refused(spark, tmp_path):
 
 
 def test_scoring_from_frozen_features_equals_scoring_afresh(spark, sample_dir):
-    model, moving = load_model(spark, sample_dir), {"monetary": "doubled", "recency_days": "recency_days"}
+    model = load_model(spark, sample_dir)
+    moving = {"monetary": "doubled", "recency_days": "recency_days"}
     profiles = read_table(spark, sample_dir, "card_profiles").withColumn("doubled", 2 * F.col("monetary"))
     afresh = model.assign(profiles.withColumn("monetary", F.col("doubled")))
     from_frozen = model.reassign(model.freeze(profiles, moving), moving, into="cluster_id")
@@ -125,7 +126,8 @@ def test_cluster_counts_score_like_independent_fits(spark, sample_dir, points, d
 def test_training_labels_cards_with_the_model_it_saves(spark, sample_dir, tmp_path, distances, independent_fits):
     features = read_features(sample_dir)
     cards = by_card(modelling.train_segment_model(spark, sample_dir, tmp_path), features)
-    model, report = Model.read(tmp_path / "model"), read_report(spark, tmp_path, "training_report")
+    model = Model.read(tmp_path / "model")
+    report = read_report(spark, tmp_path, "training_report")
     assert cards.cluster_id.tolist() == model.clusters(features).tolist()
     assert cards.sq_distance.values == pytest.approx(squared_distances(model.scaled(features), model.centroids).min(1))
     assert set(cards.k) == {cards.cluster_id.nunique()} == {len(report["cluster_sizes"])}
@@ -212,7 +214,8 @@ def test_rank_tests_skip_thin_features_and_leave_constants_open(spark, tmp_path)
     ]
     profiles = [row | {"avg_basket": None if row["monetary"] else 1.0} for row in profiles]
     write_tables(tmp_path, card_profiles=profiles, **spend_model({0: 0.0, 1: 100.0, 2: 900.0}))
-    features, tests = read_features(tmp_path), keyed(modelling.segment_kruskal_wallis(spark, tmp_path), "feature")
+    features = read_features(tmp_path)
+    tests = keyed(modelling.segment_kruskal_wallis(spark, tmp_path), "feature")
     assert set(FEATURES[:15]) - set(tests) == {"max_basket", "avg_basket"}
     assert [tests["icb_score"][name] for name in ("h_statistic", "p_value", "is_significant")] == [None, None, False]
     statistic = brute_force.kruskal_wallis(features.frequency, features.monetary)
@@ -254,7 +257,8 @@ def test_stability_trials_draw_refit_and_compare(spark, sample_dir):
 @both_tables
 def test_projection_equals_an_eigendecomposition(spark, folder):
     features = read_features(folder)
-    scaled, cards = standardised(features), by_card(modelling.pca_projection(spark, folder), features)
+    scaled = standardised(features)
+    cards = by_card(modelling.pca_projection(spark, folder), features)
     variances, directions = np.linalg.eigh(np.cov(scaled.T))
     for number in (1, 2):
         direction = directions[:, -number]

@@ -29,7 +29,9 @@ def replay_by_loop(lines, index, folder):
     """States and events from applying the lines one by one."""
     model, stored = Model.read(folder), read_features(folder).fillna(0)
     profiles = defaultdict(lambda: dict.fromkeys(FEATURES, 0.0), stored.to_dict("index"))
-    clusters, n_steps, tickets = dict(zip(stored.index, model.clusters(stored))), defaultdict(int), defaultdict(list)
+    clusters = dict(zip(stored.index, model.clusters(stored)))
+    n_steps = defaultdict(int)
+    tickets = defaultdict(list)
     for row in sorted(lines, key=lambda row: (row["transaction_date"], row["row_no"])):
         if row["card_code"] and row["ticket_id"] and date(2025, 7, 1) <= row["transaction_date"] <= SECOND.end:
             phase = FIRST if row["transaction_date"] <= FIRST.end else SECOND
@@ -160,6 +162,7 @@ def test_upsert_applies_no_ticket_twice(spark, shop):
     assert sorted((versions / f"through_{FIRST.end}.parquet").iterdir()) == first_phase
 
     current = read_table(spark, versions, f"through_{SECOND.end}")
-    purchases, model = replay.read_held_back(spark, shop, DEFAULT_CALENDAR).purchases, load_model(spark, shop)
+    purchases = replay.read_held_back(spark, shop, DEFAULT_CALENDAR).purchases
+    model = load_model(spark, shop)
     for phase in (FIRST, SECOND):
         assert_same_rows(rows_of(merge_phase(current, purchases, phase, model)), rows_of(current))

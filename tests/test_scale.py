@@ -1,16 +1,19 @@
 """Properties of the plans and of scratch space that matter on a cluster."""
 
 import io
+import pickle
 import re
+import sys
 from contextlib import redirect_stdout
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from tests.support import spark_settings
 from tests.tables import line, profile, write_tables
 from tillwise.errors import SettingsError
-from tillwise.plans import exploration, features, migrations, personas, quality, replay, value
+from tillwise.plans import exploration, features, migrations, modelling, personas, quality, replay, value
 from tillwise.settings import DEFAULT_CALENDAR
 from tillwise.sources.storage import read_report, scratch_dir, write_report
 
@@ -58,6 +61,28 @@ def test_scoring_cards_needs_no_join_and_is_not_repeated(spark, sample_dir):
     assert plan.count("array_min") == 1
 
 
+def test_executors_do_not_need_the_package(spark, awkward_dir, monkeypatch):
+    frame_class, shipped = type(spark.range(0)), []
+    map_in_arrow = frame_class.mapInArrow
+
+    def recording(frame, function, schema):
+        shipped.append(cloudpickle.dumps(function))
+        return map_in_arrow(frame, function, schema)
+
+    class WithoutThePackage(pickle.Unpickler):
+        def find_class(self, module, name):
+            assert not module.startswith("tillwise"), f"{module}.{name} would have to be imported"
+            # A broadcast can only be looked up inside a task.
+            return id if module.endswith("broadcast") else super().find_class(module, name)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", recording)
+    for report in (modelling.select_cluster_count, modelling.pca_projection, exploration.feature_correlations):
+        report(spark, awkward_dir)
+    for name in [name for name in sys.modules if name.startswith("tillwise")]:
+        monkeypatch.setitem(sys.modules, name, None)
+    assert shipped and all(callable(WithoutThePackage(io.BytesIO(function)).load()) for function in shipped)
+
+
 @pytest.fixture(scope="module")
 def one_busy_card(tmp_path_factory):
     """All tickets belong to one card and one day."""

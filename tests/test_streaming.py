@@ -114,7 +114,8 @@ def test_stream_and_batch_replay_emit_the_same_migration_log(spark, tmp_path):
 
 def test_daily_counts_correct_earlier_days_across_restarts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "SNAPSHOT_INTERVAL", 2)
-    july, december = event("a", "2024-07-01", 1, 0, "upgrade"), event("a", "2024-12-31", None, 0, "new_client")
+    july = event("a", "2024-07-01", 1, 0, "upgrade")
+    december = event("a", "2024-12-31", None, 0, "new_client")
     deliveries = [[[july, july], [december]], [], [[july]], [[december], [july]]]
     seen = []
     for parts in deliveries:
@@ -125,7 +126,8 @@ def test_daily_counts_correct_earlier_days_across_restarts(spark, tmp_path, monk
 
 
 def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
-    upgrade, folder = event("a", "2024-07-01", 1, 0, "upgrade"), StreamFolder(spark, tmp_path, "live_counts")
+    upgrade = event("a", "2024-07-01", 1, 0, "upgrade")
+    folder = StreamFolder(spark, tmp_path, "live_counts")
 
     def wait_for(n_batches):
         deadline = time.monotonic() + 120

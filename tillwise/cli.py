@@ -123,7 +123,7 @@ def _option_value(parameter: inspect.Parameter, arguments: argparse.Namespace) -
     """The value of a parameter. A settings object is put together again from the options of its fields."""
     if is_dataclass(parameter.default):
         choices = (getattr(arguments, field.name) for field in fields(parameter.default))
-        return type(parameter.default)(*(tuple(it) if isinstance(it, list) else it for it in choices))
+        return type(parameter.default)(*(tuple(choice) if isinstance(choice, list) else choice for choice in choices))
     choice = getattr(arguments, parameter.name)
     return dict(choice) if isinstance(choice, list) else choice
 

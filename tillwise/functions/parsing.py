@@ -73,15 +73,19 @@ def canonical_code(text: ColumnOrName) -> Column:
     ``' 77.0 '`` gives ``'77'`` and ``'-4.25E+3'`` gives ``'-4250'``. The decimal point is moved in the text, never
     through a double, so long ids keep every digit. Ids that are not numbers only lose their padding; blank is null.
     """
-    code = F.trim(text)
-    sign, whole, fraction, exponent = (F.regexp_extract(code, DECIMAL, group) for group in (1, 2, 3, 4))
+    code = F.nullif(F.trim(text), F.lit(""))
+    # Inside a lambda, the long and rarely needed rewrite is interpreted and stays out of the generated code.
+    rewritten = F.transform(F.array(code), _integer_part)[0]
+    return F.when(~code.rlike(PLAIN_INTEGER) & code.rlike(DECIMAL), rewritten).otherwise(code)
+
+
+def _integer_part(number: Column) -> Column:
+    sign, whole, fraction, exponent = (F.regexp_extract(number, DECIMAL, group) for group in (1, 2, 3, 4))
     digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
     width = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0.0))
     return (
-        F.when(code == "", None)
-        .when(code.rlike(PLAIN_INTEGER) | ~code.rlike(DECIMAL), code)
-        .when((digits == "") | (width <= 0), "0")
-        .when(width > MAX_CODE_DIGITS, code)
+        F.when((digits == "") | (width <= 0), "0")
+        .when(width > MAX_CODE_DIGITS, number)
         .otherwise(F.concat(F.replace(sign, F.lit("+")), F.rpad(digits, width.try_cast("int"), "0")))
     )
 

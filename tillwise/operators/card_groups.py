@@ -77,7 +77,9 @@ def legacy_segment_profile(profiles: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_cards"), *(steady_mean(kpi).alias(kpi) for kpi in LEGACY_KPIS))
         .unpivot(["rfm_segment_id", "n_cards"], list(LEGACY_KPIS), "kpi", "mean_value")
     )
-    same_kpi, has_segment, mean = Window.partitionBy("kpi"), F.col("rfm_segment_id").isNotNull(), F.col("mean_value")
+    same_kpi = Window.partitionBy("kpi")
+    has_segment = F.col("rfm_segment_id").isNotNull()
+    mean = F.col("mean_value")
     all_cards = F.sum("n_cards").over(same_kpi)
     lowest, highest = (extreme(F.when(has_segment, mean)).over(same_kpi) for extreme in (F.min, F.max))
     return means.select(

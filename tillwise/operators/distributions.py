@@ -4,17 +4,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, product
 from math import inf, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import or_zero
+from tillwise.functions.columns import or_zero, ratio_or_zero
 from tillwise.functions.matrices import to_matrix
 from tillwise.operators.array_sums import sum_batches
 from tillwise.operators.bounded import collect_at_most, small_frame
-from tillwise.operators.quantiles import as_series, summarise
+from tillwise.operators.quantiles import Summary, as_series, summarise
 from tillwise.operators.ranking import report_rank
 
 QUARTILES = (25, 50, 75)
@@ -25,6 +26,14 @@ STRONG_CORRELATION = 0.5
 VARIANCE_NOISE = 1e-12
 
 
+class Axis(NamedTuple):
+    """The range of a histogram and its number of bins."""
+
+    low: float
+    cap: float
+    n_bins: int
+
+
 @dataclass(frozen=True)
 class Binning:
     """Equal bins from a column's lowest to its highest value, after capping it at a percentile or clipping it."""
@@ -34,6 +43,11 @@ class Binning:
     floor: float = -inf
     ceiling: float = inf
 
+    def axis(self, summary: Summary) -> Axis:
+        """The axis for a column with these values."""
+        low = min(max(summary.low, self.floor), self.ceiling)
+        return Axis(low, summary.percentile(self.cap_percentile, self.floor, self.ceiling), self.n_bins)
+
 
 def describe(frame: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """Per ``column_name``: count, total, mean, sample deviation, extremes and exact quartiles of its known values.
@@ -41,11 +55,12 @@ def describe(frame: DataFrame, columns: Sequence[str], weight: str | None = None
     Column ``weight``, if given, tells how many equal rows each row stands for.
     """
     summaries = summarise(frame, columns, QUARTILES, weight)
-    squares = (f"sum({weight or 1} * pow({name} - ({it.mean or 0.0!r}D), 2))" for name, it in summaries.items())
+    squares = (f"sum({weight or 1} * pow({name} - ({summaries[name].mean or 0.0!r}D), 2))" for name in columns)
     rows = []
-    for (name, it), square_sum in zip(summaries.items(), frame.selectExpr(*squares).first()):
-        std = sqrt(square_sum / (it.n_values - 1)) if it.n_values > 1 else None
-        rows.append((name, it.n_values, it.total, it.mean, std, it.low, *map(it.percentile, QUARTILES), it.high))
+    for (name, summary), square_sum in zip(summaries.items(), frame.selectExpr(*squares).first()):
+        std = sqrt(square_sum / (summary.n_values - 1)) if summary.n_values > 1 else None
+        quartiles = [summary.percentile(level) for level in QUARTILES]
+        rows.append((name, summary.n_values, summary.total, summary.mean, std, summary.low, *quartiles, summary.high))
     return small_frame(
         frame.sparkSession,
         rows,
@@ -72,41 +87,42 @@ def histograms(frame: DataFrame, binnings: Mapping[str, Binning]) -> DataFrame:
 
     A value on an edge belongs to the upper bin, the highest value to the last.
     """
-    spark, names = frame.sparkSession, list(binnings)
-    summaries = summarise(frame, names, sorted({50, *(it.cap_percentile for it in binnings.values())}))
-    ranges = []
-    for series, (name, binning) in enumerate(binnings.items()):
-        if (summary := summaries[name]).n_values:
-            low = min(max(summary.low, binning.floor), binning.ceiling)
-            cap = summary.percentile(binning.cap_percentile, binning.floor, binning.ceiling)
-            ranges.append((series, low, cap, binning.n_bins))
-
-    capped = F.least(F.greatest("value", "low"), "cap")
-    position = F.try_divide(F.col("n_bins") * (capped - F.col("low")), F.col("cap") - F.col("low"))
-    counts = (
-        as_series(frame, names)
-        .join(F.broadcast(small_frame(spark, ranges, "series int, low double, cap double, n_bins int")), "series")
-        .groupBy("series", F.least(F.floor(or_zero(position)), F.col("n_bins") - 1).alias("bin_no"))
-        .agg(F.count("*").alias("n_cards"), F.sum(capped).alias("total"))
-    )
-    filled_bins = collect_at_most(counts, sum(binning.n_bins for binning in binnings.values()))
-
+    levels = {50, *(binning.cap_percentile for binning in binnings.values())}
+    summaries = summarise(frame, list(binnings), sorted(levels))
+    axes = {name: binning.axis(summaries[name]) for name, binning in binnings.items() if summaries[name].n_values}
+    filled = _filled_bins(frame, axes) if axes else {}
     rows = []
-    for series, low, cap, n_bins in ranges:
-        name, own_bins = names[series], [row for row in filled_bins if row.series == series]
-        n_cards = {row.bin_no: row.n_cards for row in own_bins}
-        mean = sum(row.total for row in own_bins) / summaries[name].n_values
+    for name, (low, cap, n_bins) in axes.items():
+        counts, totals = zip(*(filled.get((name, bin_no), (0, 0.0)) for bin_no in range(n_bins)))
+        mean = sum(totals) / sum(counts)
         median = summaries[name].percentile(50, low, cap)
         edges = [low + bin_no * (cap - low) / n_bins for bin_no in range(n_bins + 1)]
-        rows += [(name, no, edges[no], edges[no + 1], n_cards.get(no, 0), mean, median) for no in range(n_bins)]
+        rows += [(name, no, edges[no], edges[no + 1], counts[no], mean, median) for no in range(n_bins)]
     return small_frame(
-        spark,
+        frame.sparkSession,
         rows,
         "feature string, bin_no int, bin_start double, bin_end double, n_cards bigint, capped_mean double,"
         " capped_median double",
     )
 
 
+def _filled_bins(frame: DataFrame, axes: Mapping[str, Axis]) -> dict[tuple[str, int], tuple[int, float]]:
+    """By column and bin, the number and the sum of the capped values in it."""
+    names = list(axes)
+    numbered_axes = [(series, *axis) for series, axis in enumerate(axes.values())]
+    limits = small_frame(frame.sparkSession, numbered_axes, "series int, low double, cap double, n_bins int")
+    capped = F.least(F.greatest("value", "low"), "cap")
+    position = ratio_or_zero(F.col("n_bins") * (capped - F.col("low")), F.col("cap") - F.col("low"))
+    bins = (
+        as_series(frame, names)
+        .join(F.broadcast(limits), "series")
+        .groupBy("series", F.least(F.floor(position), F.col("n_bins") - 1))
+        .agg(F.count("*"), F.sum(capped))
+    )
+    rows = collect_at_most(bins, sum(axis.n_bins for axis in axes.values()))
+    return {(names[series], bin_no): (count, total) for series, bin_no, count, total in rows}
+
+
 def correlations(frame: DataFrame, columns: Sequence[str], n_ranked: int = 10) -> DataFrame:
     """Pearson's r for every pair of columns, over the rows where both are known, with the strongest ranked.
 

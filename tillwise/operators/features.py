@@ -126,7 +126,8 @@ def _ticket_figures(
             F.max("transaction_date").alias("last_date"),
         )
     )
-    is_ticket, n_tickets = F.col("ticket_id").isNotNull(), F.count("ticket_id")
+    is_ticket = F.col("ticket_id").isNotNull()
+    n_tickets = F.count("ticket_id")
     cards = tickets.groupBy("card_code").agg(
         F.date_diff(F.lit(as_of), F.max("last_date")).alias("recency_days"),
         n_tickets.alias("frequency"),

@@ -126,7 +126,8 @@ class SegmentModel:
     def _scores(self, cards: DataFrame, columns: Mapping[str, str]) -> tuple[DataFrame, list[str]]:
         """``cards`` with some features scaled, and for each centroid c the SQL of -2 x.c over those features."""
         used = [at for at, name in enumerate(self.scaler.features) if name in columns]
-        values, names = self.scaler.scaled_sql(columns), [_SCALED_COLUMNS[at] for at in used]
+        values = self.scaler.scaled_sql(columns)
+        names = [_SCALED_COLUMNS[at] for at in used]
         scaled = cards.selectExpr("*", *(f"{values[at]} AS {name}" for at, name in zip(used, names)))
         return scaled, [_dot(names, -2 * centroid[used]) for centroid in self.centroids]
 

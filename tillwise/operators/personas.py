@@ -83,7 +83,8 @@ def segment_profiles(cards: DataFrame) -> DataFrame:
 
 def segment_deltas(segments: DataFrame) -> DataFrame:
     """Per segment and figure, the gap in percent to the average card and to the average segment."""
-    same_kpi, mean = Window.partitionBy("kpi"), F.col("mean_value")
+    same_kpi = Window.partitionBy("kpi")
+    mean = F.col("mean_value")
     means = segments.unpivot(["cluster_id", "n_cards"], list(PROFILE_KPIS), "kpi", "mean_value").select(
         "cluster_id",
         "kpi",
@@ -97,7 +98,8 @@ def segment_deltas(segments: DataFrame) -> DataFrame:
 
 def advice() -> dict[str, Column]:
     """The channel, offer and lifecycle action that a segment's means call for. The first rule that holds decides."""
-    online_share, premium_share = F.col("pct_estore"), F.col("pct_exclusive") + F.col("pct_selective")
+    online_share = F.col("pct_estore")
+    premium_share = F.col("pct_exclusive") + F.col("pct_selective")
     return {
         "channel_advice": (
             F.when(online_share > 0.5, "digital").when(online_share < 0.1, "in_store").otherwise("omnichannel")

@@ -69,7 +69,8 @@ def replayed_lines(lines: DataFrame, calendar: Calendar) -> DataFrame:
 
     A gift, which is a free line with a discount, also gets a ``gift_salt``.
     """
-    day, is_gift = F.col("transaction_date"), (F.col("sales_eur") == 0) & (F.col("discount_eur") > 0)
+    day = F.col("transaction_date")
+    is_gift = (F.col("sales_eur") == 0) & (F.col("discount_eur") > 0)
     applied = carded(lines).where(_is_replayed(day, calendar) & F.col("ticket_id").isNotNull())
     return applied.withColumns(
         {
@@ -113,7 +114,8 @@ def purchases_of_lines(lines: DataFrame, tickets: DataFrame) -> Purchases:
 
 def purchases_of_feed(tickets: DataFrame, calendar: Calendar) -> Purchases:
     """The tickets accepted from the till feed that were sold during the phases, to be applied in arrival order."""
-    day, order = utc_date("sold_at"), ("received_at", "ticket_no")
+    day = utc_date("sold_at")
+    order = ("received_at", "ticket_no")
     applied = tickets.where(_is_replayed(day, calendar)).select(
         "card_code",
         "ticket_id",

@@ -25,8 +25,10 @@ ROLLING_FEATURES = ("monetary", "frequency", "avg_basket", "discount_ratio", "pc
 
 def rolled_features(totals: Mapping[str, Column]) -> dict[str, Column]:
     """The rolling features of a row's stored profile after purchases with these ``TOTALS`` and last ``recency``."""
-    stored_spend, stored_frequency = F.col("monetary"), F.col("frequency")
-    spend, frequency = stored_spend + totals["sales"], stored_frequency + totals["n_lines"]
+    stored_spend = F.col("monetary")
+    stored_frequency = F.col("frequency")
+    spend = stored_spend + totals["sales"]
+    frequency = stored_frequency + totals["n_lines"]
     waived = F.when(stored_spend == 0, or_zero("waived_discount")).otherwise(0.0)
     discounts = stored_spend * F.col("discount_ratio") + F.greatest(totals["discount"] - waived, F.lit(0.0))
     return {

@@ -29,7 +29,9 @@ def random_starts(cards: ScaledCards, cluster_counts: Sequence[int], training: T
 
     Population ``p`` uses seed ``training.seed + p``. A count above the number of different profiles gets no start.
     """
-    spark, seed, max_iterations = cards.rows.sparkSession, training.seed, training.max_iterations
+    spark = cards.rows.sparkSession
+    seed = training.seed
+    max_iterations = training.max_iterations
     samples = _weighted_samples(cards, seed)
     cases = list(product(samples, cluster_counts, range(training.n_starts)))
     shared = spark.sparkContext.broadcast(samples)

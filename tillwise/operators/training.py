@@ -65,10 +65,10 @@ def score_table(spark: SparkSession, candidates: list[Candidate]) -> DataFrame:
         max(candidates, key=lambda candidate: candidate.indices.calinski_harabasz).k,
         min(candidates, key=lambda candidate: candidate.indices.davies_bouldin).k,
     )
-    rows = [
-        (k, it.n_cards, it.inertia, silhouette, it.calinski_harabasz, it.davies_bouldin, *(k == won for won in winners))
-        for k, _, it, silhouette in candidates
-    ]
+    rows = []
+    for k, _, indices, silhouette in candidates:
+        scores = (indices.inertia, silhouette, indices.calinski_harabasz, indices.davies_bouldin)
+        rows.append((k, indices.n_cards, *scores, *(k == winner for winner in winners)))
     return small_frame(
         spark,
         rows,

@@ -39,8 +39,12 @@ def validity_indices(cards: ScaledCards, fits: Sequence[Fit]) -> list[Indices]:
 
 def _indices(fit: Fit, scatter: np.ndarray) -> Indices:
     used = fit.sizes > 0
-    sizes, means, (distances, squares) = fit.sizes[used], fit.means[used], scatter[used].T
-    n_cards, n_clusters, within = int(sizes.sum()), len(sizes), float(squares.sum())
+    sizes = fit.sizes[used]
+    means = fit.means[used]
+    (distances, squares) = scatter[used].T
+    n_cards = int(sizes.sum())
+    n_clusters = len(sizes)
+    within = float(squares.sum())
     inertia = within + float(fit.gains.sum())
     if n_clusters < 2:
         return Indices(n_cards, n_clusters, inertia, None, None)

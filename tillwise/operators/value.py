@@ -177,7 +177,8 @@ def _lever_aggregates(profiles: DataFrame) -> dict[str, dict[str, Column]]:
         threshold = F.lit(spend.percentile(lever.spend_percentile)).cast("double")
         in_base = F.col(lever.feature) == lever.value
         n_targets = F.count_if(in_base & (F.col("monetary") > threshold))
-        mean_base, mean_other = mean_where(in_base, "monetary"), mean_where(~in_base, "monetary")
+        mean_base = mean_where(in_base, "monetary")
+        mean_other = mean_where(~in_base, "monetary")
         aggregates[lever.name] = {
             "spend_threshold": threshold,
             "n_base": F.count_if(in_base),
@@ -193,7 +194,8 @@ def _lever_aggregates(profiles: DataFrame) -> dict[str, dict[str, Column]]:
 def action_priorities(profiles: DataFrame, economics: Economics) -> DataFrame:
     """Per campaign: targets, revenue, cost, planned and computed return, and the revenue that all could add."""
     levers = _lever_aggregates(profiles)
-    n_dormant, declining = F.count_if(is_dormant(economics)), is_declining(economics)
+    n_dormant = F.count_if(is_dormant(economics))
+    declining = is_declining(economics)
     outcomes = {name: (figures["n_targets"], figures["extra_revenue"]) for name, figures in levers.items()}
     outcomes["reactivation"] = (n_dormant, n_dormant * REACTIVATION_RATE * REACTIVATION_BASKET)
     outcomes["retention"] = (F.count_if(declining), RETAINED_SHARE * sum_where(declining, "monetary"))

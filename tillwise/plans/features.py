@@ -156,7 +156,8 @@ def seasonally_adjusted_lines(spark: SparkSession, source: Source, output_dir: L
     index = write_table(seasonality.monthly_total_index(lines), folder, "seasonality_index")
     adjusted = seasonality.adjust_lines(lines, seasonality.by_month(index))
 
-    before, after = or_zero(F.sum("total_sales")), or_zero(F.sum(F.col("total_sales") / F.col("season_index")))
+    before = or_zero(F.sum("total_sales"))
+    after = or_zero(F.sum(F.col("total_sales") / F.col("season_index")))
     totals = index.agg(
         before.alias("sales_before"), after.alias("sales_after"), percent(after - before, before).alias("change_pct")
     )

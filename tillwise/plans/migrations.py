@@ -30,7 +30,8 @@ def migration_matrix(spark: SparkSession, source: Source, output_dir: Location |
     Writes and returns ``migration_flows``, whose positive rows are the links of a flow diagram, and writes the same
     counts as ``migration_matrix`` for a heat map.
     """
-    folder, cluster_ids = output_folder(spark, output_dir, "matrix"), load_cluster_ids(spark, source)
+    folder = output_folder(spark, output_dir, "matrix")
+    cluster_ids = load_cluster_ids(spark, source)
     flows = write_table(migrations.transition_counts(_log(spark, source), cluster_ids), folder, "migration_flows")
     write_table(migrations.transition_matrix(flows, cluster_ids), folder, "migration_matrix")
     return flows

@@ -116,7 +116,8 @@ def _rows_and_bytes(spark: SparkSession, source: Source, name: str) -> tuple[int
 def _count_shared_cards(spark: SparkSession, source: Source, calendar: Calendar) -> int:
     """The profiled cards that bought after the split; 0 if either table cannot be read."""
     try:
-        lines, profiles = read_clean_lines(spark, source), read_table(spark, source, "card_profiles")
+        lines = read_clean_lines(spark, source)
+        profiles = read_table(spark, source, "card_profiles")
     except (DataError, AnalysisException):
         return 0
     buyers = held_back_lines(lines, calendar.split_date).select("card_code").distinct()

@@ -118,7 +118,8 @@ def upsert_replayed_profiles(
     is never written again, so a restart goes on from the last one and applies no ticket twice.
     """
     versions = child(output_folder(spark, output_dir, "upsert"), "current_profiles")
-    model, held_back = load_model(spark, source), cache(lambda: read_held_back(spark, source, calendar))
+    model = load_model(spark, source)
+    held_back = cache(lambda: read_held_back(spark, source, calendar))
 
     def version(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         is_finished = is_committed(spark, table_path(versions, name))
@@ -143,7 +144,8 @@ def seasonality_effect_on_migrations(
         lambda: seasonality.by_month(seasonality.monthly_total_index(read_clean_lines(spark, source))),
     )
     indices = {"mean_line": held_back.index, "monthly_total": monthly_total}
-    profiles, model = _stored_profiles(spark, source), load_model(spark, source)
+    profiles = _stored_profiles(spark, source)
+    model = load_model(spark, source)
     return replay.compare_corrections(held_back.as_sold, profiles, model, indices, calendar)
 
 

@@ -108,8 +108,12 @@ EVENT_COLUMNS = (
 )
 
 # Values of a migration event's direction and event_type.
-UPGRADE, DOWNGRADE, LATERAL, NEW_CLIENT = "upgrade", "downgrade", "lateral", "new_client"
-MIGRATION, NEW_CLIENT_ASSIGNMENT = "migration", "new_client_assignment"
+UPGRADE = "upgrade"
+DOWNGRADE = "downgrade"
+LATERAL = "lateral"
+NEW_CLIENT = "new_client"
+MIGRATION = "migration"
+NEW_CLIENT_ASSIGNMENT = "new_client_assignment"
 
 # The columns that batch jobs rely on in each input table. Raw lines are left out on purpose: the quality checks must
 # be able to read a delivery that lacks columns.

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 # Results do not depend on these settings; the library works in any session.
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,7 +25,7 @@ MAX_CONCURRENT_ACTIONS = 6
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("tillwise").config(map=SESSION_DEFAULTS | dict(settings or {}))
+    builder = SparkSession.builder.appName("tillwise").config(map=SESSION_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -62,12 +62,13 @@ def parse_exports(records: DataFrame, headings: Mapping[str, str] | None = None)
         .withColumn("fields", evaluated_once(csv_fields("record_text")))
         .withColumn("reason", reason)
     )
-    texts = checked.where(F.col("reason").isNull() & (F.col("record_no") != F.col("header_no"))).select(
-        "record_no",
-        "file_name",
-        *(F.nullif(F.get("fields", F.col(f"{name}_at")), F.lit("")).alias(name) for name in LINE_TYPES),
+    texts = F.transform("positions", lambda position: F.nullif(F.get("fields", position), F.lit("")))
+    typed = (parse_as(F.col("texts")[at], kind).alias(name) for at, (name, kind) in enumerate(LINE_TYPES.items()))
+    lines = (
+        checked.where(F.col("reason").isNull() & (F.col("record_no") != F.col("header_no")))
+        .withColumn("texts", texts)
+        .select("record_no", "file_name", *typed)
     )
-    lines = texts.withColumns({name: parse_as(name, kind) for name, kind in LINE_TYPES.items() if kind != "string"})
     rejected = checked.where(F.col("reason").isNotNull()).select("record_no", "file_name", "record_text", "reason")
     return lines, rejected
 
@@ -96,5 +97,5 @@ def _file_layouts(records: DataFrame, preferred: Mapping[str, str]) -> DataFrame
         "header_no",
         F.size("headings").alias("n_fields"),
         F.concat_ws(", ", *(F.when(index_of(name) < 0, name) for name in REQUIRED_COLUMNS)).alias("missing"),
-        *(index_of(name).alias(f"{name}_at") for name in LINE_TYPES),
+        F.array(*map(index_of, LINE_TYPES)).alias("positions"),
     )

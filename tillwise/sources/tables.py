@@ -57,7 +57,8 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
     A path that ends in ``.csv`` is read as CSV with a header.
     """
-    path, types = existing_table_path(spark, source, name), TABLE_TYPES.get(name, {})
+    path = existing_table_path(spark, source, name)
+    types = TABLE_TYPES.get(name, {})
     table = spark.read.csv(path, **CSV_DIALECT) if path.endswith(".csv") else spark.read.parquet(path)
     require_columns(table, (column for column in types if column not in ATTRIBUTES), name)
     stored = dict(table.dtypes)

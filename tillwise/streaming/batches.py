@@ -39,7 +39,8 @@ class StreamFolder:
     """A stream's own subfolder of the output: its checkpoint, its tables and a report for every finished batch."""
 
     def __init__(self, spark: SparkSession, output_dir: Location | None, name: str) -> None:
-        self.spark, self.path = spark, child(output_folder(spark, output_dir, name), name)
+        self.spark = spark
+        self.path = child(output_folder(spark, output_dir, name), name)
 
     def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], dict[str, Any]], pacing: Pacing) -> None:
         """Pass each micro-batch of new or changed rows to ``handle``, and keep the figures it returns as the report."""
@@ -76,7 +77,9 @@ class AppendedTable:
     """A table to which every batch adds rows."""
 
     def __init__(self, folder: StreamFolder, name: str, types: Mapping[str, str]) -> None:
-        self._folder, self._path, self._types = folder, table_path(folder.path, name), types
+        self._folder = folder
+        self._path = table_path(folder.path, name)
+        self._types = types
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of a batch and return them as stored."""
@@ -85,7 +88,8 @@ class AppendedTable:
 
     def batches(self, batch_ids: range) -> DataFrame:
         """The rows of some batches, with their ``batch_id``."""
-        spark, schema = self._folder.spark, ddl({**self._types, "batch_id": "bigint"})
+        spark = self._folder.spark
+        schema = ddl({**self._types, "batch_id": "bigint"})
         if not batch_ids:
             return small_frame(spark, [], schema)
         return spark.read.schema(schema).option("basePath", self._path).parquet(*map(self._partition, batch_ids))
@@ -102,7 +106,9 @@ class UpsertedTable:
     """A table with one current row per key. A batch writes only the rows that it changes, and the latest one counts."""
 
     def __init__(self, folder: StreamFolder, name: str, types: Mapping[str, str], keys: Sequence[str]) -> None:
-        self._folder, self._versions, self._keys = folder, AppendedTable(folder, name, types), list(keys)
+        self._folder = folder
+        self._versions = AppendedTable(folder, name, types)
+        self._keys = list(keys)
 
     def upsert(self, batch_id: int, changed: DataFrame) -> None:
         """Replace or add the rows of a batch, which has at most one per key."""

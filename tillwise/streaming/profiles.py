@@ -82,7 +82,9 @@ class LiveSegments:
     """
 
     def __init__(self, spark: SparkSession, source: Source, output_dir: Location | None, calendar: Calendar) -> None:
-        self._source, self._calendar, self._folder = source, calendar, StreamFolder(spark, output_dir, "live_segments")
+        self._source = source
+        self._calendar = calendar
+        self._folder = StreamFolder(spark, output_dir, "live_segments")
         self._model = load_model(spark, source)
         self._stored = read_table(spark, source, "card_profiles").select("card_code", *FEATURES)
         self.intake = Intake(self._folder)

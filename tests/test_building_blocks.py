@@ -35,7 +35,7 @@ def test_blockwise_sums_equal_a_sequential_scan_with_and_without_hot_keys(spark,
     ]
     frame = small_frame(spark, rows, "key string, day date, number bigint, amount int, mark int")
     labels = small_frame(spark, [("hot", "hot"), ("7", "7")], "key string, label string")
-    blocks = Blocks.by_day(frame, "key", "day", "number")
+    blocks = Blocks.measure(frame, "key", "day", "number")
     result = keyed(blocks.with_preceding(frame, ["amount"], ["mark"], [labels]), "number")
     assert len(result) == len(rows)
     for key, members in groupby(sorted(rows), key=itemgetter(0)):
@@ -53,7 +53,7 @@ def skewed(spark):
 
 
 def test_only_hot_keys_are_cut_and_into_even_ordered_blocks(skewed):
-    blocks = Blocks.measure(skewed, "key", ("id",), F.col("position"))
+    blocks = Blocks.measure(skewed, "key", "position")
     rows = blocks.split(skewed).toPandas()
     assert blocks.hot_keys == ["hot"]
     assert rows.block[rows.key == "hot"].is_monotonic_increasing
@@ -61,8 +61,20 @@ def test_only_hot_keys_are_cut_and_into_even_ordered_blocks(skewed):
     assert rows.groupby(["key", "block"], dropna=False).size().max() < len(rows) / 32
 
 
+def test_rows_of_one_instant_are_cut_by_their_running_number(spark):
+    half_a_year_later = F.when(F.col("id") > 0, 15_000_000).otherwise(0)
+    rows = spark.range(20_000).select(
+        F.lit("hot").alias("key"),
+        F.timestamp_seconds(1_750_000_000 + half_a_year_later).alias("instant"),
+        (F.col("id") + 10**15).alias("number"),
+    )
+    blocks = Blocks.measure(rows, "key", "instant", "number").split(rows).select("block").toPandas().block
+    assert blocks.is_monotonic_increasing
+    assert blocks.value_counts().max() < len(blocks) / 16
+
+
 def test_blockwise_look_up_keeps_every_row_once(skewed):
-    blocks = Blocks.measure(skewed, "key", ("id",), F.col("position"))
+    blocks = Blocks.measure(skewed, "key", "position")
     joined = keyed(blocks.look_up(skewed, skewed.groupBy("key").count()), "id")
     assert [joined[number]["count"] for number in range(30_000)] == [10_000, 1, None] * 10_000
 

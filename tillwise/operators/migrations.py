@@ -113,7 +113,7 @@ def card_histories(log: DataFrame, actions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_migrations"), F.max_by("direction", F.struct(*order)).alias("last_direction"))
         .join(broadcast_if_small(alerts), "last_direction", "left")
     )
-    blocks = Blocks.by_day(moves, "card_code", *order)
+    blocks = Blocks.measure(moves, "card_code", *order)
     return blocks.with_preceding(moves.withColumn("n_steps", F.lit(1)), ["n_steps"], tables=[cards]).select(
         "event_no",
         "card_code",

@@ -99,7 +99,7 @@ def ticket_totals(lines: DataFrame, calendar: Calendar) -> DataFrame:
 
 def purchases_of_lines(lines: DataFrame, tickets: DataFrame) -> Purchases:
     """Purchases from ``replayed_lines`` and their ``ticket_totals``, which are read repeatedly and should be stored."""
-    blocks = Blocks.by_day(tickets, "card_code", "ticket_date", "ticket_no")
+    blocks = Blocks.measure(tickets, "card_code", "ticket_date", "ticket_no")
     # A ticket is copied once for each salt that its gifts have: not at all for most, and evenly for a huge one.
     salts = F.filter(F.sequence(F.lit(0), F.lit(GIFT_SALTS - 1)), lambda salt: F.bit_get("gift_salts", salt) == 1)
     with_gifts = tickets.where(F.col("gift_salts").isNotNull()).withColumn("gift_salt", F.explode(salts))
@@ -115,7 +115,6 @@ def purchases_of_lines(lines: DataFrame, tickets: DataFrame) -> Purchases:
 def purchases_of_feed(tickets: DataFrame, calendar: Calendar) -> Purchases:
     """The tickets accepted from the till feed that were sold during the phases, to be applied in arrival order."""
     day = utc_date("sold_at")
-    order = ("received_at", "ticket_no")
     applied = tickets.where(_is_replayed(day, calendar)).select(
         "card_code",
         "ticket_id",
@@ -132,7 +131,7 @@ def purchases_of_feed(tickets: DataFrame, calendar: Calendar) -> Purchases:
         "gift_discount",
     )
     gifts = applied.where(F.col("gift_discount") > 0)
-    return Purchases(applied, gifts, Blocks.measure(applied, "card_code", order, F.unix_micros("received_at")))
+    return Purchases(applied, gifts, Blocks.measure(applied, "card_code", "received_at", "ticket_no"))
 
 
 def _phase_of(day: Column, calendar: Calendar) -> Column:

@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import or_zero
+from tillwise.functions.columns import or_zero, ratio_or_zero
 from tillwise.operators.bounded import never_broadcast
 
 BLOCKS_PER_PARTITION = 4
@@ -36,12 +36,15 @@ class Blocks:
     cuts: list[float]
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str, order: tuple[str, ...], position: Column) -> "Blocks":
-        """A key is hot if it would fill more than one block. The sample's size depends on the cluster, not the data."""
+    def measure(cls, rows: DataFrame, key: str, *order: str) -> "Blocks":
+        """Blocks for groups sorted by a number, or by a date or timestamp and then by a running number.
+
+        A key is hot if it would fill more than one block. The sample's size depends on the cluster, not the data.
+        """
+        n_rows, position = _count_and_position(rows, order)
         n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_blocks = min(BLOCKS_PER_PARTITION * n_partitions, MAX_BLOCKS)
-        fraction = min(n_blocks * SAMPLED_ROWS_PER_BLOCK / max(rows.count(), 1), 1.0)
-        position = position.cast("double")
+        fraction = min(n_blocks * SAMPLED_ROWS_PER_BLOCK / max(n_rows, 1), 1.0)
         levels = F.expr(f"array({', '.join(f'{block / n_blocks}D' for block in range(1, n_blocks))})")
         hot_keys, cuts = (
             rows.select(key, position.alias("position"))
@@ -54,12 +57,6 @@ class Blocks:
         # Bucketizer insists on at least one cut.
         return cls(key, order, position, hot_keys, sorted(set(cuts or [0.0])))
 
-    @classmethod
-    def by_day(cls, rows: DataFrame, key: str, day: str, number: str) -> "Blocks":
-        """Blocks for rows sorted by a date and then by a running number, which is squeezed into a part of a day."""
-        value = F.col(number).cast("double")
-        return cls.measure(rows, key, (day, number), F.unix_date(day) + F.signum(value) * F.log1p(F.abs(value)) / 100)
-
     @property
     def is_hot(self) -> Column:
         """Whether a row's key is hot. Null always is, since it joins with nothing."""
@@ -116,3 +113,12 @@ class Blocks:
             *(F.sum(name).over(earlier_blocks).alias(f"{name}_before") for name in sums),
             *(F.lag(name).over(in_group).alias(f"{name}_before") for name in lasts),
         )
+
+
+def _count_and_position(rows: DataFrame, order: Sequence[str]) -> tuple[int, Column]:
+    """The number of rows, and one number for their order: the first column, with the second as a fraction."""
+    to_number = {"date": F.unix_date, "timestamp": F.unix_micros}.get(dict(rows.dtypes)[order[0]], F.col)
+    major = to_number(order[0]).cast("double")
+    minor = F.col(order[1]).cast("double") if len(order) > 1 else F.lit(0.0)
+    n_rows, first, low, span = rows.agg(F.count("*"), F.min(major), F.min(minor), F.max(minor) - F.min(minor)).first()
+    return n_rows, or_zero(major - F.lit(first)) + ratio_or_zero(minor - F.lit(low), F.lit(span or 0.0)) / 2

@@ -92,7 +92,7 @@ def _rank_sums(ties: DataFrame, per_cluster: list[str]) -> DataFrame:
     n_tied = F.col("n_tied").cast("double")
     mid_rank = F.col("n_tied_before") + (n_tied + 1) / 2
     return (
-        Blocks.measure(ties, "feature", ("value",), or_zero("value"))
+        Blocks.measure(ties, "feature", "value")
         .with_preceding(ties, ["n_tied"])
         .select("*", F.posexplode(F.array(*per_cluster)).alias("cluster", "n_cards"))
         .where(F.col("n_cards") > 0)

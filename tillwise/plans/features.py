@@ -163,7 +163,7 @@ def seasonally_adjusted_lines(spark: SparkSession, source: Source, output_dir: L
     )
     write_report(spark, folder, "adjustment_report", totals.first().asDict())
 
-    blocks = Blocks.measure(lines, "card_code", ("row_no",), F.col("row_no"))
+    blocks = Blocks.measure(lines, "card_code", "row_no")
     return blocks.look_up(adjusted, seasonality.card_weights(adjusted)).select(
         "row_no",
         "card_code",

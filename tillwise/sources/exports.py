@@ -77,7 +77,7 @@ def _with_layouts(records: DataFrame, layouts: DataFrame) -> DataFrame:
     """Broadcast the layouts of a few files. With very many, shuffle, and spread the records of the largest."""
     if is_small(layouts):
         return records.join(F.broadcast(layouts), "file_name")
-    return Blocks.measure(records, "file_name", ("record_no",), F.col("record_no")).look_up(records, layouts)
+    return Blocks.measure(records, "file_name", "record_no").look_up(records, layouts)
 
 
 def _file_layouts(records: DataFrame, preferred: Mapping[str, str]) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark import cloudpickle
 
 from tests.support import spark_settings
 from tests.tables import line, profile, write_tables
-from tillwise.errors import SettingsError
 from tillwise.plans import exploration, features, migrations, modelling, personas, quality, replay, value
 from tillwise.settings import DEFAULT_CALENDAR
 from tillwise.sources.storage import read_report, scratch_dir, write_report
@@ -102,14 +101,10 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, one_busy_card):
     assert files and all(shared in path for path in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    def session(master):
-        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf={}, sparkContext=context)
-
-    assert scratch_dir(session("local[2]"), "job").startswith("file:")
-    with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
-        scratch_dir(session("yarn"), "job")
+def test_without_a_shared_folder_scratch_space_lies_in_the_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"}, sparkContext=context)
+    assert scratch_dir(session, "job").startswith("hdfs:///warehouse/tillwise-scratch/job-")
 
 
 def test_a_report_that_was_cut_off_counts_as_absent(spark, tmp_path):

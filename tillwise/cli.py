@@ -30,18 +30,19 @@ from tillwise.sources.tables import Inputs, export_csv, write_table
 from tillwise.streaming import counts, intake, profiles
 
 BATCH_MODULES = (ingest, quality, features, exploration, modelling, personas, replay, migrations, value, end_to_end)
-COMMANDS: dict[str, Callable[..., DataFrame]] = {
+Commands = Mapping[str, Callable[..., DataFrame]]
+COMMANDS: Commands = {
     name: getattr(module, name) for module in (*BATCH_MODULES, intake, profiles, counts) for name in module.__all__
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, commands: Commands = COMMANDS) -> int:
     """Run one command and return the exit status: 1 if it fails on its input or an audit finds a gap."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(commands).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
     try:
-        result = _run(arguments)
+        result = _run(commands[arguments.command], arguments)
         if arguments.export_csv:
             export_csv(result, arguments.export_csv, arguments.command)
     except TillwiseError as error:
@@ -52,11 +53,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return int("all_ok" in result.columns and not result.first().all_ok)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Commands = COMMANDS) -> argparse.ArgumentParser:
     """The parser with one subcommand per job or report."""
     parser = argparse.ArgumentParser(prog="tillwise", description="Segmentation analytics for loyalty-card data.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, command in COMMANDS.items():
+    for name, command in commands.items():
         description = inspect.getdoc(command)
         options = subcommands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
@@ -84,8 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(arguments: argparse.Namespace) -> DataFrame:
-    command = COMMANDS[arguments.command]
+def _run(command: Callable[..., DataFrame], arguments: argparse.Namespace) -> DataFrame:
     options = {parameter.name: _option_value(parameter, arguments) for parameter in _own_parameters(command)}
     spark = build_session(arguments.master)
     source = Inputs(arguments.data, (model_paths(arguments.model) if arguments.model else {}) | dict(arguments.table))

@@ -3,17 +3,12 @@
 import json
 import logging
 import os
-import tempfile
 import uuid
-from functools import cache
-from pathlib import Path
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from tillwise.errors import SettingsError
-
 logger = logging.getLogger(__name__)
 
 Location = str | os.PathLike
@@ -55,18 +50,23 @@ def qualified(spark: SparkSession, location: Location) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def write_report(spark: SparkSession, folder: Location, name: str, figures: dict[str, Any]) -> None:
-    """Log the few figures that describe a run and keep them as ``<name>.json`` in ``folder``."""
-    text = json.dumps(figures, default=str, ensure_ascii=False)
-    logger.info("%s: %s", name, text)
-    file_system, path = _resolve(spark, child(folder, f"{name}.json"))
+def write_bytes(spark: SparkSession, location: Location, content: bytes) -> None:
+    """Write one small file."""
+    file_system, path = _resolve(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(f"{text}\n".encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_report(spark: SparkSession, folder: Location, name: str, figures: dict[str, Any]) -> None:
+    """Log the few figures that describe a run and keep them as ``<name>.json`` in ``folder``."""
+    text = json.dumps(figures, default=str, ensure_ascii=False)
+    logger.info("%s: %s", name, text)
+    write_bytes(spark, child(folder, f"{name}.json"), f"{text}\n".encode())
+
+
 def read_report(spark: SparkSession, folder: Location, name: str) -> dict[str, Any] | None:
     """The figures that ``write_report`` kept; None if the report is absent or was cut off."""
     file_system, path = _resolve(spark, child(folder, f"{name}.json"))
@@ -84,13 +84,10 @@ def read_report(spark: SparkSession, folder: Location, name: str) -> dict[str, A
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """An unused path in the folder that all executors share, which the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder that lasts as long as the process.
+    Without that setting, a subfolder of the warehouse serves, which executors have to share as well.
     """
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        root = Path(_local_scratch().name).as_uri()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    root = configured or child(spark.conf.get("spark.sql.warehouse.dir"), "tillwise-scratch")
     return child(root, f"{label}-{uuid.uuid4().hex}")
 
 
@@ -101,11 +98,6 @@ def output_folder(spark: SparkSession, output_dir: Location | None, job: str) ->
     return folder
 
 
-@cache
-def _local_scratch() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="tillwise-", ignore_cleanup_errors=True)
-
-
 def _resolve(spark: SparkSession, location: Location) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location. PySpark has no public wrapper for them."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(os.fspath(location))

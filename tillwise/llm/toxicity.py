@@ -53,7 +53,7 @@ class ToxicityTraining:
     min_lift: float = 3.0
     min_evidence: float = 8.0
     sparsity: float = 0.5
-    bias: float = -8.0
+    bias: float = -6.0
     n_steps: int = 400
     seed: int = 42
 

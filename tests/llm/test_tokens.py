@@ -1,6 +1,7 @@
 """Encoding, token files and cached token counts, against the tokenizer libraries themselves."""
 
 import os
+import random
 import zlib
 from pathlib import Path
 
@@ -8,33 +9,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_DOCUMENTS, in_order, prose, table, tuples
 from tillwise.errors import DataError, SettingsError
-from tillwise.llm import tokenizer as encoding
 from tillwise.llm.queries import arrow_token_files, cached_token_counts
 from tillwise.llm.token_counts import count_tokens
 from tillwise.llm.token_files import FileLayout, TokenFile, read_documents, write_token_files
 from tillwise.llm.tokenizer import TokenizerFile
+from tillwise.llm.word_cache import WordCache
 
-TRICKY = [" ", " ", "\n", "\t", "\r", " ", " ", "　", "\x85", "\x1f", "a", "é", "'s", "7", "!", "😀", "<"]
+TRICKY = [*"  \n\n\t\r\xa0\u2003\u3000\x85\x1f\x00é's7!.😀", "ll", "the", "x" * 23, "\x00" * 24, "<|endoftext|>"]
 
 
-@settings(max_examples=500)
-@given(texts=st.lists(st.lists(st.sampled_from([*TRICKY, "<|endoftext|>"]), max_size=12).map("".join), max_size=4))
-def test_remembered_words_give_the_ids_of_the_whole_text(tokenizer, plain_ids, texts):
-    assert [ids.tolist() for ids in tokenizer.encode([text.encode() for text in texts])] == list(map(plain_ids, texts))
-
-
-def test_forgetting_words_changes_no_ids(tokenizer, plain_ids, monkeypatch):
-    monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 20)
-    for seed in (1, 2, 1, 3, 4, 1):
-        assert tokenizer.encode([prose(40, seed).encode()])[0].tolist() == plain_ids(prose(40, seed))
+@pytest.mark.parametrize("slot_bits", [2, 16])
+def test_remembered_words_give_the_ids_of_the_whole_text(tokenizer, plain_ids, slot_bits):
+    cache, draw = WordCache(Tokenizer.from_buffer(tokenizer.content), slot_bits), random.Random(slot_bits)
+    for _ in range(3000):
+        texts = ["".join(draw.choices(TRICKY, k=draw.randrange(14))) for _ in range(draw.randrange(6))]
+        assert [ids.tolist() for ids in cache.encode([text.encode() for text in texts])] == list(map(plain_ids, texts))
 
 
 def test_other_kinds_of_tokenizer():

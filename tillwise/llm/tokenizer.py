@@ -1,7 +1,6 @@
 """Encoding texts with a ready-made tokenizer inside tasks."""
 
 import hashlib
-import json
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -11,18 +10,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tillwise.errors import SettingsError
-from tillwise.llm.tasks import in_slices, offsets_of
+from tillwise.llm.tasks import in_slices
+from tillwise.llm.word_cache import WordCache
 
 ID_TYPE = np.dtype("<u4")
 LIBRARY_OF_SUFFIX = {".json": "tokenizers", ".model": "sentencepiece"}
-REMEMBERED_WORDS = 400_000
-# The first bytes of the UTF-8 forms of all white space beyond ASCII.
-WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 @dataclass(frozen=True)
@@ -85,78 +81,20 @@ class _JsonEncoder:
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._words = WordCache(self._tokenizer) if WordCache.suits(self._tokenizer) else None
         self.n_ids = self._tokenizer.get_vocab_size()
 
     def spellings(self) -> list[str]:
         return self._tokenizer.decode_batch([[token] for token in range(self.n_ids)], skip_special_tokens=False)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        if self._words:
+            return [ids.astype(ID_TYPE) for ids in self._words.encode(texts)]
         encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
         return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
 
 
-class _WordByWordEncoder(_JsonEncoder):
-    """Gives the library's ids, but asks it only about words that this process has not met lately.
-
-    A byte-level tokenizer starts anew at a space that is followed by anything but white space or a special token. The
-    ids of a text are therefore those of its stretches between such spaces, and most stretches are common words.
-    """
-
-    def __init__(self, content: bytes) -> None:
-        super().__init__(content)
-        special_leads = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._opens_word = np.arange(256) > ord(" ")
-        self._opens_word[[*WIDE_SPACE_LEADS, *special_leads]] = False
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
-
-    @staticmethod
-    def suits(definition: dict) -> bool:
-        splitter = definition.get("pre_tokenizer") or {}
-        return (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not (splitter["add_prefix_space"] or definition.get("normalizer") or definition["model"].get("dropout"))
-            and not any(
-                " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
-                for token in definition.get("added_tokens", ())
-            )
-        )
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        joined, text_bounds = b"".join(texts), offsets_of([len(text) for text in texts])
-        data = np.frombuffer(joined, np.uint8)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = self._opens_word[data[spaces + 1]]
-        is_cut[text_bounds - 1] = False
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = pa.array(self._recall(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
-        word_bounds = offsets_of(pc.binary_length(encoded).to_numpy()) // ID_TYPE.itemsize
-        ids = np.frombuffer(encoded.buffers()[2], ID_TYPE, word_bounds[-1])
-        return np.split(ids, word_bounds[np.searchsorted(cuts, text_bounds)])[1:-1]
-
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word as bytes. Words that go unused for two generations are forgotten."""
-        if len(self._recent) > REMEMBERED_WORDS:
-            self._recent, self._older = {}, self._recent
-        found = list(map(self._recent.get, words))
-        absent = [place for place, ids in enumerate(found) if ids is None]
-        unknown = [words[place] for place in absent if words[place] not in self._older]
-        fresh = {word: ids.tobytes() for word, ids in zip(unknown, super().encode(unknown), strict=True)}
-        for place in absent:
-            word = words[place]
-            found[place] = self._recent[word] = fresh[word] if word in fresh else self._older[word]
-        return found
-
-
 @lru_cache(maxsize=2)
 def _encoder(file: TokenizerFile) -> _SentencePieceEncoder | _JsonEncoder:
     """One encoder per process, so that what it remembers outlasts a task."""
-    if file.library == "sentencepiece":
-        return _SentencePieceEncoder(file.content)
-    return (_WordByWordEncoder if _WordByWordEncoder.suits(json.loads(file.content)) else _JsonEncoder)(file.content)
+    return (_SentencePieceEncoder if file.library == "sentencepiece" else _JsonEncoder)(file.content)

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillwise.errors import SettingsError
+from tillwise.functions.columns import lookup
 from tillwise.llm.components import LINKS, LINKS_PER_TASK, connected_components, merged
 from tillwise.llm.documents import KEY, doc_id, key_columns, look_up, repeat_no, text_bytes, with_decisions
 from tillwise.llm.tasks import Batches, in_slices, map_batches, offsets_of, opens_run, whole_groups
-from tillwise.operators.bounded import broadcast_if_small, collect_at_most, never_broadcast, small_frame
+from tillwise.operators.bounded import broadcast_if_small, collect_at_most, never_broadcast
 from tillwise.sources.tables import staged
 
 N_BITS = 64
@@ -109,13 +110,12 @@ def _subtries(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     Any two fingerprints within the distance share a subtrie. A crowded subtrie is replaced by those below the blocks
     of its remaining bits, for which the same holds, until none is crowded.
     """
-    spark, masks, settled = fingerprints.sparkSession, [0], []
+    masks, settled = [0], []
     pending = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
     while True:
-        splits = [(mask, finer) for mask in masks for finer in _finer_masks(mask, simhash.max_distance + 1)]
-        prefix = F.col("fingerprint").bitwiseAND(F.col("finer"))
-        leaves = pending.join(F.broadcast(small_frame(spark, splits, "mask long, finer long")), "mask")
-        leaves = leaves.select(F.col("finer").alias("mask"), prefix.alias("prefix"), "fingerprint")
+        splits = {mask: _finer_masks(mask, simhash.max_distance + 1) for mask in masks}
+        leaves = pending.select(F.explode(lookup(splits, "mask")).alias("mask"), "fingerprint")
+        leaves = leaves.withColumn("prefix", F.col("fingerprint").bitwiseAND(F.col("mask")))
         if settled:
             # Two crowded subtries can lead to the same finer one.
             leaves = staged(leaves.distinct(), "subtries")
@@ -123,15 +123,16 @@ def _subtries(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
         crowded = staged(sizes.where(F.col("count") > simhash.leaves_per_subtrie), "crowded")
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, leaves)
-        masks = [row.mask for row in collect_at_most(crowded.select("mask").distinct(), len(splits))]
+        n_masks = sum(map(len, splits.values()))
+        masks = [row.mask for row in collect_at_most(crowded.select("mask").distinct(), n_masks)]
         crowded = broadcast_if_small(crowded)
         settled.append(leaves.join(crowded, _SUBTRIE, "left_anti"))
         pending = leaves.join(crowded, _SUBTRIE, "left_semi")
 
 
-def _finer_masks(mask: int, n_blocks: int) -> list[int]:
+def _finer_masks(mask: int, n_blocks: int) -> np.ndarray:
     bits = np.int64(1) << np.arange(N_BITS)
-    return [int(np.bitwise_or.reduce(block) | mask) for block in np.array_split(bits[bits & mask == 0], n_blocks)]
+    return np.array([np.bitwise_or.reduce(block) | mask for block in np.array_split(bits[bits & mask == 0], n_blocks)])
 
 
 def _spanning_links(batches: Batches, max_distance: int) -> Batches:

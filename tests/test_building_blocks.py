@@ -130,12 +130,15 @@ def test_large_draws_have_exactly_the_size_asked_for(spark, monkeypatch, n_lots)
     assert len(set(draws)) == 3
 
 
-@pytest.mark.parametrize("n_partitions", [3, None], ids=["collected", "shuffled"])
-def test_batch_sums_cover_every_row(spark, n_partitions):
+@pytest.mark.parametrize("max_collected", [6, 1], ids=["collected", "shuffled"])
+def test_batch_sums_cover_every_row(spark, monkeypatch, max_collected):
+    monkeypatch.setattr("tillwise.operators.array_sums.MAX_COLLECTED_NUMBERS", max_collected)
+    monkeypatch.setattr("tillwise.operators.array_sums.ARRAYS_PER_MERGE", 2)
+
     def count_and_sum(batch):
         return np.array([[len(batch), batch["id"].to_numpy().sum()]])
 
-    total = sum_batches(spark.range(25_000, numPartitions=3), count_and_sum, (1, 2), n_partitions)
+    total = sum_batches(spark.range(25_000, numPartitions=3), count_and_sum, (1, 2))
     assert total.tolist() == [[25_000, sum(range(25_000))]]
 
 

@@ -11,14 +11,15 @@ from tests.support import assert_same_rows, keyed, rows_of
 from tests.tables import profile, spend_model, write_tables
 from tillwise.errors import ModelError
 from tillwise.functions.distributions import chi_squared_tail
+from tillwise.functions.matrices import nearest
 from tillwise.operators.bounded import small_frame
 from tillwise.operators.validity import rand_agreement
 from tillwise.plans import modelling
 from tillwise.schemas import FEATURES
 from tillwise.settings import Training
-from tillwise.sources.models import load_model
+from tillwise.sources.models import load_model, model_paths
 from tillwise.sources.storage import read_report
-from tillwise.sources.tables import read_table, write_table
+from tillwise.sources.tables import Inputs, read_table, write_table
 
 both_tables = pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"], indirect=True)
 
@@ -59,6 +60,15 @@ def test_equally_near_centroids_go_to_the_lowest_id(spark, tmp_path):
     assert "cluster_id" not in read_table(spark, tmp_path, "card_profiles").columns
 
 
+def test_ties_between_fractions_go_to_the_lowest_id_on_every_path(spark, tmp_path):
+    write_tables(tmp_path, card_profiles=[profile("a", monetary=1.1)], **spend_model({0: 1.1 - 0.25, 1: 1.1 + 0.25}))
+    model, profiles = load_model(spark, tmp_path), read_table(spark, tmp_path, "card_profiles")
+    assert model.assign(profiles).first().cluster_id == 0
+    for moving in ({"monetary": "monetary"}, {"frequency": "frequency"}):
+        assert model.reassign(model.freeze(profiles, moving), moving, into="cluster_id").first().cluster_id == 0
+    assert nearest(read_features(tmp_path).values, model.centroids).tolist() == [0]
+
+
 def test_incomplete_or_mismatched_models_are_refused(spark, tmp_path):
     write_tables(tmp_path, segment_scaler=spend_model({})["segment_scaler"])
     with pytest.raises(ModelError, match="lacks segment_centroids"):
@@ -146,6 +156,33 @@ def test_counts_beyond_the_different_profiles_are_left_out(spark, tmp_path):
         modelling.fit_nine_segments(spark, tmp_path)
 
 
+def write_many_profiles(spark, folder, n_cards, **features):
+    columns = (f"CAST({features.get(name, 0)} AS DOUBLE) AS {name}" for name in FEATURES)
+    write_table(spark.range(n_cards).selectExpr("CAST(id AS STRING) AS card_code", *columns), folder, "card_profiles")
+
+
+def test_a_dozen_rare_profiles_among_many_cards_allow_every_cluster_count(spark, tmp_path):
+    write_many_profiles(spark, tmp_path, 200_000, monetary="if(id < 12, 10 + 20 * id, id % 4 * 100)")
+    assert list(keyed(modelling.select_cluster_count(spark, tmp_path, Training(n_starts=2)), "k")) == [*range(4, 12)]
+    sizes = [row.n_cards for row in modelling.fit_nine_segments(spark, tmp_path).collect()]
+    assert len(sizes) == 9 and min(sizes) > 0 and sum(sizes) == 200_000
+
+
+@pytest.mark.parametrize("n_cards", [5000, 200_000])
+def test_three_outliers_are_three_clusters_however_many_cards_there_are(spark, tmp_path, n_cards):
+    spread = {name: f"if(id = {at}, 1e6, pmod(hash(id, {at}), 50))" for at, name in enumerate(FEATURES[:3])}
+    write_many_profiles(spark, tmp_path, n_cards, **spread)
+    assert modelling.train_segment_model(spark, tmp_path, tmp_path, Training(n_starts=2)).first().k == 4
+    measured = modelling.segment_silhouette(spark, Inputs(tmp_path, model_paths(tmp_path / "model"))).first().silhouette
+    assert 0.99 < measured == pytest.approx(read_report(spark, tmp_path, "training_report")["silhouette"])
+
+
+def test_nine_segments_of_the_larger_sample_are_as_tight_as_an_independent_fit(spark, larger_dir):
+    points = standardised(read_features(larger_dir))
+    inertia = modelling.fit_nine_segments(spark, larger_dir).toPandas().inertia.sum()
+    assert inertia <= 1.08 * scatter(points, brute_force.best_labels(points, 9))
+
+
 @both_tables
 def test_refining_equals_plain_lloyd_iterations(spark, folder, tmp_path):
     stored, features = Model.read(folder), read_features(folder)

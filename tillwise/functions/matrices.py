@@ -10,6 +10,8 @@ from pyspark import cloudpickle
 # The kernels travel with the tasks that call them, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+POINTS_PER_STEP = 128
+
 
 def to_matrix(points: pa.ListArray, width: int) -> np.ndarray:
     """An Arrow column of equally long arrays as a matrix; null entries become NaN."""
@@ -23,12 +25,13 @@ def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(packed, names=batch.schema.names)
 
 
-def unpack(batch: pa.RecordBatch, width: int, n_populations: int) -> Iterator[list[np.ndarray]]:
-    """For each packed row of points and their membership flags, the points of every population."""
-    for packed_points, packed_flags in zip(*batch.columns):
+def unpack(batch: pa.RecordBatch, width: int, n_populations: int) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """For each packed row of points, card hashes and membership flags, the points and hashes of every population."""
+    for packed_points, packed_hashes, packed_flags in zip(*batch.columns):
         points = np.frombuffer(packed_points.as_buffer()).reshape(-1, width)
+        hashes = np.frombuffer(packed_hashes.as_buffer(), np.uint64)
         flags = np.frombuffer(packed_flags.as_buffer(), bool).reshape(-1, n_populations)
-        yield [points if belongs.all() else points[belongs] for belongs in flags.T]
+        yield [(points, hashes) if belongs.all() else (points[belongs], hashes[belongs]) for belongs in flags.T]
 
 
 def squared_norms(points: np.ndarray) -> np.ndarray:
@@ -36,19 +39,21 @@ def squared_norms(points: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", points, points)
 
 
-def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances, one row per point and one column per other point."""
-    distances = points @ (-2 * others.T)
-    distances += squared_norms(others)
-    distances += squared_norms(points)[:, None]
-    return np.maximum(distances, 0, out=distances)
-
-
 def nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """The index of each point's nearest centroid; the lowest wins a tie."""
-    scores = points @ (-2 * centroids.T)
-    scores += squared_norms(centroids)
-    return scores.argmin(axis=1)
+    """The index of each point's nearest centroid; the lowest wins a tie.
+
+    A matrix product decides quickly but rounds differently for each centroid, so close calls are measured again.
+    """
+    norms = squared_norms(centroids)
+    scores = -2 * centroids @ points.T
+    scores += norms[:, None]
+    best = scores.min(axis=0)
+    contenders = scores <= best + 1e-12 * (norms.max() + np.abs(best))
+    labels = contenders.argmax(axis=0)
+    if np.count_nonzero(contenders) > len(points):
+        close = np.flatnonzero(contenders.sum(axis=0) > 1)
+        labels[close] = np.argmin([sum(((points[close] - centroid) ** 2).T) for centroid in centroids], axis=0)
+    return labels
 
 
 def memberships(labels: np.ndarray, n_clusters: int) -> np.ndarray:
@@ -69,52 +74,46 @@ def distance_sums(points: np.ndarray, centroids: np.ndarray, means: np.ndarray)
     return memberships(labels, len(centroids)) @ np.column_stack([np.sqrt(squared), squared])
 
 
-def starting_centroids(
-    points: np.ndarray, weights: np.ndarray, k: int, n_iterations: int, rng: np.random.Generator
+def try_seeds(
+    points: np.ndarray, hashes: np.ndarray, seeds: np.ndarray, candidates: np.ndarray, salts: np.ndarray
 ) -> np.ndarray:
-    """One k-means start: greedy k-means++ seeds (Arthur and Vassilvitskii, 2007), settled on weighted points.
+    """What each candidate would leave if it joined the seeds, and which points would be the next candidates then.
 
-    Gives fewer than ``k`` rows if there are not that many different points.
+    There is a row for each candidate and salt: the summed squared distances to the nearest seed, the highest lot, and
+    the point that drew it. A lot is that distance over an exponential variate of the card's hash and the salt, so the
+    highest of all lots falls on a card in proportion to its squared distance. Without candidates all cards are equal.
     """
-    seeds = [rng.choice(len(points), p=weights / weights.sum())]
-    gaps = squared_norms(points - points[seeds[0]])
-    while len(seeds) < k and gaps.any():
-        candidates = rng.choice(len(points), size=2 + int(np.log(k)), p=weights * gaps / (weights @ gaps))
-        costs = weights @ np.minimum(gaps[:, None], squared_distances(points, points[candidates]))
-        seeds.append(candidates[costs.argmin()])
-        gaps = np.minimum(gaps, squared_norms(points - points[seeds[-1]]))
-
-    centroids, labels = points[seeds], None
-    for _ in range(n_iterations):
-        earlier, labels = labels, nearest(points, centroids)
-        if np.array_equal(earlier, labels):
-            break
-        members = memberships(labels, len(centroids)) * weights
-        sizes = members.sum(axis=1, keepdims=True)
-        centroids = np.divide(members @ points, sizes, out=centroids, where=sizes > 0)
-    return centroids
-
-
-def silhouette_sums(points: np.ndarray, labellings: list[tuple[np.ndarray, int]], rows: slice) -> np.ndarray:
-    """Under each ``(labels, n_clusters)`` of all points, the summed silhouettes of the points in ``rows``."""
-    distances = np.sqrt(squared_distances(points[rows], points))
-    np.fill_diagonal(distances[:, rows], 0)
-    members = [memberships(labels, n_clusters) for labels, n_clusters in labellings]
-    totals = np.split(distances @ np.vstack(members).T, np.cumsum([len(part) for part in members])[:-1], axis=1)
-    scores = (
-        _silhouettes(total, labels[rows], part.sum(axis=1))
-        for total, (labels, _), part in zip(totals, labellings, members)
-    )
-    return np.array([score.sum() for score in scores])
-
-
-def _silhouettes(distances_by_cluster: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each point's silhouette, from its summed distances to the ``sizes`` members of every cluster."""
-    rows = np.arange(len(labels))
-    inside = distances_by_cluster[rows, labels] / np.maximum(sizes[labels] - 1, 1)
-    means = np.where(sizes > 0, distances_by_cluster / np.maximum(sizes, 1), np.inf)
-    means[rows, labels] = np.inf
-    outside = means.min(axis=1)
-    larger = np.maximum(inside, outside)
-    is_defined = (sizes[labels] > 1) & (larger > 0) & np.isfinite(larger)
-    return np.divide(outside - inside, larger, out=np.zeros(len(labels)), where=is_defined)
+    gaps = np.full(len(points), np.inf if len(candidates) else 1.0)
+    for seed in seeds:
+        gaps = np.minimum(gaps, squared_norms(points - seed))
+    outcomes = [np.minimum(gaps, squared_norms(points - candidate)) for candidate in candidates] or [gaps]
+
+    mixed = hashes * (salts[:, None] | np.uint64(1))
+    mixed = (mixed ^ mixed >> np.uint64(32)) * (salts[:, None] | np.uint64(1))
+    variates = -np.log(((mixed >> np.uint64(12)) + 0.5) / 2**52)
+    rows = []
+    for left in outcomes:
+        lots = left / variates
+        rows.append(np.column_stack([np.full(len(salts), left.sum()), lots.max(axis=1), points[lots.argmax(axis=1)]]))
+    return np.vstack(rows)
+
+
+def merge_trials(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The result of ``try_seeds`` over two sets of points, from its results over each."""
+    merged = np.where(second[:, 1:2] > first[:, 1:2], second, first)
+    merged[:, 0] = first[:, 0] + second[:, 0]
+    return merged
+
+
+def distances_by_cluster(points: np.ndarray, others: np.ndarray, centroid_sets: list[np.ndarray]) -> np.ndarray:
+    """A row for each cluster of each set: the number of its points, and their summed distances to each other point."""
+    members = np.vstack([memberships(nearest(points, centroids), len(centroids)) for centroids in centroid_sets])
+    # With two more columns, one product gives the squared distances.
+    left = np.column_stack([points, squared_norms(points), np.ones(len(points))])
+    right = np.vstack([-2 * others.T, np.ones(len(others)), squared_norms(others)])
+    totals = np.zeros((len(members), len(others)))
+    for start in range(0, len(points), POINTS_PER_STEP):
+        step = slice(start, start + POINTS_PER_STEP)
+        squares = left[step] @ right
+        totals += members[:, step] @ np.sqrt(np.maximum(squares, 0, out=squares), out=squares)
+    return np.column_stack([members.sum(axis=1), totals])

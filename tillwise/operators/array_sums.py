@@ -1,14 +1,16 @@
-"""Sums of NumPy arrays computed batch by batch inside tasks."""
+"""NumPy arrays computed batch by batch inside tasks and merged into one."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many numbers, the tasks' partial sums are collected as they are; beyond it Spark adds them up first.
-MAX_COLLECTED_NUMBERS = 1_000_000
+# Up to this many numbers, the tasks' arrays are collected as they are; beyond it, other tasks merge them first.
+MAX_COLLECTED_NUMBERS = 8_000_000
+ARRAYS_PER_MERGE = 32
 
 
 def sum_batches(
@@ -16,21 +18,30 @@ def sum_batches(
     kernel: Callable[[pa.RecordBatch], np.ndarray],
     shape: tuple[int, ...],
     n_partitions: int | None = None,
+    add: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
 ) -> np.ndarray:
     """Add up the arrays of a fixed ``shape`` that ``kernel`` gives for the Arrow batches of ``frame``.
 
-    A task sends on one array however many rows it saw. Telling ``n_partitions`` lets small jobs skip the shuffle.
+    A task sends on one array however many rows it saw, and the arrays of many tasks are merged in a tree. ``add`` may
+    be any associative merge that an array of zeros does not change.
     """
-    size = int(np.prod(shape))
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
-        for batch in batches:
-            total += kernel(batch).ravel()
-        yield pa.record_batch([np.arange(size), total], names=["slot", "total"])
-
-    partials = frame.mapInArrow(sum_partition, "slot bigint, total double")
-    if n_partitions is None or n_partitions * size > MAX_COLLECTED_NUMBERS:
-        partials = partials.groupBy("slot").agg(F.sum("total").alias("total"))
-    sums = partials.toArrow()
-    return np.bincount(sums["slot"].to_numpy(), sums["total"].to_numpy(), size).reshape(shape)
+
+    def total(arrays: Iterable[np.ndarray]) -> np.ndarray:
+        return reduce(add, arrays, np.zeros(shape))
+
+    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (np.frombuffer(value.as_buffer()).reshape(shape) for batch in batches for value in batch["total"])
+
+    def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"total": [total(kernel(batch).reshape(shape) for batch in batches).tobytes()]})
+
+    def sum_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"total": [total(unpacked(batches)).tobytes()]})
+
+    totals = frame.mapInArrow(sum_rows, "total binary")
+    n_totals = n_partitions or frame.rdd.getNumPartitions()
+    while n_totals > 1 and n_totals * np.prod(shape) > MAX_COLLECTED_NUMBERS:
+        n_totals = -(-n_totals // ARRAYS_PER_MERGE)
+        numbered = totals.withColumn("task", F.spark_partition_id())
+        totals = numbered.repartitionById(n_totals, "task").mapInArrow(sum_totals, "total binary")
+    return total(unpacked(totals.toArrow().to_batches()))

@@ -91,6 +91,14 @@ class SegmentModel:
                 raise ModelError(f"centroid {cluster_id} has a null or infinite value")
         return cls(scaler, tuple(rows), np.array(list(rows.values()), dtype=float))
 
+    def centres(self, feature: str) -> dict[int, float]:
+        """Each centroid's value of a feature, in the feature's own unit; empty if the model does not use it."""
+        if feature not in self.scaler.features:
+            return {}
+        at = self.scaler.features.index(feature)
+        values = self.centroids[:, at] * self.scaler.scales[at] + self.scaler.means[at]
+        return dict(zip(self.cluster_ids, values.tolist()))
+
     def assign(self, cards: DataFrame, into: str = "cluster_id") -> DataFrame:
         """Add the id of each row's nearest centroid as column ``into``; the lowest id wins a tie."""
         return self._with_nearest(*self._scores(cards, {name: name for name in self.scaler.features}), into)
@@ -103,7 +111,7 @@ class SegmentModel:
         return located.withColumn(into, F.expr(" + ".join(squares))).drop("_centroid")
 
     def freeze(self, profiles: DataFrame, moving: Collection[str]) -> DataFrame:
-        """Replace all features but the ``moving`` ones by their part in each centroid's score, for ``reassign``.
+        """Replace all features but the ``moving`` ones by their part in each squared distance, for ``reassign``.
 
         This pays when a card is scored many times while only a few of its features change.
         """
@@ -118,22 +126,20 @@ class SegmentModel:
         A row without ``frozen_scores`` has 0 for the frozen features.
         """
         is_frozen = [name not in moving for name in self.scaler.features]
-        at_zero = 2 * self.centroids @ (np.divide(self.scaler.means, self.scaler.scales) * is_frozen)
+        at_zero = (self.centroids + np.divide(self.scaler.means, self.scaler.scales)) ** 2 @ is_frozen
         scaled, scores = self._scores(cards, moving)
         scores = [f"{score} + coalesce(frozen_scores[{at}], {_number(at_zero[at])})" for at, score in enumerate(scores)]
         return self._with_nearest(scaled, scores, into)
 
     def _scores(self, cards: DataFrame, columns: Mapping[str, str]) -> tuple[DataFrame, list[str]]:
-        """``cards`` with some features scaled, and for each centroid c the SQL of -2 x.c over those features."""
+        """``cards`` with some features scaled, and for each centroid the SQL of its squared distance over those."""
         used = [at for at, name in enumerate(self.scaler.features) if name in columns]
         values = self.scaler.scaled_sql(columns)
         names = [_SCALED_COLUMNS[at] for at in used]
         scaled = cards.selectExpr("*", *(f"{values[at]} AS {name}" for at, name in zip(used, names)))
-        return scaled, [_dot(names, -2 * centroid[used]) for centroid in self.centroids]
+        return scaled, [_squared_distance(names, centroid[used]) for centroid in self.centroids]
 
     def _with_nearest(self, scaled: DataFrame, scores: list[str], into: str) -> DataFrame:
-        """The nearest centroid has the lowest |c|^2 - 2 x.c, which is |x - c|^2 less the |x|^2 that all share."""
-        scores = [f"{score} + {_number(centroid @ centroid)}" for score, centroid in zip(scores, self.centroids)]
         nearest = scaled.selectExpr("*", f"array_min({self._beside_ids(scores)})['1'] AS _nearest")
         return nearest.withColumn(into, evaluated_once("_nearest")).drop("_nearest", *_SCALED_COLUMNS)
 
@@ -152,6 +158,10 @@ def _number(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def _squared_distance(values: Iterable[str], centre: Iterable[float]) -> str:
+    return " + ".join(f"pow({value} - {_number(at)}, 2)" for value, at in zip(values, centre)) or "0D"
+
+
 def _dot(values: Iterable[str], weights: Iterable[float]) -> str:
     return " + ".join(f"{value} * {_number(weight)}" for value, weight in zip(values, weights)) or "0D"
 

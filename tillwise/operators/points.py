@@ -31,12 +31,10 @@ class Tally(NamedTuple):
 class ScaledCards:
     """Cards as points, each of which belongs to any number of populations.
 
-    ``rows`` has each card's ``card_code``, ``point``, its squared ``norm`` and a flag per population in
-    ``memberships``. ``packed`` is the cached copy of the points and flags, with thousands of cards to a row.
+    ``packed`` holds each card's point, the hash of its code and a flag per population, thousands of cards to a row.
     """
 
     scaler: Scaler
-    rows: DataFrame
     packed: DataFrame
     n_cards: int
     n_populations: int
@@ -51,8 +49,8 @@ class ScaledCards:
 
         def tally_batch(batch: pa.RecordBatch) -> np.ndarray:
             return sum(
-                np.vstack([kernel(points[population]) for population, kernel in zip(populations, kernels)])
-                for points in matrices.unpack(batch, *widths)
+                np.vstack([kernel(cards[population][0]) for population, kernel in zip(populations, kernels)])
+                for cards in matrices.unpack(batch, *widths)
             )
 
         totals = sum_batches(self.packed, tally_batch, (sum(heights), n_columns), self.n_partitions)
@@ -66,12 +64,12 @@ def scaled_cards(profiles: DataFrame, scaler: Scaler, populations: Sequence[Colu
     rows = scaler.transform(profiles).select(
         "card_code",
         F.array(*scaler.features).alias("point"),
-        F.expr(" + ".join(f"{name} * {name}" for name in scaler.features)).alias("norm"),
+        F.array(F.xxhash64("card_code")).alias("hash"),
         F.array(*populations).alias("memberships"),
     )
     n_cards = profiles.count()
     n_busy_cores = min(math.ceil(n_cards / MIN_CARDS_PER_TASK), profiles.sparkSession.sparkContext.defaultParallelism)
     n_partitions = max(n_busy_cores, math.ceil(n_cards / MAX_CARDS_PER_TASK), 1)
-    spread = rows.repartition(n_partitions, "card_code").select("point", "memberships")
-    with cached(spread.mapInArrow(matrices.pack, "point binary, memberships binary")) as packed:
-        yield ScaledCards(scaler, rows, packed, n_cards, len(populations), n_partitions)
+    spread = rows.repartition(n_partitions, "card_code").drop("card_code")
+    with cached(spread.mapInArrow(matrices.pack, "point binary, hash binary, memberships binary")) as packed:
+        yield ScaledCards(scaler, packed, n_cards, len(populations), n_partitions)

@@ -1,21 +1,23 @@
-"""Where k-means starts: centroids seeded and settled on a small weighted sample, which saves passes over all cards."""
+"""Where k-means starts: greedy k-means++ (Arthur and Vassilvitskii, 2007) over all cards.
 
-from collections.abc import Iterator, Sequence
-from itertools import product
+Each further seed is the best of a few candidates, which are drawn in proportion to their squared distance from the
+seeds so far. One pass judges the candidates of every start and draws the next ones, so k seeds take k + 1 passes, and
+the first seeds of a start also serve all smaller cluster counts.
+"""
+
+import math
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from tillwise.functions import matrices
-from tillwise.functions.columns import evaluated_once
+from tillwise.operators.array_sums import sum_batches
 from tillwise.operators.points import ScaledCards
-from tillwise.operators.sampling import lot
 from tillwise.settings import Training
 
-SAMPLED_CARDS = 8192
-
 
 class Start(NamedTuple):
     """Centroids to begin from, and the population of cards to fit them to."""
@@ -24,50 +26,59 @@ class Start(NamedTuple):
     centroids: np.ndarray
 
 
+class _Growth(NamedTuple):
+    """A start in the making: its seeds so far, and the candidates for the next."""
+
+    population: int
+    rng: np.random.Generator
+    seeds: np.ndarray
+    candidates: np.ndarray
+
+    def after(self, trials: np.ndarray) -> "_Growth":
+        """With the best candidate as a seed. Only cards that differ from every seed draw a lot above 0."""
+        best = trials[:, 0, 0].argmin()
+        seeds = np.vstack([self.seeds, self.candidates[best : best + 1]])
+        return self._replace(seeds=seeds, candidates=trials[best, trials[best, :, 1] > 0, 2:])
+
+
 def random_starts(cards: ScaledCards, cluster_counts: Sequence[int], training: Training) -> list[Start]:
-    """``training.n_starts`` starts for every population and cluster count, worked out in parallel tasks.
+    """``training.n_starts`` starts for every population and cluster count.
 
     Population ``p`` uses seed ``training.seed + p``. A count above the number of different profiles gets no start.
     """
-    spark = cards.rows.sparkSession
-    seed = training.seed
-    max_iterations = training.max_iterations
-    samples = _weighted_samples(cards, seed)
-    cases = list(product(samples, cluster_counts, range(training.n_starts)))
-    shared = spark.sparkContext.broadcast(samples)
-
-    def seed_cases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for case_no in (case_no for batch in batches for case_no in batch["id"].to_pylist()):
-            population, k, attempt = cases[case_no]
-            rng = np.random.default_rng([seed + population, k, attempt])
-            centroids = matrices.starting_centroids(*shared.value[population], k, max_iterations, rng)
-            if len(centroids) == k:
-                yield pa.record_batch({"case_no": [case_no], "centroids": [centroids.tolist()]})
-
-    tasks = spark.range(len(cases), numPartitions=max(min(len(cases), spark.sparkContext.defaultParallelism), 1))
-    try:
-        seeded = sorted(tasks.mapInArrow(seed_cases, "case_no bigint, centroids array<array<double>>").collect())
-    finally:
-        shared.destroy()
-    return [Start(cases[case_no][0], np.array(centroids)) for case_no, centroids in seeded]
-
-
-def _weighted_samples(cards: ScaledCards, seed: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Per population, its points and their weights in a sample whose chances add up to at most ``SAMPLED_CARDS``.
-
-    This is the lightweight coreset of Bachem, Lucic and Krause (2018): half the chance of being drawn is uniform
-    and half grows with the distance from the centre, so the few extreme cards that need a cluster are not missed.
-    """
-    (total_norm,) = cards.rows.agg(F.sum("norm")).first()
-    share = (1 / max(cards.n_cards, 1) + F.col("norm") / (total_norm or 1.0)) / 2
-    # The inverted seed keeps this draw independent of any draw that formed the populations.
-    drawn = (
-        cards.rows.withColumn("chance", evaluated_once(F.least(share * SAMPLED_CARDS, F.lit(1.0))))
-        .where(lot(~seed) < F.col("chance"))
-        .toArrow()
-        .sort_by("card_code")
-    )
-    points = matrices.to_matrix(drawn["point"].combine_chunks(), len(cards.scaler.features))
-    belongs = matrices.to_matrix(drawn["memberships"].combine_chunks(), cards.n_populations)
-    weights = 1 / drawn["chance"].to_numpy()
-    return {population: (points[own], weights[own]) for population, own in enumerate(belongs.T) if own.any()}
+    n_candidates, nothing = 2 + int(math.log(max(cluster_counts))), np.empty((0, len(cards.scaler.features)))
+    growing = [
+        _Growth(population, np.random.default_rng([training.seed + population, attempt]), nothing, nothing)
+        for population in range(cards.n_populations)
+        for attempt in range(training.n_starts)
+    ]
+    starts = []
+    while growing:
+        grown = [growth.after(trials) for growth, trials in zip(growing, _try_candidates(cards, growing, n_candidates))]
+        starts += [Start(growth.population, growth.seeds) for growth in grown if len(growth.seeds) in cluster_counts]
+        growing = [growth for growth in grown if len(growth.candidates) and len(growth.seeds) < max(cluster_counts)]
+    return starts
+
+
+def _try_candidates(cards: ScaledCards, growing: Sequence[_Growth], n_draws: int) -> list[np.ndarray]:
+    """One pass. For each start, the rows of ``matrices.try_seeds`` by candidate and draw."""
+    width, n_populations = len(cards.scaler.features), cards.n_populations
+    heights = [max(len(growth.candidates), 1) * n_draws for growth in growing]
+    cases = [
+        (population, height, (seeds, candidates, rng.integers(2**64, size=n_draws, dtype=np.uint64)))
+        for (population, rng, seeds, candidates), height in zip(growing, heights)
+    ]
+
+    def try_block(block: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        return np.vstack(
+            [
+                matrices.try_seeds(*block[own], *trial) if len(block[own][0]) else np.zeros((height, 2 + width))
+                for own, height, trial in cases
+            ]
+        )
+
+    def try_batch(batch: pa.RecordBatch) -> np.ndarray:
+        return reduce(matrices.merge_trials, map(try_block, matrices.unpack(batch, width, n_populations)))
+
+    trials = sum_batches(cards.packed, try_batch, (sum(heights), 2 + width), cards.n_partitions, matrices.merge_trials)
+    return [part.reshape(-1, n_draws, 2 + width) for part in np.split(trials, np.cumsum(heights)[:-1])]

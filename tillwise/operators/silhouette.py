@@ -1,73 +1,58 @@
 """The mean Euclidean silhouette of a segmentation.
 
-The measure compares every card with every other, so it is taken on a sample of fixed size. That is exact for small
-tables and otherwise has a standard error below 0.005. The sample is broadcast and each task scores some of its rows.
+The measure compares every card with every other, so only a draw of fixed size is scored. Each drawn card is measured
+against all cards of all clusters, in one pass on the executors, and its score is therefore exact. The mean is exact for
+small tables and otherwise has a standard error below 0.005.
 """
 
-import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillwise.functions import matrices
-from tillwise.operators.array_sums import sum_batches
-from tillwise.operators.model import Scaler, SegmentModel
-from tillwise.operators.ranking import top_per_group
-from tillwise.operators.sampling import draw_cards, lot
+from tillwise.operators.model import SegmentModel
+from tillwise.operators.points import ScaledCards, Tally, scaled_cards
+from tillwise.operators.sampling import draw_cards
 
 SAMPLED_CARDS = 10_000
-CARDS_PER_MISSED_CLUSTER = 200
-ROWS_PER_STEP = 250
 
 
-def sampled_silhouettes(
-    profiles: DataFrame, n_cards: int, scaler: Scaler, centroid_sets: Sequence[np.ndarray], seed: int
+def silhouettes(
+    profiles: DataFrame, cards: ScaledCards, centroid_sets: Sequence[np.ndarray], seed: int
 ) -> list[float | None]:
-    """The silhouette of one sample under each set of centroids; None where it falls into fewer than two clusters."""
-    sample = _points(draw_cards(profiles, SAMPLED_CARDS, n_cards, seed), scaler)
-    return _mean_scores(profiles.sparkSession, sample, len(sample), centroid_sets)
+    """The silhouette of ``cards``, the scaled ``profiles``, under each set of centroids.
 
-
-def model_silhouette(profiles: DataFrame, n_cards: int, model: SegmentModel, seed: int) -> float | None:
-    """An estimate of a model's silhouette over all cards; None if fewer than two clusters have cards.
-
-    A cluster too small to show up in the sample can still be the nearest neighbour of many cards. Some of its cards
-    are therefore added to measure distances against, without being scored themselves.
+    It is None where fewer than two clusters have cards. All sets share the draw and the distances.
     """
-    points = sample = _points(draw_cards(profiles, SAMPLED_CARDS, n_cards, seed), model.scaler)
-    missed = np.delete(model.cluster_ids, matrices.nearest(sample, model.centroids)).tolist()
-    if missed and n_cards > len(sample):
-        members = model.assign(profiles).where(F.col("cluster_id").isin(missed))
-        neighbours = top_per_group(members, "cluster_id", CARDS_PER_MISSED_CLUSTER, lot(seed), "card_code")
-        points = np.vstack([sample, _points(neighbours, model.scaler)])
-    return _mean_scores(profiles.sparkSession, points, len(sample), [model.centroids])[0]
-
-
-def _points(drawn: DataFrame, scaler: Scaler) -> np.ndarray:
-    table = drawn.select("card_code", scaler.point().alias("point")).toArrow().sort_by("card_code")
-    return matrices.to_matrix(table["point"].combine_chunks(), len(scaler.features))
-
-
-def _mean_scores(
-    spark: SparkSession, points: np.ndarray, n_scored: int, centroid_sets: Sequence[np.ndarray]
-) -> list[float | None]:
-    """The mean silhouette of the first ``n_scored`` points. All sets of centroids share the distances."""
-    labellings = [(matrices.nearest(points, centroids), len(centroids)) for centroids in centroid_sets]
-    shared = spark.sparkContext.broadcast((points, labellings))
-
-    def sum_scores(batch: pa.RecordBatch) -> np.ndarray:
-        steps = (slice(first, min(first + ROWS_PER_STEP, n_scored)) for first in batch["id"].to_pylist())
-        return sum(matrices.silhouette_sums(*shared.value, rows) for rows in steps)
-
-    n_tasks = max(min(math.ceil(n_scored / ROWS_PER_STEP), spark.sparkContext.defaultParallelism), 1)
-    try:
-        totals = sum_batches(spark.range(0, n_scored, ROWS_PER_STEP, n_tasks), sum_scores, (len(labellings),), n_tasks)
-    finally:
-        shared.destroy()
+    drawn = draw_cards(profiles, SAMPLED_CARDS, cards.n_cards, seed)
+    table = drawn.select("card_code", cards.scaler.point().alias("point")).toArrow().sort_by("card_code")
+    scored = matrices.to_matrix(table["point"].combine_chunks(), len(cards.scaler.features))
+    ends = np.cumsum([len(centroids) for centroids in centroid_sets])
+    kernel = partial(matrices.distances_by_cluster, others=scored, centroid_sets=list(centroid_sets))
+    (totals,) = cards.add_up([Tally(0, kernel, ends[-1])], n_columns=1 + len(scored))
     return [
-        float(total / n_scored) if len(np.unique(labels)) > 1 else None
-        for total, (labels, _) in zip(totals, labellings)
+        _mean_score(matrices.nearest(scored, centroids), part[:, 0], part[:, 1:].T)
+        for centroids, part in zip(centroid_sets, np.split(totals, ends[:-1]))
     ]
+
+
+def model_silhouette(profiles: DataFrame, model: SegmentModel, seed: int) -> tuple[int, float | None]:
+    """The number of cards, and the silhouette of a model's clusters."""
+    with scaled_cards(profiles, model.scaler) as cards:
+        return cards.n_cards, silhouettes(profiles, cards, [model.centroids], seed)[0]
+
+
+def _mean_score(labels: np.ndarray, sizes: np.ndarray, distances: np.ndarray) -> float | None:
+    """From each scored card's cluster and its summed ``distances`` to the ``sizes`` members of every cluster."""
+    if np.count_nonzero(sizes) < 2:
+        return None
+    rows = np.arange(len(labels))
+    inside = distances[rows, labels] / np.maximum(sizes[labels] - 1, 1)
+    means = np.where(sizes > 0, distances / np.maximum(sizes, 1), np.inf)
+    means[rows, labels] = np.inf
+    outside = means.min(axis=1)
+    larger = np.maximum(inside, outside)
+    is_defined = (sizes[labels] > 1) & (larger > 0)
+    return float(np.divide(outside - inside, larger, out=np.zeros(len(labels)), where=is_defined).mean())

@@ -15,7 +15,7 @@ from tillwise.operators.model import Scaler, SegmentModel
 from tillwise.operators.points import scaled_cards
 from tillwise.operators.sampling import draw_conditions
 from tillwise.operators.seeding import Start
-from tillwise.operators.silhouette import sampled_silhouettes
+from tillwise.operators.silhouette import silhouettes
 from tillwise.operators.validity import Indices, rand_agreement, validity_indices
 from tillwise.settings import Training
 
@@ -45,17 +45,18 @@ def compare_cluster_counts(profiles: DataFrame, scaler: Scaler, training: Traini
     """A scored fit for every cluster count that the profiles are varied enough for, in ascending order."""
     with scaled_cards(profiles, scaler) as cards:
         fits = list(best_fits(cards, training.cluster_counts, training).values())
+        if not fits:
+            raise _too_few_profiles(training.min_clusters)
         indices = validity_indices(cards, fits)
-    if not fits:
-        raise _too_few_profiles(training.min_clusters)
-    centroid_sets = [fit.centroids for fit in fits]
-    silhouettes = sampled_silhouettes(profiles, indices[0].n_cards, scaler, centroid_sets, training.seed)
-    return [Candidate(len(fit.centroids), fit, *scores) for fit, *scores in zip(fits, indices, silhouettes)]
+        widths = silhouettes(profiles, cards, [fit.centroids for fit in fits], training.seed)
+    return [Candidate(len(fit.centroids), fit, *scores) for fit, *scores in zip(fits, indices, widths)]
 
 
 def choose(candidates: list[Candidate]) -> Candidate:
     """The candidate with the highest silhouette; the smaller count wins a tie."""
-    return max(candidates, key=lambda candidate: -1.0 if candidate.silhouette is None else candidate.silhouette)
+    if collapsed := [candidate.k for candidate in candidates if candidate.silhouette is None]:
+        raise ModelError(f"the fit with {collapsed[0]} clusters put all cards into one")
+    return max(candidates, key=lambda candidate: candidate.silhouette)
 
 
 def score_table(spark: SparkSession, candidates: list[Candidate]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that fit, refresh and apply segment models, and reports on their quality."""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import lookup
@@ -144,9 +144,7 @@ def segment_validity_indices(spark: SparkSession, source: Source) -> DataFrame:
 def segment_silhouette(spark: SparkSession, source: Source, seed: int = 42) -> DataFrame:
     """Estimate the saved model's mean silhouette and tell whether it exceeds the target of 0.40."""
     profiles = read_table(spark, source, "card_profiles")
-    model = load_model(spark, source)
-    n_cards = profiles.count()
-    silhouette = model_silhouette(profiles, n_cards, model, seed)
+    n_cards, silhouette = model_silhouette(profiles, load_model(spark, source), seed)
     row = (n_cards, silhouette, silhouette is not None and silhouette > SILHOUETTE_TARGET)
     return small_frame(spark, [row], "n_cards bigint, silhouette double, meets_target boolean")
 
@@ -174,12 +172,17 @@ def bootstrap_stability(
 
 def segment_legacy_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """Measure by the adjusted Rand index how far the learned segments repeat the older rule-based ones."""
+
+    def as_long(pairs: str) -> Column:
+        too_many = F.raise_error("a group has too many cards to count its pairs in a bigint")
+        return F.coalesce(F.col(pairs).try_cast("long"), too_many)
+
     cards = read_segmented_cards(spark, source).where(F.col("rfm_segment_id").isNotNull())
     return validity.rand_agreement(cards, "cluster_id", "rfm_segment_id").select(
         "n_cards",
-        F.col("pairs_first").try_cast("long").alias("pairs_cluster"),
-        F.col("pairs_second").try_cast("long").alias("pairs_legacy"),
-        F.col("pairs_both").try_cast("long").alias("pairs_both"),
+        as_long("pairs_first").alias("pairs_cluster"),
+        as_long("pairs_second").alias("pairs_legacy"),
+        as_long("pairs_both").alias("pairs_both"),
         "ari",
     )
 

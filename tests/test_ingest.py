@@ -10,10 +10,10 @@ from tests.tables import event, line, profile, spend_model, write_tables
 from tillwise.errors import DataError
 from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.quality import TableRules, check_rules
-from tillwise.plans.features import rfm_features
+from tillwise.plans.features import latest_card_attributes, rfm_features
 from tillwise.plans.ingest import clean_ticket_lines, harmonise_replay_lines, load_export_files, read_clean_lines
 from tillwise.plans.ingest_sql import EXPORT_LINES_SQL
-from tillwise.plans.quality import audit_datasets, raw_lines_overview, validate_ticket_lines
+from tillwise.plans.quality import audit_datasets, raw_lines_overview, repair_audit, validate_ticket_lines
 from tillwise.sources.exports import read_export_folder
 from tillwise.sources.storage import read_report
 from tillwise.sources.tables import Inputs, read_table
@@ -54,13 +54,45 @@ def test_csv_files_load_by_their_own_headers(spark, tmp_path, csv_folder):
         "file lacks columns: sales_eur",
         "more fields than the header",
     ]
-    assert read_report(spark, tmp_path / "out", "load_report") == {"n_rows": 3, "n_cards": 2, "n_quarantined": 3}
+    report = read_report(spark, tmp_path / "out", "load_report")
+    assert report == {"n_rows": 3, "n_cards": 2, "n_quarantined": 3, "n_skipped_files": 1}
 
     loaded = Inputs(tmp_path, {"ticket_lines": tmp_path / "out" / "export_lines.parquet"})
     spend = {card: row["monetary"] for card, row in keyed(rfm_features(spark, loaded), "card_code").items()}
     assert spend == {"9007199254740993": 12.5, "007": 0.0}
 
 
+def test_quoted_line_breaks_stray_quotes_and_upper_case_file_names(spark, tmp_path):
+    cities = ['"Saint\nDenis"', '5" Ville', '"\n"', '"a\n\n""b"",\nc"', '"never closed', "Lyon"]
+    records = [f"{card},t,1/5/2025,{city},10" for card, city in enumerate(cities)]
+    (tmp_path / "in" / "2025").mkdir(parents=True)
+    header = "card_code,ticket_id,transaction_date,customer_city,sales_eur"
+    (tmp_path / "in" / "2025" / "B.CSV").write_text("\n".join([header, *records]))
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
+        lines = keyed(load_export_files(spark, tmp_path, tmp_path / "out", tmp_path / "in"), "card_code")
+    loaded = {card: row["customer_city"] for card, row in lines.items()}
+    assert loaded == {"0": "Saint\nDenis", "1": '5" Ville', "2": "\n", "3": 'a\n\n"b",\nc', "5": "Lyon"}
+    assert {(row["file_name"], row["sales_eur"]) for row in lines.values()} == {("2025/B.CSV", 10.0)}
+    assert read_table(spark, tmp_path / "out", "export_quarantine").select("reason").collect() == [("unclosed quote",)]
+
+
+def test_loaded_exports_serve_the_quality_jobs(spark, sample_dir, tmp_path):
+    lines = load_export_files(spark, sample_dir, tmp_path)
+    loaded = Inputs(tmp_path, {"ticket_lines": tmp_path / "export_lines.parquet"})
+    overview = raw_lines_overview(spark, loaded).first()
+    assert (overview.n_rows, overview.n_repeated, overview.first_date.year) == (1290, 15, 2025)
+    assert keyed(repair_audit(spark, loaded), "column_name", "issue")["transaction_date", "unreadable"]["n_rows"] == 24
+    assert keyed(validate_ticket_lines(spark, loaded), "rule", "column_name")["filled", "row_no"]["passed"]
+    assert harmonise_replay_lines(spark, loaded).count() == lines.where("transaction_date >= '2025-07-01'").count()
+
+
+def test_row_numbers_from_csv_are_compared_as_numbers(spark, tmp_path):
+    header = "row_no,card_code,ticket_id,transaction_date,sales_eur,discount_eur,quantity,loyalty_status"
+    (tmp_path / "x.csv").write_text(f"{header}\n9,a,t,1/5/2025,1,0,1,older\n10,a,t,1/5/2025,1,0,1,newer\n")
+    source = Inputs(tmp_path, {"ticket_lines": tmp_path / "x.csv"})
+    assert latest_card_attributes(spark, source).first().loyalty_status == "newer"
+
+
 def test_too_many_files_to_broadcast_load_the_same(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr("tillwise.sources.exports.is_small", lambda layouts: False)
     assert_same_rows(rows_of(load_export_files(spark, awkward_dir)), sql_rows(awkward_dir, EXPORT_LINES_SQL))

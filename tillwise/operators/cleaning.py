@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import evaluated_once
-from tillwise.functions.parsing import canonical_code, iso_date, parse_as, us_date
+from tillwise.functions.parsing import canonical_code, iso_date, parse_as
 from tillwise.schemas import AMOUNTS, LINE_TYPES, REQUIRED_LINE_COLUMNS, require_columns
 
 # Known defects of the export: a misspelt product family and a placeholder for an unknown gender.
@@ -18,6 +18,26 @@ AXE_COLUMNS = ["axe", "first_axe"]
 AGE_COLUMNS = ["age_category", "age_generation"]
 
 
+def with_row_numbers(raw: DataFrame) -> DataFrame:
+    """Lines whose place in the delivery is the number ``row_no``.
+
+    Loaded exports call it ``record_no`` and also name their file, which is no part of a line. CSV gives it as text.
+    """
+    if "row_no" not in raw.columns and "record_no" in raw.columns:
+        raw = raw.withColumnRenamed("record_no", "row_no").drop("file_name")
+    if dict(raw.dtypes).get("row_no", "bigint") != "bigint":
+        raw = raw.withColumn("row_no", F.col("row_no").try_cast("bigint"))
+    return raw
+
+
+def typed(raw: DataFrame, name: str) -> Column:
+    """A column of lines in its declared type, whether it is still text or was parsed before."""
+    stored, kind = dict(raw.dtypes).get(name), LINE_TYPES[name]
+    if stored is None:
+        return F.lit(None).cast(kind)
+    return parse_as(name, kind) if stored == "string" else F.col(name).try_cast(kind)
+
+
 def clean_lines(raw: DataFrame) -> DataFrame:
     """Type and repair product lines, row by row and without a shuffle.
 
@@ -26,10 +46,10 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     columns are treated as empty. Columns that are already typed are not parsed again, so loaded exports, harmonised
     lines and clean lines are all valid input.
     """
-    if "row_no" not in raw.columns:
-        raw = raw.withColumnRenamed("record_no", "row_no")
+    raw = with_row_numbers(raw)
     require_columns(raw, ("row_no", *REQUIRED_LINE_COLUMNS), "ticket_lines")
-    parsed = _parsers(raw)
+    stored = dict(raw.dtypes)
+    parsed = {name: typed(raw, name) for name, kind in LINE_TYPES.items() if stored.get(name) != kind}
     if "transaction_date" in parsed:
         raw = raw.withColumn("transaction_date", evaluated_once(parsed.pop("transaction_date")))
     repairs = {name: F.greatest(F.lit(0.0), name) for name in AMOUNTS}
@@ -46,18 +66,6 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def _parsers(raw: DataFrame) -> dict[str, Column]:
-    """An expression for each line column that is absent or not yet of its declared type."""
-    stored = dict(raw.dtypes)
-    parsers = {}
-    for name, kind in LINE_TYPES.items():
-        if name not in stored:
-            parsers[name] = F.lit(None).cast(kind)
-        elif stored[name] != kind:
-            parsers[name] = parse_as(name, kind) if stored[name] == "string" else F.col(name).try_cast(kind)
-    return parsers
-
-
 def training_lines(lines: DataFrame, split_date: date) -> DataFrame:
     """The lines before the split."""
     return lines.where(F.col("transaction_date") < split_date)
@@ -78,11 +86,12 @@ def harmonise_lines(raw: DataFrame) -> DataFrame:
 
     Dates may be month/day/year or ISO. A line with neither keeps a null date.
     """
+    day = F.coalesce(typed(raw, "transaction_date"), iso_date(F.col("transaction_date").cast("string")))
     return raw.select(
         "row_no",
         canonical_code("card_code").alias("card_code"),
         canonical_code("ticket_id").alias("ticket_id"),
-        evaluated_once(F.coalesce(us_date("transaction_date"), iso_date("transaction_date"))).alias("transaction_date"),
+        evaluated_once(day).alias("transaction_date"),
         "brand",
         "axe",
         "market",

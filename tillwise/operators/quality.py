@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
 from tillwise.functions.columns import evaluated_once, lookup, or_zero, percent, record
-from tillwise.functions.parsing import canonical_code, decimal_number, is_missing, us_date
+from tillwise.functions.parsing import canonical_code, is_missing
 from tillwise.operators.bounded import collect_at_most, never_broadcast, small_frame
-from tillwise.operators.cleaning import AGE_COLUMNS, AXE_COLUMNS, AXE_SPELLINGS, UNKNOWN_GENDER
-from tillwise.schemas import AMOUNTS, REQUIRED_LINE_COLUMNS
+from tillwise.operators.cleaning import AGE_COLUMNS, AXE_COLUMNS, AXE_SPELLINGS, UNKNOWN_GENDER, typed
+from tillwise.schemas import AMOUNTS, LINE_TYPES, REQUIRED_LINE_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def lines_overview(raw: DataFrame) -> DataFrame:
     keys = raw.select(
         F.nullif("card_code", F.lit("")).alias("card_code"),
         F.nullif("ticket_id", F.lit("")).alias("ticket_id"),
-        us_date("transaction_date").alias("day"),
+        typed(raw, "transaction_date").alias("day"),
         _row_digest([name for name in raw.columns if name != "row_no"]).alias("digest"),
     )
     return keys.agg(
@@ -102,11 +102,11 @@ def _row_digest(columns: Sequence[str]) -> Column:
 
 def defect_counts(raw: DataFrame) -> DataFrame:
     """Per column and kind of defect that cleaning repairs or drops, the number and percentage of raw lines."""
-    values = raw.withColumns({name: decimal_number(name) for name in AMOUNTS})
+    values = raw.withColumns({name: typed(raw, name) for name in LINE_TYPES})
     defects = [(name, "typo", F.trim(name).isin(list(AXE_SPELLINGS))) for name in AXE_COLUMNS]
     defects.append(("gender", "sentinel", F.col("gender") == UNKNOWN_GENDER))
     defects += [(name, "missing", is_missing(name)) for name in AGE_COLUMNS]
-    defects.append(("transaction_date", "unreadable", us_date("transaction_date").isNull()))
+    defects.append(("transaction_date", "unreadable", F.col("transaction_date").isNull()))
     for name in AMOUNTS:
         defects += [(name, "unreadable", F.col(name).isNull()), (name, "negative", F.col(name) < 0)]
     counts = (record(column_name=name, issue=issue, n_rows=F.count_if(found)) for name, issue, found in defects)

@@ -5,16 +5,26 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.cleaning import clean_lines, harmonise_lines, held_back_lines
+from tillwise.operators.cleaning import clean_lines, harmonise_lines, held_back_lines, with_row_numbers
 from tillwise.session import run_together
 from tillwise.settings import DEFAULT_CALENDAR, Calendar
-from tillwise.sources.exports import parse_exports, read_export_folder
+from tillwise.sources.exports import other_files, parse_exports, read_export_folder
 from tillwise.sources.storage import Location, output_folder, write_report
 from tillwise.sources.tables import Source, read_table, write_table
 
 __all__ = ["load_export_files", "clean_ticket_lines", "harmonise_replay_lines"]
 
 
+def read_raw_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """``ticket_lines`` before any repair, whether they are a raw table, CSV or the output of ``load_export_files``."""
+    return with_row_numbers(read_table(spark, source, "ticket_lines"))
+
+
+def read_export_records(spark: SparkSession, source: Source, csv_folder: Location | None) -> DataFrame:
+    """The records of the CSV files in ``csv_folder`` if that is given, else table ``export_records``."""
+    return read_export_folder(spark, csv_folder) if csv_folder else read_table(spark, source, "export_records")
+
+
 def read_clean_lines(spark: SparkSession, source: Source) -> DataFrame:
     """``ticket_lines``, cleaned on the fly. Only the columns that a report goes on to use are read and parsed."""
     return clean_lines(read_table(spark, source, "ticket_lines"))
@@ -31,12 +41,12 @@ def load_export_files(
 
     Reads the files of ``csv_folder`` if given, else the records in table ``export_records``. Writes ``export_lines``,
     which it returns, ``export_quarantine`` with a reason for each record, and the counts in ``load_report``.
+    Files of the folder that are not CSV are listed in ``skipped_files``.
     Values are typed but not repaired; the result can serve as ``ticket_lines`` for the other jobs.
     ``headings`` tells, by column, what an export tool calls it instead.
     """
     folder = output_folder(spark, output_dir, "load")
-    records = read_export_folder(spark, csv_folder) if csv_folder else read_table(spark, source, "export_records")
-    parsed, rejected = parse_exports(records, headings)
+    parsed, rejected = parse_exports(read_export_records(spark, source, csv_folder), headings)
     quarantined = Observation()
     rejected = rejected.observe(quarantined, F.count("*").alias("n_quarantined"))
     lines, _ = run_together(
@@ -45,7 +55,10 @@ def load_export_files(
         lambda: write_table(rejected, folder, "export_quarantine"),
     )
     counts = lines.agg(F.count("*").alias("n_rows"), F.count_distinct("card_code").alias("n_cards")).first()
-    write_report(spark, folder, "load_report", counts.asDict() | quarantined.get)
+    figures = counts.asDict() | quarantined.get
+    if csv_folder:
+        figures["n_skipped_files"] = write_table(other_files(spark, csv_folder), folder, "skipped_files").count()
+    write_report(spark, folder, "load_report", figures)
     return lines
 
 
@@ -73,7 +86,7 @@ def harmonise_replay_lines(
     folder = output_folder(spark, output_dir, "harmonise")
     day = F.col("transaction_date")
     dropped, kept = Observation(), Observation()
-    harmonised = harmonise_lines(read_table(spark, source, "ticket_lines")).observe(
+    harmonised = harmonise_lines(read_raw_lines(spark, source)).observe(
         dropped,
         F.count_if(day.isNull()).alias("n_undated"),
         F.count_if(day < calendar.split_date).alias("n_before_split"),

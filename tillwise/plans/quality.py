@@ -10,7 +10,7 @@ from tillwise.operators import quality
 from tillwise.operators.bounded import never_broadcast, small_frame
 from tillwise.operators.cleaning import held_back_lines
 from tillwise.operators.quality import LINE_RULES, TableRules
-from tillwise.plans.ingest import read_clean_lines
+from tillwise.plans.ingest import read_clean_lines, read_raw_lines
 from tillwise.session import run_together
 from tillwise.settings import DEFAULT_CALENDAR, Calendar
 from tillwise.sources.storage import exists, size_bytes
@@ -33,30 +33,30 @@ OPTIONAL_DATASETS = ("persona_names", "crm_actions", "playbook_entries", "migrat
 
 def raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Count the missing and the distinct values of every raw column, before any repair."""
-    raw = read_table(spark, source, "ticket_lines")
+    raw = read_raw_lines(spark, source)
     return quality.column_profile(raw, [name for name in raw.columns if name != "row_no"])
 
 
 def raw_lines_overview(spark: SparkSession, source: Source) -> DataFrame:
     """Size up a raw delivery: lines, cards and tickets as written, its period, and lines that repeat another."""
-    return quality.lines_overview(read_table(spark, source, "ticket_lines"))
+    return quality.lines_overview(read_raw_lines(spark, source))
 
 
 def repair_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Count the raw lines touched by each repair that cleaning makes."""
-    return quality.defect_counts(read_table(spark, source, "ticket_lines"))
+    return quality.defect_counts(read_raw_lines(spark, source))
 
 
 def axe_spellings(spark: SparkSession, source: Source) -> DataFrame:
     """Count every raw spelling of a product family beside its cleaned form, so that a new misspelling stands out."""
-    return quality.axe_spellings(read_table(spark, source, "ticket_lines"))
+    return quality.axe_spellings(read_raw_lines(spark, source))
 
 
 def validate_ticket_lines(
     spark: SparkSession, source: Source, rules: TableRules = LINE_RULES, strict: bool = False
 ) -> DataFrame:
     """Check a raw delivery against its rules and list every outcome; in strict mode a broken rule stops the job."""
-    raw = read_table(spark, source, "ticket_lines")
+    raw = read_raw_lines(spark, source)
     if strict:
         quality.enforce_rules(raw, rules, "ticket_lines")
     return quality.check_rules(raw, rules)
@@ -64,7 +64,7 @@ def validate_ticket_lines(
 
 def canonical_card_codes(spark: SparkSession, source: Source) -> DataFrame:
     """Map each raw spelling of a card code to its canonical form, showing merges and codes without a profile."""
-    raw = read_table(spark, source, "ticket_lines")
+    raw = read_raw_lines(spark, source)
     return quality.card_code_spellings(raw, read_table(spark, source, "card_profiles"))
 
 

@@ -6,30 +6,40 @@ its own file, so any number of files and layouts load in one scan, and a large f
 
 import os
 from collections.abc import Mapping
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import evaluated_once
+from tillwise.functions.columns import evaluated_once, or_zero
 from tillwise.functions.parsing import csv_fields, parse_as
-from tillwise.operators.bounded import is_small
+from tillwise.operators.bounded import broadcast_if_small, is_small
 from tillwise.operators.skew import Blocks
 from tillwise.schemas import LINE_TYPES
-from tillwise.sources.storage import Location
+from tillwise.sources.storage import Location, file_listing, qualified
 from tillwise.sources.tables import staged
 
 REQUIRED_COLUMNS = ("card_code", "ticket_id", "transaction_date", "sales_eur")
 # A heading that takes the place of a column's own name wherever a file has it.
 PREFERRED_HEADINGS = {"channel": "store_type_app"}
+EXPORT_FILES = "*.[cC][sS][vV]"
+# A quote that stays open for longer is taken for a mistake, and its record is rejected.
+MAX_RECORD_LINES = 100
+
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_LEAVES_QUOTE_OPEN = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!")[^,]*+),)*+"{_QUOTED_TEXT}\z'
+_CLOSES_QUOTE = rf'^{_QUOTED_TEXT}"(?:,|\z)'
 
 
 def read_export_folder(spark: SparkSession, folder: Location) -> DataFrame:
-    """The ``*.csv`` files of a folder as records, numbered from 1 through the files in name order."""
-    lines = spark.read.text(os.fspath(folder), pathGlobFilter="*.csv").where(F.col("value") != "")
+    """The CSV files in and below a folder as records, numbered by their first line through the files in name order."""
+    lines = spark.read.text(os.fspath(folder), pathGlobFilter=EXPORT_FILES, recursiveFileLookup=True)
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    root = urlsplit(qualified(spark, folder), allow_fragments=False).path.rstrip("/") + "/"
     # Staging fixes the generated ids, which are consecutive within each split of a file.
     records = staged(
         lines.select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            F.substr(path, F.instr(path, root) + len(root)).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("line_id"),
             F.col("value").alias("record_text"),
@@ -41,21 +51,51 @@ def read_export_folder(spark: SparkSession, folder: Location) -> DataFrame:
         F.sum(F.count("*")).over(Window.orderBy("file_name", "split_start")).alias("last_record_no"),
     )
     record_no = F.col("last_record_no") - (F.col("last_id") - F.col("line_id"))
-    return records.join(staged(splits, "export-splits"), ["file_name", "split_start"]).select(
-        record_no.alias("record_no"), "file_name", "record_text"
+    numbered = records.join(broadcast_if_small(staged(splits, "export-splits")), ["file_name", "split_start"])
+    whole = _rejoin_broken_records(numbered.select(record_no.alias("record_no"), "file_name", "record_text"))
+    return whole.where(F.col("record_text") != "")
+
+
+def other_files(spark: SparkSession, folder: Location) -> DataFrame:
+    """The ``path`` of each file that ``read_export_folder`` passes over."""
+    return file_listing(spark, folder).where(~F.lower("path").endswith(".csv")).select("path")
+
+
+def _rejoin_broken_records(lines: DataFrame) -> DataFrame:
+    """Put records together that a quoted line break spreads over several lines.
+
+    Only lines with an odd number of quotes can begin or end one, so only those few are sorted. A line that could be
+    either does the opposite of the one before it.
+    """
+    text, in_file = F.col("record_text"), Window.partitionBy("file_name").orderBy("record_no")
+    opens, closes = text.rlike(_LEAVES_QUOTE_OPEN), text.rlike(_CLOSES_QUOTE)
+    last_outside = F.last(F.when(~(opens & closes), F.col("edge_no") - opens.cast("int")), True).over(in_file)
+    continued = (
+        lines.where(F.regexp_count(text, F.lit('"')) % 2 == 1)
+        .withColumn("edge_no", F.row_number().over(in_file))
+        .withColumn("is_open", (F.col("edge_no") - or_zero(last_outside)) % 2 == 1)
+        .withColumn("last_no", F.lead(F.when(closes, F.col("record_no"))).over(in_file))
+        .where(F.col("is_open") & (F.col("last_no") - F.col("record_no") < MAX_RECORD_LINES))
+        .select(F.col("record_no").alias("first_no"), F.explode(F.sequence("record_no", "last_no")).alias("record_no"))
     )
+    continued = broadcast_if_small(staged(continued, "broken-records"))
+    parts = F.sort_array(F.collect_list(F.struct("record_no", "record_text")))["record_text"]
+    rejoined = lines.join(continued, "record_no").groupBy("first_no", "file_name").agg(F.array_join(parts, "\n"))
+    return lines.join(continued, "record_no", "left_anti").union(rejoined)
 
 
 def parse_exports(records: DataFrame, headings: Mapping[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split export records into typed product lines and rejected records with a ``reason``.
 
     A file's first record is its header. A file that lacks a required column is rejected whole, header included, and
-    so is any record with more fields than its header. Whatever a record or file leaves out is null.
+    so is any record with an unclosed quote or more fields than its header. What a record or file leaves out is null.
     ``headings`` gives, by column, another heading to look for first.
     """
     layouts = staged(_file_layouts(records, PREFERRED_HEADINGS | dict(headings or {})), "export-layouts")
-    reason = F.when(F.col("missing") != "", F.concat(F.lit("file lacks columns: "), "missing")).when(
-        F.size("fields") > F.col("n_fields"), "more fields than the header"
+    reason = (
+        F.when(F.col("missing") != "", F.concat(F.lit("file lacks columns: "), "missing"))
+        .when(F.col("record_text").contains('"') & F.col("record_text").rlike(_LEAVES_QUOTE_OPEN), "unclosed quote")
+        .when(F.size("fields") > F.col("n_fields"), "more fields than the header")
     )
     checked = (
         _with_layouts(records, layouts)

@@ -7,7 +7,7 @@ import uuid
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
@@ -44,6 +44,23 @@ def size_bytes(spark: SparkSession, location: Location) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def child_names(spark: SparkSession, folder: Location) -> list[str]:
+    """The names in a folder that is known to have few."""
+    file_system, path = _resolve(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(path)]
+
+
+def file_listing(spark: SparkSession, location: Location) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the data files at or below a path. None is opened."""
+    return spark.read.load(os.fspath(location), "binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def fingerprint(spark: SparkSession, location: Location) -> str:
+    """A short text that changes whenever a data file at or below a path is added, removed or written again."""
+    n_files, digest = file_listing(spark, location).selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+    return f"{n_files} files, {digest}"
+
+
 def qualified(spark: SparkSession, location: Location) -> str:
     """The full URI of a path, so that two spellings of it compare equal."""
     file_system, path = _resolve(spark, location)

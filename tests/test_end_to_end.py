@@ -7,10 +7,12 @@ import pytest
 from tests.support import assert_same_rows, keyed, rows_of, sql_rows
 from tillwise.errors import DataError
 from tillwise.plans import end_to_end
-from tillwise.plans.end_to_end import Stage, run_stages, segmentation_end_to_end
+from tillwise.plans.end_to_end import segmentation_end_to_end
 from tillwise.plans.features_sql import FEATURE_STORE_SQL
 from tillwise.plans.replay_sql import MERGED_PROFILES_SQL, MIGRATION_EVENTS_SQL, NUMBERED_EVENTS_SQL
 from tillwise.plans.value_sql import CARD_LIFETIME_VALUE_SQL
+from tillwise.schemas import EVENT_COLUMNS
+from tillwise.sources.stages import Stage, run_stages
 from tillwise.sources.tables import read_table
 
 SUMMARY_SQL = f"""
@@ -47,7 +49,8 @@ def test_a_stopped_run_resumes_and_equals_the_single_jobs(spark, awkward_dir, tm
     assert keyed(read_table(spark, out, "business_kpis"), "segment")["global"]["n_cards"] == len(trained)
     shutil.copytree(out / "model", data, dirs_exist_ok=True)
     shutil.copytree(out / "train_profiles.parquet", data / "card_profiles.parquet")
-    assert_same_rows(rows_of(read_table(spark, out, "migration_events")), sql_rows(data, NUMBERED_EVENTS_SQL))
+    events = read_table(spark, out, "migration_events").select("event_no", *EVENT_COLUMNS)
+    assert_same_rows(rows_of(events), sql_rows(data, NUMBERED_EVENTS_SQL))
     assert_same_rows(summary, sql_rows(data, SUMMARY_SQL))
 
 

@@ -87,6 +87,13 @@ def test_outbox_only_grows_by_new_events(spark, base):
     assert set(keyed(migrations.migration_action_triggers(spark, base, base / "out"), "event_no")) == {1, 4}
 
 
+def test_two_logs_that_use_the_same_numbers_feed_one_outbox(spark, base):
+    migrations.migration_action_triggers(spark, base, base / "out")
+    write_tables(base, migration_log=[event(card, "2024-10-01", 0, 1, "downgrade") for card in ("loyal", "away")])
+    outbox = migrations.migration_action_triggers(spark, base, base / "out")
+    assert sorted(outbox.select("event_no", "card_code").collect()) == [(1, "away"), (1, "loyal")]
+
+
 def test_matrix_is_written_with_a_column_per_destination(spark, base):
     migrations.migration_matrix(spark, base, base / "out")
     assert keyed(read_table(spark, base / "out", "migration_matrix"), "from_cluster") == {

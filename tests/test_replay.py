@@ -146,6 +146,27 @@ def test_value_tiers_decide_direction_whatever_the_ids(spark, tmp_path):
     assert moves_by_ticket(events) == {"up": (0, 1, "upgrade"), "across": (1, 2, "lateral")}
 
 
+def test_climbing_into_a_segment_without_cards_is_an_upgrade(spark, tmp_path):
+    lines = [line("a", "climbs", "7/1/2025", 900)]
+    write_tables(tmp_path, ticket_lines=lines, card_profiles=[profile("a", monetary=100.0)], **THREE_TIERS)
+    assert moves_by_ticket(replay.value_tier_migrations(spark, tmp_path)) == {"climbs": (1, 0, "upgrade")}
+
+
+def test_upsert_into_the_same_folder_sees_new_lines_and_a_new_model(spark, tmp_path):
+    def upserted():
+        merged = replay.upsert_replayed_profiles(spark, tmp_path, tmp_path / "out")
+        return {row.card_code: (row.monetary, row.cluster_id) for row in merged.collect()}
+
+    july = [line("a", "1", "7/1/2025", 10)]
+    write_tables(tmp_path, ticket_lines=july, card_profiles=[profile("a", monetary=90.0)], **THREE_TIERS)
+    assert upserted() == {"a": (100, 1)}
+    write_tables(tmp_path, ticket_lines=july + [line(card, "2", "11/1/2025", 455) for card in "ab"])
+    index = 455 / ((10 + 455) / 2)
+    assert upserted() == {"a": (pytest.approx(100 + 455 / index), 1), "b": (pytest.approx(455 / index), 1)}
+    write_tables(tmp_path, **spend_model({5: 330.0, 6: 230.0}))
+    assert {card: cluster for card, (_, cluster) in upserted().items()} == {"a": 5, "b": 6}
+
+
 def test_upsert_applies_no_ticket_twice(spark, shop):
     merged = replay.upsert_replayed_profiles(spark, shop, shop / "out")
     expected = rows_of(merged)

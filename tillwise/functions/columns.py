@@ -1,6 +1,7 @@
 """General column expressions."""
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,6 +68,14 @@ def last_known(value: ColumnOrName, position: ColumnOrName) -> Column:
     return F.max_by(value, F.when(as_column(value).isNotNull(), as_column(position)))
 
 
+def order_number(major: Column, minor: ColumnOrName) -> Column:
+    """One exact number that sorts like a pair of whole numbers, the first of at most 17 digits.
+
+    Spark finds the least of a number in a hash table, but sorts all rows to find the least of a struct.
+    """
+    return major.cast("decimal(17, 0)") * F.lit(Decimal(2**64)) + as_column(minor).cast("decimal(19, 0)")
+
+
 def to_the_cent(amount: ColumnOrName) -> Column:
     """A sum of money as it is compared in rankings, so that summation order cannot decide a tie."""
     return F.round(amount, 2)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import lookup, or_zero, percent, ratio_or_zero
 from tillwise.operators.bounded import broadcast_if_small, collect_at_most
-from tillwise.operators.model import MAX_CLUSTERS
+from tillwise.operators.model import MAX_CLUSTERS, SegmentModel
 from tillwise.operators.personas import with_persona_names
 from tillwise.operators.ranking import top
 from tillwise.schemas import DOWNGRADE, EVENT_COLUMNS, LATERAL, UPGRADE
@@ -46,23 +46,34 @@ class SegmentSpend(NamedTuple):
         overall = sum(row.spend for row in rows) / sum(row.n_cards for row in rows) if rows else None
         return cls({row.cluster_id: row.spend / row.n_cards for row in rows}, overall)
 
-    def tiers(self, cluster_ids: tuple[int, ...], tolerance: float) -> dict[int, int]:
-        """Value tiers from 0 downwards. A segment shares a tier if it spends within ``tolerance`` of its leader."""
+    def tiers(self, model: SegmentModel, tolerance: float) -> dict[int, int]:
+        """Value tiers from 0 downwards. A segment shares a tier if it spends within ``tolerance`` of its leader.
+
+        A segment without cards is taken to spend what its centroid does.
+        """
+        spends = dict.fromkeys(model.cluster_ids, 0.0) | model.centres("monetary") | dict(self.by_cluster)
         tiers, leaders = {}, []
-        for cluster_id in sorted(cluster_ids, key=lambda cluster_id: -self.by_cluster.get(cluster_id, 0.0)):
-            spend = self.by_cluster.get(cluster_id, 0.0)
+        for cluster_id, spend in sorted(spends.items(), key=lambda item: -item[1]):
             if not leaders or spend < leaders[-1] * (1 - tolerance):
                 leaders.append(spend)
             tiers[cluster_id] = len(leaders) - 1
         return tiers
 
 
-def contacts(log: DataFrame, rules: DataFrame, actions: DataFrame) -> DataFrame:
-    """One contact per distinct event: by the first rule for its move, else by the default for its direction.
+def distinct_events(log: DataFrame) -> DataFrame:
+    """Rows that differ only in ``event_no`` as one event, known by the lowest.
 
-    Rows that differ only in ``event_no`` are one event, known by the lowest. An event with neither gets no contact.
+    ``event_key`` is a digest of what the event says. Unlike its number, it means the same in every log.
     """
     events = log.groupBy(*EVENT_COLUMNS).agg(F.min("event_no").alias("event_no"))
+    return events.withColumn("event_key", F.sha2(F.to_json(F.struct(*EVENT_COLUMNS)), 256))
+
+
+def contacts(events: DataFrame, rules: DataFrame, actions: DataFrame) -> DataFrame:
+    """Each event with its contact: by the first rule for its move, else by the default for its direction.
+
+    An event with neither gets no contact and is left out.
+    """
     first_rules = rules.groupBy(F.col("from_cluster").alias("origin"), F.col("to_cluster").alias("target")).agg(
         F.min(F.struct("rule_no", "action_text", "contact_channel", "delay_days")).alias("rule")
     )
@@ -78,8 +89,7 @@ def contacts(log: DataFrame, rules: DataFrame, actions: DataFrame) -> DataFrame:
         .join(broadcast_if_small(defaults), "direction", "left")
         .where(has_rule | F.col("fallback").isNotNull())
         .select(
-            "event_no",
-            "card_code",
+            *events.columns,
             "rule.rule_no",
             chosen("action_text"),
             chosen("contact_channel"),

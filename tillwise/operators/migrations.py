@@ -3,22 +3,26 @@
 Every row of a log counts, also one that repeats another.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import percent, record, sum_where
+from tillwise.functions.columns import evaluated_once, lookup, or_zero, percent, record, sum_where
+from tillwise.functions.parsing import canonical_code
 from tillwise.operators.bounded import broadcast_if_small, never_broadcast, small_frame
 from tillwise.operators.cleaning import carded
-from tillwise.operators.ranking import across_report
+from tillwise.operators.ranking import across_report, top
 from tillwise.operators.skew import Blocks
 from tillwise.schemas import DOWNGRADE, LATERAL, MIGRATION, UPGRADE
 
 MOVE = ["from_cluster", "to_cluster"]
 N_TOP_FLOWS = 10
 N_TOP_BRANDS = 15
+# The features shown beside a card's history.
+DETAILS = ("discount_ratio", "pct_estore", "is_omnichannel", "tenure_days", "icb_score", "unique_brands", "unique_axes")
 
 
 def transition_counts(events: DataFrame, cluster_ids: Sequence[int]) -> DataFrame:
@@ -128,13 +132,13 @@ def card_histories(log: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def precursor_signals(events: DataFrame, lines: DataFrame) -> DataFrame:
-    """How the lines of the cards with any event are spread over families, markets and the leading brands.
+def movers_purchases(events: DataFrame, lines: DataFrame) -> DataFrame:
+    """The number of lines per family, brand and market among the cards with any event.
 
     Lines are counted per card and kind of product before the join, so a hot card brings one row per kind.
     """
     dimensions = ["axe", "brand", "market"]
-    items = (
+    return (
         carded(lines)
         .groupBy("card_code", *dimensions)
         .count()
@@ -144,12 +148,54 @@ def precursor_signals(events: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("dimension", "item")
         .agg(F.sum("count").alias("n_lines"))
     )
-    same_dimension = Window.partitionBy("dimension")
-    ranked = items.select(
-        "dimension",
-        "item",
-        F.row_number().over(same_dimension.orderBy(F.desc("n_lines"), "item")).alias("rank_no"),
-        "n_lines",
-        percent("n_lines", F.sum("n_lines").over(same_dimension)).alias("pct_lines"),
+
+
+def precursor_signals(items: DataFrame) -> DataFrame:
+    """The ranks and shares of ``movers_purchases``: all families and markets, and the leading brands."""
+    order, is_brand = (F.desc("n_lines"), "item"), F.col("dimension") == "brand"
+    rank = F.row_number().over(Window.partitionBy("dimension").orderBy(*order))
+    ranked = top(items.where(is_brand), N_TOP_BRANDS, *order).union(items.where(~is_brand).withColumn("rank_no", rank))
+    totals = items.groupBy("dimension").agg(F.sum("n_lines").alias("all_lines"))
+    return ranked.join(F.broadcast(totals), "dimension").select(
+        "dimension", "item", "rank_no", "n_lines", percent("n_lines", "all_lines").alias("pct_lines")
+    )
+
+
+def look_up_histories(codes: DataFrame, cards: DataFrame, log: DataFrame, scopes: Mapping[str, date]) -> DataFrame:
+    """For each ``raw_code`` that names one of ``cards``, and each scope, the card's details and its moves in order.
+
+    A code names the card that it spells without padding, else that of its canonical form. Moves are matched by
+    canonical form, up to the scope's last day. A card without any gets one row with ``step_no`` 0.
+    """
+    details = never_broadcast(cards.select("card_code", F.struct("card_code", "cluster_id", *DETAILS).alias("card")))
+    asked = (
+        codes.withColumns({"trimmed": F.trim("raw_code"), "code": evaluated_once(canonical_code("raw_code"))})
+        .join(details.toDF("trimmed", "as_spelt"), "trimmed", "left")
+        .join(details.toDF("code", "as_canonical"), "code", "left")
+        .select("code", "raw_code", F.coalesce("as_spelt", "as_canonical").alias("card"))
+        .dropna(subset="card")
+        .withColumn("scope", F.explode(F.lit(list(scopes))))
+    )
+    order, described = ("event_date", "event_no"), (*MOVE, "direction", "phase")
+    moves = (
+        log.where(F.col("event_type") == MIGRATION)
+        .select(evaluated_once(canonical_code("card_code")).alias("code"), *order, *described)
+        .dropna(subset="code")
+        .withColumn("n_steps", F.lit(1))
+    )
+    in_scope = F.col("event_date") <= lookup(scopes, "scope")
+    latest = (
+        moves.withColumn("scope", F.explode(F.lit(list(scopes))))
+        .where(in_scope)
+        .groupBy("code", "scope")
+        .agg(F.max_by("direction", F.struct(*order)).alias("last_direction"), F.count("*").alias("n_moves"))
+    )
+    asked = asked.join(never_broadcast(latest), ["code", "scope"], "left")
+
+    # A scope is a beginning of the log, so a move has the same step in every scope that holds it.
+    blocks = Blocks.measure(moves, "code", *order)
+    histories = blocks.look_up(blocks.with_preceding(moves, ["n_steps"]), asked).where(in_scope)
+    step_no = or_zero(F.col("n_steps_before") + 1).alias("step_no")
+    return histories.unionByName(asked.where("n_moves IS NULL"), allowMissingColumns=True).select(
+        "scope", "raw_code", step_no, "card.*", "event_no", "event_date", *described, "last_direction"
     )
-    return ranked.where((F.col("dimension") != "brand") | (F.col("rank_no") <= N_TOP_BRANDS))

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import lookup, utc_date
+from tillwise.functions.columns import lookup, order_number, utc_date
 from tillwise.functions.parsing import mentions_any
 from tillwise.operators.bounded import never_broadcast
 from tillwise.operators.cleaning import carded
@@ -54,7 +54,8 @@ class Purchases:
 
         A card that has spent nothing has a discount ratio of 0, so what it is given until then never enters the ratio.
         """
-        place = F.struct(*self.blocks.order)
+        time, number = self.blocks.order
+        place = order_number(F.unix_date(time) if time == "ticket_date" else F.unix_micros(time), number)
         first_paid = self.tickets.where(F.col("sales") > 0).groupBy("card_code").agg(F.min(place).alias("first_paid"))
         return (
             self.blocks.look_up(self.gifts, first_paid)
@@ -75,7 +76,7 @@ def replayed_lines(lines: DataFrame, calendar: Calendar) -> DataFrame:
     return applied.withColumns(
         {
             "phase": _phase_of(day, calendar),
-            "place": F.struct(day, "row_no"),
+            "place": order_number(F.unix_date(day), "row_no"),
             "gift_salt": F.when(is_gift, F.pmod(F.hash("row_no"), GIFT_SALTS)),
         }
     )
@@ -85,7 +86,7 @@ def ticket_totals(lines: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per ticket of ``replayed_lines``. A ticket applies as a whole, at the place of its first line."""
     return lines.groupBy(*TICKET_KEY).agg(
         F.min("transaction_date").alias("ticket_date"),
-        F.min("place")["row_no"].alias("ticket_no"),
+        F.min_by("row_no", "place").alias("ticket_no"),
         F.min(F.when(F.col("sales_eur") > 0, F.col("place"))).alias("first_paid_place"),
         F.expr("bit_or(shiftleft(1L, gift_salt))").alias("gift_salts"),
         _recency_of(F.max("transaction_date"), calendar).alias("recency"),

@@ -1,14 +1,8 @@
 """The whole chain from a raw export to personas, migrations and business value, resumable stage by stage."""
 
-import logging
-import uuid
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.errors import DataError
 from tillwise.functions.columns import or_zero
 from tillwise.functions.money import lifetime_value
 from tillwise.operators.features import card_features
@@ -33,30 +27,12 @@ from tillwise.settings import (
 )
 from tillwise.sources.models import load_model, model_paths
 from tillwise.sources.persona_cards import persona_cards_path
-from tillwise.sources.storage import (
-    Location,
-    child,
-    is_committed,
-    output_folder,
-    qualified,
-    read_report,
-    size_bytes,
-    write_report,
-)
-from tillwise.sources.tables import Inputs, Source, existing_table_path, read_table, staged, table_path, write_table
+from tillwise.sources.stages import Stage, run_stages, table_fingerprints
+from tillwise.sources.storage import Location, child, output_folder
+from tillwise.sources.tables import Inputs, Source, read_table, staged, table_path, write_table
 
 __all__ = ["segmentation_end_to_end"]
 
-logger = logging.getLogger(__name__)
-
-
-class Stage(NamedTuple):
-    """A step of the chain and the paths that it must leave behind."""
-
-    name: str
-    run: Callable[[], object]
-    outputs: Sequence[str]
-
 
 def segmentation_end_to_end(
     spark: SparkSession,
@@ -103,36 +79,11 @@ def segmentation_end_to_end(
         ),
         Stage("business", lambda: business_kpi_table(spark, results, folder, economics), tables("business_kpis")),
     ]
-    delivery = existing_table_path(spark, source, "ticket_lines")
-    basis = repr((qualified(spark, delivery), size_bytes(spark, delivery), calendar, vocabulary, training, economics))
+    basis = repr((table_fingerprints(spark, source, "ticket_lines"), calendar, vocabulary, training, economics))
     run_stages(spark, stages, child(folder, "stages"), basis)
     return _card_summary(spark, folder, economics)
 
 
-def run_stages(spark: SparkSession, stages: Sequence[Stage], marker_folder: str, basis: str) -> None:
-    """Run the stages that are not finished, in order, and check at the end that every output is there.
-
-    A finished stage leaves a marker that names what it was built on: ``basis`` for the first, the run of the stage
-    before for the others. Redoing a stage, or changing the basis, thus makes all later stages run again.
-    """
-
-    def missing(outputs: Sequence[str]) -> list[str]:
-        return [path for path in outputs if not is_committed(spark, path)]
-
-    for stage in stages:
-        marker = read_report(spark, marker_folder, stage.name) or {}
-        if marker.get("built_on") == basis and not missing(stage.outputs):
-            logger.info("stage %s is finished; skipping it", stage.name)
-        else:
-            write_report(spark, marker_folder, stage.name, {"status": "running"})
-            stage.run()
-            marker = {"status": "finished", "built_on": basis, "run": uuid.uuid4().hex}
-            write_report(spark, marker_folder, stage.name, marker)
-        basis = marker["run"]
-    if absent := missing([path for stage in stages for path in stage.outputs]):
-        raise DataError(f"the run ended without these outputs: {', '.join(absent)}")
-
-
 def _build_train_profiles(
     spark: SparkSession, source: Source, folder: str, calendar: Calendar, vocabulary: Vocabulary
 ) -> None:

@@ -1,13 +1,25 @@
 """Reports on the migration log, and the job that turns it into marketing contacts."""
 
+import re
+from collections.abc import Mapping
+from datetime import date
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwise.errors import DataError, SettingsError
+from tillwise.functions.parsing import canonical_code
 from tillwise.operators import follow_ups, migrations
+from tillwise.operators.bounded import small_frame
 from tillwise.operators.follow_ups import SegmentSpend
+from tillwise.plans.ingest import read_raw_lines
 from tillwise.plans.modelling import read_segmented_cards
-from tillwise.settings import DEFAULT_ECONOMICS, Economics
+from tillwise.schemas import CONTACT_TYPES
+from tillwise.session import run_together
+from tillwise.settings import DEFAULT_ECONOMICS, DEFAULT_SCOPES, Economics
 from tillwise.sources.models import load_cluster_ids
-from tillwise.sources.storage import Location, output_folder
+from tillwise.sources.storage import Location, child, output_folder
 from tillwise.sources.tables import Source, append_new_rows, read_lookup, read_table, write_table
 
 __all__ = [
@@ -21,8 +33,12 @@ __all__ = [
     "crm_campaign_returns",
     "top_churn_alerts",
     "top_downgraded_cards",
+    "scoped_migration_report",
+    "look_up_card_history",
 ]
 
+REPORT_FIGURES = "n_events cumulative_events pct_events n_cards rank_no persona_name recoverable saving_30d".split()
+
 
 def migration_matrix(spark: SparkSession, source: Source, output_dir: Location | None = None) -> DataFrame:
     """Count the logged moves between every two segments.
@@ -61,10 +77,13 @@ def migration_action_triggers(spark: SparkSession, source: Source, output_dir: L
     """Queue one marketing contact per migration, with its channel and due date, in table ``contact_outbox``.
 
     Only events that the outbox does not hold yet are appended, so the job can run whenever the log has grown.
+    Events are recognised by what they say, so logs that number them differently can feed one outbox.
     """
     rules, actions = (read_lookup(spark, source, name) for name in ("migration_rules", "crm_actions"))
-    contacts = follow_ups.contacts(_log(spark, source), rules, actions)
-    return append_new_rows(contacts, output_folder(spark, output_dir, "contacts"), "contact_outbox", key="event_no")
+    contacts = follow_ups.contacts(follow_ups.distinct_events(_log(spark, source)), rules, actions)
+    queued = contacts.select("event_no", "card_code", *CONTACT_TYPES, "event_key")
+    folder = output_folder(spark, output_dir, "contacts")
+    return append_new_rows(queued, folder, "contact_outbox", key="event_key").drop("event_key")
 
 
 def crm_event_savings(spark: SparkSession, source: Source, economics: Economics = DEFAULT_ECONOMICS) -> DataFrame:
@@ -90,6 +109,70 @@ def top_downgraded_cards(spark: SparkSession, source: Source, economics: Economi
     return follow_ups.costliest_downgrades(_savings(spark, source, economics))
 
 
+def scoped_migration_report(
+    spark: SparkSession,
+    source: Source,
+    output_dir: Location | None = None,
+    scopes: Mapping[str, date | str] | None = None,
+    economics: Economics = DEFAULT_ECONOMICS,
+) -> DataFrame:
+    """Write the timeline, matrix, breakdown, churn alerts and top downgrades as they stood on chosen dates.
+
+    ``scopes`` gives each report's name and last day. Its five sections go to ``migration_report/<name>``, so a rerun
+    replaces only the scopes that it is given. Returns the main figures of every written row.
+    """
+    folder = child(output_folder(spark, output_dir, "migration-report"), "migration_report")
+    spend, names = SegmentSpend.of(read_segmented_cards(spark, source)), read_lookup(spark, source, "persona_names")
+    cluster_ids = load_cluster_ids(spark, source)
+
+    def publish(scope: str, section: str, key: list[str], rows: DataFrame) -> DataFrame:
+        item = F.concat_ws("/", *(F.col(name).cast("string") for name in key))
+        figures = ((F.col(name) if name in rows.columns else F.lit(None)).alias(name) for name in REPORT_FIGURES)
+        stored = write_table(rows, child(folder, scope), section)
+        return stored.select(F.lit(scope).alias("scope"), F.lit(section).alias("section"), item.alias("item"), *figures)
+
+    writes = []
+    for scope, last_day in _last_days(scopes).items():
+        log = _log(spark, source).where(F.col("event_date") <= last_day)
+        savings = follow_ups.event_savings(log, spend, economics)
+        sections = [
+            ("migration_timeline", ["direction", "event_date"], migrations.timeline(log)),
+            ("migration_matrix", migrations.MOVE, migrations.transition_counts(log, cluster_ids)),
+            ("migration_breakdown", ["dimension", "item"], migrations.breakdown(log)),
+            ("top_churn_alerts", ["from_cluster"], follow_ups.churn_alerts(log, spend, names, economics)),
+            ("top_downgraded_cards", ["event_no"], follow_ups.costliest_downgrades(savings)),
+        ]
+        writes += [partial(publish, scope, *section) for section in sections]
+    return reduce(DataFrame.union, run_together(spark, *writes))
+
+
+def look_up_card_history(
+    spark: SparkSession, source: Source, card_code: str | None = None, scopes: Mapping[str, date | str] | None = None
+) -> DataFrame:
+    """Give a card's segment, detail figures and moves, however its code is spelt.
+
+    Without ``card_code``, every spelling in ``ticket_lines`` is looked up and those without a profile are left out;
+    a given code without a profile is an error. ``scopes`` gives the name and last day of each period to report on.
+    """
+    cards, log = read_segmented_cards(spark, source), _log(spark, source)
+    if card_code is None:
+        codes = read_raw_lines(spark, source).where(F.trim("card_code") != "").select("card_code").distinct()
+    else:
+        codes = small_frame(spark, [(card_code,)], "card_code string")
+        trimmed, canonical = codes.select(F.trim("card_code"), canonical_code("card_code")).first()
+        cards = cards.where(F.col("card_code").isin(trimmed, canonical))
+        log = log.where(canonical_code("card_code") == canonical)
+        if cards.isEmpty():
+            raise DataError(f"card code {card_code!r} matches no profile")
+    return migrations.look_up_histories(codes.toDF("raw_code"), cards, log, _last_days(scopes))
+
+
+def _last_days(scopes: Mapping[str, date | str] | None) -> dict[str, date]:
+    if not all(re.fullmatch(r"[\w-]+", name) for name in scopes or ()):
+        raise SettingsError("a scope's name may hold only letters, digits, hyphens and underscores")
+    return {name: date.fromisoformat(str(day)) for name, day in (scopes or DEFAULT_SCOPES).items()}
+
+
 def _log(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, "migration_log")
 

@@ -21,9 +21,10 @@ from tillwise.plans.modelling import read_segmented_cards
 from tillwise.schemas import EVENT_COLUMNS, FEATURES
 from tillwise.session import run_together
 from tillwise.settings import DEFAULT_CALENDAR, Calendar, Phase
-from tillwise.sources.models import load_model
-from tillwise.sources.storage import Location, child, is_committed, output_folder, write_report
-from tillwise.sources.tables import Source, read_table, staged, table_path, write_table
+from tillwise.sources.models import MODEL_SCHEMAS, load_model
+from tillwise.sources.stages import Stage, run_stages, table_fingerprints
+from tillwise.sources.storage import Location, child, output_folder, write_report
+from tillwise.sources.tables import Source, read_table, staged, table_path, write_partitions, write_table
 
 __all__ = [
     "replay_migrations",
@@ -71,9 +72,9 @@ def replay_steps(spark: SparkSession, source: Source, purchases: Purchases, mode
 
 
 def publish_events(steps: DataFrame, model: SegmentModel, folder: str, calendar: Calendar) -> DataFrame:
-    """Write ``migration_events``, which is returned, and the from-to counts as ``replay_matrix``."""
+    """Write ``migration_events`` by phase, which is returned, and the from-to counts as ``replay_matrix``."""
     events = replay.migration_events(steps, calendar).select("event_no", *EVENT_COLUMNS)
-    events = write_table(events, folder, "migration_events")
+    events = write_partitions(events, folder, "migration_events", by="phase")
     counts = migrations.transition_counts(events, model.cluster_ids)
     write_table(migrations.transition_matrix(counts, model.cluster_ids), folder, "replay_matrix")
     return events
@@ -114,24 +115,27 @@ def upsert_replayed_profiles(
 ) -> DataFrame:
     """Merge the held-back purchases into a table of current profiles and segments, phase by phase.
 
-    The folder ``current_profiles`` gets a version for the stored profiles and one for each phase. A finished version
-    is never written again, so a restart goes on from the last one and applies no ticket twice.
+    The folder ``current_profiles`` gets a version for the stored profiles and one for each phase. A restart goes on
+    from the last finished one and applies no ticket twice. If the lines, profiles, model or calendar have changed
+    since, the versions are built again.
     """
     versions = child(output_folder(spark, output_dir, "upsert"), "current_profiles")
     model = load_model(spark, source)
     held_back = cache(lambda: read_held_back(spark, source, calendar))
 
-    def version(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        is_finished = is_committed(spark, table_path(versions, name))
-        return read_table(spark, versions, name) if is_finished else write_table(build(), versions, name)
+    def version(name: str, build: Callable[[], DataFrame]) -> Stage:
+        return Stage(name, lambda: write_table(build(), versions, name), [table_path(versions, name)])
 
-    def merged(profiles: DataFrame, phase: Phase) -> DataFrame:
-        return merge_phase(profiles, held_back().purchases, phase, model)
+    def merged(earlier: str, phase: Phase) -> DataFrame:
+        return merge_phase(read_table(spark, versions, earlier), held_back().purchases, phase, model)
 
-    current = version("stored", lambda: opening_profiles(_stored_profiles(spark, source), model))
+    stages = [version("stored", lambda: opening_profiles(_stored_profiles(spark, source), model))]
     for phase in calendar.phases:
-        current = version(f"through_{phase.end}", partial(merged, current, phase))
-    return current.drop("merged_through")
+        if (name := f"through_{phase.end}") != stages[-1].name:
+            stages.append(version(name, partial(merged, stages[-1].name, phase)))
+    inputs = table_fingerprints(spark, source, "ticket_lines", "card_profiles", *MODEL_SCHEMAS)
+    run_stages(spark, stages, child(versions, "stages"), repr((inputs, calendar)))
+    return read_table(spark, versions, stages[-1].name).drop("merged_through")
 
 
 def seasonality_effect_on_migrations(
@@ -155,7 +159,8 @@ def migration_precursor_signals(
     """Show the families, brands and markets that the cards with a replayed event bought from the split on."""
     held_back = read_held_back(spark, source, calendar, more_columns=("axe", "brand", "market"))
     steps = replay_steps(spark, source, held_back.purchases, load_model(spark, source))
-    return migrations.precursor_signals(replay.migration_events(steps, calendar), held_back.lines)
+    items = migrations.movers_purchases(replay.migration_events(steps, calendar), held_back.lines)
+    return migrations.precursor_signals(staged(items, "movers-purchases"))
 
 
 def value_tier_migrations(
@@ -167,7 +172,7 @@ def value_tier_migrations(
     lower cluster id for a better one. Here a move between segments of about equal spend is ``lateral``.
     """
     model = load_model(spark, source)
-    tiers = SegmentSpend.of(read_segmented_cards(spark, source)).tiers(model.cluster_ids, tier_tolerance)
+    tiers = SegmentSpend.of(read_segmented_cards(spark, source)).tiers(model, tier_tolerance)
     steps = replay_steps(spark, source, read_held_back(spark, source, calendar).purchases.counted_per_ticket(), model)
     return replay.migration_events(steps, calendar, tiers).select(*EVENT_COLUMNS)
 

@@ -107,6 +107,9 @@ EVENT_COLUMNS = (
     "event_type",
 )
 
+# What a marketing contact adds to its event.
+CONTACT_TYPES = {"rule_no": "bigint", "action_text": "string", "contact_channel": "string", "due_date": "date"}
+
 # Values of a migration event's direction and event_type.
 UPGRADE = "upgrade"
 DOWNGRADE = "downgrade"
@@ -115,6 +118,8 @@ NEW_CLIENT = "new_client"
 MIGRATION = "migration"
 NEW_CLIENT_ASSIGNMENT = "new_client_assignment"
 
+PLAYBOOK_TEXTS = ("title", "urgency", "contact_channel", "detail")
+
 # The columns that batch jobs rely on in each input table. Raw lines are left out on purpose: the quality checks must
 # be able to read a delivery that lacks columns.
 TABLE_TYPES = {
@@ -124,7 +129,8 @@ TABLE_TYPES = {
     "migration_log": MIGRATION_LOG_TYPES,
     "persona_names": {"cluster_id": "bigint", "persona_name": "string"},
     "crm_actions": {"direction": "string", "action_text": "string", "contact_channel": "string"},
-    "playbook_entries": {"entry_no": "bigint", "cluster_id": "bigint", "title": "string"},
+    "playbook_entries": {"entry_no": "bigint", "cluster_id": "bigint", **dict.fromkeys(PLAYBOOK_TEXTS, "string")},
+    "advice_texts": {"advice_code": "string", "advice_text": "string"},
     "migration_rules": {
         "rule_no": "bigint",
         "from_cluster": "bigint",
@@ -134,6 +140,11 @@ TABLE_TYPES = {
         "delay_days": "int",
     },
 }
+OPTIONAL_COLUMNS = {
+    "card_profiles": ATTRIBUTES,
+    "corrected_profiles": ATTRIBUTES,
+    "playbook_entries": PLAYBOOK_TEXTS[1:],
+}
 
 
 def ddl(types: Mapping[str, str]) -> str:

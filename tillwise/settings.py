@@ -92,6 +92,8 @@ class Pacing:
     interval_seconds: int | None = None
 
 
+# The stretches of the migration log that are reported on, by their last days.
+DEFAULT_SCOPES = {"jul_sep": date(2024, 9, 30), "jul_dec": date.max}
 DEFAULT_CALENDAR = Calendar()
 DEFAULT_VOCABULARY = Vocabulary()
 DEFAULT_TRAINING = Training()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
 from tillwise.operators.bounded import never_broadcast, small_frame
-from tillwise.schemas import ATTRIBUTES, TABLE_TYPES, ddl, require_columns
+from tillwise.schemas import OPTIONAL_COLUMNS, TABLE_TYPES, ddl, require_columns
 from tillwise.sources.storage import Location, child, exists, is_file, qualified, scratch_dir
 
 logger = logging.getLogger(__name__)
@@ -53,14 +53,14 @@ def existing_table_path(spark: SparkSession, source: Source, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Read table ``name`` with its declared columns and types; only a holder's attributes may be absent.
+    """Read table ``name`` with its declared columns and types; absent optional columns are null.
 
     A path that ends in ``.csv`` is read as CSV with a header.
     """
     path = existing_table_path(spark, source, name)
     types = TABLE_TYPES.get(name, {})
     table = spark.read.csv(path, **CSV_DIALECT) if path.endswith(".csv") else spark.read.parquet(path)
-    require_columns(table, (column for column in types if column not in ATTRIBUTES), name)
+    require_columns(table, (column for column in types if column not in OPTIONAL_COLUMNS.get(name, ())), name)
     stored = dict(table.dtypes)
     conversions = {
         column: (F.col(column) if column in stored else F.lit(None)).cast(kind)
@@ -85,6 +85,18 @@ def write_table(frame: DataFrame, folder: Location, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_partitions(frame: DataFrame, folder: Location, name: str, by: str, keep_others: bool = False) -> DataFrame:
+    """Like ``write_table``, with a subfolder for each value of column ``by``, so that a filter on it reads no other.
+
+    With ``keep_others``, only the values that ``frame`` has are replaced.
+    """
+    path, mode = table_path(folder, name), "dynamic" if keep_others else "static"
+    _replacing(frame, path).option("partitionOverwriteMode", mode).partitionBy(by).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    # Without rows there is no file, and so no schema for later readers.
+    return stored if keep_others or not stored.isEmpty() else write_table(frame.limit(0), folder, name)
+
+
 def export_csv(frame: DataFrame, folder: Location, name: str) -> None:
     """Publish ``frame`` as CSV files with a header in ``<folder>/<name>.csv``. Nested values become JSON text."""
     nested = {column: F.to_json(column) for column, kind in frame.dtypes if kind.startswith(("array", "struct"))}

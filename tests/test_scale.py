@@ -5,15 +5,21 @@ import pickle
 import re
 import sys
 from contextlib import redirect_stdout
+from datetime import date
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from tests.support import spark_settings
 from tests.tables import line, profile, write_tables
+from tillwise.operators.features import in_sets, unscored_features
+from tillwise.operators.purchases import replayed_lines, ticket_totals
 from tillwise.plans import exploration, features, migrations, modelling, personas, quality, replay, value
-from tillwise.settings import DEFAULT_CALENDAR
+from tillwise.plans.ingest import read_clean_lines
+from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_VOCABULARY
 from tillwise.sources.storage import read_report, scratch_dir, write_report
 
 PLANNED_REPORTS = [
@@ -60,6 +66,15 @@ def test_scoring_cards_needs_no_join_and_is_not_repeated(spark, sample_dir):
     assert plan.count("array_min") == 1
 
 
+def test_no_aggregate_sorts_the_lines(spark, sample_dir):
+    lines = read_clean_lines(spark, sample_dir)
+    both_sets = unscored_features(in_sets(lines, F.lit(["full", "train"])), date.max, DEFAULT_VOCABULARY)
+    tickets = ticket_totals(replayed_lines(lines, DEFAULT_CALENDAR), DEFAULT_CALENDAR)
+    for frame, n_scans in ((both_sets, 4), (tickets, 1)):
+        nodes = re.findall(r"(\w+Aggregate|Scan parquet) +\(", plan_of(frame))
+        assert [node for node, below in pairwise(nodes) if below == "Scan parquet"] == ["HashAggregate"] * n_scans
+
+
 def test_executors_do_not_need_the_package(spark, awkward_dir, monkeypatch):
     frame_class, shipped = type(spark.range(0)), []
     map_in_arrow = frame_class.mapInArrow

@@ -3,6 +3,9 @@
 No step gathers a card's lines. Each starts with a partial aggregation on a finer key (card and ticket, card and brand,
 card and month), so a card with a third of all lines is spread over every task. The only lists built per card are its
 purchase days and months, which the calendar bounds. The parts meet in joins that reuse their partitioning by card.
+
+Lines may carry a ``feature_set``. Each set is then described by its own lines alone, but all sets share every scan and
+shuffle.
 """
 
 from collections.abc import Mapping, Sequence
@@ -35,6 +38,7 @@ FACET_FIGURES = {
     "axe": ("unique_axes", "axe_entropy", "top_axe_share"),
     "channel": ("nb_channels",),
 }
+SET = "feature_set"
 MIN_TREND_MONTHS = 3
 FLAT_TREND = 1e-9
 
@@ -50,11 +54,26 @@ def card_features(
     parts = (
         _ticket_figures(lines if basket_lines is None else basket_lines, as_of, vocabulary),
         with_curiosity(_facet_figures(lines, list(FACET_FIGURES))),
-        _monthly_trend(lines),
-        _line_figures(lines, vocabulary),
+        _monthly_figures(lines, vocabulary),
+        latest_attributes(lines),
+    )
+    return _side_by_side(*parts).selectExpr("card_code", *_as_doubles(), *ATTRIBUTES)
+
+
+def unscored_features(lines: DataFrame, as_of: date | Column, vocabulary: Vocabulary) -> DataFrame:
+    """``card_features`` with a curiosity score of 0, which is all that depends on a card's own lines alone."""
+    parts = (
+        _ticket_figures(lines, as_of, vocabulary),
+        _facet_figures(lines, list(FACET_FIGURES)).withColumn("icb_score", F.lit(0.0)),
+        _monthly_figures(lines, vocabulary),
+        latest_attributes(lines),
     )
-    features = (f"coalesce(CAST({name} AS DOUBLE), 0D) AS {name}" for name in FEATURES)
-    return _side_by_side(*parts).selectExpr("card_code", *features, *ATTRIBUTES)
+    return _side_by_side(*parts).selectExpr(*_owner(lines), *_as_doubles(), *ATTRIBUTES)
+
+
+def in_sets(lines: DataFrame, sets: Column) -> DataFrame:
+    """The lines with a ``feature_set``, once for each of the few sets that the array ``sets`` names for them."""
+    return carded(lines).withColumn(SET, F.explode(sets))
 
 
 def rfm(lines: DataFrame, as_of: date) -> DataFrame:
@@ -76,28 +95,35 @@ def channel_mix(lines: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -
 
 def market_mix(lines: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """The shares of spend on exclusive, selective and own-label ranges."""
-    return _line_figures(lines, vocabulary).select("card_code", *MARKET_FEATURES)
+    return _monthly_figures(lines, vocabulary).select("card_code", *MARKET_FEATURES)
 
 
 def rhythm(lines: DataFrame) -> DataFrame:
     """Days from first to last ticket, mean and spread of the gaps between tickets, and the trend of monthly spend."""
-    return _side_by_side(_ticket_figures(lines), _monthly_trend(lines)).select("card_code", *TEMPORAL_FEATURES)
+    return _side_by_side(_ticket_figures(lines), _monthly_figures(lines)).select("card_code", *TEMPORAL_FEATURES)
 
 
 def latest_attributes(lines: DataFrame) -> DataFrame:
-    """For each attribute of the holder on its own, the last non-null value in export order."""
-    return _line_figures(lines).select("card_code", *ATTRIBUTES)
+    """For each attribute of the holder on its own, the last non-null value in export order.
+
+    Spark sorts to pick among texts, so lines are first reduced to the few combinations of values that a card has had.
+    """
+    combinations = carded(lines).groupBy(*_owner(lines), *ATTRIBUTES).agg(F.max("row_no").alias("row_no"))
+    return combinations.groupBy(*_owner(lines)).agg(*(last_known(name, "row_no").alias(name) for name in ATTRIBUTES))
 
 
 def with_curiosity(
     cards: DataFrame, points: Mapping[str, float] = CURIOSITY_POINTS, name: str = "icb_score"
 ) -> DataFrame:
-    """Add a curiosity score: each measure earns its ``points`` in proportion to its maximum over all cards."""
+    """Add a curiosity score: each measure earns its ``points`` in proportion to its maximum over the set of cards."""
     # Taking the maximum of every feature keeps both uses of ``cards`` alike, so that Spark shares their shuffles.
-    features = (name for name in cards.columns if name in FEATURES)
-    maxima = cards.agg(F.struct(*(F.max(name).alias(name) for name in features))).scalar()
+    maxima = F.struct(*(F.max(name).alias(name) for name in cards.columns if name in FEATURES)).alias("maxima")
+    if SET in cards.columns:
+        cards = cards.join(F.broadcast(cards.groupBy(SET).agg(maxima)), SET)
+    else:
+        cards = cards.withColumn("maxima", cards.agg(maxima).scalar())
     score = sum(weight * ratio_or_zero(measure, f"maxima.{measure}") for measure, weight in points.items())
-    return cards.withColumn("maxima", maxima).withColumn(name, score).drop("maxima")
+    return cards.withColumn(name, score).drop("maxima")
 
 
 def zero_filled(profiles: DataFrame) -> DataFrame:
@@ -106,8 +132,16 @@ def zero_filled(profiles: DataFrame) -> DataFrame:
     return profiles.withColumns({name: F.expr(f"coalesce({name}, 0D)") for name in features})
 
 
+def _owner(rows: DataFrame) -> list[str]:
+    return [SET, "card_code"] if SET in rows.columns else ["card_code"]
+
+
+def _as_doubles() -> list[str]:
+    return [f"coalesce(CAST({name} AS DOUBLE), 0D) AS {name}" for name in FEATURES]
+
+
 def _side_by_side(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda left, right: left.join(never_broadcast(right), "card_code", "left"), parts)
+    return reduce(lambda left, right: left.join(never_broadcast(right), _owner(left), "left"), parts)
 
 
 def _ticket_figures(
@@ -116,7 +150,7 @@ def _ticket_figures(
     """Everything that follows from a card's tickets. Lines without a ticket count for money and recency only."""
     tickets = (
         carded(lines)
-        .groupBy("card_code", "ticket_id")
+        .groupBy(*_owner(lines), "ticket_id")
         .agg(
             F.sum("sales_eur").alias("sales"),
             F.sum("discount_eur").alias("discount"),
@@ -128,7 +162,7 @@ def _ticket_figures(
     )
     is_ticket = F.col("ticket_id").isNotNull()
     n_tickets = F.count("ticket_id")
-    cards = tickets.groupBy("card_code").agg(
+    cards = tickets.groupBy(*_owner(lines)).agg(
         F.date_diff(F.lit(as_of), F.max("last_date")).alias("recency_days"),
         n_tickets.alias("frequency"),
         F.sum("sales").alias("monetary"),
@@ -162,8 +196,8 @@ def _facet_figures(lines: DataFrame, facets: Sequence[str]) -> DataFrame:
     """How a card's spend is spread over the non-null values of each facet, all facets in one aggregation."""
     spend = (
         carded(lines)
-        .select("card_code", "sales_eur", F.posexplode(F.array(*facets)).alias("facet", "item"))
-        .groupBy("card_code", "facet", "item")
+        .select(*_owner(lines), "sales_eur", F.posexplode(F.array(*facets)).alias("facet", "item"))
+        .groupBy(*_owner(lines), "facet", "item")
         .agg(F.sum("sales_eur").alias("sales"))
     )
     sales, figures = F.col("sales"), []
@@ -175,34 +209,28 @@ def _facet_figures(lines: DataFrame, facets: Sequence[str]) -> DataFrame:
         entropy = F.greatest(F.log2(total) - F.sum(paid * F.log2(paid)) / total, F.lit(0.0))
         measures = (F.count_if(is_item), F.when(largest < total, entropy).otherwise(0.0), ratio_or_zero(largest, total))
         figures += [measure.alias(name) for measure, name in zip(measures, FACET_FIGURES[facet])]
-    cards = spend.groupBy("card_code").agg(*figures)
+    cards = spend.groupBy(*_owner(lines)).agg(*figures)
     if "channel" in facets:
         cards = cards.withColumn("is_omnichannel", (F.col("nb_channels") >= 2).cast("int"))
     return cards
 
 
-def _monthly_trend(lines: DataFrame) -> DataFrame:
-    """The least-squares slope of spend over the months in which a card bought; idle months are skipped."""
+def _monthly_figures(lines: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Market shares, and the least-squares slope of spend over the months in which a card bought."""
+    markets = dict(
+        zip(MARKET_FEATURES, (vocabulary.exclusive_market, vocabulary.selective_market, vocabulary.house_market))
+    )
+    market_sales = (sum_where(F.col("market") == market, "sales_eur").alias(name) for name, market in markets.items())
+    shares = (ratio_or_zero(F.sum(name), F.sum("sales")).alias(name) for name in markets)
     cards = (
         carded(lines)
-        .groupBy("card_code", F.trunc("transaction_date", "month").alias("month"))
-        .agg(F.sum("sales_eur").alias("sales"))
-        .groupBy("card_code")
-        .agg(F.sort_array(F.collect_list(F.struct("month", "sales"))).alias("months"))
+        .groupBy(*_owner(lines), F.trunc("transaction_date", "month").alias("month"))
+        .agg(F.sum("sales_eur").alias("sales"), *market_sales)
+        .groupBy(*_owner(lines))
+        .agg(F.sort_array(F.collect_list(F.struct("month", "sales"))).alias("months"), *shares)
     )
     n_months = F.size("months").cast("double")
     co_moment = array_sum(F.transform("months", lambda month, index: (index - (n_months - 1) / 2) * month["sales"]))
     slope = F.when(n_months >= MIN_TREND_MONTHS, F.try_divide(12 * co_moment, n_months * (n_months * n_months - 1)))
     trend = F.when(F.abs("slope") > FLAT_TREND, F.col("slope")).otherwise(0.0)
-    return cards.withColumn("slope", slope).select("card_code", trend.alias("trend_spend_monthly"))
-
-
-def _line_figures(lines: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
-    """What one aggregation of a card's lines gives: market shares and the holder's attributes."""
-    markets = (vocabulary.exclusive_market, vocabulary.selective_market, vocabulary.house_market)
-    shares = (
-        ratio_or_zero(sum_where(F.col("market") == market, "sales_eur"), F.sum("sales_eur")).alias(name)
-        for name, market in zip(MARKET_FEATURES, markets)
-    )
-    attributes = (last_known(name, "row_no").alias(name) for name in ATTRIBUTES)
-    return carded(lines).groupBy("card_code").agg(*shares, *attributes)
+    return cards.withColumn("slope", slope).select(*_owner(lines), *markets, trend.alias("trend_spend_monthly"))

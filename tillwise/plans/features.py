@@ -66,13 +66,16 @@ def build_feature_store(
     folder = output_folder(spark, output_dir, "features")
     train, held_back = split_delivery(spark, source, folder, calendar)
     all_lines = train.unionByName(held_back.select(*FEATURE_INPUTS))
+    is_train = F.col("transaction_date") < calendar.split_date
+    lines = features.in_sets(all_lines, F.when(is_train, F.lit(["full", "train"])).otherwise(F.lit(["full"])))
+    both_sets = staged(features.unscored_features(lines, calendar.as_of, vocabulary), "profiles")
 
-    def publish(feature_set: str, lines: DataFrame) -> DataFrame:
-        profiles = features.card_features(lines, calendar.as_of, vocabulary)
+    def publish(feature_set: str) -> DataFrame:
+        profiles = features.with_curiosity(both_sets.where(F.col(features.SET) == feature_set).drop(features.SET))
         stored = write_table(profiles, folder, f"{feature_set}_profiles")
-        return stored.select(F.lit(feature_set).alias("feature_set"), "*")
+        return stored.select(F.lit(feature_set).alias(features.SET), "*")
 
-    full_set, train_set = run_together(spark, lambda: publish("full", all_lines), lambda: publish("train", train))
+    full_set, train_set = run_together(spark, lambda: publish("full"), lambda: publish("train"))
     return full_set.unionByName(train_set)
 
 

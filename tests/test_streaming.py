@@ -4,7 +4,7 @@ import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -14,16 +14,18 @@ from pyspark.errors import StreamingQueryException
 from tests.sql_cases import SQL_OF
 from tests.support import assert_same_rows, keyed, rows_of, sql_rows
 from tests.tables import event, line, message, profile, spend_model, write_file, write_tables
+from tillwise.operators.bounded import small_frame
 from tillwise.plans.migrations import card_migration_history
 from tillwise.plans.replay import replay_migrations
 from tillwise.schemas import EVENT_COLUMNS
-from tillwise.settings import Pacing
+from tillwise.settings import DEFAULT_CALENDAR, Pacing
 from tillwise.sources.tables import Inputs
-from tillwise.streaming import batches
-from tillwise.streaming.batches import StreamFolder, UpsertedTable
+from tillwise.streaming.batches import AppendedTable, StreamFolder
+from tillwise.streaming.contacts import stream_marketing_contacts
 from tillwise.streaming.counts import stream_daily_migration_counts
 from tillwise.streaming.intake import Intake, stream_ticket_intake
-from tillwise.streaming.profiles import stream_migration_events, stream_profile_updates
+from tillwise.streaming.keyed import UpsertedTable
+from tillwise.streaming.profiles import LiveSegments, stream_migration_events, stream_profile_updates
 
 FILE_BY_FILE = Pacing(max_files_per_batch=1)
 SECOND, TWO_DAYS = timedelta(seconds=1), timedelta(hours=48)
@@ -72,7 +74,9 @@ def test_live_segments_survive_small_batches_and_a_crash(spark, awkward_dir, tmp
     feed = pq.read_table(awkward_dir / "ticket_feed.parquet").to_pylist()
     feed.sort(key=lambda row: (row["received_at"], row["message_no"]))
     deliver(tmp_path, "ticket_feed", *(feed[start:end][::-1] for start, end in pairwise([0, 120, 210, 300, len(feed)])))
-    monkeypatch.setattr(batches, "SNAPSHOT_INTERVAL", 2)
+    monkeypatch.setattr("tillwise.streaming.keyed.SNAPSHOT_INTERVAL", 2)
+    monkeypatch.setattr("tillwise.streaming.keyed.ROWS_PER_BUCKET", 25)
+    monkeypatch.setattr("tillwise.streaming.batches.MAX_NAMED_BATCHES", 2)
     upsert, crashes = UpsertedTable.upsert, [2]
 
     def upsert_then_crash(table, batch_id, changed):
@@ -91,6 +95,50 @@ def test_live_segments_survive_small_batches_and_a_crash(spark, awkward_dir, tmp
         assert_same_rows(rows_of(result), sql_rows(awkward_dir, SQL_OF[query]))
     assert StreamFolder(spark, tmp_path / "out", "live_segments").n_finished() == 4
 
+    live = LiveSegments(StreamFolder(spark, tmp_path / "out", "live_segments"), tmp_path, DEFAULT_CALENDAR)
+    one_card = live.buckets.locate(small_frame(spark, [(result.first().card_code,)], "card_code string"))
+    read = live.profiles_before(4, one_card).inputFiles()
+    assert live.buckets.n_buckets > 1 and len(one_card.buckets) == 1
+    assert read and all(f"/bucket={min(one_card.buckets)}/" in path for path in read)
+
+
+@pytest.mark.parametrize("earlier_ticket", ["t", "another"])
+def test_a_file_out_of_arrival_order_stops_the_stream(spark, tmp_path, earlier_ticket):
+    earlier = message(1, "a", earlier_ticket, "2025-07-01", SECOND, (10.0, 0.0))
+    deliver(tmp_path, "ticket_feed", [message(2, "a", "t", "2025-07-01", SECOND, (99.0, 0.0))], [earlier])
+    with pytest.raises(StreamingQueryException, match="message 1 precedes message 2"):
+        stream_ticket_intake(spark, tmp_path, tmp_path / "out", FILE_BY_FILE)
+
+
+def test_contacts_are_issued_batch_by_batch_and_once_despite_a_crash(spark, tmp_path, monkeypatch):
+    rules = [
+        {"rule_no": 7, "from_cluster": 2, "to_cluster": 1, "action_text": "Outranked", "delay_days": 9},
+        {"rule_no": 3, "from_cluster": 2, "to_cluster": 1, "action_text": "Thank", "delay_days": 2},
+    ]
+    actions = [{"direction": "upgrade", "action_text": "Invite", "contact_channel": "Post"}]
+    model = spend_model({0: 1000.0, 1: 100.0, 2: 0.0})
+    write_tables(tmp_path, card_profiles=[profile("a")], migration_rules=rules, crm_actions=actions, **model)
+    first = message(1, "a", "t1", "2025-08-01", SECOND, (90.0, 0.0))
+    later = [message(number, card, "t2", "2025-10-05", SECOND, (900.0, 0.0)) for number, card in ((2, "a"), (3, "new"))]
+    deliver(tmp_path, "ticket_feed", [first], [first, *later])
+    write, crashes = AppendedTable.write, [1]
+
+    def write_then_crash(table, batch_id, rows):
+        stored = write(table, batch_id, rows)
+        if "due_date" in rows.columns and batch_id in crashes:
+            crashes.clear()
+            raise RuntimeError("stopped halfway")
+        return stored
+
+    monkeypatch.setattr(AppendedTable, "write", write_then_crash)
+    with pytest.raises(StreamingQueryException, match="stopped halfway"):
+        stream_marketing_contacts(spark, tmp_path, tmp_path / "out", pacing=FILE_BY_FILE)
+    assert StreamFolder(spark, tmp_path / "out", "live_contacts").report(0)["n_contacts"] == 1
+    assert sorted(stream_marketing_contacts(spark, tmp_path, tmp_path / "out", pacing=FILE_BY_FILE).collect()) == [
+        (1, "a", "t1", date(2025, 8, 1), 2, 1, "upgrade", 3, "Thank", None, date(2025, 8, 3)),
+        (2, "a", "t2", date(2025, 10, 5), 1, 0, "upgrade", None, "Invite", "Post", date(2025, 10, 5)),
+    ]
+
 
 def test_stream_and_batch_replay_emit_the_same_migration_log(spark, tmp_path):
     visits = [("a", 1, 40.0), ("b", 2, 30.0), ("a", 3, 900.0), ("b", 4, 30.0), ("b", 5, 700.0)]
@@ -113,7 +161,7 @@ def test_stream_and_batch_replay_emit_the_same_migration_log(spark, tmp_path):
 
 
 def test_daily_counts_correct_earlier_days_across_restarts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "SNAPSHOT_INTERVAL", 2)
+    monkeypatch.setattr("tillwise.streaming.keyed.SNAPSHOT_INTERVAL", 2)
     july = event("a", "2024-07-01", 1, 0, "upgrade")
     december = event("a", "2024-12-31", None, 0, "new_client")
     deliveries = [[[july, july], [december]], [], [[july]], [[december], [july]]]

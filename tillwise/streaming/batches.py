@@ -6,10 +6,10 @@ report is written last, and readers see only the batches that have one.
 """
 
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.bounded import small_frame
@@ -18,8 +18,7 @@ from tillwise.settings import Pacing
 from tillwise.sources.storage import Location, child, is_file, output_folder, read_report, write_report
 from tillwise.sources.tables import Source, existing_table_path, table_path
 
-# Every so many batches, an upserted table is written whole, which bounds the partitions that a reader has to merge.
-SNAPSHOT_INTERVAL = 20
+MAX_NAMED_BATCHES = 4096
 
 
 def read_stream(spark: SparkSession, source: Source, name: str, types: Mapping[str, str], pacing: Pacing) -> DataFrame:
@@ -87,12 +86,16 @@ class AppendedTable:
         return self.batches(range(batch_id, batch_id + 1)).drop("batch_id")
 
     def batches(self, batch_ids: range) -> DataFrame:
-        """The rows of some batches, with their ``batch_id``."""
+        """The rows of some consecutive batches, with their ``batch_id``.
+
+        A few are read by their paths, which spares listing the table; more are found by partition pruning.
+        """
         spark = self._folder.spark
         schema = ddl({**self._types, "batch_id": "bigint"})
-        if not batch_ids:
-            return small_frame(spark, [], schema)
-        return spark.read.schema(schema).option("basePath", self._path).parquet(*map(self._partition, batch_ids))
+        reader = spark.read.schema(schema).option("basePath", self._path)
+        if len(batch_ids) > MAX_NAMED_BATCHES:
+            return reader.parquet(self._path).where(F.col("batch_id").between(batch_ids[0], batch_ids[-1]))
+        return reader.parquet(*map(self._partition, batch_ids)) if batch_ids else small_frame(spark, [], schema)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
@@ -100,35 +103,3 @@ class AppendedTable:
 
     def _partition(self, batch_id: int) -> str:
         return child(self._path, f"batch_id={batch_id}")
-
-
-class UpsertedTable:
-    """A table with one current row per key. A batch writes only the rows that it changes, and the latest one counts."""
-
-    def __init__(self, folder: StreamFolder, name: str, types: Mapping[str, str], keys: Sequence[str]) -> None:
-        self._folder = folder
-        self._versions = AppendedTable(folder, name, types)
-        self._keys = list(keys)
-
-    def upsert(self, batch_id: int, changed: DataFrame) -> None:
-        """Replace or add the rows of a batch, which has at most one per key."""
-        if batch_id and batch_id % SNAPSHOT_INTERVAL == 0:
-            newest = changed.withColumn("batch_id", F.lit(batch_id))
-            changed = self._latest(newest.unionByName(self._versions_before(batch_id)))
-        self._versions.write(batch_id, changed)
-
-    def look_up(self, batch_id: int, wanted: DataFrame) -> DataFrame:
-        """The rows of the keys in ``wanted``, as they were before a batch."""
-        return self._latest(self._versions_before(batch_id).join(wanted, self._keys, "left_semi"))
-
-    def read(self) -> DataFrame:
-        """The current rows after all finished batches."""
-        return self._latest(self._versions_before(self._folder.n_finished()))
-
-    def _versions_before(self, batch_id: int) -> DataFrame:
-        last_snapshot = max(batch_id - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
-        return self._versions.batches(range(last_snapshot, batch_id))
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch_id")))
-        return versions.withColumn("age", age).where(F.col("age") == 1).drop("age", "batch_id")

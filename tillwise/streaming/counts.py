@@ -9,11 +9,12 @@ from tillwise.schemas import MIGRATION_LOG_TYPES
 from tillwise.settings import DEFAULT_PACING, Pacing
 from tillwise.sources.storage import Location
 from tillwise.sources.tables import Source
-from tillwise.streaming.batches import StreamFolder, UpsertedTable, read_stream
+from tillwise.streaming.batches import StreamFolder, read_stream
+from tillwise.streaming.keyed import Buckets, UpsertedTable
 
 __all__ = ["stream_daily_migration_counts"]
 
-COUNT_KEYS = ["event_date", "direction"]
+COUNT_KEYS = ("event_date", "direction")
 COUNT_TYPES = {"event_date": "date", "direction": "string", "n_events": "bigint"}
 
 
@@ -26,7 +27,7 @@ def stream_daily_migration_counts(
     counter per day and direction, so it stays small. A run with the same output folder goes on where the last stopped.
     """
     folder = StreamFolder(spark, output_dir, "live_counts")
-    table = UpsertedTable(folder, "daily_migration_counts", COUNT_TYPES, COUNT_KEYS)
+    table = UpsertedTable(folder, "daily_migration_counts", COUNT_TYPES, Buckets(COUNT_KEYS))
 
     def store(changed: DataFrame, batch_id: int) -> dict[str, Any]:
         table.upsert(batch_id, changed)

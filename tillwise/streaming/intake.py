@@ -1,8 +1,8 @@
 """Taking in the till feed: every ticket once, and late or broken messages set aside.
 
-The feed's files must appear in arrival order, which is ``received_at`` and then ``message_no``. Within a batch the
-order of rows and files does not matter. Lateness follows from each message's own two timestamps, not from a
-watermark, so the outcome is the same however the feed is cut into batches.
+The feed's files must appear in arrival order, which is ``received_at`` and then ``message_no``; the stream stops at a
+batch that breaks it. Within a batch the order of rows and files does not matter. Lateness follows from each message's
+own two timestamps, not from a watermark, so the outcome is the same however the feed is cut into batches.
 """
 
 from bisect import bisect_left
@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.errors import DataError
 from tillwise.functions.columns import array_sum, record
 from tillwise.functions.parsing import is_missing
 from tillwise.schemas import TICKET_FEED_TYPES
@@ -90,6 +91,26 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*TICKET_IDENTITY).agg(F.min(arrival).alias("first")).select(*TICKET_IDENTITY, "first.*")
 
 
+def _turn() -> Column:
+    """A message's place in arrival order."""
+    return F.array(F.unix_micros("received_at"), "message_no")
+
+
+def _refuse_overtaken(tickets: DataFrame, known: DataFrame, last_turn: list[int]) -> None:
+    """Raise if a message before ``last_turn`` should have been accepted; a mere repeat may come at any time."""
+    overtaken = (
+        tickets.where(_turn() < F.lit(last_turn).cast("array<bigint>"))
+        .join(known.select(*TICKET_IDENTITY, _turn().alias("known_turn")), TICKET_IDENTITY, "left")
+        .where(F.col("known_turn").isNull() | (_turn() < F.col("known_turn")))
+        .first()
+    )
+    if overtaken:
+        raise DataError(
+            f"ticket_feed is out of arrival order: message {overtaken.message_no} precedes message {last_turn[1]},"
+            " which an earlier batch took in; run the feed into a new output folder, with these files in one batch"
+        )
+
+
 class Intake:
     """The tables ``accepted_tickets`` and ``quarantined_messages`` of a stream folder."""
 
@@ -102,9 +123,14 @@ class Intake:
         """Sort one batch of ``read_feed`` into the two tables, skipping what they hold already, and count it."""
         is_sound = F.col("reason").isNull()
         instants = {"sale": F.when(is_sound, F.unix_micros("sold_at")), "arrival": F.unix_micros("received_at")}
-        spans = messages.agg(*(F.array(F.min(at), F.max(at)).alias(name) for name, at in instants.items())).first()
+        bounds = (F.array(F.min(at), F.max(at)).alias(name) for name, at in instants.items())
+        turn = F.when(is_sound, _turn())
+        spans = messages.agg(*bounds, F.min(turn).alias("first_turn"), F.max(turn).alias("last_turn")).first()
         known_tickets = self.accepted.batches(self._batches_reaching("sale", spans["sale"][0], batch_id))
         known_rejects = self.quarantined.batches(self._batches_reaching("arrival", spans["arrival"][0], batch_id))
+        last_turn = self._folder.report(batch_id - 1)["last_turn"] if batch_id else [BEFORE_ALL_TIME, 0]
+        if spans.first_turn and spans.first_turn < last_turn:
+            _refuse_overtaken(first_arrivals(messages.where(is_sound)), known_tickets, last_turn)
 
         passed, held = Observation(), Observation()
         tickets = (
@@ -127,7 +153,7 @@ class Intake:
             f"latest_{name}": max(at for at in (self._latest(name, batch_id - 1), spans[name][1]) if at is not None)
             for name in instants
         }
-        return passed.get | held.get | latest
+        return passed.get | held.get | latest | {"last_turn": max(last_turn, spans.last_turn or last_turn)}
 
     def _batches_reaching(self, instant: str, earliest: int | None, batch_id: int) -> range:
         """The earlier batches that can hold a sale or arrival at or after ``earliest``.

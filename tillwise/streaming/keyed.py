@@ -1,0 +1,147 @@
+"""Tables in which a micro-batch finds its own keys without reading the rest.
+
+Rows lie in one subfolder per hash bucket of their key, sorted by key. A look-up opens only the buckets of its keys and,
+if the keys are few, hands them to the Parquet reader, which skips the pages that cannot hold them.
+"""
+
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillwise.errors import DataError
+from tillwise.operators.bounded import collect_at_most, small_frame
+from tillwise.schemas import ddl
+from tillwise.sources.stages import Stage, run_stages
+from tillwise.sources.storage import child, child_names, read_report, write_report
+from tillwise.sources.tables import table_path
+from tillwise.streaming.batches import StreamFolder
+
+ROWS_PER_BUCKET = 100_000
+MAX_BUCKETS = 4096
+MAX_PUSHED_KEYS = 1000
+# A bucket with this many versions is written whole, which bounds the versions that a reader has to merge.
+SNAPSHOT_INTERVAL = 20
+
+
+@dataclass(frozen=True)
+class Wanted:
+    """Distinct ``keys`` to look up, their ``buckets``, and a filter that at least their rows pass."""
+
+    keys: DataFrame
+    buckets: frozenset[int]
+    condition: Column
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return rows.where(self.condition).join(self.keys, self.keys.columns, "left_semi")
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """How rows are dealt into ``n_buckets`` by their ``key`` columns."""
+
+    key: tuple[str, ...]
+    n_buckets: int = 1
+
+    @classmethod
+    def of_stream(cls, folder: StreamFolder, rows: DataFrame, *key: str) -> "Buckets":
+        """Buckets sized for ``rows`` when the stream first runs. The number then stays."""
+        layout = read_report(folder.spark, folder.path, "buckets")
+        if layout is None:
+            layout = {"n_buckets": min(max(math.ceil(rows.count() / ROWS_PER_BUCKET), 1), MAX_BUCKETS)}
+            write_report(folder.spark, folder.path, "buckets", layout)
+        return cls(key, **layout)
+
+    def locate(self, rows: DataFrame) -> Wanted:
+        """Where the keys of some rows lie."""
+        keys = rows.select(*self.key).distinct()
+        some = keys.select(self.key[0], self._bucket()).take(MAX_PUSHED_KEYS + 1)
+        if len(some) <= MAX_PUSHED_KEYS:
+            return Wanted(keys, frozenset(row[1] for row in some), F.col(self.key[0]).isin([row[0] for row in some]))
+        buckets = {row[1] for row in some}
+        if len(buckets) < self.n_buckets:
+            buckets = {bucket for (bucket,) in collect_at_most(rows.select(self._bucket()).distinct(), self.n_buckets)}
+        return Wanted(keys, frozenset(buckets), F.lit(True))
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Store rows in the subfolders of their buckets."""
+        dealt = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        dealt.sortWithinPartitions("bucket", *self.key).write.parquet(path, "overwrite", "bucket")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.n_buckets))
+
+
+class BucketedCopy:
+    """An input table, laid out in buckets once, and again whenever its ``basis`` changes."""
+
+    def __init__(self, folder: StreamFolder, name: str, rows: DataFrame, basis: str, buckets: Buckets) -> None:
+        self._spark, self._path, self._schema = folder.spark, table_path(folder.path, name), ddl(dict(rows.dtypes))
+        stage = Stage(name, lambda: buckets.write(rows, self._path), [self._path])
+        run_stages(self._spark, [stage], child(folder.path, "stages"), basis)
+        self._filled = _filled_buckets(self._spark, self._path)
+
+    def look_up(self, wanted: Wanted) -> DataFrame:
+        """The rows of some keys."""
+        parts = (f"bucket={bucket}" for bucket in wanted.buckets & self._filled)
+        return wanted.among(_read_parts(self._spark, self._path, parts, self._schema))
+
+
+class UpsertedTable:
+    """A table with one current row per key. A batch writes only the rows that it changes, and the latest one counts.
+
+    Each batch also records which batches hold the current rows of every bucket.
+    """
+
+    def __init__(self, folder: StreamFolder, name: str, types: Mapping[str, str], buckets: Buckets) -> None:
+        self._folder, self._types, self._buckets = folder, types, buckets
+        self._path, self._index = table_path(folder.path, name), child(folder.path, f"{name}_versions")
+
+    def upsert(self, batch_id: int, changed: DataFrame) -> None:
+        """Replace or add the rows of a batch, which has at most one per key."""
+        spark, versions = self._folder.spark, self._versions_before(batch_id)
+        rows = changed.select(*self._types)
+        if crowded := {bucket: ids for bucket, ids in versions.items() if len(ids) >= SNAPSHOT_INTERVAL}:
+            rows = self._latest(rows.withColumn("batch_id", F.lit(batch_id)).unionByName(self._rows_of(crowded)))
+        path = child(self._path, f"batch_id={batch_id}")
+        self._buckets.write(rows, path)
+        for bucket in _filled_buckets(spark, path):
+            versions[bucket] = [batch_id] if bucket in crowded else [*versions.get(bucket, ()), batch_id]
+        write_report(spark, self._index, str(batch_id), versions)
+
+    def look_up(self, batch_id: int, wanted: Wanted) -> DataFrame:
+        """The rows of some keys, as they were before a batch."""
+        versions = {bucket: ids for bucket, ids in self._versions_before(batch_id).items() if bucket in wanted.buckets}
+        return self._latest(wanted.among(self._rows_of(versions)))
+
+    def read(self) -> DataFrame:
+        """The current rows after all finished batches."""
+        return self._latest(self._rows_of(self._versions_before(self._folder.n_finished())))
+
+    def _versions_before(self, batch_id: int) -> dict[int, list[int]]:
+        versions = read_report(self._folder.spark, self._index, str(batch_id - 1)) if batch_id else {}
+        if versions is None:
+            raise DataError(f"{self._index} lacks batch {batch_id - 1}; start the stream in a new output folder")
+        return {int(bucket): batch_ids for bucket, batch_ids in versions.items()}
+
+    def _rows_of(self, versions: Mapping[int, Sequence[int]]) -> DataFrame:
+        parts = (f"batch_id={batch_id}/bucket={bucket}" for bucket, ids in versions.items() for batch_id in ids)
+        return _read_parts(self._folder.spark, self._path, parts, ddl({**self._types, "batch_id": "bigint"}))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._buckets.key).orderBy(F.desc("batch_id")))
+        return versions.withColumn("age", age).where(F.col("age") == 1).drop("age", "batch_id")
+
+
+def _filled_buckets(spark: SparkSession, path: str) -> set[int]:
+    return {int(name.removeprefix("bucket=")) for name in child_names(spark, path) if name.startswith("bucket=")}
+
+
+def _read_parts(spark: SparkSession, path: str, parts: Iterable[str], schema: str) -> DataFrame:
+    paths = [child(path, part) for part in parts]
+    if not paths:
+        return small_frame(spark, [], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths).drop("bucket")

@@ -18,10 +18,12 @@ from tillwise.schemas import EVENT_COLUMNS, FEATURES, MIGRATION_LOG_TYPES
 from tillwise.session import run_together
 from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_PACING, Calendar, Pacing
 from tillwise.sources.models import load_model
+from tillwise.sources.stages import table_fingerprints
 from tillwise.sources.storage import Location
 from tillwise.sources.tables import Source, read_table
-from tillwise.streaming.batches import AppendedTable, StreamFolder, UpsertedTable
+from tillwise.streaming.batches import AppendedTable, StreamFolder
 from tillwise.streaming.intake import Intake, read_feed
+from tillwise.streaming.keyed import BucketedCopy, Buckets, UpsertedTable, Wanted
 
 __all__ = ["stream_profile_updates", "stream_migration_events"]
 
@@ -46,7 +48,7 @@ def stream_profile_updates(
 
     This runs the same stream as ``stream_migration_events``; with one output folder, either goes on where both stopped.
     """
-    live = LiveSegments(spark, source, output_dir, calendar)
+    live = LiveSegments(StreamFolder(spark, output_dir, "live_segments"), source, calendar)
     live.follow_feed(pacing)
     return live.profiles.read().select(
         "card_code",
@@ -69,37 +71,41 @@ def stream_migration_events(
     The table can serve as ``migration_log`` for the other jobs. A run with the same output folder goes on where the
     last one stopped. Returns all events emitted so far, each with the number of the message that caused it.
     """
-    live = LiveSegments(spark, source, output_dir, calendar)
+    live = LiveSegments(StreamFolder(spark, output_dir, "live_segments"), source, calendar)
     live.follow_feed(pacing)
     return live.events.read().select(F.col("event_no").alias("message_no"), *EVENT_COLUMNS)
 
 
 class LiveSegments:
-    """The stream behind the subfolder ``live_segments``.
+    """The stream from the till feed to profiles and migrations.
 
-    It keeps the intake's tables, ``profile_steps`` with the state after each ticket, ``current_profiles`` and
-    ``migration_events``.
+    Its folder keeps the intake's tables, a copy of the ``stored_profiles`` for look-ups, ``profile_steps`` with the
+    state after each ticket, ``current_profiles`` and ``migration_events``.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, output_dir: Location | None, calendar: Calendar) -> None:
+    def __init__(self, folder: StreamFolder, source: Source, calendar: Calendar) -> None:
         self._source = source
         self._calendar = calendar
-        self._folder = StreamFolder(spark, output_dir, "live_segments")
-        self._model = load_model(spark, source)
-        self._stored = read_table(spark, source, "card_profiles").select("card_code", *FEATURES)
+        self._folder = folder
+        self._model = load_model(folder.spark, source)
+        stored = read_table(folder.spark, source, "card_profiles").select("card_code", *FEATURES)
+        basis = repr(table_fingerprints(folder.spark, source, "card_profiles"))
+        self.buckets = Buckets.of_stream(folder, stored, "card_code")
+        self._stored = BucketedCopy(folder, "stored_profiles", stored, basis, self.buckets)
         self.intake = Intake(self._folder)
         self.steps = AppendedTable(self._folder, "profile_steps", STEP_TYPES)
         self.events = AppendedTable(self._folder, "migration_events", MIGRATION_LOG_TYPES)
-        self.profiles = UpsertedTable(self._folder, "current_profiles", STATE_TYPES, ["card_code"])
+        self.profiles = UpsertedTable(self._folder, "current_profiles", STATE_TYPES, self.buckets)
 
     def follow_feed(self, pacing: Pacing) -> None:
         """Run the stream."""
-        self._folder.run(read_feed(self._folder.spark, self._source, pacing), self._apply, pacing)
+        self._folder.run(read_feed(self._folder.spark, self._source, pacing), self.apply, pacing)
 
-    def _apply(self, messages: DataFrame, batch_id: int) -> dict[str, Any]:
+    def apply(self, messages: DataFrame, batch_id: int) -> dict[str, Any]:
+        """Take in one batch of the feed, write its part of every table, and count it."""
         figures = self.intake.take(messages, batch_id)
         purchases = purchases_of_feed(self.intake.accepted.batches(range(batch_id, batch_id + 1)), self._calendar)
-        starts = self._profiles_before(batch_id, purchases.tickets.select("card_code").distinct())
+        starts = self.profiles_before(batch_id, self.buckets.locate(purchases.tickets))
         steps = replay.segment_steps(purchases, starts, self._model)
         steps = self.steps.write(batch_id, steps.withColumn("n_applied", or_zero("n_applied") + F.col("step_no")))
 
@@ -111,9 +117,9 @@ class LiveSegments:
         )
         return figures
 
-    def _profiles_before(self, batch_id: int, buyers: DataFrame) -> DataFrame:
+    def profiles_before(self, batch_id: int, buyers: Wanted) -> DataFrame:
         """The buyers' stored profiles, overlaid with what earlier batches made of them."""
-        stored = self._stored.join(buyers, "card_code", "left_semi")
+        stored = self._stored.look_up(buyers)
         live = self.profiles.look_up(batch_id, buyers)
         live = live.select("card_code", "n_applied", F.struct(*ROLLING_FEATURES).alias("live"))
         overlaid = {name: F.coalesce(f"live.{name}", name) for name in ROLLING_FEATURES}

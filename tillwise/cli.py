@@ -21,18 +21,22 @@ from tillwise.plans import (
     modelling,
     personas,
     quality,
+    refresh,
     replay,
     value,
 )
 from tillwise.session import build_session
 from tillwise.sources.models import model_paths
 from tillwise.sources.tables import Inputs, export_csv, write_table
-from tillwise.streaming import counts, intake, profiles
+from tillwise.streaming import contacts, counts, intake, profiles
 
-BATCH_MODULES = (ingest, quality, features, exploration, modelling, personas, replay, migrations, value, end_to_end)
 Commands = Mapping[str, Callable[..., DataFrame]]
+
+PREPARATION = (ingest, quality, features, refresh)
+ANALYSIS = (exploration, modelling, personas, replay, migrations, value, end_to_end)
+STREAMS = (intake, profiles, contacts, counts)
 COMMANDS: Commands = {
-    name: getattr(module, name) for module in (*BATCH_MODULES, intake, profiles, counts) for name in module.__all__
+    name: getattr(module, name) for module in (*PREPARATION, *ANALYSIS, *STREAMS) for name in module.__all__
 }
 
 

@@ -3,16 +3,18 @@
 Cards are reduced to one row per segment by partial aggregation; everything else works on those few rows.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import or_zero, percent, sum_where, to_the_cent
+from tillwise.functions.columns import lookup, or_zero, percent, record, sum_where, to_the_cent
 from tillwise.functions.labels import percent_gap_label, point_gap_label
 from tillwise.functions.money import is_dormant, lifetime_value
-from tillwise.operators.bounded import broadcast_if_small, never_broadcast
+from tillwise.operators.bounded import broadcast_if_small, is_small, never_broadcast
 from tillwise.operators.cleaning import carded
 from tillwise.operators.ranking import across_report, report_rank
-from tillwise.schemas import DOWNGRADE
+from tillwise.schemas import DOWNGRADE, PLAYBOOK_TEXTS
 from tillwise.settings import Economics
 
 PROFILE_KPIS = (
@@ -48,6 +50,19 @@ HEADLINE_KPIS = ("monetary", "avg_basket", "frequency", "recency_days", "discoun
 # The product families on the radar, each with the share assumed for a segment without sales.
 RADAR_FAMILIES = {"skincare": ("SKINCARE", 0.3), "fragrance": ("FRAGRANCE", 0.1)}
 RADAR_PROMO_FACTOR = 5
+# What each advice code tells a marketer, unless marketing has a wording of its own.
+ADVICE_TEXTS = {
+    "digital": "Reach these clients by e-mail and in the app, where most of their orders start.",
+    "in_store": "Address these clients at the counter and by post, since they rarely order online.",
+    "omnichannel": "Make every offer valid both online and in the shops, and point out collection in store.",
+    "flash_offers": "Send short, dated discounts and keep full-price campaigns for other segments.",
+    "premium": "Offer previews and services around the exclusive ranges instead of discounts.",
+    "loyalty_points": "Reward the next purchase with extra points instead of a lower price.",
+    "reactivation": "Invite them back with a personal message and one reason to visit this month.",
+    "discovery": "Put samples of brands that they have not tried into their next order.",
+    "onboarding": "Explain what the card brings and give them a reason for a second purchase.",
+    "replenishment": "Remind them of their usual products shortly before these run out.",
+}
 
 
 def with_persona_names(
@@ -96,6 +111,19 @@ def segment_deltas(segments: DataFrame) -> DataFrame:
     return means.withColumns({name: or_zero(percent(mean - base, F.abs(base))) for name, base in baselines.items()})
 
 
+def baseline_deltas(segments: DataFrame, baseline: Mapping[str, float | None]) -> DataFrame:
+    """Per segment and figure, the gap in percent to a baseline; 0 where the baseline is 0 or lacks the figure."""
+    base = lookup(baseline, "kpi").cast("double")
+    return segments.unpivot(["cluster_id", "n_cards"], list(PROFILE_KPIS), "kpi", "mean_value").select(
+        "cluster_id",
+        "kpi",
+        "n_cards",
+        "mean_value",
+        base.alias("baseline_value"),
+        or_zero(percent(F.col("mean_value") - base, F.abs(base))).alias("delta_pct"),
+    )
+
+
 def advice() -> dict[str, Column]:
     """The channel, offer and lifecycle action that a segment's means call for. The first rule that holds decides."""
     online_share = F.col("pct_estore")
@@ -118,6 +146,32 @@ def advice() -> dict[str, Column]:
     }
 
 
+def advice_sheets(segments: DataFrame, names: DataFrame, playbook: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per segment its three recommendations in words, and then its campaign ideas, numbered from 1.
+
+    ``texts`` may give an ``advice_text`` for an ``advice_code``; where it is absent or blank, the default applies.
+    """
+    choices = [
+        record(advice_no=number, kind=name.removesuffix("_advice"), advice_code=code)
+        for number, (name, code) in enumerate(advice().items(), start=1)
+    ]
+    usable = texts.where(F.col("advice_code").isin(list(ADVICE_TEXTS)) & (F.trim("advice_text") != ""))
+    recommendations = (
+        segments.select("cluster_id", F.inline(F.array(*choices)))
+        .join(F.broadcast(usable.groupBy("advice_code").agg(F.min("advice_text").alias("own"))), "advice_code", "left")
+        .withColumn("advice_text", F.coalesce("own", lookup(ADVICE_TEXTS, "advice_code")))
+    )
+    advice_no = len(choices) + F.row_number().over(Window.partitionBy("cluster_id").orderBy("entry_no"))
+    ideas = (
+        playbook.select("cluster_id", "entry_no", *PLAYBOOK_TEXTS)
+        .join(segments, "cluster_id", "left_semi")
+        .withColumns({"advice_no": advice_no, "kind": F.lit("playbook")})
+    )
+    return with_persona_names(recommendations.unionByName(ideas, allowMissingColumns=True), names).select(
+        "cluster_id", "advice_no", "persona_name", "kind", "advice_code", "advice_text", "entry_no", *PLAYBOOK_TEXTS
+    )
+
+
 def persona_cards(segments: DataFrame, names: DataFrame, economics: Economics) -> DataFrame:
     """One nested card per segment: size, key figures, written gaps to the average segment, and recommendations."""
 
@@ -213,11 +267,12 @@ def card_records(
     """Per card: persona, key figures, whether it risks churning and what to do then, and its segment's campaigns."""
     entries = F.sort_array(F.collect_list(F.struct("entry_no", "title")))
     campaigns = playbook.groupBy("cluster_id").agg(entries["title"].alias("playbook"))
+    campaigns = F.broadcast(campaigns) if is_small(playbook) else never_broadcast(campaigns)
     win_back = actions.where(F.col("direction") == DOWNGRADE).agg(F.min("action_text")).scalar()
     at_risk = is_dormant(economics) | (F.col("discount_ratio") > economics.churn_discount_ratio)
     return (
         with_persona_names(cards, names)
-        .join(broadcast_if_small(campaigns), "cluster_id", "left")
+        .join(campaigns, "cluster_id", "left")
         .select(
             "card_code",
             "cluster_id",

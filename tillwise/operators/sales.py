@@ -55,10 +55,15 @@ def axe_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def top_brands(lines: DataFrame, n_brands: int = 20) -> DataFrame:
-    """The best-selling brands, with their share of all sales, unbranded ones included."""
-    all_sales = lines.agg(F.sum("sales_eur")).scalar()
-    return top(_reach(_having(lines, "brand"), ["brand"]), n_brands, *_by_sales("brand")).select(
+def brand_totals(lines: DataFrame) -> DataFrame:
+    """Sales and reach per brand, with a row for the lines that have none."""
+    return _reach(lines, ["brand"]).select("brand", "total_sales", "n_cards", "avg_basket")
+
+
+def top_brands(totals: DataFrame, n_brands: int = 20) -> DataFrame:
+    """The best sellers among ``brand_totals``, which are read twice, with their share of all sales."""
+    all_sales = totals.agg(F.sum("total_sales")).scalar()
+    return top(_having(totals, "brand"), n_brands, *_by_sales("brand")).select(
         "brand", "rank_no", "total_sales", "n_cards", "avg_basket", percent("total_sales", all_sales).alias("pct_sales")
     )
 

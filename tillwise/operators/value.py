@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import mean_where, or_zero, percent, record, sum_where
+from tillwise.functions.columns import mean_where, or_zero, percent, record, steady_mean, sum_where
 from tillwise.functions.labels import euro_label
 from tillwise.functions.money import is_declining, is_dormant, lifetime_value
 from tillwise.operators.bounded import collect_at_most, never_broadcast, small_frame
@@ -53,10 +53,8 @@ class Campaign(NamedTuple):
     adds_potential: bool = True
 
 
-LEVERS = (
-    Lever("cross_axe", "unique_axes", 1, spend_percentile=60, conversion=0.20),
-    Lever("omnichannel", "is_omnichannel", 0, spend_percentile=50, conversion=0.10),
-)
+CROSS_AXE = Lever("cross_axe", "unique_axes", 1, spend_percentile=60, conversion=0.20)
+LEVERS = (CROSS_AXE, Lever("omnichannel", "is_omnichannel", 0, spend_percentile=50, conversion=0.10))
 REACTIVATION = Campaign("reactivation", cost_per_target=0.5, planned_roi=24.0)
 # In order of priority. The two levers pay an incentive only to the cards that convert.
 CAMPAIGNS = (
@@ -114,6 +112,20 @@ def segment_lifetime_value(values: DataFrame) -> DataFrame:
     )
 
 
+def value_quadrants(cards: DataFrame, economics: Economics) -> DataFrame:
+    """Each segment's mean spend and lifetime value, and whether they exceed those of the average segment."""
+    segments = cards.groupBy("cluster_id").agg(
+        steady_mean("monetary").alias("mean_spend"), steady_mean(lifetime_value(economics)).alias("clv_mean")
+    )
+
+    def line(name: str) -> Column:
+        return F.least(F.greatest(across_report(F.avg(name)), across_report(F.min(name))), across_report(F.max(name)))
+
+    return segments.withColumns({"spend_line": line("mean_spend"), "clv_line": line("clv_mean")}).withColumns(
+        {"above_spend_line": F.expr("mean_spend > spend_line"), "above_clv_line": F.expr("clv_mean > clv_line")}
+    )
+
+
 def segment_revenue_at_risk(cards: DataFrame, economics: Economics) -> DataFrame:
     """Per segment, its dormant and its declining cards and what they spent."""
     return _exposure(cards, ["cluster_id"], economics).select(
@@ -170,6 +182,21 @@ def growth_potential(profiles: DataFrame) -> DataFrame:
     return profiles.agg(F.array(*levers).alias("levers")).select(F.inline("levers"))
 
 
+def lever_by_segment(cards: DataFrame, potential: DataFrame, lever: Lever) -> DataFrame:
+    """Split a lever's row of ``growth_potential`` by segment. Threshold and gain stay those of all cards."""
+    overall = potential.where(F.col("lever") == lever.name).first()
+    in_base = F.col(lever.feature) == lever.value
+    is_target = in_base & (F.col("monetary") > F.lit(overall.spend_threshold))
+    return cards.groupBy("cluster_id").agg(
+        F.count("*").alias("n_cards"),
+        F.count_if(in_base).alias("n_base"),
+        percent(F.count_if(in_base), F.count("*")).alias("pct_base"),
+        F.count_if(is_target).alias("n_targets"),
+        sum_where(is_target, "monetary").alias("target_spend"),
+        (F.count_if(is_target) * lever.conversion * F.lit(overall.gain_per_card)).alias("extra_revenue"),
+    )
+
+
 def _lever_aggregates(profiles: DataFrame) -> dict[str, dict[str, Column]]:
     spend = summarise(profiles, ["monetary"], [lever.spend_percentile for lever in LEVERS])["monetary"]
     aggregates = {}

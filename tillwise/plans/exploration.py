@@ -72,7 +72,7 @@ def exploration_report(spark: SparkSession, source: Source, output_dir: Location
         "channel_summary": lambda: sales.channel_summary(lines),
         "top_axes_per_channel": lambda: sales.top_axes_per_channel(lines),
         "axe_summary": lambda: sales.axe_summary(lines),
-        "top_brands": lambda: sales.top_brands(lines),
+        "top_brands": lambda: _top_brands(lines),
         "premium_brands": lambda: sales.premium_brands(lines),
         "male_axe_spend": lambda: sales.axe_spend_of_gender(lines, card_groups.MEN),
     }
@@ -114,7 +114,7 @@ def axe_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 def top_brands(spark: SparkSession, source: Source) -> DataFrame:
     """List the twenty best-selling brands with their buyers, basket and share of all sales."""
-    return sales.top_brands(read_clean_lines(spark, source))
+    return _top_brands(read_clean_lines(spark, source))
 
 
 def premium_brands(spark: SparkSession, source: Source) -> DataFrame:
@@ -192,3 +192,7 @@ def curiosity_bands(spark: SparkSession, source: Source) -> DataFrame:
 def curiosity_spend_fit(spark: SparkSession, source: Source) -> DataFrame:
     """Fit spend to curiosity, to see whether cards that try more also spend more."""
     return card_groups.curiosity_spend_fit(read_table(spark, source, "card_profiles"))
+
+
+def _top_brands(lines: DataFrame) -> DataFrame:
+    return sales.top_brands(staged(sales.brand_totals(lines), "brand-totals"))

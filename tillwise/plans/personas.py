@@ -1,24 +1,30 @@
 """The persona job, the reports behind it, and the per-card records for look-ups."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import personas
+from tillwise.operators.features import card_features, zero_filled
 from tillwise.plans.ingest import read_clean_lines
 from tillwise.plans.modelling import read_segmented_cards
 from tillwise.session import run_together
-from tillwise.settings import DEFAULT_ECONOMICS, Economics
+from tillwise.settings import DEFAULT_ECONOMICS, DEFAULT_VOCABULARY, Economics, Vocabulary
 from tillwise.sources.models import load_model
 from tillwise.sources.persona_cards import read_persona_cards, write_persona_cards
 from tillwise.sources.storage import Location, output_folder
-from tillwise.sources.tables import Source, read_lookup, read_table, write_table
+from tillwise.sources.tables import Source, read_lookup, read_table, staged, write_table
 
 __all__ = [
     "build_persona_cards",
     "segment_profiles",
     "segment_top_axe_brand",
     "segment_deltas",
+    "segment_baseline_deltas",
     "segment_recommendations",
+    "persona_advice_sheets",
     "segment_radar",
     "segment_legacy_crosstab",
     "card_view",
@@ -59,6 +65,26 @@ def segment_deltas(spark: SparkSession, source: Source) -> DataFrame:
     return personas.segment_deltas(segment_profiles(spark, source))
 
 
+def segment_baseline_deltas(
+    spark: SparkSession,
+    source: Source,
+    baseline: Mapping[str, float] | None = None,
+    first_day: date = date(2025, 1, 1),
+    last_day: date = date(2025, 9, 30),
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+) -> DataFrame:
+    """Segment the buyers of a period by that period's lines, and set each segment against a baseline.
+
+    ``baseline`` has one value per figure. By default it is the mean over the stored ``card_profiles``.
+    """
+    if baseline is None:
+        stored = zero_filled(read_table(spark, source, "card_profiles"))
+        baseline = stored.agg(*(F.avg(kpi).alias(kpi) for kpi in personas.PROFILE_KPIS)).first().asDict()
+    lines = read_clean_lines(spark, source).where(F.col("transaction_date").between(first_day, last_day))
+    cards = load_model(spark, source).assign(card_features(lines, last_day, vocabulary))
+    return personas.baseline_deltas(personas.segment_profiles(cards), baseline)
+
+
 def segment_recommendations(spark: SparkSession, source: Source) -> DataFrame:
     """Recommend a channel, a kind of offer and a lifecycle action for each segment."""
     return segment_profiles(spark, source).select(
@@ -66,6 +92,15 @@ def segment_recommendations(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def persona_advice_sheets(spark: SparkSession, source: Source) -> DataFrame:
+    """Spell out each persona's recommendations, followed by its campaign ideas.
+
+    The optional table ``advice_texts`` replaces the wording of any advice code.
+    """
+    lookups = (read_lookup(spark, source, name) for name in ("persona_names", "playbook_entries", "advice_texts"))
+    return personas.advice_sheets(staged(segment_profiles(spark, source), "segments"), *lookups)
+
+
 def segment_radar(spark: SparkSession, source: Source) -> DataFrame:
     """Sketch each persona by eight scores from 0 to 1, for a radar chart."""
     return personas.radar(read_segmented_cards(spark, source), read_clean_lines(spark, source))

@@ -10,7 +10,7 @@ from tillwise.operators.bounded import cached
 from tillwise.operators.features import zero_filled
 from tillwise.plans.ingest import read_clean_lines
 from tillwise.plans.modelling import read_segmented_cards
-from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_ECONOMICS, Calendar, Economics
+from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_ECONOMICS, DEFAULT_SCOPES, Calendar, Economics
 from tillwise.sources.storage import Location, output_folder, write_report
 from tillwise.sources.tables import Source, has_table, read_lookup, read_table, write_table
 
@@ -19,10 +19,12 @@ __all__ = [
     "command_center_kpis",
     "card_lifetime_value",
     "segment_lifetime_value",
+    "segment_value_quadrants",
     "segment_revenue_at_risk",
     "revenue_at_risk_summary",
     "lapsed_cards",
     "growth_potential",
+    "upsell_base_by_segment",
     "action_priorities",
 ]
 
@@ -40,7 +42,7 @@ def command_center_kpis(
     source: Source,
     output_dir: Location | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
-    first_scope_end: date = date(2024, 9, 30),
+    first_scope_end: date = DEFAULT_SCOPES["jul_sep"],
 ) -> DataFrame:
     """Give a dashboard's headline figures, for the migration log up to ``first_scope_end`` and for all of it.
 
@@ -67,6 +69,11 @@ def segment_lifetime_value(spark: SparkSession, source: Source, economics: Econo
         return value.segment_lifetime_value(values)
 
 
+def segment_value_quadrants(spark: SparkSession, source: Source, economics: Economics = DEFAULT_ECONOMICS) -> DataFrame:
+    """Place each segment against the average segment's spend and lifetime value, the mean lines of a value map."""
+    return value.value_quadrants(read_segmented_cards(spark, source), economics)
+
+
 def segment_revenue_at_risk(spark: SparkSession, source: Source, economics: Economics = DEFAULT_ECONOMICS) -> DataFrame:
     """Count each segment's dormant and declining cards and the spend that would go with them."""
     return value.segment_revenue_at_risk(read_segmented_cards(spark, source), economics)
@@ -88,6 +95,12 @@ def growth_potential(spark: SparkSession, source: Source) -> DataFrame:
     return value.growth_potential(_profiles(spark, source))
 
 
+def upsell_base_by_segment(spark: SparkSession, source: Source) -> DataFrame:
+    """Show in which segments the buyers of a single family sit, and what a cross-family offer could bring there."""
+    potential = growth_potential(spark, source)
+    return value.lever_by_segment(read_segmented_cards(spark, source), potential, value.CROSS_AXE)
+
+
 def action_priorities(spark: SparkSession, source: Source, economics: Economics = DEFAULT_ECONOMICS) -> DataFrame:
     """Compare reactivation, a second channel, a second family and retention by revenue, cost and return."""
     return value.action_priorities(_profiles(spark, source), economics)

@@ -34,6 +34,14 @@ def with_running_total(rows: DataFrame, order: Sequence[str], value: str, name:
     return ranges.join(F.broadcast(openings), "range_no").withColumn(name, total).drop("range_no")
 
 
+def drawn(rows: DataFrame, key: str, size: int, n_rows: int, seed: int) -> DataFrame:
+    """The ``size`` of ``n_rows`` rows whose unique ``key`` has the lowest seeded hash, or all if there are fewer."""
+    lot = F.xxhash64(F.lit(seed), key)
+    # Ten standard deviations of slack: the filter only spares the final sort rows that cannot be among the winners.
+    chance = (size + 10 * math.sqrt(size) + 100) / max(n_rows, 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= chance).orderBy(lot, key).limit(size)
+
+
 def ordered_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``shard``, ``doc_id`` and the UTF-8 ``text`` of all documents, in order, with one shard in each partition.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwise.errors import SettingsError
+from tillwise.llm.ordering import drawn
 from tillwise.llm.tasks import offsets_of, ship_package
 from tillwise.operators.bounded import never_broadcast
 from tillwise.sources.tables import staged
@@ -74,8 +75,8 @@ class PermutationIndex:
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
         dimension, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         vectors = usable.where(F.size("vector") == dimension)
-        drawn = vectors.orderBy(F.xxhash64(F.lit(settings.seed), "vec_id"), "vec_id").limit(settings.n_pivots)
-        pivots = _unit(_matrix(drawn.toArrow(), dimension))
+        sample = drawn(vectors, "vec_id", settings.n_pivots, n_vectors, settings.seed)
+        pivots = _unit(_matrix(sample.toArrow(), dimension))
 
         def post(rows: pa.Table) -> pa.Table:
             matrix = _matrix(rows, dimension)

@@ -70,6 +70,8 @@ def test_pages_without_a_template_and_odd_rows(spark):
             f"T\n\n{story}\n\none\n\ntwo",
         ),
         (f"<h1>T</h1><div class=has-sidebar title='>'><p>{story}</div><div id=comments>{story * 3}", f"T\n\n{story}"),
+        (f"<form><div class=sidebar-layout><div><h1>T</h1><p>{story}</div><div class=sidebar><p>More", f"T\n\n{story}"),
+        (f"<div id=header><h1>S</h1><p>Motto</div><div class=post-header><h1>T</h1>X</div><p>{story}", f"T\n\n{story}"),
         ("<article>" + f"<p>{story}" * 5000 + "<a href='", "\n\n".join([story] * 5000)),
         ("<div>" * 3000 + "deep &#" + "1" * 5000 + ";", "deep �"),
     ]

@@ -40,6 +40,8 @@ FURNITURE_WORDS = frozenset(
 )
 # Words in class names that describe a wrapper instead of naming it, as in "has-sidebar".
 DESCRIBING_WORDS = frozenset("has no with without tag category".split())
+# Words that make a header the article's own, as in "entry-header".
+ARTICLE_WORDS = frozenset("article entry post story".split())
 MAX_DEPTH = 256
 
 _MARKUP = re.compile(
@@ -57,17 +59,26 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 class Element:
     """A block element. Elements that the same path of tags and names leads to share a ``role``.
 
-    ``is_furniture`` marks what the markup itself declares to be no part of an article; ``is_banner`` marks an
-    article's own header, of which only the headings belong to it.
+    ``kinds`` are the words by which its tag and attributes call it something else than an article. From them and its
+    parent follow ``is_furniture``, and ``is_banner`` for an article's own header, of which only the headings count.
     """
 
     tag: str
     role: int
     parent: "Element | None" = None
+    kinds: frozenset[str] = frozenset()
     is_furniture: bool = False
     is_banner: bool = False
     landmark: str = ""
 
+    def classify(self) -> None:
+        """Set the flags. An article within an article is a comment on it; the main element counts whatever wraps it."""
+        parent = self.parent
+        is_banner = self.kinds == {"headline"} or (self.kinds == {"header"} and bool(parent.landmark))
+        is_furniture = parent.is_furniture or (bool(self.kinds) and not is_banner) or self.tag == parent.landmark
+        self.is_furniture, self.is_banner = is_furniture and self.tag != "main", is_banner or parent.is_banner
+        self.landmark = self.tag if self.tag in ("article", "main") else parent.landmark
+
     def lineage(self) -> Iterator["Element"]:
         """The element and those around it, innermost first."""
         element = self
@@ -92,6 +103,7 @@ class Page:
         self.codes: list[int] = [0]
         self.blocks: list[Block] = []
         self._open = [Element("body", 0)]
+        self._elements: list[Element] = []
         self._pieces: list[str] = []
         self._in_link, self._has_plain_text = False, False
 
@@ -114,6 +126,24 @@ class Page:
                 self._enter(tag, attributes)
         self._add_text(html[position:])
         self._close(("body",))
+        self._clear_wrappers()
+
+    def _clear_wrappers(self) -> None:
+        """What holds a headline and most of the paragraphs wraps the article, even as a form or a "sidebar-layout"."""
+        headlines = (block.element for block in self.blocks if block.element.tag == "h1" and block.element.is_furniture)
+        named = {element for headline in headlines for element in headline.lineage() if element.kinds}
+        held = dict.fromkeys((element for element in named if element.tag == "form" or element.tag not in FURNITURE), 0)
+        if not held:
+            return
+        paragraphs = [block for block in self.blocks if block.element.tag == "p"]
+        for block in paragraphs:
+            for element in held.keys() & block.element.lineage():
+                held[element] += len(block.text)
+        half = sum(len(block.text) for block in paragraphs) / 2
+        for element in self._elements:
+            if held.get(element, 0) > half:
+                element.kinds = frozenset()
+            element.classify()
 
     def _add_text(self, raw: str) -> None:
         self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw)
@@ -138,13 +168,10 @@ class Page:
 
         parent = self._open[-1]
         role, kinds = _describe(parent.role, tag, attributes)
-        is_banner = bool(parent.landmark) and kinds == {"header"}
-        # An article within an article is a comment on it; the main element counts whatever wraps it.
-        is_furniture = parent.is_furniture or (bool(kinds) and not is_banner) or tag == parent.landmark
-        landmark = tag if tag in ("article", "main") else parent.landmark
-        self._open.append(
-            Element(tag, role, parent, is_furniture and tag != "main", is_banner or parent.is_banner, landmark)
-        )
+        element = Element(tag, role, parent, kinds)
+        element.classify()
+        self._open.append(element)
+        self._elements.append(element)
         self.codes.append(role)
 
     def _close(self, tags: Collection[str], shields: Collection[str] = ()) -> None:
@@ -170,6 +197,8 @@ def _describe(parent_role: int, tag: str, attributes: str) -> tuple[int, frozens
         words = re.split("[-_]+", name.rstrip("0123456789"))
         if DESCRIBING_WORDS.isdisjoint(words):
             kinds |= FURNITURE_WORDS.intersection(words)
+        if kinds == {"header"} and not ARTICLE_WORDS.isdisjoint(words):
+            kinds = {"headline"}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         kinds.add("hidden")
     # Numbers and further class names tend to differ from page to page.

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import ModelError
 from tillwise.llm.documents import doc_id, text_bytes
+from tillwise.llm.ordering import drawn
 from tillwise.llm.tasks import Batches, batch_of_rows, in_slices, map_batches
+from tillwise.operators.bounded import never_broadcast
 from tillwise.sources.storage import Location, read_report, write_report
 from tillwise.sources.tables import staged
 
@@ -146,16 +148,16 @@ def _cues_of(word: str) -> list[str]:
 
 def _examples(docs: DataFrame, labels: DataFrame, training: ToxicityTraining) -> DataFrame:
     """The distinct texts of the drawn documents with their labels. Only the drawn labels are broadcast."""
-    drawn = (
+    known = (
         labels.select(doc_id(), (F.col("toxic").cast("int") == 1).alias("toxic"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
-        .join(docs.select(doc_id()), "doc_id", "left_semi")
-        .orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id")
-        .limit(training.max_documents)
+        .join(never_broadcast(docs.select(doc_id()).distinct()), "doc_id", "left_semi")
     )
-    labelled = docs.select(doc_id(), text_bytes()).join(F.broadcast(staged(drawn, "drawn-labels")), "doc_id")
+    known = staged(known, "labels")
+    sample = staged(drawn(known, "doc_id", training.max_documents, known.count(), training.seed), "drawn-labels")
+    labelled = docs.select(doc_id(), text_bytes()).join(F.broadcast(sample), "doc_id")
     return staged(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), "examples")
 
 

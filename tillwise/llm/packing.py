@@ -2,7 +2,7 @@
 
 A sequence may end between documents, between sentences or, at regular steps, inside a long sentence. The cuts minimise
 the unfilled positions of all sequences plus a penalty for each cut inside a document. The optimum is exact within a
-run of documents; runs are packed independently, which costs at most one partly filled sequence in some thousands.
+run of documents; runs are packed independently, which costs at most one partly filled sequence in a thousand.
 """
 
 import re
@@ -47,7 +47,7 @@ class Packing:
     forced_cut_penalty: int = 64
     forced_cut_step: int = 64
     shard_bytes: int = SHARD_BYTES
-    run_tokens: int = 4_000_000
+    run_tokens: int = 2_000_000
 
     def __post_init__(self) -> None:
         if min(self.sequence_length, self.forced_cut_step, self.shard_bytes, self.run_tokens) < 1:

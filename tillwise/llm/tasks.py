@@ -43,8 +43,14 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(frame: DataFrame, transform: Callable[[Batches], Batches], schema: pa.Schema) -> DataFrame:
     """Pass the batches of each partition through ``transform``, which yields batches of ``schema``."""
+
+    def run(batches: Batches) -> Batches:
+        yield from transform(batches)
+        # The worker lives on for other stages, and Arrow's allocator would keep this task's peak for good.
+        pa.default_memory_pool().release_unused()
+
     ship_package(frame.sparkSession)
-    return frame.mapInArrow(transform, from_arrow_schema(schema))
+    return frame.mapInArrow(run, from_arrow_schema(schema))
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:

@@ -159,7 +159,8 @@ def _number(value: float) -> str:
 
 
 def _squared_distance(values: Iterable[str], centre: Iterable[float]) -> str:
-    return " + ".join(f"pow({value} - {_number(at)}, 2)" for value, at in zip(values, centre)) or "0D"
+    gaps = (f"({value} - {_number(at)})" for value, at in zip(values, centre))
+    return " + ".join(f"{gap} * {gap}" for gap in gaps) or "0D"
 
 
 def _dot(values: Iterable[str], weights: Iterable[float]) -> str:

@@ -125,11 +125,16 @@ def _add_option(options: argparse.ArgumentParser, name: str, annotation: Any, de
 
 def _option_value(parameter: inspect.Parameter, arguments: argparse.Namespace) -> Any:
     """The value of a parameter. A settings object is put together again from the options of its fields."""
+
+    def chosen(name: str) -> Any:
+        choice = getattr(arguments, name)
+        if not isinstance(choice, list):
+            return choice
+        return dict(choice) if choice and isinstance(choice[0], tuple) else tuple(choice)
+
     if is_dataclass(parameter.default):
-        choices = (getattr(arguments, field.name) for field in fields(parameter.default))
-        return type(parameter.default)(*(tuple(choice) if isinstance(choice, list) else choice for choice in choices))
-    choice = getattr(arguments, parameter.name)
-    return dict(choice) if isinstance(choice, list) else choice
+        return type(parameter.default)(*(chosen(field.name) for field in fields(parameter.default)))
+    return chosen(parameter.name)
 
 
 def _named_value(text: str) -> tuple[str, str]:

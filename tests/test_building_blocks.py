@@ -11,12 +11,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import keyed
+from tests.support import keyed, spark_settings
 from tillwise.errors import DataError
 from tillwise.operators import quantiles, sampling
 from tillwise.operators.array_sums import sum_batches
 from tillwise.operators.bounded import broadcast_if_small, collect_at_most, small_frame
 from tillwise.operators.quantiles import summarise
+from tillwise.operators.ranking import ranked
 from tillwise.operators.sampling import draw_cards, draw_conditions
 from tillwise.operators.skew import Blocks
 
@@ -152,3 +153,15 @@ def test_only_small_tables_are_marked_for_broadcast(spark):
     table = spark.range(5)
     assert broadcast_if_small(table, max_rows=4) is table
     assert broadcast_if_small(table, max_rows=5) is not table
+
+
+def test_a_long_report_gets_the_same_ranks_from_several_tasks(spark):
+    report = spark.range(2_000).select("id", F.nullif(F.col("id") * 7 % 3, F.lit(0)).alias("sales"))
+    order = (F.desc("sales"), "id")
+    expected = sorted(range(2_000), key=lambda number: (-(number * 7 % 3), number))
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        whole, in_ranges = ranked(report, *order), ranked(report, *order, rows_per_task=100)
+        assert in_ranges.select(F.spark_partition_id()).distinct().count() > 1
+    assert whole.dtypes == in_ranges.dtypes
+    for frame in (whole, in_ranges):
+        assert {rank: row["id"] for rank, row in keyed(frame, "rank_no").items()} == dict(enumerate(expected, 1))

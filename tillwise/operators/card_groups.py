@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import mean_where, or_zero, percent, record, steady_mean
 from tillwise.operators.features import zero_filled
 from tillwise.operators.quantiles import summarise
-from tillwise.operators.ranking import report_rank
+from tillwise.operators.ranking import ranked
+from tillwise.sources.tables import staged
 
 MEN, WOMEN = 1, 2
 VALUE_KPIS = ("monetary", "avg_basket", "frequency", "discount_ratio", "icb_score")
@@ -65,8 +66,8 @@ def generation_profile(profiles: DataFrame) -> DataFrame:
         .groupBy("age_generation")
         .agg(F.count("*").alias("n_cards"), *(steady_mean(kpi).alias(kpi) for kpi in VALUE_KPIS))
     )
-    rank = report_rank(F.desc("monetary"), "age_generation")
-    return generations.select("age_generation", rank.alias("rank_no"), "n_cards", *VALUE_KPIS)
+    by_spend = ranked(staged(generations, "generations"), F.desc("monetary"), "age_generation")
+    return by_spend.select("age_generation", "rank_no", "n_cards", *VALUE_KPIS)
 
 
 def legacy_segment_profile(profiles: DataFrame) -> DataFrame:

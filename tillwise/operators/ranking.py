@@ -4,18 +4,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ColumnOrName
+from tillwise.operators.bounded import is_small
+from tillwise.sources.tables import staged
+
+ROWS_PER_RANKING_TASK = 100_000
 
 
 def across_report(aggregate: Column) -> Column:
-    """An aggregate over all rows, repeated in each. Only for reports with a row per segment, month or family."""
+    """An aggregate over all rows, repeated in each. Only for reports with a row per segment, month or feature."""
     return aggregate.over(Window.partitionBy())
 
 
 def report_rank(*order: ColumnOrName) -> Column:
-    """Row numbers from 1. Only for reports with a row per segment, month or family."""
+    """Row numbers from 1. Only for reports with a row per segment, month or feature; others need ``ranked``."""
     return F.row_number().over(Window.orderBy(*order))
 
 
+def ranked(report: DataFrame, *order: ColumnOrName, rows_per_task: int = ROWS_PER_RANKING_TASK) -> DataFrame:
+    """Every row with its ``rank_no`` from 1, for a report whose length the data decide. It should be stored.
+
+    Beyond ``rows_per_task`` rows it is cut into ranges that are ranked apart; only their lengths meet in one task.
+    """
+    if is_small(report, rows_per_task):
+        return report.withColumn("rank_no", report_rank(*order))
+    ranges = staged(report.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()), "ranges")
+    n_before = F.sum("count").over(Window.orderBy("range_no")) - F.col("count")
+    openings = ranges.groupBy("range_no").count().select("range_no", n_before.alias("n_before"))
+    rank = F.col("n_before") + F.row_number().over(Window.partitionBy("range_no").orderBy(*order))
+    return ranges.join(F.broadcast(openings), "range_no").select(*report.columns, rank.cast("int").alias("rank_no"))
+
+
 def top(frame: DataFrame, n_rows: int, *order: ColumnOrName) -> DataFrame:
     """The first ``n_rows`` rows with their ``rank_no``. Each task passes on only its own leaders."""
     return frame.orderBy(*order).limit(n_rows).withColumn("rank_no", report_rank(*order))

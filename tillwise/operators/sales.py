@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import last_known, lookup, percent, sum_where, to_the_cent
 from tillwise.operators.cleaning import carded
-from tillwise.operators.ranking import across_report, report_rank, top, top_per_group
+from tillwise.operators.ranking import ranked, top, top_per_group
+from tillwise.sources.tables import staged
 
 # For each kind of place: the figure it is ranked by and the length of its list.
 PLACE_RANKINGS = {
@@ -43,15 +44,16 @@ def top_axes_per_channel(lines: DataFrame, n_axes: int = 3) -> DataFrame:
 
 def axe_summary(lines: DataFrame) -> DataFrame:
     """Every family, ranked by sales, with its reach and its share of the sales that have a family."""
-    return _reach(_having(lines, "axe"), ["axe"]).select(
+    families = staged(_reach(_having(lines, "axe"), ["axe"]), "families")
+    return ranked(families, *_by_sales("axe")).select(
         "axe",
-        report_rank(*_by_sales("axe")).alias("rank_no"),
+        "rank_no",
         "total_sales",
         "n_cards",
         "n_tickets",
         "discount_rate",
         "avg_basket",
-        percent("total_sales", across_report(F.sum("total_sales"))).alias("pct_sales"),
+        percent("total_sales", families.agg(F.sum("total_sales")).scalar()).alias("pct_sales"),
     )
 
 
@@ -96,7 +98,7 @@ def axe_spend_of_gender(lines: DataFrame, gender: int) -> DataFrame:
     totals = (
         _having(spend, "axe").where(F.col("gender") == gender).groupBy("axe").agg(F.sum("sales").alias("total_sales"))
     )
-    return totals.select("axe", report_rank(*_by_sales("axe")).alias("rank_no"), "total_sales")
+    return ranked(staged(totals, "families"), *_by_sales("axe")).select("axe", "rank_no", "total_sales")
 
 
 def place_rankings(lines: DataFrame) -> DataFrame:

@@ -160,9 +160,12 @@ def test_upsert_into_the_same_folder_sees_new_lines_and_a_new_model(spark, tmp_p
     july = [line("a", "1", "7/1/2025", 10)]
     write_tables(tmp_path, ticket_lines=july, card_profiles=[profile("a", monetary=90.0)], **THREE_TIERS)
     assert upserted() == {"a": (100, 1)}
+    stored = tmp_path / "out" / "current_profiles" / "stored.parquet"
+    stored_files = set(stored.iterdir())
     write_tables(tmp_path, ticket_lines=july + [line(card, "2", "11/1/2025", 455) for card in "ab"])
     index = 455 / ((10 + 455) / 2)
     assert upserted() == {"a": (pytest.approx(100 + 455 / index), 1), "b": (pytest.approx(455 / index), 1)}
+    assert set(stored.iterdir()) == stored_files
     write_tables(tmp_path, **spend_model({5: 330.0, 6: 230.0}))
     assert {card: cluster for card, (_, cluster) in upserted().items()} == {"a": 5, "b": 6}
 

@@ -116,25 +116,26 @@ def upsert_replayed_profiles(
     """Merge the held-back purchases into a table of current profiles and segments, phase by phase.
 
     The folder ``current_profiles`` gets a version for the stored profiles and one for each phase. A restart goes on
-    from the last finished one and applies no ticket twice. If the lines, profiles, model or calendar have changed
-    since, the versions are built again.
+    from the last finished one and applies no ticket twice. Changed lines or a changed calendar rebuild the phases;
+    changed profiles or a changed model rebuild every version.
     """
     versions = child(output_folder(spark, output_dir, "upsert"), "current_profiles")
     model = load_model(spark, source)
     held_back = cache(lambda: read_held_back(spark, source, calendar))
 
-    def version(name: str, build: Callable[[], DataFrame]) -> Stage:
-        return Stage(name, lambda: write_table(build(), versions, name), [table_path(versions, name)])
+    def version(name: str, build: Callable[[], DataFrame], own_basis: str = "") -> Stage:
+        return Stage(name, lambda: write_table(build(), versions, name), [table_path(versions, name)], own_basis)
 
     def merged(earlier: str, phase: Phase) -> DataFrame:
         return merge_phase(read_table(spark, versions, earlier), held_back().purchases, phase, model)
 
     stages = [version("stored", lambda: opening_profiles(_stored_profiles(spark, source), model))]
+    purchases = repr((table_fingerprints(spark, source, "ticket_lines"), calendar))
     for phase in calendar.phases:
         if (name := f"through_{phase.end}") != stages[-1].name:
-            stages.append(version(name, partial(merged, stages[-1].name, phase)))
-    inputs = table_fingerprints(spark, source, "ticket_lines", "card_profiles", *MODEL_SCHEMAS)
-    run_stages(spark, stages, child(versions, "stages"), repr((inputs, calendar)))
+            stages.append(version(name, partial(merged, stages[-1].name, phase), purchases))
+    inputs = table_fingerprints(spark, source, "card_profiles", *MODEL_SCHEMAS)
+    run_stages(spark, stages, child(versions, "stages"), repr(inputs))
     return read_table(spark, versions, stages[-1].name).drop("merged_through")
 
 

@@ -15,11 +15,12 @@ logger = logging.getLogger(__name__)
 
 
 class Stage(NamedTuple):
-    """A step of the chain and the paths that it must leave behind."""
+    """A step of the chain, the paths that it must leave behind, and the state of what only it and later steps read."""
 
     name: str
     run: Callable[[], object]
     outputs: Sequence[str]
+    own_basis: str = ""
 
 
 def table_fingerprints(spark: SparkSession, source: Source, *names: str) -> dict[str, str]:
@@ -31,13 +32,15 @@ def run_stages(spark: SparkSession, stages: Sequence[Stage], marker_folder: str,
     """Run the stages that are not finished, in order, and check at the end that every output is there.
 
     A finished stage leaves a marker that names what it was built on: ``basis`` for the first, the run of the stage
-    before for the others. Redoing a stage, or changing the basis, thus makes all later stages run again.
+    before for the others, and its ``own_basis``. Redoing a stage, or changing a basis, thus makes all later stages
+    run again, and no earlier one.
     """
 
     def missing(outputs: Sequence[str]) -> list[str]:
         return [path for path in outputs if not is_committed(spark, path)]
 
     for stage in stages:
+        basis += stage.own_basis
         marker = read_report(spark, marker_folder, stage.name) or {}
         if marker.get("built_on") == basis and not missing(stage.outputs):
             logger.info("stage %s is finished; skipping it", stage.name)

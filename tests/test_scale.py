@@ -18,9 +18,10 @@ from tests.tables import line, profile, write_tables
 from tillwise.operators.features import in_sets, unscored_features
 from tillwise.operators.purchases import replayed_lines, ticket_totals
 from tillwise.plans import exploration, features, migrations, modelling, personas, quality, replay, value
-from tillwise.plans.ingest import read_clean_lines
+from tillwise.plans.ingest import clean_ticket_lines, read_clean_lines
 from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_VOCABULARY
 from tillwise.sources.storage import read_report, scratch_dir, write_report
+from tillwise.sources.tables import read_table
 
 PLANNED_REPORTS = [
     quality.canonical_card_codes,
@@ -60,6 +61,18 @@ def test_cleaning_reads_and_parses_only_what_a_report_needs(spark, sample_dir):
     assert plan.count("RLIKE(transaction_date") == 1
 
 
+def test_a_month_of_clean_lines_is_read_without_the_others(spark, tmp_path):
+    days = ("1/31/2025", "2/1/2025", "2/28/2025", "2/1/2026", "never")
+    write_tables(tmp_path, ticket_lines=[line("a", "1", day) for day in days])
+    assert "sales_month" not in clean_ticket_lines(spark, tmp_path, tmp_path / "out").columns
+    february = read_table(spark, tmp_path / "out", "clean_lines").where(F.col("sales_month") == date(2025, 2, 1))
+    assert sorted(row.transaction_date.day for row in february.collect()) == [1, 28]
+    assert re.search(r"PartitionFilters: \[.*sales_month.* = 2025-02-01", plan_of(february))
+
+    write_tables(tmp_path, ticket_lines=[line("a", "1", "3/1/2025")])
+    assert clean_ticket_lines(spark, tmp_path, tmp_path / "out").count() == 1
+
+
 def test_scoring_cards_needs_no_join_and_is_not_repeated(spark, sample_dir):
     plan = plan_of(personas.segment_profiles(spark, sample_dir))
     assert "Join" not in plan

@@ -10,7 +10,7 @@ from tillwise.session import run_together
 from tillwise.settings import DEFAULT_CALENDAR, Calendar
 from tillwise.sources.exports import other_files, parse_exports, read_export_folder
 from tillwise.sources.storage import Location, output_folder, write_report
-from tillwise.sources.tables import Source, read_table, write_table
+from tillwise.sources.tables import Source, read_table, write_partitions, write_table
 
 __all__ = ["load_export_files", "clean_ticket_lines", "harmonise_replay_lines"]
 
@@ -65,12 +65,15 @@ def load_export_files(
 def clean_ticket_lines(spark: SparkSession, source: Source, output_dir: Location | None = None) -> DataFrame:
     """Type and repair the raw lines, dropping only those without a readable date.
 
-    Writes and returns ``clean_lines``; ``cleaning_report`` tells how many lines were dropped.
+    Writes and returns ``clean_lines``; ``cleaning_report`` tells how many lines were dropped. The stored table is
+    partitioned by ``sales_month``, the first day of a line's month, so that a filter on it reads no other month.
     """
     folder = output_folder(spark, output_dir, "clean")
     read, kept = Observation(), Observation()
     raw = read_table(spark, source, "ticket_lines").observe(read, F.count("*").alias("n_read"))
-    lines = write_table(clean_lines(raw).observe(kept, F.count("*").alias("n_kept")), folder, "clean_lines")
+    clean = clean_lines(raw).observe(kept, F.count("*").alias("n_kept"))
+    by_month = clean.withColumn("sales_month", F.trunc("transaction_date", "month"))
+    lines = write_partitions(by_month, folder, "clean_lines", by="sales_month").drop("sales_month")
     counts = read.get | kept.get
     write_report(spark, folder, "cleaning_report", counts | {"n_undated": counts["n_read"] - counts["n_kept"]})
     return lines

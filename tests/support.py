@@ -1,9 +1,10 @@
 """Helpers for comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -27,6 +28,13 @@ def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[No
             spark.conf.set(name, value)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; after an action, the plan that ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(frame: DataFrame) -> Rows:
     """A small frame as plain dictionaries."""
     return frame.toArrow().to_pylist()

@@ -4,7 +4,6 @@ import io
 import pickle
 import re
 import sys
-from contextlib import redirect_stdout
 from datetime import date
 from itertools import pairwise
 from types import SimpleNamespace
@@ -13,7 +12,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from tests.support import spark_settings
+from tests.support import plan_of, spark_settings
 from tests.tables import line, profile, write_tables
 from tillwise.operators.features import in_sets, unscored_features
 from tillwise.operators.purchases import replayed_lines, ticket_totals
@@ -39,12 +38,6 @@ PLANNED_REPORTS = [
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def plan_of(frame):
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
-
-
 def largest_task_share(frame):
     sizes = frame.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
     return sizes.max() / sizes.sum()

@@ -1,9 +1,12 @@
 """Line and passage deduplication against a reading of the corpus in order."""
 
 import random
+import re
+
+import pytest
 
 from tests.llm.corpus import ODD_DOCUMENTS, in_order, prose, table, tuples
-from tests.support import keyed, spark_settings
+from tests.support import keyed, plan_of, spark_settings
 from tillwise.llm.line_dedup import Repeats, find_repeats, remove_repeats
 
 
@@ -42,16 +45,47 @@ def test_normalisation_the_shortest_repeat_and_original_offsets(spark):
 
 
 def test_passages_inside_lines_are_found_wherever_they_start(spark):
-    passage, quotation = prose(50, 1), prose(35, 2)
+    passage, quotation = prose(50, 1), prose(49, 2)
     rows = [(n, f"{prose(n, 100 + n)} {passage} {prose(30, 200 + n)} {quotation} {n}") for n in range(1, 40)]
     rows.append((50, f"{prose(60, 3)} again: {prose(60, 3)}"))
     found = keyed(find_repeats(table(spark, rows)), "doc_id")
     assert found[1]["text"] == rows[0][1]
     for doc_id, _ in rows[1:-1]:
         text = found[doc_id]["text"]
-        assert 36 <= found[doc_id]["n_removed_words"] <= 50
-        assert text.startswith(prose(doc_id, 100 + doc_id)) and f"{prose(30, 200 + doc_id)} {quotation}" in text
-    assert found[50]["text"].startswith(f"{prose(60, 3)} again:") and found[50]["n_removed_words"] >= 36
+        assert found[doc_id]["n_removed_words"] == 50
+        assert text == f"{prose(doc_id, 100 + doc_id)} {prose(30, 200 + doc_id)} {quotation} {doc_id}"
+    assert found[50]["text"] == f"{prose(60, 3)} again:"
+
+
+@pytest.mark.parametrize(("anchor_words", "batch_rows"), [(1, 1000), (3, 1), (5, 7), (8, 7)])
+def test_exactly_the_words_of_repeated_windows_and_lines_go(spark, anchor_words, batch_rows):
+    draw = random.Random(0)
+    sources = [prose(40, seed).split() for seed in range(6)] + [["la"] * 40, ["tick", "tock"] * 20]
+
+    def piece():
+        start = draw.randrange(35)
+        return draw.choice(sources)[start : start + draw.randint(1, 25)] + prose(draw.randrange(3), start).split()
+
+    texts = [[word for _ in range(draw.randint(1, 4)) for word in piece()] for _ in range(150)]
+    docs = table(spark, [(doc_id, " ".join(texts[doc_id])) for doc_id in [*range(150), 0, 1, 70]])
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        found = set(tuples(find_repeats(docs, Repeats(1, 8, anchor_words)), "doc_id", "text"))
+
+    expected, seen = set(), set()
+    for doc_id, words in enumerate(texts):
+        repeated = set(range(len(words)) if words in texts[:doc_id] else ())
+        for start in range(len(words) - 7):
+            if (window := tuple(words[start : start + 8])) in seen:
+                repeated.update(range(start, start + 8))
+            seen.add(window)
+        expected.add((doc_id, " ".join(word for at, word in enumerate(words) if at not in repeated)))
+    assert found == expected
+
+
+def test_the_texts_are_shuffled_once(spark, sample_dir):
+    remaining = remove_repeats(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    remaining.collect()
+    assert re.search(r"ReusedExchange .*\nOutput.*document#", plan_of(remaining))
 
 
 def test_odd_documents_pass_and_whole_copies_go(spark):

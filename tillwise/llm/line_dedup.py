@@ -1,14 +1,18 @@
 """Removing lines and passages that occurred earlier in the corpus, by grouping the digests of normalised units.
 
-Every line is a unit. A passage that was pasted into the middle of a line matches no line, so windows of words are
-units too. Of every few consecutive windows, the one with the lowest hash is taken; the choice depends on the words
-alone, so all copies of a passage choose the same windows.
-
-A task settles what it can among its own rows and passes on one occurrence per digest. A line that a third of all
+Every line is a unit. A passage that was pasted into the middle of a line matches no line, so every window of as many
+words is a unit too. There is one for each word, which would be too many to shuffle, so they first travel in runs: each
+window picks as its anchor the shorter stretch within it that has the lowest hash, and neighbours with one anchor form
+a run. Equal windows pick equal anchors. A run that equals an earlier one is thus repeated whole, and one that is alone
+with its anchor holds nothing repeated. Only where different runs share an anchor, at the ends of shared passages, are
+the windows compared one by one, in a second grouping.
+
+A task settles what it can among its own rows and passes on one occurrence per anchor. A line that a third of all
 documents hold therefore reaches the global grouping only once per batch of rows.
 """
 
 import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -32,9 +36,16 @@ from tillwise.llm.tasks import (
     ship_package,
     union_of_spans,
 )
+from tillwise.operators.bounded import never_broadcast
+from tillwise.sources.tables import staged
+
+# No text that Spark can hold has as many words.
+_WORDS_APART = 2**32
 
-_DIGEST = ("digest_high", "digest_low")
-_OCCURRENCES = pa.schema(dict.fromkeys((*_DIGEST, *KEY, "start", "end"), pa.int64()) | {"beaten": pa.bool_()})
+_OCCURRENCES = pa.schema(
+    dict.fromkeys(("anchor", "digest", *KEY, "start", "end"), pa.int64())
+    | dict.fromkeys(("contested", "settled"), pa.bool_())
+)
 _CUT_TEXT = pa.schema(
     {
         "text": pa.string(),
@@ -50,18 +61,18 @@ class Repeats:
     """What counts as a repeat. Lengths are in words.
 
     A stretch of adjoining repeated units is removed if it has ``min_words``; shorter ones, such as headings and stock
-    phrases, recur for innocent reasons. With 1, every repeated line goes. A shared passage of ``passage_words`` is
-    found wherever it starts, and no more than ``passage_words - window_words`` of it remain at either end. Within a
-    line, nothing shorter than ``window_words`` is touched.
+    phrases, recur for innocent reasons. With 1, every repeated line goes. A shared passage of ``passage_words`` or
+    more goes from its first word to its last, wherever it starts; within a line, nothing shorter is touched.
+    ``anchor_words`` only divides the work between the two groupings and never changes the result.
     """
 
     min_words: int = 20
     passage_words: int = 50
-    window_words: int = 36
+    anchor_words: int = 20
 
     def __post_init__(self) -> None:
-        if not 1 <= self.window_words <= self.passage_words:
-            raise SettingsError("needs 1 <= window_words <= passage_words")
+        if not 1 <= self.anchor_words <= self.passage_words:
+            raise SettingsError("needs 1 <= anchor_words <= passage_words")
 
 
 DEFAULT_REPEATS = Repeats()
@@ -97,61 +108,119 @@ def _cut_documents(docs: DataFrame, repeats: Repeats) -> DataFrame:
     # Only texts with repeats pass through Python, and only once, however the result is filtered.
     result = cut.asNondeterministic()(F.when(F.col("spans").isNotNull(), F.make_valid_utf8(original)), "spans")
     return (
-        with_decisions(docs, _later_occurrences(docs, repeats), "left")
+        _with_repeated_spans(docs, repeats)
         .select("document", result.alias("result"))
         .select("document", "result.*")
         .withColumn("text", F.coalesce("text", original))
     )
 
 
-def _later_occurrences(docs: DataFrame, repeats: Repeats) -> DataFrame:
-    """For each document that has any, the ``spans`` of words of its units that also occur earlier."""
+def _with_repeated_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
+    """Each row as ``document``, with the ``spans`` of words of its units that also occur earlier, or null."""
     texts = docs.select(*key_columns(), text_bytes())
-    occurrences = map_batches(texts, partial(_occurrences, repeats=repeats), _OCCURRENCES)
-    rank = F.rank().over(Window.partitionBy(*_DIGEST).orderBy(*KEY, "start"))
-    later = occurrences.withColumn("rank", rank).where(F.col("beaten") | (F.col("rank") > 1))
-    return later.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    runs = staged(_compare(texts, partial(_lines_and_runs, repeats=repeats)), "repeated-runs")
+    judged = with_decisions(docs, runs, "left")
+
+    # Catalyst prunes no fields through a lambda, so both readers of ``judged`` ask for the same shuffle and share it.
+    text = F.transform(F.array("document"), lambda row: row["text"])[0]
+    doubtful = judged.where(F.size("unsure") > 0).withColumn("text", text).select(*KEY, text_bytes(), "unsure")
+    windows = _compare(doubtful, partial(_windows, repeats=repeats)).select(*KEY, F.col("repeated").alias("windows"))
+    spans = F.flatten(F.array_compact(F.array("repeated", "windows")))
+    return judged.join(never_broadcast(windows), list(KEY), "left").select(
+        "document", F.when(F.size(spans) > 0, spans).alias("spans")
+    )
+
+
+def _compare(texts: DataFrame, find_units: Callable[..., np.ndarray]) -> DataFrame:
+    """Per document, the spans of its units that are ``repeated``, and as ``unsure`` those of other contested ones.
+
+    A unit is contested if a different one has its anchor. Documents without either kind have no row.
+    """
+    occurrences = map_batches(texts, partial(_occurrences, find_units=find_units), _OCCURRENCES)
+    # In this order, one sort serves both windows.
+    by_anchor = Window.partitionBy("anchor").orderBy("digest", *KEY, "start")
+    same_anchor = by_anchor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    differs = F.min("digest").over(same_anchor) != F.max("digest").over(same_anchor)
+    is_later = F.rank().over(Window.partitionBy("anchor", "digest").orderBy(*KEY, "start")) > 1
+    repeated, span = F.col("repeated"), F.struct("start", "end")
+    return (
+        occurrences.withColumn("has_rival", F.max("contested").over(same_anchor) | differs)
+        .withColumn("repeated", F.when(F.col("settled"), ~F.col("contested")).otherwise(is_later))
+        .where(repeated | F.col("has_rival"))
+        .groupBy(*KEY)
+        .agg(
+            F.collect_set(F.when(repeated, span)).alias("repeated"),
+            F.collect_set(F.when(~repeated, span)).alias("unsure"),
+        )
+    )
 
 
-def _occurrences(batches: Batches, repeats: Repeats) -> Batches:
-    """The units of each batch. Those ``beaten`` within it carry their document's key in place of their digest."""
+def _occurrences(batches: Batches, find_units: Callable[..., np.ndarray]) -> Batches:
+    """One unit for each anchor of a batch. Its others are ``settled``: as ``contested``, or else as repeated."""
     for batch in batches:
         keys = np.column_stack([batch[name].to_numpy() for name in KEY])
         keys, rows = np.unique(keys, axis=0, return_index=True)
-        texts = batch["text"]
-        units = [_units(texts[row].as_py(), repeats) for row in rows]
-        place, variant = np.repeat(keys.T, [len(found) for found in units], axis=1)
-        high, low, start, end = np.concatenate(units).T
+        arguments = batch.drop_columns(KEY).columns
+        units = [find_units(*(column[row].as_py() for column in arguments)) for row in rows]
+        owners = np.repeat(np.arange(len(keys)), [len(found) for found in units])
+        units = np.concatenate(units)
+        order = np.lexsort((units[:, 1], units[:, 0]))
+        owners, (anchors, digests, starts, ends) = owners[order], units[order].T
+
+        is_new, leads = opens_run(anchors, digests), opens_run(anchors)
+        rivals = is_new & ~leads
+        contested = np.isin(anchors[leads], anchors[rivals])
+        leaders = [anchors[leads], digests[leads], *keys[owners[leads]].T, starts[leads], ends[leads]]
+        yield pa.record_batch([*leaders, contested, np.zeros_like(contested)], schema=_OCCURRENCES)
+        yield _settled(keys[owners[rivals]], starts[rivals], ends[rivals], contested=True)
+
+        origins = owners[~is_new] * _WORDS_APART
+        starts, ends = union_of_spans(origins + starts[~is_new], origins + ends[~is_new])
+        yield _settled(keys[starts // _WORDS_APART], starts % _WORDS_APART, ends % _WORDS_APART, contested=False)
+
+
+def _settled(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray, contested: bool) -> pa.RecordBatch:
+    """Spans that carry their document's key in place of anchor and digest, which spreads them over all tasks."""
+    place, variant = keys.T
+    flags = np.full(len(keys), contested), np.ones(len(keys), bool)
+    return pa.record_batch([variant, place, place, variant, starts, ends, *flags], schema=_OCCURRENCES)
+
+
+def _lines_and_runs(text: bytes, repeats: Repeats) -> np.ndarray:
+    """The units of the first grouping: every line that has a word, and every run of windows."""
+    words, line_bounds = _normalised_words(text)
+    lines = _units(words, line_bounds[:-1], line_bounds[1:])
+    if len(words) < repeats.passage_words:
+        return lines
+    totals = np.cumsum(np.append(np.uint64(0), words))
+    hashes = totals[repeats.anchor_words :] - totals[: -repeats.anchor_words]
+    lowest = sliding_window_view(hashes, repeats.passage_words - repeats.anchor_words + 1).argmin(axis=1)
+    picked = lowest + np.arange(len(lowest))
+    bounds = np.append(np.flatnonzero(opens_run(picked)), len(picked))
+    runs = _units(words, bounds[:-1], bounds[1:] + repeats.passage_words - 1)
+    runs[:, 0] = hashes[picked[bounds[:-1]]].view(np.int64)
+    return np.concatenate([lines, runs])
 
-        by_digest = np.lexsort((low, high))
-        beaten = np.empty(len(high), bool)
-        beaten[by_digest] = ~opens_run(high[by_digest], low[by_digest])
-        high, low = np.where(beaten, variant, high), np.where(beaten, place, low)
-        yield pa.record_batch([high, low, place, variant, start, end, beaten], schema=_OCCURRENCES)
 
+def _windows(text: bytes, runs: list[dict[str, int]], repeats: Repeats) -> np.ndarray:
+    """The units of the second grouping: every window of some runs."""
+    ranges = [np.arange(run["start"], run["end"] - repeats.passage_words + 1) for run in runs]
+    starts = np.sort(np.concatenate(ranges))
+    return _units(_normalised_words(text)[0], starts, starts + repeats.passage_words)
 
-def _units(text: bytes, repeats: Repeats) -> np.ndarray:
-    """One row for each unit of a text, in order: the two halves of its digest, its first word and its end."""
+
+def _normalised_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word, and the positions among them at which lines begin and the last one ends."""
     lines = [line.split() for line in unicodedata.normalize("NFC", text.decode()).casefold().encode().split(b"\n")]
     words = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(lines)), np.uint64)
-    line_bounds = offsets_of([len(line) for line in lines if line]).tolist()
-    windows = ((start, start + repeats.window_words) for start in _chosen_windows(words, repeats))
-    spans = sorted({*zip(line_bounds, line_bounds[1:]), *windows})
+    return words, offsets_of([len(line) for line in lines if line])
 
-    view = memoryview(words)
-    digests = np.frombuffer(b"".join([xxh3_128_digest(view[start:end]) for start, end in spans]), np.int64)
-    return np.hstack([digests.reshape(-1, 2), np.array(spans, np.int64).reshape(-1, 2)])
 
-
-def _chosen_windows(words: np.ndarray, repeats: Repeats) -> list[int]:
-    """For every stretch of ``passage_words``, the start of the window within it that has the lowest hash."""
-    if len(words) < repeats.passage_words:
-        return []
-    totals = np.cumsum(np.append(np.uint64(0), words))
-    hashes = totals[repeats.window_words :] - totals[: -repeats.window_words]
-    lowest = sliding_window_view(hashes, repeats.passage_words - repeats.window_words + 1).argmin(axis=1)
-    starts = lowest + np.arange(len(lowest))
-    return starts[opens_run(starts)].tolist()
+def _units(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A row for each span of words: the halves of its hash, as anchor and digest, then its first word and its end."""
+    view = memoryview(words)
+    hashes = [xxh3_128_digest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+    return np.column_stack([np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2), starts, ends])
 
 
 def _cut(stored: pa.Scalar, units: pa.StructArray | None, min_words: int) -> tuple:

@@ -14,7 +14,7 @@ from tillwise.functions.columns import evaluated_once, lookup, or_zero, percent,
 from tillwise.functions.parsing import canonical_code
 from tillwise.operators.bounded import broadcast_if_small, never_broadcast, small_frame
 from tillwise.operators.cleaning import carded
-from tillwise.operators.ranking import across_report, top
+from tillwise.operators.ranking import across_report, ranked, top
 from tillwise.operators.skew import Blocks
 from tillwise.schemas import DOWNGRADE, LATERAL, MIGRATION, UPGRADE
 
@@ -152,11 +152,11 @@ def movers_purchases(events: DataFrame, lines: DataFrame) -> DataFrame:
 
 def precursor_signals(items: DataFrame) -> DataFrame:
     """The ranks and shares of ``movers_purchases``: all families and markets, and the leading brands."""
-    order, is_brand = (F.desc("n_lines"), "item"), F.col("dimension") == "brand"
-    rank = F.row_number().over(Window.partitionBy("dimension").orderBy(*order))
-    ranked = top(items.where(is_brand), N_TOP_BRANDS, *order).union(items.where(~is_brand).withColumn("rank_no", rank))
+    order = (F.desc("n_lines"), "item")
+    brands, axes, markets = (items.where(F.col("dimension") == name) for name in ("brand", "axe", "market"))
+    listed = top(brands, N_TOP_BRANDS, *order).union(ranked(axes, *order)).union(ranked(markets, *order))
     totals = items.groupBy("dimension").agg(F.sum("n_lines").alias("all_lines"))
-    return ranked.join(F.broadcast(totals), "dimension").select(
+    return listed.join(F.broadcast(totals), "dimension").select(
         "dimension", "item", "rank_no", "n_lines", percent("n_lines", "all_lines").alias("pct_lines")
     )
 

@@ -10,17 +10,20 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, spark_settings
-from tests.tables import line, profile, write_tables
+from tests.tables import line, profile, spend_model, write_tables
+from tillwise.operators.bounded import MAX_BROADCAST_ROWS
 from tillwise.operators.features import in_sets, unscored_features
+from tillwise.operators.personas import card_records
 from tillwise.operators.purchases import replayed_lines, ticket_totals
 from tillwise.plans import exploration, features, migrations, modelling, personas, quality, replay, value
 from tillwise.plans.ingest import clean_ticket_lines, read_clean_lines
-from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_VOCABULARY
+from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_ECONOMICS, DEFAULT_VOCABULARY
 from tillwise.sources.storage import read_report, scratch_dir, write_report
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import read_lookup, read_table
 
 PLANNED_REPORTS = [
     quality.canonical_card_codes,
@@ -81,6 +84,25 @@ def test_no_aggregate_sorts_the_lines(spark, sample_dir):
         assert [node for node, below in pairwise(nodes) if below == "Scan parquet"] == ["HashAggregate"] * n_scans
 
 
+def test_a_long_playbook_for_one_segment_is_not_broadcast(spark, tmp_path):
+    def n_shuffled_joins(n_entries):
+        playbook = [{"cluster_id": 0, "title": "Welcome"}] * n_entries
+        write_tables(tmp_path, card_profiles=[profile("a")], playbook_entries=playbook, **spend_model({0: 1.0, 1: 9.0}))
+        lookups = (read_lookup(spark, tmp_path, name) for name in ("persona_names", "crm_actions", "playbook_entries"))
+        records = card_records(modelling.read_segmented_cards(spark, tmp_path), *lookups, DEFAULT_ECONOMICS)
+        return len(re.findall(r"^\(\d+\) SortMergeJoin", plan_of(records), re.MULTILINE))
+
+    assert (n_shuffled_joins(MAX_BROADCAST_ROWS), n_shuffled_joins(MAX_BROADCAST_ROWS + 1)) == (0, 1)
+
+
+def test_pair_counts_beyond_a_bigint_are_an_error(spark, awkward_dir, monkeypatch):
+    pairs = (f"{2**63} AS pairs_{name}" for name in ("first", "second", "both"))
+    huge = spark.range(1).selectExpr(f"{2**32 + 1} AS n_cards", "1D AS ari", *pairs)
+    monkeypatch.setattr(modelling.validity, "rand_agreement", lambda *arguments: huge)
+    with pytest.raises(SparkRuntimeException, match="too many cards"):
+        modelling.segment_legacy_agreement(spark, awkward_dir).collect()
+
+
 def test_executors_do_not_need_the_package(spark, awkward_dir, monkeypatch):
     frame_class, shipped = type(spark.range(0)), []
     map_in_arrow = frame_class.mapInArrow

@@ -12,6 +12,7 @@ from tillwise.operators.bounded import small_frame
 CLASHING = (
     "place variant salt document measures result kept n_words fingerprint first root spans rank start end size shard"
     " digest n_tokens ids score toxic taken target name row_no n_copies col vector part host page template repeat_no"
+    " rows_before other_values position one count"
 ).split()
 
 

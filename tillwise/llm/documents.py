@@ -6,7 +6,7 @@ id, null ids last; different texts under one id are ordered by a hash, so that n
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.bounded import never_broadcast
@@ -38,16 +38,9 @@ def key_columns() -> tuple[Column, Column]:
     return F.coalesce(doc_id(), F.lit(LAST_PLACE)).alias("place"), F.xxhash64(doc_id(), text()).alias("variant")
 
 
-def with_decisions(docs: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a table with one row per ``KEY`` to the documents, whose own columns are kept in the struct ``document``."""
-    packed = docs.select(F.struct("*").alias("document"), *key_columns())
-    return packed.join(never_broadcast(decisions), list(KEY), how)
-
-
-def repeat_no() -> Column:
-    """After ``with_decisions``: numbers the rows that share id and text from 0, without another shuffle."""
-    other_values = F.to_json(F.col("document").dropFields("text"))
-    return F.row_number().over(Window.partitionBy(*KEY).orderBy(other_values)) - 1
+def row_no() -> Column:
+    """A number that tells even equal rows apart. It holds still only once the rows are stored."""
+    return F.monotonically_increasing_id().alias("row_no")
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:

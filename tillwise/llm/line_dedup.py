@@ -26,7 +26,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tillwise.errors import SettingsError
-from tillwise.llm.documents import KEY, WORD, doc_id, key_columns, text_bytes, with_decisions
+from tillwise.llm.documents import KEY, WORD, doc_id, key_columns, text_bytes
+from tillwise.llm.keyed_rows import KeyedRows
 from tillwise.llm.tasks import (
     Batches,
     batch_of_rows,
@@ -36,7 +37,6 @@ from tillwise.llm.tasks import (
     ship_package,
     union_of_spans,
 )
-from tillwise.operators.bounded import never_broadcast
 from tillwise.sources.tables import staged
 
 # No text that Spark can hold has as many words.
@@ -119,16 +119,14 @@ def _with_repeated_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
     """Each row as ``document``, with the ``spans`` of words of its units that also occur earlier, or null."""
     texts = docs.select(*key_columns(), text_bytes())
     runs = staged(_compare(texts, partial(_lines_and_runs, repeats=repeats)), "repeated-runs")
-    judged = with_decisions(docs, runs, "left")
+    judged = KeyedRows.of(docs).joined(runs, "left")
 
     # Catalyst prunes no fields through a lambda, so both readers of ``judged`` ask for the same shuffle and share it.
     text = F.transform(F.array("document"), lambda row: row["text"])[0]
-    doubtful = judged.where(F.size("unsure") > 0).withColumn("text", text).select(*KEY, text_bytes(), "unsure")
+    doubtful = judged.rows.where(F.size("unsure") > 0).withColumn("text", text).select(*KEY, text_bytes(), "unsure")
     windows = _compare(doubtful, partial(_windows, repeats=repeats)).select(*KEY, F.col("repeated").alias("windows"))
     spans = F.flatten(F.array_compact(F.array("repeated", "windows")))
-    return judged.join(never_broadcast(windows), list(KEY), "left").select(
-        "document", F.when(F.size(spans) > 0, spans).alias("spans")
-    )
+    return judged.joined(windows, "left").rows.select("document", F.when(F.size(spans) > 0, spans).alias("spans"))
 
 
 def _compare(texts: DataFrame, find_units: Callable[..., np.ndarray]) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import DataError, SettingsError
 from tillwise.functions.columns import lookup, or_zero
-from tillwise.llm.documents import KEY, WORD_PATTERN, doc_id, key_columns, repeat_no, text, with_decisions
+from tillwise.llm.documents import KEY, WORD_PATTERN, doc_id, key_columns, row_no, text
+from tillwise.llm.keyed_rows import KeyedRows
 from tillwise.llm.ordering import with_running_total
 from tillwise.operators.bounded import is_small, never_broadcast
 from tillwise.sources.tables import staged
@@ -79,8 +80,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture = DEFAULT_MIXTURE) -> Mix:
     """
     size = F.regexp_count(text(), F.lit(WORD_PATTERN)).cast("long").alias("size")
     source = F.col("source").cast("string").alias("source")
-    row_no = F.monotonically_increasing_id().alias("row_no")
-    sizes = staged(docs.select(doc_id(), *key_columns(), source, size, row_no), "sizes")
+    sizes = staged(docs.select(doc_id(), *key_columns(), source, size, row_no()), "sizes")
     sources = _targets(sizes, mixture)
     quotas = staged(_apportion(sources, mixture), "quotas")
 
@@ -112,9 +112,11 @@ def mix_documents(docs: DataFrame, mixture: Mixture = DEFAULT_MIXTURE) -> DataFr
         .where("n_copies > 0")
     )
     # Rows that agree in id and text share their copies evenly.
-    own_copies = F.floor((F.col("n_copies") + F.col("n_rows") - 1 - repeat_no()) / F.col("n_rows"))
+    own_copies = F.floor((F.col("n_copies") + F.col("n_rows") - 1 - F.col("repeat_no")) / F.col("n_rows"))
     return (
-        with_decisions(docs, counts)
+        KeyedRows.of(docs)
+        .joined(counts)
+        .numbered()
         .withColumn("own_copies", own_copies.cast("int"))
         .select("document", F.explode(F.array_repeat(F.lit(0), F.col("own_copies"))))
         .select("document.*")

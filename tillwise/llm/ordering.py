@@ -3,19 +3,12 @@
 import math
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero
-from tillwise.llm.documents import KEY, doc_id, key_columns, text, text_bytes
-from tillwise.llm.tasks import ship_package
 from tillwise.sources.tables import staged
 
-SHARD_BYTES = 16 << 20
-MAX_SHARDS = 200_000
-
 
 def with_running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add as ``name`` the sum of ``value`` over all rows that come earlier in ``order``.
@@ -40,39 +33,3 @@ def drawn(rows: DataFrame, key: str, size: int, n_rows: int, seed: int) -> DataF
     # Ten standard deviations of slack: the filter only spares the final sort rows that cannot be among the winners.
     chance = (size + 10 * math.sqrt(size) + 100) / max(n_rows, 1)
     return rows.where(lot / 2.0**64 + 0.5 <= chance).orderBy(lot, key).limit(size)
-
-
-def ordered_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """``shard``, ``doc_id`` and the UTF-8 ``text`` of all documents, in order, with one shard in each partition.
-
-    Shards are consecutive stretches of about ``shard_bytes`` of text, numbered from 0; they grow if there would be
-    more than ``MAX_SHARDS``. They are cut by exact sizes, so the same documents always give the same shards. Only the
-    first key of each shard is broadcast, and the texts are shuffled once.
-    """
-    spark = docs.sparkSession
-    sizes = staged(docs.select(*key_columns(), (F.octet_length(text()).cast("long") + 1).alias("size")), "sizes")
-    shard_bytes = max(shard_bytes, math.ceil(sizes.agg(or_zero(F.sum("size"))).first()[0] / MAX_SHARDS))
-    first_keys = (
-        with_running_total(sizes, KEY, "size", "before")
-        .where(F.pmod(-F.col("before"), F.lit(shard_bytes)) < F.col("size"))
-        .select(*KEY)
-        .toArrow()
-    )
-    bounds = spark.sparkContext.broadcast(np.unique(_sortable(*first_keys.columns)))
-
-    @F.arrow_udf("int")
-    def shard_of(place: pa.Array, variant: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(bounds.value, _sortable(place, variant), "right") - 1, pa.int32())
-
-    ship_package(spark)
-    return (
-        docs.select(doc_id(), text_bytes(), *key_columns())
-        .withColumn("shard", shard_of(*KEY))
-        .repartitionById(max(len(bounds.value), 1), "shard")
-        .sortWithinPartitions(*KEY)
-        .select("shard", "doc_id", "text")
-    )
-
-
-def _sortable(place: pa.Array, variant: pa.Array) -> np.ndarray:
-    return np.rec.fromarrays([place.to_numpy(), variant.to_numpy()], names=KEY)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillwise.errors import SettingsError
-from tillwise.llm.ordering import SHARD_BYTES, ordered_shards
+from tillwise.llm.shards import SHARD_BYTES, ordered_shards
 from tillwise.llm.tasks import Batches, in_slices, map_batches, offsets_of
 from tillwise.llm.tokenizer import ID_TYPE, TokenizerFile
 

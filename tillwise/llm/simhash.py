@@ -19,7 +19,8 @@ from xxhash import xxh64_intdigest
 from tillwise.errors import SettingsError
 from tillwise.functions.columns import lookup
 from tillwise.llm.components import LINKS, LINKS_PER_TASK, connected_components, merged
-from tillwise.llm.documents import KEY, doc_id, key_columns, look_up, repeat_no, text_bytes, with_decisions
+from tillwise.llm.documents import KEY, doc_id, key_columns, look_up, row_no, text_bytes
+from tillwise.llm.keyed_rows import KeyedRows
 from tillwise.llm.tasks import Batches, in_slices, map_batches, offsets_of, opens_run, whole_groups
 from tillwise.operators.bounded import broadcast_if_small, collect_at_most, never_broadcast
 from tillwise.sources.tables import staged
@@ -61,14 +62,14 @@ def group_near_duplicates(docs: DataFrame, simhash: SimHash = DEFAULT_SIMHASH) -
     """
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), N_BITS // 4, "0"))
     signatures = _signatures(docs, simhash)
-    grouped = look_up(signatures, _first_documents(signatures, simhash), "fingerprint", spread_by="variant")
+    grouped = look_up(signatures, _first_documents(signatures, simhash), "fingerprint", spread_by="row_no")
     return grouped.select("doc_id", fingerprint.alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, simhash: SimHash = DEFAULT_SIMHASH) -> DataFrame:
     """Exactly one row, with all its columns, of each group of ``group_near_duplicates``: that with the lowest id."""
     kept = _first_documents(_signatures(docs, simhash), simhash).select("first.place", "first.variant").distinct()
-    return with_decisions(docs, kept).withColumn("repeat_no", repeat_no()).where("repeat_no = 0").select("document.*")
+    return KeyedRows.of(docs).joined(kept).numbered().where("repeat_no = 0").select("document.*")
 
 
 def link_fingerprints(fingerprints: DataFrame, simhash: SimHash = DEFAULT_SIMHASH) -> DataFrame:
@@ -84,7 +85,8 @@ def _signatures(docs: DataFrame, simhash: SimHash) -> DataFrame:
             fingerprints = [_fingerprint(text, simhash.shingle_words) for text in rows["text"].to_pylist()]
             yield pa.record_batch([*rows.drop_columns("text").columns, fingerprints], schema=_SIGNATURES)
 
-    return staged(map_batches(docs.select(doc_id(), *key_columns(), text_bytes()), sign, _SIGNATURES), "fingerprints")
+    signatures = map_batches(docs.select(doc_id(), *key_columns(), text_bytes()), sign, _SIGNATURES)
+    return staged(signatures.select("*", row_no()), "fingerprints")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.documents import doc_id, key_columns, look_up, text
+from tillwise.llm.documents import doc_id, look_up, row_no, text
+from tillwise.llm.keyed_rows import KeyedRows
 from tillwise.llm.tasks import Batches, in_slices, map_batches
 from tillwise.llm.tokenizer import TokenizerFile
 from tillwise.operators.bounded import is_small, never_broadcast, small_frame
@@ -38,19 +39,20 @@ def count_tokens(
     normalised = docs.select(doc_id(), (normalise(text()) if normalise else text()).alias("text"))
     content = F.make_valid_utf8(text()).cast("binary")
     digest = F.unhex(F.sha2(content, 256)).alias("digest")
-    texts = normalised.select("doc_id", *key_columns(), digest, content.alias("text"))
-    n_bytes = F.octet_length("text").cast("long")
-    keys = staged(texts.withColumn("n_bytes", n_bytes).drop("text"), "digests")
+    rows = KeyedRows.of(normalised).rows.select("document.*", "place", "repeat_no")
+    texts = rows.select("doc_id", "place", "repeat_no", digest, content.alias("text"))
+    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
+    keys = staged(texts.select("doc_id", "place", "digest", n_bytes, row_no()), "digests")
 
     first_copies = keys.groupBy("digest").agg(F.min("place").alias("place"))
     known = staged(first_copies.join(_stored_counts(spark, path, tokenizer), "digest", "left"), "known-counts")
     misses = known.where(F.col("n_tokens").isNull()).select("digest", "place")
     counts = known.where(F.col("n_tokens").isNotNull()).select("digest", "n_tokens", F.lit(True).alias("from_cache"))
     if not misses.isEmpty():
-        fresh = staged(_encode_misses(texts, misses, tokenizer), "new-counts")
+        fresh = staged(_encode_misses(texts.where("repeat_no = 0"), misses, tokenizer), "new-counts")
         fresh.withColumn("tokenizer", F.lit(tokenizer.version)).write.parquet(path, "append", "tokenizer")
         counts = counts.unionByName(fresh.withColumn("from_cache", F.lit(False)))
-    return look_up(keys, counts, "digest", spread_by="variant").select("doc_id", "n_bytes", "n_tokens", "from_cache")
+    return look_up(keys, counts, "digest", spread_by="row_no").select("doc_id", "n_bytes", "n_tokens", "from_cache")
 
 
 def _stored_counts(spark: SparkSession, path: str, tokenizer: TokenizerFile) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import DataError, SettingsError
 from tillwise.functions.columns import or_zero
-from tillwise.llm.ordering import SHARD_BYTES, ordered_shards
+from tillwise.llm.shards import SHARD_BYTES, ordered_shards
 from tillwise.llm.tasks import SLICE_BYTES, Batches, batch_of_rows, map_batches
 from tillwise.llm.tokenizer import ID_TYPE, TokenizerFile
 from tillwise.sources.storage import Location, child, is_committed, qualified

@@ -28,7 +28,24 @@ def test_every_line_stays_only_where_it_first_occurs(spark):
         assert found[doc_id]["text"] == "\n".join(fresh) == without(text, found[doc_id]["removed_spans"])
 
 
-def test_normalisation_the_shortest_repeat_and_original_offsets(spark):
+@pytest.mark.parametrize("batch_rows", [1, 1000])
+def test_by_default_only_very_short_lines_of_few_documents_are_spared(spark, batch_rows):
+    # Each line with the number of documents that hold it, and whether its later copies stay.
+    cases = [(prose(9, 1), 30, False), (prose(4, 2), 2, False), ("Menu", 30, False), ("Back to top", 5, False)]
+    cases += [("Thank you all", 4, True), (f"Note\n{prose(5, 3)}", 2, False)]
+    rows, expected = [(0, "Yes\nonly here\nYes")], {(0, "Yes\nonly here")}
+    for line, n_documents, stays in cases:
+        for copy_no in range(n_documents):
+            n = len(rows)
+            rows.append((n, f"before {n}\n{line}\nafter {n}"))
+            expected.add(rows[n] if stays or not copy_no else (n, f"before {n}\nafter {n}"))
+    # Rows that agree in id and text count as one document.
+    docs = table(spark, rows * 2)
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        assert tuples(remove_repeats(docs), "doc_id", "text") == in_order([*expected] * 2)
+
+
+def test_normalisation_and_original_offsets(spark):
     long_line, short_line, halves = prose(20, 1) + "é", prose(19, 2), f"{prose(10, 3)}\n{prose(10, 4)}"
     respelt = long_line.replace("é", "é").upper().replace(" ", " \t")
     rows = [
@@ -39,9 +56,10 @@ def test_normalisation_the_shortest_repeat_and_original_offsets(spark):
     ]
     found = keyed(find_repeats(table(spark, rows)), "doc_id")
     texts = {doc_id: row["text"] for doc_id, row in found.items()}
-    assert texts == {None: "", 1: rows[1][1], 2: f"😀 start\n\nend\n{short_line}", 3: "title"}
-    assert found[2]["removed_spans"] == [{"start": 7, "end": 8 + len(respelt)}]
-    assert (found[2]["n_removed_words"], found[2]["n_removed_chars"]) == (20, 1 + len(respelt))
+    assert texts == {None: "", 1: rows[1][1], 2: "😀 start\n\nend", 3: "title"}
+    last_line = {"start": rows[2][1].rindex("\n"), "end": len(rows[2][1])}
+    assert found[2]["removed_spans"] == [{"start": 7, "end": 8 + len(respelt)}, last_line]
+    assert (found[2]["n_removed_words"], found[2]["n_removed_chars"]) == (39, 2 + len(respelt) + len(short_line))
 
 
 def test_passages_inside_lines_are_found_wherever_they_start(spark):

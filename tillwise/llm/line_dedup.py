@@ -8,7 +8,8 @@ with its anchor holds nothing repeated. Only where different runs share an ancho
 the windows compared one by one, in a second grouping.
 
 A task settles what it can among its own rows and passes on one occurrence per anchor. A line that a third of all
-documents hold therefore reaches the global grouping only once per batch of rows.
+documents hold therefore reaches the global grouping only once per batch of rows. A very short line is passed on from
+as many documents of a batch as it takes to prove it common, so that decision is exact for the whole corpus.
 """
 
 import unicodedata
@@ -20,7 +21,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -60,20 +61,26 @@ _CUT_TEXT = pa.schema(
 class Repeats:
     """What counts as a repeat. Lengths are in words.
 
-    A stretch of adjoining repeated units is removed if it has ``min_words``; shorter ones, such as headings and stock
-    phrases, recur for innocent reasons. With 1, every repeated line goes. A shared passage of ``passage_words`` or
-    more goes from its first word to its last, wherever it starts; within a line, nothing shorter is touched.
+    Every later copy of a line goes, unless it may be there by chance: a line of under ``min_words`` that fewer than
+    ``min_documents`` of all documents hold stays once in each, provided that it adjoins no other repeat. If either is
+    1, no line is spared. A shared passage of ``passage_words`` or more goes from its first word to its last, wherever
+    it starts; within a line, nothing shorter is touched.
     ``anchor_words`` only divides the work between the two groupings and never changes the result.
     """
 
-    min_words: int = 20
+    min_words: int = 4
     passage_words: int = 50
     anchor_words: int = 20
+    min_documents: int = 5
 
     def __post_init__(self) -> None:
         if not 1 <= self.anchor_words <= self.passage_words:
             raise SettingsError("needs 1 <= anchor_words <= passage_words")
 
+    def is_short(self, n_words: np.ndarray | Column) -> np.ndarray | Column:
+        """Whether units of these lengths are lines that documents may share by chance."""
+        return n_words < min(self.min_words, self.passage_words)
+
 
 DEFAULT_REPEATS = Repeats()
 
@@ -100,7 +107,7 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = DEFAULT_REPEATS) -> DataF
 def _cut_documents(docs: DataFrame, repeats: Repeats) -> DataFrame:
     @F.arrow_udf(from_arrow_schema(_CUT_TEXT))
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = [_cut(text, units.values, repeats.min_words) for text, units in zip(texts, spans, strict=True)]
+        rows = [_cut(text, units.values) for text, units in zip(texts, spans, strict=True)]
         return batch_of_rows(rows, _CUT_TEXT).to_struct_array()
 
     ship_package(docs.sparkSession)
@@ -118,48 +125,55 @@ def _cut_documents(docs: DataFrame, repeats: Repeats) -> DataFrame:
 def _with_repeated_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
     """Each row as ``document``, with the ``spans`` of words of its units that also occur earlier, or null."""
     texts = docs.select(*key_columns(), text_bytes())
-    runs = staged(_compare(texts, partial(_lines_and_runs, repeats=repeats)), "repeated-runs")
+    runs = staged(_compare(texts, _lines_and_runs, repeats), "repeated-runs")
     judged = KeyedRows.of(docs).joined(runs, "left")
 
     # Catalyst prunes no fields through a lambda, so both readers of ``judged`` ask for the same shuffle and share it.
     text = F.transform(F.array("document"), lambda row: row["text"])[0]
     doubtful = judged.rows.where(F.size("unsure") > 0).withColumn("text", text).select(*KEY, text_bytes(), "unsure")
-    windows = _compare(doubtful, partial(_windows, repeats=repeats)).select(*KEY, F.col("repeated").alias("windows"))
+    windows = _compare(doubtful, _windows, repeats).select(*KEY, F.col("repeated").alias("windows"))
     spans = F.flatten(F.array_compact(F.array("repeated", "windows")))
     return judged.joined(windows, "left").rows.select("document", F.when(F.size(spans) > 0, spans).alias("spans"))
 
 
-def _compare(texts: DataFrame, find_units: Callable[..., np.ndarray]) -> DataFrame:
+def _compare(texts: DataFrame, find_units: Callable[..., np.ndarray], repeats: Repeats) -> DataFrame:
     """Per document, the spans of its units that are ``repeated``, and as ``unsure`` those of other contested ones.
 
-    A unit is contested if a different one has its anchor. Documents without either kind have no row.
+    A unit is contested if a different one has its anchor. Documents without either kind have no row. A repeated span
+    is marked ``by_chance`` if it is a very short line that few documents hold.
     """
-    occurrences = map_batches(texts, partial(_occurrences, find_units=find_units), _OCCURRENCES)
-    # In this order, one sort serves both windows.
+    occurrences = map_batches(texts, partial(_occurrences, find_units=find_units, repeats=repeats), _OCCURRENCES)
+    # In this order, one sort serves all windows.
     by_anchor = Window.partitionBy("anchor").orderBy("digest", *KEY, "start")
     same_anchor = by_anchor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     differs = F.min("digest").over(same_anchor) != F.max("digest").over(same_anchor)
-    is_later = F.rank().over(Window.partitionBy("anchor", "digest").orderBy(*KEY, "start")) > 1
-    repeated, span = F.col("repeated"), F.struct("start", "end")
+    same_unit = Window.partitionBy("anchor", "digest")
+    is_rare = F.max("copy_no").over(same_unit) < repeats.min_documents
+    repeated = F.col("repeated")
     return (
         occurrences.withColumn("has_rival", F.max("contested").over(same_anchor) | differs)
-        .withColumn("repeated", F.when(F.col("settled"), ~F.col("contested")).otherwise(is_later))
+        .withColumn("copy_no", F.dense_rank().over(same_unit.orderBy(*KEY, "start")))
+        .withColumn("by_chance", ~F.col("settled") & repeats.is_short(F.col("end") - F.col("start")) & is_rare)
+        .withColumn("repeated", F.when(F.col("settled"), ~F.col("contested")).otherwise(F.col("copy_no") > 1))
         .where(repeated | F.col("has_rival"))
         .groupBy(*KEY)
         .agg(
-            F.collect_set(F.when(repeated, span)).alias("repeated"),
-            F.collect_set(F.when(~repeated, span)).alias("unsure"),
+            F.collect_set(F.when(repeated, F.struct("start", "end", "by_chance"))).alias("repeated"),
+            F.collect_set(F.when(~repeated, F.struct("start", "end"))).alias("unsure"),
         )
     )
 
 
-def _occurrences(batches: Batches, find_units: Callable[..., np.ndarray]) -> Batches:
-    """One unit for each anchor of a batch. Its others are ``settled``: as ``contested``, or else as repeated."""
+def _occurrences(batches: Batches, find_units: Callable[..., np.ndarray], repeats: Repeats) -> Batches:
+    """One unit for each anchor of a batch. Its others are ``settled``: as ``contested``, or else as repeated.
+
+    A very short line is passed on once from each of its first ``min_documents`` documents, to be counted.
+    """
     for batch in batches:
         keys = np.column_stack([batch[name].to_numpy() for name in KEY])
         keys, rows = np.unique(keys, axis=0, return_index=True)
         arguments = batch.drop_columns(KEY).columns
-        units = [find_units(*(column[row].as_py() for column in arguments)) for row in rows]
+        units = [find_units(*(column[row].as_py() for column in arguments), repeats) for row in rows]
         owners = np.repeat(np.arange(len(keys)), [len(found) for found in units])
         units = np.concatenate(units)
         order = np.lexsort((units[:, 1], units[:, 0]))
@@ -167,13 +181,18 @@ def _occurrences(batches: Batches, find_units: Callable[..., np.ndarray]) -> Bat
 
         is_new, leads = opens_run(anchors, digests), opens_run(anchors)
         rivals = is_new & ~leads
-        contested = np.isin(anchors[leads], anchors[rivals])
-        leaders = [anchors[leads], digests[leads], *keys[owners[leads]].T, starts[leads], ends[leads]]
+        opens_document = opens_run(anchors, digests, owners)
+        document_no = np.cumsum(opens_document)
+        n_earlier = document_no - np.maximum.accumulate(document_no * is_new)
+        counted = opens_document & (n_earlier < repeats.min_documents) & repeats.is_short(ends - starts)
+        passed, later = leads | counted, ~is_new & ~counted
+        contested = np.isin(anchors[passed], anchors[rivals])
+        leaders = [anchors[passed], digests[passed], *keys[owners[passed]].T, starts[passed], ends[passed]]
         yield pa.record_batch([*leaders, contested, np.zeros_like(contested)], schema=_OCCURRENCES)
         yield _settled(keys[owners[rivals]], starts[rivals], ends[rivals], contested=True)
 
-        origins = owners[~is_new] * _WORDS_APART
-        starts, ends = union_of_spans(origins + starts[~is_new], origins + ends[~is_new])
+        origins = owners[later] * _WORDS_APART
+        starts, ends = union_of_spans(origins + starts[later], origins + ends[later])
         yield _settled(keys[starts // _WORDS_APART], starts % _WORDS_APART, ends % _WORDS_APART, contested=False)
 
 
@@ -221,10 +240,9 @@ def _units(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return np.column_stack([np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2), starts, ends])
 
 
-def _cut(stored: pa.Scalar, units: pa.StructArray | None, min_words: int) -> tuple:
+def _cut(stored: pa.Scalar, units: pa.StructArray | None) -> tuple:
     """A row of ``_CUT_TEXT``, with a null text if nothing is removed."""
-    merged = zip(*union_of_spans(*(field.to_numpy() for field in units.flatten()))) if units else ()
-    stretches = [(first, end) for first, end in merged if end - first >= min_words]
+    stretches = _stretches(units) if units else []
     if not stretches:
         return None, 0, 0, []
     text = stored.as_py()
@@ -235,6 +253,13 @@ def _cut(stored: pa.Scalar, units: pa.StructArray | None, min_words: int) -> tup
     return kept, sum(end - first for first, end in stretches), len(text) - len(kept), spans
 
 
+def _stretches(units: pa.StructArray) -> list[tuple[int, int]]:
+    """The spans that adjoining repeated units merge into, but for those that are one line shared by chance."""
+    starts, ends, by_chance = (field.to_numpy(zero_copy_only=False) for field in units.flatten())
+    spared = set(zip(starts[by_chance], ends[by_chance], strict=True))
+    return [stretch for stretch in zip(*union_of_spans(starts, ends), strict=True) if stretch not in spared]
+
+
 def _char_span(text: str, words: list[tuple[int, int]], first: int, end: int) -> tuple[int, int]:
     """The offsets of some words and of the white space on one side of them. The side with more line breaks stays."""
     start, stop = words[first][0], words[end - 1][1]

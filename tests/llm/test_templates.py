@@ -55,6 +55,32 @@ def test_classes_nest_into_one_template(site):
     assert sorted((len(row.tokens), row.n_pages) for row in inner) == [(3, 16), (6, 23)]
 
 
+def test_a_deduced_slot_keeps_all_of_the_article_and_no_furniture(spark):
+    extras = {
+        1: ("<h2 id=related-work>Related work</h2>", ["Related work"]),
+        2: ("<section class=part id=market-share><p>It grew.</p></section>", ["It grew."]),
+        3: ("<ul><li><a href=/a>A source</a></ul><table><tr><td><a href=/b>A cell</a></table>", ["A source", "A cell"]),
+        4: ("<div class=ad-2>Buy</div><div class=social-share>Post</div><nav><a href=/>Up</a></nav>", []),
+        5: ("<p id=share-price hidden>Unseen</p><aside class=side-nav>More</aside>", []),
+    }
+    rows, expected = [], []
+    for tag in ("article", "div"):
+        for number in range(12):
+            n = len(rows)
+            title, lead, first, second, teaser = (prose(size, 10 * n + size) for size in (5, 8, 41, 42, 9))
+            markup, texts = extras.get(number, ("<article>Nice!</article>" * (tag == "article"), []))
+            html = (
+                f"<header><p>Edition {n}</p></header><ul><li><a href=/{n}>Story {n + 1}</a></ul>"
+                f"<{tag}><header><h1>{title}</h1><p>{lead}</p></header><p>{first}</p>"
+                f"{f'<section class=part><p>{second}</p></section>' * (1 + n % 2)}{markup}"
+                f"<div class='box related-posts'><p>{teaser}</p></div></{tag}>"
+            )
+            rows.append((n, f"https://{tag}.example/{n}", html))
+            expected.append((n, "\n\n".join([title, lead, first, *[second] * (1 + n % 2), *texts]), True))
+    pages = table(spark, rows, SCHEMA)
+    assert tuples(extract_main_text(pages, deduce_templates(pages)), "page_id", "text", "by_template") == expected
+
+
 def test_pages_without_a_template_and_odd_rows(spark):
     story = prose(30, 1)
     cases = [

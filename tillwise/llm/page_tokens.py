@@ -42,6 +42,7 @@ FURNITURE_WORDS = frozenset(
 DESCRIBING_WORDS = frozenset("has no with without tag category".split())
 # Words that make a header the article's own, as in "entry-header".
 ARTICLE_WORDS = frozenset("article entry post story".split())
+HEADER_KINDS = frozenset({"header", "headline"})
 MAX_DEPTH = 256
 
 _MARKUP = re.compile(
@@ -60,13 +61,18 @@ class Element:
     """A block element. Elements that the same path of tags and names leads to share a ``role``.
 
     ``kinds`` are the words by which its tag and attributes call it something else than an article. From them and its
-    parent follow ``is_furniture``, and ``is_banner`` for an article's own header, of which only the headings count.
+    parent follow ``is_furniture``, and ``is_banner`` for an article's own header.
+
+    ``hints`` are the kinds that are only part of a name, as in "share-bar" but also in "market-share". An element with
+    hints has a token of its own for them, its ``label``, so that a template can tell whether they recur.
     """
 
     tag: str
     role: int
     parent: "Element | None" = None
     kinds: frozenset[str] = frozenset()
+    hints: frozenset[str] = frozenset()
+    label: int | None = None
     is_furniture: bool = False
     is_banner: bool = False
     landmark: str = ""
@@ -167,8 +173,11 @@ class Page:
         self._end_block()
 
         parent = self._open[-1]
-        role, kinds = _describe(parent.role, tag, attributes)
-        element = Element(tag, role, parent, kinds)
+        role, kinds, hints = _describe(parent.role, tag, attributes)
+        element = Element(tag, role, parent, kinds, hints)
+        if hints:
+            element.label = _code(role, " ".join(sorted(hints)))
+            self.codes.append(element.label)
         element.classify()
         self._open.append(element)
         self._elements.append(element)
@@ -188,21 +197,24 @@ class Page:
 
 
 @lru_cache(maxsize=50_000)
-def _describe(parent_role: int, tag: str, attributes: str) -> tuple[int, frozenset[str]]:
-    """The role of an element, and the words by which its tag and attributes mark it as furniture."""
+def _describe(parent_role: int, tag: str, attributes: str) -> tuple[int, frozenset[str], frozenset[str]]:
+    """The role of an element, the words by which its tag and attributes mark it as furniture, and which only hint."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
-    kinds = {tag} & FURNITURE
+    kinds, declared = {tag} & FURNITURE, {tag, "hidden", "headline"}
     for name in names:
         words = re.split("[-_]+", name.rstrip("0123456789"))
         if DESCRIBING_WORDS.isdisjoint(words):
             kinds |= FURNITURE_WORDS.intersection(words)
+        if FURNITURE_WORDS.issuperset(filter(None, words)):
+            declared.update(words)
         if kinds == {"header"} and not ARTICLE_WORDS.isdisjoint(words):
             kinds = {"headline"}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         kinds.add("hidden")
     # Numbers and further class names tend to differ from page to page.
-    return _code(parent_role, f"<{tag} {re.sub(r'\d+', '', names[0]) if names else ''}"), frozenset(kinds)
+    role = _code(parent_role, f"<{tag} {re.sub(r'\d+', '', names[0]) if names else ''}")
+    return role, frozenset(kinds), frozenset(kinds - declared)
 
 
 def _code(role: int, content: str) -> int:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero
 from tillwise.llm.documents import look_up
-from tillwise.llm.page_tokens import CONTAINERS, HEADINGS, Block, Element, Page
+from tillwise.llm.page_tokens import CONTAINERS, HEADER_KINDS, HEADINGS, Block, Element, Page
 from tillwise.llm.tasks import Batches, batch_of_rows, in_slices, map_batches
 from tillwise.sources.tables import staged
 
@@ -112,8 +112,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """For each row its ``page_id``, ``url`` and main ``text``, and whether that was located ``by_template``.
 
     The text is what fills the article slot, without the template's own words and without what the markup declares as
-    menus, forms, adverts, comments and the like. Character references are decoded, white space within a block becomes
-    one space, and blocks are joined by two line breaks.
+    menus, forms, adverts, comments and the like. A name that only contains such a word counts if it recurs across the
+    host's pages; the article's header and links stay. Character references are decoded, white space within a block
+    becomes one space, and blocks are joined by two line breaks.
 
     A page whose host is unknown or has no template, or that lacks the article slot, is judged by its own elements
     alone; of equally full ones the first wins. Null or empty html gives an empty text, and broken or very long html is
@@ -144,7 +145,7 @@ def _outline(batches: Batches) -> Batches:
         outlines = []
         for row in rows.to_pylist():
             page = Page(row["html"])
-            prose = _prose(_readable(page.blocks))
+            prose = _prose([block for block in page.blocks if _is_readable(block)])
             story = sum(code for code, _, _ in prose) % 2**63
             outlines.append((row["host"], row["page"], story, page.codes, list(Counter(page.codes).items()), prose))
         yield batch_of_rows(outlines, _OUTLINES)
@@ -200,8 +201,13 @@ def _extract(batches: Batches) -> Batches:
         for row in rows.to_pylist():
             page, template = Page(row["html"]), _parse(row["template"] or "[]")
             fixed = _fixed_tokens(_nest(page.codes, template), template)
-            data = [block for block in _readable(page.blocks) if block.code not in fixed]
             slots = template.article_slots & fixed
+            data = [
+                block
+                for block in page.blocks
+                if block.code not in fixed
+                and (_is_readable(block) or (_is_within(block, slots) and not _is_inserted(block, template)))
+            ]
             article = _article(data, slots or {_fullest_slot(_prose(data))})
             texts.append((row["page_id"], row["url"], "\n\n".join(block.text for block in article), bool(slots)))
         yield batch_of_rows(texts, _TEXTS)
@@ -244,15 +250,31 @@ def _fixed_tokens(nests: dict[int, tuple | None], template: _Template) -> set[in
     return {code for class_id, nest in nests.items() if nest for code in template.classes[class_id]}
 
 
-def _readable(blocks: Sequence[Block]) -> list[Block]:
-    """The blocks that the markup does not rule out. Links count only as paragraphs and headings; others are menus."""
-    return [
-        block
-        for block in blocks
-        if not block.element.is_furniture
+def _is_readable(block: Block) -> bool:
+    """Whether the markup alone speaks for a block. Links count only as paragraphs and headings; others may be menus."""
+    return (
+        not block.element.is_furniture
         and (block.element.tag in HEADINGS or not block.element.is_banner)
         and (block.element.tag in HEADINGS or block.element.tag == "p" or not block.is_link)
-    ]
+    )
+
+
+def _is_within(block: Block, slots: Collection[int | None]) -> bool:
+    return any(element.role in slots for element in block.element.lineage())
+
+
+def _is_inserted(block: Block, template: _Template) -> bool:
+    """Whether a block in the article slot is furniture: by a tag, by a whole name, or by part of one that recurs.
+
+    A header is the article's own unless it stands at the top level of the page.
+    """
+    for element in block.element.lineage():
+        if not element.is_furniture:
+            break
+        kinds = element.kinds if element.label in template.class_of else element.kinds - element.hints
+        if (kinds - HEADER_KINDS if element.parent.parent else kinds) or element.tag == element.parent.landmark:
+            return True
+    return False
 
 
 def _container(element: Element) -> Element:
@@ -285,7 +307,7 @@ def _fullest_slot(prose: Sequence[tuple[int, int, float]]) -> int | None:
 
 def _article(blocks: Sequence[Block], slots: Collection[int | None]) -> list[Block]:
     """The blocks within the slots, after the last headline before them if they have none of their own."""
-    inside = [any(element.role in slots for element in block.element.lineage()) for block in blocks]
+    inside = [_is_within(block, slots) for block in blocks]
     article = [block for block, is_inside in zip(blocks, inside, strict=True) if is_inside]
     if not article or any(block.element.tag == "h1" for block in article):
         return article

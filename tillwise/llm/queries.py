@@ -1,13 +1,17 @@
 """Each corpus operator applied to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.alignment import TokenizerPair, align_tokens, with_link_support
+from tillwise.llm.documents import doc_id
 from tillwise.llm.line_dedup import DEFAULT_REPEATS, Repeats, find_repeats
 from tillwise.llm.mixing import DEFAULT_MIXTURE, Mixture, plan_mix
 from tillwise.llm.packing import DEFAULT_PACKING, Packing, pack_documents
+from tillwise.llm.periodic_runs import DEFAULT_RUN_LIMITS, RunLimits, find_runs
 from tillwise.llm.permutation_index import DEFAULT_INDEX_SETTINGS, IndexSettings, PermutationIndex
 from tillwise.llm.repetition import DEFAULT_LIMITS, RepetitionLimits, judge_repetition
+from tillwise.llm.secret_scan import BASE_RULES, scan_history
 from tillwise.llm.simhash import DEFAULT_SIMHASH, SimHash, group_near_duplicates
 from tillwise.llm.templates import DEFAULT_DEDUCTION, Deduction, deduce_templates, extract_main_text
 from tillwise.llm.token_counts import count_tokens
@@ -28,9 +32,13 @@ __all__ = [
     "source_mix",
     "cached_token_counts",
     "page_main_text",
+    "ledger_secret_scan",
+    "periodic_runs",
+    "tokenizer_alignment",
 ]
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_OTHER_TOKENIZER = "piece_bpe_32k.model"
 N_FOLDS, HELD_OUT_FOLD = 4, 2
 
 
@@ -132,3 +140,63 @@ def page_main_text(spark: SparkSession, source: Source, deduction: Deduction = D
     pages = read_table(spark, source, "pages")
     texts = extract_main_text(pages, deduce_templates(pages, deduction))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "by_template")
+
+
+def ledger_secret_scan(spark: SparkSession, source: Source, output_dir: Location | None = None) -> DataFrame:
+    """Locate the secrets in every document. A later run into the same output folder scans only what is new."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def written(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
+
+    docs = read_table(spark, source, "documents").select(doc_id(), "text")
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    return scan_history(docs, output_folder(spark, output_dir, "ledger_secret_scan")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(written(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        written(F.col("findings")).alias("spans"),
+    )
+
+
+def periodic_runs(spark: SparkSession, source: Source, limits: RunLimits = DEFAULT_RUN_LIMITS) -> DataFrame:
+    """Find the stretches in which each document loops, and give its text with every loop cut to one turn."""
+    return find_runs(read_table(spark, source, "documents"), limits)
+
+
+def summarise_runs(found: DataFrame) -> DataFrame:
+    """For each row of ``find_runs``: its number of runs, the run with the most periods, and digests of the rest.
+
+    Of runs with equally many periods, the first counts.
+    """
+
+    def stronger(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    listed = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    return found.withColumn("strongest", F.aggregate("runs", F.get("runs", 0), stronger)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length DIV strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        "n_dropped_words",
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession,
+    source: Source,
+    tokenizer: str = DEFAULT_TOKENIZER,
+    other_tokenizer: str = DEFAULT_OTHER_TOKENIZER,
+) -> DataFrame:
+    """Align each document's tokens under two tokenizers, and measure how usual its links are in the corpus."""
+    tokenizers = TokenizerPair.of(TokenizerFile.read(tokenizer), TokenizerFile.read(other_tokenizer))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_tokens(read_table(spark, source, "documents"), tokenizers)
+    supported = with_link_support(aligned.withColumn("groups_sha256", digest).drop("groups"), tokenizers)
+    sizes = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return supported.select("doc_id", *sizes, "groups_sha256", "n_group_links")

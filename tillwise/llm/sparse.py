@@ -22,7 +22,7 @@ class Csr:
 
     @classmethod
     def of_ranges(cls, bounds: np.ndarray) -> "Csr":
-        """The incidence of ranges that lie end to end: row ``i`` has ones from ``bounds[i]`` up to ``bounds[i + 1]``."""
+        """The incidence of ranges laid end to end: row ``i`` has ones from ``bounds[i]`` up to ``bounds[i + 1]``."""
         n_columns = int(bounds[-1])
         return cls(bounds, np.arange(n_columns, dtype=np.int32), np.ones(n_columns, np.int8), n_columns)
 

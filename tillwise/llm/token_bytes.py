@@ -1,6 +1,8 @@
 """Tokenizers seen as ways to cut one string of bytes: a space and the text after it."""
 
 import os
+import re
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -15,6 +17,10 @@ from tillwise.llm.tokenizer import TokenizerFile
 from tillwise.llm.word_cache import WordCache
 
 PIECE_SPACE = "\u2581"
+REMEMBERED_WORDS = 1 << 19
+REMEMBERED_BYTES = 32
+
+_SPACED_WORD = re.compile(rb" ++[^ ]*+(?: ++\Z)?")
 
 
 @dataclass(frozen=True)
@@ -36,16 +42,38 @@ def byte_cutter(file: TokenizerFile) -> ByteCutter:
 
 def _of_pieces(content: bytes) -> ByteCutter:
     processor = SentencePieceProcessor(model_proto=content)
+    if processor.normalize(" a") != f"{2 * PIECE_SPACE}a":
+        raise SettingsError("only a SentencePiece model that keeps spaces and adds one in front can be aligned")
 
     def spelling(token: int) -> bytes:
         piece = processor.id_to_piece(token)
         return bytes([int(piece[1:-1], 16)]) if processor.is_byte(token) else piece.replace(PIECE_SPACE, " ").encode()
 
+    spellings, words = list(map(spelling, range(processor.get_piece_size()))), _WordIds(processor)
+    # If no piece reaches from a word into the spaces after it, the ids of a text are those of its words.
+    is_by_words = not any(b" " in piece.lstrip(b" ") for piece in spellings)
+
     def encode(texts: list[bytes]) -> list[np.ndarray]:
-        # The model puts the space in front by itself.
-        return [np.array(processor.encode(text), np.int32) for text in texts]
+        parts = (_SPACED_WORD.findall(b" " + text) if is_by_words else [b" " + text] for text in texts)
+        return [np.frombuffer(b"".join(map(words.__getitem__, part)), np.int32) for part in parts]
+
+    return ByteCutter(encode, pa.array(spellings, pa.large_binary()))
+
+
+class _WordIds(dict):
+    """The packed ids of texts that begin with a space. Short ones are remembered, until there are too many."""
+
+    def __init__(self, processor: SentencePieceProcessor) -> None:
+        self._processor = processor
 
-    return ByteCutter(encode, pa.array(map(spelling, range(processor.get_piece_size())), pa.large_binary()))
+    def __missing__(self, word: bytes) -> bytes:
+        # The model puts the first space back.
+        ids = array("i", self._processor.encode(word[1:])).tobytes()
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= REMEMBERED_BYTES:
+            self[word] = ids
+        return ids
 
 
 def _of_byte_level(content: bytes) -> ByteCutter:
@@ -65,7 +93,8 @@ def _of_byte_level(content: bytes) -> ByteCutter:
     def encode(texts: list[bytes]) -> list[np.ndarray]:
         return [ids.astype(np.int32) for ids in words.encode([b" " + text for text in texts])]
 
-    return ByteCutter(encode, pa.array(map(spelling, range(max(tokenizer.get_vocab().values()) + 1)), pa.large_binary()))
+    n_ids = max(tokenizer.get_vocab().values()) + 1
+    return ByteCutter(encode, pa.array(map(spelling, range(n_ids)), pa.large_binary()))
 
 
 def _bytes_by_character() -> dict[str, bytes]:

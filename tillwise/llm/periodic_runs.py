@@ -144,9 +144,10 @@ def _candidate_periods(symbols: np.ndarray, found: _Progressions) -> np.ndarray:
     by_ends = first + stretch(start + first, 1) - stretch(start, 1)
     candidates = [np.stack([found.start, found.size, found.first])]
     for period in (by_starts, by_ends):
-        is_member = (first < period) & (period < stop) & ((period - first) % step == 0)
-        is_member[is_member] = _match_lengths(symbols, *(x[is_member] for x in (start, period, size))) == size[is_member]
-        candidates.append(np.stack([start, size, period])[:, is_member])
+        in_step = (first < period) & (period < stop) & ((period - first) % step == 0)
+        at, width, distance = members = np.stack([start, size, period])[:, in_step]
+        # A progression may end before its window does.
+        candidates.append(members[:, _match_lengths(symbols, at, distance, width) == width])
     return np.concatenate(candidates, axis=1)
 
 

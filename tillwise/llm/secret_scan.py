@@ -118,7 +118,7 @@ def _unseen_pairs(holders: DataFrame, ledger: DataFrame, rules: Sequence[SecretR
 
 
 def _texts_of(blobs: DataFrame, addressed: DataFrame) -> DataFrame:
-    """Add each blob's text, once. Every task drops its own copies first, and few blobs are picked before any shuffle."""
+    """Add each blob's text, once. Tasks drop their own copies first, and few blobs are picked before any shuffle."""
     texts = addressed.select("blob", "text")
     if is_small(blobs):
         texts = texts.join(F.broadcast(blobs.select("blob")), "blob", "left_semi")
@@ -133,7 +133,7 @@ def _scan(texts: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """
     matches = F.concat(*map(_matches, rules))
     end = F.sum("match.advance").over(Window.partitionBy("blob", "match.rule_version").orderBy("match_no"))
-    span = record(rule_version=F.col("match.rule_version"), start=F.col("end") - F.col("match.length"), end=F.col("end"))
+    span = F.expr("struct(match.rule_version, end - match.length AS start, end)")
     return (
         texts.select("blob", "rule_versions", F.posexplode_outer(matches).alias("match_no", "match"))
         .withColumn("end", end)

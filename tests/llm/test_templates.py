@@ -1,6 +1,7 @@
 """Template deduction and text extraction, on sites that are made up for the tests."""
 
 import re
+from collections import defaultdict
 from html import unescape
 
 import pyarrow.parquet as pq
@@ -81,6 +82,43 @@ def test_a_deduced_slot_keeps_all_of_the_article_and_no_furniture(spark):
     assert tuples(extract_main_text(pages, deduce_templates(pages)), "page_id", "text", "by_template") == expected
 
 
+def article_layouts(n):
+    """Pages of several layouts by name, each with the blocks of its main text."""
+    title, lead, first, second = (prose(size, 100 * n + size) for size in (4, 12, 50, 60))
+    head = f"<h1>{title}</h1>"
+    parts = f"<div class=intro><p>{lead}</p></div><div class=body><p>{first}<p>{second}</div>"
+    recipe = f"<h2>Ingredients</h2><ul><li>{lead}<li>Salt</ul><h2>Method</h2><p>{first}</p>"
+    report = f"<p>{first}</p><section id=market-share><p>{second}</section><ul><li><a href=/>Source {n}</a></ul>"
+    return {
+        "parts": (f"<main>{head}{parts}</main>", [title, lead, first, second]),
+        "wrapped": (f"<div class=w>{head}{parts}</div>", [title, lead, first, second]),
+        "coda": (f"<main><div class=a>{head}<p>{first}</div><div class=b>{lead}</div></main>", [title, first, lead]),
+        "recipe": (f"<article>{head}{recipe}</article>", [title, "Ingredients", lead, "Salt", "Method", first]),
+        "report": (f"<article><header>{head}<p>{lead}</header>{report}", [title, lead, first, second, f"Source {n}"]),
+        "deep": ("<div>" * 300 + f"<nav><p>MENU {n}</nav><article>{head}<p>{first}</article>", [title, first]),
+    }
+
+
+def test_the_whole_article_is_kept_whatever_the_size_of_its_host(spark):
+    rows, expected = [], []
+    for n_pages in (1, 3, 4, 12):
+        for n in range(n_pages):
+            for layout, (html, blocks) in article_layouts(n).items():
+                expected.append((len(rows), "\n\n".join(blocks), n_pages >= 4))
+                rows.append((len(rows), f"//{layout}{n_pages}.example", f"<nav>Up</nav>{html}<footer><p>LEGAL {n}"))
+    pages = table(spark, rows, SCHEMA)
+    assert tuples(extract_main_text(pages, deduce_templates(pages)), "page_id", "text", "by_template") == expected
+
+
+def test_classes_are_the_tokens_with_equal_occurrence_vectors(site):
+    codes, by_vector = [Page(row.html).codes for row in site[0].collect()], defaultdict(set)
+    for code in set().union(*codes):
+        by_vector[tuple(page.count(code) for page in codes)].add(code)
+    explicit = {frozenset(tokens): sum(map(bool, vector)) for vector, tokens in by_vector.items()}
+    deduced = {frozenset(row.tokens): row.n_pages for row in site[1].collect()}
+    assert len(deduced) == 3 and deduced.items() <= explicit.items()
+
+
 def test_pages_without_a_template_and_odd_rows(spark):
     story = prose(30, 1)
     cases = [
@@ -93,12 +131,13 @@ def test_pages_without_a_template_and_odd_rows(spark):
         (
             f"<header><h1>Site</h1></header><article><header><h1>T</h1><p>By X</header><p>{story}<div class=ad>Buy"
             "</div><ul><li>one<li>two</ul><form><p>Mail</form><article>Nice!</article></article><aside>More</aside>",
-            f"T\n\n{story}\n\none\n\ntwo",
+            f"T\n\nBy X\n\n{story}\n\none\n\ntwo",
         ),
         (f"<h1>T</h1><div class=has-sidebar title='>'><p>{story}</div><div id=comments>{story * 3}", f"T\n\n{story}"),
         (f"<form><div class=sidebar-layout><div><h1>T</h1><p>{story}</div><div class=sidebar><p>More", f"T\n\n{story}"),
         (f"<div id=header><h1>S</h1><p>Motto</div><div class=post-header><h1>T</h1>X</div><p>{story}", f"T\n\n{story}"),
         ("<article>" + f"<p>{story}" * 5000 + "<a href='", "\n\n".join([story] * 5000)),
+        ("<article>" + "<div>x" * 100_000, "\n\n".join("x" * 100_000)),
         ("<div>" * 3000 + "deep &#" + "1" * 5000 + ";", "deep �"),
     ]
     rows = [(n, f"http://host{n}.example/" if n % 2 else None, html) for n, (html, _) in enumerate(cases)]

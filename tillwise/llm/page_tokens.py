@@ -5,7 +5,8 @@ Tags that were left open are closed as a browser would close them.
 """
 
 import re
-from collections.abc import Collection, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -43,7 +44,8 @@ DESCRIBING_WORDS = frozenset("has no with without tag category".split())
 # Words that make a header the article's own, as in "entry-header".
 ARTICLE_WORDS = frozenset("article entry post story".split())
 HEADER_KINDS = frozenset({"header", "headline"})
-MAX_DEPTH = 256
+# Furniture words that headings use too, and so the anchors made from them, as in "market-share".
+EVERYDAY_WORDS = frozenset("banner cookie cookies consent notice modal share social related navigation menu".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -65,6 +67,8 @@ class Element:
 
     ``hints`` are the kinds that are only part of a name, as in "share-bar" but also in "market-share". An element with
     hints has a token of its own for them, its ``label``, so that a template can tell whether they recur.
+
+    ``container`` is the element whose slot its text fills: its article, else the nearest that groups paragraphs.
     """
 
     tag: str
@@ -76,6 +80,7 @@ class Element:
     is_furniture: bool = False
     is_banner: bool = False
     landmark: str = ""
+    container: "Element | None" = None
 
     def classify(self) -> None:
         """Set the flags. An article within an article is a comment on it; the main element counts whatever wraps it."""
@@ -84,13 +89,8 @@ class Element:
         is_furniture = parent.is_furniture or (bool(self.kinds) and not is_banner) or self.tag == parent.landmark
         self.is_furniture, self.is_banner = is_furniture and self.tag != "main", is_banner or parent.is_banner
         self.landmark = self.tag if self.tag in ("article", "main") else parent.landmark
-
-    def lineage(self) -> Iterator["Element"]:
-        """The element and those around it, innermost first."""
-        element = self
-        while element:
-            yield element
-            element = element.parent
+        is_container = self.tag == "article" if self.landmark == "article" else self.tag in CONTAINERS
+        self.container = self if is_container else parent.container
 
 
 class Block(NamedTuple):
@@ -103,13 +103,16 @@ class Block(NamedTuple):
 
 
 class Page:
-    """The token ``codes`` and the text ``blocks`` of a page, both in page order."""
+    """The token ``codes``, text ``blocks`` and ``elements`` of a page, in page order and nested to any depth."""
 
     def __init__(self, html: str) -> None:
         self.codes: list[int] = [0]
         self.blocks: list[Block] = []
-        self._open = [Element("body", 0)]
-        self._elements: list[Element] = []
+        self.elements: list[Element] = []
+        self.body = Element("body", 0)
+        self.body.container = self.body
+        self._open = [self.body]
+        self._depths: dict[str, list[int]] = defaultdict(list, body=[0])
         self._pieces: list[str] = []
         self._in_link, self._has_plain_text = False, False
 
@@ -136,18 +139,19 @@ class Page:
 
     def _clear_wrappers(self) -> None:
         """What holds a headline and most of the paragraphs wraps the article, even as a form or a "sidebar-layout"."""
-        headlines = (block.element for block in self.blocks if block.element.tag == "h1" and block.element.is_furniture)
-        named = {element for headline in headlines for element in headline.lineage() if element.kinds}
-        held = dict.fromkeys((element for element in named if element.tag == "form" or element.tag not in FURNITURE), 0)
-        if not held:
+        headed = {block.element for block in self.blocks if block.element.tag == "h1" and block.element.is_furniture}
+        if not headed:
             return
-        paragraphs = [block for block in self.blocks if block.element.tag == "p"]
-        for block in paragraphs:
-            for element in held.keys() & block.element.lineage():
-                held[element] += len(block.text)
-        half = sum(len(block.text) for block in paragraphs) / 2
-        for element in self._elements:
-            if held.get(element, 0) > half:
+        held = Counter()
+        for block in self.blocks:
+            held[block.element] += len(block.text) * (block.element.tag == "p")
+        for element in reversed(self.elements):
+            held[element.parent] += held[element]
+            if element in headed:
+                headed.add(element.parent)
+        for element in self.elements:
+            may_wrap = element in headed and (element.tag == "form" or element.tag not in FURNITURE)
+            if may_wrap and 2 * held[element] > held[self.body]:
                 element.kinds = frozenset()
             element.classify()
 
@@ -167,9 +171,8 @@ class Page:
     def _enter(self, tag: str, attributes: str) -> None:
         if tag in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[tag])
-        innermost = self._open[-1].tag
-        if (innermost == "p" and tag not in INSIDE_PARAGRAPHS) or len(self._open) > MAX_DEPTH:
-            self._close((innermost,))
+        if self._open[-1].tag == "p" and tag not in INSIDE_PARAGRAPHS:
+            self._close(("p",))
         self._end_block()
 
         parent = self._open[-1]
@@ -179,21 +182,23 @@ class Page:
             element.label = _code(role, " ".join(sorted(hints)))
             self.codes.append(element.label)
         element.classify()
+        self._depths[tag].append(len(self._open))
         self._open.append(element)
-        self._elements.append(element)
+        self.elements.append(element)
         self.codes.append(role)
 
     def _close(self, tags: Collection[str], shields: Collection[str] = ()) -> None:
         """End the innermost open element that has one of ``tags``, and all within it. A stray end tag does nothing."""
-        for depth in range(len(self._open) - 1, -1, -1):
-            tag = self._open[depth].tag
-            if tag in shields:
-                return
-            if tag in tags:
-                self._end_block()
-                while len(self._open) > depth:
-                    self.codes.append(self._open.pop().role + 2)
-                return
+        depth = self._innermost(tags)
+        if depth > self._innermost(shields):
+            self._end_block()
+            while len(self._open) > depth:
+                element = self._open.pop()
+                self._depths[element.tag].pop()
+                self.codes.append(element.role + 2)
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max([self._depths[tag][-1] for tag in tags if self._depths[tag]], default=-1)
 
 
 @lru_cache(maxsize=50_000)
@@ -204,10 +209,12 @@ def _describe(parent_role: int, tag: str, attributes: str) -> tuple[int, frozens
     kinds, declared = {tag} & FURNITURE, {tag, "hidden", "headline"}
     for name in names:
         words = re.split("[-_]+", name.rstrip("0123456789"))
-        if DESCRIBING_WORDS.isdisjoint(words):
-            kinds |= FURNITURE_WORDS.intersection(words)
         if FURNITURE_WORDS.issuperset(filter(None, words)):
             declared.update(words)
+        elif name == values.get("id") and tag not in CONTAINERS:
+            words = [word for word in words if word not in EVERYDAY_WORDS]
+        if DESCRIBING_WORDS.isdisjoint(words):
+            kinds |= FURNITURE_WORDS.intersection(words)
         if kinds == {"header"} and not ARTICLE_WORDS.isdisjoint(words):
             kinds = {"headline"}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):

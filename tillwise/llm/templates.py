@@ -11,9 +11,10 @@ Vectors are compared by sums of page hashes, which aggregate map-side, so no tas
 import json
 import math
 from collections import Counter, defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero
 from tillwise.llm.documents import look_up
-from tillwise.llm.page_tokens import CONTAINERS, HEADER_KINDS, HEADINGS, Block, Element, Page
+from tillwise.llm.page_tokens import HEADER_KINDS, HEADINGS, Block, Element, Page
 from tillwise.llm.tasks import Batches, batch_of_rows, in_slices, map_batches
 from tillwise.sources.tables import staged
 
 HOST_PATTERN = r"^\s*(?:(?:[a-zA-Z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 MAX_BROADCAST_BYTES = 32 << 20
 LANDMARK_BONUS = 4
+# The elements in which articles of one kind repeat each other, as recipes do with "Method" and "1 pinch of salt".
+STRUCTURE = HEADINGS | frozenset("li dt dd th td caption".split())
 
 _CODES = pa.list_(pa.int64())
 _OUTLINES = pa.schema(
@@ -111,14 +114,15 @@ def deduce_templates(pages: DataFrame, deduction: Deduction = DEFAULT_DEDUCTION)
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """For each row its ``page_id``, ``url`` and main ``text``, and whether that was located ``by_template``.
 
-    The text is what fills the article slot, without the template's own words and without what the markup declares as
-    menus, forms, adverts, comments and the like. A name that only contains such a word counts if it recurs across the
-    host's pages; the article's header and links stay. Character references are decoded, white space within a block
-    becomes one space, and blocks are joined by two line breaks.
+    The text is what fills the article slot and its neighbours in the main element, from the headline on. Left out are
+    the template's own paragraphs and what the markup declares as menus, forms, adverts, comments and the like. A name
+    that only contains such a word counts unless the template shows that it does not recur. The article's header, its
+    links and its recurring headings, items and cells stay. Character references are decoded, white space within a
+    block becomes one space, and blocks are joined by two line breaks.
 
-    A page whose host is unknown or has no template, or that lacks the article slot, is judged by its own elements
-    alone; of equally full ones the first wins. Null or empty html gives an empty text, and broken or very long html is
-    read to its end. Repeated rows and null ids each get their row.
+    On a page whose host is unknown or has no template, or that lacks the article slot, the fullest element takes the
+    slot's place under the same rules; of equally full ones the first wins. Null or empty html gives an empty text, and
+    broken, very long or very deep html is read to its end. Repeated rows and null ids each get their row.
     """
     ids = F.col("page_id").cast("long"), F.make_valid_utf8(F.col("url").cast("string")).alias("url")
     return map_batches(_with_templates(_by_host(pages, *ids), templates), _extract, _TEXTS)
@@ -202,13 +206,7 @@ def _extract(batches: Batches) -> Batches:
             page, template = Page(row["html"]), _parse(row["template"] or "[]")
             fixed = _fixed_tokens(_nest(page.codes, template), template)
             slots = template.article_slots & fixed
-            data = [
-                block
-                for block in page.blocks
-                if block.code not in fixed
-                and (_is_readable(block) or (_is_within(block, slots) and not _is_inserted(block, template)))
-            ]
-            article = _article(data, slots or {_fullest_slot(_prose(data))})
+            article = _article(page, template, fixed, slots)
             texts.append((row["page_id"], row["url"], "\n\n".join(block.text for block in article), bool(slots)))
         yield batch_of_rows(texts, _TEXTS)
 
@@ -259,35 +257,24 @@ def _is_readable(block: Block) -> bool:
     )
 
 
-def _is_within(block: Block, slots: Collection[int | None]) -> bool:
-    return any(element.role in slots for element in block.element.lineage())
+def _is_inserted(element: Element, trusts_hints: bool) -> bool:
+    """Whether an element is furniture even inside the article. A header is only if it stands at the top of the page."""
+    kinds = element.kinds if trusts_hints else element.kinds - element.hints
+    return bool(kinds - HEADER_KINDS if element.parent.parent else kinds) or element.tag == element.parent.landmark
 
 
-def _is_inserted(block: Block, template: _Template) -> bool:
-    """Whether a block in the article slot is furniture: by a tag, by a whole name, or by part of one that recurs.
-
-    A header is the article's own unless it stands at the top level of the page.
-    """
-    for element in block.element.lineage():
-        if not element.is_furniture:
-            break
-        kinds = element.kinds if element.label in template.class_of else element.kinds - element.hints
-        if (kinds - HEADER_KINDS if element.parent.parent else kinds) or element.tag == element.parent.landmark:
-            return True
-    return False
-
-
-def _container(element: Element) -> Element:
-    """The element whose slot a block fills: its article element, else the nearest that groups paragraphs."""
-    wanted = ("article",) if element.landmark == "article" else CONTAINERS
-    while element.parent and element.tag not in wanted:
-        element = element.parent
-    return element
+def _subtrees(elements: Sequence[Element], is_root: Callable[[Element], bool]) -> set[Element]:
+    """Those of the elements, given in page order, that are a root or descend from one through others of them."""
+    found = set()
+    for element in elements:
+        if element.parent in found or is_root(element):
+            found.add(element)
+    return found
 
 
 def _prose(blocks: Sequence[Block]) -> list[tuple[int, int, float]]:
     """Each block's code, slot and weight. A slot that repeats on the page, as comments and teasers do, weighs less."""
-    containers = [_container(block.element) for block in blocks]
+    containers = [block.element.container for block in blocks]
     n_instances = Counter(container.role for container in set(containers))
     headed = {container for block, container in zip(blocks, containers, strict=True) if block.element.tag == "h1"}
     prose = []
@@ -305,10 +292,36 @@ def _fullest_slot(prose: Sequence[tuple[int, int, float]]) -> int | None:
     return max(totals, key=totals.get, default=None)
 
 
-def _article(blocks: Sequence[Block], slots: Collection[int | None]) -> list[Block]:
-    """The blocks within the slots, after the last headline before them if they have none of their own."""
-    inside = [_is_within(block, slots) for block in blocks]
-    article = [block for block, is_inside in zip(blocks, inside, strict=True) if is_inside]
+def _article(page: Page, template: _Template, fixed: Collection[int], deduced: Collection[int]) -> list[Block]:
+    """The blocks of the main text, given the template's ``fixed`` tokens and its ``deduced`` slots, if any."""
+    data = [block for block in page.blocks if block.code not in fixed and _is_readable(block)]
+    slots = deduced or {_fullest_slot(_prose(data))}
+    filled = {block.element.container for block in data}
+    # A slot in the main element may be one of several parts, such as an introduction and a body.
+    parents = {element.parent for element in page.elements if element.role in slots and element.landmark == "main"}
+    parts = {it for it in filled if it.landmark == "main" and it.parent in parents}
+    inside = _subtrees(page.elements, lambda element: element.role in slots or element in parts)
+    furniture = [element for element in page.elements if element.is_furniture]
+    inserted = _subtrees(furniture, lambda it: _is_inserted(it, not deduced or it.label in template.class_of))
+
+    def belongs(block: Block) -> bool:
+        element, container = block.element, block.element.container
+        if block.code in fixed and not (element.tag in STRUCTURE and container in filled):
+            return False
+        if element in inside:
+            return _is_readable(block) or element not in inserted
+        return _is_readable(block) and (page.body.role in slots or (container in parents and bool(container.landmark)))
+
+    article = list(filter(belongs, page.blocks))
     if not article or any(block.element.tag == "h1" for block in article):
         return article
-    return [block for block in blocks[: inside.index(True)] if block.element.tag == "h1"][-1:] + article
+    return _opening(page, article[0], fixed, slots) + article
+
+
+def _opening(page: Page, first: Block, fixed: Collection[int], slots: Collection[int | None]) -> list[Block]:
+    """The last headline before an article that has none, and what follows it if the slot's own wrapper holds both."""
+    before = takewhile(lambda block: block is not first, page.blocks)
+    before = [block for block in before if block.code not in fixed and _is_readable(block)]
+    opening = before[max((at for at, block in enumerate(before) if block.element.tag == "h1"), default=len(before)) :]
+    wrappers = {element.parent for element in page.elements if element.role in slots}
+    return opening if opening and opening[0].element in _subtrees(page.elements, wrappers.__contains__) else opening[:1]

@@ -1,13 +1,17 @@
 """Toxicity learnt from the labels of documents, judged on documents that the fit never saw."""
 
 import math
+import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_DOCUMENTS, in_order, prose, table, tuples
 from tests.support import keyed
 from tillwise.llm.queries import sentence_toxicity
-from tillwise.llm.toxicity import ToxicityModel
+from tillwise.llm.toxicity import ToxicityModel, ToxicityTraining, loss_gradient
+from tillwise.sources.tables import write_table
 
 LABELS = "doc_id long, toxic int"
 # The insult is made up for the test.
@@ -39,6 +43,53 @@ def test_document_labels_are_enough_to_locate_a_sentence_in_a_long_text(spark, t
     assert long_text[offence.start : offence.end] == INSULT
 
 
+def test_the_gradient_is_the_slope_of_a_plain_likelihood():
+    bags = [(True, [([(0, 2), (1, 1)], 3), ([(1, 1)], 1)]), (False, [([(0, 1)], 2)]), (True, []), (False, [])]
+
+    def loss(values):
+        total = 0.0
+        for toxic, sentences in bags:
+            harmless = 1 / (1 + math.exp(values[-1]))
+            for cues, repeats in sentences:
+                odds = math.exp(-3 + sum(values[cue] * n for cue, n in cues))
+                harmless *= ((1 + math.exp(-3)) / (1 + odds)) ** repeats
+            total -= math.log(1 - harmless if toxic else harmless)
+        return total
+
+    sentence = pa.struct({"cues": pa.list_(pa.struct({"cue": pa.int32(), "n": pa.int32()})), "n": pa.int32()})
+    rows = pa.array(bags, pa.struct({"toxic": pa.bool_(), "sentences": pa.list_(sentence)}))
+    values = np.array([0.7, 1.1, -2.0])
+    slopes = [(loss(values + step) - loss(values - step)) / 2e-6 for step in 1e-6 * np.eye(3)]
+    assert loss_gradient(pa.RecordBatch.from_struct_array(rows), values, bias=-3) == pytest.approx(slopes)
+
+
+def insulting_rows():
+    return [(n, f"{prose(20, n)}. {INSULT * (n % 5 == 0)}", int(n % 5 == 0)) for n in range(200)]
+
+
+def test_a_huge_labelled_text_is_learnt_from_and_scored(spark):
+    rows = table(spark, [*insulting_rows(), (200, f"{INSULT} " * 650_000, 1)], "doc_id long, text string, toxic int")
+    flagged = ToxicityModel.fit(rows, rows).score(rows).where("score >= 0.3")
+    assert tuples(flagged, "doc_id") == [(n,) for n in range(0, 201, 5)]
+
+
+def test_gradients_summed_by_tasks_give_the_same_model(spark, monkeypatch):
+    rows, training = table(spark, insulting_rows(), "doc_id long, text string, toxic int"), ToxicityTraining(n_steps=4)
+    gathered = ToxicityModel.fit(rows, rows, training)
+    monkeypatch.setattr("tillwise.llm.toxicity.MAX_GATHERED_CUES", 0)
+    assert gathered.weights and ToxicityModel.fit(rows, rows, training).weights == pytest.approx(gathered.weights)
+
+
+def test_held_out_labels_cannot_move_a_score(spark, tmp_path):
+    rows, scores = insulting_rows(), []
+    write_table(table(spark, [row[:2] for row in rows]), tmp_path, "documents")
+    for flip in (False, True):
+        labels = [(n, toxic ^ (flip and zlib.crc32(str(n).encode()) % 4 == 2)) for n, _, toxic in rows]
+        write_table(table(spark, labels, LABELS), tmp_path, "labels")
+        scores.append(tuples(sentence_toxicity(spark, tmp_path), "doc_id", "score"))
+    assert scores[0] == scores[1]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = ToxicityModel.fit(table(spark, []), table(spark, [], LABELS))
     assert model.score(table(spark, [(1, prose(30_000, 1))])).first().score < 0.01

@@ -11,7 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -23,6 +23,7 @@ from tillwise.errors import ModelError
 from tillwise.llm.documents import doc_id, text_bytes
 from tillwise.llm.ordering import drawn
 from tillwise.llm.tasks import Batches, batch_of_rows, in_slices, map_batches
+from tillwise.operators.array_sums import sum_batches
 from tillwise.operators.bounded import never_broadcast
 from tillwise.sources.storage import Location, read_report, write_report
 from tillwise.sources.tables import staged
@@ -31,12 +32,14 @@ SENTENCE = re.compile(r"[^\s.!?](?:[^.!?\n]++|[.!?]++(?=\w))*+[.!?]*+")
 LETTERS = re.compile(r"\w+")
 STEM_LENGTHS = (4, 5, 6)
 REMEMBERED_WORDS = 200_000
-MAX_CUE_OCCURRENCES = 5_000_000
+# Up to this many cues in all distinct sentences, the fit gathers its examples; beyond it, tasks sum each gradient.
+MAX_GATHERED_CUES = 5_000_000
 LOWEST_LOG_ODDS = -20.0
 MODEL_REPORT = "toxicity_model"
 
 _CUE_COUNTS = pa.schema({"cue": pa.string(), "n_toxic": pa.int64(), "n_clean": pa.int64()})
-_BAGS = pa.schema({"toxic": pa.bool_(), "sentences": pa.list_(pa.list_(pa.int32()))})
+_SENTENCE = pa.struct({"cues": pa.list_(pa.struct({"cue": pa.int32(), "n": pa.int32()})), "n": pa.int32()})
+_BAGS = pa.schema({"toxic": pa.bool_(), "sentences": pa.list_(_SENTENCE)})
 _OFFENCE = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
 _SCORES = pa.schema({"doc_id": pa.int64(), "score": pa.float64(), "offending_sentences": pa.list_(_OFFENCE)})
 
@@ -79,7 +82,7 @@ class ToxicityModel:
 
         Null labels, null ids and labels without a document are ignored. Equal texts count once, and where labels
         conflict, toxic wins. If no cue tells toxic examples from clean ones, as when either kind is missing, all texts
-        score near 0.
+        score near 0. A text of any length is learnt from whole.
         """
         examples = _examples(docs, labels, training)
         cues, evidence = _screen_cues(examples, training)
@@ -195,8 +198,8 @@ def _screen_cues(examples: DataFrame, training: ToxicityTraining) -> tuple[list[
     return chosen["cue"].to_pylist(), chosen["evidence"].to_numpy()
 
 
-def _bags(examples: DataFrame, cues: list[str]) -> pa.Table:
-    """Each example as its label and the cue numbers of those of its sentences that have any."""
+def _bags(examples: DataFrame, cues: list[str]) -> DataFrame:
+    """Each example as its label and its sentences that have cues. Equal cues and equal sentences are counted."""
     numbers = {cue: number for number, cue in enumerate(cues)}
 
     def describe(batches: Batches) -> Batches:
@@ -207,42 +210,52 @@ def _bags(examples: DataFrame, cues: list[str]) -> pa.Table:
         for rows in in_slices(batches):
             bags = []
             for text, toxic in zip(_texts(rows), rows["toxic"].to_pylist(), strict=True):
-                found = [list(chain.from_iterable(map(numbers_of, _words(each)))) for each in SENTENCE.findall(text)]
-                bags.append((toxic, [sentence for sentence in found if sentence]))
+                found = (sorted(chain.from_iterable(map(numbers_of, _words(each)))) for each in SENTENCE.findall(text))
+                sentences = Counter(tuple(Counter(sentence).items()) for sentence in found if sentence)
+                bags.append((toxic, list(sentences.items())))
             yield batch_of_rows(bags, _BAGS)
 
-    bags = staged(map_batches(examples, describe, _BAGS), "bags")
-    if (bags.agg(F.sum(F.size(F.flatten("sentences")))).first()[0] or 0) > MAX_CUE_OCCURRENCES:
-        raise ModelError(f"the examples hold over {MAX_CUE_OCCURRENCES} cues; lower max_documents or raise min_lift")
+    return staged(map_batches(examples, describe, _BAGS), "bags")
+
+
+def loss_gradient(bags: pa.RecordBatch, values: np.ndarray, bias: float) -> np.ndarray:
+    """The gradient of the negative log-likelihood of some bags by ``values``: the cues' weights, and last the leak."""
+    cues, n_sentences = bags["sentences"].flatten().flatten()
+    cue_of, n_cues = (column.to_numpy() for column in cues.flatten().flatten())
+    document_of, sentence_of = (lists.value_parent_indices().to_numpy() for lists in (bags["sentences"], cues))
+    repeats, leak_hazard = n_sentences.to_numpy(), _hazard(values[-1])
+
+    hazards = np.logaddexp(0, bias + np.bincount(sentence_of, n_cues * values[cue_of], len(cues)))
+    totals = leak_hazard + np.bincount(document_of, repeats * (hazards - _hazard(bias)), len(bags))
+    by_document = np.where(bags["toxic"].to_numpy(zero_copy_only=False), np.exp(-totals) / np.expm1(-totals), 1.0)
+    by_sentence = by_document[document_of] * repeats * -np.expm1(-hazards)
+    by_weight = np.bincount(cue_of, n_cues * by_sentence[sentence_of], len(values) - 1)
+    return np.append(by_weight, by_document.sum() * -math.expm1(-leak_hazard))
+
+
+def _gradient_over(bags: DataFrame, bias: float) -> Callable[[np.ndarray], np.ndarray]:
+    """``loss_gradient`` over all bags. Their size decides only where it is summed."""
+    if (bags.agg(F.sum(F.size(F.flatten("sentences.cues")))).first()[0] or 0) > MAX_GATHERED_CUES:
+        return lambda values: sum_batches(bags, partial(loss_gradient, values=values, bias=bias), values.shape)
     # A fixed order makes the sums of the fit, and so the model, the same in every run.
-    return bags.withColumn("order", F.xxhash64(F.to_json(F.struct("*")))).toArrow().sort_by("order")
+    gathered = bags.withColumn("order", F.xxhash64(F.to_json(F.struct("*")))).toArrow().sort_by("order")
+    return partial(loss_gradient, gathered.combine_chunks().to_batches()[0], bias=bias)
 
 
-def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray, training: ToxicityTraining) -> list[float]:
+def _fit_noisy_or(bags: DataFrame, evidence: np.ndarray, training: ToxicityTraining) -> list[float]:
     """The weights, and last the leak, that maximise the penalised likelihood of the labels, by projected Adam.
 
     Weights are never negative, so harmless words cannot excuse an offence. Cues with more evidence move faster and so
     explain a document before a chance word of it does.
     """
-    toxic, documents = bags["toxic"].to_numpy(), bags["sentences"].combine_chunks()
-    sentences = documents.flatten()
-    document_of, sentence_of = documents.value_parent_indices().to_numpy(), sentences.value_parent_indices().to_numpy()
-    cue_of = sentences.flatten().to_numpy()
-
-    def gradient(weights: np.ndarray, leak: float) -> np.ndarray:
-        hazards = np.logaddexp(0, training.bias + np.bincount(sentence_of, weights[cue_of], len(sentences)))
-        totals = _hazard(leak) + np.bincount(document_of, hazards - _hazard(training.bias), len(toxic))
-        by_document = np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
-        by_sentence = by_document[document_of] * -np.expm1(-hazards)
-        by_weight = np.bincount(cue_of, by_sentence[sentence_of], len(weights)) + training.sparsity
-        return np.append(by_weight, by_document.sum() * -math.expm1(-_hazard(leak)))
-
-    values = np.append(np.zeros(len(evidence)), math.log(toxic.mean() / 10))
+    gradient, toxic_share = _gradient_over(bags, training.bias), bags.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    values = np.append(np.zeros(len(evidence)), math.log(toxic_share / 10))
+    prices = np.append(np.full(len(evidence), training.sparsity), 0.0)
     lowest = np.append(np.zeros(len(evidence)), LOWEST_LOG_ODDS)
     pace = 0.3 * np.append(np.sqrt(evidence / evidence.max(initial=1.0)), 1.0)
     momentum, scale = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, training.n_steps + 1):
-        slope = gradient(values[:-1], values[-1])
+        slope = gradient(values) + prices
         momentum, scale = 0.9 * momentum + 0.1 * slope, 0.95 * scale + 0.05 * slope**2
         move = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.95**step)) + 1e-9)
         values = np.maximum(values - pace * (1 - step / training.n_steps) * move, lowest)

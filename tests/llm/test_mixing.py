@@ -81,6 +81,12 @@ def test_odd_documents_named_weights_and_empty_tables(spark):
         Mixture(weights=(1.0, -1.0))
 
 
+def test_sources_smaller_than_a_block_come_near_their_targets(spark):
+    rows = [(n, "w " * 12, f"small {n}") for n in range(60)] + [(n, "w " * 100, "large") for n in range(100, 200)]
+    sources = plan_mix(table(spark, rows, SCHEMA)).documents.groupBy("source", "target").sum("taken").collect()
+    assert len(sources) == 61 and all(abs(taken - target) <= 1 for _, target, taken in sources)
+
+
 def test_query_agrees_with_sql_and_meets_its_targets(spark, sample_dir):
     documents = source_mix(spark, sample_dir)
     assert_same_rows(rows_of(documents.select("doc_id", "size", "source_size")), sql_rows(sample_dir, SOURCE_SIZES_SQL))

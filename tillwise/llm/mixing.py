@@ -10,7 +10,7 @@ at which to start; the shards take the following blocks in turn. No word is used
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from tillwise.sources.tables import staged
 
 MAX_SOURCES = 100_000
 CELLS_PER_QUOTA = 32
+MIN_BLOCKS_PER_SOURCE = 20
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,9 @@ class Mixture:
 
     Sources are sorted by code point, null last, and take the ``weights`` in turn, repeating them as needed. If
     ``named_weights`` is given it applies instead, and a source that it does not name is left out.
+
+    A block has ``block_words``, or fewer where the smallest target would get under ``MIN_BLOCKS_PER_SOURCE`` of them.
+    Shards then hold more blocks and keep their size.
     """
 
     weights: tuple[float, ...] = (5.0, 2.0, 1.0)
@@ -82,6 +86,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture = DEFAULT_MIXTURE) -> Mix:
     source = F.col("source").cast("string").alias("source")
     sizes = staged(docs.select(doc_id(), *key_columns(), source, size, row_no()), "sizes")
     sources = _targets(sizes, mixture)
+    mixture = _with_fitting_blocks(mixture, sources)
     quotas = staged(_apportion(sources, mixture), "quotas")
 
     of_source = sizes.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")
@@ -149,6 +154,13 @@ def _targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     return staged(sources.select("name", "source_no", "source_start", "source_size", "target", "share"), "targets")
 
 
+def _with_fitting_blocks(mixture: Mixture, sources: DataFrame) -> Mixture:
+    smallest = sources.where("target > 0").agg(F.min("target")).first()[0] or 0
+    block_words = min(max(math.floor(smallest / MIN_BLOCKS_PER_SOURCE), 1), mixture.block_words)
+    shard_words = mixture.block_words * mixture.blocks_per_shard
+    return replace(mixture, block_words=block_words, blocks_per_shard=shard_words // block_words)
+
+
 def _weight(mixture: Mixture) -> Column:
     if mixture.named_weights:
         return or_zero(lookup({name: float(weight) for name, weight in mixture.named_weights.items()}, "name"))

@@ -7,7 +7,8 @@ import pytest
 
 from tests.llm.corpus import table, tuples
 from tests.support import keyed, sql_rows
-from tillwise.llm.permutation_index import IndexSettings, PermutationIndex, footrule_distances
+from tillwise.errors import DataError
+from tillwise.llm.permutation_index import IndexSettings, PermutationIndex, footrule_distances, nearest_neighbours
 from tillwise.llm.queries import permutation_neighbours
 from tillwise.llm.queries_sql import EXACT_NEIGHBOURS_SQL
 
@@ -45,11 +46,14 @@ def test_many_shards_and_blocks_give_true_footrules_and_true_neighbours(spark):
 
 
 def test_unusable_vectors_ties_and_repeated_rows(spark):
-    unusable = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
+    unusable = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (3, [2.0, 0.0]), (3, [2.0, 0.0]), (2, [1e300, 0.0]), (1, [-3.0, 4.0]), (None, [1.0, 0.0])]
-    embeddings = table(spark, rows + list(enumerate(unusable, 10)), SCHEMA)
-    found = PermutationIndex.build(embeddings).search(embeddings.where("vec_id = 0 OR vec_id >= 10"), 5)
-    assert tuples(found, *found.columns) == [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 1, -0.6)]
+    longer = [(20, [1.0, 0.0, 0.0]), (21, [0.0, 0.0, 2.0])]
+    embeddings = table(spark, [*rows, *enumerate(unusable, 10), *longer], SCHEMA)
+    found = nearest_neighbours(embeddings, embeddings.where("vec_id = 0 OR vec_id BETWEEN 10 AND 20"), 5)
+    assert tuples(found, *found.columns) == [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 1, -0.6), (20, 1, 21, 0.0)]
+    with pytest.raises(DataError, match="lengths 2 and 3"):
+        PermutationIndex.build(embeddings)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])

@@ -8,6 +8,7 @@ the lists of its own pivots, ranks the shard by Spearman's footrule, and measure
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillwise.errors import SettingsError
+from tillwise.errors import DataError, SettingsError
 from tillwise.llm.ordering import drawn
 from tillwise.llm.tasks import offsets_of, ship_package
 from tillwise.operators.bounded import never_broadcast
@@ -58,9 +59,9 @@ DEFAULT_INDEX_SETTINGS = IndexSettings()
 class PermutationIndex:
     """The pivots, as rows of unit length, and a stored table with one row for each of ``n_shards`` shards.
 
-    Vectors are rows with a ``vec_id`` and an ``embedding``. Those with a null id, those that are null, empty or zero
-    or hold a null or non-finite component, and those not of the index's most common length take no part, as
-    candidates or as queries. Of several rows with one id, the lowest vector counts.
+    Vectors are rows with a ``vec_id`` and an ``embedding``. Those with a null id, or that are null, empty or zero
+    or hold a null or non-finite component take no part, as candidates or as queries. Of several rows with one id, the
+    lowest vector counts. An index serves vectors of one length; ``nearest_neighbours`` takes any mix of lengths.
     """
 
     pivots: np.ndarray
@@ -70,11 +71,18 @@ class PermutationIndex:
 
     @classmethod
     def build(cls, embeddings: DataFrame, settings: IndexSettings = DEFAULT_INDEX_SETTINGS) -> "PermutationIndex":
-        """Index every usable vector. Without any, the index is empty and finds nothing."""
-        usable = _usable(embeddings)
-        lengths = usable.groupBy(F.size("vector").alias("length")).count()
-        dimension, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        vectors = usable.where(F.size("vector") == dimension)
+        """Index every usable vector; a ``DataError`` if their lengths differ. An empty index finds nothing."""
+        vectors = _usable(embeddings)
+        (dimension, n_vectors), *others = _lengths(vectors) or [(1, 0)]
+        if others:
+            raise DataError(f"one index cannot hold vectors of lengths {dimension} and {others[0][0]}")
+        return cls.of_usable(vectors, dimension, n_vectors, settings)
+
+    @classmethod
+    def of_usable(
+        cls, vectors: DataFrame, dimension: int, n_vectors: int, settings: IndexSettings
+    ) -> "PermutationIndex":
+        """Index stored rows of a unique ``vec_id`` and a usable ``vector``, whose length and number are known."""
         sample = drawn(vectors, "vec_id", settings.n_pivots, n_vectors, settings.seed)
         pivots = _unit(_matrix(sample.toArrow(), dimension))
 
@@ -127,6 +135,18 @@ class PermutationIndex:
         return n_found / n_true if n_true else 1.0
 
 
+def nearest_neighbours(
+    embeddings: DataFrame, queries: DataFrame, k: int, settings: IndexSettings = DEFAULT_INDEX_SETTINGS
+) -> DataFrame:
+    """``PermutationIndex.search`` over all embeddings. Only vectors of one length have a cosine and share an index."""
+    vectors = _usable(embeddings)
+    indexes = (
+        PermutationIndex.of_usable(vectors.where(F.size("vector") == dimension), dimension, n_vectors, settings)
+        for dimension, n_vectors in _lengths(vectors) or [(1, 0)]
+    )
+    return reduce(DataFrame.union, (index.search(queries, k) for index in indexes))
+
+
 def footrule_distances(shard: dict[str, np.ndarray], permutation: np.ndarray) -> np.ndarray:
     """For each vector of a shard, the sum over pivots of how far its position lies from that in ``permutation``.
 
@@ -177,6 +197,11 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return staged(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
 
 
+def _lengths(vectors: DataFrame) -> list[tuple[int, int]]:
+    """Each length with its number of vectors. To have ``n`` lengths, some vector must have ``n`` components."""
+    return sorted(vectors.groupBy(F.size("vector")).count().collect())
+
+
 def _dealt(vectors: DataFrame, n_parts: int) -> DataFrame:
     return vectors.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)))
 

@@ -9,7 +9,7 @@ from tillwise.llm.line_dedup import DEFAULT_REPEATS, Repeats, find_repeats
 from tillwise.llm.mixing import DEFAULT_MIXTURE, Mixture, plan_mix
 from tillwise.llm.packing import DEFAULT_PACKING, Packing, pack_documents
 from tillwise.llm.periodic_runs import DEFAULT_RUN_LIMITS, RunLimits, find_runs
-from tillwise.llm.permutation_index import DEFAULT_INDEX_SETTINGS, IndexSettings, PermutationIndex
+from tillwise.llm.permutation_index import DEFAULT_INDEX_SETTINGS, IndexSettings, nearest_neighbours
 from tillwise.llm.repetition import DEFAULT_LIMITS, RepetitionLimits, judge_repetition
 from tillwise.llm.secret_scan import BASE_RULES, scan_history
 from tillwise.llm.simhash import DEFAULT_SIMHASH, SimHash, group_near_duplicates
@@ -73,7 +73,7 @@ def permutation_neighbours(
     """Find, among all embeddings, the nearest to each one whose id is a multiple of ``query_every``."""
     embeddings = read_table(spark, source, "embeddings")
     queries = embeddings.where(F.col("vec_id") % query_every == 0)
-    return PermutationIndex.build(embeddings, settings).search(queries, n_neighbours)
+    return nearest_neighbours(embeddings, queries, n_neighbours, settings)
 
 
 def simhash_groups(spark: SparkSession, source: Source, simhash: SimHash = DEFAULT_SIMHASH) -> DataFrame:

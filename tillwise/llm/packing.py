@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillwise.errors import SettingsError
-from tillwise.llm.shards import SHARD_BYTES, ordered_shards
+from tillwise.llm.shards import SHARD_BYTES, ordered_shards, shuffled_shards
 from tillwise.llm.tasks import Batches, in_slices, map_batches, offsets_of
 from tillwise.llm.tokenizer import ID_TYPE, TokenizerFile
 
@@ -38,7 +38,8 @@ class Packing:
 
     Ending a sequence between two sentences of a document costs ``sentence_cut_penalty``. A sentence may be cut after
     every ``forced_cut_step`` of its tokens, for ``forced_cut_penalty``. A task takes about ``shard_bytes`` of text and
-    holds about ``run_tokens`` of it at a time.
+    holds about ``run_tokens`` of it at a time. With a ``shuffle_seed``, the documents are packed in an order drawn
+    from it instead of by id, which parts the copies of a document and interleaves the sources of a mix.
     """
 
     sequence_length: int = 2048
@@ -48,6 +49,7 @@ class Packing:
     forced_cut_step: int = 64
     shard_bytes: int = SHARD_BYTES
     run_tokens: int = 2_000_000
+    shuffle_seed: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.sequence_length, self.forced_cut_step, self.shard_bytes, self.run_tokens) < 1:
@@ -62,16 +64,18 @@ def pack_documents(docs: DataFrame, tokenizer: TokenizerFile, packing: Packing =
 
     A piece has its ``doc_id``, its ``start`` among the document's ``doc_tokens``, its ``length``, and its ``ids`` as
     little-endian unsigned 32-bit integers. It lies at ``offset`` of ``sequence_id``, whose pieces add up without gaps
-    to ``sequence_tokens``. Sequence ids rise with the ids of the documents, but are not consecutive.
+    to ``sequence_tokens``. Sequence ids rise along the order of the documents, but are not consecutive.
 
     A null or empty text is the end id alone, and a long one runs over as many sequences as it needs. Repeated rows
-    are packed as often as they occur, one after the other, and null ids come last. Of equally good cuts the later is
+    are packed as often as they occur; by id they adjoin, and null ids come last. Of equally good cuts the later is
     taken, so the same documents always give the same pieces.
     """
     ends_sentence = np.zeros(max(tokenizer.n_ids, packing.end_id + 1), bool)
     ends_sentence[: tokenizer.n_ids] = [bool(SENTENCE_END.search(token)) for token in tokenizer.spellings()]
     pack = partial(_pack_shard, tokenizer=tokenizer, ends_sentence=ends_sentence, packing=packing)
-    return map_batches(ordered_shards(docs, packing.shard_bytes), pack, _PIECES)
+    if packing.shuffle_seed is None:
+        return map_batches(ordered_shards(docs, packing.shard_bytes), pack, _PIECES)
+    return map_batches(shuffled_shards(docs, packing.shard_bytes, packing.shuffle_seed), pack, _PIECES)
 
 
 def cheapest_cuts(positions: list[int], penalties: list[int], capacity: int) -> list[int]:

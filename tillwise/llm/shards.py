@@ -1,4 +1,4 @@
-"""Dealing a corpus out to tasks in consecutive stretches of equal size."""
+"""Dealing a corpus out to tasks in shards of equal size, either in order or shuffled."""
 
 import math
 
@@ -53,5 +53,22 @@ def ordered_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame
     )
 
 
+def shuffled_shards(docs: DataFrame, shard_bytes: int, seed: int) -> DataFrame:
+    """Like ``ordered_shards``, in an order that ``seed`` draws. Each copy of a document has a draw of its own.
+
+    Every shard is a uniform sample of the rows, so it has the proportions of the whole.
+    """
+    n_bytes = docs.agg(or_zero(F.sum(F.octet_length(text()) + 1))).first()[0]
+    n_shards = min(max(math.ceil(n_bytes / shard_bytes), 1), MAX_SHARDS)
+    copies = KeyedRows.of(docs.select(doc_id(), "text")).numbered()
+    return (
+        copies.select("document.*", F.xxhash64(F.lit(seed), *_ORDER).alias("draw"))
+        .withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
+        .repartitionById(n_shards, "shard")
+        .sortWithinPartitions("draw")
+        .select("shard", "doc_id", text_bytes())
+    )
+
+
 def _sortable(*columns: pa.Array) -> np.ndarray:
     return np.rec.fromarrays([column.to_numpy() for column in columns], names=_ORDER)

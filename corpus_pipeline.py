@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage is written as a table and read again by the next, so a lost executor costs no more than its own tasks. All
-stages but the last return documents with the columns that they were given.
+stages but the last return documents with the columns that they were given. Every stage reads texts of any length
+whole, passes an empty table on as empty, and leaves extra columns alone whatever their names.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.line_dedup import remove_repeats
 from tillwise.llm.mixing import mix_documents
-from tillwise.llm.packing import pack_documents
+from tillwise.llm.packing import Packing, pack_documents
 from tillwise.llm.queries import DEFAULT_TOKENIZER
 from tillwise.llm.repetition import drop_repetitive
 from tillwise.llm.simhash import SimHash, drop_near_duplicates
@@ -48,8 +49,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
-    """Encode and pack every row, copies and empty texts included; return the pieces with their ids and checksums."""
-    return pack_documents(docs, TokenizerFile.read(DEFAULT_TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
+    """Encode and pack every row, copies and empty texts included; return the pieces with their ids and checksums.
+
+    Rows are packed in a seeded order, so the copies that the mix made lie apart and every shard has its proportions.
+    """
+    pieces = pack_documents(docs, TokenizerFile.read(DEFAULT_TOKENIZER), Packing(shuffle_seed=42))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -12,6 +12,7 @@ from tillwise.sources.storage import read_report
 from tillwise.sources.tables import read_table, write_table
 
 SCHEMA = "doc_id long, text string, source string, n_chars long"
+PLACE = ("sequence_id", "offset", "doc_id")
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, plain_ids, tmp_path):
@@ -36,6 +37,17 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, plain_ids, tmp_path
     assert read_report(spark, tmp_path / "out", "corpus_pipeline")["source_mixing"] == copies.total()
 
 
+def test_packing_parts_the_copies_of_a_mix_and_interleaves_its_sources(spark, tmp_path):
+    rows = [(n, prose(60, n), "ab"[n // 200], 0) for n in range(400)] * 2
+    pieces, again = (
+        tuples(corpus_pipeline.pack_sequences(spark, table(spark, it, SCHEMA), tmp_path).where("start = 0"), *PLACE)
+        for it in (rows, rows[::-1])
+    )
+    assert pieces == again and Counter(doc_id for *_, doc_id in pieces) == Counter(row[0] for row in rows)
+    assert len({(sequence, doc_id) for sequence, _, doc_id in pieces}) >= 0.98 * len(rows)
+    assert 80 <= sum(doc_id < 200 for *_, doc_id in pieces[:200]) <= 120
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     write_table(table(spark, [], SCHEMA), tmp_path, "documents")
     assert corpus_pipeline.run(spark, tmp_path).collect() == []

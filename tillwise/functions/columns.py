@@ -68,6 +68,12 @@ def last_known(value: ColumnOrName, position: ColumnOrName) -> Column:
     return F.max_by(value, F.when(as_column(value).isNotNull(), as_column(position)))
 
 
+def content_digest(*columns: str) -> Column:
+    """Aggregate: a text that tells these rows from any others, whatever their order. Repeats count."""
+    row = F.to_json(F.struct(*(F.col(f"`{name}`") for name in columns)))
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(row).cast("decimal(28, 0)")))
+
+
 def order_number(major: Column, minor: ColumnOrName) -> Column:
     """One exact number that sorts like a pair of whole numbers, the first of at most 17 digits.
 

@@ -57,10 +57,10 @@ def card_features(
         _monthly_figures(lines, vocabulary),
         latest_attributes(lines),
     )
-    return _side_by_side(*parts).selectExpr("card_code", *_as_doubles(), *ATTRIBUTES)
+    return _side_by_side(*parts).selectExpr("card_code", *as_doubles(), *ATTRIBUTES)
 
 
-def unscored_features(lines: DataFrame, as_of: date | Column, vocabulary: Vocabulary) -> DataFrame:
+def unscored_features(lines: DataFrame, as_of: date, vocabulary: Vocabulary) -> DataFrame:
     """``card_features`` with a curiosity score of 0, which is all that depends on a card's own lines alone."""
     parts = (
         _ticket_figures(lines, as_of, vocabulary),
@@ -68,7 +68,7 @@ def unscored_features(lines: DataFrame, as_of: date | Column, vocabulary: Vocabu
         _monthly_figures(lines, vocabulary),
         latest_attributes(lines),
     )
-    return _side_by_side(*parts).selectExpr(*_owner(lines), *_as_doubles(), *ATTRIBUTES)
+    return _side_by_side(*parts).selectExpr(*_owner(lines), *as_doubles(), *ATTRIBUTES)
 
 
 def in_sets(lines: DataFrame, sets: Column) -> DataFrame:
@@ -132,12 +132,43 @@ def zero_filled(profiles: DataFrame) -> DataFrame:
     return profiles.withColumns({name: F.expr(f"coalesce({name}, 0D)") for name in features})
 
 
-def _owner(rows: DataFrame) -> list[str]:
-    return [SET, "card_code"] if SET in rows.columns else ["card_code"]
+def as_doubles() -> list[str]:
+    """SQL that selects the features in order, as doubles and with 0 for null."""
+    return [f"coalesce(CAST({name} AS DOUBLE), 0D) AS {name}" for name in FEATURES]
 
 
-def _as_doubles() -> list[str]:
-    return [f"coalesce(CAST({name} AS DOUBLE), 0D) AS {name}" for name in FEATURES]
+def market_names(vocabulary: Vocabulary) -> dict[str, str]:
+    """The market behind each share."""
+    markets = (vocabulary.exclusive_market, vocabulary.selective_market, vocabulary.house_market)
+    return dict(zip(MARKET_FEATURES, markets, strict=True))
+
+
+def gap_figures(days: Column, n_tickets: Column) -> dict[str, Column]:
+    """Tenure and gap statistics from a card's sorted distinct purchase days.
+
+    Further tickets on a day add gaps of 0, which raise the number of gaps but neither their sum nor their squares.
+    """
+    n_gaps = F.greatest(n_tickets - 1, F.lit(0))
+    tenure = or_zero(F.array_max(days) - F.array_min(days))
+    squares = array_sum(F.transform(days, lambda day, index: or_zero(F.pow(day - F.get(days, index - 1), 2))))
+    return {
+        "tenure_days": tenure,
+        "avg_days_between_purchases": ratio_or_zero(tenure, n_gaps),
+        "purchase_regularity": ratio_or_zero(F.sqrt(n_gaps * squares - F.pow(tenure, 2)), n_gaps),
+    }
+
+
+def with_trend(cards: DataFrame) -> DataFrame:
+    """Add the least-squares slope of spend over a card's sorted ``months``, each a struct with its ``sales``."""
+    n_months = F.size("months").cast("double")
+    co_moment = array_sum(F.transform("months", lambda month, index: (index - (n_months - 1) / 2) * month["sales"]))
+    slope = F.when(n_months >= MIN_TREND_MONTHS, F.try_divide(12 * co_moment, n_months * (n_months * n_months - 1)))
+    trend = F.when(F.abs("slope") > FLAT_TREND, F.col("slope")).otherwise(0.0)
+    return cards.withColumn("slope", slope).withColumn("trend_spend_monthly", trend).drop("slope")
+
+
+def _owner(rows: DataFrame) -> list[str]:
+    return [SET, "card_code"] if SET in rows.columns else ["card_code"]
 
 
 def _side_by_side(*parts: DataFrame) -> DataFrame:
@@ -174,22 +205,7 @@ def _ticket_figures(
         ratio_or_zero(F.count_if(is_ticket & F.col("is_online")), n_tickets).alias("pct_estore"),
         F.sort_array(F.collect_set(F.when(is_ticket, F.unix_date("first_date")))).alias("days"),
     )
-    return cards.withColumns(_gap_figures(F.col("days"), F.col("frequency")))
-
-
-def _gap_figures(days: Column, n_tickets: Column) -> dict[str, Column]:
-    """Tenure and gap statistics from a card's sorted distinct purchase days.
-
-    Further tickets on a day add gaps of 0, which raise the number of gaps but neither their sum nor their squares.
-    """
-    n_gaps = F.greatest(n_tickets - 1, F.lit(0))
-    tenure = or_zero(F.array_max(days) - F.array_min(days))
-    squares = array_sum(F.transform(days, lambda day, index: or_zero(F.pow(day - F.get(days, index - 1), 2))))
-    return {
-        "tenure_days": tenure,
-        "avg_days_between_purchases": ratio_or_zero(tenure, n_gaps),
-        "purchase_regularity": ratio_or_zero(F.sqrt(n_gaps * squares - F.pow(tenure, 2)), n_gaps),
-    }
+    return cards.withColumns(gap_figures(F.col("days"), F.col("frequency")))
 
 
 def _facet_figures(lines: DataFrame, facets: Sequence[str]) -> DataFrame:
@@ -217,9 +233,7 @@ def _facet_figures(lines: DataFrame, facets: Sequence[str]) -> DataFrame:
 
 def _monthly_figures(lines: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Market shares, and the least-squares slope of spend over the months in which a card bought."""
-    markets = dict(
-        zip(MARKET_FEATURES, (vocabulary.exclusive_market, vocabulary.selective_market, vocabulary.house_market))
-    )
+    markets = market_names(vocabulary)
     market_sales = (sum_where(F.col("market") == market, "sales_eur").alias(name) for name, market in markets.items())
     shares = (ratio_or_zero(F.sum(name), F.sum("sales")).alias(name) for name in markets)
     cards = (
@@ -229,8 +243,4 @@ def _monthly_figures(lines: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULA
         .groupBy(*_owner(lines))
         .agg(F.sort_array(F.collect_list(F.struct("month", "sales"))).alias("months"), *shares)
     )
-    n_months = F.size("months").cast("double")
-    co_moment = array_sum(F.transform("months", lambda month, index: (index - (n_months - 1) / 2) * month["sales"]))
-    slope = F.when(n_months >= MIN_TREND_MONTHS, F.try_divide(12 * co_moment, n_months * (n_months * n_months - 1)))
-    trend = F.when(F.abs("slope") > FLAT_TREND, F.col("slope")).otherwise(0.0)
-    return cards.withColumn("slope", slope).select(*_owner(lines), *markets, trend.alias("trend_spend_monthly"))
+    return with_trend(cards).select(*_owner(lines), *markets, "trend_spend_monthly")

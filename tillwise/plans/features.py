@@ -145,7 +145,7 @@ def seasonality_index(spark: SparkSession, source: Source) -> DataFrame:
 
 def replay_seasonality_index(spark: SparkSession, source: Source, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Compare the average line of each held-back month with the others; the replay divides sales by this index."""
-    return seasonality.mean_line_index(held_back_lines(read_clean_lines(spark, source), calendar.split_date))
+    return seasonality.mean_line_index(read_clean_lines(spark, source, calendar.split_date))
 
 
 def seasonally_adjusted_lines(spark: SparkSession, source: Source, output_dir: Location | None = None) -> DataFrame:

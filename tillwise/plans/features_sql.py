@@ -117,6 +117,11 @@ SELECT 'train', * EXCLUDE (seasonality_weight)
 FROM (WITH own AS ({_UNADJUSTED} AND transaction_date < DATE '2025-07-01') {_PROFILES})
 """
 
+PERIOD_PROFILES_SQL = f"""
+WITH {LINES_CTE}, own AS ({_UNADJUSTED} AND transaction_date BETWEEN DATE '2025-07-01' AND DATE '2025-09-30')
+SELECT card_code, {", ".join(FEATURES)} FROM ({_PROFILES})
+"""
+
 MONTHLY_TOTAL_INDEX_CTE = """
 monthly_total_index AS (
     SELECT month_no::INT AS month_no, total_sales,

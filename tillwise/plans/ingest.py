@@ -1,11 +1,13 @@
 """Jobs that bring deliveries of product lines into shape."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import clean_lines, harmonise_lines, held_back_lines, with_row_numbers
+from tillwise.operators.totals import MONTH, in_months
 from tillwise.session import run_together
 from tillwise.settings import DEFAULT_CALENDAR, Calendar
 from tillwise.sources.exports import other_files, parse_exports, read_export_folder
@@ -25,9 +27,20 @@ def read_export_records(spark: SparkSession, source: Source, csv_folder: Locatio
     return read_export_folder(spark, csv_folder) if csv_folder else read_table(spark, source, "export_records")
 
 
-def read_clean_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """``ticket_lines``, cleaned on the fly. Only the columns that a report goes on to use are read and parsed."""
-    return clean_lines(read_table(spark, source, "ticket_lines"))
+def read_clean_lines(
+    spark: SparkSession, source: Source, first_day: date = date.min, last_day: date = date.max
+) -> DataFrame:
+    """The ``ticket_lines`` of a period, cleaned on the fly. Only the columns that are used are read and parsed.
+
+    If the table is stored by month, as ``clean_ticket_lines`` writes it, the other months are not opened.
+    """
+    stored = read_table(spark, source, "ticket_lines")
+    if dict(stored.dtypes).get(MONTH) == "date":
+        stored = in_months(stored, first_day, last_day)
+    lines, day = clean_lines(stored), F.col("transaction_date")
+    if first_day > date.min:
+        lines = lines.where(day >= first_day)
+    return lines.where(day <= last_day) if last_day < date.max else lines
 
 
 def load_export_files(
@@ -66,15 +79,14 @@ def clean_ticket_lines(spark: SparkSession, source: Source, output_dir: Location
     """Type and repair the raw lines, dropping only those without a readable date.
 
     Writes and returns ``clean_lines``; ``cleaning_report`` tells how many lines were dropped. The stored table is
-    partitioned by ``sales_month``, the first day of a line's month, so that a filter on it reads no other month.
+    partitioned by ``sales_month``, the first day of a line's month. Given as ``ticket_lines``, it lets a job on a
+    period skip the other months. Lines are rebalanced by month, so the number of files follows their size alone.
     """
     folder = output_folder(spark, output_dir, "clean")
-    read, kept = Observation(), Observation()
-    raw = read_table(spark, source, "ticket_lines").observe(read, F.count("*").alias("n_read"))
-    clean = clean_lines(raw).observe(kept, F.count("*").alias("n_kept"))
-    by_month = clean.withColumn("sales_month", F.trunc("transaction_date", "month"))
-    lines = write_partitions(by_month, folder, "clean_lines", by="sales_month").drop("sales_month")
-    counts = read.get | kept.get
+    raw = read_table(spark, source, "ticket_lines")
+    by_month = clean_lines(raw).withColumn(MONTH, F.trunc("transaction_date", "month")).hint("rebalance", MONTH)
+    lines = write_partitions(by_month, folder, "clean_lines", by=MONTH).drop(MONTH)
+    counts = {"n_read": raw.count(), "n_kept": lines.count()}
     write_report(spark, folder, "cleaning_report", counts | {"n_undated": counts["n_read"] - counts["n_kept"]})
     return lines
 

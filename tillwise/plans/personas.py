@@ -80,7 +80,7 @@ def segment_baseline_deltas(
     if baseline is None:
         stored = zero_filled(read_table(spark, source, "card_profiles"))
         baseline = stored.agg(*(F.avg(kpi).alias(kpi) for kpi in personas.PROFILE_KPIS)).first().asDict()
-    lines = read_clean_lines(spark, source).where(F.col("transaction_date").between(first_day, last_day))
+    lines = read_clean_lines(spark, source, first_day, last_day)
     cards = load_model(spark, source).assign(card_features(lines, last_day, vocabulary))
     return personas.baseline_deltas(personas.segment_profiles(cards), baseline)
 

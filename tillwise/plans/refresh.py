@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import or_zero
+from tillwise.functions.columns import content_digest, or_zero
 from tillwise.operators import features
-from tillwise.operators.bounded import broadcast_if_small, collect_at_most, is_small, never_broadcast
-from tillwise.operators.cleaning import carded, clean_lines
+from tillwise.operators.bounded import broadcast_if_small, is_small, never_broadcast
+from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.model import SegmentModel
-from tillwise.plans.features import FEATURE_INPUTS
+from tillwise.operators.rollup import month_end_features, period_features
+from tillwise.operators.totals import ALL_LINES, in_months, monthly_totals, months_of
 from tillwise.plans.ingest import read_clean_lines, read_export_records
 from tillwise.schemas import FEATURES
 from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_VOCABULARY, Vocabulary
@@ -20,10 +21,10 @@ from tillwise.sources.models import load_model
 from tillwise.sources.stages import table_fingerprints
 from tillwise.sources.storage import Location, child, output_folder
 from tillwise.sources.tables import Source, staged, write_partitions, write_table
+from tillwise.sources.totals_store import TotalsStore
 
 __all__ = ["backfill_monthly_segments", "refresh_features_from_exports"]
 
-MAX_MONTHS = 1200
 MAX_BROADCAST_CARDS = 1_000_000
 
 
@@ -34,32 +35,35 @@ def backfill_monthly_segments(
     first_month: date = date.min,
     last_month: date = date.max,
     vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    totals_store: Location | None = None,
 ) -> DataFrame:
     """Give every card's features and segment as they stood at the end of each month that has purchases.
 
     Any day of a month names it. ``monthly_segments`` has a partition for each ``snapshot_date``; a run replaces and
-    returns the months asked for, and keeps the others. All months share their scans and shuffles.
+    returns the months asked for, and keeps the others. The lines are read once and reduced to monthly totals. With the
+    ``totals_store`` that ``build_monthly_card_totals`` keeps, they are not read at all.
     """
-    model, lines = load_model(spark, source), carded(read_clean_lines(spark, source))
-    month_ends = lines.select(F.last_day("transaction_date")).distinct()
-    ends = sorted(end for (end,) in collect_at_most(month_ends, MAX_MONTHS) if end.replace(day=1) <= last_month)
-    wanted = [end for end in ends if end >= first_month]
-    # One more month is needed for the previous segment of the first.
-    needed = F.lit(ends[-len(wanted) - 1 :]).cast("array<date>")
+    model = load_model(spark, source)
+    if totals_store is None:
+        totals = monthly_totals(read_clean_lines(spark, source), vocabulary)
+        totals = staged(in_months(totals, last_month=last_month), "monthly-totals")
+    else:
+        totals = TotalsStore(spark, totals_store).read(last_month=last_month)
+    months = months_of(totals)
+    wanted = [month for month in months if month >= first_month.replace(day=1)]
 
-    snapshot = F.col(features.SET)
-    so_far = features.in_sets(lines, F.filter(needed, lambda end: end >= F.col("transaction_date")))
-    profiles = features.unscored_features(so_far, snapshot, vocabulary).select(snapshot, "card_code", *FEATURES)
+    # One more month is needed for the previous segment of the first.
+    snapshot, profiles = F.col(features.SET), month_end_features(totals, months[-len(wanted) - 1 :], vocabulary)
     snapshots = (
         model.assign(features.with_curiosity(staged(profiles, "snapshots")))
         .withColumn("previous_cluster", F.lag("cluster_id").over(Window.partitionBy("card_code").orderBy(snapshot)))
         .withColumnRenamed(features.SET, "snapshot_date")
     )
-    is_wanted, folder = F.col("snapshot_date").isin(wanted), output_folder(spark, output_dir, "backfill")
     if not wanted:
         return snapshots.limit(0)
-    stored = write_partitions(snapshots.where(is_wanted), folder, "monthly_segments", "snapshot_date", keep_others=True)
-    return stored.where(is_wanted)
+    is_wanted, folder = F.trunc("snapshot_date", "month").isin(wanted), output_folder(spark, output_dir, "backfill")
+    by_month = snapshots.where(is_wanted).hint("rebalance", "snapshot_date")
+    return write_partitions(by_month, folder, "monthly_segments", "snapshot_date", keep_others=True).where(is_wanted)
 
 
 def refresh_features_from_exports(
@@ -72,53 +76,58 @@ def refresh_features_from_exports(
 ) -> DataFrame:
     """Fold newly delivered export files into the feature store and place every card again, as a full rebuild would.
 
-    The subfolder ``feature_store`` starts from ``ticket_lines`` and remembers by name the files that it took in, so
-    none counts twice. Rejected records go to its ``quarantine``; a file that was rejected whole may come again.
+    The subfolder ``feature_store`` starts from ``ticket_lines`` and keeps monthly totals, so no line is read again.
+    It knows a file by its name together with its content: the same file never counts twice, and other content under a
+    known name is a new file. Rejected records go to its ``quarantine``; a file that was rejected whole may come again.
     Writes and returns ``refreshed_profiles``, which tells how each card differs from the starting set.
     """
     folder = output_folder(spark, output_dir, "refresh")
     model, store = load_model(spark, source), FeatureStore(spark, child(folder, "feature_store"))
+    store.fix_setting("online_words", list(vocabulary.online_words))
     basis = repr((table_fingerprints(spark, source, "ticket_lines"), as_of, vocabulary))
 
-    def profiles_of(lines: DataFrame) -> DataFrame:
-        return features.unscored_features(lines, as_of, vocabulary).select("card_code", *FEATURES)
+    def profiles_of(totals: DataFrame) -> DataFrame:
+        return period_features(totals, as_of, vocabulary)
 
     if store.basis_of(0) != basis:
         store.commit(0, "unfinished")
-        lines = store.write("lines", 0, carded(read_clean_lines(spark, source)).select(*FEATURE_INPUTS))
-        store.write("profiles", 0, profiles_of(lines))
+        totals = store.write("totals", 0, monthly_totals(read_clean_lines(spark, source), vocabulary))
+        store.write("profiles", 0, profiles_of(totals))
         store.commit(0, basis)
 
     latest = store.latest_version()
-    added = _take_in(store, latest + 1, read_export_records(spark, source, csv_folder))
+    added = _take_in(store, latest + 1, read_export_records(spark, source, csv_folder), vocabulary)
     is_current = store.basis_of(latest) == basis
     if not (is_current and added.isEmpty()):
-        lines, buyers = store.through("lines", latest + 1), staged(added.select("card_code").distinct(), "buyers")
+        totals, buyers = store.through("totals", latest + 1), staged(added.select("card_code").distinct(), "buyers")
         if is_current and is_small(buyers, MAX_BROADCAST_CARDS):
             unchanged = store.read("profiles", latest).join(F.broadcast(buyers), "card_code", "left_anti")
-            profiles = profiles_of(lines.join(F.broadcast(buyers), "card_code", "left_semi")).unionByName(unchanged)
+            profiles = profiles_of(totals.join(F.broadcast(buyers), "card_code", "left_semi")).unionByName(unchanged)
         else:
-            profiles = profiles_of(lines)
+            profiles = profiles_of(totals)
         latest += 1
         store.write("profiles", latest, profiles)
         store.commit(latest, basis)
     return write_table(_against_start(store, latest, model), folder, "refreshed_profiles")
 
 
-def _take_in(store: FeatureStore, version: int, records: DataFrame) -> DataFrame:
-    """Write what a version needs of the files that no earlier one took, and return their clean lines."""
+def _take_in(store: FeatureStore, version: int, records: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Write what a version needs of the files that no earlier one took, and return their monthly totals."""
+    files = records.groupBy("file_name").agg(content_digest("record_text").alias("digest"))
     if version > 1:
-        records = records.join(broadcast_if_small(store.through("files", version - 1)), "file_name", "left_anti")
-    parsed, rejected = parse_exports(records)
+        files = files.join(never_broadcast(store.through("files", version - 1)), files.columns, "left_anti")
+    files = staged(files, "new-files")
+    parsed, rejected = parse_exports(records.join(broadcast_if_small(files), "file_name", "left_semi"))
     parsed = staged(parsed, "export-lines")
     store.write("quarantine", version, rejected)
-    store.write("files", version, parsed.select("file_name").distinct())
-    return store.write("lines", version, carded(clean_lines(parsed)).select(*FEATURE_INPUTS))
+    store.write("files", version, files.join(never_broadcast(parsed.select("file_name").distinct()), "file_name"))
+    return store.write("totals", version, monthly_totals(clean_lines(parsed), vocabulary))
 
 
 def _against_start(store: FeatureStore, version: int, model: SegmentModel) -> DataFrame:
     before = model.assign(features.with_curiosity(store.read("profiles", 0)), into="previous_cluster")
-    added = store.through("lines", version).where("version > 0").groupBy("card_code").count()
+    delivered = store.through("totals", version).where((F.col("version") > 0) & (F.col("dimension") == ALL_LINES))
+    added = delivered.groupBy("card_code").agg(F.sum("n_lines").alias("count"))
     change_kind = (
         F.when(F.col("previous_cluster").isNull(), "inserted")
         .when(F.col("count").isNotNull(), "updated")

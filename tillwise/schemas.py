@@ -107,6 +107,16 @@ EVENT_COLUMNS = (
     "event_type",
 )
 
+MONTHLY_TOTAL_TYPES = {
+    "card_code": "string",
+    "sales_month": "date",
+    **dict.fromkeys(("dimension", "item"), "string"),
+    **dict.fromkeys(("n_lines", "n_online"), "bigint"),
+    **dict.fromkeys(AMOUNTS, "double"),
+    **dict.fromkeys(("first_date", "last_date"), "date"),
+    "sales_to_date": "double",
+}
+
 # What a marketing contact adds to its event.
 CONTACT_TYPES = {"rule_no": "bigint", "action_text": "string", "contact_channel": "string", "due_date": "date"}
 

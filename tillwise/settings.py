@@ -81,15 +81,33 @@ class Economics:
     churn_discount_ratio: float = 0.25
 
 
+@dataclass(frozen=True)
+class SignalLimits:
+    """Where the early warning signals begin.
+
+    A card fades after ``silent_days``. It accelerates if its curiosity is above ``curious_score`` and its tickets
+    double in ``doubling_days``. Paying full price is news above a discount rate of ``bargain_rate``, and a second
+    purchase within ``return_days``.
+    """
+
+    silent_days: int = 60
+    curious_score: float = 60.0
+    doubling_days: int = 30
+    bargain_rate: float = 0.20
+    return_days: int = 30
+
+
 @dataclass(frozen=True)
 class Pacing:
     """How a stream takes in files. By default it takes all that have arrived and then stops.
 
-    With ``interval_seconds`` it keeps running and looks for new files that often.
+    With ``interval_seconds`` it keeps running and looks for new files that often. A micro-batch holds
+    ``max_files_per_batch`` files if that is given, and otherwise as many as fit ``max_bytes_per_batch``, at least one.
     """
 
     max_files_per_batch: int | None = None
     interval_seconds: int | None = None
+    max_bytes_per_batch: int = 64 << 20
 
 
 # The stretches of the migration log that are reported on, by their last days.
@@ -98,4 +116,5 @@ DEFAULT_CALENDAR = Calendar()
 DEFAULT_VOCABULARY = Vocabulary()
 DEFAULT_TRAINING = Training()
 DEFAULT_ECONOMICS = Economics()
+DEFAULT_SIGNAL_LIMITS = SignalLimits()
 DEFAULT_PACING = Pacing()

@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.errors import SettingsError
 from tillwise.sources.storage import child, read_report, write_report
 from tillwise.sources.tables import table_path
 
@@ -28,6 +29,14 @@ class FeatureStore:
         """Record what a version was built on."""
         write_report(self._spark, child(self._folder, "versions"), str(version), {"built_on": basis})
 
+    def fix_setting(self, name: str, value: object) -> None:
+        """Record a setting that all versions must share, and refuse another value for it later."""
+        fixed = read_report(self._spark, self._folder, name)
+        if fixed is None:
+            write_report(self._spark, self._folder, name, {name: value})
+        elif fixed[name] != value:
+            raise SettingsError(f"{self._folder} was built with {name} {fixed[name]}; another value needs a new store")
+
     def write(self, name: str, version: int, rows: DataFrame) -> DataFrame:
         """Store a version's rows of table ``name``, in place of an unfinished attempt's, and return them as stored."""
         rows.write.mode("overwrite").parquet(self._partition(name, version))

@@ -33,6 +33,11 @@ class Inputs:
 Source = Location | Inputs
 
 
+def folder_of(source: Source) -> Location:
+    """The folder of a source."""
+    return source.folder if isinstance(source, Inputs) else source
+
+
 def table_path(source: Source, name: str, storage_format: str = "parquet") -> str:
     """Where table ``name`` lies."""
     inputs = source if isinstance(source, Inputs) else Inputs(source)
@@ -81,7 +86,7 @@ def read_lookup(spark: SparkSession, source: Source, name: str) -> DataFrame:
 def write_table(frame: DataFrame, folder: Location, name: str) -> DataFrame:
     """Publish ``frame`` as table ``name`` of ``folder``, in place of an earlier version, and return it as stored."""
     path = table_path(folder, name)
-    _replacing(frame, path).parquet(path)
+    replacing(frame, path).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -91,7 +96,7 @@ def write_partitions(frame: DataFrame, folder: Location, name: str, by: str, kee
     With ``keep_others``, only the values that ``frame`` has are replaced.
     """
     path, mode = table_path(folder, name), "dynamic" if keep_others else "static"
-    _replacing(frame, path).option("partitionOverwriteMode", mode).partitionBy(by).parquet(path)
+    replacing(frame, path).option("partitionOverwriteMode", mode).partitionBy(by).parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
     # Without rows there is no file, and so no schema for later readers.
     return stored if keep_others or not stored.isEmpty() else write_table(frame.limit(0), folder, name)
@@ -101,7 +106,7 @@ def export_csv(frame: DataFrame, folder: Location, name: str) -> None:
     """Publish ``frame`` as CSV files with a header in ``<folder>/<name>.csv``. Nested values become JSON text."""
     nested = {column: F.to_json(column) for column, kind in frame.dtypes if kind.startswith(("array", "struct"))}
     path = table_path(folder, name, "csv")
-    _replacing(frame.withColumns(nested), path).csv(path, **CSV_DIALECT)
+    replacing(frame.withColumns(nested), path).csv(path, **CSV_DIALECT)
 
 
 def append_new_rows(frame: DataFrame, folder: Location, name: str, key: str) -> DataFrame:
@@ -123,7 +128,7 @@ def staged(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces a job's earlier table, but neither an input nor a single file, which no job writes."""
     spark = frame.sparkSession
     if exists(spark, path):

@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_same_rows, keyed, rows_of
 from tests.tables import line, spend_model, write_tables
 from tillwise.operators.features import card_features
+from tillwise.plans.history import build_monthly_card_totals
 from tillwise.plans.ingest import read_clean_lines
 from tillwise.plans.refresh import backfill_monthly_segments, refresh_features_from_exports
 from tillwise.schemas import FEATURES
@@ -82,3 +83,22 @@ def test_each_delivered_file_counts_once_across_runs_and_a_crash(spark, tmp_path
     assert_built_afresh(spark, profiles, tmp_path / "fresh", LINES + added, DEFAULT_CALENDAR.as_of)
     quarantine = FeatureStore(spark, f"{tmp_path}/out/feature_store").read("quarantine", 2)
     assert list(keyed(quarantine.select("file_name").distinct(), "file_name")) == ["broken.csv"]
+
+
+def test_a_known_name_with_new_content_is_a_new_file(spark, tmp_path):
+    write_tables(tmp_path, ticket_lines=LINES, **THREE_TIERS)
+    spends = []
+    for delivery, sales in (("january", 10), ("february", 20), ("again", 10)):
+        (tmp_path / delivery).mkdir()
+        records = ["card_code,ticket_id,transaction_date,sales_eur", f"new,t,5/1/2025,{sales}"]
+        (tmp_path / delivery / "export.csv").write_text("\n".join(records))
+        profiles = refresh_features_from_exports(spark, tmp_path, tmp_path / "out", tmp_path / delivery)
+        spends.append(keyed(profiles, "card_code")["new"]["monetary"])
+    assert spends == [10, 30, 30]
+
+
+def test_snapshots_from_a_store_of_totals_need_no_lines(spark, tmp_path):
+    build_monthly_card_totals(spark, write_tables(tmp_path / "lines", ticket_lines=LINES), tmp_path / "store")
+    model = write_tables(tmp_path / "model", **THREE_TIERS)
+    snapshot = backfill_monthly_segments(spark, model, None, MARCH, MARCH, totals_store=tmp_path / "store")
+    assert_built_afresh(spark, snapshot, tmp_path / "fresh", LINES[:3], MARCH)

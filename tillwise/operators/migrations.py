@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import evaluated_once, lookup, or_zero, percent, record, sum_where
 from tillwise.functions.parsing import canonical_code
+from tillwise.operators.bloom import might_be_among
 from tillwise.operators.bounded import broadcast_if_small, never_broadcast, small_frame
 from tillwise.operators.cleaning import carded
 from tillwise.operators.ranking import across_report, ranked, top
@@ -132,17 +133,20 @@ def card_histories(log: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def movers_purchases(events: DataFrame, lines: DataFrame) -> DataFrame:
-    """The number of lines per family, brand and market among the cards with any event.
+def movers_purchases(movers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The number of lines per family, brand and market among ``movers``, a stored table of distinct card codes.
 
-    Lines are counted per card and kind of product before the join, so a hot card brings one row per kind.
+    A Bloom filter drops nearly all other cards' lines in the scan. The rest are counted per card and kind of product
+    before the exact join, so a hot card brings one row per kind. Catalyst would move a semi-join below that count,
+    so the join is an inner one.
     """
     dimensions = ["axe", "brand", "market"]
     return (
         carded(lines)
+        .where(might_be_among(movers, "card_code"))
         .groupBy("card_code", *dimensions)
         .count()
-        .join(never_broadcast(events.select("card_code").distinct()), "card_code", "left_semi")
+        .join(never_broadcast(movers), "card_code")
         .unpivot(["count"], dimensions, "dimension", "item")
         .where(F.col("item").isNotNull())
         .groupBy("dimension", "item")

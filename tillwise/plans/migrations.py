@@ -13,11 +13,13 @@ from tillwise.functions.parsing import canonical_code
 from tillwise.operators import follow_ups, migrations
 from tillwise.operators.bounded import small_frame
 from tillwise.operators.follow_ups import SegmentSpend
+from tillwise.plans.directory import MOVES, PROFILES
 from tillwise.plans.ingest import read_raw_lines
 from tillwise.plans.modelling import read_segmented_cards
 from tillwise.schemas import CONTACT_TYPES
 from tillwise.session import run_together
 from tillwise.settings import DEFAULT_ECONOMICS, DEFAULT_SCOPES, Economics
+from tillwise.sources.bucketed import read_bucketed
 from tillwise.sources.models import load_cluster_ids
 from tillwise.sources.storage import Location, child, output_folder
 from tillwise.sources.tables import Source, append_new_rows, read_lookup, read_table, write_table
@@ -147,21 +149,30 @@ def scoped_migration_report(
 
 
 def look_up_card_history(
-    spark: SparkSession, source: Source, card_code: str | None = None, scopes: Mapping[str, date | str] | None = None
+    spark: SparkSession,
+    source: Source,
+    card_code: str | None = None,
+    scopes: Mapping[str, date | str] | None = None,
+    directory: Location | None = None,
 ) -> DataFrame:
     """Give a card's segment, detail figures and moves, however its code is spelt.
 
     Without ``card_code``, every spelling in ``ticket_lines`` is looked up and those without a profile are left out;
     a given code without a profile is an error. ``scopes`` gives the name and last day of each period to report on.
+    With the ``directory`` that ``publish_card_directory`` wrote, one code reads its own buckets and nothing else.
     """
-    cards, log = read_segmented_cards(spark, source), _log(spark, source)
+    if directory is None:
+        cards = read_segmented_cards(spark, source)
+        log = _log(spark, source).withColumn("canonical_code", canonical_code("card_code"))
+    else:
+        cards, log = read_bucketed(spark, directory, PROFILES), read_bucketed(spark, directory, MOVES)
     if card_code is None:
         codes = read_raw_lines(spark, source).where(F.trim("card_code") != "").select("card_code").distinct()
     else:
         codes = small_frame(spark, [(card_code,)], "card_code string")
         trimmed, canonical = codes.select(F.trim("card_code"), canonical_code("card_code")).first()
         cards = cards.where(F.col("card_code").isin(trimmed, canonical))
-        log = log.where(canonical_code("card_code") == canonical)
+        log = log.where(F.col("canonical_code") == canonical)
         if cards.isEmpty():
             raise DataError(f"card code {card_code!r} matches no profile")
     return migrations.look_up_histories(codes.toDF("raw_code"), cards, log, _last_days(scopes))

@@ -63,7 +63,7 @@ def read_held_back(
     spark: SparkSession, source: Source, calendar: Calendar, more_columns: Sequence[str] = ()
 ) -> HeldBack:
     """The held-back part of a source's raw lines."""
-    return _stage_held_back(read_clean_lines(spark, source), calendar, more_columns)
+    return _stage_held_back(read_clean_lines(spark, source, calendar.split_date), calendar, more_columns)
 
 
 def replay_steps(spark: SparkSession, source: Source, purchases: Purchases, model: SegmentModel) -> DataFrame:
@@ -160,7 +160,8 @@ def migration_precursor_signals(
     """Show the families, brands and markets that the cards with a replayed event bought from the split on."""
     held_back = read_held_back(spark, source, calendar, more_columns=("axe", "brand", "market"))
     steps = replay_steps(spark, source, held_back.purchases, load_model(spark, source))
-    items = migrations.movers_purchases(replay.migration_events(steps, calendar), held_back.lines)
+    movers = staged(replay.migration_events(steps, calendar).select("card_code").distinct(), "movers")
+    items = migrations.movers_purchases(movers, held_back.lines)
     return migrations.precursor_signals(staged(items, "movers-purchases"))
 
 

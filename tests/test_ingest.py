@@ -1,5 +1,7 @@
 """Loading, cleaning and checking deliveries. The records are made up and broken on purpose."""
 
+import csv
+import random
 from datetime import date
 
 import pandas as pd
@@ -76,6 +78,23 @@ def test_quoted_line_breaks_stray_quotes_and_upper_case_file_names(spark, tmp_pa
     assert read_table(spark, tmp_path / "out", "export_quarantine").select("reason").collect() == [("unclosed quote",)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_fields_of_any_length_load_as_pythons_reader_gives_them(spark, tmp_path, line_end):
+    draw, pieces = random.Random(0), ["\n", "\r\n", '"', ",", " ", "é", "\\", "1,t,1/5/2025,10", "x" * 40]
+    cities = ["\n".join(["9,t,1/5/2025,10,Lyon"] * n_lines) for n_lines in (120, 100_000)]
+    cities += ["".join(draw.choices(pieces, k=draw.randint(1, 30))) for _ in range(20_000)]
+    (tmp_path / "in").mkdir()
+    with open(tmp_path / "in" / "[a] {b,c} 5%+.csv", "w", encoding="utf-8-sig", newline="") as file:
+        writer = csv.writer(file, lineterminator=line_end)
+        writer.writerows([["card_code", "ticket_id", "transaction_date", "sales_eur", "customer_city"], [], ["a,\nb"]])
+        writer.writerows([card, "t", "1/5/2025", 10, city] for card, city in enumerate(cities))
+    (tmp_path / "in" / "plain.csv").write_text('sales_eur,transaction_date,ticket_id,card_code\n1,1/5/2025,t,"p"\n')
+    lines = rows_of(load_export_files(spark, tmp_path, tmp_path / "out", tmp_path / "in").orderBy("record_no"))
+    expected = [("a,\nb", None), *((str(card), city) for card, city in enumerate(cities)), ("p", None)]
+    assert [(row["card_code"], row["customer_city"]) for row in lines] == expected
+    assert read_report(spark, tmp_path / "out", "load_report")["n_quarantined"] == 0
+
+
 def test_loaded_exports_serve_the_quality_jobs(spark, sample_dir, tmp_path):
     lines = load_export_files(spark, sample_dir, tmp_path)
     loaded = Inputs(tmp_path, {"ticket_lines": tmp_path / "export_lines.parquet"})

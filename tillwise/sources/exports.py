@@ -2,16 +2,18 @@
 
 Spark's CSV reader applies one layout to all files of a read. Here every record is instead joined to the layout of
 its own file, so any number of files and layouts load in one scan, and a large file is still split over many tasks.
+Only a file with a line break inside quotes cannot be cut at any line; Spark's multi-line CSV reader finds its records.
 """
 
 import os
+import re
 from collections.abc import Mapping
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import evaluated_once, or_zero
+from tillwise.functions.columns import ColumnOrName, evaluated_once
 from tillwise.functions.parsing import csv_fields, parse_as
 from tillwise.operators.bounded import broadcast_if_small, is_small
 from tillwise.operators.skew import Blocks
@@ -23,37 +25,39 @@ REQUIRED_COLUMNS = ("card_code", "ticket_id", "transaction_date", "sales_eur")
 # A heading that takes the place of a column's own name wherever a file has it.
 PREFERRED_HEADINGS = {"channel": "store_type_app"}
 EXPORT_FILES = "*.[cC][sS][vV]"
-# A quote that stays open for longer is taken for a mistake, and its record is rejected.
-MAX_RECORD_LINES = 100
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _LEAVES_QUOTE_OPEN = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!")[^,]*+),)*+"{_QUOTED_TEXT}\z'
-_CLOSES_QUOTE = rf'^{_QUOTED_TEXT}"(?:,|\z)'
+_BREAK = r"\r\n?|\n"
+_WELL_FORMED = rf'^(?:(?:"{_QUOTED_TEXT}"|(?!")[^,\r\n]*+)(?:,|\z))*+\z'
 
 
 def read_export_folder(spark: SparkSession, folder: Location) -> DataFrame:
-    """The CSV files in and below a folder as records, numbered by their first line through the files in name order."""
+    """The CSV files in and below a folder as records, numbered through the files in name order.
+
+    A quoted field may run over any number of lines. A quote that is never properly closed spoils only its own line.
+    """
     lines = spark.read.text(os.fspath(folder), pathGlobFilter=EXPORT_FILES, recursiveFileLookup=True)
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    root = urlsplit(qualified(spark, folder), allow_fragments=False).path.rstrip("/") + "/"
-    # Staging fixes the generated ids, which are consecutive within each split of a file.
-    records = staged(
-        lines.select(
-            F.substr(path, F.instr(path, root) + len(root)).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("value").alias("record_text"),
-        ),
-        "export-records",
+    records = _placed(lines, "value")
+    # These are some of the paths that Spark has just listed on its driver.
+    unsplittable = [row.path for row in records.where(_leaves_quote_open()).select("path").distinct().collect()]
+    if unsplittable:
+        records = records.where(~F.col("path").isin(unsplittable)).union(_read_whole_files(spark, unsplittable))
+
+    splits = records.groupBy("path", "split_start").agg(
+        F.max("record_id").alias("last_id"),
+        F.sum(F.count("*")).over(Window.orderBy("path", "split_start")).alias("last_record_no"),
     )
-    splits = records.groupBy("file_name", "split_start").agg(
-        F.max("line_id").alias("last_id"),
-        F.sum(F.count("*")).over(Window.orderBy("file_name", "split_start")).alias("last_record_no"),
+    root = urlsplit(qualified(spark, folder), allow_fragments=False).path.rstrip("/") + "/"
+    return (
+        records.join(broadcast_if_small(staged(splits, "export-splits")), ["path", "split_start"])
+        .where(F.col("record_text") != "")
+        .select(
+            (F.col("last_record_no") - (F.col("last_id") - F.col("record_id"))).alias("record_no"),
+            F.substr("path", F.instr("path", root) + len(root)).alias("file_name"),
+            "record_text",
+        )
     )
-    record_no = F.col("last_record_no") - (F.col("last_id") - F.col("line_id"))
-    numbered = records.join(broadcast_if_small(staged(splits, "export-splits")), ["file_name", "split_start"])
-    whole = _rejoin_broken_records(numbered.select(record_no.alias("record_no"), "file_name", "record_text"))
-    return whole.where(F.col("record_text") != "")
 
 
 def other_files(spark: SparkSession, folder: Location) -> DataFrame:
@@ -61,27 +65,34 @@ def other_files(spark: SparkSession, folder: Location) -> DataFrame:
     return file_listing(spark, folder).where(~F.lower("path").endswith(".csv")).select("path")
 
 
-def _rejoin_broken_records(lines: DataFrame) -> DataFrame:
-    """Put records together that a quoted line break spreads over several lines.
+def _read_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The records of files that have quoted line breaks, one file to a task.
 
-    Only lines with an odd number of quotes can begin or end one, so only those few are sorted. A line that could be
-    either does the opposite of the one before it.
+    Under a schema of one field, the reader hands over every wider record unparsed, in its corrupt-record column. That
+    serves all layouts in one read, and keeps the text for the quarantine.
     """
-    text, in_file = F.col("record_text"), Window.partitionBy("file_name").orderBy("record_no")
-    opens, closes = text.rlike(_LEAVES_QUOTE_OPEN), text.rlike(_CLOSES_QUOTE)
-    last_outside = F.last(F.when(~(opens & closes), F.col("edge_no") - opens.cast("int")), True).over(in_file)
-    continued = (
-        lines.where(F.regexp_count(text, F.lit('"')) % 2 == 1)
-        .withColumn("edge_no", F.row_number().over(in_file))
-        .withColumn("is_open", (F.col("edge_no") - or_zero(last_outside)) % 2 == 1)
-        .withColumn("last_no", F.lead(F.when(closes, F.col("record_no"))).over(in_file))
-        .where(F.col("is_open") & (F.col("last_no") - F.col("record_no") < MAX_RECORD_LINES))
-        .select(F.col("record_no").alias("first_no"), F.explode(F.sequence("record_no", "last_no")).alias("record_no"))
+    parsed = spark.read.csv(
+        [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for path in paths],
+        "only_field string, unparsed string",
+        multiLine=True,
+        escape='"',
+        columnNameOfCorruptRecord="unparsed",
     )
-    continued = broadcast_if_small(staged(continued, "broken-records"))
-    parts = F.sort_array(F.collect_list(F.struct("record_no", "record_text")))["record_text"]
-    rejoined = lines.join(continued, "record_no").groupBy("first_no", "file_name").agg(F.array_join(parts, "\n"))
-    return lines.join(continued, "record_no", "left_anti").union(rejoined)
+    requoted = F.concat(F.lit('"'), F.replace("only_field", F.lit('"'), F.lit('""')), F.lit('"'))
+    # The text may still hold the file's byte order mark and the record's line end.
+    text = F.regexp_replace(F.coalesce("unparsed", requoted), r"^\x{FEFF}|\r?\n?\z", "")
+    return _placed(parsed, F.explode(F.when(text.rlike(_WELL_FORMED), F.array(text)).otherwise(F.split(text, _BREAK))))
+
+
+def _placed(scan: DataFrame, text: ColumnOrName) -> DataFrame:
+    """A file scan's texts with their place. Staging fixes the ids, which are consecutive in each split of a file."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    texts = scan.select(path, "_metadata.file_block_start", text).toDF("path", "split_start", "record_text")
+    return staged(texts.withColumn("record_id", F.monotonically_increasing_id()), "export-records")
+
+
+def _leaves_quote_open() -> Column:
+    return F.col("record_text").contains('"') & F.col("record_text").rlike(_LEAVES_QUOTE_OPEN)
 
 
 def parse_exports(records: DataFrame, headings: Mapping[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
@@ -94,7 +105,7 @@ def parse_exports(records: DataFrame, headings: Mapping[str, str] | None = None)
     layouts = staged(_file_layouts(records, PREFERRED_HEADINGS | dict(headings or {})), "export-layouts")
     reason = (
         F.when(F.col("missing") != "", F.concat(F.lit("file lacks columns: "), "missing"))
-        .when(F.col("record_text").contains('"') & F.col("record_text").rlike(_LEAVES_QUOTE_OPEN), "unclosed quote")
+        .when(_leaves_quote_open(), "unclosed quote")
         .when(F.size("fields") > F.col("n_fields"), "more fields than the header")
     )
     checked = (

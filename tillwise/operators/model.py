@@ -5,7 +5,7 @@ with no join, shuffle or Python worker, and it works on streams as well.
 """
 
 import math
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -103,6 +103,13 @@ class SegmentModel:
         """Add the id of each row's nearest centroid as column ``into``; the lowest id wins a tie."""
         return self._with_nearest(*self._scores(cards, {name: name for name in self.scaler.features}), into)
 
+    def nearest(self, profile: Sequence[float | None]) -> int:
+        """The id that ``assign`` gives to one profile, by the same arithmetic in the same order, but without Spark."""
+        if len(profile) != len(self.scaler.features):
+            raise ModelError(f"a profile needs {len(self.scaler.features)} features, not {len(profile)}")
+        gaps = (np.array([value or 0.0 for value in profile]) - self.scaler.means) / self.scaler.scales - self.centroids
+        return self.cluster_ids[np.cumsum(gaps * gaps, axis=1)[:, -1].argmin()]
+
     def with_squared_distance(self, assigned: DataFrame, into: str) -> DataFrame:
         """Add each row's squared distance to the centroid of its ``cluster_id``."""
         entries = (f"{id_}L, {_array(map(_number, row))}" for id_, row in zip(self.cluster_ids, self.centroids))

@@ -12,19 +12,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.sql_cases import SQL_OF
-from tests.support import assert_same_rows, keyed, rows_of, sql_rows
+from tests.support import assert_same_rows, keyed, plan_of, rows_of, spark_settings, sql_rows
 from tests.tables import event, line, message, profile, spend_model, write_file, write_tables
-from tillwise.operators.bounded import small_frame
 from tillwise.plans.migrations import card_migration_history
 from tillwise.plans.replay import replay_migrations
 from tillwise.schemas import EVENT_COLUMNS
 from tillwise.settings import DEFAULT_CALENDAR, Pacing
+from tillwise.sources.storage import read_report
 from tillwise.sources.tables import Inputs
-from tillwise.streaming.batches import AppendedTable, StreamFolder
+from tillwise.streaming.batches import AppendedTable, ReplacedTable, StreamFolder
 from tillwise.streaming.contacts import stream_marketing_contacts
 from tillwise.streaming.counts import stream_daily_migration_counts
+from tillwise.streaming.health import STATE_REPORT, stream_feed_health
 from tillwise.streaming.intake import Intake, stream_ticket_intake
-from tillwise.streaming.keyed import UpsertedTable
 from tillwise.streaming.profiles import LiveSegments, stream_migration_events, stream_profile_updates
 
 FILE_BY_FILE = Pacing(max_files_per_batch=1)
@@ -42,6 +42,19 @@ def deliver(folder, table, *parts):
         path.rename(directory / f"part-{number}.parquet")
 
 
+def crash_once(monkeypatch, owner, name, is_due):
+    """Let a method do its work and then fail, the first time that its arguments make it due."""
+    method, crashes = getattr(owner, name), [RuntimeError("stopped halfway")]
+
+    def then_crash(self, *arguments):
+        result = method(self, *arguments)
+        if crashes and is_due(*arguments):
+            raise crashes.pop()
+        return result
+
+    monkeypatch.setattr(owner, name, then_crash)
+
+
 def test_intake_passes_each_ticket_once_and_quarantines_the_rest(spark, tmp_path):
     sold = "2025-07-01T10:00:00"
     first = message(5, " a ", "t", sold, SECOND, (10.0, 1.0), (-4.0, None))
@@ -74,18 +87,8 @@ def test_live_segments_survive_small_batches_and_a_crash(spark, awkward_dir, tmp
     feed = pq.read_table(awkward_dir / "ticket_feed.parquet").to_pylist()
     feed.sort(key=lambda row: (row["received_at"], row["message_no"]))
     deliver(tmp_path, "ticket_feed", *(feed[start:end][::-1] for start, end in pairwise([0, 120, 210, 300, len(feed)])))
-    monkeypatch.setattr("tillwise.streaming.keyed.SNAPSHOT_INTERVAL", 2)
-    monkeypatch.setattr("tillwise.streaming.keyed.ROWS_PER_BUCKET", 25)
     monkeypatch.setattr("tillwise.streaming.batches.MAX_NAMED_BATCHES", 2)
-    upsert, crashes = UpsertedTable.upsert, [2]
-
-    def upsert_then_crash(table, batch_id, changed):
-        upsert(table, batch_id, changed)
-        if batch_id in crashes:
-            crashes.clear()
-            raise RuntimeError("stopped halfway")
-
-    monkeypatch.setattr(UpsertedTable, "upsert", upsert_then_crash)
+    crash_once(monkeypatch, LiveSegments, "apply", lambda tickets, batch_id: batch_id == 2)
     with pytest.raises(StreamingQueryException, match="stopped halfway"):
         stream_migration_events(spark, tmp_path, tmp_path / "out", pacing=FILE_BY_FILE)
     assert StreamFolder(spark, tmp_path / "out", "live_segments").n_finished() == 2
@@ -96,18 +99,52 @@ def test_live_segments_survive_small_batches_and_a_crash(spark, awkward_dir, tmp
     assert StreamFolder(spark, tmp_path / "out", "live_segments").n_finished() == 4
 
     live = LiveSegments(StreamFolder(spark, tmp_path / "out", "live_segments"), tmp_path, DEFAULT_CALENDAR)
-    one_card = live.buckets.locate(small_frame(spark, [(result.first().card_code,)], "card_code string"))
-    read = live.profiles_before(4, one_card).inputFiles()
-    assert live.buckets.n_buckets > 1 and len(one_card.buckets) == 1
-    assert read and all(f"/bucket={min(one_card.buckets)}/" in path for path in read)
-
+    with spark_settings(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
+        assert "SelectedBucketsCount: 1 out of 8" in plan_of(live.stored_profiles([result.first().card_code]))
+    state = spark.read.format("statestore").load(str(tmp_path / "out" / "live_segments" / "checkpoint"))
+    assert state.count() == result.count()
+
+
+def test_the_intake_goes_on_after_a_file_out_of_arrival_order(spark, tmp_path):
+    *overtaken, repeat, later = (message(n, "a", it, "2025-07-01", SECOND, (9, 0)) for n, it in enumerate("tutv", 1))
+    deliver(tmp_path, "ticket_feed", [repeat], overtaken, [later, *overtaken])
+    assert sorted(keyed(stream_ticket_intake(spark, tmp_path, tmp_path, FILE_BY_FILE), "message_no")) == [2, 3, 4]
+    quarantined = Intake(StreamFolder(spark, tmp_path, "intake")).quarantined.read()
+    assert quarantined.select("message_no", "reason").collect() == [(1, "overtaken")]
+
+
+def test_live_profiles_apply_an_overtaken_ticket_but_no_forgotten_one_again(spark, tmp_path):
+    write_tables(tmp_path, card_profiles=[profile("a")], **spend_model({0: 0.0}))
+    old, overtaken, new = (message(day, "a", "t", f"2025-07-0{day}", SECOND, (10.0**day, 0.0)) for day in (1, 7, 8))
+    deliver(tmp_path, "ticket_feed", [old, new], [old, overtaken, new])
+    card = stream_profile_updates(spark, tmp_path, tmp_path, pacing=FILE_BY_FILE).first()
+    assert (card.monetary, card.n_tickets, card.last_message_no) == (110_000_010, 3, 7)
+    assert StreamFolder(spark, tmp_path, "live_segments").report(1) == {"n_applied": 1, "n_left_out": 1}
+
+
+def test_feed_health_bears_disorder_and_a_crash_and_forgets_what_is_old(spark, tmp_path, monkeypatch):
+    hour, sold = timedelta(hours=1), "2025-07-01T10:00:00"
+    first, resent = message(1, "a", "t", sold, 0 * hour, (0.1, 0.0)), message(2, " a", "t", sold, hour, (0.7, 0.0))
+    broken, newest = message(3, "", "u", sold, hour), message(4, "b", "t", sold, TWO_DAYS, (5.0, 0.0), (-1.0, 0.0))
+    too_old = message(5, "c", "t", sold, -SECOND, (3.0, 0.0))
+    late = message(6, "a", "t", sold, 49 * hour, (8.0, 0.0))
+    weeks_on = message(7, "a", "t", "2025-08-01", hour, (2.0, 0.0))
+    files = [resent, broken, newest], [broken], [first, first, resent, too_old], [late, weeks_on]
+    deliver(tmp_path, "ticket_feed", *files)
+    crash_once(monkeypatch, ReplacedTable, "write", lambda batch_id, rows: batch_id == 2)
+    with pytest.raises(StreamingQueryException, match="stopped halfway"):
+        stream_feed_health(spark, tmp_path, tmp_path, FILE_BY_FILE)
 
-@pytest.mark.parametrize("earlier_ticket", ["t", "another"])
-def test_a_file_out_of_arrival_order_stops_the_stream(spark, tmp_path, earlier_ticket):
-    earlier = message(1, "a", earlier_ticket, "2025-07-01", SECOND, (10.0, 0.0))
-    deliver(tmp_path, "ticket_feed", [message(2, "a", "t", "2025-07-01", SECOND, (99.0, 0.0))], [earlier])
-    with pytest.raises(StreamingQueryException, match="message 1 precedes message 2"):
-        stream_ticket_intake(spark, tmp_path, tmp_path / "out", FILE_BY_FILE)
+    hours = rows_of(stream_feed_health(spark, tmp_path, tmp_path, FILE_BY_FILE))
+    in_order = write_tables(tmp_path / "in_order", ticket_feed=[first, resent, broken, newest, late, weeks_on])
+    assert_same_rows(hours, sql_rows(in_order, SQL_OF[stream_feed_health]), tolerance=0)
+    assert read_report(spark, tmp_path / "feed_health", STATE_REPORT) == {
+        "batch_id": 4,
+        "n_left_out": 1,
+        "n_forgotten": 5 + 2,
+        "n_messages_held": 1,
+        "n_tickets_held": 1,
+    }
 
 
 def test_contacts_are_issued_batch_by_batch_and_once_despite_a_crash(spark, tmp_path, monkeypatch):
@@ -121,16 +158,7 @@ def test_contacts_are_issued_batch_by_batch_and_once_despite_a_crash(spark, tmp_
     first = message(1, "a", "t1", "2025-08-01", SECOND, (90.0, 0.0))
     later = [message(number, card, "t2", "2025-10-05", SECOND, (900.0, 0.0)) for number, card in ((2, "a"), (3, "new"))]
     deliver(tmp_path, "ticket_feed", [first], [first, *later])
-    write, crashes = AppendedTable.write, [1]
-
-    def write_then_crash(table, batch_id, rows):
-        stored = write(table, batch_id, rows)
-        if "due_date" in rows.columns and batch_id in crashes:
-            crashes.clear()
-            raise RuntimeError("stopped halfway")
-        return stored
-
-    monkeypatch.setattr(AppendedTable, "write", write_then_crash)
+    crash_once(monkeypatch, AppendedTable, "write", lambda batch_id, rows: batch_id == 1 and "due_date" in rows.columns)
     with pytest.raises(StreamingQueryException, match="stopped halfway"):
         stream_marketing_contacts(spark, tmp_path, tmp_path / "out", pacing=FILE_BY_FILE)
     assert StreamFolder(spark, tmp_path / "out", "live_contacts").report(0)["n_contacts"] == 1
@@ -160,8 +188,7 @@ def test_stream_and_batch_replay_emit_the_same_migration_log(spark, tmp_path):
         assert history.collect() == [(1, "a", 1), (3, "a", 2), (4, "b", 1), (5, "b", 2)]
 
 
-def test_daily_counts_correct_earlier_days_across_restarts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillwise.streaming.keyed.SNAPSHOT_INTERVAL", 2)
+def test_daily_counts_correct_earlier_days_across_restarts(spark, tmp_path):
     july = event("a", "2024-07-01", 1, 0, "upgrade")
     december = event("a", "2024-12-31", None, 0, "new_client")
     deliveries = [[[july, july], [december]], [], [[july]], [[december], [july]]]

@@ -54,8 +54,7 @@ class Purchases:
 
         A card that has spent nothing has a discount ratio of 0, so what it is given until then never enters the ratio.
         """
-        time, number = self.blocks.order
-        place = order_number(F.unix_date(time) if time == "ticket_date" else F.unix_micros(time), number)
+        place = order_number(F.unix_date("ticket_date"), "ticket_no")
         first_paid = self.tickets.where(F.col("sales") > 0).groupBy("card_code").agg(F.min(place).alias("first_paid"))
         return (
             self.blocks.look_up(self.gifts, first_paid)
@@ -113,26 +112,19 @@ def purchases_of_lines(lines: DataFrame, tickets: DataFrame) -> Purchases:
     return Purchases(tickets.drop("first_paid_place", "gift_salts"), gifts, blocks)
 
 
-def purchases_of_feed(tickets: DataFrame, calendar: Calendar) -> Purchases:
-    """The tickets accepted from the till feed that were sold during the phases, to be applied in arrival order."""
+def purchases_of_feed(messages: DataFrame, calendar: Calendar) -> DataFrame:
+    """The sound messages of the till feed, baskets summed, that were sold during the phases, with their ``TOTALS``."""
     day = utc_date("sold_at")
-    applied = tickets.where(_is_replayed(day, calendar)).select(
-        "card_code",
-        "ticket_id",
-        "received_at",
-        F.col("message_no").alias("ticket_no"),
-        _phase_of(day, calendar).alias("phase"),
-        day.alias("ticket_date"),
-        _recency_of(day, calendar).alias("recency"),
-        F.lit(1).alias("n_tickets"),
-        "n_lines",
-        F.when(mentions_any("channel", ONLINE_WORDS), F.col("n_lines")).otherwise(0).alias("n_online"),
-        F.col("sales_eur").alias("sales"),
-        F.col("discount_eur").alias("discount"),
-        "gift_discount",
+    return messages.where(_is_replayed(day, calendar)).withColumns(
+        {
+            "phase": _phase_of(day, calendar),
+            "recency": _recency_of(day, calendar),
+            "n_tickets": F.lit(1),
+            "n_online": F.when(mentions_any("channel", ONLINE_WORDS), F.col("n_lines")).otherwise(0),
+            "sales": F.col("sales_eur"),
+            "discount": F.col("discount_eur"),
+        }
     )
-    gifts = applied.where(F.col("gift_discount") > 0)
-    return Purchases(applied, gifts, Blocks.measure(applied, "card_code", "received_at", "ticket_no"))
 
 
 def _phase_of(day: Column, calendar: Calendar) -> Column:

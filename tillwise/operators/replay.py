@@ -3,7 +3,7 @@
 Updating a profile line by line looks sequential, but each of the six features that a purchase changes is a function
 of the stored profile and of running totals: sales, discounts, lines and online lines. So the replay is a blockwise
 running sum per card (see ``skew.Blocks``) and a projection. The segment before a ticket is scored from the
-totals before it, which spares a second ordered pass. The batch jobs and the streams share all of this.
+totals before it, which spares a second ordered pass. The streams keep the same totals in Spark's state store.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import lookup, or_zero, ratio_or_zero, record
-from tillwise.operators.bounded import small_frame
+from tillwise.operators.bounded import never_broadcast, small_frame
 from tillwise.operators.features import zero_filled
 from tillwise.operators.model import SegmentModel
 from tillwise.operators.purchases import TOTALS, Purchases
@@ -55,6 +55,13 @@ def segment_steps(purchases: Purchases, profiles: DataFrame, model: SegmentModel
     return _with_clusters(profile_states(purchases, model.freeze(profiles, ROLLING_FEATURES)), model)
 
 
+def steps_from_totals(tickets: DataFrame, profiles: DataFrame, model: SegmentModel) -> DataFrame:
+    """``segment_steps`` for tickets that bring ``waived_discount`` and their card's totals and recency ``*_before``."""
+    stored = model.freeze(profiles, ROLLING_FEATURES).withColumn("has_profile", F.lit(True))
+    started = zero_filled(tickets.join(never_broadcast(stored), "card_code", "left"))
+    return _with_clusters(_as_states(started.fillna(False, subset=["has_profile"])), model)
+
+
 def migration_events(steps: DataFrame, calendar: Calendar, tiers: Mapping[int, int] | None = None) -> DataFrame:
     """The steps that change a card's segment, and those that place a new card in the second phase.
 

@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillwise.operators.bounded import small_frame
 from tillwise.schemas import ddl
@@ -19,6 +20,7 @@ from tillwise.sources.storage import Location, child, is_file, output_folder, re
 from tillwise.sources.tables import Source, existing_table_path, table_path
 
 MAX_NAMED_BATCHES = 4096
+WATCH_SECONDS = 1
 
 
 def read_stream(spark: SparkSession, source: Source, name: str, types: Mapping[str, str], pacing: Pacing) -> DataFrame:
@@ -27,6 +29,8 @@ def read_stream(spark: SparkSession, source: Source, name: str, types: Mapping[s
     reader = spark.readStream.schema(ddl(types))
     if pacing.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pacing.max_files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", pacing.max_bytes_per_batch)
     if is_file(spark, path):
         # A file source must be a folder or a pattern, so a single file is named by a pattern that only it matches.
         folder, slash, file_name = path.rpartition("/")
@@ -41,24 +45,46 @@ class StreamFolder:
         self.spark = spark
         self.path = child(output_folder(spark, output_dir, name), name)
 
-    def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], dict[str, Any]], pacing: Pacing) -> None:
-        """Pass each micro-batch of new or changed rows to ``handle``, and keep the figures it returns as the report."""
+    def run(
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, int], dict[str, Any]],
+        pacing: Pacing,
+        output_mode: str = "append",
+        watch: Callable[[StreamingQueryProgress], None] | None = None,
+    ) -> None:
+        """Pass each micro-batch to ``handle``, and keep the figures it returns as the report.
+
+        ``watch`` gets Spark's own figures on each batch, soon after that is committed.
+        """
 
         def handle_and_report(batch: DataFrame, batch_id: int) -> None:
             write_report(self.spark, child(self.path, "batch_reports"), str(batch_id), handle(batch, batch_id))
 
         interval = pacing.interval_seconds
         query = (
-            stream.writeStream.outputMode("update")
+            stream.writeStream.outputMode(output_mode)
             .foreachBatch(handle_and_report)
             .option("checkpointLocation", child(self.path, "checkpoint"))
             .trigger(**({"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}))
             .start()
         )
+        watched = -1
+
+        def catch_up() -> None:
+            nonlocal watched
+            for progress in query.recentProgress if watch else ():
+                # An idle stream also reports, under the number of the batch that it is waiting for.
+                if progress.batchId > watched and "addBatch" in progress.durationMs:
+                    watch(progress)
+                    watched = progress.batchId
+
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(WATCH_SECONDS):
+                catch_up()
         finally:
             query.stop()
+            catch_up()
 
     def report(self, batch_id: int) -> dict[str, Any] | None:
         """The figures of a finished batch."""
@@ -103,3 +129,30 @@ class AppendedTable:
 
     def _partition(self, batch_id: int) -> str:
         return child(self._path, f"batch_id={batch_id}")
+
+
+class ReplacedTable:
+    """A small table that every batch writes whole. Two copies take turns, so the last finished one is never touched."""
+
+    def __init__(self, folder: StreamFolder, name: str, types: Mapping[str, str]) -> None:
+        self._folder = folder
+        self._path = child(folder.path, name)
+        self._types = types
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        """Store the table as a batch leaves it."""
+        rows.select(*self._types).write.mode("overwrite").parquet(self._copy(batch_id))
+
+    def after(self, batch_id: int) -> DataFrame:
+        """The table as the latest batch or the one before it left it; empty before the first."""
+        spark, schema = self._folder.spark, ddl(self._types)
+        if batch_id < 0:
+            return small_frame(spark, [], schema)
+        return spark.read.schema(schema).parquet(self._copy(batch_id))
+
+    def read(self) -> DataFrame:
+        """The table after the last finished batch."""
+        return self.after(self._folder.n_finished() - 1)
+
+    def _copy(self, batch_id: int) -> str:
+        return table_path(self._path, "odd_batches" if batch_id % 2 else "even_batches")

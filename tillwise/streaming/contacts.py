@@ -10,7 +10,6 @@ from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_PACING, Calendar, Pacing
 from tillwise.sources.storage import Location
 from tillwise.sources.tables import Source, read_lookup
 from tillwise.streaming.batches import AppendedTable, StreamFolder
-from tillwise.streaming.intake import read_feed
 from tillwise.streaming.profiles import LiveSegments
 
 __all__ = ["stream_marketing_contacts"]
@@ -34,11 +33,11 @@ def stream_marketing_contacts(
     folder = StreamFolder(spark, output_dir, "live_contacts")
     live, outbox = LiveSegments(folder, source, calendar), AppendedTable(folder, "contact_outbox", OUTBOX_TYPES)
 
-    def issue(messages: DataFrame, batch_id: int) -> dict[str, Any]:
-        figures = live.apply(messages, batch_id)
+    def issue(tickets: DataFrame, batch_id: int) -> dict[str, Any]:
+        figures = live.apply(tickets, batch_id)
         events = live.events.batches(range(batch_id, batch_id + 1)).withColumnRenamed("event_no", "message_no")
         rules, actions = (read_lookup(spark, source, name) for name in ("migration_rules", "crm_actions"))
         return figures | {"n_contacts": outbox.write(batch_id, follow_ups.contacts(events, rules, actions)).count()}
 
-    folder.run(read_feed(spark, source, pacing), issue, pacing)
+    folder.run(live.new_tickets(pacing), issue, pacing)
     return outbox.read()

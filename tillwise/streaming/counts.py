@@ -9,8 +9,7 @@ from tillwise.schemas import MIGRATION_LOG_TYPES
 from tillwise.settings import DEFAULT_PACING, Pacing
 from tillwise.sources.storage import Location
 from tillwise.sources.tables import Source
-from tillwise.streaming.batches import StreamFolder, read_stream
-from tillwise.streaming.keyed import Buckets, UpsertedTable
+from tillwise.streaming.batches import ReplacedTable, StreamFolder, read_stream
 
 __all__ = ["stream_daily_migration_counts"]
 
@@ -27,12 +26,12 @@ def stream_daily_migration_counts(
     counter per day and direction, so it stays small. A run with the same output folder goes on where the last stopped.
     """
     folder = StreamFolder(spark, output_dir, "live_counts")
-    table = UpsertedTable(folder, "daily_migration_counts", COUNT_TYPES, Buckets(COUNT_KEYS))
+    table = ReplacedTable(folder, "daily_migration_counts", COUNT_TYPES)
 
-    def store(changed: DataFrame, batch_id: int) -> dict[str, Any]:
-        table.upsert(batch_id, changed)
+    def store(counts: DataFrame, batch_id: int) -> dict[str, Any]:
+        table.write(batch_id, counts)
         return {}
 
     log = read_stream(spark, source, "migration_log", MIGRATION_LOG_TYPES, pacing)
-    folder.run(log.groupBy(*COUNT_KEYS).agg(F.count("*").alias("n_events")), store, pacing)
+    folder.run(log.groupBy(*COUNT_KEYS).agg(F.count("*").alias("n_events")), store, pacing, "complete")
     return table.read()

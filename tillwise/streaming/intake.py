@@ -1,8 +1,9 @@
 """Taking in the till feed: every ticket once, and late or broken messages set aside.
 
-The feed's files must appear in arrival order, which is ``received_at`` and then ``message_no``; the stream stops at a
-batch that breaks it. Within a batch the order of rows and files does not matter. Lateness follows from each message's
-own two timestamps, not from a watermark, so the outcome is the same however the feed is cut into batches.
+Arrival order is ``received_at`` and then ``message_no``. Lateness follows from each message's own two timestamps, not
+from a watermark, so the outcome is the same however the feed is cut into batches. A file that comes out of order is
+taken in like any other. If it holds the first message of a ticket whose repeat was passed on already, nothing is
+withdrawn: that message is quarantined as ``overtaken``.
 """
 
 from bisect import bisect_left
@@ -11,7 +12,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.errors import DataError
 from tillwise.functions.columns import array_sum, record
 from tillwise.functions.parsing import is_missing
 from tillwise.schemas import TICKET_FEED_TYPES
@@ -20,10 +20,11 @@ from tillwise.settings import DEFAULT_PACING, Pacing
 from tillwise.sources.storage import Location
 from tillwise.sources.tables import Source
 from tillwise.streaming.batches import AppendedTable, StreamFolder, read_stream
+from tillwise.streaming.state import MAX_DELAY
 
 __all__ = ["stream_ticket_intake"]
 
-MAX_DELAY_HOURS = 48
+REASONS = ("invalid", "late", "overtaken")
 TICKET_IDENTITY = ["card_code", "ticket_id", "sold_at"]
 TICKET_TYPES = {
     "card_code": "string",
@@ -35,7 +36,6 @@ TICKET_TYPES = {
     "n_lines": "int",
     "sales_eur": "double",
     "discount_eur": "double",
-    "gift_discount": "double",
 }
 BEFORE_ALL_TIME = -(2**63)
 
@@ -51,7 +51,7 @@ def stream_ticket_intake(
     folder = StreamFolder(spark, output_dir, "intake")
     intake = Intake(folder)
     folder.run(read_feed(spark, source, pacing), intake.take, pacing)
-    return intake.accepted.read().drop("gift_discount")
+    return intake.accepted.read()
 
 
 def read_feed(spark: SparkSession, source: Source, pacing: Pacing) -> DataFrame:
@@ -59,13 +59,13 @@ def read_feed(spark: SparkSession, source: Source, pacing: Pacing) -> DataFrame:
     feed = read_stream(spark, source, "ticket_feed", TICKET_FEED_TYPES, pacing)
     has_lines = F.col("basket").isNotNull() & (F.size("basket") > 0)
     is_invalid = is_missing("card_code") | is_missing("ticket_id") | F.col("sold_at").isNull() | ~has_lines
-    is_late = F.unix_micros("received_at") - F.unix_micros("sold_at") > MAX_DELAY_HOURS * 3_600_000_000
+    is_late = F.unix_micros("received_at") - F.unix_micros("sold_at") > MAX_DELAY
     reason = F.when(is_invalid, "invalid").when(is_late, "late")
     return feed.withColumn("card_code", F.trim("card_code")).withColumn("reason", reason)
 
 
-def first_arrivals(messages: DataFrame) -> DataFrame:
-    """Of the messages for each ticket, the first to arrive, with its basket summed. Bad amounts count as 0."""
+def basket_totals() -> dict[str, Column]:
+    """A message's lines, sales and discounts, and the discounts before its first paid line. Bad amounts count as 0."""
 
     def amount(line: Column, name: str) -> Column:
         return F.greatest(F.lit(0.0), line[name])
@@ -79,15 +79,14 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
         F.lit(0.0),
         lambda later, line: F.when(line["sales_eur"] > 0, 0.0).otherwise(later + amount(line, "discount_eur")),
     )
-    arrival = record(
-        received_at=F.col("received_at"),
-        message_no=F.col("message_no"),
-        channel=F.col("channel"),
-        n_lines=F.size("basket"),
-        sales_eur=total("sales_eur"),
-        discount_eur=total("discount_eur"),
-        gift_discount=gift_discount,
-    )
+    amounts = {name: total(name) for name in ("sales_eur", "discount_eur")}
+    return {"n_lines": F.size("basket"), **amounts, "gift_discount": gift_discount}
+
+
+def first_arrivals(messages: DataFrame) -> DataFrame:
+    """Of the messages for each ticket, the first to arrive, with its basket summed."""
+    totals = {name: total for name, total in basket_totals().items() if name in TICKET_TYPES}
+    arrival = record(**{name: F.col(name) for name in ("received_at", "message_no", "channel")}, **totals)
     return messages.groupBy(*TICKET_IDENTITY).agg(F.min(arrival).alias("first")).select(*TICKET_IDENTITY, "first.*")
 
 
@@ -96,19 +95,14 @@ def _turn() -> Column:
     return F.array(F.unix_micros("received_at"), "message_no")
 
 
-def _refuse_overtaken(tickets: DataFrame, known: DataFrame, last_turn: list[int]) -> None:
-    """Raise if a message before ``last_turn`` should have been accepted; a mere repeat may come at any time."""
-    overtaken = (
-        tickets.where(_turn() < F.lit(last_turn).cast("array<bigint>"))
-        .join(known.select(*TICKET_IDENTITY, _turn().alias("known_turn")), TICKET_IDENTITY, "left")
-        .where(F.col("known_turn").isNull() | (_turn() < F.col("known_turn")))
-        .first()
+def _overtaken(messages: DataFrame, known: DataFrame) -> DataFrame:
+    """The messages that arrived before the one by which their ticket is ``known``."""
+    return (
+        messages.join(known.select(*TICKET_IDENTITY, _turn().alias("known_turn")), TICKET_IDENTITY)
+        .where(_turn() < F.col("known_turn"))
+        .drop("known_turn")
+        .withColumn("reason", F.lit("overtaken"))
     )
-    if overtaken:
-        raise DataError(
-            f"ticket_feed is out of arrival order: message {overtaken.message_no} precedes message {last_turn[1]},"
-            " which an earlier batch took in; run the feed into a new output folder, with these files in one batch"
-        )
 
 
 class Intake:
@@ -129,8 +123,9 @@ class Intake:
         known_tickets = self.accepted.batches(self._batches_reaching("sale", spans["sale"][0], batch_id))
         known_rejects = self.quarantined.batches(self._batches_reaching("arrival", spans["arrival"][0], batch_id))
         last_turn = self._folder.report(batch_id - 1)["last_turn"] if batch_id else [BEFORE_ALL_TIME, 0]
+        rejects = messages.where(~is_sound)
         if spans.first_turn and spans.first_turn < last_turn:
-            _refuse_overtaken(first_arrivals(messages.where(is_sound)), known_tickets, last_turn)
+            rejects = rejects.unionByName(_overtaken(messages.where(is_sound), known_tickets))
 
         passed, held = Observation(), Observation()
         tickets = (
@@ -139,10 +134,9 @@ class Intake:
             .observe(passed, F.count("*").alias("n_accepted"))
         )
         rejects = (
-            messages.where(~is_sound)
-            .dropDuplicates(["message_no"])
+            rejects.dropDuplicates(["message_no"])
             .join(known_rejects, "message_no", "left_anti")
-            .observe(held, *(F.count_if(F.col("reason") == why).alias(f"n_{why}") for why in ("invalid", "late")))
+            .observe(held, *(F.count_if(F.col("reason") == why).alias(f"n_{why}") for why in REASONS))
         )
         run_together(
             messages.sparkSession,

@@ -1,40 +1,55 @@
 """Keeping profiles and segments current from the till feed, and emitting migrations as they happen.
 
-Each micro-batch goes through the same blockwise running sums as the batch replay, starting from a table of current
-profiles. Keyed state would hand all of a card's tickets in a batch to one Python call, which a walk-in card with a
-third of the traffic rules out.
+Spark's state store keeps each card's running totals and its recent tickets. It is fed one summed row per message, and
+answers each new ticket with the totals before it. Features and segments then follow in the JVM, by the expressions of
+the batch replay. One task orders a card's messages of a micro-batch, so ``Pacing`` bounds what a walk-in card needs.
+
+A file that comes out of arrival order is applied when it comes, since events are never withdrawn.
 """
 
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tillwise.functions.columns import or_zero
+from tillwise.functions.columns import utc_date
 from tillwise.operators import replay
+from tillwise.operators.bounded import cached
 from tillwise.operators.purchases import purchases_of_feed
 from tillwise.operators.replay import ROLLING_FEATURES
-from tillwise.schemas import EVENT_COLUMNS, FEATURES, MIGRATION_LOG_TYPES
+from tillwise.schemas import EVENT_COLUMNS, FEATURES, MIGRATION_LOG_TYPES, ddl
 from tillwise.session import run_together
 from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_PACING, Calendar, Pacing
+from tillwise.sources.bucketed import bucket_count, read_bucketed, write_bucketed
 from tillwise.sources.models import load_model
-from tillwise.sources.stages import table_fingerprints
-from tillwise.sources.storage import Location
-from tillwise.sources.tables import Source, read_table
+from tillwise.sources.stages import Stage, run_stages, table_fingerprints
+from tillwise.sources.storage import Location, child
+from tillwise.sources.tables import Source, read_table, table_path
 from tillwise.streaming.batches import AppendedTable, StreamFolder
-from tillwise.streaming.intake import Intake, read_feed
-from tillwise.streaming.keyed import BucketedCopy, Buckets, UpsertedTable, Wanted
+from tillwise.streaming.intake import basket_totals, read_feed
+from tillwise.streaming.state import CARD_STATE, CARD_TOTALS, advance_card
 
 __all__ = ["stream_profile_updates", "stream_migration_events"]
 
-STATE_TYPES = {
+PROFILE_TYPES = {
     "card_code": "string",
     **dict.fromkeys(ROLLING_FEATURES, "double"),
-    "n_applied": "bigint",
-    "ticket_no": "bigint",
-    "to_cluster": "bigint",
+    **dict.fromkeys(("step_no", "ticket_no", "to_cluster"), "bigint"),
+}
+STEP_TYPES = PROFILE_TYPES | {"ticket_id": "string", "phase": "string", "ticket_date": "date", "from_cluster": "bigint"}
+# Up to this many buyers are named in a filter, which opens only their buckets of the stored profiles.
+MAX_NAMED_BUYERS = 1000
+
+_STORED_PROFILES = "stored_profiles"
+_RUNNING = CARD_TOTALS | {"recency": "double"}
+_MESSAGE_TYPES = {
+    **dict.fromkeys(("card_code", "ticket_id", "phase"), "string"),
+    **dict.fromkeys(("sold", "received", "message_no"), "bigint"),
+    **_RUNNING,
+    "gift_discount": "double",
 }
-STEP_TYPES = STATE_TYPES | {"ticket_id": "string", "phase": "string", "ticket_date": "date", "from_cluster": "bigint"}
+_CHANGE_TYPES = _MESSAGE_TYPES | {f"{it}_before": kind for it, kind in _RUNNING.items()} | {"waived_discount": "double"}
 
 
 def stream_profile_updates(
@@ -50,10 +65,10 @@ def stream_profile_updates(
     """
     live = LiveSegments(StreamFolder(spark, output_dir, "live_segments"), source, calendar)
     live.follow_feed(pacing)
-    return live.profiles.read().select(
+    return live.current_profiles().select(
         "card_code",
         *ROLLING_FEATURES,
-        F.col("n_applied").alias("n_tickets"),
+        F.col("step_no").alias("n_tickets"),
         F.col("ticket_no").alias("last_message_no"),
         F.col("to_cluster").alias("cluster_id"),
     )
@@ -79,8 +94,8 @@ def stream_migration_events(
 class LiveSegments:
     """The stream from the till feed to profiles and migrations.
 
-    Its folder keeps the intake's tables, a copy of the ``stored_profiles`` for look-ups, ``profile_steps`` with the
-    state after each ticket, ``current_profiles`` and ``migration_events``.
+    Its folder keeps a bucketed copy of the ``stored_profiles``, ``profile_steps`` with the state after each ticket,
+    ``migration_events``, and ``current_profiles``, to which each batch adds a new version of the cards that it changed.
     """
 
     def __init__(self, folder: StreamFolder, source: Source, calendar: Calendar) -> None:
@@ -88,39 +103,67 @@ class LiveSegments:
         self._calendar = calendar
         self._folder = folder
         self._model = load_model(folder.spark, source)
-        stored = read_table(folder.spark, source, "card_profiles").select("card_code", *FEATURES)
-        basis = repr(table_fingerprints(folder.spark, source, "card_profiles"))
-        self.buckets = Buckets.of_stream(folder, stored, "card_code")
-        self._stored = BucketedCopy(folder, "stored_profiles", stored, basis, self.buckets)
-        self.intake = Intake(self._folder)
-        self.steps = AppendedTable(self._folder, "profile_steps", STEP_TYPES)
-        self.events = AppendedTable(self._folder, "migration_events", MIGRATION_LOG_TYPES)
-        self.profiles = UpsertedTable(self._folder, "current_profiles", STATE_TYPES, self.buckets)
+        self._stored = self._bucketed_profiles()
+        self.steps = AppendedTable(folder, "profile_steps", STEP_TYPES)
+        self.events = AppendedTable(folder, "migration_events", MIGRATION_LOG_TYPES)
+        self.profiles = AppendedTable(folder, "current_profiles", PROFILE_TYPES)
 
     def follow_feed(self, pacing: Pacing) -> None:
         """Run the stream."""
-        self._folder.run(read_feed(self._folder.spark, self._source, pacing), self.apply, pacing)
-
-    def apply(self, messages: DataFrame, batch_id: int) -> dict[str, Any]:
-        """Take in one batch of the feed, write its part of every table, and count it."""
-        figures = self.intake.take(messages, batch_id)
-        purchases = purchases_of_feed(self.intake.accepted.batches(range(batch_id, batch_id + 1)), self._calendar)
-        starts = self.profiles_before(batch_id, self.buckets.locate(purchases.tickets))
-        steps = replay.segment_steps(purchases, starts, self._model)
-        steps = self.steps.write(batch_id, steps.withColumn("n_applied", or_zero("n_applied") + F.col("step_no")))
+        self._folder.run(self.new_tickets(pacing), self.apply, pacing)
+
+    def new_tickets(self, pacing: Pacing) -> DataFrame:
+        """The stream of the feed's tickets, each once, with its card's totals before it."""
+        sound = read_feed(self._folder.spark, self._source, pacing).where(F.col("reason").isNull())
+        output, state = f"change struct<{ddl(_CHANGE_TYPES)}>", ddl(CARD_STATE)
+        return (
+            purchases_of_feed(sound.withColumns(basket_totals()), self._calendar)
+            .withColumns({"sold": F.unix_micros("sold_at"), "received": F.unix_micros("received_at")})
+            .select("card_code", F.struct(*_MESSAGE_TYPES).alias("message"))
+            .groupBy("card_code")
+            .applyInPandasWithState(advance_card, output, state, "append", GroupStateTimeout.NoTimeout)
+            .select("change.*")
+            .withColumns({"ticket_no": F.col("message_no"), "ticket_date": utc_date(F.timestamp_micros("sold"))})
+        )
 
-        last_steps = steps.groupBy("card_code").agg(F.max_by(F.struct(*STATE_TYPES), "n_applied").alias("last"))
+    def apply(self, tickets: DataFrame, batch_id: int) -> dict[str, Any]:
+        """Write a batch of ``new_tickets`` to every table, and count those applied and those too old to tell."""
+        is_applied = F.col("n_tickets_before").isNotNull()
+        with cached(tickets):
+            counts = tickets.agg(F.count_if(is_applied).alias("n_applied"), F.count_if(~is_applied).alias("n_left_out"))
+            figures, applied = counts.first().asDict(), tickets.where(is_applied)
+            stored = self._stored
+            if figures["n_applied"] <= MAX_NAMED_BUYERS:
+                stored = self.stored_profiles([row.card_code for row in applied.select("card_code").collect()])
+            steps = self.steps.write(batch_id, replay.steps_from_totals(applied, stored, self._model))
         run_together(
             self._folder.spark,
             lambda: self.events.write(batch_id, replay.migration_events(steps, self._calendar)),
-            lambda: self.profiles.upsert(batch_id, last_steps.select("last.*")),
+            lambda: self.profiles.write(batch_id, _last_of_each_card(steps)),
         )
         return figures
 
-    def profiles_before(self, batch_id: int, buyers: Wanted) -> DataFrame:
-        """The buyers' stored profiles, overlaid with what earlier batches made of them."""
-        stored = self._stored.look_up(buyers)
-        live = self.profiles.look_up(batch_id, buyers)
-        live = live.select("card_code", "n_applied", F.struct(*ROLLING_FEATURES).alias("live"))
-        overlaid = {name: F.coalesce(f"live.{name}", name) for name in ROLLING_FEATURES}
-        return stored.join(live, "card_code", "full").withColumns(overlaid).drop("live")
+    def stored_profiles(self, cards: list[str]) -> DataFrame:
+        """The starting profiles of a few cards."""
+        return self._stored.where(F.col("card_code").isin(cards))
+
+    def current_profiles(self) -> DataFrame:
+        """Each card that has bought, after its last ticket in a finished batch."""
+        return _last_of_each_card(self.profiles.read())
+
+    def _bucketed_profiles(self) -> DataFrame:
+        """The copy of ``card_profiles``, which is made again whenever their files change."""
+        spark, folder = self._folder.spark, self._folder.path
+        profiles = read_table(spark, self._source, "card_profiles").select("card_code", *FEATURES)
+
+        def copy() -> None:
+            write_bucketed(profiles, folder, _STORED_PROFILES, "card_code", bucket_count(profiles.count()))
+
+        stage = Stage(_STORED_PROFILES, copy, [table_path(folder, _STORED_PROFILES)])
+        basis = repr(table_fingerprints(spark, self._source, "card_profiles"))
+        run_stages(spark, [stage], child(folder, "stages"), basis)
+        return read_bucketed(spark, folder, _STORED_PROFILES)
+
+
+def _last_of_each_card(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("card_code").agg(F.max_by(F.struct(*PROFILE_TYPES), "step_no").alias("last")).select("last.*")

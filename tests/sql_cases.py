@@ -1,12 +1,18 @@
 """Every job or report whose result SQL can state, with that SQL."""
 
 from tillwise.plans import (
+    directory,
+    directory_sql,
     exploration,
     exploration_sql,
     features,
     features_sql,
+    history,
+    history_sql,
     ingest,
     ingest_sql,
+    lifecycle,
+    lifecycle_sql,
     migrations,
     migrations_sql,
     modelling,
@@ -20,7 +26,7 @@ from tillwise.plans import (
     value,
     value_sql,
 )
-from tillwise.streaming import counts, counts_sql, intake, intake_sql, profiles, profiles_sql
+from tillwise.streaming import counts, counts_sql, health, health_sql, intake, intake_sql, profiles, profiles_sql
 
 SQL_OF = {
     ingest.load_export_files: ingest_sql.EXPORT_LINES_SQL,
@@ -105,4 +111,12 @@ SQL_OF = {
     profiles.stream_profile_updates: profiles_sql.LIVE_PROFILES_SQL,
     profiles.stream_migration_events: profiles_sql.LIVE_EVENTS_SQL,
     counts.stream_daily_migration_counts: counts_sql.DAILY_COUNTS_SQL,
+    history.build_monthly_card_totals: history_sql.MONTHLY_TOTALS_SQL,
+    history.period_profiles: features_sql.PERIOD_PROFILES_SQL,
+    history.monthly_card_retention: history_sql.RETENTION_SQL,
+    history.early_warning_signals: history_sql.WARNING_SIGNALS_SQL,
+    directory.publish_card_directory: directory_sql.CARD_DIRECTORY_SQL,
+    lifecycle.card_segment_fit: lifecycle_sql.CARD_FITS_SQL,
+    lifecycle.publish_scoring_model: lifecycle_sql.MODEL_SHEET_SQL,
+    health.stream_feed_health: health_sql.HOURLY_FIGURES_SQL,
 }

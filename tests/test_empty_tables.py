@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from tests.support import rows_of
 from tests.tables import SCHEMAS, spend_model, write_tables
-from tillwise.cli import COMMANDS
+from tillwise.cli import COMMANDS, LOOK_UPS
 from tillwise.errors import TillwiseError
 
 NEED_ROWS = {
@@ -13,6 +13,7 @@ NEED_ROWS = {
     "select_cluster_count",
     "train_segment_model",
     "bootstrap_stability",
+    "retrain_and_match_segments",
     "replay_migrations",
     "segmentation_end_to_end",
 }
@@ -29,7 +30,7 @@ def test_every_command_copes_with_empty_tables(spark, tmp_path):
         except Exception as error:
             return f"{type(error).__name__}: {str(error)[:200]}"
 
-    names = [name for name in COMMANDS if name != "look_up_card"]
+    names = [name for name in COMMANDS if name not in LOOK_UPS]
     with ThreadPoolExecutor(5) as pool:
         outcomes = dict(zip(names, pool.map(outcome, names)))
     assert {name: it for name, it in outcomes.items() if isinstance(it, str)} == dict.fromkeys(NEED_ROWS, "refused")

@@ -14,7 +14,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, spark_settings
-from tests.tables import line, profile, spend_model, write_tables
+from tests.tables import line, profile, spend_model, write_file, write_tables
+from tillwise.errors import SettingsError
 from tillwise.operators.bounded import MAX_BROADCAST_ROWS
 from tillwise.operators.features import in_sets, unscored_features
 from tillwise.operators.personas import card_records
@@ -23,7 +24,7 @@ from tillwise.plans import exploration, features, migrations, modelling, persona
 from tillwise.plans.ingest import clean_ticket_lines, read_clean_lines
 from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_ECONOMICS, DEFAULT_VOCABULARY
 from tillwise.sources.storage import read_report, scratch_dir, write_report
-from tillwise.sources.tables import read_lookup, read_table
+from tillwise.sources.tables import Inputs, read_lookup, read_table
 
 PLANNED_REPORTS = [
     quality.canonical_card_codes,
@@ -64,11 +65,22 @@ def test_a_month_of_clean_lines_is_read_without_the_others(spark, tmp_path):
     february = read_table(spark, tmp_path / "out", "clean_lines").where(F.col("sales_month") == date(2025, 2, 1))
     assert sorted(row.transaction_date.day for row in february.collect()) == [1, 28]
     assert re.search(r"PartitionFilters: \[.*sales_month.* = 2025-02-01", plan_of(february))
+    cleaned = Inputs(tmp_path, {"ticket_lines": tmp_path / "out" / "clean_lines.parquet"})
+    period = read_clean_lines(spark, cleaned, date(2025, 2, 2), date(2025, 12, 31))
+    assert [row.transaction_date for row in period.collect()] == [date(2025, 2, 28)]
+    assert re.search(r"PartitionFilters: \[.*sales_month.* >= 2025-02-01.*sales_month.* <= 2025-12", plan_of(period))
 
     write_tables(tmp_path, ticket_lines=[line("a", "1", "3/1/2025")])
     assert clean_ticket_lines(spark, tmp_path, tmp_path / "out").count() == 1
 
 
+def test_many_tasks_write_one_file_for_a_small_month(spark, tmp_path):
+    lines = [line("a", "1", f"{month}/1/2025") for month in (1, 2, 3)] * 20
+    for part in range(4):
+        write_file(tmp_path / "ticket_lines.parquet" / f"{part}.parquet", "ticket_lines", lines)
+    assert len(clean_ticket_lines(spark, tmp_path, tmp_path / "out").inputFiles()) == 3
+
+
 def test_scoring_cards_needs_no_join_and_is_not_repeated(spark, sample_dir):
     plan = plan_of(personas.segment_profiles(spark, sample_dir))
     assert "Join" not in plan
@@ -150,6 +162,12 @@ def test_without_a_shared_folder_scratch_space_lies_in_the_warehouse():
     assert scratch_dir(session, "job").startswith("hdfs:///warehouse/tillwise-scratch/job-")
 
 
+def test_a_cluster_refuses_scratch_space_on_a_local_disk():
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
+    with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
+        scratch_dir(SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/warehouse"}, sparkContext=context), "job")
+
+
 def test_a_report_that_was_cut_off_counts_as_absent(spark, tmp_path):
     write_report(spark, tmp_path, "whole", {"name": "Flâneurs"})
     (tmp_path / "cut.json").write_text('{"name": ')

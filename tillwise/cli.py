@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame
 
 from tillwise.errors import TillwiseError
 from tillwise.plans import (
+    directory,
     end_to_end,
     exploration,
     features,
+    history,
     ingest,
+    lifecycle,
     migrations,
     modelling,
     personas,
@@ -28,16 +31,18 @@ from tillwise.plans import (
 from tillwise.session import build_session
 from tillwise.sources.models import model_paths
 from tillwise.sources.tables import Inputs, export_csv, write_table
-from tillwise.streaming import contacts, counts, intake, profiles
+from tillwise.streaming import contacts, counts, health, intake, profiles
 
 Commands = Mapping[str, Callable[..., DataFrame]]
 
-PREPARATION = (ingest, quality, features, refresh)
-ANALYSIS = (exploration, modelling, personas, replay, migrations, value, end_to_end)
-STREAMS = (intake, profiles, contacts, counts)
+PREPARATION = (ingest, quality, features, refresh, history)
+ANALYSIS = (exploration, modelling, lifecycle, personas, replay, migrations, directory, value, end_to_end)
+STREAMS = (intake, profiles, contacts, counts, health)
 COMMANDS: Commands = {
     name: getattr(module, name) for module in (*PREPARATION, *ANALYSIS, *STREAMS) for name in module.__all__
 }
+# The commands that read what another one has published, instead of the input tables.
+LOOK_UPS = frozenset({"look_up_card", "look_up_directory", "look_up_monthly_totals", "look_up_retention"})
 
 
 def main(argv: Sequence[str] | None = None, commands: Commands = COMMANDS) -> int:

@@ -9,6 +9,8 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.errors import SettingsError
+
 logger = logging.getLogger(__name__)
 
 Location = str | os.PathLike
@@ -44,12 +46,6 @@ def size_bytes(spark: SparkSession, location: Location) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def child_names(spark: SparkSession, folder: Location) -> list[str]:
-    """The names in a folder that is known to have few."""
-    file_system, path = _resolve(spark, folder)
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
-
-
 def file_listing(spark: SparkSession, location: Location) -> DataFrame:
     """The ``path``, ``length`` and ``modificationTime`` of the data files at or below a path. None is opened."""
     return spark.read.load(os.fspath(location), "binaryFile", recursiveFileLookup=True).drop("content")
@@ -101,10 +97,14 @@ def read_report(spark: SparkSession, folder: Location, name: str) -> dict[str, A
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """An unused path in the folder that all executors share, which the cluster names in ``spark.checkpoint.dir``.
 
-    Without that setting, a subfolder of the warehouse serves, which executors have to share as well.
+    Without that setting, a subfolder of the warehouse serves. On a cluster, a warehouse on a local disk is refused,
+    since each machine would see its own.
     """
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    root = configured or child(spark.conf.get("spark.sql.warehouse.dir"), "tillwise-scratch")
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = child(spark.conf.get("spark.sql.warehouse.dir"), "tillwise-scratch")
+        if root.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return child(root, f"{label}-{uuid.uuid4().hex}")
 
 

@@ -3,60 +3,103 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import table, tuples
-from tests.support import keyed, sql_rows
+from tests.support import keyed, rows_of, sql_rows
 from tillwise.errors import DataError
-from tillwise.llm.permutation_index import IndexSettings, PermutationIndex, footrule_distances, nearest_neighbours
+from tillwise.llm import permutations
+from tillwise.llm.permutation_index import EXHAUSTIVE, IndexSettings, PermutationIndex, nearest_neighbours
+from tillwise.llm.permutations import Described, Shard, footrule_distances, nearest_pivots, unit_rows
 from tillwise.llm.queries import permutation_neighbours
 from tillwise.llm.queries_sql import EXACT_NEIGHBOURS_SQL
 
 SCHEMA = "vec_id long, embedding array<double>"
 
 
-def test_recall_and_scores_on_the_larger_sample(spark, larger_dir):
-    truth = {(row["query_id"], row["vec_id"]): row["score"] for row in sql_rows(larger_dir, EXACT_NEIGHBOURS_SQL)}
-    found = keyed(permutation_neighbours(spark, larger_dir), "query_id", "vec_id")
+def embeddings_of(spark, vectors):
+    return spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)}))
+
+
+def true_neighbours(vectors, query_ids, k):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    orders = ((n, np.argsort(-(units * units[n]).sum(axis=1), kind="stable")) for n in query_ids)
+    return [(n, rank, other) for n, order in orders for rank, other in enumerate(order[order != n][:k], 1)]
+
+
+def plain_footrule(first, second, n_pivots):
+    places = [[list(it).index(pivot) if pivot in it else len(it) for pivot in range(n_pivots)] for it in (first, second)]
+    return np.abs(np.subtract(*places)).sum()
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "larger_dir"])
+def test_recall_and_scores_on_the_samples(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    truth = {(row["query_id"], row["vec_id"]): row["score"] for row in sql_rows(folder, EXACT_NEIGHBOURS_SQL)}
+    found = keyed(permutation_neighbours(spark, folder), "query_id", "vec_id")
     assert len(found) == len(truth) and len(found.keys() & truth.keys()) >= 0.9 * len(truth)
     assert all(found[pair]["score"] == pytest.approx(truth[pair], abs=1e-12) for pair in found.keys() & truth.keys())
 
 
-def test_many_shards_and_blocks_give_true_footrules_and_true_neighbours(spark):
+@pytest.mark.parametrize("cells_per_step", [50, 10**6])
+def test_a_shard_measures_exactly_the_footrule_leaders_of_the_files_asked_for(monkeypatch, cells_per_step):
+    monkeypatch.setattr(permutations, "CELLS_PER_STEP", cells_per_step)
+    draw = np.random.default_rng(0)
+    vectors, pivots = unit_rows(draw.normal(size=(90, 6))).astype(float), unit_rows(draw.normal(size=(30, 6)))
+    stored = Described(np.arange(90), nearest_pivots(vectors, pivots, 7), vectors)
+    assert stored.permutations.tolist() == np.argsort(-vectors @ pivots.T)[:, :7].tolist()
+    queries, files = stored.take(slice(12)), [draw.choice(30, 1 + n, replace=False).tolist() for n in range(12)]
+    distances = [[plain_footrule(one, other, 30) for other in queries.permutations] for one in stored.permutations]
+    assert footrule_distances(stored.permutations, queries.permutations, 30).tolist() == distances
+
+    expected = []
+    for n in range(12):
+        read = [row for row in range(90) if stored.permutations[row, 0] in files[n]]
+        leaders = set(sorted(read, key=lambda row: distances[row][n])[:6]) - {n}
+        expected += [(n, row) for row in sorted(leaders, key=lambda row: -vectors[row] @ vectors[n])[:3]]
+    query_ids, ids, _ = Shard(stored, 30).search(queries, pa.array(files), n_reranked=6, k=3)
+    assert list(zip(query_ids, ids)) == expected
+
+
+def test_split_files_and_many_blocks_give_true_neighbours(spark):
     vectors = np.random.default_rng(0).normal(size=(400, 8))
-    embeddings = table(spark, enumerate(vectors.tolist()), SCHEMA)
-    settings = IndexSettings(64, 8, 12, rerank_share=0.2, min_reranked=1, shard_rows=100, block_rows=15)
-    index = PermutationIndex.build(embeddings, settings)
-    nearest = np.argsort(-vectors @ index.pivots.T, axis=1)
+    embeddings = embeddings_of(spark, vectors)
+    index = PermutationIndex.build(embeddings, 3, IndexSettings(0.5, 8, shard_rows=30, block_rows=15))
+    assert np.diff(index.file_bounds).max() > 30
+    queries, truth = embeddings.where("vec_id < 40"), true_neighbours(vectors, range(40), 3)
+    assert tuples(index.search(queries, EXHAUSTIVE), "query_id", "rank", "vec_id") == truth
+    assert index.recall(queries) >= 0.9
 
-    def positions(vec_id, length):
-        places = np.full(64, 12)
-        places[nearest[vec_id, :length]] = np.arange(length)
-        return places
 
-    shard = {name: np.array(values) for name, values in index.shards.first().asDict().items()}
-    expected = [np.abs(positions(0, 12) - positions(vec_id, 8)).sum() for vec_id in shard["ids"]]
-    assert footrule_distances(shard, nearest[0, :12]).tolist() == expected
+def test_clustered_vectors_are_pruned_even_if_a_third_are_copies(spark):
+    draw = np.random.default_rng(0)
+    vectors = draw.normal(size=(200, 32))[draw.integers(200, size=30_000)] + 0.4 * draw.normal(size=(30_000, 32))
+    vectors[::3] = vectors[0]
+    embeddings = embeddings_of(spark, vectors)
+    index, queries = PermutationIndex.build(embeddings, 5), embeddings.where("vec_id % 50 = 0")
+    found = set(tuples(index.search(queries), "query_id", "vec_id"))
+    truth = {(n, other) for n, _, other in true_neighbours(vectors, range(0, 30_000, 50), 5)}
+    assert len(found) == len(truth) and len(found & truth) >= 0.95 * len(truth)
+    assert {other for n, other in found if n == 150} == {0, 3, 6, 9, 12}
 
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    truth = [(n, rank, other) for n in range(40) for rank, other in enumerate(np.argsort(-units @ units[n])[1:4], 1)]
-    queries = embeddings.where("vec_id < 40")
-    assert tuples(index.search(queries, 3, exact=True), "query_id", "rank", "vec_id") == truth
-    assert index.recall(queries, 3) >= 0.9
+    sizes = np.diff(index.file_bounds)
+    n_read = sum(sizes[visit["files"]].sum() for visit in rows_of(index.visits(queries, index.effort.n_files)))
+    assert n_read < 0.05 * 600 * 30_000
 
 
 def test_unusable_vectors_ties_and_repeated_rows(spark):
-    unusable = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0]]
+    unusable = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [None, math.inf]]
     rows = [(0, [1.0, 0.0]), (3, [2.0, 0.0]), (3, [2.0, 0.0]), (2, [1e300, 0.0]), (1, [-3.0, 4.0]), (None, [1.0, 0.0])]
     longer = [(20, [1.0, 0.0, 0.0]), (21, [0.0, 0.0, 2.0])]
     embeddings = table(spark, [*rows, *enumerate(unusable, 10), *longer], SCHEMA)
     found = nearest_neighbours(embeddings, embeddings.where("vec_id = 0 OR vec_id BETWEEN 10 AND 20"), 5)
     assert tuples(found, *found.columns) == [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 1, -0.6), (20, 1, 21, 0.0)]
     with pytest.raises(DataError, match="lengths 2 and 3"):
-        PermutationIndex.build(embeddings)
+        PermutationIndex.build(embeddings, 5)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_is_found_without_candidates(spark, rows):
-    index = PermutationIndex.build(table(spark, rows, SCHEMA))
-    assert index.search(table(spark, [(0, [1.0])], SCHEMA), 5).collect() == []
+    index = PermutationIndex.build(table(spark, rows, SCHEMA), 5)
+    assert index.search(table(spark, [(0, [1.0])], SCHEMA)).collect() == []

@@ -1,14 +1,19 @@
 """Approximate nearest neighbours by cosine, through a permutation index.
 
-A vector is described by its nearest pivots, in order; close vectors see the pivots in a similar order. The index is
-dealt into shards by id, so neither a popular pivot nor a group of equal vectors makes one larger than another. Each
-shard has an inverted file that lists, for every pivot, the vectors that name it and at which position. A query reads
-the lists of its own pivots, ranks the shard by Spearman's footrule, and measures only the leaders exactly.
+A vector is described by its nearest pivots, in order; close vectors see the pivots in a similar order. It is posted,
+with that permutation, in the inverted file of its first pivot. The files are laid end to end and cut into shards of
+equal size, so small ones share a shard and a popular one is split. A query travels only to the shards that hold the
+files of its own nearest pivots. There it ranks their postings by Spearman's footrule and measures the leaders exactly.
+
+How many files a query reads, and how many leaders it measures, is tuned against an exhaustive search for a sample.
+Pivots grow with the square root of the vectors, so clustered vectors cost about ``n^1.5`` steps in all. Vectors without
+any structure leave little to prune: the tuning then has a query read most files, and the cost is quadratic.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,215 +23,253 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwise.errors import DataError, SettingsError
 from tillwise.llm.ordering import drawn
-from tillwise.llm.tasks import offsets_of, ship_package
-from tillwise.operators.bounded import never_broadcast
+from tillwise.llm.permutations import MAX_LENGTH, MAX_PIVOTS, Described, Shard, nearest_pivots, unit_rows
+from tillwise.llm.tasks import Batches, map_batches, offsets_of, opens_run
+from tillwise.operators.bounded import collect_at_most, never_broadcast, small_frame
 from tillwise.sources.tables import staged
 
-_VECTORS = {"part": pa.int64(), "ids": pa.list_(pa.int64()), "vectors": pa.list_(pa.float64())}
-_SHARD = pa.schema(_VECTORS | dict.fromkeys(("list_bounds", "members", "positions"), pa.list_(pa.int32())))
-_QUERY_BLOCK = pa.schema(_VECTORS | {"permutations": pa.list_(pa.int32())})
+# The pivots go to every task, in at most 32 MB. So does a number for each shard, up to this many.
+MAX_PIVOT_VALUES = 1 << 23
+MAX_BROADCAST_SHARDS = 1_000_000
+FILES_PER_ROUTING = 1 << 16
+
+_DESCRIBED = {"vec_id": pa.int64(), "permutation": pa.binary(), "vector": pa.binary()}
+_POSTINGS = pa.schema({"pivot": pa.int32(), **_DESCRIBED})
+_VISITS = pa.schema({"shard": pa.int64(), "files": pa.list_(pa.int32()), **_DESCRIBED})
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_NEEDS = pa.schema([*_MATCHES, ("pivot", pa.int32()), ("n_reranked", pa.int64())])
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """``n_pivots`` vectors, drawn by ``seed``, are the pivots; that sample is all that the index is fitted on.
+    """An index of ``n`` vectors has ``pivots_per_root * sqrt(n)`` pivots, but no more than 65,536 or than fit 32 MB.
 
-    Stored vectors name ``stored_pivots`` of them and queries ``query_pivots``. Of each shard, the ``rerank_share``
-    with the lowest footrule is measured exactly, but at least ``min_reranked``, and all that tie with the last. The
-    defaults suit vectors without any structure; clustered ones need much less. A task compares a shard of about
-    ``shard_rows`` vectors with a block of about ``block_rows`` queries.
+    A vector names ``permutation_length`` of them. The search is tuned until ``tuning_rows`` vectors find the share
+    ``recall`` of their true neighbours. These and the pivots, drawn by ``seed``, are all that the index is fitted on.
+    A task holds a shard of about ``shard_rows`` vectors and a block of about ``block_rows`` queries.
     """
 
-    n_pivots: int = 1024
-    stored_pivots: int = 64
-    query_pivots: int = 128
-    rerank_share: float = 0.1
-    min_reranked: int = 100
+    pivots_per_root: float = 4.0
+    permutation_length: int = 128
+    recall: float = 0.98
+    tuning_rows: int = 200
     shard_rows: int = 8192
-    block_rows: int = 4096
+    block_rows: int = 8192
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if min(self.n_pivots, self.stored_pivots, self.query_pivots, self.shard_rows, self.block_rows) < 1:
-            raise SettingsError("numbers of pivots and rows must be at least 1")
+        if min(self.pivots_per_root, self.tuning_rows, self.shard_rows, self.block_rows) <= 0:
+            raise SettingsError("numbers of pivots and rows must be positive")
+        if not (1 <= self.permutation_length <= MAX_LENGTH and 0 < self.recall <= 1):
+            raise SettingsError(f"needs 1 <= permutation_length <= {MAX_LENGTH} and 0 < recall <= 1")
 
 
 DEFAULT_INDEX_SETTINGS = IndexSettings()
 
 
+class Effort(NamedTuple):
+    """A query reads the files of its ``n_files`` nearest pivots, and measures ``n_reranked`` leaders in each shard."""
+
+    n_files: int
+    n_reranked: int
+
+
+EXHAUSTIVE = Effort(MAX_PIVOTS, 2**31)
+
+
 @dataclass(frozen=True, eq=False)
 class PermutationIndex:
-    """The pivots, as rows of unit length, and a stored table with one row for each of ``n_shards`` shards.
+    """An index for finding ``k`` neighbours: unit ``pivots``, the bounds of their files, and the stored ``postings``.
 
-    Vectors are rows with a ``vec_id`` and an ``embedding``. Those with a null id, or that are null, empty or zero
-    or hold a null or non-finite component take no part, as candidates or as queries. Of several rows with one id, the
-    lowest vector counts. An index serves vectors of one length; ``nearest_neighbours`` takes any mix of lengths.
+    Vectors are rows with a ``vec_id`` and an ``embedding``; other columns are ignored. Those with a null id, or that
+    are null, empty or zero or hold a null or non-finite component take no part, as candidates or as queries. Of several
+    rows with one id, the lowest vector counts. Equal vectors are represented by their ``k + 1`` lowest ids, which loses
+    nothing, since ties go to the lower id. An index serves vectors of one length; ``nearest_neighbours`` takes any mix.
     """
 
     pivots: np.ndarray
-    shards: DataFrame
-    n_shards: int
+    file_bounds: np.ndarray
+    postings: DataFrame
+    k: int
     settings: IndexSettings
+    effort: Effort = EXHAUSTIVE
 
     @classmethod
-    def build(cls, embeddings: DataFrame, settings: IndexSettings = DEFAULT_INDEX_SETTINGS) -> "PermutationIndex":
+    def build(
+        cls, embeddings: DataFrame, k: int, settings: IndexSettings = DEFAULT_INDEX_SETTINGS
+    ) -> "PermutationIndex":
         """Index every usable vector; a ``DataError`` if their lengths differ. An empty index finds nothing."""
-        vectors = _usable(embeddings)
-        (dimension, n_vectors), *others = _lengths(vectors) or [(1, 0)]
+        vectors = _candidates(embeddings, k)
+        (dimension, n_vectors), *others = _lengths(vectors)
         if others:
             raise DataError(f"one index cannot hold vectors of lengths {dimension} and {others[0][0]}")
-        return cls.of_usable(vectors, dimension, n_vectors, settings)
+        return cls.of_candidates(vectors, dimension, n_vectors, k, settings)
 
     @classmethod
-    def of_usable(
-        cls, vectors: DataFrame, dimension: int, n_vectors: int, settings: IndexSettings
+    def of_candidates(
+        cls, vectors: DataFrame, dimension: int, n_vectors: int, k: int, settings: IndexSettings
     ) -> "PermutationIndex":
         """Index stored rows of a unique ``vec_id`` and a usable ``vector``, whose length and number are known."""
-        sample = drawn(vectors, "vec_id", settings.n_pivots, n_vectors, settings.seed)
-        pivots = _unit(_matrix(sample.toArrow(), dimension))
-
-        def post(rows: pa.Table) -> pa.Table:
-            matrix = _matrix(rows, dimension)
-            permutations = _permutations(matrix, pivots, settings.stored_pivots)
-            members, positions = np.divmod(np.argsort(permutations, axis=None, kind="stable"), permutations.shape[1])
-            list_bounds = offsets_of(np.bincount(permutations.ravel(), minlength=len(pivots)))
-            return _packed(_SHARD, rows, matrix, list_bounds, members, positions)
-
-        n_shards = max(math.ceil(n_vectors / settings.shard_rows), 1)
-        shards = _dealt(vectors, n_shards).groupBy("part").applyInArrow(post, from_arrow_schema(_SHARD))
-        return cls(pivots, staged(shards, "permutation-index"), n_shards, settings)
-
-    def search(self, queries: DataFrame, k: int, exact: bool = False) -> DataFrame:
+        wanted = settings.pivots_per_root * math.sqrt(n_vectors)
+        n_pivots = math.ceil(min(wanted, MAX_PIVOTS, MAX_PIVOT_VALUES / dimension))
+        sample = drawn(vectors, "vec_id", n_pivots + settings.tuning_rows, n_vectors, settings.seed).toArrow()
+        pivots = _side_by_side(_matrix(sample[:n_pivots], dimension) if n_vectors else np.ones((1, dimension)))
+
+        def post(batches: Batches) -> Batches:
+            for rows in batches:
+                described = _describe(rows, pivots, settings)
+                yield pa.record_batch([described.permutations[:, 0], *_packed(described)], schema=_POSTINGS)
+
+        postings, sizes = staged(map_batches(vectors, post, _POSTINGS), "postings"), np.zeros(len(pivots), np.int64)
+        for pivot, size in collect_at_most(postings.groupBy("pivot").count(), len(pivots)):
+            sizes[pivot] = size
+        index = cls(pivots, offsets_of(sizes), _in_shards(postings, sizes, settings.shard_rows), k, settings)
+        return replace(index, effort=index._least_effort(_describe(sample[-settings.tuning_rows :], pivots, settings)))
+
+    def search(self, queries: DataFrame, effort: Effort | None = None) -> DataFrame:
         """The ``k`` nearest found for each query, as ``query_id``, ``rank`` from 1, ``vec_id`` and cosine ``score``.
 
         The vector with the query's own id is left out. Ties go to the smaller id. If there are fewer than ``k``
-        candidates, all are returned. With ``exact``, every vector is measured.
+        candidates, all are returned. ``effort`` takes the place of the tuned one; ``EXHAUSTIVE`` is exact.
         """
-        pivots, settings, dimension = self.pivots, self.settings, self.pivots.shape[1]
+        (n_files, n_reranked), n_pivots, k = effort or self.effort, len(self.pivots), self.k
 
-        def describe(rows: pa.Table) -> pa.Table:
-            matrix = _matrix(rows, dimension)
-            return _packed(_QUERY_BLOCK, rows, matrix, _permutations(matrix, pivots, settings.query_pivots))
-
-        def compare(shard: pa.Table, block: pa.Table) -> pa.Table:
-            if not (len(shard) and len(block)):
+        def compare(postings: pa.Table, visits: pa.Table) -> pa.Table:
+            if not (len(postings) and len(visits)):
                 return _MATCHES.empty_table()
-            return _search_shard(_unpacked(shard), _unpacked(block), k, settings, exact)
-
-        vectors = _usable(queries).where(F.size("vector") == dimension)
-        n_blocks = max(math.ceil(vectors.count() / settings.block_rows), 1)
-        blocks = _dealt(vectors, n_blocks).groupBy("part").applyInArrow(describe, from_arrow_schema(_QUERY_BLOCK))
-
-        # Every shard meets every block in a tile of its own.
-        part, last_tile = F.col("part"), F.lit(self.n_shards * n_blocks - 1)
-        shard_tiles = self.shards.withColumn("tile", F.explode(F.sequence(part * n_blocks, (part + 1) * n_blocks - 1)))
-        block_tiles = blocks.withColumn("tile", F.explode(F.sequence(part, last_tile, F.lit(n_blocks))))
-        tiles = shard_tiles.groupBy("tile").cogroup(block_tiles.groupBy("tile"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        matches = tiles.applyInArrow(compare, from_arrow_schema(_MATCHES))
-        return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-    def recall(self, queries: DataFrame, k: int) -> float:
+            shard, files = Shard(_unpacked(postings.sort_by("vec_id")), n_pivots), visits["files"].combine_chunks()
+            return pa.table(shard.search(_unpacked(visits), files, n_reranked, k), schema=_MATCHES)
+
+        visits = staged(self.visits(queries, n_files), "visits")
+        # A shard that many queries visit is copied once for each block of them, and one that none visits is not moved.
+        blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / self.settings.block_rows).alias("n_blocks"))
+        are_few = self.file_bounds[-1] <= MAX_BROADCAST_SHARDS * self.settings.shard_rows
+        blocks = F.broadcast(blocks) if are_few else never_broadcast(blocks)
+        stored = self.postings.join(blocks, "shard").withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))"))
+        asking = visits.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("vec_id"), "n_blocks"))
+        stored, asking = (side.drop("n_blocks").groupBy("shard", "block") for side in (stored, asking))
+        matches = stored.cogroup(asking).applyInArrow(compare, from_arrow_schema(_MATCHES))
+        return _nearest(matches, k).select("query_id", "rank", "vec_id", "score")
+
+    def visits(self, queries: DataFrame, n_files: int) -> DataFrame:
+        """One row for each query and ``shard`` that holds some of the ``files`` of its nearest pivots that have any."""
+        pivots, bounds, settings = self.pivots, self.file_bounds, self.settings
+        step = math.ceil(FILES_PER_ROUTING / min(n_files, len(pivots)))
+
+        def route(batches: Batches) -> Batches:
+            slices = (rows.slice(start, step) for rows in batches for start in range(0, len(rows), step))
+            return (_route(rows, pivots, bounds, n_files, settings) for rows in slices)
+
+        return map_batches(_usable(queries).where(F.size("vector") == pivots.shape[1]), route, _VISITS)
+
+    def recall(self, queries: DataFrame) -> float:
         """The share of the queries' true ``k`` nearest that ``search`` finds; 1 if there is nothing to find."""
-        found = self.search(queries, k).select("query_id", "vec_id", F.lit(True).alias("found"))
-        truth = self.search(queries, k, exact=True).join(never_broadcast(found), ["query_id", "vec_id"], "left")
+        found = self.search(queries).select("query_id", "vec_id", F.lit(True).alias("found"))
+        truth = self.search(queries, EXHAUSTIVE).join(never_broadcast(found), ["query_id", "vec_id"], "left")
         n_found, n_true = truth.agg(F.count("found"), F.count("*")).first()
         return n_found / n_true if n_true else 1.0
 
+    def _least_effort(self, sample: Described) -> Effort:
+        """What the sample needs to reach the recall, if the files and the footrule may each lose half of the rest."""
+        n_pivots, k, share = len(self.pivots), self.k, (1 + self.settings.recall) / 2
+
+        def search_exhaustively(postings: pa.Table) -> pa.Table:
+            return pa.table(Shard(_unpacked(postings.sort_by("vec_id")), n_pivots).needs(sample, k), schema=_NEEDS)
+
+        def enough(needs: list[int]) -> int:
+            return int(max([k + 1, *sorted(needs)[: math.ceil(share * len(needs))]]))
+
+        matches = self.postings.groupBy("shard").applyInArrow(search_exhaustively, from_arrow_schema(_NEEDS))
+        truth = collect_at_most(_nearest(matches, k), k * len(sample.ids))
+        cosines = dict(zip(sample.ids.tolist(), unit_rows(sample.vectors) @ self.pivots.T, strict=True))
+        is_filled = np.diff(self.file_bounds) > 0
+        n_files = [np.sum(cosines[it.query_id][is_filled] >= cosines[it.query_id][it.pivot]) for it in truth]
+        return Effort(enough(n_files), enough([it.n_reranked for it in truth]))
+
 
 def nearest_neighbours(
     embeddings: DataFrame, queries: DataFrame, k: int, settings: IndexSettings = DEFAULT_INDEX_SETTINGS
 ) -> DataFrame:
     """``PermutationIndex.search`` over all embeddings. Only vectors of one length have a cosine and share an index."""
-    vectors = _usable(embeddings)
+    vectors = _candidates(embeddings, k)
     indexes = (
-        PermutationIndex.of_usable(vectors.where(F.size("vector") == dimension), dimension, n_vectors, settings)
-        for dimension, n_vectors in _lengths(vectors) or [(1, 0)]
+        PermutationIndex.of_candidates(vectors.where(F.size("vector") == dimension), dimension, n_vectors, k, settings)
+        for dimension, n_vectors in _lengths(vectors)
     )
-    return reduce(DataFrame.union, (index.search(queries, k) for index in indexes))
-
-
-def footrule_distances(shard: dict[str, np.ndarray], permutation: np.ndarray) -> np.ndarray:
-    """For each vector of a shard, the sum over pivots of how far its position lies from that in ``permutation``.
-
-    A pivot that a list does not name counts as standing just behind the longer list. The distance of lists with no
-    pivot in common is a constant, and only the postings of the query's pivots take anything off it.
-    """
-    n_vectors = len(shard["ids"])
-    n_stored, n_asked = len(shard["members"]) // n_vectors, len(permutation)
-    behind = max(n_stored, n_asked)
-    unrelated = sum(behind * length - math.comb(length, 2) for length in (n_stored, n_asked))
-
-    starts = shard["list_bounds"][permutation]
-    sizes = shard["list_bounds"][permutation + 1] - starts
-    bounds = offsets_of(sizes)
-    postings = np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
-    savings = 2 * (behind - np.maximum(shard["positions"][postings], np.repeat(np.arange(n_asked), sizes)))
-    return unrelated - np.bincount(shard["members"][postings], savings, n_vectors)
-
-
-def _search_shard(
-    shard: dict[str, np.ndarray], block: dict[str, np.ndarray], k: int, settings: IndexSettings, exact: bool
-) -> pa.Table:
-    ids, n_queries = shard["ids"], len(block["ids"])
-    vectors = shard["vectors"].reshape(len(ids), -1)
-    norms = np.linalg.norm(vectors, axis=1)
-    n_reranked = min(max(math.ceil(settings.rerank_share * len(ids)), settings.min_reranked, k + 1), len(ids))
-
-    matches = []
-    queries, permutations = block["vectors"].reshape(n_queries, -1), block["permutations"].reshape(n_queries, -1)
-    for query_id, query, permutation in zip(block["ids"], queries, permutations, strict=True):
-        is_candidate = ids != query_id
-        if not exact:
-            distances = footrule_distances(shard, permutation)
-            is_candidate &= distances <= np.partition(distances, n_reranked - 1)[n_reranked - 1]
-        rows = np.flatnonzero(is_candidate)
-        # Summed row by row, so that equal vectors score the same to the last bit wherever they lie.
-        scores = (vectors[rows] * query).sum(axis=1) / (norms[rows] * math.sqrt(math.fsum(query * query)))
-        best = np.lexsort((ids[rows], -scores))[:k]
-        matches.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*matches, strict=True)], schema=_MATCHES)
+    return reduce(DataFrame.union, (index.search(queries) for index in indexes))
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    ship_package(embeddings.sparkSession)
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-    is_finite = F.forall("vector", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-    usable = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
-    return staged(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
+    # Not a number counts as the highest of all values, and a search among nulls has no certain answer.
+    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
+    is_sound = (largest > 0) & (largest < math.inf) & F.array_contains("vector", math.inf).isNotNull()
+    return rows.where(F.col("vec_id").isNotNull() & is_sound).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
+def _candidates(embeddings: DataFrame, k: int) -> DataFrame:
+    """The usable vectors that can be among some query's ``k`` nearest. Tasks thin their copies before the shuffle."""
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("vec_id"))
+    return staged(_usable(embeddings).withColumn("copy", copy_no).where(F.col("copy") <= k + 1).drop("copy"), "vectors")
 
 
 def _lengths(vectors: DataFrame) -> list[tuple[int, int]]:
     """Each length with its number of vectors. To have ``n`` lengths, some vector must have ``n`` components."""
-    return sorted(vectors.groupBy(F.size("vector")).count().collect())
+    return sorted(vectors.groupBy(F.size("vector")).count().collect()) or [(1, 0)]
 
 
-def _dealt(vectors: DataFrame, n_parts: int) -> DataFrame:
-    return vectors.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)))
+def _nearest(matches: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return matches.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _matrix(rows: pa.Table, dimension: int) -> np.ndarray:
-    """The vectors, each scaled by a power of two, which changes no cosine and keeps their squares finite."""
-    matrix = rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimension)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+def _side_by_side(pivots: np.ndarray) -> np.ndarray:
+    """The pivots at unit length, grouped around a few of them, so that a query's files tend to share their shards."""
+    units = unit_rows(pivots)
+    return units[np.argsort(nearest_pivots(units, units[: math.isqrt(len(units))], 1)[:, 0], kind="stable")]
+
 
+def _in_shards(postings: DataFrame, sizes: np.ndarray, shard_rows: int) -> DataFrame:
+    """Add the ``shard`` of each posting, from a hashed place within its file."""
+    rows = zip(range(len(sizes)), offsets_of(sizes).tolist(), sizes.tolist())
+    files = small_frame(postings.sparkSession, rows, "pivot int, start bigint, size bigint")
+    shard = F.expr(f"(start + pmod(xxhash64(vec_id), size)) DIV {shard_rows}")
+    return postings.join(F.broadcast(files), "pivot").select(shard.alias("shard"), *_DESCRIBED)
 
-def _unit(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
+def _route(
+    rows: pa.RecordBatch, pivots: np.ndarray, bounds: np.ndarray, n_files: int, settings: IndexSettings
+) -> pa.RecordBatch:
+    queries, filled = _describe(rows, pivots, settings), np.flatnonzero(np.diff(bounds))
+    files = np.sort(filled[nearest_pivots(queries.vectors, pivots[filled], n_files)])
+    first_shard = bounds[files].ravel() // settings.shard_rows
+    n_shards = (bounds[files + 1].ravel() - 1) // settings.shard_rows - first_shard + 1
+    query, place = np.divmod(np.repeat(np.arange(files.size), n_shards), max(files.shape[1], 1))
+    shard = np.arange(len(query)) + np.repeat(first_shard - offsets_of(n_shards)[:-1], n_shards)
+
+    opens = np.flatnonzero(opens_run(query, shard))
+    lists = pa.ListArray.from_arrays(np.append(opens, len(query)), files[query, place].astype(np.int32))
+    return pa.record_batch([shard[opens], lists, *_packed(queries.take(query[opens]))], schema=_VISITS)
+
+
+def _describe(rows: pa.RecordBatch | pa.Table, pivots: np.ndarray, settings: IndexSettings) -> Described:
+    matrix = _matrix(rows, pivots.shape[1])
+    return Described(rows["vec_id"].to_numpy(), nearest_pivots(matrix, pivots, settings.permutation_length), matrix)
+
+
+def _matrix(rows: pa.RecordBatch | pa.Table, dimension: int) -> np.ndarray:
+    """The vectors, each scaled by a power of two, which changes no cosine and keeps their squares finite."""
+    matrix = pa.table(rows)["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimension)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
-def _permutations(matrix: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
-    """The ``length`` nearest pivots of each vector, nearest first."""
-    chunks = np.array_split(matrix, math.ceil(len(matrix) / 1024))
-    return np.vstack([np.argsort(-chunk @ pivots.T, axis=1)[:, :length].astype(np.int32) for chunk in chunks])
 
+def _packed(described: Described) -> list:
+    """The columns of ``_DESCRIBED``. Spark moves a row's bytes much faster than its numbers."""
+    return [described.ids, *([row.tobytes() for row in matrix] for matrix in described[1:])]
 
-def _packed(schema: pa.Schema, rows: pa.Table, *arrays: np.ndarray) -> pa.Table:
-    """One row that holds a part's number, its ids and some flattened arrays."""
-    lists = [[array.ravel()] for array in (rows["vec_id"].to_numpy(), *arrays)]
-    return pa.table([rows["part"][:1], *lists], names=schema.names).cast(schema)
 
+def _unpacked(rows: pa.Table) -> Described:
+    def matrix(name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(rows[name].to_pylist()), kind).reshape(len(rows), -1)
 
-def _unpacked(row: pa.Table) -> dict[str, np.ndarray]:
-    return {field.name: row[field.name][0].values.to_numpy() for field in row.schema if pa.types.is_list(field.type)}
+    return Described(rows["vec_id"].to_numpy(), matrix("permutation", np.uint16), matrix("vector", np.float64))

@@ -2,11 +2,13 @@
 
 import random
 import re
+import unicodedata
 
 import pytest
 
 from tests.llm.corpus import ODD_DOCUMENTS, in_order, prose, table, tuples
 from tests.support import keyed, plan_of, spark_settings
+from tillwise.llm.documents import WORD
 from tillwise.llm.line_dedup import Repeats, find_repeats, remove_repeats
 
 
@@ -19,7 +21,7 @@ def test_every_line_stays_only_where_it_first_occurs(spark):
     pool = [prose(draw.randint(1, 6), seed) for seed in range(150)] + ["the hot line"] * 50
     rows = [(doc_id, "\n".join(draw.choices(pool, k=draw.randint(1, 6)))) for doc_id in draw.sample(range(999), 120)]
     with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
-        found = keyed(find_repeats(table(spark, rows), Repeats(min_words=1)), "doc_id")
+        found = keyed(find_repeats(table(spark, rows)), "doc_id")
 
     seen = set()
     for doc_id, text in sorted(rows):
@@ -29,7 +31,7 @@ def test_every_line_stays_only_where_it_first_occurs(spark):
 
 
 @pytest.mark.parametrize("batch_rows", [1, 1000])
-def test_by_default_only_very_short_lines_of_few_documents_are_spared(spark, batch_rows):
+def test_a_floor_spares_only_very_short_lines_of_few_documents(spark, batch_rows):
     # Each line with the number of documents that hold it, and whether its later copies stay.
     cases = [(prose(9, 1), 30, False), (prose(4, 2), 2, False), ("Menu", 30, False), ("Back to top", 5, False)]
     cases += [("Thank you all", 4, True), (f"Note\n{prose(5, 3)}", 2, False)]
@@ -42,7 +44,7 @@ def test_by_default_only_very_short_lines_of_few_documents_are_spared(spark, bat
     # Rows that agree in id and text count as one document.
     docs = table(spark, rows * 2)
     with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
-        assert tuples(remove_repeats(docs), "doc_id", "text") == in_order([*expected] * 2)
+        assert tuples(remove_repeats(docs, Repeats(min_words=4)), "doc_id", "text") == in_order([*expected] * 2)
 
 
 def test_normalisation_and_original_offsets(spark):
@@ -57,8 +59,8 @@ def test_normalisation_and_original_offsets(spark):
     found = keyed(find_repeats(table(spark, rows)), "doc_id")
     texts = {doc_id: row["text"] for doc_id, row in found.items()}
     assert texts == {None: "", 1: rows[1][1], 2: "😀 start\n\nend", 3: "title"}
-    last_line = {"start": rows[2][1].rindex("\n"), "end": len(rows[2][1])}
-    assert found[2]["removed_spans"] == [{"start": 7, "end": 8 + len(respelt)}, last_line]
+    last_line = {"start": rows[2][1].rindex("\n"), "end": len(rows[2][1]), "unit": "line"}
+    assert found[2]["removed_spans"] == [{"start": 7, "end": 8 + len(respelt), "unit": "line"}, last_line]
     assert (found[2]["n_removed_words"], found[2]["n_removed_chars"]) == (39, 2 + len(respelt) + len(short_line))
 
 
@@ -100,6 +102,24 @@ def test_exactly_the_words_of_repeated_windows_and_lines_go(spark, anchor_words,
     assert found == expected
 
 
+@pytest.mark.parametrize("lines_only", [False, True])
+def test_line_spans_alone_equal_a_reading_line_by_line(spark, sample_dir, lines_only):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    found, seen = keyed(find_repeats(docs, Repeats(lines_only=lines_only)), "doc_id"), set()
+    for doc_id, text in tuples(docs.dropna(subset="text"), "doc_id", "text"):
+        kept = []
+        for line in text.split("\n"):
+            normalised = tuple(WORD.findall(unicodedata.normalize("NFC", line).casefold()))
+            kept += [] if normalised in seen else WORD.findall(line)
+            seen.add(normalised)
+        spans = found[doc_id]["removed_spans"]
+        assert WORD.findall(without(text, [span for span in spans if span["unit"] == "line"])) == kept
+        assert found[doc_id]["n_line_words"] == len(WORD.findall(text)) - len(kept)
+        assert found[doc_id]["text"] == without(text, spans)
+    units = {span["unit"] for row in found.values() for span in row["removed_spans"]}
+    assert units == ({"line"} if lines_only else {"line", "passage"})
+
+
 def test_the_texts_are_shuffled_once(spark, sample_dir):
     remaining = remove_repeats(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     remaining.collect()

@@ -1,22 +1,25 @@
 """Removing lines and passages that occurred earlier in the corpus, by grouping the digests of normalised units.
 
-Every line is a unit. A passage that was pasted into the middle of a line matches no line, so every window of as many
-words is a unit too. There is one for each word, which would be too many to shuffle, so they first travel in runs: each
-window picks as its anchor the shorter stretch within it that has the lowest hash, and neighbours with one anchor form
-a run. Equal windows pick equal anchors. A run that equals an earlier one is thus repeated whole, and one that is alone
-with its anchor holds nothing repeated. Only where different runs share an anchor, at the ends of shared passages, are
-the windows compared one by one, in a second grouping.
+Every line is a unit. Its earliest occurrence stays and all others go, whatever else the texts share.
+
+A passage that was pasted into the middle of a line matches no line. As a supplement, which is reported apart and can be
+switched off, every window of many words is therefore a unit of a second kind. There is one for each word, which would
+be too many to shuffle, so they first travel in runs: each window picks as its anchor the shorter stretch within it that
+has the lowest hash, and neighbours with one anchor form a run. Equal windows pick equal anchors. A run that equals an
+earlier one is thus repeated whole, and one that is alone with its anchor holds nothing repeated. Only where different
+runs share an anchor, at the ends of shared passages, are the windows compared one by one, in a second grouping.
 
 A task settles what it can among its own rows and passes on one occurrence per anchor. A line that a third of all
 documents hold therefore reaches the global grouping only once per batch of rows. A very short line is passed on from
 as many documents of a batch as it takes to prove it common, so that decision is exact for the whole corpus.
 """
 
+import re
 import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,42 +48,42 @@ _WORDS_APART = 2**32
 
 _OCCURRENCES = pa.schema(
     dict.fromkeys(("anchor", "digest", *KEY, "start", "end"), pa.int64())
-    | dict.fromkeys(("contested", "settled"), pa.bool_())
+    | dict.fromkeys(("is_line", "contested", "settled"), pa.bool_())
 )
 _CUT_TEXT = pa.schema(
     {
         "text": pa.string(),
         "n_removed_words": pa.int64(),
         "n_removed_chars": pa.int64(),
-        "removed_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        "removed_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "unit": pa.string()})),
+        "n_line_words": pa.int64(),
     }
 )
+# While a text is cut, each of its words is marked by the initial of the unit that removes it, or by a space.
+_STRETCH, _PIECE = re.compile(rb"[lp]+"), re.compile(rb"(?P<line>l+)|(?P<passage>p+)")
 
 
 @dataclass(frozen=True)
 class Repeats:
     """What counts as a repeat. Lengths are in words.
 
-    Every later copy of a line goes, unless it may be there by chance: a line of under ``min_words`` that fewer than
-    ``min_documents`` of all documents hold stays once in each, provided that it adjoins no other repeat. If either is
-    1, no line is spared. A shared passage of ``passage_words`` or more goes from its first word to its last, wherever
-    it starts; within a line, nothing shorter is touched.
-    ``anchor_words`` only divides the work between the two groupings and never changes the result.
+    Every later copy of a line goes. To spare lines that may be there by chance, raise ``min_words``: a shorter line
+    that fewer than ``min_documents`` documents hold then stays once in each, unless it adjoins another repeated line.
+
+    Without ``lines_only``, a shared passage of ``passage_words`` or more goes too, from its first word to its last,
+    wherever it starts. ``anchor_words`` only divides the work between the two groupings and never changes the result.
     """
 
-    min_words: int = 4
+    min_words: int = 1
     passage_words: int = 50
     anchor_words: int = 20
     min_documents: int = 5
+    lines_only: bool = False
 
     def __post_init__(self) -> None:
         if not 1 <= self.anchor_words <= self.passage_words:
             raise SettingsError("needs 1 <= anchor_words <= passage_words")
 
-    def is_short(self, n_words: np.ndarray | Column) -> np.ndarray | Column:
-        """Whether units of these lengths are lines that documents may share by chance."""
-        return n_words < min(self.min_words, self.passage_words)
-
 
 DEFAULT_REPEATS = Repeats()
 
@@ -90,7 +93,8 @@ def find_repeats(docs: DataFrame, repeats: Repeats = DEFAULT_REPEATS) -> DataFra
 
     Units are compared without regard to case, white space and Unicode composition. The occurrence in the document
     with the lowest id stays, and within a document the first. ``removed_spans`` are code point offsets into the
-    original text, from 0 with the end excluded; ``n_removed_words`` and ``n_removed_chars`` sum them up.
+    original text, from 0 with the end excluded; ``n_removed_words`` and ``n_removed_chars`` sum them up. The ``unit``
+    of a span is ``line`` for repeated lines, which have ``n_line_words``, and ``passage`` for what goes beyond them.
 
     Null and blank texts come back as they are, and long texts are searched whole. Null ids rank last. Rows that agree
     in id and text are one document and all get its result.
@@ -127,6 +131,8 @@ def _with_repeated_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
     texts = docs.select(*key_columns(), text_bytes())
     runs = staged(_compare(texts, _lines_and_runs, repeats), "repeated-runs")
     judged = KeyedRows.of(docs).joined(runs, "left")
+    if repeats.lines_only:
+        return judged.rows.select("document", F.col("repeated").alias("spans"))
 
     # Catalyst prunes no fields through a lambda, so both readers of ``judged`` ask for the same shuffle and share it.
     text = F.transform(F.array("document"), lambda row: row["text"])[0]
@@ -149,16 +155,17 @@ def _compare(texts: DataFrame, find_units: Callable[..., np.ndarray], repeats: R
     differs = F.min("digest").over(same_anchor) != F.max("digest").over(same_anchor)
     same_unit = Window.partitionBy("anchor", "digest")
     is_rare = F.max("copy_no").over(same_unit) < repeats.min_documents
+    is_short_line = F.col("is_line") & (F.col("end") - F.col("start") < repeats.min_words)
     repeated = F.col("repeated")
     return (
         occurrences.withColumn("has_rival", F.max("contested").over(same_anchor) | differs)
         .withColumn("copy_no", F.dense_rank().over(same_unit.orderBy(*KEY, "start")))
-        .withColumn("by_chance", ~F.col("settled") & repeats.is_short(F.col("end") - F.col("start")) & is_rare)
+        .withColumn("by_chance", ~F.col("settled") & is_short_line & is_rare)
         .withColumn("repeated", F.when(F.col("settled"), ~F.col("contested")).otherwise(F.col("copy_no") > 1))
         .where(repeated | F.col("has_rival"))
         .groupBy(*KEY)
         .agg(
-            F.collect_set(F.when(repeated, F.struct("start", "end", "by_chance"))).alias("repeated"),
+            F.collect_set(F.when(repeated, F.struct("start", "end", "is_line", "by_chance"))).alias("repeated"),
             F.collect_set(F.when(~repeated, F.struct("start", "end"))).alias("unsure"),
         )
     )
@@ -177,37 +184,40 @@ def _occurrences(batches: Batches, find_units: Callable[..., np.ndarray], repeat
         owners = np.repeat(np.arange(len(keys)), [len(found) for found in units])
         units = np.concatenate(units)
         order = np.lexsort((units[:, 1], units[:, 0]))
-        owners, (anchors, digests, starts, ends) = owners[order], units[order].T
+        owners, (anchors, digests, starts, ends, is_line) = owners[order], units[order].T
+        is_line = is_line.astype(bool)
 
         is_new, leads = opens_run(anchors, digests), opens_run(anchors)
         rivals = is_new & ~leads
         opens_document = opens_run(anchors, digests, owners)
         document_no = np.cumsum(opens_document)
         n_earlier = document_no - np.maximum.accumulate(document_no * is_new)
-        counted = opens_document & (n_earlier < repeats.min_documents) & repeats.is_short(ends - starts)
+        counted = opens_document & (n_earlier < repeats.min_documents) & is_line & (ends - starts < repeats.min_words)
         passed, later = leads | counted, ~is_new & ~counted
         contested = np.isin(anchors[passed], anchors[rivals])
         leaders = [anchors[passed], digests[passed], *keys[owners[passed]].T, starts[passed], ends[passed]]
-        yield pa.record_batch([*leaders, contested, np.zeros_like(contested)], schema=_OCCURRENCES)
-        yield _settled(keys[owners[rivals]], starts[rivals], ends[rivals], contested=True)
+        yield pa.record_batch([*leaders, is_line[passed], contested, np.zeros_like(contested)], schema=_OCCURRENCES)
+        yield _settled(keys[owners[rivals]], starts[rivals], ends[rivals], is_line=False, contested=True)
 
-        origins = owners[later] * _WORDS_APART
-        starts, ends = union_of_spans(origins + starts[later], origins + ends[later])
-        yield _settled(keys[starts // _WORDS_APART], starts % _WORDS_APART, ends % _WORDS_APART, contested=False)
+        for of_lines in (True, False):
+            copies = later & (is_line == of_lines)
+            first, end = union_of_spans(*(owners[copies] * _WORDS_APART + at[copies] for at in (starts, ends)))
+            owner, first = np.divmod(first, _WORDS_APART)
+            yield _settled(keys[owner], first, end % _WORDS_APART, is_line=of_lines, contested=False)
 
 
-def _settled(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray, contested: bool) -> pa.RecordBatch:
+def _settled(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray, is_line: bool, contested: bool) -> pa.RecordBatch:
     """Spans that carry their document's key in place of anchor and digest, which spreads them over all tasks."""
     place, variant = keys.T
-    flags = np.full(len(keys), contested), np.ones(len(keys), bool)
+    flags = (np.full(len(keys), flag) for flag in (is_line, contested, True))
     return pa.record_batch([variant, place, place, variant, starts, ends, *flags], schema=_OCCURRENCES)
 
 
 def _lines_and_runs(text: bytes, repeats: Repeats) -> np.ndarray:
     """The units of the first grouping: every line that has a word, and every run of windows."""
     words, line_bounds = _normalised_words(text)
-    lines = _units(words, line_bounds[:-1], line_bounds[1:])
-    if len(words) < repeats.passage_words:
+    lines = _units(words, line_bounds[:-1], line_bounds[1:], is_line=True)
+    if repeats.lines_only or len(words) < repeats.passage_words:
         return lines
     totals = np.cumsum(np.append(np.uint64(0), words))
     hashes = totals[repeats.anchor_words :] - totals[: -repeats.anchor_words]
@@ -233,31 +243,40 @@ def _normalised_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return words, offsets_of([len(line) for line in lines if line])
 
 
-def _units(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A row for each span of words: the halves of its hash, as anchor and digest, then its first word and its end."""
+def _units(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, is_line: bool = False) -> np.ndarray:
+    """A row for each span of words: the halves of its hash, as anchor and digest, its start, its end and its kind."""
     view = memoryview(words)
     hashes = [xxh3_128_digest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
-    return np.column_stack([np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2), starts, ends])
+    halves = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2)
+    return np.column_stack([halves, starts, ends, np.full(len(starts), is_line)])
 
 
 def _cut(stored: pa.Scalar, units: pa.StructArray | None) -> tuple:
     """A row of ``_CUT_TEXT``, with a null text if nothing is removed."""
-    stretches = _stretches(units) if units else []
-    if not stretches:
-        return None, 0, 0, []
-    text = stored.as_py()
+    marks = _marks(units) if units else b""
+    if not marks.strip():
+        return None, 0, 0, [], 0
+    text, spans = stored.as_py(), []
     words = [word.span() for word in WORD.finditer(text)]
-    spans = [_char_span(text, words, first, end) for first, end in stretches]
-    edges = [0, *chain.from_iterable(spans), len(text)]
+    for stretch in _STRETCH.finditer(marks):
+        start, end = _char_span(text, words, *stretch.span())
+        pieces = list(_PIECE.finditer(marks, *stretch.span()))
+        cuts = pairwise([start, *(words[piece.start()][0] for piece in pieces[1:]), end])
+        spans += [(*span, piece.lastgroup) for span, piece in zip(cuts, pieces, strict=True)]
+    edges = [0, *chain.from_iterable(span[:2] for span in spans), len(text)]
     kept = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
-    return kept, sum(end - first for first, end in stretches), len(text) - len(kept), spans
-
-
-def _stretches(units: pa.StructArray) -> list[tuple[int, int]]:
-    """The spans that adjoining repeated units merge into, but for those that are one line shared by chance."""
-    starts, ends, by_chance = (field.to_numpy(zero_copy_only=False) for field in units.flatten())
-    spared = set(zip(starts[by_chance], ends[by_chance], strict=True))
-    return [stretch for stretch in zip(*union_of_spans(starts, ends), strict=True) if stretch not in spared]
+    return kept, len(marks) - marks.count(b" "), len(text) - len(kept), spans, marks.count(b"l")
+
+
+def _marks(units: pa.StructArray) -> bytes:
+    """The mark of each word up to the last repeated one. A line shared by chance has none if it stands alone."""
+    starts, ends, is_line, by_chance = (field.to_numpy(zero_copy_only=False) for field in units.flatten())
+    marks, spared = np.full(ends.max(), b" "), set(zip(starts[by_chance], ends[by_chance], strict=True))
+    for start, end in zip(starts[~is_line], ends[~is_line], strict=True):
+        marks[start:end] = b"p"
+    for start, end in set(zip(*union_of_spans(starts[is_line], ends[is_line]), strict=True)) - spared:
+        marks[start:end] = b"l"
+    return marks.tobytes()
 
 
 def _char_span(text: str, words: list[tuple[int, int]], first: int, end: int) -> tuple[int, int]:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero
-from tillwise.llm.documents import look_up
+from tillwise.llm.documents import look_up, row_no
 from tillwise.llm.page_tokens import HEADER_KINDS, HEADINGS, Block, Element, Page
 from tillwise.llm.tasks import Batches, batch_of_rows, in_slices, map_batches
 from tillwise.sources.tables import staged
@@ -80,7 +80,8 @@ def deduce_templates(pages: DataFrame, deduction: Deduction = DEFAULT_DEDUCTION)
     A class has its ``tokens`` in order, its ``n_pages``, and its place in the template: after ``gap`` tokens of the
     class ``parent_id``, both null at the root. ``article_slots`` are those of its elements that hold the article.
     """
-    outlines = staged(map_batches(_by_host(pages).where("host != ''"), _outline, _OUTLINES), "outlines")
+    outlines = map_batches(_by_host(pages).where("host != ''"), _outline, _OUTLINES)
+    outlines = staged(outlines.withColumn("row_no", row_no()), "outlines")
     classes = staged(_equivalence_classes(outlines, deduction), "classes")
     candidates = classes.withColumn("article_slots", F.array().cast("array<long>"))
     fits = map_batches(_with_templates(outlines.drop("story", "counts"), candidates).dropna(), _fit_classes, _FITS)
@@ -125,7 +126,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     broken, very long or very deep html is read to its end. Repeated rows and null ids each get their row.
     """
     ids = F.col("page_id").cast("long"), F.make_valid_utf8(F.col("url").cast("string")).alias("url")
-    return map_batches(_with_templates(_by_host(pages, *ids), templates), _extract, _TEXTS)
+    numbered = _by_host(pages, *ids).withColumn("row_no", F.xxhash64("page_id", "page")).drop("page")
+    return map_batches(_with_templates(numbered, templates), _extract, _TEXTS)
 
 
 def _by_host(pages: DataFrame, *carried: Column) -> DataFrame:
@@ -140,7 +142,7 @@ def _with_templates(pages: DataFrame, classes: DataFrame) -> DataFrame:
     templates = staged(classes.groupBy("host").agg(as_json.alias("template")), "host-templates")
     if templates.agg(or_zero(F.sum(F.octet_length(F.concat("host", "template"))))).first()[0] <= MAX_BROADCAST_BYTES:
         return pages.join(F.broadcast(templates), "host", "left")
-    return look_up(pages, templates, "host", spread_by="page")
+    return look_up(pages, templates, "host", spread_by="row_no")
 
 
 def _outline(batches: Batches) -> Batches:

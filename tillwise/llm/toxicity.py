@@ -48,13 +48,12 @@ _SCORES = pa.schema({"doc_id": pa.int64(), "score": pa.float64(), "offending_sen
 class ToxicityTraining:
     """The fit sees at most ``max_documents`` labelled documents, drawn by ``seed``, and each of them whole.
 
-    A cue must be ``min_lift`` times as common in toxic documents as in clean ones, with a G statistic of at least
-    ``min_evidence``; the ``max_cues`` with the most evidence get a weight. ``sparsity`` is the price of a unit of
-    weight in log-likelihood, and ``bias`` is where the logistic curve starts.
+    Every cue of that sample gets a weight if it is ``min_lift`` times as common in toxic documents as in clean ones,
+    with a G statistic of at least ``min_evidence``. ``sparsity`` is the price of a unit of weight in log-likelihood,
+    and ``bias`` is where the logistic curve starts.
     """
 
     max_documents: int = 40_000
-    max_cues: int = 20_000
     min_lift: float = 3.0
     min_evidence: float = 8.0
     sparsity: float = 0.5
@@ -191,9 +190,8 @@ def _screen_cues(examples: DataFrame, training: ToxicityTraining) -> tuple[list[
         .where(F.col("n_toxic") / n_toxic >= training.min_lift * F.col("n_clean") / n_clean)
         .select("cue", evidence.alias("evidence"))
         .where(F.col("evidence") >= training.min_evidence)
-        .orderBy(F.desc("evidence"), "cue")
-        .limit(training.max_cues)
         .toArrow()
+        .sort_by([("evidence", "descending"), ("cue", "ascending")])
     )
     return chosen["cue"].to_pylist(), chosen["evidence"].to_numpy()
 

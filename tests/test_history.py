@@ -12,9 +12,9 @@ from tests.support import assert_same_rows, keyed, plan_of, rows_of, spark_setti
 from tests.tables import line, profile, write_tables
 from tillwise.errors import DataError, SettingsError
 from tillwise.operators import card_sets
-from tillwise.operators.features import SET, in_sets, unscored_features
-from tillwise.operators.rollup import month_end_features
-from tillwise.operators.totals import monthly_totals, months_of
+from tillwise.operators.features import SET, card_features
+from tillwise.operators.rollup import month_end_features, profiles_through
+from tillwise.operators.totals import bought_since, merge_from, monthly_totals, months_of
 from tillwise.plans import history
 from tillwise.plans.features_sql import PERIOD_PROFILES_SQL
 from tillwise.plans.history_sql import MONTHLY_TOTALS_SQL, RETENTION_SQL
@@ -22,9 +22,17 @@ from tillwise.plans.ingest import read_clean_lines
 from tillwise.schemas import FEATURES
 from tillwise.settings import DEFAULT_VOCABULARY, Vocabulary
 from tillwise.sources.storage import read_report
+from tillwise.sources.tables import staged
 from tillwise.sources.totals_store import TotalsStore
 
 
+def rebuilt_from_lines(lines, sets, as_of):
+    """Profiles without totals: each line is copied to its sets, and a card counts as another card in each set."""
+    copied = lines.withColumn(SET, F.explode(sets)).withColumn("card_code", F.concat(SET, F.lit("|"), "card_code"))
+    parts = F.split("card_code", r"\|", 2)
+    return card_features(copied, as_of).withColumns({SET: parts[0], "card_code": parts[1], "icb_score": F.lit(0.0)})
+
+
 def test_deliveries_merge_in_any_order_and_count_once_despite_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     lines, store = pq.read_table(awkward_dir / "ticket_lines.parquet").to_pylist(), tmp_path / "store"
     random.Random(0).shuffle(lines)
@@ -75,11 +83,28 @@ def test_every_month_end_equals_a_rebuild_from_the_lines_so_far(spark, awkward_d
     assert len(months) > 6 and len(re.findall(r"^\(\d+\) Scan parquet", plan_of(snapshots), re.MULTILINE)) == 1
 
     ends = F.filter(F.transform(F.lit(months), F.last_day), lambda end: end >= F.col("transaction_date"))
-    rebuilt = unscored_features(in_sets(lines, ends), epoch, DEFAULT_VOCABULARY)
+    rebuilt = rebuilt_from_lines(lines, ends, epoch).withColumn(SET, F.to_date(SET))
     rebuilt = rebuilt.withColumn("recency_days", F.col("recency_days") + F.unix_date(SET))
     assert_same_rows(rows_of(snapshots), rows_of(rebuilt.select(SET, "card_code", *FEATURES)))
 
 
+def test_periods_that_end_inside_a_month_equal_a_rebuild_from_their_lines(spark, awkward_dir):
+    lines, as_of = read_clean_lines(spark, awkward_dir), date(2025, 9, 30)
+    last_days = {"none": date(1990, 1, 1), "spring": date(2025, 4, 17), "autumn": date(2025, 10, 1)}
+    found = profiles_through(lines, last_days, as_of, DEFAULT_VOCABULARY)
+    sets = F.array(*(F.when(F.col("transaction_date") <= day, name) for name, day in last_days.items()))
+    rebuilt = rebuilt_from_lines(lines, F.array_compact(sets), as_of)
+    assert_same_rows(rows_of(found), rows_of(rebuilt.select(*found.columns)))
+
+
+def test_a_merge_of_recent_months_leaves_most_of_the_history_unshuffled(spark, sample_dir):
+    totals, december = staged(monthly_totals(read_clean_lines(spark, sample_dir)), "totals"), date(2025, 12, 1)
+    needed = bought_since(totals, december)
+    is_old_ticket = (F.col("sales_month") < december) & (F.col("dimension") == "ticket_id")
+    assert needed.where(is_old_ticket).count() < 0.03 * totals.where(is_old_ticket).count()
+    assert_same_rows(rows_of(merge_from(needed, december)), rows_of(merge_from(totals, december)))
+
+
 def test_retention_over_many_sparse_blocks_and_from_the_stored_sets_alone(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(card_sets, "CARDS_PER_SHARD", 2)
     expected, march, august = sql_rows(awkward_dir, RETENTION_SQL), date(2025, 3, 1), date(2025, 8, 1)

@@ -17,9 +17,9 @@ from tests.support import plan_of, spark_settings
 from tests.tables import line, profile, spend_model, write_file, write_tables
 from tillwise.errors import SettingsError
 from tillwise.operators.bounded import MAX_BROADCAST_ROWS
-from tillwise.operators.features import in_sets, unscored_features
 from tillwise.operators.personas import card_records
 from tillwise.operators.purchases import replayed_lines, ticket_totals
+from tillwise.operators.rollup import profiles_through
 from tillwise.plans import exploration, features, migrations, modelling, personas, quality, replay, value
 from tillwise.plans.ingest import clean_ticket_lines, read_clean_lines
 from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_ECONOMICS, DEFAULT_VOCABULARY
@@ -89,9 +89,9 @@ def test_scoring_cards_needs_no_join_and_is_not_repeated(spark, sample_dir):
 
 def test_no_aggregate_sorts_the_lines(spark, sample_dir):
     lines = read_clean_lines(spark, sample_dir)
-    both_sets = unscored_features(in_sets(lines, F.lit(["full", "train"])), date.max, DEFAULT_VOCABULARY)
+    both_sets = profiles_through(lines, {"full": date.max, "train": date(2025, 6, 30)}, date.max, DEFAULT_VOCABULARY)
     tickets = ticket_totals(replayed_lines(lines, DEFAULT_CALENDAR), DEFAULT_CALENDAR)
-    for frame, n_scans in ((both_sets, 4), (tickets, 1)):
+    for frame, n_scans in ((both_sets, 2), (tickets, 1)):
         nodes = re.findall(r"(\w+Aggregate|Scan parquet) +\(", plan_of(frame))
         assert [node for node, below in pairwise(nodes) if below == "Scan parquet"] == ["HashAggregate"] * n_scans
 

@@ -3,19 +3,16 @@
 No step gathers a card's lines. Each starts with a partial aggregation on a finer key (card and ticket, card and brand,
 card and month), so a card with a third of all lines is spread over every task. The only lists built per card are its
 purchase days and months, which the calendar bounds. The parts meet in joins that reuse their partitioning by card.
-
-Lines may carry a ``feature_set``. Each set is then described by its own lines alone, but all sets share every scan and
-shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import array_sum, last_known, mean_where, or_zero, ratio_or_zero, sum_where
+from tillwise.functions.columns import array_sum, last_known, mean_where, or_zero, ratio_or_zero, record, sum_where
 from tillwise.functions.parsing import mentions_any
 from tillwise.operators.bounded import never_broadcast
 from tillwise.operators.cleaning import carded
@@ -60,20 +57,19 @@ def card_features(
     return _side_by_side(*parts).selectExpr("card_code", *as_doubles(), *ATTRIBUTES)
 
 
-def unscored_features(lines: DataFrame, as_of: date, vocabulary: Vocabulary) -> DataFrame:
-    """``card_features`` with a curiosity score of 0, which is all that depends on a card's own lines alone."""
-    parts = (
-        _ticket_figures(lines, as_of, vocabulary),
-        _facet_figures(lines, list(FACET_FIGURES)).withColumn("icb_score", F.lit(0.0)),
-        _monthly_figures(lines, vocabulary),
-        latest_attributes(lines),
-    )
-    return _side_by_side(*parts).selectExpr(*_owner(lines), *as_doubles(), *ATTRIBUTES)
-
+def aggregate_by_set(
+    rows: DataFrame, keys: Sequence[str], merges: Mapping[str, Callable[[Column], Column]], sets: Mapping[str, Column]
+) -> DataFrame:
+    """Per key and ``feature_set`` with rows, some columns merged over the rows that meet the condition of that set.
 
-def in_sets(lines: DataFrame, sets: Column) -> DataFrame:
-    """The lines with a ``feature_set``, once for each of the few sets that the array ``sets`` names for them."""
-    return carded(lines).withColumn(SET, F.explode(sets))
+    The few sets may overlap. They are aggregated side by side, so no row is copied and a key is shuffled only once.
+    """
+    figures = (
+        record(**{SET: name}, **{column: merge(F.when(belongs, F.col(column))) for column, merge in merges.items()})
+        for name, belongs in sets.items()
+    )
+    side_by_side = rows.groupBy(*keys).agg(F.array(*figures).alias("sets"))
+    return side_by_side.select(*keys, F.inline("sets")).dropna("all", subset=list(merges))
 
 
 def rfm(lines: DataFrame, as_of: date) -> DataFrame:
@@ -108,8 +104,14 @@ def latest_attributes(lines: DataFrame) -> DataFrame:
 
     Spark sorts to pick among texts, so lines are first reduced to the few combinations of values that a card has had.
     """
-    combinations = carded(lines).groupBy(*_owner(lines), *ATTRIBUTES).agg(F.max("row_no").alias("row_no"))
-    return combinations.groupBy(*_owner(lines)).agg(*(last_known(name, "row_no").alias(name) for name in ATTRIBUTES))
+    combinations = carded(lines).groupBy("card_code", *ATTRIBUTES).agg(F.max("row_no").alias("row_no"))
+    return _last_known_attributes(combinations, "card_code")
+
+
+def latest_attributes_by_set(lines: DataFrame, sets: Mapping[str, Column]) -> DataFrame:
+    """``latest_attributes`` for each ``feature_set``, from the lines that meet its condition."""
+    combinations = aggregate_by_set(carded(lines), ("card_code", *ATTRIBUTES), {"row_no": F.max}, sets)
+    return _last_known_attributes(combinations, SET, "card_code")
 
 
 def with_curiosity(
@@ -167,12 +169,12 @@ def with_trend(cards: DataFrame) -> DataFrame:
     return cards.withColumn("slope", slope).withColumn("trend_spend_monthly", trend).drop("slope")
 
 
-def _owner(rows: DataFrame) -> list[str]:
-    return [SET, "card_code"] if SET in rows.columns else ["card_code"]
+def _last_known_attributes(combinations: DataFrame, *owner: str) -> DataFrame:
+    return combinations.groupBy(*owner).agg(*(last_known(name, "row_no").alias(name) for name in ATTRIBUTES))
 
 
 def _side_by_side(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda left, right: left.join(never_broadcast(right), _owner(left), "left"), parts)
+    return reduce(lambda left, right: left.join(never_broadcast(right), "card_code", "left"), parts)
 
 
 def _ticket_figures(
@@ -181,7 +183,7 @@ def _ticket_figures(
     """Everything that follows from a card's tickets. Lines without a ticket count for money and recency only."""
     tickets = (
         carded(lines)
-        .groupBy(*_owner(lines), "ticket_id")
+        .groupBy("card_code", "ticket_id")
         .agg(
             F.sum("sales_eur").alias("sales"),
             F.sum("discount_eur").alias("discount"),
@@ -193,7 +195,7 @@ def _ticket_figures(
     )
     is_ticket = F.col("ticket_id").isNotNull()
     n_tickets = F.count("ticket_id")
-    cards = tickets.groupBy(*_owner(lines)).agg(
+    cards = tickets.groupBy("card_code").agg(
         F.date_diff(F.lit(as_of), F.max("last_date")).alias("recency_days"),
         n_tickets.alias("frequency"),
         F.sum("sales").alias("monetary"),
@@ -212,8 +214,8 @@ def _facet_figures(lines: DataFrame, facets: Sequence[str]) -> DataFrame:
     """How a card's spend is spread over the non-null values of each facet, all facets in one aggregation."""
     spend = (
         carded(lines)
-        .select(*_owner(lines), "sales_eur", F.posexplode(F.array(*facets)).alias("facet", "item"))
-        .groupBy(*_owner(lines), "facet", "item")
+        .select("card_code", "sales_eur", F.posexplode(F.array(*facets)).alias("facet", "item"))
+        .groupBy("card_code", "facet", "item")
         .agg(F.sum("sales_eur").alias("sales"))
     )
     sales, figures = F.col("sales"), []
@@ -225,7 +227,7 @@ def _facet_figures(lines: DataFrame, facets: Sequence[str]) -> DataFrame:
         entropy = F.greatest(F.log2(total) - F.sum(paid * F.log2(paid)) / total, F.lit(0.0))
         measures = (F.count_if(is_item), F.when(largest < total, entropy).otherwise(0.0), ratio_or_zero(largest, total))
         figures += [measure.alias(name) for measure, name in zip(measures, FACET_FIGURES[facet])]
-    cards = spend.groupBy(*_owner(lines)).agg(*figures)
+    cards = spend.groupBy("card_code").agg(*figures)
     if "channel" in facets:
         cards = cards.withColumn("is_omnichannel", (F.col("nb_channels") >= 2).cast("int"))
     return cards
@@ -238,9 +240,9 @@ def _monthly_figures(lines: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULA
     shares = (ratio_or_zero(F.sum(name), F.sum("sales")).alias(name) for name in markets)
     cards = (
         carded(lines)
-        .groupBy(*_owner(lines), F.trunc("transaction_date", "month").alias("month"))
+        .groupBy("card_code", F.trunc("transaction_date", "month").alias("month"))
         .agg(F.sum("sales_eur").alias("sales"), *market_sales)
-        .groupBy(*_owner(lines))
+        .groupBy("card_code")
         .agg(F.sort_array(F.collect_list(F.struct("month", "sales"))).alias("months"), *shares)
     )
-    return with_trend(cards).select(*_owner(lines), *markets, "trend_spend_monthly")
+    return with_trend(cards).select("card_code", *markets, "trend_spend_monthly")

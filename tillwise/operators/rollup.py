@@ -16,8 +16,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero, ratio_or_zero
-from tillwise.operators.features import FACET_FIGURES, SET, as_doubles, gap_figures, market_names, with_trend
-from tillwise.operators.totals import ALL_LINES, ITEM_KEY, MONTH, merge_totals
+from tillwise.operators.bounded import never_broadcast
+from tillwise.operators.features import (
+    FACET_FIGURES,
+    SET,
+    as_doubles,
+    gap_figures,
+    latest_attributes_by_set,
+    market_names,
+    with_trend,
+)
+from tillwise.operators.totals import ALL_LINES, ITEM_KEY, MONTH, merge_months, totals_through
 from tillwise.settings import DEFAULT_VOCABULARY, Vocabulary
 
 # The measures of which a contribution needs the item's sum over earlier months.
@@ -34,10 +43,14 @@ class _Part(NamedTuple):
 
 def period_features(totals: DataFrame, as_of: date, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Each card's features over all of ``totals``, in which a key may be repeated. Recency counts from ``as_of``."""
-    items = merge_totals(totals, F.when(F.col("dimension") == ALL_LINES, F.col(MONTH)))
-    parts = _parts(dict.fromkeys(_CARRIED, F.lit(0)), vocabulary)
-    states = items.groupBy("card_code").agg(*(part.aggregate.alias(name) for name, part in parts.items()))
-    return _with_recency(_with_features(states, vocabulary), F.lit(as_of)).selectExpr("card_code", *as_doubles())
+    return _features_by(["card_code"], merge_months(totals), as_of, vocabulary)
+
+
+def profiles_through(lines: DataFrame, last_days: Mapping[str, date], as_of: date, vocabulary: Vocabulary) -> DataFrame:
+    """For each ``feature_set``, every card's features and attributes over the clean lines up to that set's last day."""
+    owner, sets = [SET, "card_code"], {name: F.col("transaction_date") <= day for name, day in last_days.items()}
+    features = _features_by(owner, totals_through(lines, last_days, vocabulary), as_of, vocabulary)
+    return features.join(never_broadcast(latest_attributes_by_set(lines, sets)), owner, "left")
 
 
 def month_end_features(
@@ -65,6 +78,12 @@ def month_end_features(
     return _with_recency(snapshots, F.col(SET)).selectExpr(SET, "card_code", *as_doubles())
 
 
+def _features_by(owner: Sequence[str], items: DataFrame, as_of: date, vocabulary: Vocabulary) -> DataFrame:
+    parts = _parts(dict.fromkeys(_CARRIED, F.lit(0)), vocabulary)
+    states = items.groupBy(*owner).agg(*(part.aggregate.alias(name) for name, part in parts.items()))
+    return _with_recency(_with_features(states, vocabulary), F.lit(as_of)).selectExpr(*owner, *as_doubles())
+
+
 def _parts(before: Mapping[str, Column], vocabulary: Vocabulary) -> dict[str, _Part]:
     """The state of a card, from totals whose items had the sums ``before`` already."""
 

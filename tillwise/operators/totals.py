@@ -5,7 +5,7 @@ Every measure is a sum, a minimum or a maximum. The totals of two deliveries, or
 exactly those of their lines taken together. Keys include the ticket, so a card with a third of all lines is spread.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import record
 from tillwise.functions.parsing import mentions_any
+from tillwise.operators.bloom import might_be_among
 from tillwise.operators.bounded import collect_at_most
 from tillwise.operators.cleaning import carded
+from tillwise.operators.features import aggregate_by_set
 from tillwise.schemas import AMOUNTS
 from tillwise.settings import DEFAULT_VOCABULARY, Vocabulary
 
@@ -28,21 +30,18 @@ MERGES = {**dict.fromkeys(("n_lines", "n_online", *AMOUNTS), F.sum), "first_date
 MAX_MONTHS = 9999 * 12
 
 
-def monthly_totals(
-    lines: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY, dimensions: Sequence[str] = DIMENSIONS
-) -> DataFrame:
+def monthly_totals(lines: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """The totals of the clean lines that have a card, from one scan. A null value is no item of its dimension."""
-    items = [record(dimension=ALL_LINES, item=ANY_ITEM), *(record(dimension=it, item=F.col(it)) for it in dimensions)]
-    measured = carded(lines).withColumns(
-        {
-            MONTH: F.trunc("transaction_date", "month"),
-            "n_lines": F.lit(1),
-            "n_online": mentions_any("channel", vocabulary.online_words).cast("int"),
-            "first_date": F.col("transaction_date"),
-            "last_date": F.col("transaction_date"),
-        }
-    )
-    return merge_totals(measured.select("card_code", MONTH, F.inline(F.array(*items)), *MERGES).dropna(subset="item"))
+    return merge_totals(_line_totals(lines, vocabulary))
+
+
+def totals_through(lines: DataFrame, last_days: Mapping[str, date], vocabulary: Vocabulary) -> DataFrame:
+    """For each ``feature_set``, the totals of the lines up to its last day, as ``merge_months`` would leave them.
+
+    A last day may lie inside a month. All sets share one scan and one shuffle.
+    """
+    sets = {name: F.col("first_date") <= last_day for name, last_day in last_days.items()}
+    return aggregate_by_set(_line_totals(lines, vocabulary).withColumn(MONTH, _trend_month()), TOTAL_KEY, MERGES, sets)
 
 
 def merge_totals(totals: DataFrame, month: Column | None = None) -> DataFrame:
@@ -51,6 +50,11 @@ def merge_totals(totals: DataFrame, month: Column | None = None) -> DataFrame:
     return keyed.groupBy(*TOTAL_KEY).agg(*(merge(name).alias(name) for name, merge in MERGES.items()))
 
 
+def merge_months(totals: DataFrame) -> DataFrame:
+    """One total for each item, without a month. Those of all lines keep theirs, which the trend of spending needs."""
+    return merge_totals(totals, _trend_month())
+
+
 def merge_from(totals: DataFrame, first_month: date) -> DataFrame:
     """The merged totals from a month on, with ``sales_to_date``: the item's sales in that and all earlier months.
 
@@ -61,6 +65,15 @@ def merge_from(totals: DataFrame, first_month: date) -> DataFrame:
     return merged.withColumn("sales_to_date", F.sum("sales_eur").over(so_far)).dropna(subset=MONTH)
 
 
+def bought_since(totals: DataFrame, first_month: date) -> DataFrame:
+    """Of stored totals, all that ``merge_from`` needs: those of the items that have one from a month on.
+
+    Few others are left, so a long history, most of which is tickets that never return, is dropped before any shuffle.
+    """
+    coded = totals.withColumn("item_code", F.xxhash64(*ITEM_KEY))
+    return coded.where(might_be_among(in_months(coded, first_month), "item_code")).drop("item_code")
+
+
 def in_months(rows: DataFrame, first_month: date = date.min, last_month: date = date.max) -> DataFrame:
     """The rows of a range of whole months, each named by any of its days. A table stored by month skips the others."""
     if first_month > date.min:
@@ -71,3 +84,22 @@ def in_months(rows: DataFrame, first_month: date = date.min, last_month: date =
 def months_of(rows: DataFrame) -> list[date]:
     """The months that have rows, in order."""
     return sorted(month for (month,) in collect_at_most(rows.select(MONTH).distinct(), MAX_MONTHS))
+
+
+def _line_totals(lines: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The totals that each line would have on its own."""
+    items = [record(dimension=ALL_LINES, item=ANY_ITEM), *(record(dimension=it, item=F.col(it)) for it in DIMENSIONS)]
+    measured = carded(lines).withColumns(
+        {
+            MONTH: F.trunc("transaction_date", "month"),
+            "n_lines": F.lit(1),
+            "n_online": mentions_any("channel", vocabulary.online_words).cast("int"),
+            "first_date": F.col("transaction_date"),
+            "last_date": F.col("transaction_date"),
+        }
+    )
+    return measured.select("card_code", MONTH, F.inline(F.array(*items)), *MERGES).dropna(subset="item")
+
+
+def _trend_month() -> Column:
+    return F.when(F.col("dimension") == ALL_LINES, F.col(MONTH))

@@ -1,5 +1,7 @@
 """The feature jobs, their parts as reports, and the season indices."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tillwise.operators import features, seasonality
 from tillwise.operators.bounded import never_broadcast
 from tillwise.operators.cleaning import clean_lines, held_back_lines, training_lines
 from tillwise.operators.quality import TableRules, enforce_rules
+from tillwise.operators.rollup import profiles_through
 from tillwise.operators.skew import Blocks
 from tillwise.plans.ingest import read_clean_lines
 from tillwise.schemas import ATTRIBUTES, FEATURES, REQUIRED_LINE_COLUMNS
@@ -40,9 +43,7 @@ def split_delivery(spark: SparkSession, source: Source, folder: str, calendar: C
 
     Both come back from typed Parquet, so the several aggregations behind the features do not parse text again.
     """
-    raw = read_table(spark, source, "ticket_lines")
-    enforce_rules(raw, TableRules(required=REQUIRED_LINE_COLUMNS), "ticket_lines")
-    lines = clean_lines(raw)
+    lines = _checked_lines(spark, source)
     train, held_back = run_together(
         spark,
         lambda: staged(training_lines(lines, calendar.split_date).select(*FEATURE_INPUTS), "training-lines"),
@@ -62,13 +63,15 @@ def build_feature_store(
 
     Writes ``full_profiles``, ``train_profiles`` and ``held_back_lines``, and returns both sets of profiles, told apart
     by ``feature_set``. Each set is computed from its own lines alone, so nothing after the split leaks into training.
+    One aggregation of the lines gives the mergeable totals of both.
     """
-    folder = output_folder(spark, output_dir, "features")
-    train, held_back = split_delivery(spark, source, folder, calendar)
-    all_lines = train.unionByName(held_back.select(*FEATURE_INPUTS))
-    is_train = F.col("transaction_date") < calendar.split_date
-    lines = features.in_sets(all_lines, F.when(is_train, F.lit(["full", "train"])).otherwise(F.lit(["full"])))
-    both_sets = staged(features.unscored_features(lines, calendar.as_of, vocabulary), "profiles")
+    folder, lines = output_folder(spark, output_dir, "features"), _checked_lines(spark, source)
+    last_days = {"full": date.max, "train": calendar.split_date - timedelta(days=1)}
+    both_sets, _ = run_together(
+        spark,
+        lambda: staged(profiles_through(lines, last_days, calendar.as_of, vocabulary), "profiles"),
+        lambda: write_table(held_back_lines(lines, calendar.split_date), folder, "held_back_lines"),
+    )
 
     def publish(feature_set: str) -> DataFrame:
         profiles = features.with_curiosity(both_sets.where(F.col(features.SET) == feature_set).drop(features.SET))
@@ -189,3 +192,9 @@ def curiosity_index_equal_weights(spark: SparkSession, source: Source) -> DataFr
         F.col("icb_score").alias("icb_stored"),
         F.coalesce("icb_score", "icb_equal").alias("icb_used"),
     )
+
+
+def _checked_lines(spark: SparkSession, source: Source) -> DataFrame:
+    raw = read_table(spark, source, "ticket_lines")
+    enforce_rules(raw, TableRules(required=REQUIRED_LINE_COLUMNS), "ticket_lines")
+    return clean_lines(raw)

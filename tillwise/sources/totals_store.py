@@ -15,7 +15,7 @@ from tillwise.errors import DataError
 from tillwise.functions.columns import content_digest
 from tillwise.operators.bounded import small_frame
 from tillwise.operators.cleaning import clean_lines
-from tillwise.operators.totals import ITEM_KEY, MONTH, in_months, merge_from, monthly_totals
+from tillwise.operators.totals import ITEM_KEY, MONTH, bought_since, in_months, merge_from, monthly_totals
 from tillwise.schemas import MONTHLY_TOTAL_TYPES, ddl
 from tillwise.settings import DEFAULT_VOCABULARY, Vocabulary
 from tillwise.sources.feature_store import FeatureStore
@@ -42,7 +42,8 @@ class TotalsStore:
         if digest in map(self._deliveries.basis_of, range(n_deliveries)):
             logger.info("the store holds this delivery already")
         else:
-            self._deliveries.write(_DELIVERED, n_deliveries, monthly_totals(clean_lines(delivery), vocabulary))
+            totals = monthly_totals(clean_lines(delivery), vocabulary)
+            self._deliveries.write(_DELIVERED, n_deliveries, totals.sortWithinPartitions(MONTH))
             self._deliveries.commit(n_deliveries, digest)
             n_deliveries += 1
         self._merge((read_report(self._spark, self._folder, _REPORT) or {}).get("n_deliveries", 0), n_deliveries)
@@ -58,9 +59,13 @@ class TotalsStore:
         return (totals if card is None else totals.where(F.col("card_code") == card)).select(*MONTHLY_TOTAL_TYPES)
 
     def _merge(self, n_merged: int, n_deliveries: int) -> None:
-        """Replace the months from the earliest that an unmerged delivery has; later running sums change with it."""
+        """Replace the months from the earliest that an unmerged delivery has; later running sums change with it.
+
+        Of the months before it, only the totals that open such a running sum are shuffled.
+        """
         delivered = self._deliveries.through(_DELIVERED, n_deliveries - 1)
         first_month = delivered.where(F.col("version") >= n_merged).agg(F.min(MONTH)).first()[0]
         if first_month is not None:
-            laid_out = merge_from(delivered, first_month).orderBy(MONTH, *ITEM_KEY)
+            needed = bought_since(delivered, first_month) if n_merged else delivered
+            laid_out = merge_from(needed, first_month).orderBy(MONTH, *ITEM_KEY)
             write_partitions(laid_out, self._folder, TOTALS_TABLE, MONTH, keep_others=True)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import keyed
+from tests.support import keyed, spark_settings
 from tests.tables import line, profile, spend_model, write_tables
 from tillwise.cli import COMMANDS, main
 from tillwise.sources.tables import Inputs, read_table
@@ -80,3 +80,12 @@ def test_a_job_refuses_to_write_over_its_own_input(spark, tmp_path, capsys):
     assert main(["assign_segments", *places, "--table", f"card_profiles={folder / 'labelled_profiles.parquet'}"]) == 1
     assert "is an input of this job" in capsys.readouterr().err
     assert read_table(spark, folder, "labelled_profiles").count() == 1
+
+
+def test_a_command_removes_its_intermediate_tables_and_nothing_else(spark, tmp_path):
+    scratch = write_tables(tmp_path / "scratch", ticket_lines=[line("a", "t", "1/1/2025")])
+    with spark_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with spark_settings(spark, {"spark.checkpoint.dir": str(scratch)}):
+            assert main(["build_feature_store", "--data", str(scratch), "--output", str(scratch / "out")]) == 0
+    assert sorted(path.name for path in scratch.iterdir()) == ["out", "ticket_lines.parquet"]
+    assert read_table(spark, scratch / "out", "full_profiles").count() == 1

@@ -9,7 +9,7 @@ from dataclasses import fields, is_dataclass
 from datetime import date
 from typing import Any, get_args, get_origin
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.errors import TillwiseError
 from tillwise.plans import (
@@ -30,6 +30,7 @@ from tillwise.plans import (
 )
 from tillwise.session import build_session
 from tillwise.sources.models import model_paths
+from tillwise.sources.storage import own_staging
 from tillwise.sources.tables import Inputs, export_csv, write_table
 from tillwise.streaming import contacts, counts, health, intake, profiles
 
@@ -50,16 +51,18 @@ def main(argv: Sequence[str] | None = None, commands: Commands = COMMANDS) -> in
     arguments = build_parser(commands).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
+    spark = build_session(arguments.master)
     try:
-        result = _run(commands[arguments.command], arguments)
-        if arguments.export_csv:
-            export_csv(result, arguments.export_csv, arguments.command)
+        with own_staging(spark):
+            result = _run(spark, commands[arguments.command], arguments)
+            if arguments.export_csv:
+                export_csv(result, arguments.export_csv, arguments.command)
+            if arguments.show:
+                result.show(arguments.show, truncate=40)
+            return int("all_ok" in result.columns and not result.first().all_ok)
     except TillwiseError as error:
         print(f"tillwise {arguments.command}: {error}", file=sys.stderr)
         return 1
-    if arguments.show:
-        result.show(arguments.show, truncate=40)
-    return int("all_ok" in result.columns and not result.first().all_ok)
 
 
 def build_parser(commands: Commands = COMMANDS) -> argparse.ArgumentParser:
@@ -94,9 +97,8 @@ def build_parser(commands: Commands = COMMANDS) -> argparse.ArgumentParser:
     return parser
 
 
-def _run(command: Callable[..., DataFrame], arguments: argparse.Namespace) -> DataFrame:
+def _run(spark: SparkSession, command: Callable[..., DataFrame], arguments: argparse.Namespace) -> DataFrame:
     options = {parameter.name: _option_value(parameter, arguments) for parameter in _own_parameters(command)}
-    spark = build_session(arguments.master)
     source = Inputs(arguments.data, (model_paths(arguments.model) if arguments.model else {}) | dict(arguments.table))
     if "output_dir" in inspect.signature(command).parameters:
         return command(spark, source, output_dir=arguments.output, **options)

@@ -4,6 +4,8 @@ import json
 import logging
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -16,6 +18,7 @@ logger = logging.getLogger(__name__)
 Location = str | os.PathLike
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_STAGING_PROPERTY = "tillwise.staging"
 
 
 def child(folder: Location, *names: str) -> str:
@@ -108,6 +111,29 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return child(root, f"{label}-{uuid.uuid4().hex}")
 
 
+def staging_dir(spark: SparkSession, label: str) -> str:
+    """An unused path for an intermediate table: in the folder of ``own_staging``, or else in scratch space."""
+    folder = spark.sparkContext.getLocalProperty(_STAGING_PROPERTY)
+    return child(folder, f"{label}-{uuid.uuid4().hex}") if folder else scratch_dir(spark, label)
+
+
+@contextmanager
+def own_staging(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate tables of a block in a fresh folder, and delete that folder when the block ends.
+
+    Published tables stay, but a report must be read or written within the block. Other threads are not affected.
+    """
+    context, folder = spark.sparkContext, scratch_dir(spark, "staging")
+    outer = context.getLocalProperty(_STAGING_PROPERTY)
+    context.setLocalProperty(_STAGING_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_STAGING_PROPERTY, outer)
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+
+
 def output_folder(spark: SparkSession, output_dir: Location | None, job: str) -> str:
     """Where a job publishes: the folder asked for, else fresh scratch space."""
     folder = scratch_dir(spark, job) if output_dir is None else os.fspath(output_dir)

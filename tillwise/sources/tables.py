@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.errors import DataError
 from tillwise.operators.bounded import never_broadcast, small_frame
 from tillwise.schemas import OPTIONAL_COLUMNS, TABLE_TYPES, ddl, require_columns
-from tillwise.sources.storage import Location, child, exists, is_file, qualified, scratch_dir
+from tillwise.sources.storage import Location, child, exists, is_file, qualified, staging_dir
 
 logger = logging.getLogger(__name__)
 
@@ -123,7 +123,7 @@ def staged(frame: DataFrame, label: str) -> DataFrame:
 
     The rows are computed once, outlive any executor, and give the planner their true size for later joins.
     """
-    path = scratch_dir(frame.sparkSession, label)
+    path = staging_dir(frame.sparkSession, label)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

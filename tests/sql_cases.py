@@ -88,6 +88,7 @@ SQL_OF = {
     replay.seasonality_effect_on_migrations: replay_sql.CORRECTION_EFFECT_SQL,
     replay.migration_precursor_signals: replay_sql.PRECURSOR_SIGNALS_SQL,
     replay.value_tier_migrations: replay_sql.VALUE_TIER_EVENTS_SQL,
+    replay.growing_tenure_migrations: replay_sql.GROWING_TENURE_EVENTS_SQL,
     migrations.migration_matrix: migrations_sql.TRANSITION_COUNTS_SQL,
     migrations.migration_rate_by_origin: migrations_sql.RATE_BY_ORIGIN_SQL,
     migrations.migration_breakdown: migrations_sql.BREAKDOWN_SQL,

@@ -13,6 +13,7 @@ NEED_ROWS = {
     "select_cluster_count",
     "train_segment_model",
     "bootstrap_stability",
+    "segment_stability",
     "retrain_and_match_segments",
     "replay_migrations",
     "segmentation_end_to_end",

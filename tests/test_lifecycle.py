@@ -13,7 +13,7 @@ from tests.support import keyed, rows_of
 from tests.tables import profile, spend_model, write_tables
 from tillwise.errors import DataError, ModelError
 from tillwise.operators.estimator import Segmenter, SegmenterModel
-from tillwise.operators.matching import cheapest_assignment, match_segments
+from tillwise.operators.matching import cheapest_assignment, match_segments, segment_recovery
 from tillwise.operators.model import SegmentModel
 from tillwise.plans import lifecycle
 from tillwise.schemas import FEATURES
@@ -71,6 +71,26 @@ def test_retraining_settles_and_keeps_as_many_cards_as_any_numbering(spark, samp
     assert all(pair["is_matched"] == (new == old) for (new, old), pair in pairs.items())
 
 
+def test_recovery_is_measured_under_each_trials_own_best_numbering(spark):
+    sizes = {(1, 10, 2): 6, (1, 10, 0): 2, (1, 20, 0): 4, (1, 30, 1): 3, (2, 10, 0): 5, (2, 20, 0): 1, (2, 30, 2): 3}
+    rows = [case for case, n_cards in sizes.items() for _ in range(n_cards)]
+    refits = spark.createDataFrame(rows, "trial int, base_cluster long, refit_cluster long")
+    assert segment_recovery(refits, (10, 20, 30), 2).collect() == [
+        (10, 13, 11, (6 / 8 + 5 / 6) / 2, 6 / 8, "stable", 20, 2),
+        (20, 5, 4, 4 / 6 / 2, 0.0, "dissolves", 10, 1),
+        (30, 6, 6, 1.0, 1.0, "stable", None, 0),
+    ]
+
+
+def test_a_segment_that_only_splits_a_natural_group_dissolves(spark, tmp_path):
+    spends = [centre + step for centre in (0.0, 8000.0, 10_000.0) for step in range(60 if centre < 9000 else 25)]
+    folder = spending(tmp_path, {3: 30.0, 5: 60.0, 8: 9000.0}, spends)
+    found = keyed(lifecycle.segment_stability(spark, folder, n_trials=2), "cluster_id")
+    assert (found[5]["n_kept"], found[5]["verdict"], found[5]["rival_cluster"]) == (0, "dissolves", 3)
+    assert found[3]["n_kept"] == found[3]["n_drawn"] and found[8]["rival_cluster"] == 5
+    assert sum(row["n_drawn"] for row in found.values()) == 2 * 116
+
+
 def test_the_mean_fit_equals_sparks_own_evaluator(spark, sample_dir):
     placed = SegmenterModel.of(load_model(spark, sample_dir)).transform(read_table(spark, sample_dir, "card_profiles"))
     expected = ClusteringEvaluator(predictionCol="cluster_id").evaluate(placed)

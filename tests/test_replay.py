@@ -190,3 +190,18 @@ def test_upsert_applies_no_ticket_twice(spark, shop):
     model = load_model(spark, shop)
     for phase in (FIRST, SECOND):
         assert_same_rows(rows_of(merge_phase(current, purchases, phase, model)), rows_of(current))
+
+
+def test_a_growing_tenure_moves_cards_that_a_stored_one_leaves_in_place(spark, tmp_path):
+    lines = [line("new", str(month), f"{month}/1/2025") for month in (7, 8, 9)]
+    lines += [line("known", "early", "7/5/2025"), line("known", "near", "7/20/2025"), line("known", "far", "7/21/2025")]
+    by_tenure = [
+        {"cluster_id": cluster_id, "centroid": [days * (name == "tenure_days") for name in FEATURES]}
+        for cluster_id, days in ((0, 101.0), (1, 0.0))
+    ]
+    tables = {"card_profiles": [profile("known", tenure_days=40.0, recency_days=21.0)], "segment_centroids": by_tenure}
+    write_tables(tmp_path, ticket_lines=lines, **THREE_TIERS | tables)
+    events = replay.growing_tenure_migrations(spark, tmp_path, stored_on=date(2025, 7, 31))
+    moves = events.select("card_code", "ticket_id", "direction", "tenure_days")
+    assert sorted(moves.collect()) == [("known", "far", "upgrade", 51.0), ("new", "9", "upgrade", 62.0)]
+    assert replay.replay_migrations(spark, tmp_path).isEmpty()

@@ -4,6 +4,7 @@ A fit numbers its clusters arbitrarily. Each new cluster takes the number of a s
 possible keep theirs, which is an assignment problem on the table of card counts by new and old cluster.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,12 @@ from tillwise.operators.bounded import collect_at_most, small_frame
 from tillwise.operators.model import SegmentModel
 
 _PAIRS_SCHEMA = "old_cluster bigint, fitted_cluster bigint, cluster_id bigint, n_cards bigint, is_matched boolean"
+_RECOVERY_SCHEMA = (
+    "cluster_id bigint, n_drawn bigint, n_kept bigint, mean_jaccard double, min_jaccard double, verdict string,"
+    " rival_cluster bigint, n_lost_to_rival bigint"
+)
+# The mean Jaccard similarity above which a segment earns each verdict, after Hennig's cluster-wise stability.
+RECOVERY_VERDICTS = ((0.75, "stable"), (0.5, "loose"), (-1.0, "dissolves"))
 
 
 class Matching(NamedTuple):
@@ -43,6 +50,30 @@ def match_segments(profiles: DataFrame, stored: SegmentModel, fitted: SegmentMod
     return Matching(renumbered, small_frame(profiles.sparkSession, pairs, _PAIRS_SCHEMA))
 
 
+def segment_recovery(refits: DataFrame, cluster_ids: Sequence[int], n_trials: int) -> DataFrame:
+    """For each stored segment, how well the clusters matched to it in the rows of ``refit_on_draws`` recover it.
+
+    ``n_drawn`` and ``n_kept`` count its cards in all trials, and those that stay with it. Its Jaccard similarity in a
+    trial is 0 without cards. Its rival takes most of the others, the lowest id if several do, and is null if none goes.
+    """
+    k = len(cluster_ids)
+    counts = np.zeros((n_trials, k, k), np.int64)
+    tallies = refits.groupBy("trial", "base_cluster", "refit_cluster").count()
+    for trial, old, new, n_cards in collect_at_most(tallies, counts.size):
+        counts[trial - 1, cluster_ids.index(old), new] = n_cards
+
+    matched = np.stack([table[:, cheapest_assignment(-table)] for table in counts])
+    kept, drawn = matched.diagonal(axis1=1, axis2=2), matched.sum(axis=2)
+    similarities = kept / np.maximum(drawn + matched.sum(axis=1) - kept, 1)
+    losses, rows = matched.sum(axis=0) - np.diag(kept.sum(axis=0)), []
+    for at, (cluster_id, jaccard, lost) in enumerate(zip(cluster_ids, similarities.T, losses, strict=True)):
+        verdict = next(verdict for bound, verdict in RECOVERY_VERDICTS if jaccard.mean() > bound)
+        rival = cluster_ids[lost.argmax()] if lost.any() else None
+        sizes = drawn[:, at].sum(), kept[:, at].sum()
+        rows.append((cluster_id, *sizes, jaccard.mean(), jaccard.min(), verdict, rival, lost.max()))
+    return small_frame(refits.sparkSession, rows, _RECOVERY_SCHEMA)
+
+
 def cheapest_assignment(costs: np.ndarray) -> list[int]:
     """A different column for each row of a square matrix, at the lowest total cost, in O(k³) steps.
 

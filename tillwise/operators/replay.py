@@ -7,6 +7,7 @@ totals before it, which spares a second ordered pass. The streams keep the same
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,25 @@ def segment_steps(purchases: Purchases, profiles: DataFrame, model: SegmentModel
     return _with_clusters(profile_states(purchases, model.freeze(profiles, ROLLING_FEATURES)), model)
 
 
+def steps_with_tenure(purchases: Purchases, profiles: DataFrame, model: SegmentModel, stored_on: date) -> DataFrame:
+    """``segment_steps`` in which ``tenure_days`` grows too, by the days from a card's last known purchase to a ticket.
+
+    A stored profile dates that purchase by its recency, counted back from ``stored_on``; a ticket before it adds
+    nothing. The tenure of a new card starts with its first ticket.
+    """
+    moving = (*ROLLING_FEATURES, "tenure_days")
+    beginnings = purchases.tickets.groupBy("card_code").agg(F.min(F.unix_date("ticket_date")).alias("first_day"))
+    totals = _with_running_totals(purchases, model.freeze(profiles, moving), lasts=["ticket_date"], tables=[beginnings])
+    last_stored = F.unix_date(F.lit(stored_on)) - F.col("recency_days")
+    last_known = F.when(F.col("has_profile"), last_stored).otherwise(F.col("first_day"))
+
+    def tenure(day: str) -> Column:
+        return F.col("tenure_days") + F.greatest(F.unix_date(day) - last_known, F.lit(0))
+
+    tenures = {"tenure_days_before": tenure("ticket_date_before"), "tenure_days": tenure("ticket_date")}
+    return _with_clusters(_as_states(totals.withColumns(tenures)), model, moving)
+
+
 def steps_from_totals(tickets: DataFrame, profiles: DataFrame, model: SegmentModel) -> DataFrame:
     """``segment_steps`` for tickets that bring ``waived_discount`` and their card's totals and recency ``*_before``."""
     stored = model.freeze(profiles, ROLLING_FEATURES).withColumn("has_profile", F.lit(True))
@@ -138,12 +158,16 @@ def compare_corrections(
     return all_cases.join(counts, ["correction", "phase"], "left").fillna(0)
 
 
-def _with_running_totals(purchases: Purchases, profiles: DataFrame, more_sums: Sequence[str] = ()) -> DataFrame:
-    """Tickets with their card's stored profile and the totals of the tickets before."""
-    stored = profiles.withColumn("has_profile", F.lit(True))
-    tickets = purchases.blocks.with_preceding(
-        purchases.tickets, sums=(*TOTALS, *more_sums), lasts=["recency"], tables=[stored, purchases.waived_discounts()]
-    )
+def _with_running_totals(
+    purchases: Purchases,
+    profiles: DataFrame,
+    sums: Sequence[str] = (),
+    lasts: Sequence[str] = (),
+    tables: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """Tickets with their card's stored profile and the totals of the tickets before; see ``Blocks.with_preceding``."""
+    tables = [profiles.withColumn("has_profile", F.lit(True)), purchases.waived_discounts(), *tables]
+    tickets = purchases.blocks.with_preceding(purchases.tickets, (*TOTALS, *sums), ("recency", *lasts), tables)
     return zero_filled(tickets).fillna(False, subset=["has_profile"])
 
 
@@ -159,8 +183,8 @@ def _as_states(tickets: DataFrame) -> DataFrame:
     return tickets.withColumns(earlier_state | rolled_features(after) | {"step_no": after["n_tickets"]})
 
 
-def _with_clusters(states: DataFrame, model: SegmentModel) -> DataFrame:
-    steps = model.reassign(states, {name: f"{name}_before" for name in ROLLING_FEATURES}, into="from_cluster")
-    steps = model.reassign(steps, {name: name for name in ROLLING_FEATURES}, into="to_cluster")
+def _with_clusters(states: DataFrame, model: SegmentModel, moving: Sequence[str] = ROLLING_FEATURES) -> DataFrame:
+    steps = model.reassign(states, {name: f"{name}_before" for name in moving}, into="from_cluster")
+    steps = model.reassign(steps, {name: name for name in moving}, into="to_cluster")
     had_cluster = F.col("has_profile") | (F.col("step_no") > 1)
     return steps.withColumn("from_cluster", F.when(had_cluster, F.col("from_cluster")))

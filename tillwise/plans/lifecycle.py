@@ -1,4 +1,4 @@
-"""Jobs on a model that is in service: how well each card fits it, replacing it, and handing it over."""
+"""Jobs on a model that is in service: how firm its cards and segments are, replacing it, and handing it over."""
 
 from datetime import date
 
@@ -10,9 +10,10 @@ from tillwise.functions.columns import or_zero
 from tillwise.operators.bounded import collect_at_most, small_frame
 from tillwise.operators.estimator import Segmenter
 from tillwise.operators.features import card_features
-from tillwise.operators.matching import match_segments
+from tillwise.operators.matching import match_segments, segment_recovery
 from tillwise.operators.model import MAX_CLUSTERS
 from tillwise.operators.segment_fit import card_fits, with_mean_silhouettes
+from tillwise.operators.training import refit_on_draws
 from tillwise.plans.ingest import read_clean_lines
 from tillwise.schemas import FEATURES
 from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_TRAINING, DEFAULT_VOCABULARY, Training, Vocabulary
@@ -21,7 +22,7 @@ from tillwise.sources.published import PublishedModel, publish_model
 from tillwise.sources.storage import Location, output_folder, write_report
 from tillwise.sources.tables import Source, read_table, staged, write_table
 
-__all__ = ["card_segment_fit", "retrain_and_match_segments", "publish_scoring_model"]
+__all__ = ["card_segment_fit", "segment_stability", "retrain_and_match_segments", "publish_scoring_model"]
 
 _MODEL_SHEET_SCHEMA = (
     "cluster_id bigint, feature string, feature_pos int, feature_mean double, feature_scale double,"
@@ -35,6 +36,23 @@ def card_segment_fit(spark: SparkSession, source: Source) -> DataFrame:
     return with_mean_silhouettes(staged(fits, "card-fits"))
 
 
+def segment_stability(
+    spark: SparkSession,
+    source: Source,
+    n_trials: int = 5,
+    draw_percent: int = 80,
+    training: Training = DEFAULT_TRAINING,
+) -> DataFrame:
+    """Tell which segments survive a refit on part of the cards, and to which other segment each one loses most.
+
+    ``bootstrap_stability`` judges the same refits as a whole. Here their clusters are matched to the saved ones, so
+    that a persona which would not outlast the next training is known before a campaign is built on it.
+    """
+    model = load_model(spark, source)
+    refits = refit_on_draws(read_table(spark, source, "card_profiles"), model, training, n_trials, draw_percent)
+    return segment_recovery(refits, model.cluster_ids, n_trials)
+
+
 def retrain_and_match_segments(
     spark: SparkSession,
     source: Source,

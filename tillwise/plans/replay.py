@@ -1,6 +1,7 @@
 """Jobs that replay the held-back purchases on stored profiles."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import cache, partial
 from typing import NamedTuple
 
@@ -33,6 +34,7 @@ __all__ = [
     "seasonality_effect_on_migrations",
     "migration_precursor_signals",
     "value_tier_migrations",
+    "growing_tenure_migrations",
 ]
 
 # The columns of clean lines that a replay reads.
@@ -179,6 +181,19 @@ def value_tier_migrations(
     return replay.migration_events(steps, calendar, tiers).select(*EVENT_COLUMNS)
 
 
+def growing_tenure_migrations(
+    spark: SparkSession, source: Source, calendar: Calendar = DEFAULT_CALENDAR, stored_on: date = date(2024, 9, 30)
+) -> DataFrame:
+    """Replay migrations with a tenure that grows from ticket to ticket, and give each event the tenure reached.
+
+    ``replay_migrations`` keeps tenure as stored, so a new card never looks like a loyal one however long it goes on
+    buying. ``stored_on`` is the day from which the stored profiles count their recency.
+    """
+    purchases, profiles = read_held_back(spark, source, calendar).purchases, _stored_profiles(spark, source)
+    steps = replay.steps_with_tenure(purchases, profiles, load_model(spark, source), stored_on)
+    return replay.migration_events(steps, calendar).select(*EVENT_COLUMNS, "tenure_days")
+
+
 def _stage_held_back(lines: DataFrame, calendar: Calendar, more_columns: Sequence[str] = ()) -> HeldBack:
     held_back = held_back_lines(lines, calendar.split_date).select(*REPLAY_INPUTS, *more_columns)
     return HeldBack.of(staged(held_back, "held-back-lines"), calendar)

@@ -6,11 +6,15 @@ from tillwise.plans.ingest_sql import LINES_CTE
 from tillwise.plans.modelling_sql import CARDS_CTE, NEAREST_CLUSTER
 from tillwise.schemas import FEATURES
 
-_FROZEN_FEATURES = [name for name in FEATURES if name not in ROLLING_FEATURES]
+_FROZEN_FEATURES = [name for name in FEATURES if name not in (*ROLLING_FEATURES, "tenure_days")]
+_GROWING_TENURE = """coalesce(profiles.tenure_days, 0) + greatest(0, coalesce(
+    ticket_date - DATE '2024-09-30' + profiles.recency_days,
+    ticket_date - min(ticket_date) OVER (PARTITION BY card_code)
+))"""
 
 # Turns ``applied`` into ``states``, ``steps`` and ``events``. ``applied`` has one row per line: card_code, ticket_id,
 # phase, ticket_date, step_no, line_no (within the ticket), recency, sales, discount, visits and online_visits.
-EVENTS_CTE = f"""
+_EVENTS_TEMPLATE = f"""
 running AS (
     SELECT applied.*, coalesce(p.monetary * p.discount_ratio, 0) AS stored_discount,
         coalesce(p.monetary, 0) + sum(sales) OVER so_far AS spend,
@@ -25,12 +29,13 @@ running AS (
         n_online / n_visits AS pct_estore, recency::DOUBLE AS recency_days
     FROM running WINDOW so_far AS (PARTITION BY card_code ORDER BY step_no, line_no)
     QUALIFY line_no = max(line_no) OVER (PARTITION BY card_code, step_no)
+), whole_states AS (
+    SELECT states.*, {{tenure}} AS tenure_days, {", ".join(_FROZEN_FEATURES)}
+    FROM states LEFT JOIN profiles USING (card_code)
 ), state_points AS (
     SELECT card_code, step_no, list((coalesce(value, 0) - feature_mean) / feature_scale ORDER BY feature_pos) AS point
-    FROM (
-        FROM (SELECT states.*, {", ".join(_FROZEN_FEATURES)} FROM states LEFT JOIN profiles USING (card_code))
-        UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(FEATURES)}))
-    ) JOIN segment_scaler USING (feature)
+    FROM (FROM whole_states UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(FEATURES)})))
+        JOIN segment_scaler USING (feature)
     GROUP BY card_code, step_no
 ), steps AS (
     SELECT states.*, to_cluster,
@@ -45,6 +50,7 @@ running AS (
     FROM steps WHERE from_cluster <> to_cluster OR (from_cluster IS NULL AND phase = 'simulation_oct_dec')
 )
 """
+EVENTS_CTE = _EVENTS_TEMPLATE.format(tenure="profiles.tenure_days")
 
 _INPUTS_CTE = f"""
 {LINES_CTE}, {CARDS_CTE}, {MEAN_LINE_INDEX_CTE}, {MONTHLY_TOTAL_INDEX_CTE},
@@ -64,7 +70,7 @@ replayed AS (
 """
 
 
-def _replay(index: str = "mean_line_index", per_ticket: bool = False) -> str:
+def _replay(index: str = "mean_line_index", per_ticket: bool = False, events: str = EVENTS_CTE) -> str:
     visits, online = ("(line_no = 1)::INT", "any_online") if per_ticket else ("1", "online")
     return f"""
     applied AS (
@@ -73,7 +79,7 @@ def _replay(index: str = "mean_line_index", per_ticket: bool = False) -> str:
             sales_eur / if(phase = 'simulation_oct_dec' AND season_index > 0, season_index, 1) AS sales,
             {visits} AS visits, visits * {online} AS online_visits
         FROM replayed JOIN {index} ON month_no = month(ticket_date)
-    ), {EVENTS_CTE}
+    ), {events}
     """
 
 
@@ -84,6 +90,10 @@ WITH {_INPUTS_CTE}, {_replay()}
 SELECT row_no AS event_no, events.* EXCLUDE (step_no)
 FROM events JOIN (FROM replayed WHERE line_no = 1) USING (card_code, ticket_id, phase)
 """
+GROWING_TENURE_EVENTS_SQL = f"""
+WITH {_INPUTS_CTE}, {_replay(events=_EVENTS_TEMPLATE.format(tenure=_GROWING_TENURE))}
+SELECT events.* EXCLUDE (step_no), tenure_days FROM events JOIN whole_states USING (card_code, step_no)
+"""
 
 
 def _current(name: str) -> str:

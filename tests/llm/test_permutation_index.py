@@ -29,8 +29,7 @@ def true_neighbours(vectors, query_ids, k):
 
 
 def plain_footrule(first, second, n_pivots):
-    places = [[list(it).index(pivot) if pivot in it else len(it) for pivot in range(n_pivots)] for it in (first, second)]
-    return np.abs(np.subtract(*places)).sum()
+    return sum(abs([*first, pivot].index(pivot) - [*second, pivot].index(pivot)) for pivot in range(n_pivots))
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "larger_dir"])

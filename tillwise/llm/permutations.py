@@ -85,7 +85,8 @@ class Shard:
         cosines = unit_rows(queries.vectors) @ unit_rows(vectors).T
         nearest = _lowest(-cosines, k + 1)
         keys = footrule_distances(permutations, queries.permutations, self._n_pivots).T << _ROW_BITS
-        places = [np.searchsorted(np.sort(row), row[rows]) + 1 for row, rows in zip(keys + np.arange(len(ids)), nearest)]
+        keys += np.arange(len(ids))
+        places = [np.searchsorted(np.sort(row), row[rows]) + 1 for row, rows in zip(keys, nearest, strict=True)]
         query, at = np.nonzero(ids[nearest] != queries.ids[:, None])
         rows = nearest[query, at]
         return [queries.ids[query], ids[rows], cosines[query, rows], permutations[rows, 0], np.array(places)[query, at]]

@@ -1,9 +1,10 @@
 """The 25 features from monthly totals alone, for one period or as they stood at every month end.
 
-Each total contributes to a small state of its card: sums, maxima and two lists that the calendar bounds. Some figures,
-such as the number of discounted tickets or an entropy, depend on an item's whole amount. For those a total contributes
-the change that it makes to its item, so they add up like the rest. A card's state at a month end is then a running
-merge of its months, and no total is copied into later snapshots.
+Each total contributes to a small state of its card and month: sums, maxima and a bit for each day with a ticket. All
+have a fixed width, so Spark aggregates them in generated code. Some figures, such as the number of discounted tickets
+or an entropy, depend on an item's whole amount. For those a total contributes the change that it makes to its item, so
+they add up like the rest. A card's state at a month end is then a running merge of its months, which the calendar
+bounds, and no total is copied into later snapshots.
 
 The curiosity score is left at 0, since it depends on other cards; ``features.with_curiosity`` adds it.
 """
@@ -12,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero, ratio_or_zero
@@ -38,7 +39,7 @@ class _Part(NamedTuple):
     """A part of a card's state: the ``aggregate`` over its totals, and how the results of several months merge."""
 
     aggregate: Column
-    merge: Callable[[str, WindowSpec], Column]
+    merge: Callable[[str], Column]
 
 
 def period_features(totals: DataFrame, as_of: date, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
@@ -63,12 +64,7 @@ def month_end_features(
     """
     earlier = Window.partitionBy(*ITEM_KEY).orderBy(MONTH).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.withColumns({f"{name}_before": or_zero(F.sum(name).over(earlier)) for name in _CARRIED})
-    parts = _parts({name: F.col(f"{name}_before") for name in _CARRIED}, vocabulary)
-    monthly = carried.groupBy("card_code", MONTH).agg(*(part.aggregate.alias(name) for name, part in parts.items()))
-
-    so_far = Window.partitionBy("card_code").orderBy(MONTH)
-    merged = {name: part.merge(name, so_far) for name, part in parts.items()}
-    states = monthly.withColumns(merged | {"next_month": F.lead(MONTH).over(so_far)})
+    states = _running_states(["card_code"], carried, _parts({it: F.col(f"{it}_before") for it in _CARRIED}, vocabulary))
 
     def is_current(month: Column) -> Column:
         return (F.col(MONTH) <= month) & F.coalesce(month < F.col("next_month"), F.lit(True))
@@ -79,11 +75,22 @@ def month_end_features(
 
 
 def _features_by(owner: Sequence[str], items: DataFrame, as_of: date, vocabulary: Vocabulary) -> DataFrame:
+    """Features from one total per item. A ticket counts in its first month, and the facets before all months."""
+    month = F.when(F.col("dimension").isin(ALL_LINES, "ticket_id"), F.trunc("first_date", "month"))
     parts = _parts(dict.fromkeys(_CARRIED, F.lit(0)), vocabulary)
-    states = items.groupBy(*owner).agg(*(part.aggregate.alias(name) for name, part in parts.items()))
+    states = _running_states(owner, items.withColumn(MONTH, month), parts).where(F.col("next_month").isNull())
     return _with_recency(_with_features(states, vocabulary), F.lit(as_of)).selectExpr(*owner, *as_doubles())
 
 
+def _running_states(owner: Sequence[str], totals: DataFrame, parts: Mapping[str, _Part]) -> DataFrame:
+    """An owner's state after each of its months, with its ``next_month``."""
+    monthly = totals.groupBy(*owner, MONTH).agg(*(part.aggregate.alias(name) for name, part in parts.items()))
+    in_order = Window.partitionBy(*owner).orderBy(F.asc_nulls_first(MONTH))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = {name: part.merge(name).over(so_far) for name, part in parts.items()}
+    return monthly.withColumns(merged | {"next_month": F.lead(MONTH).over(in_order)})
+
+
 def _parts(before: Mapping[str, Column], vocabulary: Vocabulary) -> dict[str, _Part]:
     """The state of a card, from totals whose items had the sums ``before`` already."""
 
@@ -96,19 +103,19 @@ def _parts(before: Mapping[str, Column], vocabulary: Vocabulary) -> dict[str, _P
     def turns_positive(measure: str) -> Column:
         return change(measure, lambda amount: (amount > 0).cast("int"))
 
-    ticket_day = F.when(before["n_lines"] == 0, F.unix_date("first_date"))
+    ticket_day = F.when(before["n_lines"] == 0, F.expr("shiftleft(1, day(first_date) - 1)"))
     parts = {
         "monetary": _summed(of(ALL_LINES, "sales_eur")),
         "discounts": _summed(of(ALL_LINES, "discount_eur")),
         "last_date": _highest(of(ALL_LINES, "last_date")),
-        "months": _listed(of(ALL_LINES, F.struct(MONTH, F.col("sales_eur").alias("sales")))),
+        "months": _listed(F.sum(of(ALL_LINES, "sales_eur")), "sales"),
         "frequency": _summed(of("ticket_id", turns_positive("n_lines"))),
         "n_discounted": _summed(of("ticket_id", turns_positive("discount_eur"))),
         "n_online": _summed(of("ticket_id", turns_positive("n_online"))),
         "ticket_sales": _summed(of("ticket_id", "sales_eur")),
         "ticket_items": _summed(of("ticket_id", "quantity")),
         "max_basket": _highest(of("ticket_id", before["sales_eur"] + F.col("sales_eur"))),
-        "days": _listed(of("ticket_id", ticket_day)),
+        "days": _listed(F.bit_or(of("ticket_id", ticket_day)), "day_bits"),
     }
     for facet, (count, *_) in FACET_FIGURES.items():
         parts[count] = _summed(of(facet, turns_positive("n_lines")))
@@ -124,15 +131,25 @@ def _parts(before: Mapping[str, Column], vocabulary: Vocabulary) -> dict[str, _P
 
 
 def _summed(value: Column) -> _Part:
-    return _Part(F.sum(value), lambda name, months: F.sum(name).over(months))
+    return _Part(F.sum(value), F.sum)
 
 
 def _highest(value: Column) -> _Part:
-    return _Part(F.max(value), lambda name, months: F.max(name).over(months))
+    return _Part(F.max(value), F.max)
+
+
+def _listed(aggregate: Column, field: str) -> _Part:
+    def beside_month(name: str) -> Column:
+        return F.collect_list(F.when(F.col(name).isNotNull(), F.struct(MONTH, F.col(name).alias(field))))
+
+    return _Part(aggregate, beside_month)
 
 
-def _listed(value: Column) -> _Part:
-    return _Part(F.sort_array(F.collect_set(value)), lambda name, months: F.flatten(F.collect_list(name).over(months)))
+def _days_of(month: Column) -> Column:
+    """The day numbers that a month's ``day_bits`` stand for. Only the bits from its lowest to its highest are tried."""
+    bits = month["day_bits"]
+    span = F.sequence(F.bit_count(bits.bitwiseXOR(bits - 1)) - 1, F.length(F.bin(bits)) - 1)
+    return F.transform(F.filter(span, lambda day: F.bit_get(bits, day) == 1), lambda at: F.unix_date(month[MONTH]) + at)
 
 
 def _with_features(states: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -152,6 +169,7 @@ def _with_features(states: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         bits = F.log2(sales) - F.try_divide(f"{facet}_s_log_s", sales)
         figures[entropy] = F.when(is_spread, F.greatest(bits, F.lit(0.0)))
         figures[top_share] = ratio_or_zero(f"{facet}_top", sales)
+    states = states.withColumn("days", F.flatten(F.transform("days", _days_of)))
     return with_trend(states.withColumns(figures | gap_figures(F.col("days"), F.col("frequency"))))
 
 

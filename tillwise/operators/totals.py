@@ -5,7 +5,7 @@ Every measure is a sum, a minimum or a maximum. The totals of two deliveries, or
 exactly those of their lines taken together. Keys include the ticket, so a card with a third of all lines is spread.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,9 +30,11 @@ MERGES = {**dict.fromkeys(("n_lines", "n_online", *AMOUNTS), F.sum), "first_date
 MAX_MONTHS = 9999 * 12
 
 
-def monthly_totals(lines: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+def monthly_totals(
+    lines: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY, dimensions: Sequence[str] = DIMENSIONS
+) -> DataFrame:
     """The totals of the clean lines that have a card, from one scan. A null value is no item of its dimension."""
-    return merge_totals(_line_totals(lines, vocabulary))
+    return merge_totals(_line_totals(lines, vocabulary, dimensions))
 
 
 def totals_through(lines: DataFrame, last_days: Mapping[str, date], vocabulary: Vocabulary) -> DataFrame:
@@ -86,9 +88,9 @@ def months_of(rows: DataFrame) -> list[date]:
     return sorted(month for (month,) in collect_at_most(rows.select(MONTH).distinct(), MAX_MONTHS))
 
 
-def _line_totals(lines: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _line_totals(lines: DataFrame, vocabulary: Vocabulary, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """The totals that each line would have on its own."""
-    items = [record(dimension=ALL_LINES, item=ANY_ITEM), *(record(dimension=it, item=F.col(it)) for it in DIMENSIONS)]
+    items = [record(dimension=ALL_LINES, item=ANY_ITEM), *(record(dimension=it, item=F.col(it)) for it in dimensions)]
     measured = carded(lines).withColumns(
         {
             MONTH: F.trunc("transaction_date", "month"),

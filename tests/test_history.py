@@ -76,6 +76,46 @@ def test_a_late_line_leaves_earlier_months_alone_and_look_ups_skip_files(spark,
     assert re.search(r"PushedFilters: .*EqualTo\(card_code,c7\)", plan_of(found))
 
 
+def test_a_withdrawn_delivery_leaves_no_trace_even_after_a_stop(spark, tmp_path, monkeypatch):
+    store, table = tmp_path / "store", tmp_path / "store" / "monthly_card_totals.parquet"
+    sound = [line("a", "t", "1/5/2025", 10), line("a", "t", "2/9/2025", 20), line("a", "u", "4/1/2025", 40)]
+    overpriced = [line("a", "t", "2/1/2025", 9000), line("b", "v", "2/2/2025", 9000)]
+    misdated = [line("a", "w", "3/3/2025", 5)]
+
+    def deliver(lines):
+        history.build_monthly_card_totals(spark, write_tables(tmp_path, ticket_lines=lines), store)
+
+    def assert_holds(lines):
+        expected = sql_rows(write_tables(tmp_path, ticket_lines=lines), MONTHLY_TOTALS_SQL)
+        assert_same_rows(rows_of(history.look_up_monthly_totals(spark, store)), expected)
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped halfway")
+
+    for lines in (sound, overpriced, misdated):
+        deliver(lines)
+    january = sorted(table.glob("sales_month=2025-01-01/*.parquet"))
+    listed = history.withdraw_delivery(spark, store, 1).select("delivery_no", "sales_eur", "is_in_force")
+    assert listed.collect() == [(0, 70, True), (1, 18_000, False), (2, 5, True)]
+    assert sorted(table.glob("sales_month=2025-01-01/*.parquet")) == january
+    assert_holds(sound + misdated)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped halfway"):
+        patch.setattr(TotalsStore, "_write", stop)
+        history.withdraw_delivery(spark, store, 2)
+    with pytest.raises(DataError, match="run again"):
+        history.look_up_monthly_totals(spark, store)
+    history.withdraw_delivery(spark, store, 2)
+    assert_holds(sound)
+    with pytest.raises(DataError, match="no delivery 3"):
+        history.withdraw_delivery(spark, store, 3)
+
+    history.withdraw_delivery(spark, store, 0)
+    assert_holds([])
+    deliver(overpriced)
+    assert_holds(overpriced)
+
+
 def test_every_month_end_equals_a_rebuild_from_the_lines_so_far(spark, awkward_dir):
     lines, epoch = read_clean_lines(spark, awkward_dir), date(1970, 1, 1)
     months = months_of(monthly_totals(lines))

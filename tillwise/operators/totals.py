@@ -62,7 +62,7 @@ def merge_from(totals: DataFrame, first_month: date) -> DataFrame:
 
     The months before the first are folded into one opening row per item, which has no month and is not returned.
     """
-    merged = merge_totals(totals, F.when(F.col(MONTH) >= first_month, F.col(MONTH)))
+    merged = merge_totals(totals, F.when(F.col(MONTH) >= first_month, F.col(MONTH)) if first_month > date.min else None)
     so_far = Window.partitionBy(*ITEM_KEY).orderBy(F.col(MONTH).asc_nulls_first())
     return merged.withColumn("sales_to_date", F.sum("sales_eur").over(so_far)).dropna(subset=MONTH)
 

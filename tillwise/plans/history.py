@@ -18,6 +18,8 @@ __all__ = [
     "build_monthly_card_totals",
     "period_profiles",
     "look_up_monthly_totals",
+    "look_up_deliveries",
+    "withdraw_delivery",
     "monthly_card_retention",
     "look_up_retention",
     "early_warning_signals",
@@ -69,6 +71,20 @@ def look_up_monthly_totals(
     return TotalsStore(spark, folder_of(source)).read(first_month, last_month, card_code and card_code.strip(" "))
 
 
+def look_up_deliveries(spark: SparkSession, source: Source) -> DataFrame:
+    """List the deliveries of a store of monthly totals, with their numbers, sums and dates."""
+    return TotalsStore(spark, folder_of(source)).deliveries().orderBy("delivery_no")
+
+
+def withdraw_delivery(spark: SparkSession, source: Source, delivery_no: int) -> DataFrame:
+    """Take a faulty delivery out of a store of monthly totals, without any lines, and list the deliveries after that.
+
+    The totals then equal those of a store that never had it. A corrected delivery is added like any other.
+    """
+    TotalsStore(spark, folder_of(source)).withdraw(delivery_no)
+    return look_up_deliveries(spark, source)
+
+
 def monthly_card_retention(spark: SparkSession, source: Source, output_dir: Location | None = None) -> DataFrame:
     """Store each month's set of buyers, and count exactly how many of them, and of its newcomers, buy again later.
 

@@ -1,6 +1,6 @@
 """A folder of tables that grow by numbered versions. A version counts once its report is written."""
 
-from itertools import count
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,11 @@ class FeatureStore:
 
     def latest_version(self) -> int:
         """The last of the committed versions, which are numbered from 0."""
-        return next(version for version in count() if self.basis_of(version) is None) - 1
+        return len(self.log()) - 1
+
+    def log(self) -> list[str]:
+        """What each committed version was built on, in order."""
+        return list(takewhile(lambda basis: basis is not None, map(self.basis_of, count())))
 
     def basis_of(self, version: int) -> str | None:
         """What a version was built on; None if it is not committed."""

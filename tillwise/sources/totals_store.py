@@ -1,11 +1,13 @@
-"""A folder of monthly card totals that grows delivery by delivery.
+"""A folder of monthly card totals that grows delivery by delivery, and from which a faulty one can be withdrawn.
 
-``delivered_totals`` keeps the totals of each delivery as a version of its own, recorded under a digest of its lines.
-``monthly_card_totals`` is their merge. It is partitioned by month, and the files of a month hold consecutive ranges of
-cards, so a filter on either reads little else. It can always be redone from the deliveries, so a stop loses nothing.
+``delivered_totals`` keeps the totals of each delivery as a version of its own. A log that only grows records each under
+a digest of its lines, and each withdrawal as a further entry. ``monthly_card_totals`` is the merge of the deliveries in
+force. It is partitioned by month, and the files of a month hold consecutive ranges of cards, so a filter on either
+reads little else. It can always be redone from the deliveries, so a stop loses nothing.
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,59 +15,113 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
 from tillwise.functions.columns import content_digest
-from tillwise.operators.bounded import small_frame
 from tillwise.operators.cleaning import clean_lines
-from tillwise.operators.totals import ITEM_KEY, MONTH, bought_since, in_months, merge_from, monthly_totals
-from tillwise.schemas import MONTHLY_TOTAL_TYPES, ddl
+from tillwise.operators.totals import (
+    ALL_LINES,
+    ITEM_KEY,
+    MERGES,
+    MONTH,
+    bought_since,
+    in_months,
+    merge_from,
+    monthly_totals,
+    months_of,
+)
+from tillwise.schemas import MONTHLY_TOTAL_TYPES
 from tillwise.settings import DEFAULT_VOCABULARY, Vocabulary
 from tillwise.sources.feature_store import FeatureStore
 from tillwise.sources.storage import Location, child, read_report, write_report
-from tillwise.sources.tables import has_table, read_table, write_partitions
+from tillwise.sources.tables import read_table, write_partitions
 
 logger = logging.getLogger(__name__)
 
 TOTALS_TABLE, _DELIVERED, _REPORT = "monthly_card_totals", "delivered_totals", "totals_report"
+_WITHDRAWS = "withdraws "
 
 
 class TotalsStore:
-    """The store in ``folder``. One job at a time may add to it."""
+    """The store in ``folder``. One job at a time may change it."""
 
     def __init__(self, spark: SparkSession, folder: Location) -> None:
         self._spark, self._folder = spark, folder
         self._deliveries = FeatureStore(spark, child(folder, "deliveries"))
 
     def add(self, delivery: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> None:
-        """Take in raw or clean lines of any dates, unless the very same lines were taken in before."""
+        """Take in raw or clean lines of any dates, unless a delivery of the very same lines is in force."""
         self._deliveries.fix_setting("online_words", list(vocabulary.online_words))
-        digest = delivery.agg(content_digest(*sorted(delivery.columns))).first()[0]
-        n_deliveries = self._deliveries.latest_version() + 1
-        if digest in map(self._deliveries.basis_of, range(n_deliveries)):
+        digest, log = delivery.agg(content_digest(*sorted(delivery.columns))).first()[0], self._deliveries.log()
+        if any(log[delivery_no] == digest for delivery_no in _in_force(log)):
             logger.info("the store holds this delivery already")
         else:
             totals = monthly_totals(clean_lines(delivery), vocabulary)
-            self._deliveries.write(_DELIVERED, n_deliveries, totals.sortWithinPartitions(MONTH))
-            self._deliveries.commit(n_deliveries, digest)
-            n_deliveries += 1
-        self._merge((read_report(self._spark, self._folder, _REPORT) or {}).get("n_deliveries", 0), n_deliveries)
-        write_report(self._spark, self._folder, _REPORT, {"n_deliveries": n_deliveries})
+            self._deliveries.write(_DELIVERED, len(log), totals.sortWithinPartitions(MONTH))
+            self._deliveries.commit(len(log), digest)
+        self._merge()
+
+    def withdraw(self, delivery_no: int) -> None:
+        """Leave the totals as if a delivery had never come. Doing so twice changes nothing, and it may come again."""
+        log = self._deliveries.log()
+        if delivery_no in _in_force(log):
+            self._deliveries.commit(len(log), f"{_WITHDRAWS}{delivery_no}")
+        elif f"{_WITHDRAWS}{delivery_no}" not in log:
+            raise DataError(f"the store in {self._folder} has no delivery {delivery_no}")
+        self._merge()
+
+    def deliveries(self) -> DataFrame:
+        """The sums and dates of each ``delivery_no`` that had a line with a card, and whether it ``is_in_force``."""
+        self._require_finished()
+        log = self._deliveries.log()
+        delivered = self._delivered(log, [_concerned(log, entry_no) for entry_no in range(len(log))])
+        return (
+            delivered.where(F.col("dimension") == ALL_LINES)
+            .groupBy(F.col("version").alias("delivery_no"))
+            .agg(*(merge(name).alias(name) for name, merge in MERGES.items()))
+            .withColumn("is_in_force", F.col("delivery_no").isin(_in_force(log)))
+        )
 
     def read(self, first_month: date = date.min, last_month: date = date.max, card: str | None = None) -> DataFrame:
         """The merged totals of a range of months, for all cards or for one."""
-        if read_report(self._spark, self._folder, _REPORT) is None:
-            raise DataError(f"no store of monthly totals in {self._folder}")
-        if not has_table(self._spark, self._folder, TOTALS_TABLE):
-            return small_frame(self._spark, [], ddl(MONTHLY_TOTAL_TYPES))
+        self._require_finished()
         totals = in_months(read_table(self._spark, self._folder, TOTALS_TABLE), first_month, last_month)
         return (totals if card is None else totals.where(F.col("card_code") == card)).select(*MONTHLY_TOTAL_TYPES)
 
-    def _merge(self, n_merged: int, n_deliveries: int) -> None:
-        """Replace the months from the earliest that an unmerged delivery has; later running sums change with it.
+    def _merge(self) -> None:
+        """Replace the months from the earliest that an unmerged entry concerns; later running sums change with it.
 
-        Of the months before it, only the totals that open such a running sum are shuffled.
+        Of the months before it, only the totals that open such a running sum are shuffled. Only a month that loses its
+        last line has the whole table written anew, since no rows would take the place of its partition.
         """
-        delivered = self._deliveries.through(_DELIVERED, n_deliveries - 1)
-        first_month = delivered.where(F.col("version") >= n_merged).agg(F.min(MONTH)).first()[0]
-        if first_month is not None:
-            needed = bought_since(delivered, first_month) if n_merged else delivered
-            laid_out = merge_from(needed, first_month).orderBy(MONTH, *ITEM_KEY)
-            write_partitions(laid_out, self._folder, TOTALS_TABLE, MONTH, keep_others=True)
+        log, n_merged = self._deliveries.log(), self._n_merged()
+        in_force, concerned = _in_force(log), [_concerned(log, entry_no) for entry_no in range(n_merged, len(log))]
+        totals, changed = self._delivered(log, in_force), months_of(self._delivered(log, concerned))
+        loses_a_month = not set(concerned) <= set(in_force) and not set(changed) <= set(months_of(totals))
+        if loses_a_month or not n_merged or self.read().isEmpty():
+            write_report(self._spark, self._folder, _REPORT, {"n_deliveries": 0})
+            self._write(merge_from(totals, date.min), keep_others=False)
+        elif changed:
+            self._write(merge_from(bought_since(totals, changed[0]), changed[0]), keep_others=True)
+        write_report(self._spark, self._folder, _REPORT, {"n_deliveries": len(log)})
+
+    def _write(self, merged: DataFrame, keep_others: bool) -> None:
+        write_partitions(merged.orderBy(MONTH, *ITEM_KEY), self._folder, TOTALS_TABLE, MONTH, keep_others)
+
+    def _delivered(self, log: Sequence[str], delivery_nos: list[int]) -> DataFrame:
+        return self._deliveries.through(_DELIVERED, len(log) - 1).where(F.col("version").isin(delivery_nos))
+
+    def _n_merged(self) -> int:
+        """How many entries of the log the merged table reflects; none while it is written anew."""
+        return (read_report(self._spark, self._folder, _REPORT) or {}).get("n_deliveries", 0)
+
+    def _require_finished(self) -> None:
+        if not self._n_merged():
+            raise DataError(f"no store of monthly totals in {self._folder}, or its last job has to be run again")
+
+
+def _concerned(log: Sequence[str], entry_no: int) -> int:
+    """The delivery that an entry of the log brings or withdraws."""
+    return int(log[entry_no].removeprefix(_WITHDRAWS)) if log[entry_no].startswith(_WITHDRAWS) else entry_no
+
+
+def _in_force(log: Sequence[str]) -> list[int]:
+    withdrawals = {entry_no for entry_no, entry in enumerate(log) if entry.startswith(_WITHDRAWS)}
+    return sorted(set(range(len(log))) - withdrawals - {_concerned(log, entry_no) for entry_no in withdrawals})

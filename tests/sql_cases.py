@@ -23,6 +23,8 @@ from tillwise.plans import (
     quality_sql,
     replay,
     replay_sql,
+    targeting,
+    targeting_sql,
     value,
     value_sql,
 )
@@ -120,4 +122,7 @@ SQL_OF = {
     lifecycle.card_segment_fit: lifecycle_sql.CARD_FITS_SQL,
     lifecycle.publish_scoring_model: lifecycle_sql.MODEL_SHEET_SQL,
     health.stream_feed_health: health_sql.HOURLY_FIGURES_SQL,
+    targeting.build_audience_index: targeting_sql.AUDIENCE_SIZES_SQL,
+    targeting.audience_overlaps: targeting_sql.AUDIENCE_OVERLAPS_SQL,
+    targeting.select_audience: targeting_sql.SKINCARE_WITHOUT_FRAGRANCE_SQL,
 }

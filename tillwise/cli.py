@@ -26,6 +26,7 @@ from tillwise.plans import (
     quality,
     refresh,
     replay,
+    targeting,
     value,
 )
 from tillwise.session import build_session
@@ -37,13 +38,22 @@ from tillwise.streaming import contacts, counts, health, intake, profiles
 Commands = Mapping[str, Callable[..., DataFrame]]
 
 PREPARATION = (ingest, quality, features, refresh, history)
-ANALYSIS = (exploration, modelling, lifecycle, personas, replay, migrations, directory, value, end_to_end)
+ANALYSIS = (exploration, modelling, lifecycle, personas, replay, migrations, directory, targeting, value, end_to_end)
 STREAMS = (intake, profiles, contacts, counts, health)
 COMMANDS: Commands = {
     name: getattr(module, name) for module in (*PREPARATION, *ANALYSIS, *STREAMS) for name in module.__all__
 }
-# The commands that read what another one has published, instead of the input tables.
-LOOK_UPS = frozenset({"look_up_card", "look_up_directory", "look_up_monthly_totals", "look_up_retention"})
+# The commands that work on what another one has published, instead of the input tables.
+LOOK_UPS = frozenset(
+    {
+        "look_up_card",
+        "look_up_deliveries",
+        "look_up_directory",
+        "look_up_monthly_totals",
+        "look_up_retention",
+        "withdraw_delivery",
+    }
+)
 
 
 def main(argv: Sequence[str] | None = None, commands: Commands = COMMANDS) -> int:

@@ -1,5 +1,6 @@
 """Packing: optimal cuts against a quadratic search, and an exact round trip."""
 
+from collections import Counter
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -50,6 +51,31 @@ def test_pieces_hold_every_id_once_and_in_order(spark, tokenizer, plain_ids):
     assert reordered.orderBy("sequence_id", "offset").collect() == pieces
 
 
+def test_every_shuffled_shard_has_each_sources_quota_to_within_one_document(spark, tokenizer):
+    sources = ["web"] * 5 + ["books"] * 2 + [None]
+    rows = [(n, prose(5 + n % 31, n), sources[n // 100]) for n in range(800)]
+    rows += rows[::3]
+    docs = table(spark, rows, "doc_id long, text string, source string")
+    pieces = pack_documents(docs, tokenizer, Packing(shard_bytes=20_000, shuffle_seed=1)).where("start = 0")
+    placed = tuples(pieces.selectExpr("shiftright(sequence_id, 32) AS shard", "doc_id"), "shard", "doc_id")
+    assert Counter(n for _, n in placed) == Counter(n for n, *_ in rows)
+
+    words, n_shards = Counter(), placed[-1][0] + 1
+    for shard, n in placed:
+        words[shard, rows[n][2]] += len(rows[n][1].split())
+    assert n_shards > 5
+    for source in set(sources):
+        quota = sum(len(text.split()) for _, text, own in rows if own == source) / n_shards
+        assert all(abs(words[shard, source] - quota) <= 35 for shard in range(n_shards))
+
+
+def test_a_shuffled_order_keeps_odd_and_crowded_rows_without_a_source(spark, tokenizer, plain_ids):
+    rows = ODD_DOCUMENTS + [(9, "The same row.")] * 2500
+    pieces = pack_documents(table(spark, rows), tokenizer, Packing(shard_bytes=50_000, shuffle_seed=1))
+    expected = in_order((doc_id, len(plain_ids(text)) + 1) for doc_id, text in rows)
+    assert tuples(pieces.where("start = 0"), "doc_id", "doc_tokens") == expected
+
+
 def test_cuts_prefer_documents_to_sentences_and_sentences_to_padding(spark, tokenizer):
     # Each sentence is four tokens, so the documents have 5, 9 and 5 with their end ids.
     rows = [(1, "It is so."), (2, "It is so. It is so."), (3, "It is so.")]

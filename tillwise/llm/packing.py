@@ -39,7 +39,7 @@ class Packing:
     Ending a sequence between two sentences of a document costs ``sentence_cut_penalty``. A sentence may be cut after
     every ``forced_cut_step`` of its tokens, for ``forced_cut_penalty``. A task takes about ``shard_bytes`` of text and
     holds about ``run_tokens`` of it at a time. With a ``shuffle_seed``, the documents are packed in an order drawn
-    from it instead of by id, which parts the copies of a document and interleaves the sources of a mix.
+    from it instead of by id, which parts the copies of a document and gives every shard its quota of each ``source``.
     """
 
     sequence_length: int = 2048

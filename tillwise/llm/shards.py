@@ -4,20 +4,22 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero
-from tillwise.llm.documents import KEY, doc_id, text, text_bytes
+from tillwise.llm.documents import KEY, WORD_PATTERN, doc_id, look_up, text, text_bytes
 from tillwise.llm.keyed_rows import KeyedRows
 from tillwise.llm.ordering import with_running_total
 from tillwise.llm.tasks import ship_package
+from tillwise.operators.bounded import never_broadcast
 from tillwise.sources.tables import staged
 
 SHARD_BYTES = 16 << 20
 MAX_SHARDS = 200_000
 
 _ORDER = (*KEY, "repeat_no")
+_BLOCK = [*KEY, "rows_before"]
 
 
 def ordered_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -56,19 +58,43 @@ def ordered_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame
 def shuffled_shards(docs: DataFrame, shard_bytes: int, seed: int) -> DataFrame:
     """Like ``ordered_shards``, in an order that ``seed`` draws. Each copy of a document has a draw of its own.
 
-    Every shard is a uniform sample of the rows, so it has the proportions of the whole.
+    Every shard holds an equal part of the words of each ``source``, give or take that source's longest document, and
+    so does every stretch within a shard. Null is a source like any other; without that column there is only one. A
+    blank text counts as one word. The order is worked out from sizes alone, and a text is copied only to its shards.
     """
-    n_bytes = docs.agg(or_zero(F.sum(F.octet_length(text()) + 1))).first()[0]
+    source = F.col("source") if "source" in docs.columns else F.lit(None)
+    documents = docs.select(doc_id(), "text", F.xxhash64(source.cast("string")).alias("source"))
+    rows = KeyedRows.of(documents).rows.select("document.*", *_BLOCK)
+    n_words = F.greatest(F.regexp_count(text(), F.lit(WORD_PATTERN)), F.lit(1)).alias("n_words")
+    copy_no = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("source"))
+    sizes = rows.select(*_BLOCK, "source", n_words, F.octet_length(text()).alias("n_bytes"))
+    copies = staged(sizes.withColumn("draw", F.xxhash64(F.lit(seed), *_BLOCK, copy_no)), "copies")
+
+    n_bytes = copies.agg(or_zero(F.sum(F.col("n_bytes") + 1))).first()[0]
     n_shards = min(max(math.ceil(n_bytes / shard_bytes), 1), MAX_SHARDS)
-    copies = KeyedRows.of(docs.select(doc_id(), "text")).numbered()
     return (
-        copies.select("document.*", F.xxhash64(F.lit(seed), *_ORDER).alias("draw"))
-        .withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
+        rows.select(*_BLOCK, "doc_id", "text")
+        .dropDuplicates(_BLOCK)
+        .join(never_broadcast(_turns(copies)), _BLOCK)
+        .withColumn("shard", F.least(F.floor(F.col("turn") * n_shards), F.lit(n_shards - 1)).cast("int"))
         .repartitionById(n_shards, "shard")
-        .sortWithinPartitions("draw")
+        .sortWithinPartitions("turn", "draw")
         .select("shard", "doc_id", text_bytes())
     )
 
 
+def _turns(copies: DataFrame) -> DataFrame:
+    """Each copy's ``turn`` from 0 to 1: the share of its source's words that lies before its middle.
+
+    Taking the lowest turn next is Sainte-Laguë's rule for seats of unequal size. A source's words are one stretch of
+    the running total, so the remainder by their number only rotates the order that was drawn.
+    """
+    sources = copies.groupBy("source").agg(F.sum("n_words").alias("source_words"))
+    weighed = look_up(copies, sources, "source", spread_by="draw")
+    placed = with_running_total(weighed, ("source", "draw", *_BLOCK), "n_words", "words_before")
+    middle = F.pmod(2 * F.col("words_before") + F.col("n_words"), 2 * F.col("source_words"))
+    return placed.select(*_BLOCK, "draw", (middle / (2 * F.col("source_words"))).alias("turn"))
+
+
 def _sortable(*columns: pa.Array) -> np.ndarray:
     return np.rec.fromarrays([column.to_numpy() for column in columns], names=_ORDER)

@@ -3,7 +3,8 @@
 A text is known by its SHA-256, its *blob*, and a rule by a digest of its definition. The table ``secret_ledger``
 records which rule versions each blob has been scanned with, and what they found. A run scans only the pairs of blob and
 rule version that the ledger lacks, appends them, and joins the findings back to every row that holds the blob. Copies,
-renamed files, reverted edits and unchanged rules therefore cost a digest and no scan.
+renamed files, reverted edits and unchanged rules therefore cost a digest and no scan. In a later run, Bloom filters
+keep most of the ledger's other blobs, and most of the texts that need no scan, out of the shuffles.
 
 The ledger keeps offsets, never the secrets themselves. Everything here is DataFrame functions.
 """
@@ -16,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillwise.errors import SettingsError
-from tillwise.functions.columns import lookup, or_zero, record
+from tillwise.functions.columns import evaluated_once, lookup, or_zero, record
 from tillwise.llm.documents import look_up, row_no, text
+from tillwise.operators.bloom import might_be_among
 from tillwise.operators.bounded import is_small, never_broadcast, small_frame
 from tillwise.sources.storage import Location, exists, write_report
 from tillwise.sources.tables import staged, table_path
@@ -86,17 +88,20 @@ def scan_history(
     addressed = history.select(F.struct(*keys).alias("key"), F.make_valid_utf8(text()).alias("text"))
     addressed = addressed.withColumn("blob", F.unhex(F.sha2("text", 256)))
     holders = staged(addressed.select("key", "blob", row_no()), "blob-holders")
+    is_later_run = exists(spark, path)
+    is_held = might_be_among(holders, "blob") if is_later_run else F.lit(True)
 
     def ledger() -> DataFrame:
-        is_started = exists(spark, path)
-        return spark.read.schema(_LEDGER_SCHEMA).parquet(path) if is_started else small_frame(spark, [], _LEDGER_SCHEMA)
+        if not exists(spark, path):
+            return small_frame(spark, [], _LEDGER_SCHEMA)
+        return spark.read.schema(_LEDGER_SCHEMA).parquet(path).where(is_held)
 
     work = Observation()
     n_pairs = or_zero(F.sum(F.size("rule_versions"))).alias("n_pairs_scanned")
     unseen = _unseen_pairs(holders, ledger(), rules).observe(work, F.count("*").alias("n_blobs_scanned"), n_pairs)
     unseen = staged(unseen, "unseen-blobs")
     if work.get["n_blobs_scanned"]:
-        _scan(_texts_of(unseen, addressed), rules).write.mode("append").parquet(path)
+        _scan(_texts_of(unseen, addressed, is_later_run), rules).write.mode("append").parquet(path)
     write_report(spark, folder, "scan_report", work.get)
 
     joined = look_up(holders, _findings(ledger(), rules), "blob", spread_by="row_no")
@@ -117,11 +122,13 @@ def _unseen_pairs(holders: DataFrame, ledger: DataFrame, rules: Sequence[SecretR
     )
 
 
-def _texts_of(blobs: DataFrame, addressed: DataFrame) -> DataFrame:
-    """Add each blob's text, once. Tasks drop their own copies first, and few blobs are picked before any shuffle."""
+def _texts_of(blobs: DataFrame, addressed: DataFrame, has_others: bool) -> DataFrame:
+    """Add each blob's text, once. Before the shuffle, tasks drop their own copies and the texts of other blobs."""
     texts = addressed.select("blob", "text")
     if is_small(blobs):
         texts = texts.join(F.broadcast(blobs.select("blob")), "blob", "left_semi")
+    elif has_others:
+        texts = texts.select(evaluated_once("blob").alias("blob"), "text").where(might_be_among(blobs, "blob"))
     return texts.dropDuplicates(["blob"]).join(never_broadcast(blobs), "blob")
 
 

@@ -51,7 +51,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
     """Encode and pack every row, copies and empty texts included; return the pieces with their ids and checksums.
 
-    Rows are packed in a seeded order, so the copies that the mix made lie apart and every shard has its proportions.
+    Rows are packed in a seeded order in which the sources take turns. The copies that the mix made lie apart, and every
+    shard has each source's quota of words to within one document.
     """
     pieces = pack_documents(docs, TokenizerFile.read(DEFAULT_TOKENIZER), Packing(shuffle_seed=42))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -64,7 +64,8 @@ def shuffled_shards(docs: DataFrame, shard_bytes: int, seed: int) -> DataFrame:
     """
     source = F.col("source") if "source" in docs.columns else F.lit(None)
     documents = docs.select(doc_id(), "text", F.xxhash64(source.cast("string")).alias("source"))
-    rows = KeyedRows.of(documents).rows.select("document.*", *_BLOCK)
+    keyed = KeyedRows.of(documents)
+    rows = keyed.rows.select("document.*", *_BLOCK)
     n_words = F.greatest(F.regexp_count(text(), F.lit(WORD_PATTERN)), F.lit(1)).alias("n_words")
     copy_no = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("source"))
     sizes = rows.select(*_BLOCK, "source", n_words, F.octet_length(text()).alias("n_bytes"))
@@ -72,10 +73,12 @@ def shuffled_shards(docs: DataFrame, shard_bytes: int, seed: int) -> DataFrame:
 
     n_bytes = copies.agg(or_zero(F.sum(F.col("n_bytes") + 1))).first()[0]
     n_shards = min(max(math.ceil(n_bytes / shard_bytes), 1), MAX_SHARDS)
+    # The planner drops a constant from the keys of a join but not from those of an aggregate, and would shuffle twice.
+    keys = _BLOCK if keyed.crowded else list(KEY)
     return (
-        rows.select(*_BLOCK, "doc_id", "text")
-        .dropDuplicates(_BLOCK)
-        .join(never_broadcast(_turns(copies)), _BLOCK)
+        rows.select(*keys, "doc_id", "text")
+        .dropDuplicates(keys)
+        .join(never_broadcast(_turns(copies)), keys)
         .withColumn("shard", F.least(F.floor(F.col("turn") * n_shards), F.lit(n_shards - 1)).cast("int"))
         .repartitionById(n_shards, "shard")
         .sortWithinPartitions("turn", "draw")

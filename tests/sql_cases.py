@@ -17,6 +17,8 @@ from tillwise.plans import (
     migrations_sql,
     modelling,
     modelling_sql,
+    monitoring,
+    monitoring_sql,
     personas,
     personas_sql,
     quality,
@@ -125,4 +127,7 @@ SQL_OF = {
     targeting.build_audience_index: targeting_sql.AUDIENCE_SIZES_SQL,
     targeting.audience_overlaps: targeting_sql.AUDIENCE_OVERLAPS_SQL,
     targeting.select_audience: targeting_sql.SKINCARE_WITHOUT_FRAGRANCE_SQL,
+    monitoring.trailing_segments: monitoring_sql.TRAILING_SEGMENTS_SQL,
+    monitoring.feature_drift: monitoring_sql.FEATURE_DRIFT_SQL,
+    monitoring.segment_flows: monitoring_sql.SEGMENT_FLOWS_SQL,
 }

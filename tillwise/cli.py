@@ -22,6 +22,7 @@ from tillwise.plans import (
     lifecycle,
     migrations,
     modelling,
+    monitoring,
     personas,
     quality,
     refresh,
@@ -38,10 +39,11 @@ from tillwise.streaming import contacts, counts, health, intake, profiles
 Commands = Mapping[str, Callable[..., DataFrame]]
 
 PREPARATION = (ingest, quality, features, refresh, history)
-ANALYSIS = (exploration, modelling, lifecycle, personas, replay, migrations, directory, targeting, value, end_to_end)
+MODELS = (modelling, lifecycle, monitoring)
+ANALYSIS = (exploration, personas, replay, migrations, directory, targeting, value, end_to_end)
 STREAMS = (intake, profiles, contacts, counts, health)
 COMMANDS: Commands = {
-    name: getattr(module, name) for module in (*PREPARATION, *ANALYSIS, *STREAMS) for name in module.__all__
+    name: getattr(module, name) for module in (*PREPARATION, *MODELS, *ANALYSIS, *STREAMS) for name in module.__all__
 }
 # The commands that work on what another one has published, instead of the input tables.
 LOOK_UPS = frozenset(

@@ -1,4 +1,4 @@
-"""The 25 features from monthly totals alone, for one period or as they stood at every month end.
+"""The 25 features from monthly totals alone: for one period, or at every month end over all months or the latest.
 
 Each total contributes to a small state of its card and month: sums, maxima and a bit for each day with a ticket. All
 have a fixed width, so Spark aggregates them in generated code. Some figures, such as the number of discounted tickets
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_zero, ratio_or_zero
+from tillwise.functions.months import month_end
 from tillwise.operators.bounded import never_broadcast
 from tillwise.operators.features import (
     FACET_FIGURES,
@@ -27,7 +28,7 @@ from tillwise.operators.features import (
     market_names,
     with_trend,
 )
-from tillwise.operators.totals import ALL_LINES, ITEM_KEY, MONTH, merge_months, totals_through
+from tillwise.operators.totals import ALL_LINES, ITEM_KEY, MONTH, merge_months, totals_through, window_totals
 from tillwise.settings import DEFAULT_VOCABULARY, Vocabulary
 
 # The measures of which a contribution needs the item's sum over earlier months.
@@ -36,9 +37,10 @@ _SPREAD_FACETS = ("brand", "axe")
 
 
 class _Part(NamedTuple):
-    """A part of a card's state: the ``aggregate`` over its totals, and how the results of several months merge."""
+    """A part of a card's state: the ``aggregate`` over its totals. Results ``combine`` in a month, ``merge`` across."""
 
     aggregate: Column
+    combine: Callable[[str], Column]
     merge: Callable[[str], Column]
 
 
@@ -74,12 +76,42 @@ def month_end_features(
     return _with_recency(snapshots, F.col(SET)).selectExpr(SET, "card_code", *as_doubles())
 
 
+def trailing_features(
+    totals: DataFrame, month_nos: range, window_months: int, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
+    """Each card's features over the ``window_months`` up to each of ``month_nos``, whose last day is ``feature_set``.
+
+    A key may be repeated in ``totals``. A card without a line in a window has no row for it. Items that hold for the
+    same windows are reduced to one state first, so what is copied to a window is bounded by the calendar.
+    """
+    parts = _parts(dict.fromkeys(_CARRIED, F.lit(0)), vocabulary)
+    states = (
+        window_totals(totals, month_nos, window_months)
+        .groupBy("card_code", "first_window", "last_window", _state_month().alias(MONTH))
+        .agg(*(part.aggregate.alias(name) for name, part in parts.items()))
+        .withColumn("window_no", F.explode(F.sequence("first_window", "last_window")))
+        .withColumn(SET, month_end("window_no"))
+    )
+    combined = {name: part._replace(aggregate=part.combine(name)) for name, part in parts.items()}
+    owner = [SET, "card_code"]
+    return _final_features(owner, _running_states(owner, states.repartition(*owner), combined), F.col(SET), vocabulary)
+
+
 def _features_by(owner: Sequence[str], items: DataFrame, as_of: date, vocabulary: Vocabulary) -> DataFrame:
-    """Features from one total per item. A ticket counts in its first month, and the facets before all months."""
-    month = F.when(F.col("dimension").isin(ALL_LINES, "ticket_id"), F.trunc("first_date", "month"))
+    """Features from one total per item."""
     parts = _parts(dict.fromkeys(_CARRIED, F.lit(0)), vocabulary)
-    states = _running_states(owner, items.withColumn(MONTH, month), parts).where(F.col("next_month").isNull())
-    return _with_recency(_with_features(states, vocabulary), F.lit(as_of)).selectExpr(*owner, *as_doubles())
+    states = _running_states(owner, items.withColumn(MONTH, _state_month()), parts)
+    return _final_features(owner, states, F.lit(as_of), vocabulary)
+
+
+def _state_month() -> Column:
+    """A ticket counts in its first month, and the facets before all months."""
+    return F.when(F.col("dimension").isin(ALL_LINES, "ticket_id"), F.trunc("first_date", "month"))
+
+
+def _final_features(owner: Sequence[str], states: DataFrame, as_of: Column, vocabulary: Vocabulary) -> DataFrame:
+    last_states = states.where(F.col("next_month").isNull())
+    return _with_recency(_with_features(last_states, vocabulary), as_of).selectExpr(*owner, *as_doubles())
 
 
 def _running_states(owner: Sequence[str], totals: DataFrame, parts: Mapping[str, _Part]) -> DataFrame:
@@ -108,14 +140,14 @@ def _parts(before: Mapping[str, Column], vocabulary: Vocabulary) -> dict[str, _P
         "monetary": _summed(of(ALL_LINES, "sales_eur")),
         "discounts": _summed(of(ALL_LINES, "discount_eur")),
         "last_date": _highest(of(ALL_LINES, "last_date")),
-        "months": _listed(F.sum(of(ALL_LINES, "sales_eur")), "sales"),
+        "months": _listed(of(ALL_LINES, "sales_eur"), F.sum, "sales"),
         "frequency": _summed(of("ticket_id", turns_positive("n_lines"))),
         "n_discounted": _summed(of("ticket_id", turns_positive("discount_eur"))),
         "n_online": _summed(of("ticket_id", turns_positive("n_online"))),
         "ticket_sales": _summed(of("ticket_id", "sales_eur")),
         "ticket_items": _summed(of("ticket_id", "quantity")),
         "max_basket": _highest(of("ticket_id", before["sales_eur"] + F.col("sales_eur"))),
-        "days": _listed(F.bit_or(of("ticket_id", ticket_day)), "day_bits"),
+        "days": _listed(of("ticket_id", ticket_day), F.bit_or, "day_bits"),
     }
     for facet, (count, *_) in FACET_FIGURES.items():
         parts[count] = _summed(of(facet, turns_positive("n_lines")))
@@ -131,18 +163,18 @@ def _parts(before: Mapping[str, Column], vocabulary: Vocabulary) -> dict[str, _P
 
 
 def _summed(value: Column) -> _Part:
-    return _Part(F.sum(value), F.sum)
+    return _Part(F.sum(value), F.sum, F.sum)
 
 
 def _highest(value: Column) -> _Part:
-    return _Part(F.max(value), F.max)
+    return _Part(F.max(value), F.max, F.max)
 
 
-def _listed(aggregate: Column, field: str) -> _Part:
+def _listed(value: Column, combine: Callable[[Column | str], Column], field: str) -> _Part:
     def beside_month(name: str) -> Column:
         return F.collect_list(F.when(F.col(name).isNotNull(), F.struct(MONTH, F.col(name).alias(field))))
 
-    return _Part(aggregate, beside_month)
+    return _Part(combine(value), combine, beside_month)
 
 
 def _days_of(month: Column) -> Column:

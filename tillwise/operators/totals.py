@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import record
+from tillwise.functions.months import last_day_of, month_no
 from tillwise.functions.parsing import mentions_any
 from tillwise.operators.bloom import might_be_among
 from tillwise.operators.bounded import collect_at_most
@@ -67,6 +68,30 @@ def merge_from(totals: DataFrame, first_month: date) -> DataFrame:
     return merged.withColumn("sales_to_date", F.sum("sales_eur").over(so_far)).dropna(subset=MONTH)
 
 
+def window_totals(totals: DataFrame, month_nos: range, window_months: int) -> DataFrame:
+    """What ``merge_months`` gives for each window that ends with one of ``month_nos``, without a copy per window.
+
+    An item's total changes only when one of its months enters or leaves the window. A row therefore holds for all the
+    windows from ``first_window`` to ``last_window``. Each total is shuffled once and yields two rows at most.
+    """
+    first, last, key = month_nos[0], month_nos[-1], [*ITEM_KEY, MONTH]
+    needed = in_months(totals, last_day_of(first - window_months + 1), last_day_of(last)).repartition(*ITEM_KEY)
+    changes = (
+        needed.withColumn("age", F.explode(F.lit([0, window_months])))
+        .withColumns({"changed": month_no(MONTH) + F.col("age"), MONTH: _trend_month()})
+        .where(F.col("changed") <= last)
+    )
+    in_order = Window.partitionBy(*key).orderBy("changed")
+    in_window = in_order.rangeBetween(1 - window_months, Window.currentRow)
+    stretches = changes.select(
+        *key,
+        F.greatest("changed", F.lit(first)).alias("first_window"),
+        (F.lead("changed", default=last + 1).over(in_order) - 1).alias("last_window"),
+        *(merge(F.when(F.col("age") == 0, F.col(name))).over(in_window).alias(name) for name, merge in MERGES.items()),
+    )
+    return stretches.where("n_lines > 0 AND first_window <= last_window")
+
+
 def bought_since(totals: DataFrame, first_month: date) -> DataFrame:
     """Of stored totals, all that ``merge_from`` needs: those of the items that have one from a month on.
 

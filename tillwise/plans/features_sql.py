@@ -122,6 +122,15 @@ WITH {LINES_CTE}, own AS ({_UNADJUSTED} AND transaction_date BETWEEN DATE '2025-
 SELECT card_code, {", ".join(FEATURES)} FROM ({_PROFILES})
 """
 
+
+def profiles_between(first_day: str, last_day: str) -> str:
+    """The features over the ``lines`` of a period, with recency counted back from its last day."""
+    return f"""
+    WITH own AS ({_UNADJUSTED} AND transaction_date BETWEEN DATE '{first_day}' AND DATE '{last_day}')
+    SELECT * REPLACE (recency_days + (DATE '{last_day}' - DATE '2025-09-30') AS recency_days) FROM ({_PROFILES})
+    """
+
+
 MONTHLY_TOTAL_INDEX_CTE = """
 monthly_total_index AS (
     SELECT month_no::INT AS month_no, total_sales,

@@ -97,6 +97,28 @@ class SignalLimits:
     return_days: int = 30
 
 
+@dataclass(frozen=True)
+class TrailingWindows:
+    """Periods of ``window_months`` whole months, one ending with each month from ``first_month`` to ``last_month``.
+
+    Any day of a month names it. A window should be as long as the period on which the model was trained.
+    """
+
+    window_months: int = 9
+    first_month: date = date(2025, 9, 1)
+    last_month: date = date(2025, 12, 1)
+
+    def __post_init__(self) -> None:
+        if self.window_months < 1 or not self.month_nos:
+            raise SettingsError("a window needs at least one month, and first_month must not lie after last_month")
+
+    @property
+    def month_nos(self) -> range:
+        """The last month of each window, counted from January of the year 0."""
+        first, last = (12 * day.year + day.month - 1 for day in (self.first_month, self.last_month))
+        return range(first, last + 1)
+
+
 @dataclass(frozen=True)
 class Pacing:
     """How a stream takes in files. By default it takes all that have arrived and then stops.
@@ -113,6 +135,7 @@ class Pacing:
 # The stretches of the migration log that are reported on, by their last days.
 DEFAULT_SCOPES = {"jul_sep": date(2024, 9, 30), "jul_dec": date.max}
 DEFAULT_CALENDAR = Calendar()
+DEFAULT_WINDOWS = TrailingWindows()
 DEFAULT_VOCABULARY = Vocabulary()
 DEFAULT_TRAINING = Training()
 DEFAULT_ECONOMICS = Economics()

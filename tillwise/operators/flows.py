@@ -22,19 +22,22 @@ _FORECAST_SCHEMA = (
 )
 
 
-def monthly_flows(snapshots: DataFrame, month_nos: range) -> DataFrame:
-    """``n_cards``, ``spend_before`` and ``spend_after`` of each move, for each of ``month_nos`` but the first.
-
-    Cards that enter have no ``from_cluster`` and those that drop out no ``to_cluster``. The flows out of a segment thus
-    add up to its cards and spend a month earlier, and the flows into it to those it has now.
-    """
-    moves = snapshots.groupBy(
-        SNAPSHOT, F.col("previous_cluster").alias("from_cluster"), F.col("cluster_id").alias("to_cluster")
-    ).agg(
+def count_moves(snapshots: DataFrame) -> DataFrame:
+    """``n_cards``, ``spend_before`` and ``spend_after`` for each month end, ``from_cluster`` and ``to_cluster``."""
+    pair = F.col("previous_cluster").alias("from_cluster"), F.col("cluster_id").alias("to_cluster")
+    return snapshots.groupBy(SNAPSHOT, *pair).agg(
         F.count("*").alias("n_cards"),
         or_zero(F.sum("previous_monetary")).alias("spend_before"),
         F.sum("monetary").alias("spend_after"),
     )
+
+
+def monthly_flows(moves: DataFrame, month_nos: range) -> DataFrame:
+    """Stored ``count_moves`` and the cards that dropped out, for each of ``month_nos`` but the first.
+
+    Cards that enter have no ``from_cluster`` and those that drop out no ``to_cluster``. The flows out of a segment thus
+    add up to its cards and spend a month earlier, and the flows into it to those it has now.
+    """
     held = moves.select(month_end(month_no(SNAPSHOT) + 1), "to_cluster", "n_cards", "spend_after")
     went_on = moves.select(SNAPSHOT, "from_cluster", *((-F.col(it)).alias(it) for it in ("n_cards", "spend_before")))
     dropped_out = (

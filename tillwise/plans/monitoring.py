@@ -85,7 +85,8 @@ def segment_flows(
 
     ``snapshots`` is an output folder of ``trailing_segments``; without it that job runs first.
     """
-    return flows.monthly_flows(_snapshots(spark, source, windows, snapshots), windows.month_nos)
+    moves = staged(flows.count_moves(_snapshots(spark, source, windows, snapshots)), "segment-moves")
+    return flows.monthly_flows(moves, windows.month_nos)
 
 
 def forecast_segment_sizes(

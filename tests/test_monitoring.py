@@ -128,6 +128,19 @@ def test_drift_sees_a_move_away_from_a_common_value_but_not_rounding(spark, tmp_
     assert drift.stability(counts.dropna(subset="snapshot_date")).isEmpty()
 
 
+def test_rounding_error_moves_no_card_where_a_decile_lies_between_two_values(spark, tmp_path):
+    # Interpolated, the third decile would be 0.10006, and its lower bound the first card's value.
+    stored = [profile("a", pct_house=0.1), profile("b", pct_house=0.1002)]
+    cards = read_table(spark, write_tables(tmp_path, card_profiles=stored), "card_profiles")
+    baseline = cards.withColumn("cluster_id", F.lit(0))
+    lower, higher = (
+        baseline.withColumns({"snapshot_date": F.lit(day), "pct_house": F.col("pct_house") + error})
+        for day, error in ((APRIL, -1e-12), (MAY, 1e-12))
+    )
+    found = drift.stability(staged(drift.bin_counts(baseline, lower.union(higher)), "bins"))
+    assert {row["stability_index"] for row in rows_of(found)} == {0.0}
+
+
 def forecast_of(spark, moves, windows, months_ahead):
     schema = "snapshot_date date, from_cluster long, to_cluster long, n_cards long"
     known = small_frame(spark, moves, schema).withColumn("spend_after", F.col("n_cards") * 10.0)

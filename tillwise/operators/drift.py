@@ -74,10 +74,13 @@ def stability(counts: DataFrame) -> DataFrame:
 
 
 def _bounds(baseline: DataFrame) -> Column:
-    """For each feature, the values just below and just above each of its deciles."""
+    """For each feature, the values just below and just above each of its deciles.
+
+    Deciles are not interpolated, or a bound could fall on a stored value and leave its bin to rounding error.
+    """
     arrays = []
     for summary in summarise(baseline, FEATURES, DECILES).values():
-        edges = [summary.percentile(level) or 0.0 for level in DECILES]
+        edges = [summary.lower_percentile(level) or 0.0 for level in DECILES]
         bounds = (f"{edge + side * EDGE_TOLERANCE!r}D" for edge in edges for side in (-1, 1))
         arrays.append(f"array({', '.join(bounds)})")
     return F.expr(f"array({', '.join(arrays)})")

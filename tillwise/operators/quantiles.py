@@ -46,6 +46,10 @@ class Summary:
         """The arithmetic mean, free of summation error when all values are equal."""
         return self.low if self.low == self.high else self.total / self.n_values
 
+    def lower_percentile(self, level: int) -> float | None:
+        """Like ``percentile``, but always one of the values: the lower of the two that it would lie between."""
+        return self.sorted_values[_neighbours(level, self.n_values)[0]] if self.n_values else None
+
     def percentile(self, level: int, floor: float = -inf, ceiling: float = inf) -> float | None:
         """One of the percentiles asked of ``summarise``, interpolated linearly, after clipping the values."""
         if not self.n_values:

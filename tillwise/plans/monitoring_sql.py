@@ -48,8 +48,11 @@ stored AS (WITH {CARDS_CTE} SELECT card_code, {_FEATURES}, cluster_id FROM cards
     SELECT false AS is_baseline, * FROM later
     UNION ALL SELECT true, * FROM (SELECT DISTINCT snapshot_date FROM later), stored
 ), deciles AS (
-    SELECT measure, quantile_cont(value, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS edges
-    FROM stored UNPIVOT (value FOR measure IN ({_FEATURES})) GROUP BY measure
+    SELECT measure, [ranked[level * (len(ranked) - 1) // 10 + 1] FOR level IN range(1, 10)] AS edges
+    FROM (
+        SELECT measure, list(value ORDER BY value) AS ranked
+        FROM stored UNPIVOT (value FOR measure IN ({_FEATURES})) GROUP BY measure
+    )
 ), binned AS (
     SELECT snapshot_date, measure, is_baseline, value,
         list_sum([(value > edge - 6e-5)::INT + (value > edge + 6e-5)::INT FOR edge IN edges]) AS bin

@@ -221,3 +221,14 @@ def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path
             for query in spark.streams.active:
                 query.stop()
     assert running.result().first().n_events == 3
+
+
+def test_feed_health_judges_tickets_without_python_and_holds_only_open_ones(spark, tmp_path):
+    old = [message(number, "a", f"t{number // 2}", "2025-07-01", number * SECOND, (1.0, 0.0)) for number in range(6)]
+    new = [message(number, "b", "t", "2025-08-01", SECOND, (2.0**number, 0.0)) for number in (7, 6)]
+    deliver(tmp_path, "ticket_feed", [*old, new[0]], [new[1]])
+    hours = stream_feed_health(spark, tmp_path, tmp_path, FILE_BY_FILE)
+    assert sorted(hours.select("n_accepted", "n_resent", "accepted_sales").collect()) == [(1, 1, 64.0), (3, 3, 3.0)]
+    operators = spark.read.format("state-metadata").load(str(tmp_path / "feed_health" / "checkpoint"))
+    assert [row.operatorName for row in operators.collect()] == ["dedupeWithinWatermark"]
+    assert read_report(spark, tmp_path / "feed_health", STATE_REPORT)["n_tickets_held"] == 1

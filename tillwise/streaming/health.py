@@ -1,23 +1,24 @@
 """Live hourly figures on the till feed, with state that a watermark keeps bounded.
 
 Files may come in any order. Only a message that is delivered after one which arrived over 48 hours later is left out.
+Spark's state store drops copies of a message. Each ticket's first message is found by an aggregation over the batch and
+the tickets that can still be sent again, so no row passes through Python.
 """
 
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillwise.functions.columns import or_zero, record, sum_where
-from tillwise.schemas import ddl
+from tillwise.operators.bounded import cached
 from tillwise.settings import DEFAULT_PACING, Pacing
 from tillwise.sources.storage import Location, read_report, write_report
 from tillwise.sources.tables import Source
 from tillwise.streaming.batches import ReplacedTable, StreamFolder
-from tillwise.streaming.intake import basket_totals, read_feed
-from tillwise.streaming.state import HOUR, MAX_DISORDER, TICKET_STATE, judge_ticket
+from tillwise.streaming.intake import TICKET_IDENTITY, TICKET_TYPES, basket_totals, read_feed
+from tillwise.streaming.state import HOUR, MAX_DELAY, MAX_DISORDER
 
 __all__ = ["stream_feed_health"]
 
@@ -27,11 +28,12 @@ HOURLY_TYPES = {
     **dict.fromkeys(("n_messages", *(f"n_{kind}" for kind in KINDS)), "bigint"),
     **dict.fromkeys((f"{kind}_sales" for kind in PRICED_KINDS), "double"),
 }
+FIRST_MESSAGE = {"received": "bigint", "message_no": "bigint", "sales": "double"}
+HELD_TYPES = {name: TICKET_TYPES[name] for name in TICKET_IDENTITY} | FIRST_MESSAGE
+MESSAGE_TYPES = HELD_TYPES | {"reason": "string", "clock": "timestamp"}
 STATE_REPORT = "state_report"
-# Late and invalid messages need no state. They pass through in this many groups.
-REJECT_GROUPS = 256
-
-_CHANGE = "change struct<received: bigint, sales: double, kind: string, n: int>"
+# A watermark starts in 1970, counts in milliseconds and drops the rows that lie exactly on it.
+WATERMARK_LAG_MS = MAX_DISORDER // 1000 + 1
 
 
 def stream_feed_health(
@@ -45,39 +47,76 @@ def stream_feed_health(
     """
     folder = StreamFolder(spark, output_dir, "feed_health")
     table = ReplacedTable(folder, "hourly_figures", HOURLY_TYPES)
-
-    def update(changes: DataFrame, batch_id: int) -> dict[str, Any]:
-        table.write(batch_id, _added_up(_by_hour(changes).unionByName(table.after(batch_id - 1))))
-        return {}
-
-    folder.run(_changes(read_feed(spark, source, pacing)), update, pacing, watch=lambda it: _report_state(folder, it))
+    held = ReplacedTable(folder, "held_tickets", HELD_TYPES)
+    arrived = ReplacedTable(folder, "new_messages", MESSAGE_TYPES)
+
+    def update(batch: DataFrame, batch_id: int) -> dict[str, Any]:
+        # Every evaluation of the batch would run the state store again and add to Spark's figures on it.
+        arrived.write(batch_id, batch)
+        messages = arrived.after(batch_id)
+        latest_ms = folder.report(batch_id - 1)["latest_ms"] if batch_id else 0
+        is_open = _can_be_resent(max(latest_ms - WATERMARK_LAG_MS, 0))
+        with cached(_first_messages(messages, held.after(batch_id - 1))) as tickets:
+            latest_ms = max(latest_ms, messages.agg(F.max(F.unix_millis("clock"))).first()[0] or 0)
+            seen = Observation()
+            counts = F.count_if(is_open).alias("n_tickets_held"), F.count_if(~is_open).alias("n_tickets_forgotten")
+            held.write(batch_id, tickets.observe(seen, *counts).where(is_open).select(*TICKET_IDENTITY, "first.*"))
+            hours = _by_hour(_changes(messages, tickets))
+            table.write(batch_id, _added_up(hours.unionByName(table.after(batch_id - 1))))
+        return seen.get | {"latest_ms": latest_ms}
+
+    folder.run(_messages(read_feed(spark, source, pacing)), update, pacing, watch=lambda it: _report_state(folder, it))
     return table.read()
 
 
-def _changes(feed: DataFrame) -> DataFrame:
-    """A stream of rows that each add ``n``, which is 1 or -1, messages of a ``kind`` at the instant ``received``."""
-    message = record(
-        received=F.unix_micros("received_at"),
-        message_no=F.col("message_no"),
-        sold=or_zero(F.unix_micros("sold_at")),
-        sales=or_zero(basket_totals()["sales_eur"]),
-        kind=F.col("reason"),
-    )
-    ticket = F.to_json(F.array("card_code", "ticket_id", F.unix_micros("sold_at").cast("string")))
-    key = F.when(F.col("reason").isNull(), ticket).otherwise(F.pmod("message_no", F.lit(REJECT_GROUPS)).cast("string"))
-    # A watermark starts in 1970, counts in milliseconds and drops the rows that lie exactly on it.
-    clock = F.greatest("received_at", F.timestamp_seconds(F.lit(1)))
+def _messages(feed: DataFrame) -> DataFrame:
+    """The stream of the feed's messages, each once and with its basket summed."""
     return (
-        feed.select(key.alias("key"), clock.alias("clock"), "message_no", message.alias("message"))
-        .withWatermark("clock", f"{MAX_DISORDER // 1000 + 1} milliseconds")
+        feed.select(
+            *TICKET_IDENTITY,
+            "message_no",
+            "reason",
+            F.unix_micros("received_at").alias("received"),
+            or_zero(basket_totals()["sales_eur"]).alias("sales"),
+            F.greatest("received_at", F.timestamp_seconds(F.lit(1))).alias("clock"),
+        )
+        .withWatermark("clock", f"{WATERMARK_LAG_MS} milliseconds")
         .dropDuplicatesWithinWatermark(["message_no"])
-        .drop("message_no")
-        .groupBy("key")
-        .applyInPandasWithState(judge_ticket, _CHANGE, ddl(TICKET_STATE), "append", GroupStateTimeout.EventTimeTimeout)
-        .select("change.*")
     )
 
 
+def _can_be_resent(watermark_ms: int) -> Column:
+    """Whether a message for a row's ticket could still pass the watermark without being late."""
+    return F.greatest(F.unix_micros("sold_at") + MAX_DELAY, F.lit(1_000_000)) >= watermark_ms * 1000
+
+
+def _first_messages(messages: DataFrame, held: DataFrame) -> DataFrame:
+    """For each ticket that is new or ``held``, its ``first`` message to arrive, and the ``former`` first, if any."""
+    new = messages.where(F.col("reason").isNull()).select(*HELD_TYPES, F.lit(False).alias("is_held"))
+    message = F.struct(*FIRST_MESSAGE)
+    return (
+        new.unionByName(held.withColumn("is_held", F.lit(True)))
+        .groupBy(*TICKET_IDENTITY)
+        .agg(F.min(message).alias("first"), F.min(F.when(F.col("is_held"), message)).alias("former"))
+    )
+
+
+def _changes(messages: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Rows that each add ``n``, which is 1 or -1, messages of a ``kind`` at the instant ``received``.
+
+    Every sound message enters as resent, and a ticket's first is moved to the accepted. If the first to arrive is
+    delivered after another, that one is moved back.
+    """
+    moves = (
+        record(received=F.col(f"{which}.received"), sales=F.col(f"{which}.sales"), kind=kind, n=sign * n)
+        for which, sign in (("first", 1), ("former", -1))
+        for kind, n in (("accepted", 1), ("resent", -1))
+    )
+    moved = tickets.where(~F.col("first").eqNullSafe(F.col("former"))).select(F.inline(F.array(*moves)))
+    entered = messages.withColumns({"kind": F.coalesce("reason", F.lit("resent")), "n": F.lit(1)})
+    return entered.select(*moved.columns).unionByName(moved.dropna(subset="received"))
+
+
 def _by_hour(changes: DataFrame) -> DataFrame:
     hour_start, kind = F.timestamp_micros(F.col("received") - F.pmod("received", F.lit(HOUR))), F.col("kind")
     return changes.groupBy(hour_start.alias("hour_start")).agg(
@@ -97,12 +136,12 @@ def _report_state(folder: StreamFolder, progress: StreamingQueryProgress) -> Non
     """Bring ``state_report`` up to date with Spark's own figures on a committed batch."""
     last = read_report(folder.spark, folder.path, STATE_REPORT) or {"batch_id": -1, "n_left_out": 0, "n_forgotten": 0}
     if progress.batchId > last["batch_id"]:
-        tickets, messages = progress.stateOperators
+        (messages,), tickets = progress.stateOperators, folder.report(progress.batchId)
         figures = {
             "batch_id": progress.batchId,
             "n_left_out": last["n_left_out"] + messages.numRowsDroppedByWatermark,
-            "n_forgotten": last["n_forgotten"] + messages.numRowsRemoved + tickets.numRowsRemoved,
+            "n_forgotten": last["n_forgotten"] + messages.numRowsRemoved + tickets["n_tickets_forgotten"],
             "n_messages_held": messages.numRowsTotal,
-            "n_tickets_held": tickets.numRowsTotal,
+            "n_tickets_held": tickets["n_tickets_held"],
         }
         write_report(folder.spark, folder.path, STATE_REPORT, figures)

@@ -26,7 +26,6 @@ CARD_STATE = CARD_TOTALS | {
     "horizon": "bigint",
     "recent_tickets": "array<struct<ticket_id: string, sold: bigint>>",
 }
-TICKET_STATE = {"received": "bigint", "message_no": "bigint", "sales": "double"}
 
 _NEW_CARD = (0, 0, 0, 0.0, 0.0, None, 0.0, -(2**63), [])
 
@@ -51,32 +50,6 @@ def advance_card(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
         yield pd.DataFrame({"change": changes})
 
 
-def judge_ticket(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count each of a ticket's messages as accepted or resent; those that have a ``kind`` already keep it.
-
-    If the first to arrive is delivered after another, that one is taken back and counted as resent. The ticket is
-    forgotten once the watermark shows that any further message for it would be late.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    first = dict(zip(TICKET_STATE, state.get, strict=True)) if state.exists else None
-    for chunk in chunks:
-        counts = []
-        for message in chunk["message"]:
-            if message["kind"] or (first and _turn(first) < _turn(message)):
-                counts.append((message, message["kind"] or "resent", 1))
-                continue
-            if first:
-                counts += [(first, "accepted", -1), (first, "resent", 1)]
-            counts.append((first := message, "accepted", 1))
-        changes = [{"received": it["received"], "sales": it["sales"], "kind": kind, "n": n} for it, kind, n in counts]
-        yield pd.DataFrame({"change": changes})
-    if first:
-        state.update(tuple(first[name] for name in TICKET_STATE))
-        state.setTimeoutTimestamp(max((message["sold"] + MAX_DELAY) // 1000, state.getCurrentWatermarkMs()) + 1)
-
-
 def _add_ticket(card: dict[str, Any], ticket: dict[str, Any]) -> dict[str, Any]:
     before = {f"{name}_before": card[name] for name in (*CARD_TOTALS, "recency")}
     if card["sales"] == 0:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import content_digest, or_zero
 from tillwise.operators import features
 from tillwise.operators.bounded import broadcast_if_small, is_small, never_broadcast
-from tillwise.operators.cleaning import clean_lines
+from tillwise.operators.cleaning import carded, clean_lines
 from tillwise.operators.model import SegmentModel
+from tillwise.operators.partitioning import ByCard, dealt
 from tillwise.operators.rollup import month_end_features, period_features
-from tillwise.operators.totals import ALL_LINES, in_months, monthly_totals, months_of
+from tillwise.operators.totals import ALL_LINES, MONTH, in_months, monthly_totals, months_of
 from tillwise.plans.ingest import read_clean_lines, read_export_records
 from tillwise.schemas import FEATURES
 from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_VOCABULARY, Vocabulary
@@ -40,29 +41,35 @@ def backfill_monthly_segments(
     """Give every card's features and segment as they stood at the end of each month that has purchases.
 
     Any day of a month names it. ``monthly_segments`` has a partition for each ``snapshot_date``; a run replaces and
-    returns the months asked for, and keeps the others. The lines are read once and reduced to monthly totals. With the
-    ``totals_store`` that ``build_monthly_card_totals`` keeps, they are not read at all.
+    returns the months asked for, and keeps the others. The lines are shuffled once and reduced to monthly totals. With
+    the ``totals_store`` that ``build_monthly_card_totals`` keeps, they are not read at all.
     """
     model = load_model(spark, source)
     if totals_store is None:
-        totals = monthly_totals(read_clean_lines(spark, source), vocabulary)
-        totals = staged(in_months(totals, last_month=last_month), "monthly-totals")
+        lines = carded(read_clean_lines(spark, source)).withColumn(MONTH, F.trunc("transaction_date", "month"))
+        history = in_months(lines, last_month=last_month)
+        cards = ByCard.of_lines(history)
     else:
-        totals = TotalsStore(spark, totals_store).read(last_month=last_month)
-    months = months_of(totals)
+        history = TotalsStore(spark, totals_store).read(last_month=last_month)
+        cards = ByCard.of(history)
+    months = months_of(history)
     wanted = [month for month in months if month >= first_month.replace(day=1)]
 
-    # One more month is needed for the previous segment of the first.
-    snapshot, profiles = F.col(features.SET), month_end_features(totals, months[-len(wanted) - 1 :], vocabulary)
+    def profiles_of(rows: DataFrame) -> DataFrame:
+        totals = monthly_totals(rows, vocabulary) if totals_store is None else rows
+        # One more month is needed for the previous segment of the first.
+        return month_end_features(totals, months[-len(wanted) - 1 :], vocabulary)
+
+    snapshot, profiles = F.col(features.SET), staged(cards.apply(profiles_of), "snapshots")
     snapshots = (
-        model.assign(features.with_curiosity(staged(profiles, "snapshots")))
+        dealt(model.assign(features.with_curiosity(profiles)), profiles.count(), "card_code")
         .withColumn("previous_cluster", F.lag("cluster_id").over(Window.partitionBy("card_code").orderBy(snapshot)))
         .withColumnRenamed(features.SET, "snapshot_date")
     )
     if not wanted:
         return snapshots.limit(0)
     is_wanted, folder = F.trunc("snapshot_date", "month").isin(wanted), output_folder(spark, output_dir, "backfill")
-    by_month = snapshots.where(is_wanted).hint("rebalance", "snapshot_date")
+    by_month = snapshots.where(is_wanted).sortWithinPartitions("snapshot_date", "card_code")
     return write_partitions(by_month, folder, "monthly_segments", "snapshot_date", keep_others=True).where(is_wanted)
 
 

@@ -10,8 +10,8 @@ from tests.support import assert_same_rows, plan_of, rows_of
 from tests.tables import line, profile, spend_model, write_tables
 from tillwise.operators.partitioning import ByCard
 from tillwise.operators.rollup import month_end_features
-from tillwise.operators.totals import monthly_totals
-from tillwise.plans import refresh
+from tillwise.operators.totals import ITEM_KEY, monthly_totals
+from tillwise.plans import history, refresh
 from tillwise.plans.ingest import read_clean_lines
 
 
@@ -54,3 +54,8 @@ def test_a_dominant_card_is_left_spread_and_gets_the_same_features(spark, shop):
 def test_a_backfill_shuffles_its_lines_once_and_its_snapshots_once(spark, shop, shuffles):
     refresh.backfill_monthly_segments(spark, shop)
     assert shuffles == [["card_code"]] * 2
+
+
+def test_a_delivery_shuffles_its_lines_once_and_its_totals_once(spark, shop, shuffles):
+    history.build_monthly_card_totals(spark, shop)
+    assert shuffles == [["card_code"], list(ITEM_KEY)]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillwise.errors import DataError
 from tillwise.functions.columns import content_digest
 from tillwise.operators.cleaning import clean_lines
+from tillwise.operators.partitioning import ByCard, dealt
 from tillwise.operators.totals import (
     ALL_LINES,
     ITEM_KEY,
@@ -53,8 +54,8 @@ class TotalsStore:
         if any(log[delivery_no] == digest for delivery_no in _in_force(log)):
             logger.info("the store holds this delivery already")
         else:
-            totals = monthly_totals(clean_lines(delivery), vocabulary)
-            self._deliveries.write(_DELIVERED, len(log), totals.sortWithinPartitions(MONTH))
+            totals = ByCard.of_lines(clean_lines(delivery)).apply(lambda lines: monthly_totals(lines, vocabulary))
+            self._deliveries.write(_DELIVERED, len(log), totals.sortWithinPartitions(MONTH, *ITEM_KEY))
             self._deliveries.commit(len(log), digest)
         self._merge()
 
@@ -97,13 +98,15 @@ class TotalsStore:
         loses_a_month = not set(concerned) <= set(in_force) and not set(changed) <= set(months_of(totals))
         if loses_a_month or not n_merged or self.read().isEmpty():
             write_report(self._spark, self._folder, _REPORT, {"n_deliveries": 0})
-            self._write(merge_from(totals, date.min), keep_others=False)
+            self._write(totals, date.min, keep_others=False)
         elif changed:
-            self._write(merge_from(bought_since(totals, changed[0]), changed[0]), keep_others=True)
+            self._write(bought_since(totals, changed[0]), changed[0], keep_others=True)
         write_report(self._spark, self._folder, _REPORT, {"n_deliveries": len(log)})
 
-    def _write(self, merged: DataFrame, keep_others: bool) -> None:
-        write_partitions(merged.orderBy(MONTH, *ITEM_KEY), self._folder, TOTALS_TABLE, MONTH, keep_others)
+    def _write(self, totals: DataFrame, first_month: date, keep_others: bool) -> None:
+        """One shuffle into ranges of items serves the merge, the running sums and the layout of the files."""
+        merged = merge_from(dealt(totals, totals.count(), *ITEM_KEY, in_ranges=True), first_month)
+        write_partitions(merged.sortWithinPartitions(MONTH, *ITEM_KEY), self._folder, TOTALS_TABLE, MONTH, keep_others)
 
     def _delivered(self, log: Sequence[str], delivery_nos: list[int]) -> DataFrame:
         return self._deliveries.through(_DELIVERED, len(log) - 1).where(F.col("version").isin(delivery_nos))

@@ -11,7 +11,7 @@ from tests.tables import line, profile, spend_model, write_tables
 from tillwise.operators.partitioning import ByCard
 from tillwise.operators.rollup import month_end_features
 from tillwise.operators.totals import ITEM_KEY, monthly_totals
-from tillwise.plans import history, refresh
+from tillwise.plans import history, monitoring, refresh
 from tillwise.plans.ingest import read_clean_lines
 
 
@@ -59,3 +59,8 @@ def test_a_backfill_shuffles_its_lines_once_and_its_snapshots_once(spark, shop,
 def test_a_delivery_shuffles_its_lines_once_and_its_totals_once(spark, shop, shuffles):
     history.build_monthly_card_totals(spark, shop)
     assert shuffles == [["card_code"], list(ITEM_KEY)]
+
+
+def test_trailing_windows_shuffle_their_lines_once_and_their_snapshots_once(spark, shop, shuffles):
+    monitoring.trailing_segments(spark, shop)
+    assert shuffles == [["card_code"]] * 2

@@ -94,7 +94,7 @@ def trailing_features(
     )
     combined = {name: part._replace(aggregate=part.combine(name)) for name, part in parts.items()}
     owner = [SET, "card_code"]
-    return _final_features(owner, _running_states(owner, states.repartition(*owner), combined), F.col(SET), vocabulary)
+    return _final_features(owner, _running_states(owner, states, combined), F.col(SET), vocabulary)
 
 
 def _features_by(owner: Sequence[str], items: DataFrame, as_of: date, vocabulary: Vocabulary) -> DataFrame:

@@ -72,10 +72,11 @@ def window_totals(totals: DataFrame, month_nos: range, window_months: int) -> Da
     """What ``merge_months`` gives for each window that ends with one of ``month_nos``, without a copy per window.
 
     An item's total changes only when one of its months enters or leaves the window. A row therefore holds for all the
-    windows from ``first_window`` to ``last_window``. Each total is shuffled once and yields two rows at most.
+    windows from ``first_window`` to ``last_window``. Each total yields two rows at most, and totals that are
+    partitioned by card are not shuffled.
     """
     first, last, key = month_nos[0], month_nos[-1], [*ITEM_KEY, MONTH]
-    needed = in_months(totals, last_day_of(first - window_months + 1), last_day_of(last)).repartition(*ITEM_KEY)
+    needed = in_months(totals, last_day_of(first - window_months + 1), last_day_of(last))
     changes = (
         needed.withColumn("age", F.explode(F.lit([0, window_months])))
         .withColumns({"changed": month_no(MONTH) + F.col("age"), MONTH: _trend_month()})

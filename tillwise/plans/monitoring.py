@@ -8,6 +8,7 @@ from tillwise.functions.months import last_day_of, month_no
 from tillwise.operators import drift, flows
 from tillwise.operators.drift import SNAPSHOT
 from tillwise.operators.features import SET, with_curiosity
+from tillwise.operators.partitioning import ByCard, dealt
 from tillwise.operators.rollup import trailing_features
 from tillwise.operators.totals import monthly_totals
 from tillwise.plans.ingest import read_clean_lines
@@ -40,12 +41,17 @@ def trailing_segments(
     """
     folder, model, wanted = output_folder(spark, output_dir, "trailing"), load_model(spark, source), windows.month_nos
     month_nos = range(wanted.start - 1, wanted.stop)
+    first_day = last_day_of(wanted.start - windows.window_months).replace(day=1)
+
+    def profiles_of(rows: DataFrame) -> DataFrame:
+        totals = monthly_totals(rows, vocabulary) if totals_store is None else rows
+        return trailing_features(totals, month_nos, windows.window_months, vocabulary)
+
     if totals_store is None:
-        first_day = last_day_of(wanted.start - windows.window_months).replace(day=1)
-        totals = monthly_totals(read_clean_lines(spark, source, first_day, last_day_of(wanted[-1])), vocabulary)
+        cards = ByCard.of_lines(read_clean_lines(spark, source, first_day, last_day_of(wanted[-1])))
     else:
-        totals = TotalsStore(spark, totals_store).read()
-    profiles = staged(trailing_features(totals, month_nos, windows.window_months, vocabulary), "trailing-profiles")
+        cards = ByCard.of(TotalsStore(spark, totals_store).read(first_day, last_day_of(wanted[-1])))
+    profiles = staged(cards.apply(profiles_of), "trailing-profiles")
 
     in_order = Window.partitionBy("card_code").orderBy(SET)
     goes_on = F.lag(month_no(SET)).over(in_order) == month_no(SET) - 1
@@ -53,9 +59,10 @@ def trailing_segments(
         "previous_cluster": F.when(goes_on, F.lag("cluster_id").over(in_order)),
         "previous_monetary": F.when(goes_on, F.lag("monetary").over(in_order)),
     }
-    snapshots = model.assign(with_curiosity(profiles)).withColumns(previous).withColumnRenamed(SET, SNAPSHOT)
+    segmented = dealt(model.assign(with_curiosity(profiles)), profiles.count(), "card_code")
+    snapshots = segmented.withColumns(previous).withColumnRenamed(SET, SNAPSHOT)
     write_report(spark, folder, _REPORT, {})
-    stored = write_partitions(_within(snapshots, windows).hint("rebalance", SNAPSHOT), folder, _TABLE, SNAPSHOT)
+    stored = write_partitions(_within(snapshots, windows), folder, _TABLE, SNAPSHOT)
     write_report(spark, folder, _REPORT, {"window_months": windows.window_months, "month_ends": _month_ends(windows)})
     return stored
 

@@ -64,3 +64,10 @@ def test_a_delivery_shuffles_its_lines_once_and_its_totals_once(spark, shop, shu
 def test_trailing_windows_shuffle_their_lines_once_and_their_snapshots_once(spark, shop, shuffles):
     monitoring.trailing_segments(spark, shop)
     assert shuffles == [["card_code"]] * 2
+
+
+def test_a_period_shuffles_the_stored_totals_once(spark, shop, tmp_path, shuffles):
+    history.build_monthly_card_totals(spark, shop, tmp_path)
+    shuffles.clear()
+    history.period_profiles(spark, tmp_path).write.parquet(str(tmp_path / "profiles"))
+    assert shuffles == [["card_code"]]

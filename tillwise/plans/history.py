@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import card_sets, signals
 from tillwise.operators.features import with_curiosity
+from tillwise.operators.partitioning import ByCard
 from tillwise.operators.rollup import period_features
 from tillwise.operators.totals import MONTH, in_months, months_of
 from tillwise.plans.ingest import read_clean_lines
@@ -57,7 +58,8 @@ def period_profiles(
     if not has_table(spark, folder, TOTALS_TABLE):
         folder = output_folder(spark, None, "monthly-totals")
         build_monthly_card_totals(spark, source, folder, vocabulary)
-    return with_curiosity(period_features(TotalsStore(spark, folder).read(first_month, last_month), as_of, vocabulary))
+    cards = ByCard.of(TotalsStore(spark, folder).read(first_month, last_month))
+    return with_curiosity(staged(cards.apply(lambda totals: period_features(totals, as_of, vocabulary)), "profiles"))
 
 
 def look_up_monthly_totals(

@@ -71,3 +71,8 @@ def test_a_period_shuffles_the_stored_totals_once(spark, shop, tmp_path, shuffle
     shuffles.clear()
     history.period_profiles(spark, tmp_path).write.parquet(str(tmp_path / "profiles"))
     assert shuffles == [["card_code"]]
+
+
+def test_a_forecast_shuffles_no_totals(spark, shop, shuffles):
+    monitoring.forecast_segment_sizes(spark, shop)
+    assert shuffles == [["card_code"]] * 2

@@ -76,3 +76,8 @@ def test_a_period_shuffles_the_stored_totals_once(spark, shop, tmp_path, shuffle
 def test_a_forecast_shuffles_no_totals(spark, shop, shuffles):
     monitoring.forecast_segment_sizes(spark, shop)
     assert shuffles == [["card_code"]] * 2
+
+
+def test_flows_shuffle_no_totals(spark, shop, shuffles):
+    monitoring.segment_flows(spark, shop)
+    assert shuffles == [["card_code"]] * 2

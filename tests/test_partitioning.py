@@ -81,3 +81,8 @@ def test_a_forecast_shuffles_no_totals(spark, shop, shuffles):
 def test_flows_shuffle_no_totals(spark, shop, shuffles):
     monitoring.segment_flows(spark, shop)
     assert shuffles == [["card_code"]] * 2
+
+
+def test_drift_shuffles_no_totals(spark, shop, shuffles):
+    monitoring.feature_drift(spark, shop)
+    assert shuffles == [["card_code"]] * 2

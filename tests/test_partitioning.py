@@ -86,3 +86,12 @@ def test_flows_shuffle_no_totals(spark, shop, shuffles):
 def test_drift_shuffles_no_totals(spark, shop, shuffles):
     monitoring.feature_drift(spark, shop)
     assert shuffles == [["card_code"]] * 2
+
+
+def test_a_refresh_shuffles_by_card_alone_however_many_cards_bought(spark, shop, tmp_path, shuffles, monkeypatch):
+    records = ["card_code,ticket_id,transaction_date,sales_eur", "c1,t1,5/1/2025,700", "new,t2,5/2/2025,5"]
+    (tmp_path / "export.csv").write_text("\n".join(records))
+    expected = rows_of(refresh.refresh_features_from_exports(spark, shop, None, tmp_path))
+    monkeypatch.setattr(refresh, "MAX_BROADCAST_CARDS", 1)
+    assert_same_rows(rows_of(refresh.refresh_features_from_exports(spark, shop, None, tmp_path)), expected)
+    assert {tuple(keys) for keys in shuffles if "card_code" in keys} == {("card_code",)}

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import content_digest, or_zero
 from tillwise.operators import features
+from tillwise.operators.bloom import might_be_among
 from tillwise.operators.bounded import broadcast_if_small, is_small, never_broadcast
 from tillwise.operators.cleaning import carded, clean_lines
 from tillwise.operators.model import SegmentModel
 from tillwise.operators.partitioning import ByCard, dealt
 from tillwise.operators.rollup import month_end_features, period_features
-from tillwise.operators.totals import ALL_LINES, MONTH, in_months, monthly_totals, months_of
+from tillwise.operators.totals import ALL_LINES, MONTH, TOTAL_KEY, in_months, monthly_totals, months_of
 from tillwise.plans.ingest import read_clean_lines, read_export_records
 from tillwise.schemas import FEATURES
 from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_VOCABULARY, Vocabulary
@@ -94,11 +95,11 @@ def refresh_features_from_exports(
     basis = repr((table_fingerprints(spark, source, "ticket_lines"), as_of, vocabulary))
 
     def profiles_of(totals: DataFrame) -> DataFrame:
-        return period_features(totals, as_of, vocabulary)
+        return ByCard.of(totals).apply(lambda rows: period_features(rows, as_of, vocabulary))
 
     if store.basis_of(0) != basis:
         store.commit(0, "unfinished")
-        totals = store.write("totals", 0, monthly_totals(read_clean_lines(spark, source), vocabulary))
+        totals = store.write("totals", 0, _totals_of(read_clean_lines(spark, source), vocabulary))
         store.write("profiles", 0, profiles_of(totals))
         store.commit(0, basis)
 
@@ -110,6 +111,10 @@ def refresh_features_from_exports(
         if is_current and is_small(buyers, MAX_BROADCAST_CARDS):
             unchanged = store.read("profiles", latest).join(F.broadcast(buyers), "card_code", "left_anti")
             profiles = profiles_of(totals.join(F.broadcast(buyers), "card_code", "left_semi")).unionByName(unchanged)
+        elif is_current:
+            # The few other cards that pass the filter are worked out again, with the same result.
+            is_due = might_be_among(buyers, "card_code")
+            profiles = profiles_of(totals.where(is_due)).unionByName(store.read("profiles", latest).where(~is_due))
         else:
             profiles = profiles_of(totals)
         latest += 1
@@ -128,7 +133,12 @@ def _take_in(store: FeatureStore, version: int, records: DataFrame, vocabulary:
     parsed = staged(parsed, "export-lines")
     store.write("quarantine", version, rejected)
     store.write("files", version, files.join(never_broadcast(parsed.select("file_name").distinct()), "file_name"))
-    return store.write("totals", version, monthly_totals(clean_lines(parsed), vocabulary))
+    return store.write("totals", version, _totals_of(clean_lines(parsed), vocabulary))
+
+
+def _totals_of(lines: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Monthly totals with those of a card side by side, so that they compress well in files and in later shuffles."""
+    return ByCard.of_lines(lines).apply(lambda rows: monthly_totals(rows, vocabulary)).sortWithinPartitions(*TOTAL_KEY)
 
 
 def _against_start(store: FeatureStore, version: int, model: SegmentModel) -> DataFrame:

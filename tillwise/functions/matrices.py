@@ -1,7 +1,7 @@
 """NumPy kernels that tasks apply to one block of points at a time. Rows are points, columns are features."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,8 @@ from pyspark import cloudpickle
 # The kernels travel with the tasks that call them, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-POINTS_PER_STEP = 128
+# Points are taken in steps whose products stay in the processor's cache.
+POINTS_PER_STEP, OTHERS_PER_STEP = 1024, 96
 
 
 def to_matrix(points: pa.ListArray, width: int) -> np.ndarray:
@@ -40,20 +41,10 @@ def squared_norms(points: np.ndarray) -> np.ndarray:
 
 
 def nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """The index of each point's nearest centroid; the lowest wins a tie.
-
-    A matrix product decides quickly but rounds differently for each centroid, so close calls are measured again.
-    """
-    norms = squared_norms(centroids)
+    """The index of each point's nearest centroid; the lowest wins a tie."""
     scores = -2 * centroids @ points.T
-    scores += norms[:, None]
-    best = scores.min(axis=0)
-    contenders = scores <= best + 1e-12 * (norms.max() + np.abs(best))
-    labels = contenders.argmax(axis=0)
-    if np.count_nonzero(contenders) > len(points):
-        close = np.flatnonzero(contenders.sum(axis=0) > 1)
-        labels[close] = np.argmin([sum(((points[close] - centroid) ** 2).T) for centroid in centroids], axis=0)
-    return labels
+    scores += squared_norms(centroids)[:, None]
+    return _is_nearest(scores[None], points, centroids[None])[0].argmax(axis=0)
 
 
 def memberships(labels: np.ndarray, n_clusters: int) -> np.ndarray:
@@ -61,10 +52,20 @@ def memberships(labels: np.ndarray, n_clusters: int) -> np.ndarray:
     return (np.arange(n_clusters)[:, None] == labels).astype(float)
 
 
-def cluster_moments(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """Per centroid, the number of nearest points, their summed squared norms and their summed coordinates."""
-    members = memberships(nearest(points, centroids), len(centroids))
-    return np.column_stack([members.sum(axis=1), members @ squared_norms(points), members @ points])
+def cluster_moments(points: np.ndarray, centroid_sets: np.ndarray) -> np.ndarray:
+    """Per centroid, the number of nearest points, their summed squared norms and their summed coordinates.
+
+    ``centroid_sets`` stacks sets of equally many centroids, which share both matrix products.
+    """
+    centroids = np.vstack(centroid_sets)
+    weights = np.column_stack([squared_norms(centroids), np.zeros(len(centroids)), -2 * centroids])
+    totals = np.zeros(weights.shape)
+    for step in _steps(len(points), POINTS_PER_STEP):
+        rows = _with_norms(points[step])
+        scores = (weights @ rows.T).reshape(*centroid_sets.shape[:2], -1)
+        scores[:] = _is_nearest(scores, points[step], centroid_sets)
+        totals += scores.reshape(len(centroids), -1) @ rows
+    return totals
 
 
 def distance_sums(points: np.ndarray, centroids: np.ndarray, means: np.ndarray) -> np.ndarray:
@@ -83,10 +84,9 @@ def try_seeds(
     the point that drew it. A lot is that distance over an exponential variate of the card's hash and the salt, so the
     highest of all lots falls on a card in proportion to its squared distance. Without candidates all cards are equal.
     """
-    gaps = np.full(len(points), np.inf if len(candidates) else 1.0)
-    for seed in seeds:
-        gaps = np.minimum(gaps, squared_norms(points - seed))
-    outcomes = [np.minimum(gaps, squared_norms(points - candidate)) for candidate in candidates] or [gaps]
+    squares = _squared_distances(np.vstack([seeds, candidates]), points)
+    gaps = squares[: len(seeds)].min(axis=0, initial=np.inf if len(candidates) else 1.0)
+    outcomes = [np.minimum(gaps, own) for own in squares[len(seeds) :]] or [gaps]
 
     mixed = hashes * (salts[:, None] | np.uint64(1))
     mixed = (mixed ^ mixed >> np.uint64(32)) * (salts[:, None] | np.uint64(1))
@@ -105,15 +105,58 @@ def merge_trials(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return merged
 
 
-def distances_by_cluster(points: np.ndarray, others: np.ndarray, centroid_sets: list[np.ndarray]) -> np.ndarray:
-    """A row for each cluster of each set: the number of its points, and their summed distances to each other point."""
-    members = np.vstack([memberships(nearest(points, centroids), len(centroids)) for centroids in centroid_sets])
+def distances_by_cluster(points: np.ndarray, others: np.ndarray, centroid_sets: Sequence[np.ndarray]) -> np.ndarray:
+    """A row for each cluster of each set: the number of its points, and their summed distances to each other point.
+
+    Points that share their cluster in every set form a cell. Distances are summed once per cell, not once per set.
+    """
+    labels = np.column_stack([nearest(points, centroids) for centroids in centroid_sets])
+    cells, cell_of, sizes = np.unique(labels, axis=0, return_inverse=True, return_counts=True)
+    order = np.argsort(cell_of.ravel())
     # With two more columns, one product gives the squared distances.
-    left = np.column_stack([points, squared_norms(points), np.ones(len(points))])
-    right = np.vstack([-2 * others.T, np.ones(len(others)), squared_norms(others)])
-    totals = np.zeros((len(members), len(others)))
-    for start in range(0, len(points), POINTS_PER_STEP):
-        step = slice(start, start + POINTS_PER_STEP)
-        squares = left[step] @ right
-        totals += members[:, step] @ np.sqrt(np.maximum(squares, 0, out=squares), out=squares)
-    return np.column_stack([members.sum(axis=1), totals])
+    left, cell_of = _with_norms(points[order]), cell_of.ravel()[order]
+    right = np.column_stack([squared_norms(others), np.ones(len(others)), -2 * others])
+    members = np.vstack([memberships(own, len(centroids)) for own, centroids in zip(cells.T, centroid_sets)]).T
+    sums = np.zeros((len(others), members.shape[1]))
+    for step in _steps(len(points), POINTS_PER_STEP):
+        present, starts = np.unique(cell_of[step], return_index=True)
+        columns, clusters = np.ascontiguousarray(left[step].T), members[present]
+        for some in _steps(len(others), OTHERS_PER_STEP):
+            squares = right[some] @ columns
+            if squares.min() < 0:
+                np.maximum(squares, 0, out=squares)
+            sums[some] += np.add.reduceat(np.sqrt(squares, out=squares), starts, axis=1) @ clusters
+    return np.column_stack([sizes @ members, sums.T])
+
+
+def _is_nearest(scores: np.ndarray, points: np.ndarray, centroid_sets: np.ndarray) -> np.ndarray:
+    """By set, centroid and point, whether that centroid is the point's nearest, from ``scores`` of the same shape.
+
+    A matrix product decides quickly but rounds differently for each centroid, so close calls are measured again.
+    """
+    best, largest_norms = scores.min(axis=1, keepdims=True), (centroid_sets**2).sum(axis=2).max(axis=1)
+    contenders = scores <= best + 1e-12 * (largest_norms[:, None, None] + np.abs(best))
+    for own, centroids in zip(contenders, centroid_sets):
+        if np.count_nonzero(own) > len(points):
+            close = np.flatnonzero(own.sum(axis=0) > 1)
+            labels = np.argmin([sum(((points[close] - centroid) ** 2).T) for centroid in centroids], axis=0)
+            own[:, close] = memberships(labels, len(centroids))
+    return contenders
+
+
+def _squared_distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """A row per centre. Where rounding in the product could matter they are measured again, so equal points give 0."""
+    norms = squared_norms(centres)[:, None] + squared_norms(points)
+    squares = -2 * centres @ points.T
+    squares += norms
+    centre, point = np.divmod(np.flatnonzero(squares <= 1e-3 * norms), len(points))
+    squares[centre, point] = squared_norms(points[point] - centres[centre])
+    return squares
+
+
+def _with_norms(points: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(points)), squared_norms(points), points])
+
+
+def _steps(n_rows: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, n_rows, size))

@@ -6,6 +6,7 @@ executors as matrices, and each pass moves every unfinished fit on by one Lloyd
 the tasks and only per-cluster sums come back, so the size of a cluster cannot skew anything.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -90,10 +91,14 @@ def iterate(cards: ScaledCards, starts: Sequence[Start], max_iterations: int, to
 
 
 def place_cards(cards: ScaledCards, starts: Sequence[Start]) -> list[Fit]:
-    """One pass that places every card at its nearest centroid of each start."""
+    """One pass that places every card at its nearest centroid of each start. Starts of one size share a tally."""
+    alike = defaultdict(list)
+    for population, centroids in starts:
+        alike[population, len(centroids)].append(centroids)
     tallies = [
-        Tally(population, partial(matrices.cluster_moments, centroids=centroids), len(centroids))
-        for population, centroids in starts
+        Tally(population, partial(matrices.cluster_moments, centroid_sets=np.stack(sets)), k * len(sets))
+        for (population, k), sets in alike.items()
     ]
     totals = cards.add_up(tallies, n_columns=2 + len(cards.scaler.features))
-    return [Fit(*start, moments) for start, moments in zip(starts, totals)]
+    moments = {kind: iter(np.split(total, len(sets))) for (kind, sets), total in zip(alike.items(), totals)}
+    return [Fit(population, centroids, next(moments[population, len(centroids)])) for population, centroids in starts]

@@ -232,3 +232,24 @@ def test_feed_health_judges_tickets_without_python_and_holds_only_open_ones(spar
     operators = spark.read.format("state-metadata").load(str(tmp_path / "feed_health" / "checkpoint"))
     assert [row.operatorName for row in operators.collect()] == ["dedupeWithinWatermark"]
     assert read_report(spark, tmp_path / "feed_health", STATE_REPORT)["n_tickets_held"] == 1
+
+
+def run_in_two_card_groups(spark, folder, monkeypatch, query):
+    """The result of a stream of 30 cards that starts with two groups and is resumed where five would be chosen."""
+    actions = [{"direction": "upgrade", "action_text": "Invite", "contact_channel": "Post"}]
+    model, profiles = spend_model({0: 1000.0, 1: 100.0, 2: 0.0}), [profile(f"c{no}") for no in range(30)]
+    write_tables(folder, card_profiles=profiles, crm_actions=actions, **model)
+    first = [message(no, f"c{no}", "t", "2025-08-01", SECOND, (90.1 + no, 0.0)) for no in range(30)]
+    second = [message(30 + no, f"c{no}", "u", "2025-08-02", SECOND, (900.2, 1.0)) for no in range(0, 30, 2)]
+    for n_groups, messages in ((2, first), (5, first + second)):
+        monkeypatch.setattr("tillwise.streaming.profiles.MIN_CARD_GROUPS", n_groups)
+        deliver(folder, "ticket_feed", messages)
+        result = query(spark, folder, folder / "out")
+    (checkpoint,) = folder.glob("out/*/checkpoint")
+    assert spark.read.format("statestore").load(str(checkpoint)).count() == 2
+    return rows_of(result)
+
+
+def test_cards_that_share_a_state_row_keep_their_own_profiles(spark, tmp_path, monkeypatch):
+    profiles = run_in_two_card_groups(spark, tmp_path, monkeypatch, stream_profile_updates)
+    assert_same_rows(profiles, sql_rows(tmp_path, SQL_OF[stream_profile_updates]))

@@ -24,11 +24,11 @@ from tillwise.settings import DEFAULT_CALENDAR, DEFAULT_PACING, Calendar, Pacing
 from tillwise.sources.bucketed import bucket_count, read_bucketed, write_bucketed
 from tillwise.sources.models import load_model
 from tillwise.sources.stages import Stage, run_stages, table_fingerprints
-from tillwise.sources.storage import Location, child
+from tillwise.sources.storage import Location, child, read_report, write_report
 from tillwise.sources.tables import Source, read_table, table_path
 from tillwise.streaming.batches import AppendedTable, StreamFolder
 from tillwise.streaming.intake import basket_totals, read_feed
-from tillwise.streaming.state import CARD_STATE, CARD_TOTALS, advance_card
+from tillwise.streaming.state import CARD_TOTALS, GROUP_STATE, advance_cards
 
 __all__ = ["stream_profile_updates", "stream_migration_events"]
 
@@ -40,8 +40,10 @@ PROFILE_TYPES = {
 STEP_TYPES = PROFILE_TYPES | {"ticket_id": "string", "phase": "string", "ticket_date": "date", "from_cluster": "bigint"}
 # Up to this many buyers are named in a filter, which opens only their buckets of the stored profiles.
 MAX_NAMED_BUYERS = 1000
+# Cards share rows of the state store: a batch calls Python once for each group with a buyer, and rewrites that group.
+MIN_CARD_GROUPS, PROFILES_PER_GROUP = 4096, 2000
 
-_STORED_PROFILES = "stored_profiles"
+_STORED_PROFILES, _STATE_LAYOUT = "stored_profiles", "state_layout"
 _RUNNING = CARD_TOTALS | {"recency": "double"}
 _MESSAGE_TYPES = {
     **dict.fromkeys(("card_code", "ticket_id", "phase"), "string"),
@@ -115,13 +117,14 @@ class LiveSegments:
     def new_tickets(self, pacing: Pacing) -> DataFrame:
         """The stream of the feed's tickets, each once, with its card's totals before it."""
         sound = read_feed(self._folder.spark, self._source, pacing).where(F.col("reason").isNull())
-        output, state = f"change struct<{ddl(_CHANGE_TYPES)}>", ddl(CARD_STATE)
+        output, state = f"change struct<{ddl(_CHANGE_TYPES)}>", ddl(GROUP_STATE)
+        group = F.pmod(F.xxhash64("card_code"), F.lit(self._n_card_groups()))
         return (
             purchases_of_feed(sound.withColumns(basket_totals()), self._calendar)
             .withColumns({"sold": F.unix_micros("sold_at"), "received": F.unix_micros("received_at")})
-            .select("card_code", F.struct(*_MESSAGE_TYPES).alias("message"))
-            .groupBy("card_code")
-            .applyInPandasWithState(advance_card, output, state, "append", GroupStateTimeout.NoTimeout)
+            .select(group.alias("card_group"), F.struct(*_MESSAGE_TYPES).alias("message"))
+            .groupBy("card_group")
+            .applyInPandasWithState(advance_cards, output, state, "append", GroupStateTimeout.NoTimeout)
             .select("change.*")
             .withColumns({"ticket_no": F.col("message_no"), "ticket_date": utc_date(F.timestamp_micros("sold"))})
         )
@@ -151,6 +154,14 @@ class LiveSegments:
         """Each card that has bought, after its last ticket in a finished batch."""
         return _last_of_each_card(self.profiles.read())
 
+    def _n_card_groups(self) -> int:
+        """The number of groups in the state store. The first run fixes it, since a card must stay in its group."""
+        spark, folder = self._folder.spark, self._folder.path
+        if (layout := read_report(spark, folder, _STATE_LAYOUT)) is None:
+            layout = {"n_card_groups": max(self._stored.count() // PROFILES_PER_GROUP, MIN_CARD_GROUPS)}
+            write_report(spark, folder, _STATE_LAYOUT, layout)
+        return layout["n_card_groups"]
+
     def _bucketed_profiles(self) -> DataFrame:
         """The copy of ``card_profiles``, which is made again whenever their files change."""
         spark, folder = self._folder.spark, self._folder.path

@@ -1,10 +1,13 @@
-"""What the streams remember per key in Spark's state store, and how a micro-batch changes it.
+"""What the live profiles remember per card in Spark's state store, and how a micro-batch changes it.
 
-Each function gets a key's new rows as the struct column ``message`` and returns its results as ``change``. Instants
-are microseconds since 1970.
+A call from Spark into Python costs far more than a card's few tickets, so a key of the store is a group of cards. Its
+new rows come as the struct column ``message`` and its results leave as ``change``. Instants are microseconds since
+1970.
 """
 
+import json
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import Any
 
@@ -20,24 +23,38 @@ HOUR = 3_600_000_000
 MAX_DELAY = MAX_DISORDER = 48 * HOUR
 
 CARD_TOTALS = dict.fromkeys(("n_tickets", "n_lines", "n_online"), "bigint") | {"sales": "double", "discount": "double"}
-CARD_STATE = CARD_TOTALS | {
-    "recency": "double",
-    "waived_discount": "double",
-    "horizon": "bigint",
-    "recent_tickets": "array<struct<ticket_id: string, sold: bigint>>",
+# A JSON object by card code. Each card is a JSON text of its own, so that only those that bought are parsed.
+GROUP_STATE = {"cards": "string"}
+
+_NEW_CARD = {
+    **dict(zip(CARD_TOTALS, (0, 0, 0, 0.0, 0.0), strict=True)),
+    "recency": None,
+    "waived_discount": 0.0,
+    "horizon": -(2**63),
+    "recent_tickets": (),
 }
 
-_NEW_CARD = (0, 0, 0, 0.0, 0.0, None, 0.0, -(2**63), [])
 
+def advance_cards(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add new tickets to their cards' running totals in arrival order, and return each with the totals before it.
 
-def advance_card(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a card's new tickets to its running totals in arrival order, and return each with the totals before it.
-
-    A ticket is remembered for as long as it can be sent again. One that was sold before that ``horizon`` cannot be
-    told from a repeat; it is returned without totals and is not applied. In arrival order there is none.
+    A ticket is remembered for as long as it can be sent again. One that was sold before its card's ``horizon`` cannot
+    be told from a repeat; it is returned without totals and is not applied. In arrival order there is none.
     """
-    card = dict(zip(CARD_STATE, state.get if state.exists else _NEW_CARD, strict=True))
-    seen, tickets, changes = set(map(tuple, card["recent_tickets"])), sorted(_messages(chunks), key=_turn), []
+    cards, bought, changes = json.loads(state.get[0]) if state.exists else {}, defaultdict(list), []
+    for ticket in sorted(_messages(chunks), key=_turn):
+        bought[ticket["card_code"]].append(ticket)
+    for code, tickets in bought.items():
+        card = dict(zip(_NEW_CARD, json.loads(cards[code]), strict=True)) if code in cards else dict(_NEW_CARD)
+        changes += _advance_card(card, tickets)
+        cards[code] = json.dumps(list(card.values()))
+    state.update((json.dumps(cards),))
+    if changes:
+        yield pd.DataFrame({"change": changes})
+
+
+def _advance_card(card: dict[str, Any], tickets: list[dict[str, Any]]) -> list[dict[str, Any]]:
+    seen, changes = set(map(tuple, card["recent_tickets"])), []
     for ticket in tickets:
         if (identity := (ticket["ticket_id"], ticket["sold"])) in seen:
             continue
@@ -45,9 +62,7 @@ def advance_card(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
         changes.append(ticket | (_add_ticket(card, ticket) if ticket["sold"] >= card["horizon"] else {}))
     card["horizon"] = max(card["horizon"], tickets[-1]["received"] - MAX_DISORDER - MAX_DELAY)
     card["recent_tickets"] = sorted(identity for identity in seen if identity[1] >= card["horizon"])
-    state.update(tuple(card.values()))
-    if changes:
-        yield pd.DataFrame({"change": changes})
+    return changes
 
 
 def _add_ticket(card: dict[str, Any], ticket: dict[str, Any]) -> dict[str, Any]:

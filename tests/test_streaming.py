@@ -253,3 +253,9 @@ def run_in_two_card_groups(spark, folder, monkeypatch, query):
 def test_cards_that_share_a_state_row_keep_their_own_profiles(spark, tmp_path, monkeypatch):
     profiles = run_in_two_card_groups(spark, tmp_path, monkeypatch, stream_profile_updates)
     assert_same_rows(profiles, sql_rows(tmp_path, SQL_OF[stream_profile_updates]))
+
+
+def test_cards_that_share_a_state_row_emit_their_own_events(spark, tmp_path, monkeypatch):
+    events = run_in_two_card_groups(spark, tmp_path, monkeypatch, stream_migration_events)
+    assert len(events) == 45
+    assert_same_rows(events, sql_rows(tmp_path, SQL_OF[stream_migration_events]))

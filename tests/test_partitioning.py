@@ -11,7 +11,7 @@ from tests.tables import line, profile, spend_model, write_tables
 from tillwise.operators.partitioning import ByCard
 from tillwise.operators.rollup import month_end_features
 from tillwise.operators.totals import ITEM_KEY, monthly_totals
-from tillwise.plans import history, monitoring, refresh
+from tillwise.plans import features, history, monitoring, refresh
 from tillwise.plans.ingest import read_clean_lines
 
 
@@ -95,3 +95,8 @@ def test_a_refresh_shuffles_by_card_alone_however_many_cards_bought(spark, shop,
     monkeypatch.setattr(refresh, "MAX_BROADCAST_CARDS", 1)
     assert_same_rows(rows_of(refresh.refresh_features_from_exports(spark, shop, None, tmp_path)), expected)
     assert {tuple(keys) for keys in shuffles if "card_code" in keys} == {("card_code",)}
+
+
+def test_the_feature_job_shuffles_no_totals(spark, shop, shuffles):
+    features.build_feature_store(spark, shop)
+    assert shuffles and all(set(keys) <= {"feature_set", "card_code"} for keys in shuffles)

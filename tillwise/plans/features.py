@@ -9,6 +9,7 @@ from tillwise.functions.columns import or_zero, percent
 from tillwise.operators import features, seasonality
 from tillwise.operators.bounded import never_broadcast
 from tillwise.operators.cleaning import clean_lines, held_back_lines, training_lines
+from tillwise.operators.partitioning import ByCard
 from tillwise.operators.quality import TableRules, enforce_rules
 from tillwise.operators.rollup import profiles_through
 from tillwise.operators.skew import Blocks
@@ -67,9 +68,10 @@ def build_feature_store(
     """
     folder, lines = output_folder(spark, output_dir, "features"), _checked_lines(spark, source)
     last_days = {"full": date.max, "train": calendar.split_date - timedelta(days=1)}
+    by_set = ByCard.of_lines(lines).apply(lambda rows: profiles_through(rows, last_days, calendar.as_of, vocabulary))
     both_sets, _ = run_together(
         spark,
-        lambda: staged(profiles_through(lines, last_days, calendar.as_of, vocabulary), "profiles"),
+        lambda: staged(by_set, "profiles"),
         lambda: write_table(held_back_lines(lines, calendar.split_date), folder, "held_back_lines"),
     )
 

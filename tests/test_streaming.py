@@ -259,3 +259,8 @@ def test_cards_that_share_a_state_row_emit_their_own_events(spark, tmp_path, mon
     events = run_in_two_card_groups(spark, tmp_path, monkeypatch, stream_migration_events)
     assert len(events) == 45
     assert_same_rows(events, sql_rows(tmp_path, SQL_OF[stream_migration_events]))
+
+
+def test_cards_that_share_a_state_row_are_contacted_once_for_each_move(spark, tmp_path, monkeypatch):
+    contacts = run_in_two_card_groups(spark, tmp_path, monkeypatch, stream_marketing_contacts)
+    assert sorted(contact["message_no"] for contact in contacts) == [*range(30), *range(30, 60, 2)]

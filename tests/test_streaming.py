@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tests.sql_cases import SQL_OF
 from tests.support import assert_same_rows, keyed, plan_of, rows_of, spark_settings, sql_rows
 from tests.tables import event, line, message, profile, spend_model, write_file, write_tables
+from tillwise.operators import replay
 from tillwise.plans.migrations import card_migration_history
 from tillwise.plans.replay import replay_migrations
 from tillwise.schemas import EVENT_COLUMNS
@@ -264,3 +265,27 @@ def test_cards_that_share_a_state_row_emit_their_own_events(spark, tmp_path, mon
 def test_cards_that_share_a_state_row_are_contacted_once_for_each_move(spark, tmp_path, monkeypatch):
     contacts = run_in_two_card_groups(spark, tmp_path, monkeypatch, stream_marketing_contacts)
     assert sorted(contact["message_no"] for contact in contacts) == [*range(30), *range(30, 60, 2)]
+
+
+def run_with_many_idle_cards(spark, folder, monkeypatch, query):
+    """The result of a batch in which 30 of 3,000 stored cards and a new one buy, and the profiles that it scored."""
+    actions = [{"direction": "upgrade", "action_text": "Invite", "contact_channel": "Post"}]
+    model, profiles = spend_model({0: 100.0, 1: 0.0}), [profile(f"c{no}") for no in range(1, 3001)]
+    write_tables(folder, card_profiles=profiles, crm_actions=actions, **model)
+    deliver(folder, "ticket_feed", [message(no, f"c{no}", "t", "2025-11-01", SECOND, (90.0, 0.0)) for no in range(31)])
+    scored, steps_from_totals = set(), replay.steps_from_totals
+
+    def recording(tickets, stored, model):
+        scored.update(row.card_code for row in stored.select("card_code").collect())
+        return steps_from_totals(tickets, stored, model)
+
+    monkeypatch.setattr(replay, "steps_from_totals", recording)
+    monkeypatch.setattr("tillwise.streaming.profiles.MAX_NAMED_BUYERS", 10)
+    return rows_of(query(spark, folder, folder / "out")), scored
+
+
+def test_the_events_of_a_large_batch_need_hardly_any_idle_cards_profile(spark, tmp_path, monkeypatch):
+    events, scored = run_with_many_idle_cards(spark, tmp_path, monkeypatch, stream_migration_events)
+    assert len(events) == 31
+    assert_same_rows(events, sql_rows(tmp_path, SQL_OF[stream_migration_events]))
+    assert 30 <= len(scored) < 150

@@ -15,6 +15,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillwise.functions.columns import utc_date
 from tillwise.operators import replay
+from tillwise.operators.bloom import might_be_among
 from tillwise.operators.bounded import cached
 from tillwise.operators.purchases import purchases_of_feed
 from tillwise.operators.replay import ROLLING_FEATURES
@@ -135,9 +136,11 @@ class LiveSegments:
         with cached(tickets):
             counts = tickets.agg(F.count_if(is_applied).alias("n_applied"), F.count_if(~is_applied).alias("n_left_out"))
             figures, applied = counts.first().asDict(), tickets.where(is_applied)
-            stored = self._stored
             if figures["n_applied"] <= MAX_NAMED_BUYERS:
                 stored = self.stored_profiles([row.card_code for row in applied.select("card_code").collect()])
+            else:
+                # Otherwise every batch would score and sort all profiles. The join drops the few others that pass.
+                stored = self._stored.where(might_be_among(applied, "card_code"))
             steps = self.steps.write(batch_id, replay.steps_from_totals(applied, stored, self._model))
         run_together(
             self._folder.spark,

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from itertools import groupby
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -100,3 +101,16 @@ def test_a_refresh_shuffles_by_card_alone_however_many_cards_bought(spark, shop,
 def test_the_feature_job_shuffles_no_totals(spark, shop, shuffles):
     features.build_feature_store(spark, shop)
     assert shuffles and all(set(keys) <= {"feature_set", "card_code"} for keys in shuffles)
+
+
+def assert_windows_are_staged_card_by_card(spark, shop, monkeypatch, query):
+    """A card's windows differ little, but compress well only if they follow each other."""
+    tables, staged = {}, monitoring.staged
+    monkeypatch.setattr(monitoring, "staged", lambda frame, label: tables.setdefault(label, staged(frame, label)))
+    query(spark, shop)
+    cards = [row.card_code for row in tables["trailing-profiles"].collect()]
+    assert len(list(groupby(cards))) == len(set(cards)) < len(cards)
+
+
+def test_a_forecast_keeps_a_cards_windows_side_by_side(spark, shop, monkeypatch):
+    assert_windows_are_staged_card_by_card(spark, shop, monkeypatch, monitoring.forecast_segment_sizes)

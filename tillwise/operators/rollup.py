@@ -93,8 +93,9 @@ def trailing_features(
         .withColumn(SET, month_end("window_no"))
     )
     combined = {name: part._replace(aggregate=part.combine(name)) for name, part in parts.items()}
-    owner = [SET, "card_code"]
-    return _final_features(owner, _running_states(owner, states, combined), F.col(SET), vocabulary)
+    # Sorting by card first leaves its windows side by side. They differ little, so files and shuffles compress well.
+    running = _running_states(["card_code", SET], states, combined)
+    return _final_features([SET, "card_code"], running, F.col(SET), vocabulary)
 
 
 def _features_by(owner: Sequence[str], items: DataFrame, as_of: date, vocabulary: Vocabulary) -> DataFrame:

@@ -114,3 +114,7 @@ def assert_windows_are_staged_card_by_card(spark, shop, monkeypatch, query):
 
 def test_a_forecast_keeps_a_cards_windows_side_by_side(spark, shop, monkeypatch):
     assert_windows_are_staged_card_by_card(spark, shop, monkeypatch, monitoring.forecast_segment_sizes)
+
+
+def test_flows_keep_a_cards_windows_side_by_side(spark, shop, monkeypatch):
+    assert_windows_are_staged_card_by_card(spark, shop, monkeypatch, monitoring.segment_flows)

@@ -118,3 +118,7 @@ def test_a_forecast_keeps_a_cards_windows_side_by_side(spark, shop, monkeypatch)
 
 def test_flows_keep_a_cards_windows_side_by_side(spark, shop, monkeypatch):
     assert_windows_are_staged_card_by_card(spark, shop, monkeypatch, monitoring.segment_flows)
+
+
+def test_drift_keeps_a_cards_windows_side_by_side(spark, shop, monkeypatch):
+    assert_windows_are_staged_card_by_card(spark, shop, monkeypatch, monitoring.feature_drift)

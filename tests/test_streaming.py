@@ -289,3 +289,9 @@ def test_the_events_of_a_large_batch_need_hardly_any_idle_cards_profile(spark, t
     assert len(events) == 31
     assert_same_rows(events, sql_rows(tmp_path, SQL_OF[stream_migration_events]))
     assert 30 <= len(scored) < 150
+
+
+def test_the_contacts_of_a_large_batch_need_hardly_any_idle_cards_profile(spark, tmp_path, monkeypatch):
+    contacts, scored = run_with_many_idle_cards(spark, tmp_path, monkeypatch, stream_marketing_contacts)
+    assert sorted(contact["message_no"] for contact in contacts) == [*range(1, 31)]
+    assert 30 <= len(scored) < 150

@@ -295,3 +295,24 @@ def test_the_contacts_of_a_large_batch_need_hardly_any_idle_cards_profile(spark,
     contacts, scored = run_with_many_idle_cards(spark, tmp_path, monkeypatch, stream_marketing_contacts)
     assert sorted(contact["message_no"] for contact in contacts) == [*range(1, 31)]
     assert 30 <= len(scored) < 150
+
+
+def test_the_tickets_of_a_walk_in_card_are_scored_by_many_tasks(spark, tmp_path):
+    actions = [{"direction": "upgrade", "action_text": "Invite", "contact_channel": "Post"}]
+    model, profiles = spend_model({0: 2000.0, 1: 500.0, 2: 0.0}), [profile("walk-in", monetary=100.5)]
+    write_tables(tmp_path, card_profiles=profiles, crm_actions=actions, **model)
+    feed = [message(no, "walk-in", f"t{no}", "2025-08-01", no * SECOND, (1.0, 0.0)) for no in range(1, 1501)]
+    deliver(tmp_path, "ticket_feed", feed)
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        contacts = stream_marketing_contacts(spark, tmp_path, tmp_path / "out")
+    assert sorted(contacts.select("message_no", "from_cluster", "to_cluster").collect()) == [(150, 2, 1), (1150, 1, 0)]
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("out/*/profile_steps.parquet/*/*.parquet")]
+    assert sum(sizes) == len(feed) and max(sizes) < len(feed) / 2
+
+
+def test_the_state_step_keeps_long_message_numbers_and_amounts_exact(spark, tmp_path):
+    write_tables(tmp_path, card_profiles=[profile("a")], **spend_model({0: 0.0}))
+    old, new, last = (message(2**62 + day, "a", "t", f"2025-07-0{day}", SECOND, (day / 7, 0.0)) for day in (1, 8, 9))
+    deliver(tmp_path, "ticket_feed", [new, old], [old, last])
+    card = stream_profile_updates(spark, tmp_path, tmp_path, pacing=FILE_BY_FILE).first()
+    assert (card.monetary, card.n_tickets, card.last_message_no) == (1 / 7 + 8 / 7 + 9 / 7, 3, 2**62 + 9)

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import lookup, or_zero, ratio_or_zero, record
-from tillwise.operators.bounded import never_broadcast, small_frame
+from tillwise.operators.bounded import small_frame
 from tillwise.operators.features import zero_filled
 from tillwise.operators.model import SegmentModel
 from tillwise.operators.purchases import TOTALS, Purchases
+from tillwise.operators.skew import Blocks
 from tillwise.schemas import DOWNGRADE, LATERAL, MIGRATION, NEW_CLIENT, NEW_CLIENT_ASSIGNMENT, UPGRADE
 from tillwise.settings import Calendar
 
@@ -76,9 +77,12 @@ def steps_with_tenure(purchases: Purchases, profiles: DataFrame, model: SegmentM
 
 
 def steps_from_totals(tickets: DataFrame, profiles: DataFrame, model: SegmentModel) -> DataFrame:
-    """``segment_steps`` for tickets that bring ``waived_discount`` and their card's totals and recency ``*_before``."""
+    """``segment_steps`` for tickets that bring ``waived_discount`` and their card's totals and recency ``*_before``.
+
+    Such tickets do not depend on each other, so those of a hot card are spread over the tasks by ``ticket_no``.
+    """
     stored = model.freeze(profiles, ROLLING_FEATURES).withColumn("has_profile", F.lit(True))
-    started = zero_filled(tickets.join(never_broadcast(stored), "card_code", "left"))
+    started = zero_filled(Blocks.measure(tickets, "card_code", "ticket_no").look_up(tickets, stored).drop("block"))
     return _with_clusters(_as_states(started.fillna(False, subset=["has_profile"])), model)
 
 

@@ -3,6 +3,7 @@
 Spark's state store keeps each card's running totals and its recent tickets. It is fed one summed row per message, and
 answers each new ticket with the totals before it. Features and segments then follow in the JVM, by the expressions of
 the batch replay. One task orders a card's messages of a micro-batch, so ``Pacing`` bounds what a walk-in card needs.
+Scoring its tickets is spread over all tasks.
 
 A file that comes out of arrival order is applied when it comes, since events are never withdrawn.
 """
@@ -29,7 +30,7 @@ from tillwise.sources.storage import Location, child, read_report, write_report
 from tillwise.sources.tables import Source, read_table, table_path
 from tillwise.streaming.batches import AppendedTable, StreamFolder
 from tillwise.streaming.intake import basket_totals, read_feed
-from tillwise.streaming.state import CARD_TOTALS, GROUP_STATE, advance_cards
+from tillwise.streaming.state import GROUP_STATE, PACKED_TYPES, advance_cards, packed_message, unpacked_change
 
 __all__ = ["stream_profile_updates", "stream_migration_events"]
 
@@ -45,14 +46,6 @@ MAX_NAMED_BUYERS = 1000
 MIN_CARD_GROUPS, PROFILES_PER_GROUP = 4096, 2000
 
 _STORED_PROFILES, _STATE_LAYOUT = "stored_profiles", "state_layout"
-_RUNNING = CARD_TOTALS | {"recency": "double"}
-_MESSAGE_TYPES = {
-    **dict.fromkeys(("card_code", "ticket_id", "phase"), "string"),
-    **dict.fromkeys(("sold", "received", "message_no"), "bigint"),
-    **_RUNNING,
-    "gift_discount": "double",
-}
-_CHANGE_TYPES = _MESSAGE_TYPES | {f"{it}_before": kind for it, kind in _RUNNING.items()} | {"waived_discount": "double"}
 
 
 def stream_profile_updates(
@@ -118,15 +111,15 @@ class LiveSegments:
     def new_tickets(self, pacing: Pacing) -> DataFrame:
         """The stream of the feed's tickets, each once, with its card's totals before it."""
         sound = read_feed(self._folder.spark, self._source, pacing).where(F.col("reason").isNull())
-        output, state = f"change struct<{ddl(_CHANGE_TYPES)}>", ddl(GROUP_STATE)
+        output, state = ddl(PACKED_TYPES), ddl(GROUP_STATE)
         group = F.pmod(F.xxhash64("card_code"), F.lit(self._n_card_groups()))
         return (
             purchases_of_feed(sound.withColumns(basket_totals()), self._calendar)
             .withColumns({"sold": F.unix_micros("sold_at"), "received": F.unix_micros("received_at")})
-            .select(group.alias("card_group"), F.struct(*_MESSAGE_TYPES).alias("message"))
+            .select(group.alias("card_group"), *packed_message())
             .groupBy("card_group")
             .applyInPandasWithState(advance_cards, output, state, "append", GroupStateTimeout.NoTimeout)
-            .select("change.*")
+            .select(*unpacked_change())
             .withColumns({"ticket_no": F.col("message_no"), "ticket_date": utc_date(F.timestamp_micros("sold"))})
         )
 

@@ -1,18 +1,19 @@
 """What the live profiles remember per card in Spark's state store, and how a micro-batch changes it.
 
-A call from Spark into Python costs far more than a card's few tickets, so a key of the store is a group of cards. Its
-new rows come as the struct column ``message`` and its results leave as ``change``. Instants are microseconds since
-1970.
+A call from Spark into Python costs far more than a card's few tickets, so a key of the store is a group of cards.
+PySpark converts each column anew for every group, and each field of a struct anew for every row. Messages and changes
+therefore travel as three arrays, one for each type. Instants are microseconds since 1970.
 """
 
 import json
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
-from typing import Any
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 # These functions travel with the tasks that call them, so executors do not need this package installed.
@@ -22,17 +23,35 @@ HOUR = 3_600_000_000
 # A message is late after MAX_DELAY from its sale, and may be delivered after others that arrived MAX_DISORDER later.
 MAX_DELAY = MAX_DISORDER = 48 * HOUR
 
-CARD_TOTALS = dict.fromkeys(("n_tickets", "n_lines", "n_online"), "bigint") | {"sales": "double", "discount": "double"}
 # A JSON object by card code. Each card is a JSON text of its own, so that only those that bought are parsed.
 GROUP_STATE = {"cards": "string"}
+PACKED_TYPES = {"texts": "array<string>", "counts": "array<bigint>", "amounts": "array<double>"}
 
-_NEW_CARD = {
-    **dict(zip(CARD_TOTALS, (0, 0, 0, 0.0, 0.0), strict=True)),
-    "recency": None,
-    "waived_discount": 0.0,
-    "horizon": -(2**63),
-    "recent_tickets": (),
+# What the arrays of a message hold, and what a change appends to them, in the order that ``_advance_card`` expects.
+_MESSAGE_FIELDS = {
+    "texts": ("card_code", "ticket_id", "phase"),
+    "counts": ("received", "message_no", "sold", "n_tickets", "n_lines", "n_online"),
+    "amounts": ("sales", "discount", "recency", "gift_discount"),
 }
+_ADDED_FIELDS = {
+    "texts": (),
+    "counts": ("n_tickets_before", "n_lines_before", "n_online_before"),
+    "amounts": ("sales_before", "discount_before", "recency_before", "waived_discount"),
+}
+_NEW_CARD = (0, 0, 0, 0.0, 0.0, None, 0.0, -(2**63), ())
+
+_Packed = tuple[list[str], list[int], list[float | None]]
+
+
+def packed_message() -> list[Column]:
+    """A message's columns as the arrays that ``advance_cards`` reads."""
+    return [F.array(*_MESSAGE_FIELDS[array]).cast(kind).alias(array) for array, kind in PACKED_TYPES.items()]
+
+
+def unpacked_change() -> list[Column]:
+    """The arrays that ``advance_cards`` returns as named columns. What it did not append is null."""
+    fields = {array: _MESSAGE_FIELDS[array] + _ADDED_FIELDS[array] for array in PACKED_TYPES}
+    return [F.get(array, at).alias(name) for array, names in fields.items() for at, name in enumerate(names)]
 
 
 def advance_cards(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -42,40 +61,48 @@ def advance_cards(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
     be told from a repeat; it is returned without totals and is not applied. In arrival order there is none.
     """
     cards, bought, changes = json.loads(state.get[0]) if state.exists else {}, defaultdict(list), []
-    for ticket in sorted(_messages(chunks), key=_turn):
-        bought[ticket["card_code"]].append(ticket)
-    for code, tickets in bought.items():
-        card = dict(zip(_NEW_CARD, json.loads(cards[code]), strict=True)) if code in cards else dict(_NEW_CARD)
-        changes += _advance_card(card, tickets)
-        cards[code] = json.dumps(list(card.values()))
+    for message in sorted(_messages(chunks), key=_turn):
+        (code, _, _), _, _ = message
+        bought[code].append(message)
+    for code, messages in bought.items():
+        card, card_changes = _advance_card(json.loads(cards[code]) if code in cards else _NEW_CARD, messages)
+        cards[code] = json.dumps(card)
+        changes += card_changes
     state.update((json.dumps(cards),))
     if changes:
-        yield pd.DataFrame({"change": changes})
+        yield pd.DataFrame(changes, columns=list(PACKED_TYPES))
 
 
-def _advance_card(card: dict[str, Any], tickets: list[dict[str, Any]]) -> list[dict[str, Any]]:
-    seen, changes = set(map(tuple, card["recent_tickets"])), []
-    for ticket in tickets:
-        if (identity := (ticket["ticket_id"], ticket["sold"])) in seen:
+def _advance_card(card: Sequence, messages: list[_Packed]) -> tuple[Sequence, list[_Packed]]:
+    """A card after its messages, of which there must be one, and the changes that they make."""
+    n_tickets, n_lines, n_online, sales, discount, recency, waived, horizon, recent_tickets = card
+    seen, changes = set(map(tuple, recent_tickets)), []
+    for texts, counts, amounts in messages:
+        _, ticket_id, _ = texts
+        received, _, sold, new_tickets, new_lines, new_online = counts
+        if (ticket_id, sold) in seen:
             continue
-        seen.add(identity)
-        changes.append(ticket | (_add_ticket(card, ticket) if ticket["sold"] >= card["horizon"] else {}))
-    card["horizon"] = max(card["horizon"], tickets[-1]["received"] - MAX_DISORDER - MAX_DELAY)
-    card["recent_tickets"] = sorted(identity for identity in seen if identity[1] >= card["horizon"])
-    return changes
-
-
-def _add_ticket(card: dict[str, Any], ticket: dict[str, Any]) -> dict[str, Any]:
-    before = {f"{name}_before": card[name] for name in (*CARD_TOTALS, "recency")}
-    if card["sales"] == 0:
-        card["waived_discount"] += ticket["gift_discount"]
-    card.update({name: card[name] + ticket[name] for name in CARD_TOTALS}, recency=ticket["recency"])
-    return before | {"waived_discount": card["waived_discount"]}
-
-
-def _messages(chunks: Iterator[pd.DataFrame]) -> Iterator[dict[str, Any]]:
-    return (message for chunk in chunks for message in chunk["message"])
-
-
-def _turn(message: dict[str, Any]) -> tuple[int, int]:
-    return message["received"], message["message_no"]
+        seen.add((ticket_id, sold))
+        if sold >= horizon:
+            new_sales, new_discount, new_recency, gift_discount = amounts
+            if sales == 0:
+                waived += gift_discount
+            counts += n_tickets, n_lines, n_online
+            amounts += sales, discount, recency, waived
+            n_tickets, n_lines, n_online = n_tickets + new_tickets, n_lines + new_lines, n_online + new_online
+            sales, discount, recency = sales + new_sales, discount + new_discount, new_recency
+        changes.append((texts, counts, amounts))
+    horizon = max(horizon, received - MAX_DISORDER - MAX_DELAY)
+    recent_tickets = sorted([(ticket_id, sold) for ticket_id, sold in seen if sold >= horizon])
+    return (n_tickets, n_lines, n_online, sales, discount, recency, waived, horizon, recent_tickets), changes
+
+
+def _messages(chunks: Iterator[pd.DataFrame]) -> Iterator[_Packed]:
+    for chunk in chunks:
+        yield from zip(*([values.tolist() for values in chunk[array].to_numpy()] for array in PACKED_TYPES))
+
+
+def _turn(message: _Packed) -> list[int]:
+    """When a message was received, and its number."""
+    _, counts, _ = message
+    return counts[:2]
